@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from duecast.features.activity import action_counts
 from duecast.functions.arrays import array_total
-from duecast.functions.packed import pack_counts, pack_dates, unpack_counts, unpack_dates
+from duecast.functions.packed import compact_date, pack_counts, pack_dates, packed_date_range, unpack_counts
 from duecast.operators.joins import merge_on
 
 
 def pack_histories(instalments: DataFrame, actions: DataFrame) -> DataFrame:
     """Per user: distinct ``due_dates`` and ``behavior_counts``. Neither text grows with repeated rows."""
-    dates = instalments.groupBy("user_id").agg(pack_dates(F.collect_set("due_date")).alias("due_dates"))
+    days = instalments.select("user_id", compact_date("due_date").alias("day"))
+    dates = days.groupBy("user_id").agg(pack_dates(F.collect_set("day")).alias("due_dates"))
     kind = F.col("behavior_type")
     entries = F.collect_list(F.when(kind.isNotNull(), F.struct(kind.alias("key"), "count")))
     packed = F.when(F.count(kind) > 0, pack_counts(entries))
@@ -22,10 +23,6 @@ def pack_histories(instalments: DataFrame, actions: DataFrame) -> DataFrame:
 
 def read_histories(packed: DataFrame) -> DataFrame:
     """Add what can be read back from the texts alone: last due date, days spanned and number of actions."""
-    dates = F.col("_dates")
-    figures = {
-        "last_due_date": F.array_max(dates),
-        "span_days": F.datediff(F.array_max(dates), F.array_min(dates)),
-        "typed_actions": array_total(F.map_values(unpack_counts("behavior_counts")), "bigint"),
-    }
-    return packed.withColumn("_dates", unpack_dates("due_dates")).withColumns(figures).drop("_dates")
+    first, last = packed_date_range("due_dates")
+    actions = array_total(F.map_values(unpack_counts("behavior_counts")), "bigint")
+    return packed.withColumns({"last_due_date": last, "span_days": F.datediff(last, first), "typed_actions": actions})

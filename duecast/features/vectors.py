@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
 from duecast.features.segments import DIMENSIONS, segment_feature_names
+from duecast.functions.arrays import text_array
 
 # The array column that lists a row's one-hot names, and the columns those names are made from.
 INDICATORS = "indicators"
@@ -22,22 +24,28 @@ class MissingFeatures(ValueError):
     """The input lacks features that a model needs."""
 
 
-def feature_values(frame: DataFrame, names: Sequence[str]) -> list[Column]:
-    """Each feature as a double: a numeric column of that exact name, or else 0/1 from ``INDICATORS``."""
+def feature_vector(frame: DataFrame, names: Sequence[str]) -> Column:
+    """An array of doubles. Each is a numeric column of that exact name, or else 0 or 1 by ``INDICATORS``."""
     types = {field.name: field.dataType for field in frame.schema}
     prefixes = tuple(f"{column}_" for column in INDICATED_COLUMNS) if INDICATORS in types else ()
-    values, missing = [], []
-    for name in names:
-        if isinstance(types.get(name), (NumericType, BooleanType)):
-            values.append(F.col(f"`{name.replace('`', '``')}`").cast("double"))
-        elif name.startswith(prefixes) and name not in types and name not in _SEGMENT_STATISTICS:
-            values.append(F.array_contains(INDICATORS, name).cast("double"))
-        else:
-            missing.append(name)
-    if missing:
+
+    def is_indicator(name: str) -> bool:
+        return name.startswith(prefixes) and name not in types and name not in _SEGMENT_STATISTICS
+
+    def is_numeric(name: str) -> bool:
+        return isinstance(types.get(name), (NumericType, BooleanType))
+
+    if missing := [name for name in names if not (is_numeric(name) or is_indicator(name))]:
         raise MissingFeatures(f"the input has no numeric column for: {', '.join(missing)}")
-    return values
+    runs = [(_flags if are_indicators else _values)(list(run)) for are_indicators, run in groupby(names, is_indicator)]
+    return runs[0] if len(runs) == 1 else F.concat(*runs, _values([]))
 
 
-def feature_vector(frame: DataFrame, names: Sequence[str]) -> Column:
-    return F.array(*feature_values(frame, names)).cast("array<double>")
+def _values(columns: Sequence[str]) -> Column:
+    doubles = ", ".join(f"double(`{column.replace('`', '``')}`)" for column in columns)
+    return F.expr(f"array({doubles})").cast("array<double>")
+
+
+def _flags(names: Sequence[str]) -> Column:
+    """A loop, because hundreds of separate tests would generate a method too long for the JVM to compile."""
+    return F.transform(text_array(names), lambda name: F.array_contains(INDICATORS, name).cast("double"))

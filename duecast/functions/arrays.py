@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from functools import reduce
 
@@ -11,6 +12,11 @@ from pyspark.sql import functions as F
 from duecast.functions import ColumnOrName, as_column
 
 
+def text_array(texts: Sequence[str]) -> Column:
+    """A constant array of strings, handed to the JVM in one piece rather than entry by entry."""
+    return F.try_variant_get(F.parse_json(F.lit(json.dumps(list(texts)))), "$", "array<string>")
+
+
 def interpolate(below: Column, above: Column, position: Column) -> Column:
     """The value at a fractional ``position`` between the values at its floor and its ceiling."""
     low = below.cast("double")

@@ -28,13 +28,20 @@ def held_tags(taglist: ColumnOrName = "taglist") -> Column:
     return F.array_distinct(tag_pieces(taglist))
 
 
-def pack_dates(dates: ColumnOrName) -> Column:
+def compact_date(date: ColumnOrName) -> Column:
+    """yyyyMMdd, which sorts as the dates do. Arithmetic is several times faster here than a date formatter."""
+    return F.lpad((F.year(date) * 10_000 + F.month(date) * 100 + F.dayofmonth(date)).cast("string"), 8, "0")
+
+
+def pack_dates(compact_dates: ColumnOrName) -> Column:
     """``20230105:20230205``, ascending."""
-    return F.array_join(F.transform(F.sort_array(dates), lambda day: F.date_format(day, COMPACT_DATE)), ":")
+    return F.array_join(F.sort_array(compact_dates), ":")
 
 
-def unpack_dates(text: ColumnOrName) -> Column:
-    return F.transform(F.split(text, ":"), lambda day: F.to_date(day, COMPACT_DATE))
+def packed_date_range(text: ColumnOrName) -> tuple[Column, Column]:
+    """The least and the greatest date in packed text, in whatever order it lists them."""
+    pieces = F.split(text, ":")
+    return F.to_date(F.array_min(pieces), COMPACT_DATE), F.to_date(F.array_max(pieces), COMPACT_DATE)
 
 
 def pack_counts(entries: ColumnOrName) -> Column:

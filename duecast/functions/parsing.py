@@ -10,6 +10,9 @@ from duecast.functions import ColumnOrName, as_column
 # How the source files write a missing value.
 NULL_TOKEN = "\\N"
 
+DATE_PATTERN = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+AMOUNT_PATTERN = "-?[0-9]+(?:[.][0-9]+)?"
+
 # Gender as the profiles write it, and the words used in feature names.
 GENDER_WORDS = {"男": "male", "女": "female"}
 
@@ -18,33 +21,22 @@ def null_if_token(text: ColumnOrName) -> Column:
     return F.nullif(as_column(text), F.lit(NULL_TOKEN))
 
 
+def matches(text: ColumnOrName, pattern: str) -> Column:
+    """Whether the whole text matches. Unlike ``$``, this lets no trailing line break through."""
+    return as_column(text).rlike(rf"\A{pattern}\z")
+
+
 def strict_date(text: ColumnOrName) -> Column:
     """A real date written exactly yyyy-MM-dd."""
-    return _cast_if_matches(text, r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}", "date")
+    return F.when(matches(text, DATE_PATTERN), as_column(text).try_cast("date"))
 
 
 def strict_amount(text: ColumnOrName) -> Column:
     """ASCII digits with an optional minus and an optional fraction."""
-    return _cast_if_matches(text, r"-?[0-9]+(\.[0-9]+)?", "double")
-
-
-def strict_id(text: ColumnOrName) -> Column:
-    """One to eighteen ASCII digits, which always fit a bigint."""
-    return _cast_if_matches(text, r"[0-9]{1,18}", "bigint")
-
-
-def strict_int(text: ColumnOrName) -> Column:
-    """One to nine ASCII digits, which always fit an int."""
-    return _cast_if_matches(text, r"[0-9]{1,9}", "int")
+    return F.when(matches(text, AMOUNT_PATTERN), as_column(text).try_cast("double"))
 
 
 def gender_in_english(gender: ColumnOrName = "gender") -> Column:
     """Recode the two known words and leave all other text as it is."""
     gender = as_column(gender)
     return F.coalesce(*[F.when(gender == raw, word) for raw, word in GENDER_WORDS.items()], gender)
-
-
-def _cast_if_matches(text: ColumnOrName, pattern: str, data_type: str) -> Column:
-    text = as_column(text)
-    # \z rather than $, which would let a trailing line break through.
-    return F.when(text.rlike(rf"\A{pattern}\z"), text.try_cast(data_type))

@@ -23,8 +23,6 @@ INSTALMENT = ["listing_id", "order_id"]
 # An unreadable outcome means that the loan was not repaid; it is no reason to reject the file.
 _LENIENT = {"train_loans": {"repay_date": strict_date, "repay_amt": strict_amount}}
 
-_ACCEPTED = StructType([*schema_of(line_id=ID, file_name=TEXT), *LOG_SCHEMA])
-_QUARANTINED = schema_of(line_id=ID, file_name=TEXT, status=TEXT, line=TEXT)
 _PROVENANCE = schema_of(delivery=INT, line_id=ID, outcome=TEXT)
 
 
@@ -39,7 +37,7 @@ def load_source_files(spark: SparkSession, csv_folder: str, table_folder: str, m
     def load(name: str) -> DataFrame:
         schema = TABLES[name]
         # Only free text can hold a line break, so the large logs always stay splittable.
-        has_breaks = multi_line and any(field.dataType == TEXT for field in schema)
+        has_breaks = multi_line and (name in _LENIENT or any(field.dataType == TEXT for field in schema))
         rows = read_delimited(spark, f"{csv_folder}/{name}.csv", schema, multi_line=has_breaks, parsers=_LENIENT.get(name))
         with reporting_mismatches(name):
             written = store(rows, book.path(name))
@@ -53,19 +51,12 @@ def sort_delivery(lines: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
 
     A folder that already holds a sorted delivery is left as it is.
     """
-    spark, parsed, is_ok = lines.sparkSession, parse_lines(lines), F.col("status") == OK
-    tables = {"accepted": (is_ok, _ACCEPTED), "quarantine": (~is_ok, _QUARANTINED)}
-
-    def write(attempt: str) -> None:
-        def write_table(name: str) -> None:
-            condition, schema = tables[name]
-            parsed.where(condition).select(schema.names).write.parquet(f"{attempt}/{name}")
-
-        concurrently(spark, write_table, tables)
-
-    written = run_once(spark, folder, write)
-    accepted, quarantined = (spark.read.schema(schema).parquet(f"{written}/{name}") for name, (_, schema) in tables.items())
-    return accepted, quarantined
+    spark, is_ok = lines.sparkSession, F.col("status") == OK
+    sorting = {"verdict": F.when(is_ok, "accepted").otherwise("quarantined"), "line": F.when(~is_ok, F.col("line"))}
+    parsed = parse_lines(lines).withColumns(sorting)
+    written = spark.read.schema(parsed.schema).parquet(run_once(spark, folder, parsed.write.partitionBy("verdict").parquet))
+    accepted = written.where(F.col("verdict") == "accepted").select("line_id", "file_name", *LOG_SCHEMA.names)
+    return accepted, written.where(F.col("verdict") == "quarantined").select("line_id", "file_name", "status", "line")
 
 
 def open_log(instalments: DataFrame, folder: str) -> VersionedTable:

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import operator
+import re
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duecast.functions.parsing import NULL_TOKEN, strict_amount, strict_date, strict_id, strict_int
+from duecast.functions.parsing import AMOUNT_PATTERN, DATE_PATTERN, NULL_TOKEN, matches
 from duecast.sources.schemas import DATE, ID, INT, NUMBER, SOURCES
 
 LOG_SCHEMA = SOURCES["user_repay_logs"]
@@ -16,7 +17,9 @@ HEADER = ",".join(LOG_SCHEMA.names)
 REQUIRED = ("user_id", "listing_id", "order_id", "due_date")
 OK = "ok"
 
-_PARSERS = {ID: strict_id, INT: strict_int, DATE: strict_date, NUMBER: strict_amount}
+# How a field of each type must be written. These many digits always fit a bigint and an int.
+_PATTERNS = {ID: "[0-9]{1,18}", INT: "[0-9]{1,9}", DATE: DATE_PATTERN, NUMBER: AMOUNT_PATTERN}
+_LINE_PATTERN = ",".join(f"(?:{_PATTERNS[field.dataType]}|{re.escape(NULL_TOKEN)}|)" for field in LOG_SCHEMA)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -24,18 +27,20 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     The status is the first that applies of bad_shape, bad_value, missing_key and ok.
     """
-    fields = {field: F.get("_fields", position) for position, field in enumerate(LOG_SCHEMA)}
-    is_unreadable = [~text.isin("", NULL_TOKEN) & F.col(field.name).isNull() for field, text in fields.items()]
+    texts = {field: F.get("_fields", position) for position, field in enumerate(LOG_SCHEMA)}
+    is_given = {field: ~text.isin("", NULL_TOKEN) for field, text in texts.items()}
+    impossible_dates = [is_given[field] & F.col(field.name).isNull() for field in texts if field.dataType == DATE]
     status = (
-        F.when(F.col("line").isNull() | (F.size("_fields") != len(fields)), "bad_shape")
-        .when(reduce(operator.or_, is_unreadable), "bad_value")
+        F.when(F.col("line").isNull() | (F.size("_fields") != len(texts)), "bad_shape")
+        .when(reduce(operator.or_, impossible_dates, ~matches("line", _LINE_PATTERN)), "bad_value")
         .when(reduce(operator.or_, [F.col(name).isNull() for name in REQUIRED]), "missing_key")
         .otherwise(OK)
     )
     return (
         lines.where(~F.col("line").eqNullSafe(HEADER))
         .withColumn("_fields", F.split("line", ","))
-        .withColumns({field.name: _PARSERS[field.dataType](text) for field, text in fields.items()})
+        .withColumns({field.name: F.when(is_given[field], texts[field].try_cast(field.dataType)) for field in texts})
         .withColumn("status", status)
-        .select(*lines.columns, "status", *[F.when(F.col("status") == OK, F.col(n)).alias(n) for n in LOG_SCHEMA.names])
+        .withColumns({name: F.when(F.col("status") == OK, F.col(name)) for name in LOG_SCHEMA.names})
+        .drop("_fields")
     )

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import gc
 import math
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -70,6 +71,10 @@ class Batch:
     def where(self, mask: np.ndarray) -> Batch:
         return Batch(self._arrow, np.flatnonzero(mask) if self._rows is None else self._rows[mask])
 
+    def joined_with(self, table: pa.Table, keys: Sequence[str]) -> Batch:
+        own = pa.table(self._arrow if self._rows is None else self._arrow.take(self._rows))
+        return Batch(own.join(table, list(keys), use_threads=False).combine_chunks().to_batches()[0])
+
     def _decode(self, name: str, decode: Callable[[pa.Array], np.ndarray]) -> np.ndarray:
         if name not in self._decoded:
             values = decode(self._arrow.column(name))
@@ -89,6 +94,7 @@ def sum_arrays(frame: DataFrame, partitions: int, summands: Summands) -> dict[st
     """
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _settle_worker()
         sums = _add_up(pair for batch in batches if batch.num_rows for pair in summands(Batch(batch)))
         yield from _as_table(sums, TaskContext.get().partitionId()).to_batches()
 
@@ -130,6 +136,12 @@ def row_draws(row_ids: np.ndarray, stream: int) -> np.ndarray:
     return ((mixed ^ (mixed >> 31)) >> 11) / float(1 << 53)
 
 
+def _settle_worker() -> None:
+    """Hide the loaded libraries from the garbage collection that follows each task and would outlast a short one."""
+    if not gc.get_freeze_count():
+        gc.freeze()
+
+
 def _add_up(pairs: Iterable[tuple[str, np.ndarray]]) -> dict[str, np.ndarray]:
     sums: dict[str, np.ndarray] = {}
     for key, values in pairs:

@@ -12,9 +12,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duecast.operators.joins import Lookup
 from duecast.trees.batches import Batch, Summands, row_draws
-from duecast.trees.dataset import HELD_OUT, TrainingSet, bins_of
+from duecast.trees.dataset import HELD_OUT, Pass, TrainingSet, bins_of
 from duecast.trees.growth import TreeGrower, grow, with_real_thresholds
 from duecast.trees.model import Model, Tree, reach_leaves
 from duecast.trees.objectives import Objective, PairwiseRanking, RowMetric, TableMetric, measure_rows
@@ -85,10 +84,9 @@ def boost(
     if len(learners) > 1 and any(isinstance(learner.objective, PairwiseRanking) for learner in learners):
         raise ValueError("a ranking model is fitted on its own")
     boosters = [_Booster(data, learner, number) for number, learner in enumerate(learners)]
-    if "start" not in data.rows.columns:
-        sums = data.sum(_chained([booster.target_sums() for booster in boosters]))
-        for booster in boosters:
-            booster.start_from(sums)
+    sums = data.sum(_chained([booster.target_sums() for booster in boosters]))
+    for booster in boosters:
+        booster.start_from(sums)
 
     active = boosters
     while active:
@@ -96,7 +94,7 @@ def boost(
         growers = {name: grower for booster in active for name, grower in booster.growers.items()}
         gauges = [booster.gauge() for booster in active if booster.grown and booster.row_metrics]
         inputs = _chained([step.tree_inputs for step in steps])
-        sums = grow(data, growers, inputs, _chained(gauges) if gauges else None, _with_rivals(data, steps))
+        sums = grow(_passes(data, steps), growers, inputs, _chained(gauges) if gauges else None)
 
         measured = [measurement for booster in active for measurement in booster.record(sums)]
         if measured:
@@ -229,14 +227,18 @@ class _Booster:
 
         def summands(batch: Batch):
             rows = batch.where(_is_fitted(batch, held_out))
-            yield key, np.append((objective.targets(rows["label"]) * rows["weight"]).sum(axis=1), rows["weight"].sum())
+            targets = (objective.targets(rows["label"]) * rows["weight"]).sum(axis=1)
+            yield key, [(~objective.accepts(batch["label"])).sum(), rows["weight"].sum(), *targets]
 
         return summands
 
     def start_from(self, sums: Mapping[str, np.ndarray]) -> None:
-        totals = sums.get(f"{self.learner.name} targets")
-        if totals is not None and totals[-1] > 0:
-            self.constant = self.learner.objective.best_constant(totals[:-1] / totals[-1])
+        objective = self.learner.objective
+        refused, weight, *targets = sums.get(f"{self.learner.name} targets", [0, 0])
+        if refused:
+            raise ValueError(f"{refused:.0f} rows have a label that the {objective.name} objective cannot fit")
+        if weight > 0 and "start" not in self.data.rows.columns:
+            self.constant = objective.best_constant(np.array(targets) / weight)
 
     def scores(self, without: Sequence[int] = ()) -> _Scores:
         weights = np.array(self.weights)
@@ -333,10 +335,10 @@ def _chained(functions: Sequence[Callable]) -> Callable:
     return lambda batch: (item for function in functions for item in function(batch))
 
 
-def _with_rivals(data: TrainingSet, steps: Sequence[_Step]) -> DataFrame | None:
-    """For a ranking step, the rows together with the sums over their groups' other grades."""
+def _passes(data: TrainingSet, steps: Sequence[_Step]) -> Pass:
+    """How an iteration reads the rows. For ranking they come with the sums over their groups' other grades."""
     if not (steps and isinstance(steps[0].objective, PairwiseRanking)):
-        return None
+        return data.sum
     step = steps[0]
     scored = data.with_values(score=lambda batch: step.scores(batch)[0]).where(~F.col("part").isin(step.held_out))
-    return Lookup.of(step.objective.rivals(scored)).attach_to(data.rows, ["group", "label"]).coalesce(data.partitions)
+    return data.joined_with(step.objective.rivals(scored), ["group", "label"])

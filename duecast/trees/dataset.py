@@ -15,6 +15,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DoubleType
 from duecast.features.vectors import feature_vector
 from duecast.functions import ColumnOrName, as_column
 from duecast.functions.aggregates import row_count
+from duecast.operators.joins import salted_join
 from duecast.sources.folders import pin
 from duecast.trees.batches import Batch, Summands, sum_arrays, with_computed
 from duecast.trees.binning import MAX_BINS, learn_bins
@@ -25,6 +26,9 @@ HELD_OUT = 0
 
 CELLS_PER_SMALL_TASK = 100_000
 CELLS_PER_LARGE_TASK = 200_000_000
+MAX_SHIPPED_ROWS = 50_000
+
+Pass = Callable[[Summands], dict[str, np.ndarray]]
 
 
 def hold_out(condition: ColumnOrName) -> Column:
@@ -47,6 +51,7 @@ class TrainingSet:
         group: What rows are ranked within.
         start: An array of raw scores that boosting continues from.
         outputs: How many trees will grow at once, which helps to choose the number of partitions.
+        keep_values: Whether rows keep their exact ``features`` beside the bins.
     """
 
     def __init__(
@@ -62,6 +67,7 @@ class TrainingSet:
         start: ColumnOrName | None = None,
         max_bins: int = MAX_BINS,
         outputs: int = 1,
+        keep_values: bool = False,
     ) -> None:
         is_array = isinstance(frame.select(label).schema[0].dataType, ArrayType)
         columns = {
@@ -84,7 +90,8 @@ class TrainingSet:
 
         # When all rows are in folds, the folds share bins that are learned from all of them.
         bins = learn_bins(vectors.where(is_fitted) if fitted else vectors, fitted or rows, features, max_bins)
-        binned = with_computed(vectors, columns, {"bins": lambda batch: bins.assign(batch["features"])}, BinaryType())
+        kept = [*columns, "features"] if keep_values else columns
+        binned = with_computed(vectors, kept, {"bins": lambda batch: bins.assign(batch["features"])}, BinaryType())
         cores = frame.sparkSession.sparkContext.defaultParallelism
         self.bins = bins
         self.partitions = max(
@@ -100,9 +107,20 @@ class TrainingSet:
     def __exit__(self, *_) -> None:
         self.rows.unpersist()
 
-    def sum(self, summands: Summands, rows: DataFrame | None = None) -> dict[str, np.ndarray]:
-        """One pass over the rows, or over ``rows`` if they have been given more columns."""
-        return sum_arrays(self.rows if rows is None else rows, self.partitions, summands)
+    def sum(self, summands: Summands) -> dict[str, np.ndarray]:
+        """One pass over the rows."""
+        return sum_arrays(self.rows, self.partitions, summands)
+
+    def joined_with(self, lookup: DataFrame, keys: Sequence[str]) -> Pass:
+        """``sum`` for rows that have the columns of ``lookup`` too.
+
+        A short lookup travels with the tasks, which spares every pass a join stage. Spark joins a longer one.
+        """
+        table = lookup.limit(MAX_SHIPPED_ROWS + 1).toArrow()
+        if table.num_rows > MAX_SHIPPED_ROWS:
+            joined = pin(salted_join(self.rows, lookup, keys).coalesce(self.partitions))
+            return partial(sum_arrays, joined, self.partitions)
+        return lambda summands: self.sum(lambda batch: summands(batch.joined_with(table, keys)))
 
     def with_values(self, **computed: Callable[[Batch], np.ndarray]) -> DataFrame:
         """The rows' ids, labels, parts and groups, with doubles that are computed per batch."""

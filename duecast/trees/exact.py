@@ -1,22 +1,24 @@
-"""Exact split search: every distinct value is a candidate, with no bins in between.
-
-A feature can have as many values as there are rows, so its running sums are taken slice by slice.
-"""
+"""Exact split search: every distinct value is a candidate, though a feature may have as many as there are rows."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from duecast.features.vectors import feature_vector
 from duecast.functions import ColumnOrName, as_column
 from duecast.functions.aggregates import row_count
-from duecast.operators.running import SLICE, running_totals
-from duecast.sources.folders import pin
-from duecast.trees.binning import bin_numbers, learn_bins
+from duecast.functions.arrays import text_array
+from duecast.operators.running import SLICE, running_totals, slice_by_range
+from duecast.trees.batches import Batch
+from duecast.trees.binning import MAX_BINS
+from duecast.trees.dataset import TrainingSet, bins_of
 
 # Gains within this relative distance count as equal.
 TIE = 1e-9
@@ -35,23 +37,31 @@ def best_binary_splits(
     frame: DataFrame, features: Sequence[str], label: ColumnOrName, min_rows: int = 20, min_hessian: float = 1e-3
 ) -> DataFrame:
     """Per feature: the threshold and side for nulls with the greatest log-loss gain on a 0/1 label."""
-    rows, (total, mean, _) = _sliced_rows(frame, features, label)
-    hessian = mean * (1 - mean)
-    cuts = _cuts(rows, F.col("label")).withColumn("nulls_left", F.explode(F.lit([False, True])))
+    is_null, is_positive = F.col("value").isNull(), F.col("label") == 1
+    counted = {"rows": ~is_null, "ones": ~is_null & is_positive, "null_rows": is_null, "null_ones": is_null & is_positive}
+    values = (
+        frame.select(as_column(label).alias("label"), F.posexplode(feature_vector(frame, features)).alias("position", "value"))
+        .groupBy("position", "value")
+        .agg(*[F.count_if(condition).alias(name) for name, condition in counted.items()])
+    )
+    cuts = running_totals(slice_by_range(values, ["position", "value"]), ["position"], ["value"], list(counted))
+
     nulls = F.col("nulls_left").cast("int")
-    left_rows = F.col("rows_running") + nulls * (total - F.col("rows_total"))
-    left_positives = F.col("sum_running") + nulls * (round(total * mean) - F.col("sum_total"))
-    left, right = F.col("left_rows"), F.col("right_rows")
+    rows, ones = (F.col(f"{name}_total") + F.col(f"null_{name}_total") for name in ("rows", "ones"))
+    left, left_ones = (F.col(f"{name}_running") + nulls * F.col(f"null_{name}_total") for name in ("rows", "ones"))
+    right, mean = rows - left, ones / rows
+    hessian, smaller = mean * (1 - mean), F.least(left, right)
     # The two sides' gradients cancel, so their squares are equal.
-    gain = F.pow(left * mean - left_positives, 2) * (F.try_divide(F.lit(1), left * hessian) + F.try_divide(F.lit(1), right * hessian))
+    gain = F.try_divide(F.pow(left * mean - left_ones, 2) * rows, hessian * left * right)
     allowed = (
-        cuts.withColumns({"left_rows": left_rows, "right_rows": total - left_rows})
-        .where((F.least(left, right) >= min_rows) & (F.least(left, right) * hessian >= min_hessian))
-        .withColumn("gain", gain)
+        cuts.withColumn("nulls_left", F.explode(F.lit([False, True])))
+        .where((smaller >= min_rows) & (smaller * hessian >= min_hessian))
+        .withColumns({"gain": gain, "left_rows": left, "right_rows": right})
     )
+    leaders = _near_best(_near_best(allowed, ["position", SLICE]), ["position"])
     choice = F.struct(F.col("value").alias("threshold"), "nulls_left", "gain", "left_rows", "right_rows")
-    best = _near_best(_near_best(allowed, ["position", SLICE]), ["position"]).groupBy("position").agg(F.min(choice).alias("best"))
-    return best.select(F.lit(list(features))[F.col("position")].alias("feature"), "best.*")
+    best = leaders.groupBy("position").agg(F.min(choice).alias("best"))
+    return best.select(text_array(features)[F.col("position")].alias("feature"), "best.*")
 
 
 def fit_stumps(
@@ -62,54 +72,91 @@ def fit_stumps(
     learning_rate: float,
     min_rows: int = 20,
 ) -> list[Stump]:
-    """Boost one-split trees on the squared error, starting at the mean label. Nulls go right."""
-    features = sorted(features)
-    rows, (total, mean, squared_error) = _sliced_rows(frame, features, label)
-    residual, residual_sum = F.col("label") - mean, 0.0
-    stumps: list[Stump] = []
-    rows.persist()
-    try:
-        for iteration in range(1, iterations + 1):
-            left_rows, left_sum = F.col("rows_running"), F.col("sum_running")
-            gain = F.pow(left_sum, 2) / left_rows + F.try_divide(F.pow(residual_sum - left_sum, 2), total - left_rows)
-            allowed = _cuts(rows, residual).where(left_rows.between(min_rows, total - min_rows)).withColumn("gain", gain)
-            leaders = _near_best(allowed, ["position", SLICE]).select("position", "value", "gain", left_rows, left_sum).collect()
-            if not leaders:
+    """Boost one-split trees on the squared error, starting at the mean label. Nulls go right.
+
+    Ties go to the smaller feature name, then the smaller threshold. Each iteration first bounds the gain
+    inside every quantile bin from a histogram; only the few bins that could hold the best cut are then
+    shuffled and searched value by value.
+    """
+    features, stumps = sorted(features), []
+    with TrainingSet(frame, features, label, keep_values=True) as data:
+        total, mean, variance = data.rows.agg(row_count(), F.avg("label"), F.var_pop("label")).first()
+        for iteration in range(1, iterations + 1 if total >= 2 * min_rows else 0):
+            cut = _StumpSearch(features, mean, tuple(stumps), total, min_rows).best_cut(data)
+            if cut is None:
                 break
-            greatest = max(cut.gain for cut in leaders)
-            cut = min(cut for cut in leaders if cut.gain >= greatest * (1 - TIE))
-            left = learning_rate * cut.sum_running / cut.rows_running
-            right = learning_rate * (residual_sum - cut.sum_running) / (total - cut.rows_running)
-            residual -= F.when(F.col("features")[cut.position] <= cut.value, left).otherwise(right)
-            residual_sum *= 1 - learning_rate
-            squared_error -= learning_rate * (2 - learning_rate) * cut.gain
-            stumps.append(Stump(iteration, features[cut.position], cut.value, left, right, squared_error / total))
-    finally:
-        rows.unpersist()
+            left, right = learning_rate * cut.sum / cut.rows, learning_rate * -cut.sum / (total - cut.rows)
+            variance -= learning_rate * (2 - learning_rate) * cut.gain / total
+            stumps.append(Stump(iteration, features[cut.position], cut.value, left, right, variance))
     return stumps
 
 
-def _sliced_rows(frame: DataFrame, features: Sequence[str], label: ColumnOrName) -> tuple[DataFrame, tuple]:
-    """Rows with the value range of each feature as ``slices``; and their number, mean label and squared error."""
-    vectors = pin(
-        frame.select(feature_vector(frame, features).alias("features"), as_column(label).cast("double").alias("label"))
-        .withColumn("row_id", F.monotonically_increasing_id())
-    )
-    total, mean, variance = vectors.agg(row_count(), F.zeroifnull(F.avg("label")), F.zeroifnull(F.var_pop("label"))).first()
-    slices = bin_numbers(learn_bins(vectors, total, features), F.col("features"))
-    return pin(vectors.select("features", "label", slices.alias("slices"))), (total, mean, variance * total)
-
-
-def _cuts(rows: DataFrame, target: Column) -> DataFrame:
-    """Per feature and non-null value: running and total ``rows`` and ``sum`` of ``target``."""
-    values = (
-        rows.withColumn("target", target)
-        .select("target", "slices", F.posexplode("features").alias("position", "value"))
-        .where(F.col("value").isNotNull())
-        .groupBy("position", F.col("slices")[F.col("position")].alias(SLICE), "value")
-        .agg(row_count().alias("rows"), F.sum("target").alias("sum"))
-    )
-    return running_totals(values, ["position"], ["value"], ["rows", "sum"])
+@dataclass(frozen=True)
+class _StumpSearch:
+    """One iteration. Residuals always sum to 0, so a cut is told by its left side's ``rows`` and ``sum``."""
+
+    features: list[str]
+    mean: float
+    earlier: tuple[Stump, ...]
+    total: int
+    min_rows: int
+
+    def best_cut(self, data: TrainingSet) -> Row | None:
+        rows, above, below = data.sum(self.histogram)["bins"].reshape(len(self.features), 3, -1).swapaxes(0, 1)
+        rows_after, sum_after = rows.cumsum(axis=1), (above + below).cumsum(axis=1)
+        rows_before, sum_before = rows_after - rows, sum_after - above - below
+        fewest, most = np.maximum(rows_before + 1, self.min_rows), np.minimum(rows_after, self.total - self.min_rows)
+        farthest = np.maximum(np.abs(sum_before + above), np.abs(sum_before + below))
+        is_open = fewest <= most
+        if not is_open.any():
+            return None
+        is_reached = is_open & (most == rows_after)
+        reached = self.gain(rows_after[is_reached], sum_after[is_reached]).max(initial=0)
+        bounds = np.maximum(*[self.gain(count[is_open], farthest[is_open]) for count in (fewest, most)])
+        is_open[is_open] = bounds >= reached * (1 - 2 * TIE)
+
+        def open_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in filter(len, map(Batch, batches)):
+                positions, at = np.nonzero(np.take_along_axis(is_open, bins_of(batch), axis=1))
+                cells = positions, bins_of(batch)[positions, at]
+                values = {"position": positions, "rows_before": rows_before[cells], "sum_before": sum_before[cells]}
+                values["value"] = batch["features"][positions, at]
+                sums = pa.table({**values, "residual": self.residuals(batch)[at]}).group_by(list(values), use_threads=False)
+                yield from sums.aggregate([("residual", "count"), ("residual", "sum")]).to_batches()
+
+        layout = "position bigint, rows_before double, sum_before double, value double, rows bigint, sum double"
+        in_bin = ["position", "rows_before"]
+        up_to_value = Window.partitionBy(*in_bin).orderBy("value")
+        cuts = (
+            data.rows.mapInArrow(open_values, layout)
+            .withColumns({name: F.col(f"{name}_before") + F.sum(name).over(up_to_value) for name in ("rows", "sum")})
+            .where(F.col("rows").between(self.min_rows, self.total - self.min_rows))
+            .withColumn("gain", self.gain(F.col("rows"), F.col("sum")))
+        )
+        # Of tied cuts, one that follows an equal or better one can never win, so few are collected.
+        earlier_best = F.max("gain").over(up_to_value.rowsBetween(Window.unboundedPreceding, -1))
+        leaders = _near_best(cuts.withColumn("beaten", earlier_best >= F.col("gain")), in_bin).where("beaten IS NOT TRUE")
+        leaders = leaders.select("position", "value", "gain", "rows", "sum").collect()
+        greatest = max((cut.gain for cut in leaders), default=0)
+        return min((cut for cut in leaders if cut.gain >= greatest * (1 - TIE)), default=None)
+
+    def gain(self, rows, residual_sum):
+        return residual_sum * residual_sum * self.total / (rows * (self.total - rows))
+
+    def residuals(self, batch: Batch) -> np.ndarray:
+        residuals = batch["label"] - self.mean
+        for stump in self.earlier:
+            goes_left = batch["features"][self.features.index(stump.feature)] <= stump.threshold
+            residuals -= np.where(goes_left, stump.left_value, stump.right_value)
+        return residuals
+
+    def histogram(self, batch: Batch):
+        """Per feature and bin of known values: rows, and the sums of positive and of negative residuals."""
+        residuals = self.residuals(batch)
+        weights = None, np.maximum(residuals, 0), np.minimum(residuals, 0)
+        sums = np.array([[np.bincount(bins, each, MAX_BINS + 1) for each in weights] for bins in bins_of(batch)])
+        sums[:, :, 0] = 0
+        yield "bins", sums
 
 
 def _near_best(cuts: DataFrame, keys: Sequence[str]) -> DataFrame:

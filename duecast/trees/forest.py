@@ -40,7 +40,7 @@ def fit_forests(data: TrainingSet, targets: Sequence[str], settings: TreeSetting
 
     names = [_tree_name(target, number) for target in range(len(targets)) for number in range(len(streams))]
     growers = {name: TreeGrower(data.bins, settings, random) for name in names}
-    grow(data, growers, inputs)
+    grow(data.sum, growers, inputs)
     grown = {name: grower.nodes() for name, grower in growers.items()}
 
     def leaf_sums(batch: Batch):

@@ -9,11 +9,10 @@ from dataclasses import dataclass
 from itertools import count
 
 import numpy as np
-from pyspark.sql import DataFrame
 
 from duecast.trees.batches import Batch, Summands
 from duecast.trees.binning import Bins
-from duecast.trees.dataset import TrainingSet
+from duecast.trees.dataset import Pass
 from duecast.trees.model import NO_SPLIT, NODE, reach_leaves
 from duecast.trees.settings import TreeSettings
 
@@ -21,6 +20,8 @@ GRADIENT, HESSIAN, ROWS = range(3)
 
 # Gains below this share of a node's own score are rounding noise.
 NOISE = 1e-10
+# Gains this close to the best count as equal, so that the first of several equivalent splits always wins.
+TIE = 1e-6
 
 # For a batch, yields each tree's name with the bins, gradients and hessians of the rows it is fitted on.
 TreeInputs = Callable[[Batch], Iterable[tuple[str, np.ndarray, np.ndarray, np.ndarray]]]
@@ -38,18 +39,20 @@ class HistogramRequest:
     def answer(self, bins: np.ndarray, gradients: np.ndarray, hessians: np.ndarray) -> np.ndarray:
         """Gradient, hessian and row sums, each as leaves x cells; a cell is one bin of one feature."""
         width, chosen = self.bounds[-1], bins[self.features]
-        if len(self.nodes) == 1:
-            cells = chosen + self.bounds[:-1, None]
-        else:
-            slots = np.full(len(self.nodes), -1)
+        if len(self.nodes) > 1:
+            slots = np.full(len(self.nodes), -1, np.int32)
             slots[self.leaves] = np.arange(len(self.leaves)) * width
             slot = slots.take(reach_leaves(self.nodes, bins))
             rows = np.flatnonzero(slot >= 0)
-            gradients, hessians = gradients[rows], hessians[rows]
-            cells = chosen.take(rows, axis=1) + self.bounds[:-1, None]
-            cells += slot[rows]
-        weights = np.tile(gradients, len(cells)), np.tile(hessians, len(cells)), None
-        return np.concatenate([np.bincount(cells.ravel(), each, len(self.leaves) * width) for each in weights])
+            gradients, hessians, chosen = gradients[rows], hessians[rows], chosen.take(rows, axis=1) + slot[rows]
+        # One scatter makes all three sums: gradients are the real part, and the imaginary part holds the
+        # hessian on top of a unit that is too large for hessians to add up to, so its multiples count rows.
+        unit = 2.0 ** math.frexp(4 * np.abs(hessians).sum())[1]
+        addends, sums = gradients + 1j * (hessians + unit), np.zeros(len(self.leaves) * width, complex)
+        for start, cells in zip(self.bounds.tolist(), chosen):
+            np.add.at(sums[start:], cells, addends)
+        counts = np.rint(sums.imag / unit)
+        return np.concatenate([sums.real, sums.imag - counts * unit, counts])
 
 
 @dataclass(eq=False)
@@ -159,8 +162,8 @@ class TreeGrower:
             gains *= self.gain_factors[cells]
         gains = np.where(allowed, gains, 0.0)
 
-        # Compared in single precision, so that equivalent splits tie and the first wins.
-        for row, (node, best) in enumerate(zip(nodes, gains.astype(np.float32).argmax(axis=1).tolist())):
+        winners = (gains >= gains.max(axis=1, keepdims=True) * (1 - TIE)).argmax(axis=1)
+        for row, (node, best) in enumerate(zip(nodes, winners.tolist())):
             if gains[row, best] <= 0:
                 continue
             cell, sides = cells[best], (left[:, row, best].copy(), right[:, row, best].copy())
@@ -203,16 +206,12 @@ class TreeGrower:
 
 
 def grow(
-    data: TrainingSet,
-    growers: Mapping[str, TreeGrower],
-    inputs: TreeInputs,
-    also: Summands | None = None,
-    rows: DataFrame | None = None,
+    run_pass: Pass, growers: Mapping[str, TreeGrower], inputs: TreeInputs, also: Summands | None = None
 ) -> dict[str, np.ndarray]:
     """Grow all trees with one job per level. ``also`` rides along with the first job; its sums are returned."""
     extra: dict[str, np.ndarray] = {}
     while (requests := {name: grower.request for name, grower in growers.items() if grower.request}) or also:
-        sums = data.sum(_histograms(requests, inputs, also), rows)
+        sums = run_pass(_histograms(requests, inputs, also))
         for name in requests:
             growers[name].receive(sums.pop(name, None))
         extra, also = extra | sums, None

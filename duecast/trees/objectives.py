@@ -48,6 +48,9 @@ class Objective:
     def predictions(self, scores: np.ndarray) -> np.ndarray:
         return scores
 
+    def accepts(self, labels: np.ndarray) -> np.ndarray:
+        return np.isfinite(labels)
+
     def targets(self, labels: np.ndarray) -> np.ndarray:
         """What each output should predict for these labels."""
         return labels[None]
@@ -80,6 +83,9 @@ class BinaryLogLoss(Objective):
         with np.errstate(over="ignore"):
             return 1 / (1 + np.exp(-scores))
 
+    def accepts(self, labels):
+        return np.isin(labels, np.arange(max(self.outputs, 2)))
+
     def best_constant(self, mean_targets):
         return _surprise(1 - mean_targets) - _surprise(mean_targets)
 
