@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from duecast.features.activity import action_counts
 from duecast.functions.arrays import array_total
 from duecast.functions.packed import compact_date, pack_counts, pack_dates, packed_date_range, unpack_counts
-from duecast.operators.joins import merge_on
 
 
 def pack_histories(instalments: DataFrame, actions: DataFrame) -> DataFrame:
@@ -18,7 +17,7 @@ def pack_histories(instalments: DataFrame, actions: DataFrame) -> DataFrame:
     kind = F.col("behavior_type")
     entries = F.collect_list(F.when(kind.isNotNull(), F.struct(kind.alias("key"), "count")))
     packed = F.when(F.count(kind) > 0, pack_counts(entries))
-    return merge_on(["user_id"], [dates, action_counts(actions).groupBy("user_id").agg(packed.alias("behavior_counts"))])
+    return dates.join(action_counts(actions).groupBy("user_id").agg(packed.alias("behavior_counts")), "user_id", "full")
 
 
 def read_histories(packed: DataFrame) -> DataFrame:

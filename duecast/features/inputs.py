@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duecast.features.repayments import repay_record
 from duecast.functions.aggregates import row_count
-from duecast.operators.joins import merge_on, salted_join
+from duecast.operators.joins import salted_join
 from duecast.operators.snapshots import newest_ages
 from duecast.sources.book import LoanBook
 
@@ -26,17 +26,17 @@ MODEL_INPUTS = (
 )
 
 
-def user_inputs(book: LoanBook, needed: Collection[str] = MODEL_INPUTS) -> DataFrame:
-    """The per-user inputs. Profiles and actions are not read unless something ``needed`` comes from them."""
+def user_inputs(book: LoanBook, needed: Collection[str] = MODEL_INPUTS) -> list[DataFrame]:
+    """Tables of per-user inputs. Profiles and actions are not read unless something ``needed`` comes from them."""
     tables = [repay_record(book.instalments)]
     if "age" in needed:
         tables.append(newest_ages(book.profiles))
     if "user_beha_count" in needed:
         tables.append(book.actions.groupBy("user_id").agg(row_count().alias("user_beha_count")))
-    return merge_on(["user_id"], tables)
+    return tables
 
 
-def attach_inputs(loans: DataFrame, listings: DataFrame, users: DataFrame) -> DataFrame:
+def attach_inputs(loans: DataFrame, listings: DataFrame, users: Sequence[DataFrame]) -> DataFrame:
     """Add listing terms and ``user_inputs`` as doubles, null where a source has nothing. No loan is lost."""
     joined = salted_join(loans.join(listings, "listing_id", "left"), users, ["user_id"], sized_by=loans)
     return joined.withColumns({name: F.col(name).cast("double") for name in joined.columns if name in MODEL_INPUTS})

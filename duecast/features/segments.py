@@ -71,6 +71,7 @@ def segment_features(
     """
     members = borrowers.join(profiles.select("user_id", *dimensions), "user_id")
     present = by_segment(members, dimensions).select("cohort", *SEGMENT).distinct()
+    # A window spans one row per age or province.
     rivals = Window.partitionBy("cohort", "dimension")
     ties = [F.when(F.col("dimension") == "age", F.col("segment").try_cast("int")), F.col("segment")]
     ranks = {

@@ -84,10 +84,16 @@ def payable(amount: Column) -> Column:
     return F.round(F.greatest(amount, F.lit(0.0)), 4)
 
 
+def plausible_date(date: Column) -> Column:
+    """A repayment date moved to the day after the deal if it is no later than the deal; null if it is overdue."""
+    is_too_early = date <= F.col("auditing_date")
+    return F.when(is_too_early, F.date_add("auditing_date", 1)).when(date <= F.col("due_date"), date)
+
+
 def class_date(label: ColumnOrName) -> Column:
-    """The repayment date that a class stands for: after the deal day, and null for overdue."""
+    """The repayment date that a class stands for; null for the overdue class."""
     label = as_column(label)
-    return F.when(label < OVERDUE_CLASS, F.greatest(F.date_sub("due_date", label), F.date_add("auditing_date", 1)))
+    return F.when(label < OVERDUE_CLASS, plausible_date(F.date_sub("due_date", label)))
 
 
 def per_day(count: ColumnOrName, first: ColumnOrName, last: ColumnOrName) -> Column:

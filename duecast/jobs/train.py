@@ -12,7 +12,7 @@ from duecast.features.repayments import repay_extras
 from duecast.functions.repayment import CLASS_COUNT
 from duecast.jobs.split import SEED, VALIDATION
 from duecast.operators.encoding import CodeLists
-from duecast.operators.joins import merge_on, salted_join
+from duecast.operators.joins import salted_join
 from duecast.operators.snapshots import newest_raw_profiles
 from duecast.sources.book import TEST, LoanBook
 from duecast.sources.folders import store
@@ -62,8 +62,9 @@ def train_ensemble(
     """
     profiles = newest_raw_profiles(book.profiles).select("user_id", *CODED_COLUMNS)
     coded = CodeLists.learn(profiles, CODED_COLUMNS, f"{folder}/code_lists").encode(profiles, CODED_COLUMNS)
-    extras = merge_on(["user_id"], [repay_extras(book.instalments), coded.drop(*CODED_COLUMNS)])
+    extras = [repay_extras(book.instalments), coded.drop(*CODED_COLUMNS)]
+    added = [column for table in extras for column in table.columns if column != "user_id"]
     loans = store(salted_join(loans, extras, ["user_id"]), f"{folder}/loans")
     members = dict(zip(ENSEMBLE, [settings, replace(settings, min_leaf_hessian=1.0, l1=1.0)]))
-    fit_repay_day(loans, [*features, *extras.drop("user_id").columns], members, folder)
+    fit_repay_day(loans, [*features, *added], members, folder)
     return loans

@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duecast.operators.joins import Lookup
-from duecast.sources.folders import store
+from duecast.operators.running import number_rows, slice_if_large
+from duecast.sources.folders import pin, store
 
 
 @dataclass(frozen=True)
@@ -22,8 +23,7 @@ class CodeLists:
     def learn(cls, frame: DataFrame, columns: Sequence[str], path: str | None = None) -> CodeLists:
         """Learn the lists from ``frame``. With a ``path`` they are saved there and used as read back."""
         values = frame.unpivot([], list(columns), "field", "value").dropna().distinct()
-        codes = values.withColumn("code", F.row_number().over(Window.partitionBy("field").orderBy("value")) - 1)
-        return cls(Lookup.of(store(codes, path) if path else codes))
+        return cls(_numbered(values, ["field"], "value", "code", path))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> CodeLists:
@@ -55,19 +55,24 @@ def indicator_names(columns: Sequence[str]) -> Column:
     return F.sort_array(F.array_compact(F.array(*names)))
 
 
-def learn_vocabulary(frame: DataFrame, names: str) -> DataFrame:
+def learn_vocabulary(frame: DataFrame, names: str, path: str | None = None) -> Lookup:
     """(name, position): the distinct entries of the array column ``names``, numbered from 0 by code point."""
-    distinct = frame.select(F.explode(names).alias("name")).distinct()
-    return distinct.withColumn("position", F.row_number().over(Window.orderBy("name")) - 1)
+    return _numbered(frame.select(F.explode(names).alias("name")).distinct(), [], "name", "position", path)
 
 
-def one_hot(frame: DataFrame, keys: Sequence[str], names: str, vocabulary: DataFrame) -> DataFrame:
+def one_hot(frame: DataFrame, keys: Sequence[str], names: str, vocabulary: Lookup) -> DataFrame:
     """Per key: the vocabulary's ``width``, and the ``hot_positions`` and ``hot_names`` that it knows."""
-    known = Lookup.of(vocabulary)
-    placed = known.attach_to(frame.select(*keys, F.explode_outer(names).alias("name")), ["name"])
+    placed = vocabulary.attach_to(frame.select(*keys, F.explode_outer(names).alias("name")), ["name"])
     is_known = F.col("position").isNotNull()
     return placed.groupBy(*keys).agg(
-        F.lit(known.rows.count()).alias("width"),
+        F.lit(vocabulary.rows.count()).alias("width"),
         F.sort_array(F.collect_list("position")).alias("hot_positions"),
         F.sort_array(F.collect_list(F.when(is_known, F.col("name")))).alias("hot_names"),
     )
+
+
+def _numbered(values: DataFrame, groups: Sequence[str], value: str, name: str, path: str | None) -> Lookup:
+    measured = Lookup.of(values)
+    codes = number_rows(slice_if_large(measured, [*groups, value]), groups, [value], name)
+    codes = codes.withColumn(name, F.col(name).cast("int"))
+    return Lookup(store(codes, path) if path else pin(codes), measured.fits_broadcast)

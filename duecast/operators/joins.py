@@ -7,7 +7,7 @@ right side is nearly always an aggregate on the join key, so hot keys are found
 from __future__ import annotations
 
 import operator
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -43,14 +43,9 @@ def hottest_keys(frame: DataFrame, keys: Sequence[str], min_rows: int) -> dict[i
     return dict(sizes.orderBy(F.desc("rows")).limit(MAX_HOT_KEYS).collect())
 
 
-def merge_on(keys: Sequence[str], tables: Iterable[DataFrame]) -> DataFrame:
-    """Set tables with one row per key side by side. Aggregates on those keys join without a shuffle."""
-    return reduce(lambda left, right: left.join(right, list(keys), "full"), tables)
-
-
 def salted_join(
     facts: DataFrame,
-    other: DataFrame,
+    others: DataFrame | Sequence[DataFrame],
     keys: Sequence[str],
     how: str = "left",
     *,
@@ -58,25 +53,24 @@ def salted_join(
     sized_by: DataFrame | None = None,
     hot_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
-    """Join ``other``, which has few rows per key, to ``facts``, which may have any number.
+    """Join tables with few rows per key to ``facts``, which may have any number and are shuffled at most once.
 
-    Facts of a hot key are scattered over many salts and its ``other`` rows are copied to each. Without hot
-    keys this is a plain join. ``how`` is inner, left, left_semi or left_anti. ``sized_by`` may name a frame
-    with the same keys as ``facts`` that is cheaper to scan.
+    Facts of a hot key are scattered over many salts, and its rows in the other tables are copied to each.
+    Without hot keys these are plain joins. ``how`` is inner, left, left_semi or left_anti. ``sized_by`` may
+    name a frame with the same keys as ``facts`` that is cheaper to scan.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the salted copies")
-    hot = hottest_keys(facts if sized_by is None else sized_by, keys, hot_rows)
-    if not hot:
-        return _join(facts, other, keys, how, null_safe)
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted = max(max(hot.values()) // ROWS_PER_SALT, 2)
-    salts = F.when(F.xxhash64(*keys).isin(list(hot)), min(wanted, SALTS_PER_PARTITION * partitions)).otherwise(1)
-    # The partition id spreads exact copies of a row. Any salt finds its match, so retries are safe.
-    scatter = F.xxhash64(F.spark_partition_id(), "*")
-    salted = facts.withColumn("_salt", F.pmod(scatter, salts).cast("int"))
-    copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return _join(salted, copied, [*keys, "_salt"], how, null_safe).drop("_salt")
+    others = [others] if isinstance(others, DataFrame) else others
+    if hot := hottest_keys(facts if sized_by is None else sized_by, keys, hot_rows):
+        most = SALTS_PER_PARTITION * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        wanted = max(max(hot.values()) // ROWS_PER_SALT, 2)
+        salts = F.when(F.xxhash64(*keys).isin(list(hot)), min(wanted, most)).otherwise(1)
+        # The partition id spreads exact copies of a row. Any salt finds its match, so retries are safe.
+        facts = facts.withColumn("_salt", F.pmod(F.xxhash64(F.spark_partition_id(), "*"), salts).cast("int"))
+        others = [other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))) for other in others]
+        keys = [*keys, "_salt"]
+    return reduce(lambda joined, other: _join(joined, other, keys, how, null_safe), others, facts).drop("_salt")
 
 
 @dataclass(frozen=True)

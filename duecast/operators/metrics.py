@@ -129,6 +129,7 @@ def summarise_folds(history: DataFrame, fold: str, loss: str) -> DataFrame:
         F.avg(loss).alias("loss_mean"),
         F.stddev_pop(loss).alias("loss_std"),
     )
+    # The window spans one row per iteration.
     best = F.min(F.struct("loss_mean", "iteration")).over(Window.partitionBy())["iteration"]
     return summary.withColumn("best", best).where(F.col("iteration") <= F.col("best")).drop("best")
 

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from duecast.operators.joins import Lookup
 from duecast.sources.folders import pin
 
 SLICE = "_slice"
@@ -28,6 +29,11 @@ def slice_by_hash(frame: DataFrame, hashed: Column) -> DataFrame:
     return frame.withColumn(SLICE, F.pmod(hashed, F.lit(SLICES_PER_PARTITION * partitions)))
 
 
+def slice_if_large(table: Lookup, columns: Sequence[str]) -> DataFrame:
+    """Add ``SLICE`` to a measured table, which is one slice if it is small."""
+    return table.rows.withColumn(SLICE, F.lit(0)) if table.fits_broadcast else slice_by_range(table.rows, columns)
+
+
 def running_totals(sliced: DataFrame, groups: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
     """Add ``<value>_running`` (this row included) and ``<value>_total`` within each group.
 
@@ -36,20 +42,26 @@ def running_totals(sliced: DataFrame, groups: Sequence[str], order: Sequence[str
     in_group = Window.partitionBy(*groups).orderBy(SLICE)
     earlier = in_group.rowsBetween(Window.unboundedPreceding, -1)
     whole = in_group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = (
+    # Each slice gets an opening row that carries its offsets, so they need neither a join nor a broadcast.
+    openers = (
         sliced.groupBy(*groups, SLICE)
         .agg(*[F.sum(value).alias(value) for value in values])
         .select(
             *groups,
             SLICE,
-            *[F.coalesce(F.sum(value).over(earlier), F.lit(0)).alias(f"{value}_running") for value in values],
+            F.lit(True).alias("_opens"),
+            *[F.zeroifnull(F.sum(value).over(earlier)).alias(f"{value}_running") for value in values],
             *[F.sum(value).over(whole).alias(f"{value}_total") for value in values],
         )
     )
-    so_far = Window.partitionBy(*groups, SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return sliced.join(offsets, [*groups, SLICE]).withColumns(
-        {f"{value}_running": F.col(f"{value}_running") + F.sum(value).over(so_far) for value in values}
-    )
+    in_slice = Window.partitionBy(*groups, SLICE).orderBy(F.desc("_opens"), *order)
+    so_far = in_slice.rowsBetween(Window.unboundedPreceding, 0)
+    columns = {}
+    for value in values:
+        columns[f"{value}_running"] = F.first(f"{value}_running").over(so_far) + F.sum(value).over(so_far)
+        columns[f"{value}_total"] = F.first(f"{value}_total").over(so_far)
+    stacked = sliced.unionByName(openers, allowMissingColumns=True)
+    return stacked.withColumns(columns).where(F.col("_opens").isNull()).drop("_opens")
 
 
 def number_rows(sliced: DataFrame, groups: Sequence[str], order: Sequence[str], name: str) -> DataFrame:

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from duecast.features import activity, repayments, segments, tags
 from duecast.features.listings import with_terms
 from duecast.functions.parsing import GENDER_WORDS
-from duecast.jobs.extract import OUTCOME, extract_features, publish_tag_rates
+from duecast.jobs.extract import OUTCOME, extract_features, publish_tag_rates, read_tag_rates
+from duecast.operators.joins import Lookup
 from duecast.operators.snapshots import newest, newest_profiles
 from duecast.sources.book import TEST, TRAIN, LoanBook
-from duecast.sources.folders import new_folder
+from duecast.sources.folders import new_folder, pin
 
 _NOT_IN_FEATURE_FILES = ("cohort", "auditing_date", "due_date", "repay_date", "repay_amt", "label")
 
@@ -86,16 +87,17 @@ def tag_substring_hits(spark: SparkSession, folder: str) -> DataFrame:
 
 def tag_repay_rates(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Each tag's holders and their mean repaid share, published as a JSON lookup."""
-    book = LoanBook(spark, folder)
-    rates = tags.tag_rates(_held_tags(book, TRAIN), book.instalments)
-    return publish_tag_rates(rates, output or new_folder(spark, "tag-rates"))
+    book, output = LoanBook(spark, folder), output or new_folder(spark, "tag-rates")
+    rates = pin(tags.tag_rates(_held_tags(book, TRAIN), book.instalments))
+    publish_tag_rates(rates, output)
+    return rates.select("tag", "holders").join(read_tag_rates(spark, output), "tag")
 
 
 def tag_rate_features(spark: SparkSession, folder: str) -> DataFrame:
     """Mean, range and median of the repayment rates of each training borrower's tags."""
     book = LoanBook(spark, folder)
     held = _held_tags(book, TRAIN)
-    return tags.tag_rate_summary(held, tags.tag_rates(held, book.instalments)).drop("cohort")
+    return tags.tag_rate_summary(held, Lookup.of(tags.tag_rates(held, book.instalments))).drop("cohort")
 
 
 def extract_train_features(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -25,6 +25,7 @@ from duecast.sources.models import ModelStore
 from duecast.sources.schemas import small_table
 from duecast.trees import exact, objectives, scoring
 from duecast.trees.boosting import VALIDATION, Fit, Learner, boost
+from duecast.trees.classifier import fit_classifier
 from duecast.trees.dataset import TrainingSet, hold_out
 from duecast.trees.forest import fit_forests
 from duecast.trees.residuals import refit
@@ -46,6 +47,15 @@ def fit_overdue_classifier(spark: SparkSession, folder: str, output: str | None
     return loans.select("listing_id", "held_out", "overdue", weight, scoring.prediction(loans, fit.model).alias("probability"))
 
 
+def fit_timing_classifier(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Whether each loan will be early, on time or overdue, by one model per class against the rest."""
+    names = F.when(F.col("label") == OVERDUE_CLASS, "overdue").when(F.col("label") == 0, "on_time").otherwise("early")
+    loans = _loans(spark, folder).withColumn("timing", names)
+    classifier = fit_classifier(loans, MODEL_INPUTS, "timing", COMPACT, held_out="held_out", one_versus_all=True)
+    classifier.save(spark, output or new_folder(spark, "model"))
+    return classifier.predict(loans).select("listing_id", "held_out", "timing", "predicted_timing", "probabilities")
+
+
 def fit_days_early_regressor(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """How many days early each repaid loan is predicted to be paid."""
     loans = _repaid(_loans(spark, folder))
@@ -166,9 +176,7 @@ def continue_training(
 
 def cross_validate_repay_day(spark: SparkSession, folder: str) -> DataFrame:
     """The 33-class model's held-out loss in five stratified folds of all loans, up to the best iteration."""
-    book = LoanBook(spark, folder)
-    loans = with_folds(book.labelled_loans.select("listing_id", "label"), "listing_id", FOLDS, SEED, strata=["label"])
-    loans = loans.join(with_model_inputs(book, book.train_loans), "listing_id")
+    loans = pin(with_folds(_loans(spark, folder), "listing_id", FOLDS, SEED, strata=["label"]))
     learner = Learner("fold", objectives.Softmax(CLASS_COUNT), replace(REPAY_DAY_SETTINGS, iterations=100))
     return cross_validate(loans, MODEL_INPUTS, "label", FOLDS, learner, REPAY_DAY_BINS)
 
@@ -182,8 +190,7 @@ def best_split_per_feature(spark: SparkSession, folder: str) -> DataFrame:
 
 def boost_stumps(spark: SparkSession, folder: str) -> DataFrame:
     """Twenty exact one-split trees of days early, over all repaid loans: a model that can be read line by line."""
-    book = LoanBook(spark, folder)
-    loans = with_model_inputs(book, _repaid(book.labelled_loans))
+    loans = _repaid(_loans(spark, folder))
     stumps = exact.fit_stumps(loans, MODEL_INPUTS, "days_early", COMPACT.iterations, COMPACT.learning_rate)
     layout = "iteration int, feature string, threshold double, left_value double, right_value double, mse double"
     return small_table(spark, stumps, layout)

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from duecast.features.inputs import MODEL_INPUTS, with_model_inputs
 from duecast.features.segments import DIMENSIONS
-from duecast.features.vectors import feature_vector
 from duecast.functions.repayment import cash_days, relevance
 from duecast.jobs.split import SEED, split_loans
 from duecast.jobs.train import CODED_COLUMNS
@@ -38,11 +37,9 @@ def feature_null_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def feature_quantile_bins(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Quantile bins of each input, learned from training and saved, with both cohorts' loans per bin."""
-    output, inputs = output or new_folder(spark, "bins"), model_input_matrix(spark, folder)
-    vector = feature_vector(inputs, MODEL_INPUTS).alias("features")
-    loans = pin(inputs.select("cohort", F.col("listing_id").alias("row_id"), vector))
+    output, loans = output or new_folder(spark, "bins"), pin(model_input_matrix(spark, folder))
     training = loans.where(F.col("cohort") == TRAIN)
-    binning.save_bins(spark, binning.learn_bins(training, training.count(), MODEL_INPUTS), output)
+    binning.save_bins(spark, binning.learn_bins(training, MODEL_INPUTS, "listing_id", training.count()), output)
     counts = {f"{cohort}_count": F.col("cohort") == cohort for cohort in (TRAIN, TEST)}
     return binning.bin_counts(loans, binning.load_bins(spark, output), counts)
 
@@ -70,9 +67,9 @@ def one_hot_profiles(spark: SparkSession, folder: str, output: str | None = None
     book = LoanBook(spark, folder)
     members = book.borrowers(TRAIN, TEST).join(newest_profiles(book.profiles), "user_id", "left")
     members = members.withColumn("names", encoding.indicator_names(DIMENSIONS))
-    vocabulary = encoding.learn_vocabulary(members.where(F.col("cohort") == TRAIN), "names")
-    saved = store(vocabulary, output or new_folder(spark, "vocabulary"))
-    return encoding.one_hot(members, ["cohort", "user_id"], "names", saved)
+    training = members.where(F.col("cohort") == TRAIN)
+    vocabulary = encoding.learn_vocabulary(training, "names", output or new_folder(spark, "vocabulary"))
+    return encoding.one_hot(members, ["cohort", "user_id"], "names", vocabulary)
 
 
 def split_train_validation(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

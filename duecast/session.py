@@ -18,6 +18,7 @@ TUNING = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "32768",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

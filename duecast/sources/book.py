@@ -74,8 +74,9 @@ class LoanBook:
 
     def borrowers(self, *cohorts: str) -> DataFrame:
         """One (user_id, cohort) row per borrower of each cohort, partitioned by user for the joins to come."""
-        memberships = self.loans(*cohorts).groupBy("user_id").agg(F.collect_set("cohort").alias("cohorts"))
-        return memberships.select("user_id", F.explode("cohorts").alias("cohort"))
+        flags = [F.bool_or(F.col("cohort") == cohort).alias(cohort) for cohort in cohorts]
+        memberships = F.explode(F.array(*[F.when(F.col(cohort), cohort) for cohort in cohorts]))
+        return self.loans(*cohorts).groupBy("user_id").agg(*flags).select("user_id", memberships.alias("cohort")).dropna()
 
     @property
     def test_loans(self) -> DataFrame:

@@ -11,6 +11,7 @@ from duecast.features.inputs import attach_inputs
 from duecast.functions.aggregates import row_count
 from duecast.functions.repayment import NEVER_PAID, days_early, payable
 from duecast.operators.cash import daily_forecast
+from duecast.session import concurrently
 from duecast.sources.folders import pin
 from duecast.sources.schemas import DATE, ID, NUMBER, schema_of
 from duecast.sources.versioned import VersionedTable
@@ -32,10 +33,13 @@ def live_cash_received(instalments: DataFrame, folder: str) -> LiveTable:
     return upserted(days, folder, ["repay_date"])
 
 
-def live_forecast(loans: DataFrame, listings: DataFrame, users: DataFrame, models: Sequence[Model], folder: str) -> LiveTable:
+def live_forecast(
+    loans: DataFrame, listings: DataFrame, users: Sequence[DataFrame], models: Sequence[Model], folder: str
+) -> LiveTable:
     """Expected cash per arriving loan and day. ``users`` are the per-user inputs, computed once per start."""
-    users = pin(users)
-    table = VersionedTable(loans.sparkSession, f"{folder}/table", schema_of(listing_id=ID, repay_date=DATE, repay_amt=NUMBER))
+    spark = loans.sparkSession
+    users = concurrently(spark, pin, users)
+    table = VersionedTable(spark, f"{folder}/table", schema_of(listing_id=ID, repay_date=DATE, repay_amt=NUMBER))
 
     def apply(batch: DataFrame, number: int) -> None:
         inputs = attach_inputs(batch, listings, users)

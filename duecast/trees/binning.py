@@ -10,6 +10,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from duecast.features.vectors import feature_vector
+from duecast.functions import ColumnOrName
 from duecast.functions.aggregates import row_count
 from duecast.functions.hashing import uniform
 from duecast.sources.schemas import small_table
@@ -46,17 +48,27 @@ class Bins:
 
 
 def learn_bins(
-    rows: DataFrame, total_rows: int, names: Sequence[str], max_bins: int = MAX_BINS, sample_rows: int = EDGE_SAMPLE_ROWS
+    frame: DataFrame,
+    names: Sequence[str],
+    key: ColumnOrName,
+    total_rows: int,
+    max_bins: int = MAX_BINS,
+    sample_rows: int = EDGE_SAMPLE_ROWS,
 ) -> Bins:
-    """Learn equally filled bins from about ``sample_rows`` of the (row_id, features) rows.
+    """Learn equally filled bins from about ``sample_rows`` rows. A feature with few values gets a bin for each.
 
-    A feature with few values gets a bin for each, so that a rare indicator is not merged away. The sample
-    bounds each feature's window, and is drawn by id, so that edges do not depend on the partitioning.
+    The sample bounds each feature's window. It is drawn by ``key``, so edges do not depend on the partitioning.
     """
     if not 2 <= max_bins <= MAX_BINS:
         raise ValueError(f"max_bins must be 2 to {MAX_BINS}")
-    sample = rows.where(uniform("row_id", "bins") * total_rows < sample_rows)
-    counts = sample.select(F.posexplode("features").alias("position", "value")).dropna().groupBy("position", "value").count()
+    columns = sorted(set(names) & set(frame.columns))
+    counts = (
+        frame.where(uniform(key, "bins") * total_rows < sample_rows)
+        .select(F.posexplode(feature_vector(frame, columns)).alias("position", "value"))
+        .dropna()
+        .groupBy("position", "value")
+        .count()
+    )
     ascending = Window.partitionBy("position").orderBy("value")
     whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     so_far, total = F.sum("count").over(ascending), F.sum("count").over(whole)
@@ -64,17 +76,19 @@ def learn_bins(
     is_edge = (so_far < total) & (fills_a_bin | (row_count().over(whole) <= max_bins))
     edges = counts.withColumn("is_edge", is_edge).where("is_edge")
     found = dict(edges.groupBy("position").agg(F.collect_list("value")).collect())
-    return Bins(tuple(names), tuple(np.sort(found.get(position, [])) for position in range(len(names))))
+    learned = {name: np.sort(found.get(position, [])) for position, name in enumerate(columns)}
+    # The other features are indicators, which are 0 or 1.
+    return Bins(tuple(names), tuple(learned.get(name, np.zeros(1)) for name in names))
 
 
-def bin_numbers(bins: Bins, features: Column) -> Column:
-    """The bin of every entry of a feature vector."""
+def bin_numbers(frame: DataFrame, bins: Bins) -> Column:
+    """An array with the bin of each feature."""
 
     @F.arrow_udf("array<int>")
     def assign(vectors: pa.Array) -> pa.Array:
         return to_lists(bins.assign(to_numpy(vectors).T).astype(np.int32))
 
-    return assign(features)
+    return assign(feature_vector(frame, bins.names))
 
 
 def bins_table(spark: SparkSession, bins: Bins) -> DataFrame:
@@ -96,7 +110,7 @@ def bin_counts(rows: DataFrame, bins: Bins, conditions: Mapping[str, Column]) ->
 
     In this report bins count from 0, and -1 holds the missing values.
     """
-    numbers = F.posexplode_outer(bin_numbers(bins, F.col("features"))).alias("position", "number")
+    numbers = F.posexplode_outer(bin_numbers(rows, bins)).alias("position", "number")
     counts = (
         rows.select("*", numbers)
         .groupBy("position", "number")

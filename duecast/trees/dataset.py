@@ -8,7 +8,7 @@ from functools import partial
 
 import numpy as np
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DoubleType
 
@@ -44,6 +44,7 @@ class TrainingSet:
     """Rows to fit on. Use it in a ``with`` block, which releases its cache at the end.
 
     Args:
+        frame: Is scanned three times, so it should be stored or pinned if it is costly.
         features: Names of numeric columns or indicators; nulls stay missing.
         label: A number, or for ``fit_forests`` an array with one entry per target.
         key: A unique whole number per row. Rows are spread and sampled by it, so no group can skew a task.
@@ -77,19 +78,13 @@ class TrainingSet:
             "part": F.lit(FITTED) if part is None else as_column(part).cast("int"),
             **{name: as_column(value) for name, value in {"group": group, "start": start}.items() if value is not None},
         }
-        vectors = frame.select(
-            *[value.alias(name) for name, value in columns.items()], feature_vector(frame, features).alias("features")
-        )
-        census, is_fitted = Observation(), F.col("part") == FITTED
-        is_incomplete = F.exists(F.array(*[F.col(name).isNull() for name in columns]), lambda is_null: is_null)
-        counts = row_count().alias("rows"), F.count_if(is_fitted).alias("fitted"), F.count_if(is_incomplete).alias("bad")
-        vectors = pin(vectors.observe(census, *counts))
-        rows, fitted, incomplete = (census.get.get(name, 0) for name in ("rows", "fitted", "bad"))
-        if incomplete:
-            raise ValueError(f"{incomplete} rows lack one of: {', '.join(columns)}")
-
+        known = [value.alias(name) for name, value in columns.items()]
+        rows, fitted = _count_rows(frame.select(known))
         # When all rows are in folds, the folds share bins that are learned from all of them.
-        bins = learn_bins(vectors.where(is_fitted) if fitted else vectors, fitted or rows, features, max_bins)
+        learned_from = frame.where(columns["part"] == FITTED) if fitted else frame
+        bins = learn_bins(learned_from, features, columns["row_id"], fitted or rows, max_bins)
+
+        vectors = frame.select(*known, feature_vector(frame, features).alias("features"))
         kept = [*columns, "features"] if keep_values else columns
         binned = with_computed(vectors, kept, {"bins": lambda batch: bins.assign(batch["features"])}, BinaryType())
         cores = frame.sparkSession.sparkContext.defaultParallelism
@@ -139,5 +134,14 @@ class TrainingSet:
         previous.unpersist()
 
 
+def _count_rows(rows: DataFrame) -> tuple[int, int]:
+    """How many rows there are, and how many of them are always fitted on."""
+    required = [name for name in rows.columns if name != "start"]
+    total, fitted, *known = rows.agg(row_count(), F.count_if(F.col("part") == FITTED), *map(F.count, required)).first()
+    if incomplete := [name for name, count in zip(required, known) if count < total]:
+        raise ValueError(f"some rows lack a {' or '.join(incomplete)}")
+    return total, fitted
+
+
 def _keep(rows: DataFrame) -> DataFrame:
     return pin(rows).persist(StorageLevel.MEMORY_AND_DISK_DESER)

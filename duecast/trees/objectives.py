@@ -123,14 +123,16 @@ class Softmax(OneVersusAll):
 
 
 class CustomLoss(Objective):
-    """A caller's own loss: ``derive(labels, predictions)`` returns each row's gradient and hessian."""
+    """A caller's own loss: ``derive(labels, raw_scores)`` returns gradients and hessians in the scores' shape.
 
-    def __init__(self, derive: Callable[[np.ndarray, np.ndarray], Derivatives]) -> None:
-        self.derive = derive
+    With one output the scores are a plain vector.
+    """
+
+    def __init__(self, derive: Callable[[np.ndarray, np.ndarray], Derivatives], outputs: int = 1) -> None:
+        self.derive, self.outputs = derive, outputs
 
     def derivatives(self, scores, rows):
-        gradients, hessians = self.derive(rows["label"], scores[0])
-        return gradients[None], hessians[None]
+        return np.atleast_2d(*self.derive(rows["label"], scores[0] if self.outputs == 1 else scores))
 
 
 class PairwiseRanking(Objective):

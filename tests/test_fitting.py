@@ -6,9 +6,13 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from duecast.features.inputs import with_model_inputs
 from duecast.plans import fitting
+from duecast.sources.book import LoanBook
 from duecast.sources.models import ModelStore
+from duecast.trees.classifier import Classifier
 from tests import brute_force
+from tests.comparing import assert_same_rows
 
 
 @pytest.fixture
@@ -45,6 +49,16 @@ def test_balanced_classifier(run):
     assert np.average(fitted.probability, weights=fitted.weight) == pytest.approx(0.5, abs=0.05)
 
 
+def test_timing_classifier_beats_the_commonest_class_and_reloads(spark, medium_book, tmp_path):
+    result = fitting.fit_timing_classifier(spark, medium_book, str(tmp_path))
+    later = result.where("held_out").toPandas()
+    assert (later.predicted_timing == later.timing).mean() > later.timing.value_counts(normalize=True).max()
+    book, classifier = LoanBook(spark, medium_book), Classifier.load(spark, str(tmp_path), "timing")
+    assert classifier.classes == ("early", "on_time", "overdue")
+    columns = ["listing_id", "predicted_timing", "probabilities"]
+    assert_same_rows(classifier.predict(with_model_inputs(book, book.train_loans))[columns], result[columns])
+
+
 def test_regressor_beats_the_mean(run, validation_curve):
     rows = run(fitting.fit_days_early_regressor, "days_early")
     later = rows[rows.held_out]

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from duecast.sources.schemas import small_table
 from duecast.trees import batches, exact, objectives, residuals, scoring
 from duecast.trees.boosting import Learner, boost
+from duecast.trees.classifier import fit_classifier
 from duecast.trees.dataset import TrainingSet, hold_out
 from duecast.trees.forest import fit_forests
 from duecast.trees.model import reach_leaves
@@ -211,6 +212,19 @@ def test_the_ranker_fits_the_loss_over_all_pairs(frame, rows, monkeypatch, shipp
     assert 0.8 < curve(result, "training")[-1] <= 1
 
 
+def test_a_classifier_of_two_named_classes_weights_and_decodes_them(frame, rows):
+    named = frame.withColumn("answer", F.when(F.col("grade") == 2, "yes").otherwise("no"))
+    classifier = fit_classifier(named, FEATURES, "answer", SMALL, weight="weight", class_weights={"yes": 3})
+    weight = F.col("weight") * F.when(F.col("grade") == 2, 3).otherwise(1)
+    plain = fit(frame, (F.col("grade") == 2).cast("int"), objectives.BinaryLogLoss(), SMALL, weight=weight).model
+    chance = objectives.BinaryLogLoss().predictions(plain.raw_scores(matrix(rows)))[0]
+    predicted = classifier.predict(named).toPandas()
+    np.testing.assert_allclose(predicted.probabilities.tolist(), np.transpose([1 - chance, chance]))
+    assert predicted.predicted_answer.tolist() == np.where(chance > 0.5, "yes", "no").tolist()
+    with pytest.raises(ValueError, match="classes"):
+        fit_classifier(frame, FEATURES, "constant", SMALL)
+
+
 def test_folds_fitted_together_equal_folds_fitted_alone(frame):
     learner = Learner("model", objectives.SquaredError(), SMALL)
     summary = cross_validate(frame, FEATURES, "y", 4, learner).toPandas().sort_values("iteration")
