@@ -26,7 +26,7 @@ def available_plans() -> dict[str, Callable[..., DataFrame]]:
     for module in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
         for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
             required = [p.name for p in inspect.signature(function).parameters.values() if p.default is p.empty]
-            if required == ["spark", "folder"] and not name.startswith("_"):
+            if function.__module__ == module.name and required == ["spark", "folder"] and not name.startswith("_"):
                 found[name] = function
     return dict(sorted(found.items()))
 

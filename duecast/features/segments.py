@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from duecast.functions.aggregates import commonest
+from duecast.functions.arrays import named_rows
 from duecast.functions.repayment import days_early, is_repaid
 from duecast.operators.joins import Lookup, salted_join
 from duecast.operators.quantiles import QUARTILES
@@ -19,8 +20,8 @@ GAP_STATISTICS = ("mean", "max", "min", *QUARTILES, "mode")
 
 def by_segment(frame: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -> DataFrame:
     """Repeat each row per dimension that it has a value for, so that one aggregation serves them all."""
-    pairs = [F.struct(F.lit(d).alias("dimension"), F.col(d).cast("string").alias("segment")) for d in dimensions]
-    return frame.select("*", F.inline(F.array(*pairs))).where(F.col("segment").isNotNull())
+    values = {dimension: F.col(dimension).cast("string") for dimension in dimensions}
+    return frame.select("*", named_rows(values, *SEGMENT)).where(F.col("segment").isNotNull())
 
 
 def instalments_by_segment(
@@ -38,7 +39,9 @@ def segment_stats(instalments: DataFrame, profiles: DataFrame, dimensions: Seque
     quartiles and mode come from that short histogram.
     """
     gap, rows, repaid = F.col("gap"), F.col("count"), F.col("repaid")
-    outcomes = instalments.select("user_id", is_repaid().alias("repaid"), F.when(is_repaid(), days_early()).alias("gap"))
+    outcomes = instalments.select(
+        "user_id", is_repaid().alias("repaid"), F.when(is_repaid(), days_early()).alias("gap")
+    )
     histogram = instalments_by_segment(outcomes, profiles, dimensions).groupBy(*SEGMENT, repaid, gap).count()
     repaid_rows = F.sum(F.when(repaid, rows).otherwise(0))
     has_lost_day = F.bool_or(repaid & gap.isNull())
@@ -78,9 +81,10 @@ def segment_features(
         "mean_gap_rank": F.row_number().over(rivals.orderBy(F.asc_nulls_last("gap_mean"), *ties)),
         "ratio_rank": F.row_number().over(rivals.orderBy(F.desc_nulls_first("repay_ratio"), *ties)),
     }
-    stats = Lookup.of(present.join(segment_stats(instalments, profiles, dimensions), SEGMENT, "left").withColumns(ranks))
+    stats = present.join(segment_stats(instalments, profiles, dimensions), SEGMENT, "left")
+    ranked = Lookup.of(stats.withColumns(ranks))
     for dimension in dimensions:
-        members = attach_segment(members, stats, dimension, ["cohort"], segment_feature_names(dimension))
+        members = attach_segment(members, ranked, dimension, ["cohort"], segment_feature_names(dimension))
     return members
 
 

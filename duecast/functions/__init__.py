@@ -10,3 +10,7 @@ ColumnOrName = Column | str
 
 def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
+
+
+def clamp(value: Column, lowest: float, highest: float) -> Column:
+    return F.when(value < lowest, lowest).when(value > highest, highest).otherwise(value)

@@ -1,9 +1,9 @@
-"""Statistics of short arrays."""
+"""Building short arrays, and their statistics."""
 
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column
@@ -17,6 +17,12 @@ def text_array(texts: Sequence[str]) -> Column:
     return F.try_variant_get(F.parse_json(F.lit(json.dumps(list(texts)))), "$", "array<string>")
 
 
+def named_rows(values: Mapping[str, Column], name_column: str, value_column: str) -> Column:
+    """A generator that turns several values of one type into as many (name, value) rows."""
+    pairs = [F.struct(F.lit(name).alias(name_column), value.alias(value_column)) for name, value in values.items()]
+    return F.inline(F.array(*pairs))
+
+
 def interpolate(below: Column, above: Column, position: Column) -> Column:
     """The value at a fractional ``position`` between the values at its floor and its ceiling."""
     low = below.cast("double")

@@ -35,10 +35,10 @@ def load_source_files(spark: SparkSession, csv_folder: str, table_folder: str, m
     optional = ["submission_sample"] if glob(spark, f"{csv_folder}/submission_sample.csv") else []
 
     def load(name: str) -> DataFrame:
-        schema = TABLES[name]
+        path, schema = f"{csv_folder}/{name}.csv", TABLES[name]
         # Only free text can hold a line break, so the large logs always stay splittable.
         has_breaks = multi_line and (name in _LENIENT or any(field.dataType == TEXT for field in schema))
-        rows = read_delimited(spark, f"{csv_folder}/{name}.csv", schema, multi_line=has_breaks, parsers=_LENIENT.get(name))
+        rows = read_delimited(spark, path, schema, multi_line=has_breaks, parsers=_LENIENT.get(name))
         with reporting_mismatches(name):
             written = store(rows, book.path(name))
         return column_census(written).select(F.lit(name).alias("table_name"), "*")
@@ -54,7 +54,8 @@ def sort_delivery(lines: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     spark, is_ok = lines.sparkSession, F.col("status") == OK
     sorting = {"verdict": F.when(is_ok, "accepted").otherwise("quarantined"), "line": F.when(~is_ok, F.col("line"))}
     parsed = parse_lines(lines).withColumns(sorting)
-    written = spark.read.schema(parsed.schema).parquet(run_once(spark, folder, parsed.write.partitionBy("verdict").parquet))
+    path = run_once(spark, folder, parsed.write.partitionBy("verdict").parquet)
+    written = spark.read.schema(parsed.schema).parquet(path)
     accepted = written.where(F.col("verdict") == "accepted").select("line_id", "file_name", *LOG_SCHEMA.names)
     return accepted, written.where(F.col("verdict") == "quarantined").select("line_id", "file_name", "status", "line")
 
@@ -77,8 +78,13 @@ def merge_delivery(log: VersionedTable, lines: DataFrame, delivery: int) -> Data
     accepted, _ = sort_delivery(lines, f"{log.folder}/deliveries/{delivery}")
     line = F.max_by(F.struct("line_id", *LOG_SCHEMA.names), "line_id").alias("line")
     latest = accepted.groupBy(INSTALMENT).agg(line).select("line.*")
-    logged = log.read(delivery - 1).groupBy(INSTALMENT).agg(F.max("line_id").alias("merged_line"), F.lit("updated").alias("outcome"))
-    changes = latest.join(logged, INSTALMENT, "left").where(F.col("line_id") >= F.coalesce("merged_line", "line_id"))
-    log.commit(delivery, changes.fillna({"outcome": "inserted"}).withColumn("delivery", F.lit(delivery)))
+    logged = log.read(delivery - 1).groupBy(INSTALMENT).agg(F.struct(F.max("line_id").alias("line_id")).alias("logged"))
+    changes = (
+        latest.join(logged, INSTALMENT, "left")
+        .where(F.col("line_id") >= F.coalesce("logged.line_id", "line_id"))
+        .withColumn("outcome", F.when(F.col("logged").isNull(), "inserted").otherwise("updated"))
+        .withColumn("delivery", F.lit(delivery))
+    )
+    log.commit(delivery, changes)
     outcome = F.when(F.col("delivery") == delivery, F.col("outcome")).otherwise("kept")
     return log.read(delivery).select(*LOG_SCHEMA.names, outcome.alias("outcome"))

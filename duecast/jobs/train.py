@@ -41,7 +41,9 @@ ENSEMBLE = ("day_a", "day_b")
 CODED_COLUMNS = ("gender", "id_province", "id_city")
 
 
-def fit_repay_day(loans: DataFrame, features: Sequence[str], members: Mapping[str, TreeSettings], folder: str) -> ModelStore:
+def fit_repay_day(
+    loans: DataFrame, features: Sequence[str], members: Mapping[str, TreeSettings], folder: str
+) -> ModelStore:
     """Fit and save 33-class models on the train subset, each stopped early by its loss on the validation subset."""
     learners = [Learner(name, Softmax(CLASS_COUNT), settings) for name, settings in members.items()]
     labelled, part = loans.where(F.col("subset") != TEST), hold_out(F.col("subset") == VALIDATION)

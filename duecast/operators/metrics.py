@@ -122,6 +122,16 @@ def stopping_points(history: DataFrame, curve: str, loss: str, patience: int) ->
     )
 
 
+def curve_ranges(history: DataFrame, curves: Sequence[str], loss: str) -> DataFrame:
+    """Per curve of (iteration, loss) rows: its lowest, highest and last loss, and where the lowest first occurs."""
+    return history.groupBy(*curves).agg(
+        F.min(F.struct(loss, "iteration"))["iteration"].alias("best_iteration"),
+        F.min(loss).alias("lowest_loss"),
+        F.max(loss).alias("highest_loss"),
+        F.max_by(loss, "iteration").alias("last_loss"),
+    )
+
+
 def summarise_folds(history: DataFrame, fold: str, loss: str) -> DataFrame:
     """Per iteration up to the best: the folds' losses, their mean and their population standard deviation."""
     summary = history.groupBy("iteration").agg(

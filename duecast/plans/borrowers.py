@@ -113,7 +113,8 @@ def extract_test_features(spark: SparkSession, folder: str, output: str | None =
 
 
 def _segment_features(book: LoanBook, *dimensions: str) -> DataFrame:
-    features = segments.segment_features(book.borrowers(TRAIN), newest_profiles(book.profiles), book.instalments, dimensions)
+    profiles = newest_profiles(book.profiles)
+    features = segments.segment_features(book.borrowers(TRAIN), profiles, book.instalments, dimensions)
     names = [name for dimension in dimensions for name in segments.segment_feature_names(dimension).values()]
     return features.select("user_id", *dimensions, *names)
 

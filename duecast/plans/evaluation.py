@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duecast.functions.arrays import elementwise_mean
+from duecast.functions.arrays import elementwise_mean, named_rows
 from duecast.functions.repayment import OVERDUE_CLASS, deal_month, is_overdue, relevance
 from duecast.jobs.forecast import score_forecast, score_loans, with_probabilities
 from duecast.jobs.train import ENSEMBLE
@@ -40,8 +40,7 @@ def score_forecast_overall(spark: SparkSession, folder: str) -> DataFrame:
     loans, models = ready_to_score(book, book.train_loans, *ENSEMBLE)
     scored = loans.withColumns({model.name: scoring.predictions(loans, model) for model in models})
     forecasts = {**{name: F.col(name) for name in ENSEMBLE}, "ensemble": elementwise_mean(ENSEMBLE)}
-    each = [F.struct(F.lit(name).alias("forecast"), probs.alias("probs")) for name, probs in forecasts.items()]
-    loan_days = cash.replay(scored.select("*", F.inline(F.array(*each))), ["forecast"])
+    loan_days = cash.replay(scored.select("*", named_rows(forecasts, "forecast", "probs")), ["forecast"])
     return cash.overall_errors(loan_days, cash.count_scored_loans(book.train_loans), ["forecast"])
 
 
@@ -88,7 +87,8 @@ def evaluate_saved_models(spark: SparkSession, folder: str) -> DataFrame:
         return F.struct(*[F.lit(column).alias(name) for name, column in columns.items()], loans.alias("loans"))
 
     each = [F.col("losses")[position] for position in range(len(losses))]
-    means = rows.agg(F.array(*[line(*name, F.avg(loss), F.count(loss)) for name, loss in zip(losses, each)]).alias("lines"))
+    lines = [line(*name, F.avg(loss), F.count(loss)) for name, loss in zip(losses, each)]
+    means = rows.agg(F.array(*lines).alias("lines"))
     ranking = metrics.auc(rows, "score", "outcome").select(F.array(line(OVERDUE, "auc", F.col("auc"), F.col("rows"))))
     return means.union(ranking).select(F.inline_outer("lines"))
 
@@ -127,6 +127,11 @@ def metric_history(spark: SparkSession, folder: str) -> DataFrame:
     return _learning_curves(spark, folder, [*ENSEMBLE, OVERDUE], dataset).withColumnRenamed("loss", "log_loss")
 
 
+def learning_curve_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """Each curve of ``metric_history`` in one line; a last loss above the lowest means overfitting."""
+    return metrics.curve_ranges(metric_history(spark, folder), ["model_name", "dataset"], "log_loss")
+
+
 def early_stopping_point(spark: SparkSession, folder: str) -> DataFrame:
     """Where each saved model would have been stopped, had today's labelled loans been its validation set."""
     curves = _learning_curves(spark, folder, [*ENSEMBLE, OVERDUE, DAYS_EARLY])
@@ -135,7 +140,8 @@ def early_stopping_point(spark: SparkSession, folder: str) -> DataFrame:
 
 def monthly_fold_history(spark: SparkSession, folder: str) -> DataFrame:
     """Mean and spread of the overdue model's loss across deal months, up to its best iteration."""
-    summary = metrics.summarise_folds(_learning_curves(spark, folder, [OVERDUE], deal_month().alias("fold")), "fold", "loss")
+    curves = _learning_curves(spark, folder, [OVERDUE], deal_month().alias("fold"))
+    summary = metrics.summarise_folds(curves, "fold", "loss")
     return summary.select("iteration", F.size("fold_losses").alias("folds"), "loss_mean", "loss_std")
 
 
@@ -159,13 +165,10 @@ def _target(model: Model) -> Column:
 def _learning_curves(spark: SparkSession, folder: str, names: Sequence[str], *groups: Column) -> DataFrame:
     """Per model, group and stored iteration: ``loans`` and mean ``loss``, all from one scan."""
     loans, models = _labelled_loans(spark, folder, *names)
-    curves = [
-        F.struct(F.lit(model.name).alias("model_name"), scoring.staged_losses(loans, model, _target(model)).alias("losses"))
-        for model in models
-    ]
+    losses = {model.name: scoring.staged_losses(loans, model, _target(model)) for model in models}
     keys = loans.select(*groups).columns
     return (
-        loans.select(*groups, F.inline(F.array(*curves)))
+        loans.select(*groups, named_rows(losses, "model_name", "losses"))
         .select("model_name", *keys, F.posexplode("losses").alias("position", "loss"))
         .groupBy("model_name", *keys, (F.col("position") + 1).alias("iteration"))
         .agg(F.count("loss").alias("loans"), F.avg("loss").alias("loss"))

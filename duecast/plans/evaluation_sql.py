@@ -92,7 +92,8 @@ OVERDUE_AUC_BY_MONTH = f"WITH RECURSIVE {scored('train', 'overdue')}, {_overdue_
 RANKING_METRICS = f"""
 WITH RECURSIVE {scored("train", "days_early")},
 graded AS (
-  SELECT auditing_date, listing_id, round(score, 9) AS score, CASE label WHEN 32 THEN 0 WHEN 0 THEN 1 ELSE 2 END AS grade
+  SELECT auditing_date, listing_id, round(score, 9) AS score,
+         CASE label WHEN 32 THEN 0 WHEN 0 THEN 1 ELSE 2 END AS grade
   FROM scores JOIN labelled USING (listing_id)),
 placed AS (
   SELECT *, row_number() OVER by_score AS place, count(*) FILTER (grade > 0) OVER by_score AS hits,
@@ -127,6 +128,11 @@ WITH RECURSIVE {_staged_losses("day_a", "day_b", "overdue")}
 SELECT model_name, if({_IS_LATER}, 'later', 'earlier') AS dataset, iteration, count(*) AS loans, avg(loss) AS log_loss
 FROM losses GROUP BY ALL"""
 
+LEARNING_CURVE_RANGES = f"""
+SELECT model_name, dataset, first(iteration ORDER BY log_loss, iteration) AS best_iteration,
+       min(log_loss) AS lowest_loss, max(log_loss) AS highest_loss, last(log_loss ORDER BY iteration) AS last_loss
+FROM ({METRIC_HISTORY}) GROUP BY model_name, dataset"""
+
 EARLY_STOPPING_POINT = f"""
 WITH RECURSIVE {_staged_losses("day_a", "day_b", "overdue", "days_early")},
 curves AS MATERIALIZED (SELECT model_name, iteration, avg(loss) AS loss FROM losses GROUP BY ALL),

@@ -6,10 +6,11 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duecast.features.inputs import MODEL_INPUTS, with_model_inputs
+from duecast.functions import clamp
 from duecast.functions.arrays import array_total
 from duecast.functions.repayment import CLASS_COUNT, OVERDUE_CLASS, is_overdue, relevance
 from duecast.jobs.split import SEED
@@ -28,11 +29,14 @@ from duecast.trees.boosting import VALIDATION, Fit, Learner, boost
 from duecast.trees.classifier import fit_classifier
 from duecast.trees.dataset import TrainingSet, hold_out
 from duecast.trees.forest import fit_forests
+from duecast.trees.model import Model
 from duecast.trees.residuals import refit
 from duecast.trees.settings import Schedule, TreeSettings
 from duecast.trees.validation import cross_validate
 
-COMPACT = TreeSettings(iterations=20, learning_rate=0.2, max_depth=3, min_leaf_rows=20, l2=1.0, seed=SEED)
+COMPACT = TreeSettings(iterations=20, learning_rate=0.2, max_depth=3, min_leaf_rows=20, l2=10.0, seed=SEED)
+
+RISK_DIRECTIONS = {"user_repay_ratio": -1, "rate": 1}
 
 # Expecting cash too early costs this many times more than expecting it too late.
 EARLY_COST = 3.0
@@ -42,9 +46,8 @@ def fit_overdue_classifier(spark: SparkSession, folder: str, output: str | None
     """Each loan's chance of being overdue, by a model that weights both outcomes equally."""
     loans = _loans(spark, folder)
     loans = with_class_weights(loans, "overdue", learned_from=loans.where(~F.col("held_out")))
-    fit = _fit(loans, "overdue", Learner(OVERDUE, objectives.BinaryLogLoss(), COMPACT), output, weight="class_weight")
-    weight = F.when(~F.col("held_out"), F.col("class_weight")).alias("weight")
-    return loans.select("listing_id", "held_out", "overdue", weight, scoring.prediction(loans, fit.model).alias("probability"))
+    model = _fit_overdue(loans, COMPACT, output, weight="class_weight").model
+    return _overdue_chances(loans, model, F.when(~F.col("held_out"), F.col("class_weight")).alias("weight"))
 
 
 def fit_timing_classifier(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -59,25 +62,24 @@ def fit_timing_classifier(spark: SparkSession, folder: str, output: str | None =
 def fit_days_early_regressor(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """How many days early each repaid loan is predicted to be paid."""
     loans = _repaid(_loans(spark, folder))
-    fit = _fit(loans, "days_early", Learner(DAYS_EARLY, objectives.SquaredError(), COMPACT), output)
-    return loans.select("listing_id", "held_out", "days_early", scoring.prediction(loans, fit.model).alias("prediction"))
+    model = _fit(loans, Learner(DAYS_EARLY, objectives.SquaredError(), COMPACT), output).model
+    return _days_early(loans, model)
 
 
 def fit_gradient_sampled_classifier(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The overdue chance from trees that each see the worst-fitted fifth of loans and an eighth of the rest."""
     loans, settings = _loans(spark, folder), replace(COMPACT, top_gradient_share=0.2, row_share=1 / 8)
-    fit = _fit(loans, "overdue", Learner(OVERDUE, objectives.BinaryLogLoss(), settings), output)
-    weights = fit.last_weights().select(F.col("row_id").alias("listing_id"), F.col("sample_weight").alias("last_weight"))
-    probability = scoring.prediction(loans, fit.model).alias("probability")
-    return loans.join(weights, "listing_id").select("listing_id", "held_out", "overdue", "last_weight", probability)
+    fit = _fit_overdue(loans, settings, output)
+    weights = fit.last_weights().select("row_id", "sample_weight").toDF("listing_id", "last_weight")
+    return _overdue_chances(loans.join(weights, "listing_id"), fit.model, F.col("last_weight"))
 
 
 def fit_dropout_classifier(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The overdue chance from boosting with tree dropout, and the weights that the trees end up with."""
-    loans = _loans(spark, folder)
-    model = _fit(loans, "overdue", Learner(OVERDUE, objectives.BinaryLogLoss(), replace(COMPACT, dropout=0.1)), output).model
-    weights = F.lit([tree.shrinkage for tree in model.trees]).alias("tree_weights")
-    return loans.select("listing_id", "held_out", "overdue", weights, scoring.prediction(loans, model).alias("probability"))
+    # Dropout shrinks the trees already, so they need less of a penalty.
+    loans, settings = _loans(spark, folder), replace(COMPACT, dropout=0.1, l2=1.0)
+    model = _fit_overdue(loans, settings, output).model
+    return _overdue_chances(loans, model, F.lit([tree.shrinkage for tree in model.trees]).alias("tree_weights"))
 
 
 def fit_forest_classifier(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -87,7 +89,7 @@ def fit_forest_classifier(spark: SparkSession, folder: str, output: str | None =
         [forest] = fit_forests(data, [OVERDUE], settings)
     ModelStore(spark, output or new_folder(spark, "model")).save([forest])
     # Rounding may put a pure leaf's share a hair outside 0 to 1.
-    chances = F.transform(scoring.tree_outputs(loans, forest), lambda share: F.least(F.greatest(share, F.lit(0.0)), F.lit(1.0)))
+    chances = F.transform(scoring.tree_outputs(loans, forest), lambda share: clamp(share, 0.0, 1.0))
     scored = loans.select("listing_id", "held_out", "overdue", chances.alias("tree_probabilities"))
     return scored.withColumn("probability", array_total("tree_probabilities") / settings.iterations)
 
@@ -100,9 +102,9 @@ def fit_monotone_classifier(
     gain_factors: Mapping[str, float] | None = None,
 ) -> DataFrame:
     """An overdue chance that never rises with a better record or falls with a higher rate, with both what-ifs."""
-    loans, directions = _loans(spark, folder), {"user_repay_ratio": -1, "rate": 1} if directions is None else directions
+    loans, directions = _loans(spark, folder), RISK_DIRECTIONS if directions is None else directions
     settings = replace(COMPACT, directions=directions, gain_factors=gain_factors or {})
-    model = _fit(loans, "overdue", Learner(OVERDUE, objectives.BinaryLogLoss(), settings), output).model
+    model = _fit_overdue(loans, settings, output).model
     shifts = {"probability": {}, "p_better_record": {"user_repay_ratio": 0.2}, "p_higher_rate": {"rate": 1.0}}
     scored = loans.withColumn("chances", scoring.what_if(loans, model, list(shifts.values())))
     chances = [F.col("chances")[position].alias(name) for position, name in enumerate(shifts)]
@@ -127,8 +129,8 @@ def fit_custom_objective(
 ) -> DataFrame:
     """Days early under the caller's own loss; by default one that punishes expecting cash too early."""
     loans, metric = _repaid(_loans(spark, folder)), objectives.RowMetric("custom_loss", loss)
-    model = _fit(loans, "days_early", Learner(DAYS_EARLY, objectives.CustomLoss(derivatives), COMPACT, metrics=[metric]), output).model
-    scored = loans.select("listing_id", "held_out", "days_early", scoring.prediction(loans, model).alias("prediction"))
+    learner = Learner(DAYS_EARLY, objectives.CustomLoss(derivatives), COMPACT, metrics=[metric])
+    scored = _days_early(loans, _fit(loans, learner, output).model)
     return scored.withColumn("loss", scoring.row_metric(metric, "days_early", "prediction"))
 
 
@@ -162,7 +164,7 @@ def continue_training(
     loans = _loans(spark, folder, old.feature_names)
     settings = replace(COMPACT, iterations=iterations, schedules={"learning_rate": learning_rates})
     learner = Learner(OVERDUE, objectives.BinaryLogLoss(), settings, continues=old)
-    model = _fit(loans, "overdue", learner, output, old.feature_names, start=scoring.raw_scores(loans, old)).model
+    model = _fit(loans, learner, output, old.feature_names, start=scoring.raw_scores(loans, old)).model
     added = model.through(model.last_iteration, first=model.last_iteration - iterations + 1)
     scored = loans.select(
         "listing_id",
@@ -217,11 +219,24 @@ def _repaid(loans: DataFrame) -> DataFrame:
 
 
 def _fit(
-    loans: DataFrame, label: str, learner: Learner, output: str | None, inputs: Sequence[str] = MODEL_INPUTS, **columns
+    loans: DataFrame, learner: Learner, output: str | None, inputs: Sequence[str] = MODEL_INPUTS, **columns
 ) -> Fit:
-    """Fit on the loans that are not held out, and save the model with its learning curves."""
+    """Fit to the column that the learner is named after, and save the model with its learning curves."""
     spark = loans.sparkSession
-    with TrainingSet(loans, inputs, label, part=hold_out("held_out"), **columns) as data:
+    with TrainingSet(loans, inputs, learner.name, part=hold_out("held_out"), **columns) as data:
         [fit] = boost(data, [learner])
     ModelStore(spark, output or new_folder(spark, "model")).save([fit.model], fit.history)
     return fit
+
+
+def _fit_overdue(loans: DataFrame, settings: TreeSettings, output: str | None, **columns) -> Fit:
+    return _fit(loans, Learner(OVERDUE, objectives.BinaryLogLoss(), settings), output, **columns)
+
+
+def _overdue_chances(loans: DataFrame, model: Model, detail: Column) -> DataFrame:
+    probability = scoring.prediction(loans, model).alias("probability")
+    return loans.select("listing_id", "held_out", "overdue", detail, probability)
+
+
+def _days_early(loans: DataFrame, model: Model) -> DataFrame:
+    return loans.select("listing_id", "held_out", "days_early", scoring.prediction(loans, model).alias("prediction"))

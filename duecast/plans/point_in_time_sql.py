@@ -29,7 +29,8 @@ GROUP BY cohort, listing_id"""
 
 AS_OF_SEGMENT_RATES = f"""
 WITH {PROFILES},
-deals AS (SELECT listing_id, auditing_date, dimension, segment FROM train_loans LEFT JOIN user_segments USING (user_id)),
+deals AS (
+  SELECT listing_id, auditing_date, dimension, segment FROM train_loans LEFT JOIN user_segments USING (user_id)),
 rates AS (
   SELECT dimension, segment, auditing_date, avg({_repaid_before("auditing_date")}) AS ratio
   FROM (SELECT DISTINCT dimension, segment, auditing_date FROM deals)

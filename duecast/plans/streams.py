@@ -35,7 +35,8 @@ def stream_repay_features(spark: SparkSession, folder: str, output: str | None =
     """Each user's repayment record and pace."""
     instalments = LoanBook(spark, folder).stream("user_repay_logs")
     features = users.live_repay_features(instalments, output or new_folder(spark, "stream")).catch_up()
-    return features.select("user_id", *[f"user_repay_{name}" for name in ("count", "ratio", "freq", "interval_max", "gap_mean")])
+    statistics = ("count", "ratio", "freq", "interval_max", "gap_mean")
+    return features.select("user_id", *[f"user_repay_{statistic}" for statistic in statistics])
 
 
 def stream_daily_cash_received(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

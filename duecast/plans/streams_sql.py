@@ -12,7 +12,8 @@ FROM {ACTIONS_PER_USER}"""
 
 STREAM_LATEST_PROFILE = f"""
 WITH {PROFILES}
-SELECT * FROM profiles JOIN (SELECT user_id, count(*) AS user_basic_count FROM user_info GROUP BY user_id) USING (user_id)"""
+SELECT * FROM profiles
+JOIN (SELECT user_id, count(*) AS user_basic_count FROM user_info GROUP BY user_id) USING (user_id)"""
 
 STREAM_TAG_HOLDERS = f"WITH {TAG_LISTS} SELECT tag, count(*) AS holders FROM holdings GROUP BY tag"
 

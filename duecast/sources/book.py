@@ -76,7 +76,8 @@ class LoanBook:
         """One (user_id, cohort) row per borrower of each cohort, partitioned by user for the joins to come."""
         flags = [F.bool_or(F.col("cohort") == cohort).alias(cohort) for cohort in cohorts]
         memberships = F.explode(F.array(*[F.when(F.col(cohort), cohort) for cohort in cohorts]))
-        return self.loans(*cohorts).groupBy("user_id").agg(*flags).select("user_id", memberships.alias("cohort")).dropna()
+        users = self.loans(*cohorts).groupBy("user_id").agg(*flags)
+        return users.select("user_id", memberships.alias("cohort")).dropna()
 
     @property
     def test_loans(self) -> DataFrame:

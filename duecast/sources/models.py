@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from duecast.session import concurrently
@@ -41,8 +41,8 @@ class ModelStore:
         """Load models for scoring, after checking that they are small enough to be sent to tasks."""
         wanted = F.col("model_name").isin(*names)
         trees = self.trees.where(wanted)
-        size = trees.agg(F.zeroifnull(F.sum(F.octet_length("tree_structure"))))
-        found, [[stored_bytes]] = concurrently(self.spark, lambda query: query.collect(), [self.models.where(wanted), size])
+        queries = [self.models.where(wanted), trees.agg(F.zeroifnull(F.sum(F.octet_length("tree_structure"))))]
+        found, [[stored_bytes]] = concurrently(self.spark, lambda query: query.collect(), queries)
         headers = {row.model_name: row for row in found}
         if missing := [name for name in names if name not in headers]:
             raise KeyError(f"{self.folder} has no model named {', '.join(missing)}")
@@ -53,10 +53,7 @@ class ModelStore:
         for row in sorted(trees.collect(), key=lambda row: (row.iteration, row.class_id)):
             nodes = nodes_from_json(row.tree_structure)
             loaded[row.model_name].append(Tree(row.iteration, row.class_id, row.shrinkage, nodes))
-        return [
-            Model(name, row.objective, row.num_class, tuple(row.feature_names), tuple(loaded[name]), row.best_iteration)
-            for name, row in ((name, headers[name]) for name in names)
-        ]
+        return [_model_of(headers[name], loaded[name]) for name in names]
 
     def save(self, models: Sequence[Model], history: Sequence[Sequence] | DataFrame | None = None) -> ModelStore:
         """Save models, and the rows of their ``HISTORY``, into a folder that holds none yet."""
@@ -86,3 +83,8 @@ class ModelStore:
 
     def _path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
+
+
+def _model_of(header: Row, trees: Sequence[Tree]) -> Model:
+    features = tuple(header.feature_names)
+    return Model(header.model_name, header.objective, header.num_class, features, tuple(trees), header.best_iteration)

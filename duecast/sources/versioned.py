@@ -68,4 +68,6 @@ class VersionedTable:
         return [found["snapshot"][start], *later] if found["snapshot"] else later
 
     def _scan(self, *paths: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*paths) if paths else small_table(self.spark, [], self.schema)
+        if not paths:
+            return small_table(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +25,8 @@ def live_cash_received(instalments: DataFrame, folder: str) -> LiveTable:
     """Payments and amounts per day of payment. A row that is sent again, however much later, counts once."""
     # Adding zero turns -0.0 into 0.0, which the state store would otherwise tell apart.
     amounts = {name: F.col(name) + 0.0 for name in ("due_amt", "repay_amt")}
-    payments = instalments.where(F.col("repay_date") != F.lit(NEVER_PAID)).withColumns(amounts).dropDuplicates()
+    payments = instalments.where(F.col("repay_date") != F.lit(NEVER_PAID)).withColumns(amounts)
+    payments = payments.mapInArrow(_distinct_in_batches, payments.schema).dropDuplicates()
     days = payments.groupBy("repay_date").agg(
         row_count().alias("payments"),
         F.zeroifnull(F.sum("repay_amt")).alias("received_amt"),
@@ -47,3 +49,9 @@ def live_forecast(
         table.commit(number, forecast.withColumn("repay_amt", payable(F.col("repay_amt"))))
 
     return LiveTable(table, loans, apply, f"{folder}/checkpoint")
+
+
+def _distinct_in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A stream is deduplicated only after its shuffle, so without this all copies of a row would meet in one task."""
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()

@@ -17,7 +17,8 @@ from duecast.streaming.live import LiveTable, commit_batch, table_for, upserted
 def live_profiles(snapshots: DataFrame, folder: str) -> LiveTable:
     """Each user's newest profile and number of snapshots. A late, older snapshot only adds to the count."""
     count = F.col("snapshots").alias("user_basic_count")
-    return upserted(newest_profiles(snapshots).select("user_id", *PROFILE_COLUMNS, "insertdate", count), folder, ["user_id"])
+    profiles = newest_profiles(snapshots).select("user_id", *PROFILE_COLUMNS, "insertdate", count)
+    return upserted(profiles, folder, ["user_id"])
 
 
 def live_repay_features(instalments: DataFrame, folder: str) -> LiveTable:

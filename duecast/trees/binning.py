@@ -116,8 +116,9 @@ def bin_counts(rows: DataFrame, bins: Bins, conditions: Mapping[str, Column]) ->
         .groupBy("position", "number")
         .agg(*[F.count_if(condition).alias(name) for name, condition in conditions.items()])
     )
-    every_bin = F.explode(F.sequence(F.lit(MISSING_BIN), F.size("edges") + 1))
-    report = bins_table(rows.sparkSession, bins).withColumn("number", every_bin).join(counts, ["position", "number"], "left")
+    numbering = F.sequence(F.lit(MISSING_BIN), F.size("edges") + 1)
+    every_bin = bins_table(rows.sparkSession, bins).withColumn("number", F.explode(numbering))
+    report = every_bin.join(counts, ["position", "number"], "left")
     number = F.col("number") - 1
     return report.select(
         "feature",

@@ -4,20 +4,20 @@ from __future__ import annotations
 
 import logging
 import zlib
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duecast.trees.batches import Batch, Summands, row_draws
-from duecast.trees.dataset import HELD_OUT, Pass, TrainingSet, bins_of
+from duecast.trees.dataset import HELD_OUT, Pass, TrainingSet
 from duecast.trees.growth import TreeGrower, grow, with_real_thresholds
-from duecast.trees.model import Model, Tree, reach_leaves
-from duecast.trees.objectives import Objective, PairwiseRanking, RowMetric, TableMetric, measure_rows
+from duecast.trees.model import Model, Tree
+from duecast.trees.objectives import Objective, PairwiseRanking, RowMetric, TableMetric
 from duecast.trees.settings import TreeSettings
+from duecast.trees.steps import Gauge, ModelSoFar, Step
 
 log = logging.getLogger(__name__)
 
@@ -25,7 +25,8 @@ TRAINING, VALIDATION = "training", "validation"
 
 # Every pass replays the trees since the last checkpoint. Once they are this many, a new one is cheaper.
 CHECKPOINT_ITERATIONS, CHECKPOINT_TREES = 8, 32
-CUTOFF_ACCURACY = 10_000
+# The share of rows that count as having large gradients is right to one part in this many.
+CUTOFF_ACCURACY = 2_000
 
 
 @dataclass(frozen=True)
@@ -79,192 +80,147 @@ def boost(
     With ``stop_together`` all stop by the mean of their curves, as folds do. ``on_iteration`` sees each
     iteration's measurements and ends training by returning True.
     """
-    if len({learner.name for learner in learners}) < len(learners):
-        raise ValueError("learners need different names")
-    if len(learners) > 1 and any(isinstance(learner.objective, PairwiseRanking) for learner in learners):
-        raise ValueError("a ranking model is fitted on its own")
-    boosters = [_Booster(data, learner, number) for number, learner in enumerate(learners)]
-    sums = data.sum(_chained([booster.target_sums() for booster in boosters]))
+    _check(data, learners)
+    boosters = [_Booster(data, learner, f"model_{number}") for number, learner in enumerate(learners)]
+    label_sums = data.sum(_chained([booster.so_far().label_sums for booster in boosters]))
     for booster in boosters:
-        booster.start_from(sums)
+        booster.start_from(label_sums)
 
     active = boosters
     while active:
-        steps = [booster.next_step() for booster in active if not booster.is_complete]
-        growers = {name: grower for booster in active for name, grower in booster.growers.items()}
-        gauges = [booster.gauge() for booster in active if booster.grown and booster.row_metrics]
-        inputs = _chained([step.tree_inputs for step in steps])
-        sums = grow(_passes(data, steps), growers, inputs, _chained(gauges) if gauges else None)
-
-        measured = [measurement for booster in active for measurement in booster.record(sums)]
-        if measured:
-            log.info("; ".join(f"{name} [{at}] {dataset} {metric} {value:.6g}" for name, at, dataset, metric, value in measured))
+        measured = _iterate(data, active)
         if stop_together:
-            mean_curve = np.mean([booster.own_curve() for booster in active if booster.own_curve()] or [[]], axis=0)
-            for booster in active:
-                booster.shared_curve = mean_curve.tolist()
+            _share_curves(active)
         if measured and on_iteration and on_iteration(measured):
             break
-        active = [booster for booster in active if not (booster.is_complete or booster.is_out_of_patience)]
+        active = [booster for booster in active if not booster.should_stop()]
         for booster in active:
             booster.keep_step()
         if any(booster.needs_checkpoint for booster in active):
-            data.store({booster.column: booster.scores() for booster in active})
+            data.store({booster.key: booster.so_far().scores for booster in active})
             for booster in active:
                 booster.stored_weights = list(booster.weights)
     return [booster.fit() for booster in boosters]
 
 
-@dataclass(frozen=True, eq=False)
-class _Scores:
-    """Computes raw scores in a task: those of the last checkpoint, plus the trees that changed since."""
+def _check(data: TrainingSet, learners: Sequence[Learner]) -> None:
+    if len({learner.name for learner in learners}) < len(learners):
+        raise ValueError("learners need different names")
+    for learner in learners:
+        settings, old = learner.settings, learner.continues
+        if isinstance(learner.objective, PairwiseRanking) and (len(learners) > 1 or "group" not in data.columns):
+            raise ValueError("a ranking model is fitted on its own, on a training set with groups")
+        if unknown := {*settings.directions, *settings.gain_factors} - set(data.bins.names):
+            raise ValueError(f"settings name features that the training set lacks: {sorted(unknown)}")
+        if old and (old.feature_names != data.bins.names or "start" not in data.columns):
+            raise ValueError("to continue a model, the training set needs its features and its raw scores")
 
-    column: str
-    constant: np.ndarray
-    changes: list[tuple[int, float, np.ndarray]]
 
-    def __call__(self, batch: Batch) -> np.ndarray:
-        if self.column in batch:
-            scores = batch.unpacked(self.column, np.float64).copy()
-        else:
-            scores = self.constant[:, None] + (batch["start"] if "start" in batch else np.zeros(len(batch)))
-        bins = bins_of(batch)
-        for output, weight, nodes in self.changes:
-            scores[output] += (weight * nodes["value"]).take(reach_leaves(nodes, bins))
-        return scores
+def _iterate(data: TrainingSet, boosters: Sequence[_Booster]) -> list[Measurement]:
+    """Measure the trees kept so far and grow the next ones, which are not kept yet."""
+    steps = [booster.next_step() for booster in boosters if not booster.is_complete]
+    growers = {name: grower for booster in boosters for name, grower in booster.growers.items()}
+    gauges = {booster: booster.gauge() for booster in boosters if booster.grown}
+    metric_sums = [gauge.sums for gauge in gauges.values() if gauge.metrics]
+    inputs = _chained([step.tree_inputs for step in steps])
+    sums = grow(_passes(data, steps), growers, inputs, _chained(metric_sums) if metric_sums else None)
+    return [measurement for booster, gauge in gauges.items() for measurement in booster.record(gauge, sums)]
 
 
-@dataclass(frozen=True, eq=False)
-class _Step:
-    """Chooses the rows of one iteration in a task, and derives their gradients."""
+def _passes(data: TrainingSet, steps: Sequence[Step]) -> Pass:
+    """How an iteration reads the rows. For ranking they come with the sums over their groups' other grades."""
+    if steps and isinstance(objective := steps[0].model.objective, PairwiseRanking):
+        return data.joined_with(objective.rivals(_scored(data, steps[0].model)), ["group", "label"])
+    return data.sum
 
-    name: str
-    objective: Objective
-    scores: _Scores
-    held_out: list[int]
-    row_share: float
-    stream: int
-    gradient_cutoff: float | None = None
-
-    def sample_weights(self, batch: Batch) -> np.ndarray:
-        weights = (row_draws(batch["row_id"], self.stream) < self.row_share).astype(float)
-        if self.gradient_cutoff is not None:
-            weights = np.where(self.gradient_sizes(batch) > self.gradient_cutoff, 1.0, weights / self.row_share)
-        return weights * _is_fitted(batch, self.held_out)
-
-    def gradient_sizes(self, batch: Batch) -> np.ndarray:
-        """Absolute gradients, with a trace of noise that breaks ties at random."""
-        gradients, _ = self.objective.derivatives(self.scores(batch), batch)
-        noise = 1e-9 * row_draws(batch["row_id"], self.stream + 1)
-        return (np.abs(gradients).sum(axis=0) * batch["weight"] + 1e-30) * (1 + noise)
-
-    def tree_inputs(self, batch: Batch) -> Iterator[tuple]:
-        weights = self.sample_weights(batch)
-        rows = batch.where(weights > 0)
-        weights = weights[weights > 0] * rows["weight"]
-        gradients, hessians = (each * weights for each in self.objective.derivatives(self.scores(rows), rows))
-        for output in range(self.objective.outputs):
-            yield f"{self.name} tree {output}", bins_of(rows), gradients[output], hessians[output]
+
+def _share_curves(boosters: Sequence[_Booster]) -> None:
+    if curves := [booster.curve for booster in boosters if booster.curve]:
+        for booster in boosters:
+            booster.deciding_curve = np.mean(curves, axis=0).tolist()
+
+
+def _scored(data: TrainingSet, model: ModelSoFar, part: int | None = None) -> DataFrame:
+    return data.with_values(score=model.first_score).where(_is_in(model, part))
+
+
+def _is_in(model: ModelSoFar, part: int | None) -> Column:
+    return ~F.col("part").isin(list(model.held_out)) if part is None else F.col("part") == part
+
+
+def _chained(functions: Sequence[Callable]) -> Callable:
+    return lambda batch: (item for function in functions for item in function(batch))
 
 
 class _Booster:
-    """One learner's state between passes."""
+    """One learner's state between passes: per iteration, its trees and their weight."""
 
-    def __init__(self, data: TrainingSet, learner: Learner, number: int) -> None:
-        unknown = {*learner.settings.directions, *learner.settings.gain_factors} - set(data.bins.names)
-        if unknown:
-            raise ValueError(f"settings name features that the training set lacks: {sorted(unknown)}")
-        if learner.continues and (learner.continues.feature_names != data.bins.names or "start" not in data.rows.columns):
-            raise ValueError("to continue a model, the training set needs its features and its raw scores")
-        self.data, self.learner, self.column = data, learner, f"scores_{number}"
+    def __init__(self, data: TrainingSet, learner: Learner, key: str) -> None:
+        self.data, self.learner, self.key = data, learner, key
         self.metrics = list(filter(None, [learner.objective.metric]) if learner.metrics is None else learner.metrics)
-        if learner.settings.patience and not (self.metrics and learner.validation):
-            raise ValueError("early stopping needs a metric and a validation set")
-        self.row_metrics = [metric for metric in self.metrics if isinstance(metric, RowMetric)]
-        self.held_out = list(learner.validation.values())
         self.random = np.random.default_rng([learner.settings.seed, zlib.crc32(learner.name.encode())])
         self.constant = np.zeros(learner.objective.outputs)
         self.grown: list[list[np.ndarray]] = []
         self.weights: list[float] = []
         self.stored_weights: list[float] = []
         self.history: list[Measurement] = []
-        self.shared_curve: list[float] | None = None
+        # The first metric on the first validation set, signed so that lower is better.
+        self.curve: list[float] = []
+        self.deciding_curve = self.curve
+        # The iteration under way.
+        self.step: Step | None = None
         self.growers: dict[str, TreeGrower] = {}
         self.dropped: list[int] = []
-        self.step: _Step | None = None
         self.last_weights: Callable[[], DataFrame] | None = None
 
     @property
     def is_complete(self) -> bool:
         return len(self.grown) == self.learner.settings.iterations
 
-    @property
-    def best_iteration(self) -> int | None:
-        curve = self.shared_curve or self.own_curve()
-        return int(np.argmin(curve)) + 1 if curve and self.learner.settings.patience else None
-
-    @property
-    def is_out_of_patience(self) -> bool:
-        best = self.best_iteration
-        return best is not None and len(self.grown) - best >= self.learner.settings.patience
-
     @property
     def needs_checkpoint(self) -> bool:
-        trees = len(self.scores().changes)
         enough = max(CHECKPOINT_TREES, CHECKPOINT_ITERATIONS * self.learner.objective.outputs)
-        return trees >= enough and not self.is_complete
+        return len(self.so_far().changes) >= enough and not self.is_complete
 
-    def own_curve(self) -> list[float]:
-        """The deciding metric per iteration, signed so that lower is better."""
-        if not (self.metrics and self.learner.validation):
-            return []
-        metric, dataset = self.metrics[0], next(iter(self.learner.validation))
-        sign = -1 if metric.higher_better else 1
-        return [sign * seen.metric_value for seen in self.history if (seen.dataset, seen.metric) == (dataset, metric.name)]
+    def best_iteration(self) -> int:
+        if not self.deciding_curve:
+            raise ValueError(f"{self.learner.name} cannot stop early without a metric and validation rows")
+        return int(np.argmin(self.deciding_curve)) + 1
 
-    def target_sums(self) -> Summands:
-        key, objective, held_out = f"{self.learner.name} targets", self.learner.objective, self.held_out
+    def should_stop(self) -> bool:
+        patience, done = self.learner.settings.patience, len(self.grown)
+        return self.is_complete or bool(patience and done and done - self.best_iteration() >= patience)
 
-        def summands(batch: Batch):
-            rows = batch.where(_is_fitted(batch, held_out))
-            targets = (objective.targets(rows["label"]) * rows["weight"]).sum(axis=1)
-            yield key, [(~objective.accepts(batch["label"])).sum(), rows["weight"].sum(), *targets]
-
-        return summands
-
-    def start_from(self, sums: Mapping[str, np.ndarray]) -> None:
+    def start_from(self, label_sums: Mapping[str, np.ndarray]) -> None:
         objective = self.learner.objective
-        refused, weight, *targets = sums.get(f"{self.learner.name} targets", [0, 0])
+        refused, weight, *targets = label_sums.get(self.key, [0, 0])
         if refused:
             raise ValueError(f"{refused:.0f} rows have a label that the {objective.name} objective cannot fit")
-        if weight > 0 and "start" not in self.data.rows.columns:
+        if weight > 0 and "start" not in self.data.columns:
             self.constant = objective.best_constant(np.array(targets) / weight)
 
-    def scores(self, without: Sequence[int] = ()) -> _Scores:
+    def so_far(self, without: Sequence[int] = ()) -> ModelSoFar:
         weights = np.array(self.weights)
         weights[list(without)] = 0
         weights[: len(self.stored_weights)] -= self.stored_weights
         changed = [(weight, trees) for weight, trees in zip(weights.tolist(), self.grown) if weight]
         changes = [(output, weight, nodes) for weight, trees in changed for output, nodes in enumerate(trees)]
-        return _Scores(self.column, self.constant, changes)
+        held_out = list(self.learner.validation.values())
+        return ModelSoFar(self.key, self.learner.objective, held_out, self.constant, changes)
 
-    def next_step(self) -> _Step:
+    def next_step(self) -> Step:
         """Draw the next iteration's rows, features and dropped trees."""
-        learner, done = self.learner, len(self.grown)
-        settings = learner.settings.at(done + 1)
+        done = len(self.grown)
+        settings = self.learner.settings.at(done + 1)
         stream = self.step.stream if done % settings.resample_every else int(self.random.integers(1 << 62))
         self.dropped = np.flatnonzero(self.random.random(done) < settings.dropout).tolist()
-        step = _Step(learner.name, learner.objective, self.scores(self.dropped), self.held_out, settings.row_share, stream)
+        self.step = Step(self.so_far(without=self.dropped), settings.row_share, stream)
         if settings.top_gradient_share:
-            sizes = self.data.with_values(size=step.gradient_sizes).where(~F.col("part").isin(self.held_out))
+            sizes = self.data.with_values(size=self.step.gradient_sizes).where(_is_in(self.step.model, None))
             cutoff = F.percentile_approx("size", 1 - settings.top_gradient_share, CUTOFF_ACCURACY)
-            step = replace(step, gradient_cutoff=sizes.agg(cutoff).first()[0])
-        self.step = step
-        self.growers = {
-            f"{learner.name} tree {output}": TreeGrower(self.data.bins, settings, self.random)
-            for output in range(learner.objective.outputs)
-        }
-        return step
+            self.step = replace(self.step, gradient_cutoff=sizes.agg(cutoff).first()[0])
+        self.growers = {name: TreeGrower(self.data.bins, settings, self.random) for name in self.step.tree_names}
+        return self.step
 
     def keep_step(self) -> None:
         """Add the new trees. They share the weight of any dropped ones (Rashmi and Gilad-Bachrach 2015)."""
@@ -276,35 +232,28 @@ class _Booster:
         self.growers = {}
         self.last_weights = self.data.deferred(sample_weight=self.step.sample_weights)
 
-    def gauge(self) -> Summands:
-        """Sums every row metric, and the weights, per measured dataset."""
-        name, objective, metrics = self.learner.name, self.learner.objective, self.row_metrics
-        datasets, held_out, scores = self._datasets(), self.held_out, self.scores()
-
-        def summands(batch: Batch):
-            for dataset, part in datasets.items():
-                rows = batch.where(_is_fitted(batch, held_out) if part is None else batch["part"] == part)
-                if len(rows):
-                    predictions = objective.predictions(scores(rows))
-                    values = [measure_rows(metric, rows["label"], predictions) for metric in metrics]
-                    yield f"{name} metrics {dataset}", [(rows["weight"] * value).sum() for value in (*values, 1)]
-
-        return summands
-
-    def record(self, sums: Mapping[str, np.ndarray]) -> list[Measurement]:
-        """Note the metrics of the trees kept so far."""
-        name, first = self.learner.name, len(self.history)
-        for dataset, part in self._datasets().items() if self.grown else ():
-            *totals, weight = sums.get(f"{name} metrics {dataset}", [0])
-            values = {metric.name: total / weight for metric, total in zip(self.row_metrics, totals) if weight}
+    def gauge(self) -> Gauge:
+        datasets = ({TRAINING: None} if self.learner.measure_training else {}) | dict(self.learner.validation)
+        return Gauge(self.so_far(), datasets, [metric for metric in self.metrics if isinstance(metric, RowMetric)])
+
+    def record(self, gauge: Gauge, sums: Mapping[str, np.ndarray]) -> list[Measurement]:
+        measured = []
+        for dataset, part in gauge.datasets.items():
+            values = gauge.read(sums, dataset)
             for metric in self.metrics:
-                value = metric.measure(self._scored(part)) if isinstance(metric, TableMetric) else values.get(metric.name)
-                if value is not None:
-                    self.history.append(Measurement(name, len(self.grown), dataset, metric.name, float(value)))
-        return self.history[first:]
+                if isinstance(metric, TableMetric):
+                    values[metric.name] = metric.measure(_scored(self.data, gauge.model, part))
+                if (value := values.get(metric.name)) is None:
+                    continue
+                measured.append(Measurement(self.learner.name, len(self.grown), dataset, metric.name, float(value)))
+                log.info("%s [%d] %s %s: %.6g", *measured[-1])
+                if metric is self.metrics[0] and dataset == next(iter(self.learner.validation), None):
+                    self.curve.append(-value if metric.higher_better else value)
+        self.history += measured
+        return measured
 
     def fit(self) -> Fit:
-        learner, bins, best = self.learner, self.data.bins, self.best_iteration
+        learner, objective, bins = self.learner, self.learner.objective, self.data.bins
         trees = list(learner.continues.used_trees) if learner.continues else []
         earlier = trees[-1].iteration if trees else 0
         for index, (weight, outputs) in enumerate(zip(self.weights, self.grown)):
@@ -313,32 +262,7 @@ class _Booster:
                 values = weight * nodes["value"] + (self.constant[output] if index == 0 else 0)
                 tree = Tree(earlier + index + 1, output, weight, with_real_thresholds(nodes, bins))
                 trees.append(tree.with_values(values))
-        objective = learner.objective
-        model = Model(learner.name, objective.name, objective.outputs, bins.names, tuple(trees), best and earlier + best)
+        best = earlier + self.best_iteration() if learner.settings.patience else None
+        model = Model(learner.name, objective.name, objective.outputs, bins.names, tuple(trees), best)
         history = [seen._replace(iteration=earlier + seen.iteration) for seen in self.history]
         return Fit(model, history, self.last_weights)
-
-    def _datasets(self) -> dict[str, int | None]:
-        return ({TRAINING: None} if self.learner.measure_training else {}) | dict(self.learner.validation)
-
-    def _scored(self, part: int | None) -> DataFrame:
-        scores = self.scores()
-        rows = self.data.with_values(score=lambda batch: scores(batch)[0])
-        return rows.where(~F.col("part").isin(self.held_out) if part is None else F.col("part") == part)
-
-
-def _is_fitted(batch: Batch, held_out: Sequence[int]) -> np.ndarray:
-    return ~np.isin(batch["part"], held_out)
-
-
-def _chained(functions: Sequence[Callable]) -> Callable:
-    return lambda batch: (item for function in functions for item in function(batch))
-
-
-def _passes(data: TrainingSet, steps: Sequence[_Step]) -> Pass:
-    """How an iteration reads the rows. For ranking they come with the sums over their groups' other grades."""
-    if not (steps and isinstance(steps[0].objective, PairwiseRanking)):
-        return data.sum
-    step = steps[0]
-    scored = data.with_values(score=lambda batch: step.scores(batch)[0]).where(~F.col("part").isin(step.held_out))
-    return data.joined_with(step.objective.rivals(scored), ["group", "label"])

@@ -88,7 +88,7 @@ class TrainingSet:
         kept = [*columns, "features"] if keep_values else columns
         binned = with_computed(vectors, kept, {"bins": lambda batch: bins.assign(batch["features"])}, BinaryType())
         cores = frame.sparkSession.sparkContext.defaultParallelism
-        self.bins = bins
+        self.bins, self.columns = bins, list(columns)
         self.partitions = max(
             min(math.ceil(rows * len(features) * outputs / CELLS_PER_SMALL_TASK), cores),
             math.ceil(rows * (len(features) + 8 * outputs) / CELLS_PER_LARGE_TASK),
@@ -123,7 +123,7 @@ class TrainingSet:
 
     def deferred(self, **computed: Callable[[Batch], np.ndarray]) -> Callable[[], DataFrame]:
         """``with_values`` for later, on the rows as they are stored now."""
-        keep = [name for name in self.rows.columns if name in ("row_id", "label", "part", "group")]
+        keep = [name for name in self.columns if name in ("row_id", "label", "part", "group")]
         return partial(with_computed, self.rows, keep, computed, DoubleType())
 
     def store(self, matrices: Mapping[str, Callable[[Batch], np.ndarray]]) -> None:

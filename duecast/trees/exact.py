@@ -16,6 +16,7 @@ from duecast.functions import ColumnOrName, as_column
 from duecast.functions.aggregates import row_count
 from duecast.functions.arrays import text_array
 from duecast.operators.running import SLICE, running_totals, slice_by_range
+from duecast.sources.schemas import ID, NUMBER, schema_of
 from duecast.trees.batches import Batch
 from duecast.trees.binning import MAX_BINS
 from duecast.trees.dataset import TrainingSet, bins_of
@@ -23,6 +24,8 @@ from duecast.trees.dataset import TrainingSet, bins_of
 # Gains within this relative distance count as equal.
 TIE = 1e-9
 
+_VALUE_SUMS = schema_of(position=ID, rows_before=NUMBER, sum_before=NUMBER, value=NUMBER, rows=ID, sum=NUMBER)
+
 
 class Stump(NamedTuple):
     iteration: int
@@ -38,9 +41,15 @@ def best_binary_splits(
 ) -> DataFrame:
     """Per feature: the threshold and side for nulls with the greatest log-loss gain on a 0/1 label."""
     is_null, is_positive = F.col("value").isNull(), F.col("label") == 1
-    counted = {"rows": ~is_null, "ones": ~is_null & is_positive, "null_rows": is_null, "null_ones": is_null & is_positive}
+    counted = {
+        "rows": ~is_null,
+        "ones": ~is_null & is_positive,
+        "null_rows": is_null,
+        "null_ones": is_null & is_positive,
+    }
+    entries = F.posexplode(feature_vector(frame, features)).alias("position", "value")
     values = (
-        frame.select(as_column(label).alias("label"), F.posexplode(feature_vector(frame, features)).alias("position", "value"))
+        frame.select(as_column(label).alias("label"), entries)
         .groupBy("position", "value")
         .agg(*[F.count_if(condition).alias(name) for name, condition in counted.items()])
     )
@@ -81,7 +90,9 @@ def fit_stumps(
     features, stumps = sorted(features), []
     with TrainingSet(frame, features, label, keep_values=True) as data:
         total, mean, variance = data.rows.agg(row_count(), F.avg("label"), F.var_pop("label")).first()
-        for iteration in range(1, iterations + 1 if total >= 2 * min_rows else 0):
+        if not total:
+            return stumps
+        for iteration in range(1, iterations + 1):
             cut = _StumpSearch(features, mean, tuple(stumps), total, min_rows).best_cut(data)
             if cut is None:
                 break
@@ -103,42 +114,59 @@ class _StumpSearch:
 
     def best_cut(self, data: TrainingSet) -> Row | None:
         rows, above, below = data.sum(self.histogram)["bins"].reshape(len(self.features), 3, -1).swapaxes(0, 1)
-        rows_after, sum_after = rows.cumsum(axis=1), (above + below).cumsum(axis=1)
-        rows_before, sum_before = rows_after - rows, sum_after - above - below
-        fewest, most = np.maximum(rows_before + 1, self.min_rows), np.minimum(rows_after, self.total - self.min_rows)
-        farthest = np.maximum(np.abs(sum_before + above), np.abs(sum_before + below))
+        rows_before, sum_before = (each.cumsum(axis=1) - each for each in (rows, above + below))
+        fewest = np.maximum(rows_before + 1, self.min_rows)
+        most = np.minimum(rows_before + rows, self.total - self.min_rows)
         is_open = fewest <= most
         if not is_open.any():
             return None
-        is_reached = is_open & (most == rows_after)
-        reached = self.gain(rows_after[is_reached], sum_after[is_reached]).max(initial=0)
-        bounds = np.maximum(*[self.gain(count[is_open], farthest[is_open]) for count in (fewest, most)])
-        is_open[is_open] = bounds >= reached * (1 - 2 * TIE)
 
-        def open_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The gain at a bin's end is known. Inside it, the left sum strays at most by the residuals of one sign.
+        ends = is_open & (most == rows_before + rows)
+        known = self.gain(most[ends], (sum_before + above + below)[ends]).max(initial=0)
+        farthest = np.maximum(np.abs(sum_before + above), np.abs(sum_before + below))[is_open]
+        bounds = np.maximum(self.gain(fewest[is_open], farthest), self.gain(most[is_open], farthest))
+        is_open[is_open] = bounds >= known * (1 - 2 * TIE)
+
+        leaders = self.leading_cuts(self.values_in(data, is_open, rows_before, sum_before)).collect()
+        greatest = max((cut.gain for cut in leaders), default=0)
+        return min((cut for cut in leaders if cut.gain >= greatest * (1 - TIE)), default=None)
+
+    def values_in(
+        self, data: TrainingSet, is_open: np.ndarray, rows_before: np.ndarray, sum_before: np.ndarray
+    ) -> DataFrame:
+        """Each batch's rows and residuals per value of the open bins, with the totals of the bins below."""
+
+        def sum_by_value(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in filter(len, map(Batch, batches)):
                 positions, at = np.nonzero(np.take_along_axis(is_open, bins_of(batch), axis=1))
                 cells = positions, bins_of(batch)[positions, at]
-                values = {"position": positions, "rows_before": rows_before[cells], "sum_before": sum_before[cells]}
-                values["value"] = batch["features"][positions, at]
-                sums = pa.table({**values, "residual": self.residuals(batch)[at]}).group_by(list(values), use_threads=False)
-                yield from sums.aggregate([("residual", "count"), ("residual", "sum")]).to_batches()
-
-        layout = "position bigint, rows_before double, sum_before double, value double, rows bigint, sum double"
+                keys = {
+                    "position": positions,
+                    "rows_before": rows_before[cells],
+                    "sum_before": sum_before[cells],
+                    "value": batch["features"][positions, at],
+                }
+                values = pa.table({**keys, "residual": self.residuals(batch)[at]})
+                grouped = values.group_by(list(keys), use_threads=False)
+                yield from grouped.aggregate([("residual", "count"), ("residual", "sum")]).to_batches()
+
+        return data.rows.mapInArrow(sum_by_value, _VALUE_SUMS)
+
+    def leading_cuts(self, values: DataFrame) -> DataFrame:
+        """The cuts of each bin that could win. A tied cut after an equal or better one cannot, so they are few."""
         in_bin = ["position", "rows_before"]
         up_to_value = Window.partitionBy(*in_bin).orderBy("value")
+        earlier_best = F.max("gain").over(up_to_value.rowsBetween(Window.unboundedPreceding, -1))
+        left_side = {name: F.col(f"{name}_before") + F.sum(name).over(up_to_value) for name in ("rows", "sum")}
         cuts = (
-            data.rows.mapInArrow(open_values, layout)
-            .withColumns({name: F.col(f"{name}_before") + F.sum(name).over(up_to_value) for name in ("rows", "sum")})
+            values.withColumns(left_side)
             .where(F.col("rows").between(self.min_rows, self.total - self.min_rows))
             .withColumn("gain", self.gain(F.col("rows"), F.col("sum")))
+            .withColumn("is_beaten", earlier_best >= F.col("gain"))
         )
-        # Of tied cuts, one that follows an equal or better one can never win, so few are collected.
-        earlier_best = F.max("gain").over(up_to_value.rowsBetween(Window.unboundedPreceding, -1))
-        leaders = _near_best(cuts.withColumn("beaten", earlier_best >= F.col("gain")), in_bin).where("beaten IS NOT TRUE")
-        leaders = leaders.select("position", "value", "gain", "rows", "sum").collect()
-        greatest = max((cut.gain for cut in leaders), default=0)
-        return min((cut for cut in leaders if cut.gain >= greatest * (1 - TIE)), default=None)
+        leaders = _near_best(cuts, in_bin).where("is_beaten IS NOT TRUE")
+        return leaders.select("position", "value", "gain", "rows", "sum")
 
     def gain(self, rows, residual_sum):
         return residual_sum * residual_sum * self.total / (rows * (self.total - rows))

@@ -50,7 +50,7 @@ def fit_forests(data: TrainingSet, targets: Sequence[str], settings: TreeSetting
                 yield name, [np.bincount(leaves, weights, len(grown[name])) for weights in (labels, None)]
 
     for name, totals in data.sum(leaf_sums).items() if settle else ():
-        label_sums, rows = (subtree_totals(grown[name], each) for each in totals.reshape(2, -1))
+        label_sums, rows = (_subtree_totals(grown[name], each) for each in totals.reshape(2, -1))
         grown[name]["value"], grown[name]["count"] = label_sums / np.maximum(rows, 1), rows
 
     def tree(target: int, number: int) -> Tree:
@@ -58,13 +58,11 @@ def fit_forests(data: TrainingSet, targets: Sequence[str], settings: TreeSetting
         values = (nodes["value"] + means[target]) * share
         return Tree(number + 1, 0, share, with_real_thresholds(nodes, data.bins)).with_values(values)
 
-    return [
-        Model(name, SquaredError.name, 1, data.bins.names, tuple(tree(target, number) for number in range(len(streams))))
-        for target, name in enumerate(targets)
-    ]
+    forests = [tuple(tree(target, number) for number in range(len(streams))) for target in range(len(targets))]
+    return [Model(name, SquaredError.name, 1, data.bins.names, trees) for name, trees in zip(targets, forests)]
 
 
-def subtree_totals(nodes: np.ndarray, at_leaves: np.ndarray) -> np.ndarray:
+def _subtree_totals(nodes: np.ndarray, at_leaves: np.ndarray) -> np.ndarray:
     """Extend sums at the leaves to all nodes."""
     totals = at_leaves.copy()
     for position in np.flatnonzero(nodes["left"])[::-1]:

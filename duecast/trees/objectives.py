@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from duecast.operators.metrics import LEAST_PROBABILITY
+from duecast.trees.batches import Batch
 
 Derivatives = tuple[np.ndarray, np.ndarray]
 
@@ -39,10 +40,12 @@ class Objective:
     """By default a model has one output, starts at 0 and predicts its raw score."""
 
     name = "custom"
-    outputs = 1
     metric: RowMetric | None = None
 
-    def derivatives(self, scores: np.ndarray, rows) -> Derivatives:
+    def __init__(self, outputs: int = 1) -> None:
+        self.outputs = outputs
+
+    def derivatives(self, scores: np.ndarray, rows: Batch) -> Derivatives:
         raise NotImplementedError
 
     def predictions(self, scores: np.ndarray) -> np.ndarray:
@@ -91,16 +94,13 @@ class BinaryLogLoss(Objective):
 
 
 class OneVersusAll(BinaryLogLoss):
-    """An independent binary model per class. Labels are 0 to ``classes`` - 1."""
+    """An independent binary model per class. Labels are 0 to ``outputs`` - 1."""
 
     name = "multiclassova"
     metric = RowMetric(
         "multi_logloss", lambda labels, chances: _surprise(chances[labels.astype(int), np.arange(len(labels))])
     )
 
-    def __init__(self, classes: int) -> None:
-        self.outputs = classes
-
     def targets(self, labels):
         return np.arange(self.outputs)[:, None] == labels
 
@@ -129,7 +129,8 @@ class CustomLoss(Objective):
     """
 
     def __init__(self, derive: Callable[[np.ndarray, np.ndarray], Derivatives], outputs: int = 1) -> None:
-        self.derive, self.outputs = derive, outputs
+        super().__init__(outputs)
+        self.derive = derive
 
     def derivatives(self, scores, rows):
         return np.atleast_2d(*self.derive(rows["label"], scores[0] if self.outputs == 1 else scores))
@@ -173,10 +174,9 @@ MULTI_ERROR = RowMetric("multi_error", lambda labels, chances: chances.argmax(ax
 
 def objective_named(name: str, num_class: int) -> Objective:
     """The objective of a saved model."""
-    known = (Objective(), SquaredError(), BinaryLogLoss(), OneVersusAll(num_class), Softmax(num_class), PairwiseRanking())
-    for objective in known:
-        if objective.name == name:
-            return objective
+    for kind in (Objective, SquaredError, BinaryLogLoss, OneVersusAll, Softmax, PairwiseRanking):
+        if kind.name == name:
+            return kind(num_class)
     raise ValueError(f"unknown objective {name!r}")
 
 

@@ -82,19 +82,29 @@ def refit(frame: DataFrame, model: Model, label: ColumnOrName, decay: float = 0.
                 rows.persist()
             sums = sum_arrays(rows, partitions, _leaf_sums(trees, refitted[stored:], objective))
             for tree in trees:
-                old = tree.nodes["value"]
-                gradient, hessian, count = sums.get(str(tree.class_id), np.zeros(3 * len(old))).reshape(3, -1)
-                blended = decay * old + (1 - decay) * tree.shrinkage * -gradient / np.maximum(hessian, 1e-15)
-                is_leaf = tree.nodes["left"] == 0
-                refitted.append(tree.with_values(np.where(is_leaf, blended, old)))
-                leaves = zip(*[each[is_leaf].tolist() for each in (tree.nodes["index"], count.astype(int), old, blended)])
-                report += [(tree.iteration, tree.class_id, *leaf) for leaf in leaves]
+                new, counts = _blend(tree, sums.get(str(tree.class_id)), decay)
+                refitted.append(new)
+                report += _leaf_changes(tree, new, counts)
     finally:
         rows.unpersist()
     layout = "iteration int, class_id int, leaf_index int, rows bigint, old_value double, new_value double"
     return replace(model, trees=tuple(refitted)), small_table(frame.sparkSession, report, layout)
 
 
+def _blend(tree: Tree, sums: np.ndarray | None, decay: float) -> tuple[Tree, np.ndarray]:
+    """The tree with its new leaf values, and the rows that reach each node."""
+    old = tree.nodes["value"]
+    gradients, hessians, counts = np.zeros((3, len(old))) if sums is None else sums.reshape(3, -1)
+    fresh = tree.shrinkage * -gradients / np.maximum(hessians, 1e-15)
+    return tree.with_values(np.where(tree.nodes["left"], old, decay * old + (1 - decay) * fresh)), counts.astype(int)
+
+
+def _leaf_changes(old: Tree, new: Tree, counts: np.ndarray) -> list[tuple]:
+    columns = old.nodes["index"], counts, old.nodes["value"], new.nodes["value"]
+    leaves = zip(*[column[old.nodes["left"] == 0].tolist() for column in columns])
+    return [(old.iteration, old.class_id, *leaf) for leaf in leaves]
+
+
 def _labelled_vectors(frame: DataFrame, model: Model, label: ColumnOrName) -> DataFrame:
     features = feature_vector(frame, model.feature_names)
     return frame.select(features.alias("features"), as_column(label).cast("double").alias("label"))

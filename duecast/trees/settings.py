@@ -65,5 +65,8 @@ class TreeSettings:
 
     def at(self, iteration: int) -> TreeSettings:
         """The settings in force at an iteration."""
-        current = {name: rule(iteration) if callable(rule) else rule[iteration - 1] for name, rule in self.schedules.items()}
+        current = {
+            name: schedule(iteration) if callable(schedule) else schedule[iteration - 1]
+            for name, schedule in self.schedules.items()
+        }
         return replace(self, **current)

@@ -76,7 +76,7 @@ def _chain(depth: int) -> dict:
 
 ODD_ROWS = {
     "train_loans": [
-        *[(index, (A, B, C, D, E, STRANGER)[index % 6], DEAL, DUE, 100.0, *paid) for index, paid in enumerate(_OUTCOMES)],
+        *[(loan, (A, B, C, D, E, STRANGER)[loan % 6], DEAL, DUE, 100.0, *paid) for loan, paid in enumerate(_OUTCOMES)],
         (20, A, DEAL, DEAL, 0.0, "2023-03-01", "0"),
         (21, A, DEAL, DEAL - timedelta(3), -40.0, "2023-02-20", "40"),
         (22, B, DEAL, DEAL + timedelta(70), 55.5, "2023-03-10", "55.5"),

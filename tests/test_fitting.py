@@ -32,7 +32,8 @@ def run(spark, medium_book, tmp_path):
 
 @pytest.fixture
 def validation_curve(spark, tmp_path):
-    return lambda: ModelStore(spark, str(tmp_path)).history.where("dataset = 'validation'").orderBy("iteration").toPandas()
+    saved = ModelStore(spark, str(tmp_path))
+    return lambda: saved.history.where("dataset = 'validation'").orderBy("iteration").toPandas()
 
 
 def check_classifier(rows: pd.DataFrame, link=lambda raw: 1 / (1 + np.exp(-raw))) -> None:
@@ -121,7 +122,8 @@ def test_continued_model_keeps_its_old_trees_and_improves(run, medium_book, tmp_
     fitted = rows[~rows.held_out]
     before = brute_force.log_loss(1 / (1 + np.exp(-fitted.base_score)), fitted.overdue)
     assert brute_force.log_loss(fitted.probability, fitted.overdue) <= 0.995 * before
-    (old, old_trees), (_, trees) = (brute_force.saved_model(folder, "overdue") for folder in (medium_book, str(tmp_path)))
+    old, old_trees = brute_force.saved_model(medium_book, "overdue")
+    _, trees = brute_force.saved_model(str(tmp_path), "overdue")
     assert [tree["root"] for tree in trees[:-10]] == [tree["root"] for tree in old_trees[: old["best_iteration"]]]
     assert [tree["shrinkage"] for tree in trees[-10:]] == pytest.approx(0.2 * 0.9 ** np.arange(10))
 

@@ -32,7 +32,9 @@ def test_late_and_very_early_payments_are_overdue(spark):
     assert values(spark, rows, "due_date date, repay_date date", repayment.repay_class()) == [0, 31, 32, 32, 32]
 
 
-@pytest.mark.parametrize(("with_deal_day", "expected"), [(False, [[8], [10], [11], [11, 12]]), (True, [[8], [10], [10, 11], [10, 11, 12]])])
+@pytest.mark.parametrize(
+    ("with_deal_day", "expected"), [(False, [[8], [10], [11], [11, 12]]), (True, [[8], [10], [10, 11], [10, 11, 12]])]
+)
 def test_cash_days_never_count_backwards(spark, with_deal_day, expected):
     rows = [(date(2023, 1, 10), date(2023, 1, due)) for due in (8, 10, 11, 12)]
     days = values(spark, rows, "auditing_date date, due_date date", repayment.cash_days(with_deal_day))

@@ -137,20 +137,23 @@ def test_auc_counts_all_pairs(frame, facts):
     known = facts.dropna()
     rows = frame.dropna().withColumns({"y": (F.col("n") > 2).cast("int"), "hot": F.col("key") == HOT})
     found = {row.hot: row.auc for row in metrics.auc(rows, "x", "y", ["hot"]).collect()}
-    assert found == pytest.approx({hot: brute_force.auc(part.x, part.n > 2) for hot, part in known.groupby(known.key == HOT)})
+    expected = {hot: brute_force.auc(part.x, part.n > 2) for hot, part in known.groupby(known.key == HOT)}
+    assert found == pytest.approx(expected)
     assert metrics.auc(rows.where("y = 1"), "x", "y").first().auc is None
 
 
 def test_stopping_ignores_ties_and_later_recoveries(spark):
     curves = {"stalls": [3, 2, 2, 9, 1], "falls": [3, 2, 1], "ends": [1, 2, 3]}
     rows = [(name, index + 1, float(loss)) for name, losses in curves.items() for index, loss in enumerate(losses)]
-    points = metrics.stopping_points(small_table(spark, rows, "name string, iteration int, loss double"), "name", "loss", 2)
-    assert sorted(points.collect()) == [("ends", 1, 1, 3, 3, True), ("falls", 3, 1, 3, 3, False), ("stalls", 2, 2, 9, 4, True)]
+    history = small_table(spark, rows, "name string, iteration int, loss double")
+    points = sorted(metrics.stopping_points(history, "name", "loss", 2).collect())
+    assert points == [("ends", 1, 1, 3, 3, True), ("falls", 3, 1, 3, 3, False), ("stalls", 2, 2, 9, 4, True)]
 
 
 def test_frequent_items_stay_within_their_error_when_counters_run_out(at_scale):
     item = F.when(F.col("id") % 2 == 0, F.col("id") % 20).otherwise(F.col("id")).cast("string")
-    found = sketches.frequent_items(at_scale.range(100_000).select(item.alias("item")), "item", k=10, error=0.01).collect()
+    items = at_scale.range(100_000).select(item.alias("item"))
+    found = sketches.frequent_items(items, "item", k=10, error=0.01).collect()
     assert {row.item for row in found} == {str(even) for even in range(0, 20, 2)}
     assert all(abs(row.estimate - 5000) <= 1000 for row in found)
 
@@ -163,7 +166,8 @@ def test_an_empty_cohort_still_has_a_null_profile(spark):
 def test_a_forecast_scores_the_same_as_rows_or_as_probabilities(spark, odd_book):
     scored = LoanBook(spark, odd_book).train_loans.withColumn("probs", F.lit([index / 528 for index in range(33)]))
     rows = cash.daily_forecast(scored, with_deal_day=False)
-    assert_same_rows(cash.errors_by_loan(cash.reconcile(rows.union(rows), scored)), cash.errors_by_loan(cash.replay(scored)))
+    from_rows = cash.errors_by_loan(cash.reconcile(rows.union(rows), scored))
+    assert_same_rows(from_rows, cash.errors_by_loan(cash.replay(scored)))
 
 
 def test_a_payment_without_a_forecast_is_all_error(spark):

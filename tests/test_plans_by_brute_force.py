@@ -35,7 +35,8 @@ def test_stumps_equal_an_exhaustive_search(at_scale, odd_book):
     stumps = sorted(fitting.boost_stumps(at_scale, odd_book).collect())
     assert [stump.iteration for stump in stumps] == list(range(1, 21))
     for stump in stumps:
-        _, feature, threshold, left = brute_force.best_cut(loans[names].values.T, residuals, np.ones(len(loans)), 20, [False])
+        best = brute_force.best_cut(loans[names].values.T, residuals, np.ones(len(loans)), 20, null_sides=[False])
+        _, feature, threshold, left = best
         steps = 0.2 * residuals[left].mean(), 0.2 * residuals[~left].mean()
         residuals = residuals - np.where(left, *steps)
         assert stump.feature == names[feature]
@@ -43,18 +44,19 @@ def test_stumps_equal_an_exhaustive_search(at_scale, odd_book):
 
 
 def test_refitted_leaves_equal_a_row_by_row_refit(spark, odd_book, tmp_path):
-    found = {(row.iteration, row.leaf_index): row[2:] for row in fitting.refit_leaves(spark, odd_book, str(tmp_path)).collect()}
+    found = {row[:2]: row[2:] for row in fitting.refit_leaves(spark, odd_book, str(tmp_path)).collect()}
     model, trees = brute_force.saved_model(odd_book, "days_early")
     _, saved = brute_force.saved_model(str(tmp_path), "days_early")
     loans = brute_force.model_inputs(odd_book, "train").query("label < 32")
-    residuals = loans.label.values.astype(float)
+    inputs, residuals = loans[model["feature_names"]].values, loans.label.values.astype(float)
     for tree, copy in zip(trees, saved, strict=True):
-        reached = np.array([brute_force.leaf_of(tree["root"], row)["leaf_index"] for row in loans[model["feature_names"]].values])
+        reached = np.array([brute_force.leaf_of(tree["root"], row)["leaf_index"] for row in inputs])
         for leaf, saved_leaf in zip(brute_force.leaves(tree["root"]), brute_force.leaves(copy["root"]), strict=True):
             here = reached == leaf["leaf_index"]
             value = 0.9 * leaf["leaf_value"] + 0.1 * (tree["shrinkage"] * residuals[here].mean() if here.any() else 0)
             residuals[here] -= value
-            assert found.pop((tree["iteration"], leaf["leaf_index"])) == pytest.approx((here.sum(), leaf["leaf_value"], value))
+            expected = here.sum(), leaf["leaf_value"], value
+            assert found.pop((tree["iteration"], leaf["leaf_index"])) == pytest.approx(expected)
             assert saved_leaf["leaf_value"] == pytest.approx(value)
     assert not found
 
@@ -71,7 +73,8 @@ def test_quantile_bins_are_even_and_count_every_loan(spark, medium_book):
             numbers = np.where(loans[feature].isna(), 0, np.searchsorted(edges, loans[feature]) + 1)
             assert bins[f"{cohort}_count"].tolist() == np.bincount(numbers, minlength=len(bins)).tolist()
         known = cohorts["train"][feature].dropna()
-        others = known.groupby(np.searchsorted(edges, known)).agg(lambda values: len(values) - values.value_counts().max())
+        by_bin = known.groupby(np.searchsorted(edges, known))
+        others = by_bin.size() - by_bin.agg(lambda values: values.value_counts().max())
         assert others.max() <= len(known) / 255
 
 
@@ -119,13 +122,15 @@ def test_estimated_loan_counts_are_within_five_percent(spark, medium_book):
         FROM (SELECT listing_id, unnest(['user', 'month', 'all']) AS scope,
                      unnest([CAST(user_id AS VARCHAR), strftime(due_date, '%Y-%m'), 'all']) AS scope_key
               FROM user_repay_logs) GROUP BY ALL"""
-    both = pd.merge(run_sql(medium_book, statement).to_pandas(), estimates.approx_distinct_loans(spark, medium_book).toPandas(), "outer")
+    found = estimates.approx_distinct_loans(spark, medium_book).toPandas()
+    both = pd.merge(run_sql(medium_book, statement).to_pandas(), found, "outer")
     assert ((both.loans_estimate - both.loans).abs() <= 0.05 * both.loans).all()
 
 
 def test_estimated_hot_tags_are_the_commonest(spark, odd_book):
     statement = f"SELECT unnest(list_distinct(string_split({TAG_TEXT}, '|'))) AS tag FROM user_taglist"
     counts = run_sql(odd_book, statement).to_pandas().tag.value_counts()
-    found = estimates.approx_hot_tags(spark, odd_book).toPandas().sort_values(["rows_estimate", "tag"], ascending=[False, True])
+    found = estimates.approx_hot_tags(spark, odd_book).toPandas()
+    found = found.sort_values(["rows_estimate", "tag"], ascending=[False, True])
     assert found.tag_rank.tolist() == list(range(1, 101))
     assert found.rows_estimate.tolist() == counts[found.tag].tolist() == counts.head(100).tolist()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -26,8 +26,8 @@ PAIR = schema_of(id=ID, note=TEXT)
 
 
 def test_delimited_files_round_trip(spark, tmp_path):
-    notes = ["", " a ", "a,b", '"', '""', 'say "hi"', "\\", "a\\", '\\"', "男", "a\nb", "a\r\nb", "a\rb", "#", "NULL", None]
-    rows = [(index, note, 0.1 + index * 1e-17, datetime(2023, 3, 26, 2, 30, 0, index)) for index, note in enumerate(notes)]
+    notes = ["", " a ", "a,b", '"', '""', 'say "hi"', "\\", "a\\", '\\"', "男", "a\nb", "a\r\nb", "a\rb", "#", "NULL"]
+    rows = [(n, note, 0.1 + n * 1e-17, datetime(2023, 3, 26, 2, 30, 0, n)) for n, note in enumerate(notes)]
     frame = small_table(spark, [*rows, (99, None, None, None)], "id bigint, note string, x double, at timestamp_ntz")
     delimited.write_delimited(frame, f"{tmp_path}/rows")
     assert_same_rows(delimited.read_delimited(spark, f"{tmp_path}/rows", frame.schema, multi_line=True), frame, 0)
@@ -39,7 +39,9 @@ def test_an_unquoted_empty_field_is_empty_text_but_a_missing_number(spark, tmp_p
     assert rows.collect() == [(1, "", None), (2, None, None)]
 
 
-@pytest.mark.parametrize("text", ["id,remark\n1,a\n", "note,id\na,1\n", "id\n1\n", "id,note\n1,a,b\n", "id,note\nx,a\n"])
+@pytest.mark.parametrize(
+    "text", ["id,remark\n1,a\n", "note,id\na,1\n", "id\n1\n", "id,note\n1,a,b\n", "id,note\nx,a\n"]
+)
 def test_one_bad_file_among_good_ones_is_rejected(spark, tmp_path, text):
     (tmp_path / "a.csv").write_text("id,note\n1,a\n")
     (tmp_path / "b.csv").write_text(text)
@@ -159,10 +161,13 @@ def test_unknown_and_oversized_models_are_not_loaded(spark, odd_book):
 @pytest.mark.parametrize(("separator", "header"), [("\t", True), (";", False)])
 def test_a_file_scores_like_its_table(spark, odd_book, tmp_path, separator, header):
     book, [model] = LoanBook(spark, odd_book), ModelStore(spark, odd_book).load("overdue")
-    columns = ["user_id", *reversed(model.feature_names), "listing_id"] if header else ["listing_id", *model.feature_names]
+    in_order = ["listing_id", *model.feature_names]
+    columns = ["user_id", *reversed(in_order)] if header else in_order
     loans = with_model_inputs(book, book.test_loans).select(columns)
     delimited.write_delimited(loans, f"{tmp_path}/in", separator=separator, header=header, null="")
-    scored = predictions.predict_overdue_from_file(spark, odd_book, f"{tmp_path}/in", f"{tmp_path}/out", separator, header)
+    scored = predictions.predict_overdue_from_file(
+        spark, odd_book, f"{tmp_path}/in", f"{tmp_path}/out", separator, header
+    )
     direct = loans.select("listing_id", scoring.prediction(loans, model).alias("p_overdue"))
     assert_same_rows(scored.select("listing_id", "p_overdue"), direct, 0)
 

@@ -90,7 +90,8 @@ def test_regression_trees_equal_best_first_brute_force(frame, rows, max_leaves,
     y, weight = rows.y.values, rows.weight.values
     scores = np.full(ROWS, np.average(y, weights=weight))
     for _ in range(settings.iterations):
-        scores += 0.5 * brute_force.best_first_tree(matrix(rows), (scores - y) * weight, weight, max_leaves, max_depth or math.inf, 10)
+        gradients, depth = (scores - y) * weight, max_depth or math.inf
+        scores += 0.5 * brute_force.best_first_tree(matrix(rows), gradients, weight, max_leaves, depth, 10)
     np.testing.assert_allclose(model.raw_scores(matrix(rows))[0], scores, atol=1e-7)
     for tree in model.trees:
         reached = np.bincount(reach_leaves(tree.nodes, matrix(rows)), minlength=len(tree.nodes))
@@ -117,14 +118,15 @@ def test_penalties_shrink_and_bound_leaf_values(frame, rows):
     np.testing.assert_allclose(tree.nodes["value"][steps.index] - rows.y.mean(), steps.clip(-0.5, 0.5), atol=1e-9)
 
 
-@pytest.mark.parametrize("objective", [objectives.Softmax(3), objectives.OneVersusAll(3)], ids=["softmax", "one-vs-all"])
+@pytest.mark.parametrize("objective", [objectives.Softmax(3), objectives.OneVersusAll(3)], ids=lambda each: each.name)
 def test_recorded_losses_are_those_of_the_model_across_checkpoints(frame, rows, objective):
     settings = replace(SMALL, iterations=13, max_depth=1, row_share=0.5, feature_share=0.7, resample_every=2)
     metrics = [objective.metric, objectives.MULTI_ERROR]
     result = fit(frame, "grade", objective, settings, metrics, part=hold_out(F.col("fold") == 0))
     losses = frame.select("fold", scoring.staged_losses(frame, result.model, "grade").alias("losses")).toPandas()
     for dataset, part in (("validation", losses.fold == 0), ("training", losses.fold > 0)):
-        np.testing.assert_allclose(curve(result, dataset, "multi_logloss"), np.mean(losses.losses[part].tolist(), axis=0))
+        expected = np.mean(losses.losses[part].tolist(), axis=0)
+        np.testing.assert_allclose(curve(result, dataset, "multi_logloss"), expected)
     wrong = result.model.raw_scores(matrix(rows)).argmax(axis=0) != rows.grade
     assert curve(result, metric="multi_error")[-1] == pytest.approx(wrong[rows.fold == 0].mean())
 
@@ -136,8 +138,14 @@ def test_training_stops_after_its_patience(frame):
     assert len(result.model.used_trees) == result.model.best_iteration
 
 
+def test_early_stopping_needs_validation_rows(frame):
+    with pytest.raises(ValueError, match="validation rows"):
+        fit(frame, "y", objectives.SquaredError(), replace(SMALL, patience=2))
+
+
 def test_a_callback_can_stop_training_and_auc_is_recorded(frame, rows):
-    learner = Learner("model", objectives.BinaryLogLoss(), replace(SMALL, iterations=9, patience=5), metrics=[AUC, objectives.BINARY_ERROR], measure_training=False)
+    settings, metrics = replace(SMALL, iterations=9, patience=5), [AUC, objectives.BINARY_ERROR]
+    learner = Learner("model", objectives.BinaryLogLoss(), settings, metrics=metrics, measure_training=False)
     with TrainingSet(frame, FEATURES, "flag", part=hold_out(F.col("fold") == 0)) as data:
         [result] = boost(data, [learner], on_iteration=lambda seen: seen[0].iteration == 2)
     held_out = rows[rows.fold == 0]
@@ -167,7 +175,8 @@ def test_continuing_a_model_equals_fitting_it_in_one_go(frame, rows):
     rates = [0.5, 0.3, 0.1]
     whole = fit(frame, "flag", objectives.BinaryLogLoss(), replace(SMALL, schedules={"learning_rate": rates})).model
     old, rest = whole.through(1), replace(SMALL, iterations=2, schedules={"learning_rate": lambda at: rates[at]})
-    joined = fit(frame, "flag", objectives.BinaryLogLoss(), rest, continues=old, start=scoring.raw_scores(frame, old)).model
+    start = scoring.raw_scores(frame, old)
+    joined = fit(frame, "flag", objectives.BinaryLogLoss(), rest, continues=old, start=start).model
     assert [(tree.iteration, tree.shrinkage) for tree in joined.trees] == list(enumerate(rates, 1))
     np.testing.assert_allclose(joined.raw_scores(matrix(rows)), whole.raw_scores(matrix(rows)), atol=1e-7)
 
@@ -175,12 +184,14 @@ def test_continuing_a_model_equals_fitting_it_in_one_go(frame, rows):
 def test_dropout_records_the_loss_of_the_reweighted_trees(frame, rows):
     result = fit(frame, "grade", objectives.Softmax(3), replace(SMALL, iterations=14, max_depth=1, dropout=0.3))
     chances = objectives.Softmax(3).predictions(result.model.raw_scores(matrix(rows)))
-    assert curve(result, "training")[-1] == pytest.approx(-np.log(chances[rows.grade.astype(int), np.arange(ROWS)]).mean())
+    loss = -np.log(chances[rows.grade.astype(int), np.arange(ROWS)]).mean()
+    assert curve(result, "training")[-1] == pytest.approx(loss)
     assert len({tree.shrinkage for tree in result.model.trees}) > 2
 
 
 def test_gradient_sampling_keeps_the_worst_fitted_rows(frame, rows):
-    result = fit(frame, "y", objectives.SquaredError(), replace(SMALL, iterations=2, top_gradient_share=0.2, row_share=0.25))
+    settings = replace(SMALL, iterations=2, top_gradient_share=0.2, row_share=0.25)
+    result = fit(frame, "y", objectives.SquaredError(), settings)
     weights = result.last_weights().toPandas().sort_values("row_id").sample_weight.values
     errors = np.abs(result.model.through(1).raw_scores(matrix(rows))[0] - rows.y.values)
     assert set(np.flatnonzero(weights == 1)) == set(np.argsort(-errors)[: ROWS // 5])
@@ -239,7 +250,8 @@ def test_settled_forests_predict_leaf_means_of_the_known_rows(frame, rows):
     for forest in forests:
         known = rows.dropna(subset=forest.name)
         columns = np.ascontiguousarray(known[["a", "c"]].values.T)
-        means = [known[forest.name].groupby(reach_leaves(tree.nodes, columns)).transform("mean") for tree in forest.trees]
+        leaves = [reach_leaves(tree.nodes, columns) for tree in forest.trees]
+        means = [known[forest.name].groupby(reached).transform("mean") for reached in leaves]
         np.testing.assert_allclose(forest.raw_scores(columns)[0], np.mean(means, axis=0))
         assert len({tree.nodes.tobytes() for tree in forest.trees}) > 1
 
@@ -254,13 +266,18 @@ def test_without_usable_features_or_rows_a_model_is_a_constant(frame, rows):
     assert frame.select(scoring.prediction(frame, forest)).first()[0] == pytest.approx(rows.y.mean())
 
 
-@pytest.mark.parametrize(("label", "objective"), [("b", objectives.SquaredError()), ("y", objectives.BinaryLogLoss()), ("grade", objectives.Softmax(2))])
+@pytest.mark.parametrize(
+    ("label", "objective"),
+    [("b", objectives.SquaredError()), ("y", objectives.BinaryLogLoss()), ("grade", objectives.Softmax(2))],
+)
 def test_unusable_labels_are_refused(frame, label, objective):
     with pytest.raises(ValueError, match="label"):
         fit(frame, label, objective, SMALL)
 
 
-@pytest.mark.parametrize("changes", [{"row_share": 0}, {"max_leaves": 1}, {"dropout": 0.1, "patience": 3}, {"schedules": {"l2": [1.0]}}])
+@pytest.mark.parametrize(
+    "changes", [{"row_share": 0}, {"max_leaves": 1}, {"dropout": 0.1, "patience": 3}, {"schedules": {"l2": [1.0]}}]
+)
 def test_impossible_settings_are_refused(changes):
     with pytest.raises(ValueError):
         replace(SMALL, **changes)
@@ -273,7 +290,8 @@ def test_refitting_a_classifier_takes_newton_steps(frame, rows, monkeypatch):
     scores = np.zeros(ROWS)
     for tree in old.trees:
         chance, leaves = pd.Series(1 / (1 + np.exp(-scores))), reach_leaves(tree.nodes, matrix(rows))
-        step = (1 - rows.flag - chance).groupby(leaves).transform("sum") / (chance * (1 - chance)).groupby(leaves).transform("sum")
+        residual, hessian = 1 - rows.flag - chance, chance * (1 - chance)
+        step = residual.groupby(leaves).transform("sum") / hessian.groupby(leaves).transform("sum")
         scores += 0.25 * tree.predict(matrix(rows)) + 0.75 * tree.shrinkage * step.values
     np.testing.assert_allclose(new.raw_scores(matrix(rows))[0], scores)
 

@@ -27,7 +27,8 @@ def test_selection_ranks_every_feature_and_no_outcome(spark, medium_book, tmp_pa
     assert (ranked.kept == (ranked.feature_rank <= 50)).all()
     assert ranked.feature[ranked.kept].str.startswith("user_repay_gap_").any()
     assert not ranked.splits[ranked.feature.isin(scalars.columns[scalars.nunique() <= 1])].any()
-    losses = ModelStore(spark, str(tmp_path)).history.toPandas().pivot(index="iteration", columns="dataset", values="metric_value")
+    history = ModelStore(spark, str(tmp_path)).history.toPandas()
+    losses = history.pivot(index="iteration", columns="dataset", values="metric_value")
     assert set(ranked.best_round) == {losses.validation.idxmin()} == {len(losses) - 10}
     assert losses.training.is_monotonic_decreasing
 
@@ -35,7 +36,8 @@ def test_selection_ranks_every_feature_and_no_outcome(spark, medium_book, tmp_pa
 def test_gaps_are_filled_and_known_values_kept(spark, odd_book, tmp_path):
     filled = workflow.fill_missing_features(spark, odd_book, str(tmp_path)).toArrow().to_pandas()
     features = run_sql(odd_book, saved_models_sql.TOP_FEATURE_LISTS).to_pandas().query("list_name == 'fill'").feature
-    for cohort, statement in (("train", borrowers_sql.EXTRACT_TRAIN_FEATURES), ("test", borrowers_sql.EXTRACT_TEST_FEATURES)):
+    statements = {"train": borrowers_sql.EXTRACT_TRAIN_FEATURES, "test": borrowers_sql.EXTRACT_TEST_FEATURES}
+    for cohort, statement in statements.items():
         given = run_sql(odd_book, statement).to_pandas().melt("listing_id", features, "feature")
         both = filled[filled.cohort == cohort].merge(given, "outer", validate="1:1")
         is_zero = both.value.isna() & both.feature.isin(ZERO_WHEN_MISSING)
@@ -50,14 +52,17 @@ def test_gaps_are_filled_and_known_values_kept(spark, odd_book, tmp_path):
             assert rows.prediction.between(known.known_value.min(), known.known_value.max()).all()
             error = ((known.prediction - known.known_value) ** 2).mean()
             assert known.known_value.nunique() == 1 or error < known.known_value.var(ddof=0)
-    assert {path.name for path in tmp_path.glob("loans/subset=*")} == {"subset=train", "subset=validation", "subset=test"}
+    written = {path.name.removeprefix("subset=") for path in tmp_path.glob("loans/subset=*")}
+    assert written == {"train", "validation", "test"}
 
 
 def test_a_feature_without_known_values_stays_null(spark, tmp_path):
     layout = "cohort string, subset string, listing_id bigint, most_100 int, rate double, indicators array<string>"
-    loans, features = small_table(spark, [("train", "train", 1, None, None, ["age_9"])], layout), ["most_100", "rate", "age_9"]
+    loans = small_table(spark, [("train", "train", 1, None, None, ["age_9"])], layout)
+    features = ["most_100", "rate", "age_9"]
     report = fill_report(fill_features(loans, features, str(tmp_path)), features)
-    assert report.select("origin", "prediction", "filled_value").collect() == [("zero", None, 0.0), ("model", None, None), ("given", None, 1.0)]
+    expected = [("zero", None, 0.0), ("model", None, None), ("given", None, 1.0)]
+    assert report.select("origin", "prediction", "filled_value").collect() == expected
 
 
 def test_two_different_models_beat_the_label_shares(spark, medium_book, tmp_path):
@@ -66,13 +71,15 @@ def test_two_different_models_beat_the_label_shares(spark, medium_book, tmp_path
     np.testing.assert_allclose([first.sum(axis=1), second.sum(axis=1)], 1)
     np.testing.assert_allclose(mean, (first + second) / 2)
     is_labelled = (loans.cohort == "train").values
-    assert not np.allclose(first, second) and loans.label[~is_labelled].isna().all() and not loans.held_out[~is_labelled].any()
+    assert not np.allclose(first, second)
+    assert loans.label[~is_labelled].isna().all() and not loans.held_out[~is_labelled].any()
 
     labels = loans.label[is_labelled].astype(int)
     shares = labels.value_counts(normalize=True)
     assert brute_force.auc(mean[is_labelled, 0], labels == 0) >= 0.6
     assert -np.log(mean[labels.index, labels]).mean() <= -0.95 * (shares * np.log(shares)).sum()
-    recorded = ModelStore(spark, str(tmp_path)).history.where("model_name = 'day_a' AND dataset = 'validation'").toPandas()
+    history = ModelStore(spark, str(tmp_path)).history
+    recorded = history.where("model_name = 'day_a' AND dataset = 'validation'").toPandas()
     held_out = labels[loans.held_out]
     assert -np.log(first[held_out.index, held_out]).mean() == pytest.approx(recorded.metric_value.min())
 
@@ -96,7 +103,8 @@ def test_a_stopped_run_resumes_and_forecasts_sensibly(spark, medium_book, tmp_pa
     days = run.forecast.distinct().toArrow().to_pandas()
     train, test = (brute_force.model_inputs(medium_book, cohort) for cohort in ("train", "test"))
     totals = test.merge(days.groupby("listing_id").repay_amt.sum().reset_index())
-    assert (totals.repay_amt <= totals.due_amt + 0.002).all() and not days.repay_amt[~days.days_early.between(0, 31)].any()
+    assert (totals.repay_amt <= totals.due_amt + 0.002).all()
+    assert not days.repay_amt[~days.days_early.between(0, 31)].any()
     assert days.groupby("days_early").repay_amt.sum().idxmax() == 0
     repaid_share = train.due_amt[train.label < 32].sum() / train.due_amt.sum()
     assert totals.repay_amt.sum() / totals.due_amt.sum() == pytest.approx(repaid_share, abs=0.1)
