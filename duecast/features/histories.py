@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from duecast.features.activity import action_counts
 from duecast.functions.arrays import array_total
-from duecast.functions.packed import compact_date, pack_counts, pack_dates, packed_date_range, unpack_counts
+from duecast.functions.packed import pack_counts, pack_dates, packed_date_range, unpack_counts
 
 
 def pack_histories(instalments: DataFrame, actions: DataFrame) -> DataFrame:
     """Per user: distinct ``due_dates`` and ``behavior_counts``. Neither text grows with repeated rows."""
-    days = instalments.select("user_id", compact_date("due_date").alias("day"))
-    dates = days.groupBy("user_id").agg(pack_dates(F.collect_set("day")).alias("due_dates"))
+    dates = instalments.groupBy("user_id").agg(pack_dates(F.collect_set("due_date")).alias("due_dates"))
     kind = F.col("behavior_type")
     entries = F.collect_list(F.when(kind.isNotNull(), F.struct(kind.alias("key"), "count")))
     packed = F.when(F.count(kind) > 0, pack_counts(entries))

@@ -28,14 +28,9 @@ def held_tags(taglist: ColumnOrName = "taglist") -> Column:
     return F.array_distinct(tag_pieces(taglist))
 
 
-def compact_date(date: ColumnOrName) -> Column:
-    """yyyyMMdd, which sorts as the dates do. Arithmetic is several times faster here than a date formatter."""
-    return F.lpad((F.year(date) * 10_000 + F.month(date) * 100 + F.dayofmonth(date)).cast("string"), 8, "0")
-
-
-def pack_dates(compact_dates: ColumnOrName) -> Column:
+def pack_dates(dates: ColumnOrName) -> Column:
     """``20230105:20230205``, ascending."""
-    return F.array_join(F.sort_array(compact_dates), ":")
+    return F.replace(F.array_join(F.sort_array(dates).cast("array<string>"), ":"), F.lit("-"))
 
 
 def packed_date_range(text: ColumnOrName) -> tuple[Column, Column]:

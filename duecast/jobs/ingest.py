@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from duecast.functions.parsing import strict_amount, strict_date
+from duecast.operators.joins import Lookup
 from duecast.operators.quality import column_census
 from duecast.session import concurrently
 from duecast.sources.book import LoanBook
@@ -78,7 +79,8 @@ def merge_delivery(log: VersionedTable, lines: DataFrame, delivery: int) -> Data
     accepted, _ = sort_delivery(lines, f"{log.folder}/deliveries/{delivery}")
     line = F.max_by(F.struct("line_id", *LOG_SCHEMA.names), "line_id").alias("line")
     latest = accepted.groupBy(INSTALMENT).agg(line).select("line.*")
-    logged = log.read(delivery - 1).groupBy(INSTALMENT).agg(F.struct(F.max("line_id").alias("line_id")).alias("logged"))
+    touched = Lookup.of(latest.select(INSTALMENT)).attach_to(log.read(delivery - 1), INSTALMENT, "left_semi")
+    logged = touched.groupBy(INSTALMENT).agg(F.struct(F.max("line_id").alias("line_id")).alias("logged"))
     changes = (
         latest.join(logged, INSTALMENT, "left")
         .where(F.col("line_id") >= F.coalesce("logged.line_id", "line_id"))

@@ -24,9 +24,9 @@ def slice_by_range(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def slice_by_hash(frame: DataFrame, hashed: Column) -> DataFrame:
-    """Add ``SLICE`` for rows that are to be put in a random order, which needs no boundaries."""
-    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return frame.withColumn(SLICE, F.pmod(hashed, F.lit(SLICES_PER_PARTITION * partitions)))
+    """Add ``SLICE`` for rows that are ordered by a 64-bit hash: its leading bits, which need no boundaries."""
+    slices = SLICES_PER_PARTITION * int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return frame.withColumn(SLICE, F.shiftright(hashed, 64 - slices.bit_length()))
 
 
 def slice_if_large(table: Lookup, columns: Sequence[str]) -> DataFrame:

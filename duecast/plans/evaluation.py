@@ -29,9 +29,16 @@ def is_later_deal() -> Column:
     return F.col("auditing_date") >= F.lit(LATER_DEALS_FROM)
 
 
-def score_forecast_by_loan(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Each labelled loan's squared daily error under the ensemble's forecast."""
-    return score_loans(*_labelled_loans(spark, folder, *ENSEMBLE), output or new_folder(spark, "score"))
+def score_forecast_by_loan(
+    spark: SparkSession, folder: str, output: str | None = None, loans: DataFrame | None = None
+) -> DataFrame:
+    """Each labelled loan's squared daily error under the ensemble's forecast.
+
+    ``loans`` may name other loans with outcomes than the training loans, such as a validation set.
+    """
+    book = LoanBook(spark, folder)
+    loans, models = ready_to_score(book, book.train_loans if loans is None else loans, *ENSEMBLE)
+    return score_loans(loans, models, output or new_folder(spark, "score"))
 
 
 def score_forecast_overall(spark: SparkSession, folder: str) -> DataFrame:

@@ -85,7 +85,7 @@ def fit_dropout_classifier(spark: SparkSession, folder: str, output: str | None
 def fit_forest_classifier(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The overdue chance by each tree of a random forest, and their mean."""
     loans, settings = _loans(spark, folder), replace(COMPACT, row_share=0.4, feature_share=0.4, l2=0.0)
-    with TrainingSet(loans, MODEL_INPUTS, "overdue", part=hold_out("held_out"), outputs=settings.iterations) as data:
+    with TrainingSet(loans, MODEL_INPUTS, "overdue", part=hold_out("held_out")) as data:
         [forest] = fit_forests(data, [OVERDUE], settings)
     ModelStore(spark, output or new_folder(spark, "model")).save([forest])
     # Rounding may put a pure leaf's share a hair outside 0 to 1.

@@ -23,14 +23,18 @@ class LoanBook:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self._opened: dict[str, DataFrame] = {}
 
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
 
     def table(self, name: str) -> DataFrame:
-        if name == "train_loans":
-            return self.train_loans
-        return self.spark.read.schema(TABLES[name]).parquet(self.path(name))
+        """A table with its declared schema. Its files are listed only once."""
+        if name not in self._opened:
+            is_parsed = name == "train_loans"
+            stored = (self.spark.read if is_parsed else self.spark.read.schema(TABLES[name])).parquet(self.path(name))
+            self._opened[name] = _with_parsed_outcomes(stored) if is_parsed else stored
+        return self._opened[name]
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of the files that arrive in it."""
@@ -50,15 +54,6 @@ class LoanBook:
 
         concurrently(self.spark, check_table, tables)
 
-    @cached_property
-    def train_loans(self) -> DataFrame:
-        """Loans with a known outcome. An unreadable date or amount is null, which means not repaid."""
-        stored = self.spark.read.parquet(self.path("train_loans"))
-        if _has_raw_outcomes(stored.schema):
-            parsed = {"repay_date": strict_date("repay_date"), "repay_amt": strict_amount("repay_amt")}
-            stored = stored.withColumns(parsed)
-        return stored.select(TABLES["train_loans"].names)
-
     @cached_property
     def labelled_loans(self) -> DataFrame:
         """Training loans with their repayment class as ``label``."""
@@ -79,6 +74,11 @@ class LoanBook:
         users = self.loans(*cohorts).groupBy("user_id").agg(*flags)
         return users.select("user_id", memberships.alias("cohort")).dropna()
 
+    @property
+    def train_loans(self) -> DataFrame:
+        """Loans with a known outcome. An unreadable date or amount is null, which means not repaid."""
+        return self.table("train_loans")
+
     @property
     def test_loans(self) -> DataFrame:
         return self.table("test_loans")
@@ -114,3 +114,9 @@ class LoanBook:
 
 def _has_raw_outcomes(schema: StructType) -> bool:
     return "repay_date" in schema.names and schema["repay_date"].dataType == TEXT
+
+
+def _with_parsed_outcomes(loans: DataFrame) -> DataFrame:
+    if _has_raw_outcomes(loans.schema):
+        loans = loans.withColumns({"repay_date": strict_date("repay_date"), "repay_amt": strict_amount("repay_amt")})
+    return loans.select(TABLES["train_loans"].names)

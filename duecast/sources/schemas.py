@@ -1,4 +1,4 @@
-"""Declared schemas of the loan book. Nothing in the library infers a schema."""
+"""Declared schemas of the loan book."""
 
 from __future__ import annotations
 

@@ -44,7 +44,10 @@ def live_forecast(
     table = VersionedTable(spark, f"{folder}/table", schema_of(listing_id=ID, repay_date=DATE, repay_amt=NUMBER))
 
     def apply(batch: DataFrame, number: int) -> None:
-        inputs = attach_inputs(batch, listings, users)
+        # Narrowed first, the tables at rest are scanned for a small batch but not shuffled.
+        borrowers = batch.select("user_id").distinct()
+        their_users = [rows.join(borrowers, "user_id", "left_semi") for rows in users]
+        inputs = attach_inputs(batch, listings.join(batch, "listing_id", "left_semi"), their_users)
         forecast = daily_forecast(inputs.withColumn("probs", predictions(inputs, *models)))
         table.commit(number, forecast.withColumn("repay_amt", payable(F.col("repay_amt"))))
 

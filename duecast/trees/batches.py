@@ -11,12 +11,19 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, DataType, StructField, StructType
+from pyspark.sql.types import BinaryType, StructType
+
+from duecast.sources.schemas import INT, TEXT, schema_of
 
 # No task, nor the application itself, adds up more partial sums than this per key.
 FAN_IN = 16
 
-_PARTIAL_SUMS = "key string, lane int, sums binary"
+# A block is one Spark row that holds many rows in Arrow form. Spark then caches it and hands it to a task
+# as a single value, which makes a pass over narrow rows several times cheaper.
+BLOCKS = schema_of(block=BinaryType())
+BLOCK_ROWS = 30_000
+
+_PARTIAL_SUMS = schema_of(key=TEXT, lane=INT, sums=BinaryType())
 
 
 def to_numpy(column: pa.Array) -> np.ndarray:
@@ -69,11 +76,17 @@ class Batch:
         return self._decode(name, lambda column: unpack(column, dtype))
 
     def where(self, mask: np.ndarray) -> Batch:
+        if mask.all():
+            return self
         return Batch(self._arrow, np.flatnonzero(mask) if self._rows is None else self._rows[mask])
 
+    def to_table(self, **added: pa.Array | np.ndarray) -> pa.Table:
+        """The rows, with columns added or replaced."""
+        own = self._arrow if self._rows is None else self._arrow.take(self._rows)
+        return pa.table(dict(zip(own.schema.names, own.columns)) | added)
+
     def joined_with(self, table: pa.Table, keys: Sequence[str]) -> Batch:
-        own = pa.table(self._arrow if self._rows is None else self._arrow.take(self._rows))
-        return Batch(own.join(table, list(keys), use_threads=False).combine_chunks().to_batches()[0])
+        return Batch(self.to_table().join(table, list(keys), use_threads=False).combine_chunks().to_batches()[0])
 
     def _decode(self, name: str, decode: Callable[[pa.Array], np.ndarray]) -> np.ndarray:
         if name not in self._decoded:
@@ -95,7 +108,7 @@ def sum_arrays(frame: DataFrame, partitions: int, summands: Summands) -> dict[st
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _settle_worker()
-        sums = _add_up(pair for batch in batches if batch.num_rows for pair in summands(Batch(batch)))
+        sums = _add_up(pair for batch in _opened(batches) for pair in summands(batch))
         yield from _as_table(sums, TaskContext.get().partitionId()).to_batches()
 
     def merge(partials: pa.Table) -> pa.Table:
@@ -109,22 +122,38 @@ def sum_arrays(frame: DataFrame, partitions: int, summands: Summands) -> dict[st
     return _add_up(_entries(partials.toArrow()))
 
 
-def with_computed(
-    frame: DataFrame, keep: Iterable[str], computed: Mapping[str, Callable[[Batch], np.ndarray]], data_type: DataType
-) -> DataFrame:
-    """The ``keep`` columns plus columns that are computed per batch: vectors, or packed matrices if binary."""
-    keep, types = list(keep), frame.schema
-    encode = pack if isinstance(data_type, BinaryType) else pa.array
+def map_batches(frame: DataFrame, function: Callable[[Batch], pa.Table], schema: StructType) -> DataFrame:
+    """The rows that ``function`` makes of each batch of ``frame``, which may hold rows or blocks."""
+    names = schema.names
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _opened(batches):
+            yield from function(batch).select(names).to_batches()
+
+    return frame.mapInArrow(apply, schema)
+
+
+def to_blocks(frame: DataFrame, matrices: Mapping[str, Callable[[Batch], np.ndarray]] | None = None) -> DataFrame:
+    """Rows or blocks as blocks, with ``matrices`` computed and packed as further columns."""
 
-    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for arrow in batches:
-            if arrow.num_rows:
-                batch = Batch(arrow)
-                added = [encode(compute(batch)) for compute in computed.values()]
-                yield pa.RecordBatch.from_arrays([*arrow.select(keep).columns, *added], [*keep, *computed])
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tables = []
+        for batch in _opened(batches):
+            tables.append(batch.to_table(**{name: pack(compute(batch)) for name, compute in (matrices or {}).items()}))
+            if sum(map(len, tables)) >= BLOCK_ROWS:
+                yield _block(tables)
+                tables = []
+        if tables:
+            yield _block(tables)
 
-    fields = [StructField(name, data_type if name in computed else types[name].dataType) for name in (*keep, *computed)]
-    return frame.mapInArrow(extend, StructType(fields))
+    return frame.mapInArrow(gather, BLOCKS)
+
+
+def sum_by(table: pa.Table, keys: Sequence[str]) -> pa.Table:
+    """Shrink a task's output before a shuffle: per key, the number of ``rows`` and the other columns' sums."""
+    values = [name for name in table.column_names if name not in keys]
+    aggregates = [(keys[0], "count"), *[(name, "sum") for name in values]]
+    return table.group_by(list(keys), use_threads=False).aggregate(aggregates).rename_columns([*keys, "rows", *values])
 
 
 def row_draws(row_ids: np.ndarray, stream: int) -> np.ndarray:
@@ -136,6 +165,21 @@ def row_draws(row_ids: np.ndarray, stream: int) -> np.ndarray:
     return ((mixed ^ (mixed >> 31)) >> 11) / float(1 << 53)
 
 
+def _block(tables: Sequence[pa.Table]) -> pa.RecordBatch:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, tables[0].schema) as writer:
+        writer.write_table(pa.concat_tables(tables).combine_chunks())
+    return pa.record_batch({"block": [sink.getvalue().to_pybytes()]})
+
+
+def _opened(batches: Iterable[pa.RecordBatch]) -> Iterator[Batch]:
+    for arrow in batches:
+        if arrow.schema.names == BLOCKS.names:
+            yield from (Batch(rows) for block in arrow.column(0) for rows in pa.ipc.open_stream(block.as_buffer()))
+        elif arrow.num_rows:
+            yield Batch(arrow)
+
+
 def _settle_worker() -> None:
     """Hide the loaded libraries from the garbage collection that follows each task and would outlast a short one."""
     if not gc.get_freeze_count():

@@ -5,11 +5,11 @@ from __future__ import annotations
 import logging
 import zlib
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duecast.trees.dataset import HELD_OUT, Pass, TrainingSet
@@ -25,8 +25,6 @@ TRAINING, VALIDATION = "training", "validation"
 
 # Every pass replays the trees since the last checkpoint. Once they are this many, a new one is cheaper.
 CHECKPOINT_ITERATIONS, CHECKPOINT_TREES = 8, 32
-# The share of rows that count as having large gradients is right to one part in this many.
-CUTOFF_ACCURACY = 2_000
 
 
 @dataclass(frozen=True)
@@ -108,8 +106,9 @@ def _check(data: TrainingSet, learners: Sequence[Learner]) -> None:
         raise ValueError("learners need different names")
     for learner in learners:
         settings, old = learner.settings, learner.continues
-        if isinstance(learner.objective, PairwiseRanking) and (len(learners) > 1 or "group" not in data.columns):
-            raise ValueError("a ranking model is fitted on its own, on a training set with groups")
+        can_rank = len(learners) == 1 and "group" in data.columns and not settings.top_gradient_share
+        if isinstance(learner.objective, PairwiseRanking) and not can_rank:
+            raise ValueError("a ranking model is fitted alone, on rows with groups, and without gradient sampling")
         if unknown := {*settings.directions, *settings.gain_factors} - set(data.bins.names):
             raise ValueError(f"settings name features that the training set lacks: {sorted(unknown)}")
         if old and (old.feature_names != data.bins.names or "start" not in data.columns):
@@ -130,7 +129,9 @@ def _iterate(data: TrainingSet, boosters: Sequence[_Booster]) -> list[Measuremen
 def _passes(data: TrainingSet, steps: Sequence[Step]) -> Pass:
     """How an iteration reads the rows. For ranking they come with the sums over their groups' other grades."""
     if steps and isinstance(objective := steps[0].model.objective, PairwiseRanking):
-        return data.joined_with(objective.rivals(_scored(data, steps[0].model)), ["group", "label"])
+        grade = ["group", "label"]
+        sums = data.partial_sums(grade, ["rising", "falling"], steps[0].model.ranking_terms)
+        return data.joined_with(objective.rivals(sums), grade)
     return data.sum
 
 
@@ -140,12 +141,9 @@ def _share_curves(boosters: Sequence[_Booster]) -> None:
             booster.deciding_curve = np.mean(curves, axis=0).tolist()
 
 
-def _scored(data: TrainingSet, model: ModelSoFar, part: int | None = None) -> DataFrame:
-    return data.with_values(score=model.first_score).where(_is_in(model, part))
-
-
-def _is_in(model: ModelSoFar, part: int | None) -> Column:
-    return ~F.col("part").isin(list(model.held_out)) if part is None else F.col("part") == part
+def _scored(data: TrainingSet, model: ModelSoFar, part: int | None) -> DataFrame:
+    rows = data.with_value("score", model.first_score)()
+    return rows.where(~F.col("part").isin(list(model.held_out)) if part is None else F.col("part") == part)
 
 
 def _chained(functions: Sequence[Callable]) -> Callable:
@@ -216,9 +214,7 @@ class _Booster:
         self.dropped = np.flatnonzero(self.random.random(done) < settings.dropout).tolist()
         self.step = Step(self.so_far(without=self.dropped), settings.row_share, stream)
         if settings.top_gradient_share:
-            sizes = self.data.with_values(size=self.step.gradient_sizes).where(_is_in(self.step.model, None))
-            cutoff = F.percentile_approx("size", 1 - settings.top_gradient_share, CUTOFF_ACCURACY)
-            self.step = replace(self.step, gradient_cutoff=sizes.agg(cutoff).first()[0])
+            self.step = self.step.keeping_top(settings.top_gradient_share, self.data.sum(self.step.level_counts))
         self.growers = {name: TreeGrower(self.data.bins, settings, self.random) for name in self.step.tree_names}
         return self.step
 
@@ -230,7 +226,7 @@ class _Booster:
         self.weights.append(self.learner.settings.at(len(self.grown) + 1).learning_rate / sharers)
         self.grown.append([grower.nodes() for grower in self.growers.values()])
         self.growers = {}
-        self.last_weights = self.data.deferred(sample_weight=self.step.sample_weights)
+        self.last_weights = self.data.with_value("sample_weight", self.step.sample_weights)
 
     def gauge(self) -> Gauge:
         datasets = ({TRAINING: None} if self.learner.measure_training else {}) | dict(self.learner.validation)

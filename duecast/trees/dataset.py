@@ -7,25 +7,26 @@ from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 import numpy as np
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DoubleType
+from pyspark.sql.types import ArrayType, BinaryType, StructType
 
 from duecast.features.vectors import feature_vector
 from duecast.functions import ColumnOrName, as_column
 from duecast.functions.aggregates import row_count
 from duecast.operators.joins import salted_join
 from duecast.sources.folders import pin
-from duecast.trees.batches import Batch, Summands, sum_arrays, with_computed
-from duecast.trees.binning import MAX_BINS, learn_bins
+from duecast.sources.schemas import ID, NUMBER, schema_of
+from duecast.trees.batches import Batch, Summands, map_batches, pack, sum_arrays, sum_by, to_blocks
+from duecast.trees.binning import MAX_BINS, Bins, learn_bins
 
 # Rows of this part are always fitted on. Every other part can be some model's validation set.
 FITTED = -1
 HELD_OUT = 0
 
-CELLS_PER_SMALL_TASK = 100_000
-CELLS_PER_LARGE_TASK = 200_000_000
+CELLS_WORTH_A_TASK = 100_000
+BYTES_PER_PARTITION = 256 << 20
 MAX_SHIPPED_ROWS = 50_000
 
 Pass = Callable[[Summands], dict[str, np.ndarray]]
@@ -51,7 +52,7 @@ class TrainingSet:
         part: ``FITTED``, or the number of the row's validation set or fold.
         group: What rows are ranked within.
         start: An array of raw scores that boosting continues from.
-        outputs: How many trees will grow at once, which helps to choose the number of partitions.
+        outputs: How many scores or labels a row will have, which helps to choose the number of partitions.
         keep_values: Whether rows keep their exact ``features`` beside the bins.
     """
 
@@ -85,26 +86,22 @@ class TrainingSet:
         bins = learn_bins(learned_from, features, columns["row_id"], fitted or rows, max_bins)
 
         vectors = frame.select(*known, feature_vector(frame, features).alias("features"))
-        kept = [*columns, "features"] if keep_values else columns
-        binned = with_computed(vectors, kept, {"bins": lambda batch: bins.assign(batch["features"])}, BinaryType())
-        cores = frame.sparkSession.sparkContext.defaultParallelism
+        kept = [field for field in vectors.schema if keep_values or field.name != "features"]
+        self.schema = StructType([*kept, *schema_of(bins=BinaryType())])
+        binned = map_batches(vectors, partial(_with_bins, bins), self.schema)
         self.bins, self.columns = bins, list(columns)
-        self.partitions = max(
-            min(math.ceil(rows * len(features) * outputs / CELLS_PER_SMALL_TASK), cores),
-            math.ceil(rows * (len(features) + 8 * outputs) / CELLS_PER_LARGE_TASK),
-            2,
-        )
-        self.rows = _keep(binned.repartition(self.partitions, "row_id").sortWithinPartitions("row_id"))
+        self.partitions = _partitions_for(frame.sparkSession, rows, len(features), outputs)
+        self.blocks = cached(to_blocks(binned.repartition(self.partitions, "row_id").sortWithinPartitions("row_id")))
 
     def __enter__(self) -> TrainingSet:
         return self
 
     def __exit__(self, *_) -> None:
-        self.rows.unpersist()
+        self.blocks.unpersist()
 
     def sum(self, summands: Summands) -> dict[str, np.ndarray]:
         """One pass over the rows."""
-        return sum_arrays(self.rows, self.partitions, summands)
+        return sum_arrays(self.blocks, self.partitions, summands)
 
     def joined_with(self, lookup: DataFrame, keys: Sequence[str]) -> Pass:
         """``sum`` for rows that have the columns of ``lookup`` too.
@@ -113,25 +110,43 @@ class TrainingSet:
         """
         table = lookup.limit(MAX_SHIPPED_ROWS + 1).toArrow()
         if table.num_rows > MAX_SHIPPED_ROWS:
-            joined = pin(salted_join(self.rows, lookup, keys).coalesce(self.partitions))
-            return partial(sum_arrays, joined, self.partitions)
+            joined = salted_join(map_batches(self.blocks, Batch.to_table, self.schema), lookup, keys)
+            return partial(sum_arrays, pin(joined.coalesce(self.partitions)), self.partitions)
         return lambda summands: self.sum(lambda batch: summands(batch.joined_with(table, keys)))
 
-    def with_values(self, **computed: Callable[[Batch], np.ndarray]) -> DataFrame:
-        """The rows' ids, labels, parts and groups, with doubles that are computed per batch."""
-        return self.deferred(**computed)()
+    def with_value(self, name: str, compute: Callable[[Batch], np.ndarray]) -> Callable[[], DataFrame]:
+        """Gives, when called, the ids, labels, parts and groups of the rows as they are now, with a computed double."""
+        kept = [field for field in self.schema if field.name in ("row_id", "label", "part", "group")]
+        schema = StructType([*kept, *schema_of(**{name: NUMBER})])
+        return partial(map_batches, self.blocks, lambda batch: batch.to_table(**{name: compute(batch)}), schema)
 
-    def deferred(self, **computed: Callable[[Batch], np.ndarray]) -> Callable[[], DataFrame]:
-        """``with_values`` for later, on the rows as they are stored now."""
-        keep = [name for name in self.columns if name in ("row_id", "label", "part", "group")]
-        return partial(with_computed, self.rows, keep, computed, DoubleType())
+    def partial_sums(self, keys: Sequence[str], values: Sequence[str], terms: Callable[[Batch], pa.Table]) -> DataFrame:
+        """Per batch and key: the number of ``rows`` that ``terms`` returns, and the sums of their ``values``."""
+        sums = schema_of(rows=ID, **dict.fromkeys(values, NUMBER))
+        schema = StructType([*[self.schema[key] for key in keys], *sums])
+        return map_batches(self.blocks, lambda batch: sum_by(terms(batch).select([*keys, *values]), keys), schema)
 
     def store(self, matrices: Mapping[str, Callable[[Batch], np.ndarray]]) -> None:
-        """Add or replace packed columns and checkpoint, so that a lost executor only has to read them again."""
-        previous = self.rows
-        keep = [name for name in previous.columns if name not in matrices]
-        self.rows = _keep(with_computed(previous, keep, matrices, BinaryType()))
+        """Add or replace packed columns."""
+        previous, self.blocks = self.blocks, cached(to_blocks(self.blocks, matrices))
         previous.unpersist()
+        added = [name for name in matrices if name not in self.schema.names]
+        self.schema = StructType([*self.schema, *schema_of(**dict.fromkeys(added, BinaryType()))])
+
+
+def cached(blocks: DataFrame) -> DataFrame:
+    """Checkpoint and cache, so that a lost executor's blocks only have to be read again."""
+    return pin(blocks).persist()
+
+
+def _partitions_for(spark: SparkSession, rows: int, features: int, outputs: int) -> int:
+    """One per core that there is work for, since each sends its own histograms; more only to keep them cacheable."""
+    busy_cores = min(math.ceil(rows * features * outputs / CELLS_WORTH_A_TASK), spark.sparkContext.defaultParallelism)
+    return max(busy_cores, math.ceil(rows * (features + 8 * outputs + 32) / BYTES_PER_PARTITION), 2)
+
+
+def _with_bins(bins: Bins, batch: Batch) -> pa.Table:
+    return batch.to_table(bins=pack(bins.assign(batch["features"])))
 
 
 def _count_rows(rows: DataFrame) -> tuple[int, int]:
@@ -141,7 +156,3 @@ def _count_rows(rows: DataFrame) -> tuple[int, int]:
     if incomplete := [name for name, count in zip(required, known) if count < total]:
         raise ValueError(f"some rows lack a {' or '.join(incomplete)}")
     return total, fitted
-
-
-def _keep(rows: DataFrame) -> DataFrame:
-    return pin(rows).persist(StorageLevel.MEMORY_AND_DISK_DESER)

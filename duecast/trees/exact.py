@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -17,7 +17,7 @@ from duecast.functions.aggregates import row_count
 from duecast.functions.arrays import text_array
 from duecast.operators.running import SLICE, running_totals, slice_by_range
 from duecast.sources.schemas import ID, NUMBER, schema_of
-from duecast.trees.batches import Batch
+from duecast.trees.batches import Batch, map_batches, sum_by
 from duecast.trees.binning import MAX_BINS
 from duecast.trees.dataset import TrainingSet, bins_of
 
@@ -88,10 +88,10 @@ def fit_stumps(
     shuffled and searched value by value.
     """
     features, stumps = sorted(features), []
+    total, mean, variance = frame.agg(row_count(), F.avg(label), F.var_pop(label)).first()
+    if not total:
+        return stumps
     with TrainingSet(frame, features, label, keep_values=True) as data:
-        total, mean, variance = data.rows.agg(row_count(), F.avg("label"), F.var_pop("label")).first()
-        if not total:
-            return stumps
         for iteration in range(1, iterations + 1):
             cut = _StumpSearch(features, mean, tuple(stumps), total, min_rows).best_cut(data)
             if cut is None:
@@ -137,21 +137,18 @@ class _StumpSearch:
     ) -> DataFrame:
         """Each batch's rows and residuals per value of the open bins, with the totals of the bins below."""
 
-        def sum_by_value(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in filter(len, map(Batch, batches)):
-                positions, at = np.nonzero(np.take_along_axis(is_open, bins_of(batch), axis=1))
-                cells = positions, bins_of(batch)[positions, at]
-                keys = {
-                    "position": positions,
-                    "rows_before": rows_before[cells],
-                    "sum_before": sum_before[cells],
-                    "value": batch["features"][positions, at],
-                }
-                values = pa.table({**keys, "residual": self.residuals(batch)[at]})
-                grouped = values.group_by(list(keys), use_threads=False)
-                yield from grouped.aggregate([("residual", "count"), ("residual", "sum")]).to_batches()
-
-        return data.rows.mapInArrow(sum_by_value, _VALUE_SUMS)
+        def sum_by_value(batch: Batch) -> pa.Table:
+            positions, at = np.nonzero([row.take(bins) for row, bins in zip(is_open, bins_of(batch))])
+            cells = positions, bins_of(batch)[positions, at]
+            keys = {
+                "position": positions,
+                "rows_before": rows_before[cells],
+                "sum_before": sum_before[cells],
+                "value": batch["features"][positions, at],
+            }
+            return sum_by(pa.table({**keys, "sum": self.residuals(batch)[at]}), list(keys))
+
+        return map_batches(data.blocks, sum_by_value, _VALUE_SUMS)
 
     def leading_cuts(self, values: DataFrame) -> DataFrame:
         """The cuts of each bin that could win. A tied cut after an equal or better one cannot, so they are few."""
@@ -175,7 +172,7 @@ class _StumpSearch:
         residuals = batch["label"] - self.mean
         for stump in self.earlier:
             goes_left = batch["features"][self.features.index(stump.feature)] <= stump.threshold
-            residuals -= np.where(goes_left, stump.left_value, stump.right_value)
+            residuals -= np.take([stump.right_value, stump.left_value], goes_left)
         return residuals
 
     def histogram(self, batch: Batch):

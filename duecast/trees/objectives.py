@@ -146,13 +146,13 @@ class PairwiseRanking(Objective):
 
     name = "ranking"
 
-    def rivals(self, scored: DataFrame) -> DataFrame:
-        """Per (group, label) of rows with a ``score``: the two sums, as ``below`` and ``above``."""
-        grades = scored.groupBy("group", "label").agg(
-            F.sum(F.exp("score")).alias("rising"),
-            F.sum(F.exp(-F.col("score"))).alias("falling"),
-            F.count("score").alias("rows"),
-        )
+    def rivals(self, partial_sums: DataFrame) -> DataFrame:
+        """The two sums per (group, label), as ``below`` and ``above``.
+
+        They are made from partial counts of ``rows`` and sums of exp(score), ``rising``, and exp(-score), ``falling``.
+        """
+        totals = [F.sum(name).alias(name) for name in ("rows", "rising", "falling")]
+        grades = partial_sums.groupBy("group", "label").agg(*totals)
         ascending = Window.partitionBy("group").orderBy("label")
         first, last = Window.unboundedPreceding, Window.unboundedFollowing
         size = F.sum("rows").over(ascending.rowsBetween(first, last))

@@ -2,26 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
 
 from duecast.features.vectors import feature_vector
 from duecast.functions import ColumnOrName, as_column
-from duecast.sources.folders import pin
-from duecast.sources.schemas import small_table
-from duecast.trees.batches import Batch, Summands, sum_arrays, with_computed
+from duecast.sources.schemas import ID, INT, NUMBER, TEXT, schema_of, small_table
+from duecast.trees.batches import Batch, Summands, map_batches, sum_arrays, to_blocks
+from duecast.trees.dataset import cached
 from duecast.trees.model import Model, Tree, reach_leaves
 from duecast.trees.objectives import Objective, objective_named
 
 # Refitted trees are replayed in every pass until there are this many; then scores are checkpointed.
 CHECKPOINT_TREES = 128
 
+_CELLS = schema_of(class_id=INT, feature=TEXT, bin=INT, rows=ID, gradient_sum=NUMBER, hessian_sum=NUMBER)
+_LEAF_CHANGES = schema_of(iteration=INT, class_id=INT, leaf_index=INT, rows=ID, old_value=NUMBER, new_value=NUMBER)
+
 
 def gradient_cells(frame: DataFrame, model: Model, label: ColumnOrName) -> DataFrame:
     """A classifier's log-loss gradients and hessians, summed per class, feature and bin.
@@ -33,31 +35,29 @@ def gradient_cells(frame: DataFrame, model: Model, label: ColumnOrName) -> DataF
     nodes = np.concatenate([tree.nodes for tree in model.used_trees])
     cuts = [np.unique(nodes["threshold"][nodes["feature"] == feature]) for feature in range(len(names))]
 
-    def partial_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, map(Batch, batches)):
-            chances = objective.predictions(model.raw_scores(batch["features"]))
-            gradients, hessians = chances - objective.targets(batch["label"]), chances * (1 - chances)
-            for name, edges, values in zip(names, cuts, batch["features"]):
-                numbers = np.where(np.isnan(values), -1, np.searchsorted(edges, values)).astype(np.int32)
-                bins, cell, sizes = np.unique(numbers, return_inverse=True, return_counts=True)
-                yield pa.record_batch(
-                    {
-                        "class_id": np.repeat(np.arange(len(chances), dtype=np.int32), len(bins)),
-                        "feature": pa.repeat(name, len(chances) * len(bins)),
-                        "bin": np.tile(bins, len(chances)),
-                        "rows": np.tile(sizes, len(chances)),
-                        "gradient_sum": np.concatenate([np.bincount(cell, each) for each in gradients]),
-                        "hessian_sum": np.concatenate([np.bincount(cell, each) for each in hessians]),
-                    }
-                )
-
-    layout = "class_id int, feature string, bin int, rows bigint, gradient_sum double, hessian_sum double"
-    return (
-        _labelled_vectors(frame, model, label)
-        .mapInArrow(partial_cells, layout)
-        .groupBy("class_id", "feature", "bin")
-        .agg(*[F.sum(name).alias(name) for name in ("rows", "gradient_sum", "hessian_sum")])
-    )
+    def cells_of(name: str, bins: np.ndarray, gradients: np.ndarray, hessians: np.ndarray) -> pa.Table:
+        sizes, classes = np.bincount(bins), len(gradients)
+        used = np.flatnonzero(sizes)
+        return pa.table(
+            {
+                "class_id": np.repeat(np.arange(classes, dtype=np.int32), len(used)),
+                "feature": pa.repeat(name, classes * len(used)),
+                "bin": np.tile(used.astype(np.int32) - 1, classes),
+                "rows": np.tile(sizes[used], classes),
+                "gradient_sum": np.concatenate([np.bincount(bins, each)[used] for each in gradients]),
+                "hessian_sum": np.concatenate([np.bincount(bins, each)[used] for each in hessians]),
+            }
+        )
+
+    def partial_cells(batch: Batch) -> pa.Table:
+        chances = objective.predictions(model.raw_scores(batch["features"]))
+        derivatives = chances - objective.targets(batch["label"]), chances * (1 - chances)
+        bins = [np.where(np.isnan(x), 0, np.searchsorted(edges, x) + 1) for edges, x in zip(cuts, batch["features"])]
+        return pa.concat_tables(cells_of(*feature, *derivatives) for feature in zip(names, bins))
+
+    cells = map_batches(_labelled_vectors(frame, model, label), partial_cells, _CELLS)
+    sums = [F.sum(name).alias(name) for name in ("rows", "gradient_sum", "hessian_sum")]
+    return cells.groupBy("class_id", "feature", "bin").agg(*sums)
 
 
 def refit(frame: DataFrame, model: Model, label: ColumnOrName, decay: float = 0.9) -> tuple[Model, DataFrame]:
@@ -67,28 +67,24 @@ def refit(frame: DataFrame, model: Model, label: ColumnOrName, decay: float = 0.
     and a report with one row per leaf.
     """
     objective = objective_named(model.objective, model.num_class)
-    rows = pin(_labelled_vectors(frame, model, label))
-    partitions = rows.rdd.getNumPartitions()
+    blocks = cached(to_blocks(_labelled_vectors(frame, model, label)))
+    partitions = blocks.rdd.getNumPartitions()
     refitted: list[Tree] = []
     stored, report = 0, []
     try:
         for trees in model.iterations():
             if len(refitted) - stored >= CHECKPOINT_TREES:
-                scores = {"scores": _scores_after(refitted[stored:], objective)}
-                previous, rows = rows, pin(with_computed(rows, ["features", "label"], scores, BinaryType()))
+                scores = _scores_after(refitted[stored:], objective)
+                previous, blocks, stored = blocks, cached(to_blocks(blocks, {"scores": scores})), len(refitted)
                 previous.unpersist()
-                stored = len(refitted)
-            if not rows.is_cached:
-                rows.persist()
-            sums = sum_arrays(rows, partitions, _leaf_sums(trees, refitted[stored:], objective))
+            sums = sum_arrays(blocks, partitions, _leaf_sums(trees, refitted[stored:], objective))
             for tree in trees:
                 new, counts = _blend(tree, sums.get(str(tree.class_id)), decay)
                 refitted.append(new)
                 report += _leaf_changes(tree, new, counts)
     finally:
-        rows.unpersist()
-    layout = "iteration int, class_id int, leaf_index int, rows bigint, old_value double, new_value double"
-    return replace(model, trees=tuple(refitted)), small_table(frame.sparkSession, report, layout)
+        blocks.unpersist()
+    return replace(model, trees=tuple(refitted)), small_table(frame.sparkSession, report, _LEAF_CHANGES)
 
 
 def _blend(tree: Tree, sums: np.ndarray | None, decay: float) -> tuple[Tree, np.ndarray]:
@@ -110,7 +106,7 @@ def _labelled_vectors(frame: DataFrame, model: Model, label: ColumnOrName) -> Da
     return frame.select(features.alias("features"), as_column(label).cast("double").alias("label"))
 
 
-def _scores_after(trees: Sequence[Tree], objective: Objective):
+def _scores_after(trees: Sequence[Tree], objective: Objective) -> Callable[[Batch], np.ndarray]:
     def scores(batch: Batch) -> np.ndarray:
         is_stored = "scores" in batch
         total = batch.unpacked("scores", np.float64).copy() if is_stored else np.zeros((objective.outputs, len(batch)))

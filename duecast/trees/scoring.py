@@ -33,12 +33,26 @@ def predictions(frame: DataFrame, *models: Model) -> Column:
     """An array with each class's probability, or a regression's one prediction; several models are averaged."""
     if len({model.num_class for model in models}) != 1:
         raise ValueError("averaged models must have the same number of classes")
-    return _combined(frame, models, lambda each: sum(each) / len(each))
+    return combined(frame, models, lambda each: sum(each) / len(each))
 
 
 def side_by_side(frame: DataFrame, models: Sequence[Model]) -> Column:
     """One array with the ``predictions`` of all models, one after the other."""
-    return _combined(frame, models, np.concatenate)
+    return combined(frame, models, np.concatenate)
+
+
+def combined(frame: DataFrame, models: Sequence[Model], combine: Callable[[list], np.ndarray]) -> Column:
+    """An array of what ``combine`` makes of the models' predictions, each an outputs x rows matrix."""
+    names = needed_features(models)
+    members = [
+        (model, objective_named(model.objective, model.num_class), [names.index(name) for name in model.feature_names])
+        for model in models
+    ]
+
+    def predict(columns: np.ndarray) -> np.ndarray:
+        return combine([objective.predictions(model.raw_scores(columns[own])) for model, objective, own in members])
+
+    return _per_row(frame, names, predict)
 
 
 def scores_and_predictions(frame: DataFrame, model: Model) -> Column:
@@ -129,19 +143,6 @@ def row_metric(metric: RowMetric, label: ColumnOrName, predicted: ColumnOrName)
     return measure(as_column(label).cast("double"), predicted)
 
 
-def _combined(frame: DataFrame, models: Sequence[Model], combine: Callable[[list], np.ndarray]) -> Column:
-    names = needed_features(models)
-    members = [
-        (model, objective_named(model.objective, model.num_class), [names.index(name) for name in model.feature_names])
-        for model in models
-    ]
-
-    def predict(columns: np.ndarray) -> np.ndarray:
-        return combine([objective.predictions(model.raw_scores(columns[own])) for model, objective, own in members])
-
-    return _per_row(frame, names, predict)
-
-
 def _per_row(
     frame: DataFrame, names: Sequence[str], kernel: Callable[..., np.ndarray], *others: Column, element_type="double"
 ) -> Column:

@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
+import pyarrow as pa
 
 from duecast.trees.batches import Batch, row_draws
 from duecast.trees.dataset import bins_of
 from duecast.trees.model import reach_leaves
 from duecast.trees.objectives import Objective, RowMetric, measure_rows
 
+# When rows are sampled by their gradients, those that differ by less than one part in this many may tie.
+LEVELS_PER_OCTAVE = 4096
+
 
 @dataclass(frozen=True, eq=False)
 class ModelSoFar:
@@ -45,6 +49,10 @@ class ModelSoFar:
     def first_score(self, batch: Batch) -> np.ndarray:
         return self.scores(batch)[0]
 
+    def ranking_terms(self, batch: Batch) -> pa.Table:
+        scores = self.first_score(batch)
+        return batch.to_table(rising=np.exp(scores), falling=np.exp(-scores)).filter(self.is_fitted(batch))
+
     def label_sums(self, batch: Batch) -> Iterator[tuple[str, list]]:
         """The number of labels that the objective refuses, the fitted weight, and the weighted targets."""
         rows = batch.where(self.is_fitted(batch))
@@ -54,28 +62,49 @@ class ModelSoFar:
 
 @dataclass(frozen=True, eq=False)
 class Step:
-    """Chooses the rows of one iteration and derives their gradients."""
+    """Chooses the rows of one iteration and derives their gradients.
+
+    Rows whose gradient level, plus a random fraction that breaks ties, reaches ``cutoff`` are always used.
+    """
 
     model: ModelSoFar
     row_share: float
     stream: int
-    gradient_cutoff: float | None = None
+    cutoff: float | None = None
 
     @property
     def tree_names(self) -> list[str]:
         return [f"{self.model.name} tree {output}" for output in range(self.model.objective.outputs)]
 
     def sample_weights(self, batch: Batch) -> np.ndarray:
-        weights = (row_draws(batch["row_id"], self.stream) < self.row_share).astype(float)
-        if self.gradient_cutoff is not None:
-            weights = np.where(self.gradient_sizes(batch) > self.gradient_cutoff, 1.0, weights / self.row_share)
+        weights = 1.0 if self.row_share == 1 else 1.0 * (row_draws(batch["row_id"], self.stream) < self.row_share)
+        if self.cutoff is not None:
+            is_large = self._gradient_levels(batch) + row_draws(batch["row_id"], self.stream + 1) >= self.cutoff
+            weights = np.where(is_large, 1.0, weights / self.row_share)
         return weights * self.model.is_fitted(batch)
 
-    def gradient_sizes(self, batch: Batch) -> np.ndarray:
-        """Absolute gradients, with a trace of noise that breaks ties at random."""
+    def level_counts(self, batch: Batch) -> Iterator[tuple[str, np.ndarray]]:
+        """Fitted rows per gradient level, in one array for each power of two that occurs."""
+        octaves, levels = np.divmod(self._gradient_levels(batch)[self.model.is_fitted(batch)], LEVELS_PER_OCTAVE)
+        for octave in np.flatnonzero(np.bincount(octaves)):
+            yield str(octave), np.bincount(levels[octaves == octave], minlength=LEVELS_PER_OCTAVE)
+
+    def keeping_top(self, share: float, level_counts: Mapping[str, np.ndarray]) -> Step:
+        """This step with the cutoff that ``share`` of the fitted rows reach."""
+        if not level_counts:
+            return self
+        octaves = sorted(map(int, level_counts))
+        counts = np.concatenate([level_counts[str(octave)] for octave in octaves])
+        so_far, below = np.cumsum(counts), (1 - share) * counts.sum()
+        at = np.searchsorted(so_far, below, side="right")
+        level = octaves[at // LEVELS_PER_OCTAVE] * LEVELS_PER_OCTAVE + at % LEVELS_PER_OCTAVE
+        return replace(self, cutoff=level + 1 - (so_far[at] - below) / counts[at])
+
+    def _gradient_levels(self, batch: Batch) -> np.ndarray:
+        """Absolute gradients as whole numbers in the same order: the leading bits of a single-precision float."""
         gradients, _ = self.model.objective.derivatives(self.model.scores(batch), batch)
-        noise = 1e-9 * row_draws(batch["row_id"], self.stream + 1)
-        return (np.abs(gradients).sum(axis=0) * batch["weight"] + 1e-30) * (1 + noise)
+        sizes = np.abs(gradients * batch["weight"]).sum(axis=0).astype(np.float32)
+        return sizes.view(np.int32) // (2 ** np.finfo(np.float32).nmant // LEVELS_PER_OCTAVE)
 
     def tree_inputs(self, batch: Batch) -> Iterator[tuple]:
         weights = self.sample_weights(batch)

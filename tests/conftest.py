@@ -1,11 +1,15 @@
 from __future__ import annotations
 
+import inspect
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from typing import NamedTuple
 
+import pyarrow as pa
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from duecast.session import build_session
 from tests.odd_book import write_odd_book
@@ -22,11 +26,19 @@ LOCAL_SETTINGS = {
 # What a large input would meet: no automatic broadcast, and no merging of small partitions.
 AT_SCALE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
+CONCURRENT_PLANS = 4
+
+
+class Run(NamedTuple):
+    frame: DataFrame
+    rows: pa.Table
+    output: Path
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     """A local session in which a failed task gets a second attempt."""
-    session = build_session("local[4,2]", LOCAL_SETTINGS)
+    session = build_session("local[*,2]", LOCAL_SETTINGS)
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -46,12 +58,38 @@ def data_root() -> Path:
 
 
 @pytest.fixture(scope="session")
-def medium_book(data_root: Path) -> str:
-    """Enough loans to learn from."""
-    return str(data_root / "sf0.01")
+def medium_book(data_root: Path, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Enough loans to learn from, with the odd rows too."""
+    return write_odd_book(data_root / "sf0.01", tmp_path_factory.mktemp("medium_book"))
 
 
 @pytest.fixture(scope="session")
 def odd_book(data_root: Path, tmp_path_factory: pytest.TempPathFactory) -> str:
     """The smallest loan book, with odd rows added to every table."""
     return write_odd_book(data_root / "sf0.001", tmp_path_factory.mktemp("odd_book"))
+
+
+@pytest.fixture(scope="module")
+def started(request: pytest.FixtureRequest, spark: SparkSession, book: str, tmp_path_factory: pytest.TempPathFactory):
+    """Starts the plans of a module's selected tests side by side, because small Spark jobs mostly wait."""
+
+    def run(plan: Callable[..., DataFrame], output: Path) -> Run:
+        options = {"output": str(output)} if "output" in inspect.signature(plan).parameters else {}
+        frame = plan(spark, book, **options)
+        return Run(frame, frame.toArrow(), output)
+
+    plans = [_plan_of(test) for test in request.session.items if test.module is request.module]
+    pool = ThreadPoolExecutor(CONCURRENT_PLANS)
+    yield {plan: pool.submit(run, plan, tmp_path_factory.mktemp("plan") / "out") for plan in plans if plan}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def run(request: pytest.FixtureRequest, started: dict) -> Run:
+    """The result of the plan that the test's ``runs`` mark names, on its module's ``book``."""
+    return started[_plan_of(request.node)].result()
+
+
+def _plan_of(test: pytest.Item) -> Callable[..., DataFrame] | None:
+    mark = test.get_closest_marker("runs")
+    return mark and mark.kwargs["plan"]

@@ -9,31 +9,31 @@ import pytest
 from duecast.features.inputs import with_model_inputs
 from duecast.plans import fitting
 from duecast.sources.book import LoanBook
-from duecast.sources.models import ModelStore
 from duecast.trees.classifier import Classifier
 from tests import brute_force
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, run_sql
 
 
-@pytest.fixture
-def run(spark, medium_book, tmp_path):
-    """Run a plan; return its rows with the saved model's own ``raw`` score, walked by brute force."""
+@pytest.fixture(scope="module")
+def book(medium_book):
+    return medium_book
 
-    def run_plan(plan, name: str) -> pd.DataFrame:
-        rows = plan(spark, medium_book, str(tmp_path)).toPandas()
-        model, trees = brute_force.saved_model(str(tmp_path), name)
-        inputs = brute_force.model_inputs(medium_book, "train").set_index("listing_id")
-        assert sorted(rows.listing_id) == sorted(inputs.index[(inputs.label < 32) | (name != "days_early")])
-        vectors = inputs.loc[rows.listing_id, model["feature_names"]].values
-        return rows.assign(raw=[sum(brute_force.leaf_of(t["root"], v)["leaf_value"] for t in trees) for v in vectors])
 
-    return run_plan
+@pytest.fixture
+def rows(run, book) -> pd.DataFrame:
+    """The plan's rows, with the ``raw`` score of the model that it saved, walked by brute force."""
+    [name] = run_sql(run.output, "SELECT model_name FROM saved_models")[0].to_pylist()
+    model, trees = brute_force.saved_model(run.output, name)
+    rows, inputs = run.rows.to_pandas(), brute_force.model_inputs(book, "train").set_index("listing_id")
+    assert sorted(rows.listing_id) == sorted(inputs.index[(inputs.label < 32) | (name != "days_early")])
+    vectors = inputs.loc[rows.listing_id, model["feature_names"]].values
+    return rows.assign(raw=[sum(brute_force.leaf_of(t["root"], v)["leaf_value"] for t in trees) for v in vectors])
 
 
-@pytest.fixture
-def validation_curve(spark, tmp_path):
-    saved = ModelStore(spark, str(tmp_path))
-    return lambda: saved.history.where("dataset = 'validation'").orderBy("iteration").toPandas()
+def last_validation_metric(run) -> float:
+    curve = pd.read_parquet(run.output / "history.parquet").query("dataset == 'validation'").sort_values("iteration")
+    assert curve.iteration.tolist() == list(range(1, 21))
+    return curve.metric_value.iloc[-1]
 
 
 def check_classifier(rows: pd.DataFrame, link=lambda raw: 1 / (1 + np.exp(-raw))) -> None:
@@ -41,8 +41,8 @@ def check_classifier(rows: pd.DataFrame, link=lambda raw: 1 / (1 + np.exp(-raw))
     assert brute_force.auc(rows.probability[rows.held_out], rows.overdue[rows.held_out]) >= 0.65
 
 
-def test_balanced_classifier(run):
-    rows = run(fitting.fit_overdue_classifier, "overdue")
+@pytest.mark.runs(plan=fitting.fit_overdue_classifier)
+def test_balanced_classifier(rows):
     check_classifier(rows)
     fitted = rows[~rows.held_out]
     assert rows.weight[rows.held_out].isna().all()
@@ -50,88 +50,90 @@ def test_balanced_classifier(run):
     assert np.average(fitted.probability, weights=fitted.weight) == pytest.approx(0.5, abs=0.05)
 
 
-def test_timing_classifier_beats_the_commonest_class_and_reloads(spark, medium_book, tmp_path):
-    result = fitting.fit_timing_classifier(spark, medium_book, str(tmp_path))
-    later = result.where("held_out").toPandas()
+@pytest.mark.runs(plan=fitting.fit_timing_classifier)
+def test_timing_classifier_beats_the_commonest_class_and_reloads(spark, run, medium_book):
+    later = run.rows.to_pandas().query("held_out")
     assert (later.predicted_timing == later.timing).mean() > later.timing.value_counts(normalize=True).max()
-    book, classifier = LoanBook(spark, medium_book), Classifier.load(spark, str(tmp_path), "timing")
+    book, classifier = LoanBook(spark, medium_book), Classifier.load(spark, str(run.output), "timing")
     assert classifier.classes == ("early", "on_time", "overdue")
     columns = ["listing_id", "predicted_timing", "probabilities"]
-    assert_same_rows(classifier.predict(with_model_inputs(book, book.train_loans))[columns], result[columns])
+    assert_same_rows(classifier.predict(with_model_inputs(book, book.train_loans))[columns], run.frame[columns])
 
 
-def test_regressor_beats_the_mean(run, validation_curve):
-    rows = run(fitting.fit_days_early_regressor, "days_early")
+@pytest.mark.runs(plan=fitting.fit_days_early_regressor)
+def test_regressor_beats_the_mean(run, rows):
     later = rows[rows.held_out]
     error = ((later.prediction - later.days_early) ** 2).mean()
     assert error <= 0.97 * ((rows.days_early[~rows.held_out].mean() - later.days_early) ** 2).mean()
-    assert validation_curve().metric_value.iloc[19] == pytest.approx(error)
+    assert last_validation_metric(run) == pytest.approx(error)
 
 
-def test_gradient_sampled_classifier(run):
-    rows = run(fitting.fit_gradient_sampled_classifier, "overdue")
+@pytest.mark.runs(plan=fitting.fit_gradient_sampled_classifier)
+def test_gradient_sampled_classifier(rows):
     check_classifier(rows)
     shares = rows.last_weight[~rows.held_out].value_counts(normalize=True).to_dict()
     assert shares == pytest.approx({0.0: 0.7, 1.0: 0.2, 8.0: 0.1}, abs=0.03)
     assert not rows.last_weight[rows.held_out].any()
 
 
-def test_dropout_classifier(run):
-    rows = run(fitting.fit_dropout_classifier, "overdue")
+@pytest.mark.runs(plan=fitting.fit_dropout_classifier)
+def test_dropout_classifier(rows):
     check_classifier(rows)
     weights = np.array(rows.tree_weights[0])
     assert len(weights) == 20 and 0 < weights.min() < weights.max() <= 0.2
 
 
-def test_forest_classifier(run):
-    rows = run(fitting.fit_forest_classifier, "overdue")
+@pytest.mark.runs(plan=fitting.fit_forest_classifier)
+def test_forest_classifier(rows):
     check_classifier(rows, link=lambda raw: raw)
     chances = np.array(rows.tree_probabilities.tolist())
     assert chances.shape[1] == 20 and 0 <= chances.min() and chances.max() <= 1
     np.testing.assert_allclose(chances.mean(axis=1), rows.probability)
 
 
-def test_monotone_classifier(run):
-    rows = run(fitting.fit_monotone_classifier, "overdue")
+@pytest.mark.runs(plan=fitting.fit_monotone_classifier)
+def test_monotone_classifier(rows):
     check_classifier(rows)
     for rise in (rows.probability - rows.p_better_record, rows.p_higher_rate - rows.probability):
         assert rise.min() >= 0 and rise.max() > 0
 
 
-def test_custom_loss_beats_every_constant_and_leans_late(run, validation_curve):
-    rows = run(fitting.fit_custom_objective, "days_early")
+@pytest.mark.runs(plan=fitting.fit_custom_objective)
+def test_custom_loss_beats_every_constant_and_leans_late(run, rows):
     later, fitted = rows[rows.held_out], rows[~rows.held_out]
     np.testing.assert_allclose(rows.loss, (rows.raw - rows.days_early) ** 2 * (1 + 2 * (rows.raw > rows.days_early)))
     assert later.loss.mean() < min(fitting.cautious_loss(later.days_early, c).mean() for c in np.arange(0, 31, 0.01))
     assert fitted.prediction.mean() < 0.8 * fitted.days_early.mean()
-    assert validation_curve().metric_value.iloc[19] == pytest.approx(later.loss.mean())
+    assert last_validation_metric(run) == pytest.approx(later.loss.mean())
 
 
-def test_ranker_orders_held_out_pairs(run, validation_curve):
-    later = run(fitting.fit_loan_ranker, "ranker").query("held_out")
+@pytest.mark.runs(plan=fitting.fit_loan_ranker)
+def test_ranker_orders_held_out_pairs(run, rows):
+    later = rows.query("held_out")
     pairs = later.merge(later, on="auditing_date").query("relevance_x > relevance_y")
     assert (np.sign(pairs.score_x - pairs.score_y).mean() + 1) / 2 >= 0.62
     days = later.sort_values(["score", "listing_id"], ascending=[False, True]).groupby("auditing_date").relevance
     ndcg = ((2 ** days.first() - 1) / (2 ** days.max() - 1)).fillna(1).mean()
-    assert validation_curve().metric_value.iloc[19] == pytest.approx(ndcg)
+    assert last_validation_metric(run) == pytest.approx(ndcg)
 
 
-def test_continued_model_keeps_its_old_trees_and_improves(run, medium_book, tmp_path):
-    rows = run(fitting.continue_training, "overdue")
+@pytest.mark.runs(plan=fitting.continue_training)
+def test_continued_model_keeps_its_old_trees_and_improves(run, rows, book):
     check_classifier(rows)
     fitted = rows[~rows.held_out]
     before = brute_force.log_loss(1 / (1 + np.exp(-fitted.base_score)), fitted.overdue)
     assert brute_force.log_loss(fitted.probability, fitted.overdue) <= 0.995 * before
-    old, old_trees = brute_force.saved_model(medium_book, "overdue")
-    _, trees = brute_force.saved_model(str(tmp_path), "overdue")
+    old, old_trees = brute_force.saved_model(book, "overdue")
+    _, trees = brute_force.saved_model(str(run.output), "overdue")
     assert [tree["root"] for tree in trees[:-10]] == [tree["root"] for tree in old_trees[: old["best_iteration"]]]
     assert [tree["shrinkage"] for tree in trees[-10:]] == pytest.approx(0.2 * 0.9 ** np.arange(10))
 
 
-def test_cross_validation_ends_at_its_best_iteration(spark, medium_book):
-    curve = fitting.cross_validate_repay_day(spark, medium_book).toPandas().sort_values("iteration")
+@pytest.mark.runs(plan=fitting.cross_validate_repay_day)
+def test_cross_validation_ends_at_its_best_iteration(run, book):
+    curve = run.rows.to_pandas().sort_values("iteration")
     losses = np.array(curve.fold_losses.tolist())
     assert curve.iteration.tolist() == list(range(1, len(curve) + 1)) and losses.shape[1] == 5
     np.testing.assert_allclose(curve[["loss_mean", "loss_std"]].values.T, [losses.mean(axis=1), losses.std(axis=1)])
-    shares = brute_force.model_inputs(medium_book, "train").label.value_counts(normalize=True)
+    shares = brute_force.model_inputs(book, "train").label.value_counts(normalize=True)
     assert curve.loss_mean.iloc[-1] == curve.loss_mean.min() < -(shares * np.log(shares)).sum()

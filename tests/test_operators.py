@@ -109,10 +109,11 @@ def test_history_excludes_the_day_itself(at_scale, facts):
         assert total == (sum(earlier) if earlier else None)
 
 
-def test_folds_are_even_and_ignore_row_order(frame):
+def test_folds_are_even_and_ignore_row_order_and_slicing(frame, monkeypatch):
     folded = sampling.with_folds(frame, "id", 7, seed=1, strata=["key"])
     sizes = folded.toPandas().groupby(["key", "fold"]).size().unstack(fill_value=0)
     assert sizes.values.sum() == ROWS and (sizes.max(axis=1) - sizes.min(axis=1)).max() == 1
+    monkeypatch.setattr("duecast.operators.running.SLICES_PER_PARTITION", 1)
     assert_same_rows(folded, sampling.with_folds(frame.orderBy(F.desc("id")).repartition(3), "id", 7, 1, ["key"]))
 
 

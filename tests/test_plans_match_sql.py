@@ -16,13 +16,17 @@ def stated_plans():
         if module.name.endswith("_sql") and not module.name.endswith("common_sql"):
             queries = importlib.import_module(module.name.removesuffix("_sql"))
             for name, statement in vars(importlib.import_module(module.name)).items():
-                if name.isupper() and callable(getattr(queries, name.lower(), None)):
-                    yield pytest.param(getattr(queries, name.lower()), statement, id=name.lower())
+                if name.isupper() and callable(plan := getattr(queries, name.lower(), None)):
+                    yield pytest.param(statement, id=plan.__name__, marks=pytest.mark.runs(plan=plan))
 
 
-@pytest.mark.parametrize(("plan", "statement"), list(stated_plans()))
-def test_plan_matches_its_sql(spark, odd_book, plan, statement):
-    result = plan(spark, odd_book)
-    assert_same_rows(result, run_sql(odd_book, statement))
-    executed = result._jdf.queryExecution().executedPlan().toString()
+@pytest.fixture(scope="module")
+def book(odd_book):
+    return odd_book
+
+
+@pytest.mark.parametrize("statement", list(stated_plans()))
+def test_plan_matches_its_sql(run, book, statement):
+    assert_same_rows(run.rows, run_sql(book, statement))
+    executed = run.frame._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in executed and "NestedLoopJoin" not in executed

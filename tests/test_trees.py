@@ -21,6 +21,7 @@ from duecast.trees.model import reach_leaves
 from duecast.trees.settings import TreeSettings
 from duecast.trees.validation import AUC, cross_validate, ndcg_at
 from tests import brute_force
+from tests.comparing import assert_same_rows
 
 ROWS = 600
 FEATURES = ["a", "b", "c", "constant", "unknown"]
@@ -78,6 +79,16 @@ def test_sums_are_merged_by_shuffles_when_there_are_many_partitions(spark, monke
     assert {key: values.tolist() for key, values in sums.items()} == {"all": [1000, 499_500], "first": [1]}
 
 
+def test_rows_survive_being_gathered_into_blocks(spark, monkeypatch):
+    monkeypatch.setattr(batches, "BLOCK_ROWS", 15_000)
+    rows = spark.range(0, 50_000, numPartitions=2)
+    blocks = batches.to_blocks(rows, {"twice": lambda batch: 2.0 * batch["id"][None]})
+    assert blocks.count() == 4
+    assert_same_rows(batches.map_batches(blocks, batches.Batch.to_table, rows.schema), rows)
+    sums = batches.sum_arrays(blocks, 2, lambda batch: [("twice", batch.unpacked("twice", np.float64).sum())])
+    assert sums["twice"] == 50_000 * 49_999
+
+
 def test_packed_matrices_survive_slicing():
     values = np.arange(12.0).reshape(3, 4)
     np.testing.assert_array_equal(batches.unpack(batches.pack(values).slice(1, 2), np.float64), values.T[1:3])
@@ -210,6 +221,8 @@ def test_directions_hold_everywhere_and_a_zero_factor_bans_a_feature(frame, rows
 @pytest.mark.parametrize("shipped_rows", [ROWS, 5], ids=["few groups", "many groups"])
 def test_the_ranker_fits_the_loss_over_all_pairs(frame, rows, monkeypatch, shipped_rows):
     monkeypatch.setattr("duecast.trees.dataset.MAX_SHIPPED_ROWS", shipped_rows)
+    monkeypatch.setattr("duecast.trees.boosting.CHECKPOINT_TREES", 1)
+    monkeypatch.setattr("duecast.trees.boosting.CHECKPOINT_ITERATIONS", 1)
     settings, metric = replace(SMALL, iterations=2), ndcg_at(3)
     result = fit(frame, "grade", objectives.PairwiseRanking(), settings, [metric], group="day")
     same_day = rows.day.values[:, None] == rows.day.values

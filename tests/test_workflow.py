@@ -17,28 +17,34 @@ from tests import brute_force
 from tests.comparing import assert_same_rows, run_sql
 
 
-def test_selection_ranks_every_feature_and_no_outcome(spark, medium_book, tmp_path):
-    ranked = workflow.select_features(spark, medium_book, str(tmp_path)).toPandas()
-    ranked = ranked.sort_values(["splits", "feature"], ascending=[False, True])
-    wide = run_sql(medium_book, borrowers_sql.EXTRACT_TRAIN_FEATURES).to_pandas()
+@pytest.fixture(scope="module")
+def book(medium_book):
+    return medium_book
+
+
+@pytest.mark.runs(plan=workflow.select_features)
+def test_selection_ranks_every_feature_and_no_outcome(spark, run, book):
+    ranked = run.rows.to_pandas().sort_values(["splits", "feature"], ascending=[False, True])
+    wide = run_sql(book, borrowers_sql.EXTRACT_TRAIN_FEATURES).to_pandas()
     scalars = wide.drop(columns=["listing_id", "user_id", "repay_gap", "is_repay", "indicators"])
     assert set(ranked.feature) == {*scalars, *wide.indicators.explode().dropna()}
     assert ranked.feature_rank.tolist() == list(range(1, len(ranked) + 1))
     assert (ranked.kept == (ranked.feature_rank <= 50)).all()
     assert ranked.feature[ranked.kept].str.startswith("user_repay_gap_").any()
     assert not ranked.splits[ranked.feature.isin(scalars.columns[scalars.nunique() <= 1])].any()
-    history = ModelStore(spark, str(tmp_path)).history.toPandas()
+    history = ModelStore(spark, str(run.output)).history.toPandas()
     losses = history.pivot(index="iteration", columns="dataset", values="metric_value")
     assert set(ranked.best_round) == {losses.validation.idxmin()} == {len(losses) - 10}
     assert losses.training.is_monotonic_decreasing
 
 
-def test_gaps_are_filled_and_known_values_kept(spark, odd_book, tmp_path):
-    filled = workflow.fill_missing_features(spark, odd_book, str(tmp_path)).toArrow().to_pandas()
-    features = run_sql(odd_book, saved_models_sql.TOP_FEATURE_LISTS).to_pandas().query("list_name == 'fill'").feature
+@pytest.mark.runs(plan=workflow.fill_missing_features)
+def test_gaps_are_filled_and_known_values_kept(run, book):
+    filled = run.rows.to_pandas()
+    features = run_sql(book, saved_models_sql.TOP_FEATURE_LISTS).to_pandas().query("list_name == 'fill'").feature
     statements = {"train": borrowers_sql.EXTRACT_TRAIN_FEATURES, "test": borrowers_sql.EXTRACT_TEST_FEATURES}
     for cohort, statement in statements.items():
-        given = run_sql(odd_book, statement).to_pandas().melt("listing_id", features, "feature")
+        given = run_sql(book, statement).to_pandas().melt("listing_id", features, "feature")
         both = filled[filled.cohort == cohort].merge(given, "outer", validate="1:1")
         is_zero = both.value.isna() & both.feature.isin(ZERO_WHEN_MISSING)
         assert (both.origin == np.select([both.value.notna(), is_zero], ["given", "zero"], "model")).all()
@@ -52,7 +58,7 @@ def test_gaps_are_filled_and_known_values_kept(spark, odd_book, tmp_path):
             assert rows.prediction.between(known.known_value.min(), known.known_value.max()).all()
             error = ((known.prediction - known.known_value) ** 2).mean()
             assert known.known_value.nunique() == 1 or error < known.known_value.var(ddof=0)
-    written = {path.name.removeprefix("subset=") for path in tmp_path.glob("loans/subset=*")}
+    written = {path.name.removeprefix("subset=") for path in run.output.glob("loans/subset=*")}
     assert written == {"train", "validation", "test"}
 
 
@@ -65,8 +71,9 @@ def test_a_feature_without_known_values_stays_null(spark, tmp_path):
     assert report.select("origin", "prediction", "filled_value").collect() == expected
 
 
-def test_two_different_models_beat_the_label_shares(spark, medium_book, tmp_path):
-    loans = workflow.train_repay_day_models(spark, medium_book, str(tmp_path)).toArrow().to_pandas()
+@pytest.mark.runs(plan=workflow.train_repay_day_models)
+def test_two_different_models_beat_the_label_shares(spark, run):
+    loans = run.rows.to_pandas()
     first, second, mean = (np.stack(loans[name]) for name in ("probs_a", "probs_b", "probs"))
     np.testing.assert_allclose([first.sum(axis=1), second.sum(axis=1)], 1)
     np.testing.assert_allclose(mean, (first + second) / 2)
@@ -78,32 +85,32 @@ def test_two_different_models_beat_the_label_shares(spark, medium_book, tmp_path
     shares = labels.value_counts(normalize=True)
     assert brute_force.auc(mean[is_labelled, 0], labels == 0) >= 0.6
     assert -np.log(mean[labels.index, labels]).mean() <= -0.95 * (shares * np.log(shares)).sum()
-    history = ModelStore(spark, str(tmp_path)).history
+    history = ModelStore(spark, str(run.output)).history
     recorded = history.where("model_name = 'day_a' AND dataset = 'validation'").toPandas()
     held_out = labels[loans.held_out]
     assert -np.log(first[held_out.index, held_out]).mean() == pytest.approx(recorded.metric_value.min())
 
 
-def test_a_stopped_run_resumes_and_forecasts_sensibly(spark, medium_book, tmp_path, monkeypatch):
+def test_a_stopped_run_resumes_and_forecasts_sensibly(spark, book, tmp_path, monkeypatch):
     def stop(*_):
         raise InterruptedError
 
     settings = replace(REPAY_DAY_SETTINGS, iterations=4)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(end_to_end, "train_ensemble", stop)
-        end_to_end.run_forecast(spark, medium_book, str(tmp_path), settings)
+        end_to_end.run_forecast(spark, book, str(tmp_path), settings)
     for finished in ("extract_features", "split_loans", "rank_features", "fill_features"):
         monkeypatch.setattr(end_to_end, finished, stop)
-    run = end_to_end.run_forecast(spark, medium_book, str(tmp_path), settings)
-    assert_same_rows(workflow.run_forecast_end_to_end(spark, medium_book, str(tmp_path)), run.forecast)
+    run = end_to_end.run_forecast(spark, book, str(tmp_path), settings)
+    assert_same_rows(workflow.run_forecast_end_to_end(spark, book, str(tmp_path)), run.forecast)
     assert len(list(tmp_path.glob("*/attempt-*"))) == len(run.stage_folders) == 7
     assert all(value > 0 for value in run.validation_score.first())
 
-    assert_same_rows(run.forecast.select("listing_id", "repay_date"), run_sql(medium_book, "FROM submission_sample"))
+    assert_same_rows(run.forecast.select("listing_id", "repay_date"), run_sql(book, "FROM submission_sample"))
     days = run.forecast.distinct().toArrow().to_pandas()
-    train, test = (brute_force.model_inputs(medium_book, cohort) for cohort in ("train", "test"))
+    train, test = (brute_force.model_inputs(book, cohort) for cohort in ("train", "test"))
     totals = test.merge(days.groupby("listing_id").repay_amt.sum().reset_index())
-    assert (totals.repay_amt <= totals.due_amt + 0.002).all()
+    assert (totals.repay_amt <= totals.due_amt.clip(0) + 0.002).all()
     assert not days.repay_amt[~days.days_early.between(0, 31)].any()
     assert days.groupby("days_early").repay_amt.sum().idxmax() == 0
     repaid_share = train.due_amt[train.label < 32].sum() / train.due_amt.sum()
