@@ -37,6 +37,12 @@ def squared_error(prediction: ColumnOrName, label: ColumnOrName) -> Column:
     return F.pow(as_column(prediction) - as_column(label), 2)
 
 
+def mean_losses(frame: DataFrame, losses: Sequence[str]) -> DataFrame:
+    """(metric, metric_value, rows) for each column of row losses. A null loss is not measured."""
+    means = [F.struct(F.avg(name).alias("metric_value"), F.count(name).alias("rows")).alias(name) for name in losses]
+    return frame.agg(*means).unpivot([], list(losses), "metric", "mean").select("metric", "mean.*")
+
+
 def weighted_absolute_error(prediction: ColumnOrName, label: ColumnOrName, weight: ColumnOrName) -> Column:
     """An aggregate; null if the weights sum to 0."""
     return F.try_divide(F.sum(as_column(weight) * F.abs(as_column(prediction) - as_column(label))), F.sum(weight))

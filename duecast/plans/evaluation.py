@@ -74,31 +74,26 @@ def evaluate_saved_models(spark: SparkSession, folder: str) -> DataFrame:
         scoring.scores_and_predictions(loans, overdue).alias(OVERDUE),
         scoring.prediction(loans, days_early).alias(DAYS_EARLY),
     )
+    score, chance = F.col(OVERDUE)[0], F.col(OVERDUE)[1]
     losses = {
-        **{(name, "multi_logloss"): metrics.multi_logloss(name, "label") for name in ENSEMBLE},
-        **{(name, "multi_error"): metrics.multi_error(name, "label") for name in ENSEMBLE},
-        (OVERDUE, "binary_logloss"): metrics.binary_logloss(F.col(OVERDUE)[1], is_overdue()),
-        (OVERDUE, "binary_error"): metrics.binary_error(F.col(OVERDUE)[1], is_overdue()),
-        (DAYS_EARLY, "l2"): metrics.squared_error(DAYS_EARLY, _target(days_early)),
+        **{f"{name}/multi_logloss": metrics.multi_logloss(name, "label") for name in ENSEMBLE},
+        **{f"{name}/multi_error": metrics.multi_error(name, "label") for name in ENSEMBLE},
+        f"{OVERDUE}/binary_logloss": metrics.binary_logloss(chance, is_overdue()),
+        f"{OVERDUE}/binary_error": metrics.binary_error(chance, is_overdue()),
+        f"{DAYS_EARLY}/l2": metrics.squared_error(DAYS_EARLY, _target(days_early)),
     }
-    rows = pin(
-        scored.select(
-            F.array(*losses.values()).alias("losses"),
-            F.round(F.col(OVERDUE)[0], SCORE_DECIMALS).alias("score"),
-            is_overdue().alias("outcome"),
-        )
+    columns = {**losses, "score": F.round(score, SCORE_DECIMALS), "outcome": is_overdue()}
+    rows = pin(scored.withColumns(columns).select(*columns))
+    auc = metrics.auc(rows, "score", "outcome").select(F.lit(f"{OVERDUE}/auc"), "auc", "rows")
+    report = metrics.mean_losses(rows, list(losses)).union(auc)
+    return report.select(
+        F.substring_index("metric", "/", 1).alias("model_name"),
+        F.substring_index("metric", "/", -1).alias("metric"),
+        "metric_value",
+        F.col("metric").endswith("auc").alias("higher_better"),
+        F.col("rows").alias("loans"),
     )
 
-    def line(model: str, metric: str, value: Column, loans: Column) -> Column:
-        columns = {"model_name": model, "metric": metric, "metric_value": value, "higher_better": metric == "auc"}
-        return F.struct(*[F.lit(column).alias(name) for name, column in columns.items()], loans.alias("loans"))
-
-    each = [F.col("losses")[position] for position in range(len(losses))]
-    lines = [line(*name, F.avg(loss), F.count(loss)) for name, loss in zip(losses, each)]
-    means = rows.agg(F.array(*lines).alias("lines"))
-    ranking = metrics.auc(rows, "score", "outcome").select(F.array(line(OVERDUE, "auc", F.col("auc"), F.col("rows"))))
-    return means.union(ranking).select(F.inline_outer("lines"))
-
 
 def overdue_auc_by_month(spark: SparkSession, folder: str, custom_metric: Column | None = None) -> DataFrame:
     """The overdue model's AUC per deal month, beside a metric of the caller's.

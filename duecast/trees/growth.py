@@ -7,6 +7,7 @@ import math
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 
@@ -57,6 +58,8 @@ class HistogramRequest:
 
 @dataclass(eq=False)
 class _Node:
+    """A node with its best split. It keeps its ``histogram`` only while its children wait to be examined."""
+
     sums: np.ndarray
     value: float
     limits: tuple[float, float]
@@ -67,6 +70,15 @@ class _Node:
     children: Sequence[_Node] = ()
 
 
+class _Cuts(NamedTuple):
+    """Candidate splits of several nodes. ``left`` holds the three sums as nodes x candidates."""
+
+    features: np.ndarray
+    bins: np.ndarray
+    takes_missing: np.ndarray
+    left: np.ndarray
+
+
 class TreeGrower:
     """Grows one tree best first.
 
@@ -82,8 +94,9 @@ class TreeGrower:
         self.features = np.sort(random.permutation(usable)[:wanted])
         self.sizes = sizes[self.features]
         self.bounds = np.concatenate([[0], np.cumsum(self.sizes)])
-        self.directions = self._per_cell(bins, settings.directions, 0)
-        self.gain_factors = self._per_cell(bins, settings.gain_factors, 1)
+        names = [bins.names[feature] for feature in self.features.tolist()]
+        self.directions = np.array([settings.directions.get(name, 0) for name in names])
+        self.gain_factors = np.array([settings.gain_factors.get(name, 1.0) for name in names])
         self.root = _Node(np.zeros(3), 0.0, (-settings.max_step, settings.max_step), 0)
         self.parents: list[_Node] = []
         self.request = self._request([self.root]) if len(self.features) else None
@@ -114,11 +127,6 @@ class TreeGrower:
         """The tree so far, with bin numbers as thresholds."""
         return self._lay_out()[0]
 
-    def _per_cell(self, bins: Bins, by_name: Mapping[str, float], default: float) -> np.ndarray | None:
-        if not by_name:
-            return None
-        return np.repeat([by_name.get(bins.names[feature], default) for feature in self.features], self.sizes)
-
     def _fit(self, sums: np.ndarray, lowest, highest) -> tuple[np.ndarray, np.ndarray]:
         """The best leaf value within limits, and twice the loss that it saves."""
         gradient, hessian = sums[GRADIENT], np.maximum(sums[HESSIAN] + self.settings.l2, 1e-15)
@@ -127,55 +135,57 @@ class TreeGrower:
         value = np.minimum(np.maximum(-gradient / hessian, lowest), highest)
         return value, -value * (2 * gradient + hessian * value)
 
-    def _split(self, nodes: Sequence[_Node], histograms: np.ndarray) -> None:
-        """Find each node's best split: any cell as the last on the left, with missing values on either side."""
-        settings, starts = self.settings, self.bounds[:-1]
-        running = np.cumsum(histograms, axis=2)
-        present = running - np.repeat(running[:, :, starts], self.sizes, axis=2)
-        missing = histograms[:, :, starts]
+    def _cuts(self, histograms: np.ndarray) -> _Cuts:
+        """Every bin with rows may end the left side; where values are missing, they may go either way."""
+        starts = self.bounds[:-1]
         feature_of = np.repeat(np.arange(len(starts)), self.sizes)
-        is_value = np.ones(len(feature_of), bool)
-        is_value[starts] = False
-        plain = np.flatnonzero(is_value & histograms[ROWS].any(axis=0))
-        flipped = plain[missing[ROWS].any(axis=0)[feature_of[plain]]]
-        cells = np.concatenate([plain, flipped])
-        if not len(cells):
-            return
+        running, missing = np.cumsum(histograms, axis=2), histograms[:, :, starts]
+        has_values = histograms[ROWS].any(axis=0)
+        has_values[starts] = False
+        missing_right = np.flatnonzero(has_values)
+        missing_left = missing_right[missing[ROWS].any(axis=0)[feature_of[missing_right]]]
+
+        cells = np.concatenate([missing_right, missing_left])
+        features, takes_missing = feature_of[cells], np.arange(len(cells)) >= len(missing_right)
+        left = running.take(cells, axis=2) - running.take(starts[features], axis=2)
+        left[:, :, len(missing_right) :] += missing.take(feature_of[missing_left], axis=2)
+        return _Cuts(features, cells - starts[features], takes_missing, left)
 
-        left = present[:, :, cells]
-        left[:, :, len(plain) :] += missing[:, :, feature_of[flipped]]
+    def _split(self, nodes: Sequence[_Node], histograms: np.ndarray) -> None:
+        """Give each node its best allowed split, if it has one."""
+        settings, cuts = self.settings, self._cuts(histograms)
+        if not len(cuts.features):
+            return
         totals = np.array([node.sums for node in nodes]).T[:, :, None]
-        right = totals - left
-        lowest, highest = np.array([node.limits for node in nodes]).T[:, :, None]
-        (left_value, left_saved), (right_value, right_saved), (_, saved) = (
-            self._fit(sums, lowest, highest) for sums in (left, right, totals)
-        )
-        gains = left_saved + right_saved - saved
+        limits = np.array([node.limits for node in nodes]).T[:, :, None]
+        sides = np.stack([cuts.left, totals - cuts.left], axis=1)
+        (values, saved), (_, saved_unsplit) = self._fit(sides, *limits), self._fit(totals, *limits)
+        gains = saved.sum(axis=0) - saved_unsplit
         allowed = (
-            (np.minimum(left[ROWS], right[ROWS]) >= settings.min_leaf_rows)
-            & (np.minimum(left[HESSIAN], right[HESSIAN]) >= settings.min_leaf_hessian)
-            & (gains > settings.min_gain + NOISE * np.abs(saved))
+            (sides[ROWS].min(axis=0) >= settings.min_leaf_rows)
+            & (sides[HESSIAN].min(axis=0) >= settings.min_leaf_hessian)
+            & (gains > settings.min_gain + NOISE * np.abs(saved_unsplit))
+            & (self.directions[cuts.features] * (values[1] - values[0]) >= 0)
         )
-        if self.directions is not None:
-            allowed &= self.directions[cells] * (right_value - left_value) >= 0
-        if self.gain_factors is not None:
-            gains *= self.gain_factors[cells]
-        gains = np.where(allowed, gains, 0.0)
-
+        gains = np.where(allowed, gains * self.gain_factors[cuts.features], 0.0)
         winners = (gains >= gains.max(axis=1, keepdims=True) * (1 - TIE)).argmax(axis=1)
         for row, (node, best) in enumerate(zip(nodes, winners.tolist())):
-            if gains[row, best] <= 0:
-                continue
-            cell, sides = cells[best], (left[:, row, best].copy(), right[:, row, best].copy())
-            feature, values = feature_of[cell], (left_value[row, best], right_value[row, best])
-            saw_missing = missing[ROWS, row, feature] > 0
-            default_left = best >= len(plain) if saw_missing else sides[0][ROWS] >= sides[1][ROWS]
-            limits = _child_limits(node.limits, values, 0 if self.directions is None else self.directions[cell])
-            node.split, node.gain = (self.features[feature], cell - starts[feature], default_left), gains[row, best]
-            node.children = [_Node(*child, node.depth + 1) for child in zip(sides, values, limits)]
-            is_deep_enough = node.depth + 1 >= (settings.max_depth or math.inf)
-            if not is_deep_enough and max(sides[0][ROWS], sides[1][ROWS]) >= 2 * settings.min_leaf_rows:
-                node.histogram = histograms[:, row]
+            if gains[row, best] > 0:
+                node.gain = gains[row, best]
+                sums = sides[:, :, row, best].T.copy()
+                self._branch(node, histograms[:, row], cuts, best, sums, values[:, row, best])
+
+    def _branch(
+        self, node: _Node, histogram: np.ndarray, cuts: _Cuts, best: int, sums: np.ndarray, values: np.ndarray
+    ) -> None:
+        feature, rows = cuts.features[best], sums[:, ROWS]
+        # A node that saw no missing value will send them where most of its rows went.
+        default_left = cuts.takes_missing[best] if histogram[ROWS, self.bounds[feature]] else rows[0] >= rows[1]
+        node.split = self.features[feature], cuts.bins[best], default_left
+        limits = _child_limits(node.limits, values, self.directions[feature])
+        node.children = [_Node(*child, node.depth + 1) for child in zip(sums, values, limits)]
+        if node.depth + 1 < (self.settings.max_depth or math.inf) and max(rows) >= 2 * self.settings.min_leaf_rows:
+            node.histogram = histogram
 
     def _chosen(self) -> list[_Node]:
         """The splits that best-first growth makes, in order, as far as gains are known."""

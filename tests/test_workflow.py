@@ -102,8 +102,10 @@ def test_a_stopped_run_resumes_and_forecasts_sensibly(spark, book, tmp_path, mon
     for finished in ("extract_features", "split_loans", "rank_features", "fill_features"):
         monkeypatch.setattr(end_to_end, finished, stop)
     run = end_to_end.run_forecast(spark, book, str(tmp_path), settings)
-    assert_same_rows(workflow.run_forecast_end_to_end(spark, book, str(tmp_path)), run.forecast)
-    assert len(list(tmp_path.glob("*/attempt-*"))) == len(run.stage_folders) == 7
+    assert_same_rows(workflow.run_forecast_end_to_end(spark, book, str(tmp_path), settings), run.forecast)
+    assert [len(list(tmp_path.glob(f"{stage}/attempt-*"))) for stage in run.stage_folders] == [1] * 7
+    with pytest.raises(ValueError, match="another run"):
+        workflow.run_forecast_end_to_end(spark, book, str(tmp_path))
     assert all(value > 0 for value in run.validation_score.first())
 
     assert_same_rows(run.forecast.select("listing_id", "repay_date"), run_sql(book, "FROM submission_sample"))
