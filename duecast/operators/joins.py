@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duecast.functions.aggregates import row_count
@@ -65,7 +65,9 @@ def salted_join(
     if hot := hottest_keys(facts if sized_by is None else sized_by, keys, hot_rows):
         most = SALTS_PER_PARTITION * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         wanted = max(max(hot.values()) // ROWS_PER_SALT, 2)
-        salts = F.when(F.xxhash64(*keys).isin(list(hot)), min(wanted, most)).otherwise(1)
+        # Both sides must hash a key in the same type to agree on whether it is hot.
+        key_hash = F.xxhash64(*[F.col(key).try_cast(facts.schema[key].dataType) for key in keys])
+        salts = F.when(key_hash.isin(list(hot)), min(wanted, most)).otherwise(1)
         # The partition id spreads exact copies of a row. Any salt finds its match, so retries are safe.
         facts = facts.withColumn("_salt", F.pmod(F.xxhash64(F.spark_partition_id(), "*"), salts).cast("int"))
         others = [other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))) for other in others]
@@ -82,10 +84,10 @@ class Lookup:
 
     @classmethod
     def of(cls, frame: DataFrame, limit: int = BROADCAST_BYTES) -> Lookup:
-        """Compute ``frame`` once and measure it on the way."""
-        size = Observation()
-        rows = pin(frame.observe(size, F.sum(F.octet_length(F.to_json(F.struct("*")))).alias("bytes")))
-        return cls(rows, (size.get.get("bytes") or 0) <= limit)
+        """Compute ``frame`` once and measure it. Its length as JSON stands for its size, whatever its types."""
+        rows = pin(frame)
+        [[size]] = rows.agg(F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct("*")))))).collect()
+        return cls(rows, size <= limit)
 
     def narrow(self, view: Callable[[DataFrame], DataFrame]) -> Lookup:
         """A filtered or renamed view, which can be no larger than what was measured."""

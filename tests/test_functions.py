@@ -1,3 +1,5 @@
+"""Column expressions on edge cases. The malformed texts are made up for the tests."""
+
 from __future__ import annotations
 
 from datetime import date

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -17,6 +18,7 @@ from duecast.operators.joins import Lookup, hottest_keys, salted_join
 from duecast.operators.quality import null_profile
 from duecast.operators.quantiles import aggregate_with_quantiles
 from duecast.operators.running import number_rows, running_totals, slice_by_range
+from duecast.plans.predictions import predict_contributions
 from duecast.sources.book import LoanBook
 from duecast.sources.schemas import small_table
 from tests import brute_force
@@ -52,7 +54,7 @@ def test_salting_does_not_change_a_join(spark, frame, how):
 
 def test_salting_spreads_exact_copies_over_all_tasks(at_scale):
     copies = at_scale.range(0, 60_000, numPartitions=64).select(F.when(F.col("id") % 3 > 0, HOT).alias("key"))
-    other = small_table(at_scale, [(HOT, "hot"), (None, "null")], "key int, name string")
+    other = small_table(at_scale, [(HOT, "hot"), (None, "null")], "key bigint, name string")
     joined = salted_join(copies, other, ["key"], null_safe=True)
     sizes = joined.groupBy(F.spark_partition_id().alias("task"), "name").count().toPandas()
     assert sizes.groupby("name")["count"].sum().to_dict() == {"hot": 40_000, "null": 20_000}
@@ -134,6 +136,22 @@ def test_saved_code_lists_encode_new_rows(spark, tmp_path):
     assert dict(coded.collect()) == {"B": 0, "b": 1, "c": None, None: None}
 
 
+def test_large_code_lists_and_group_tables_give_the_same_results(frame, monkeypatch):
+    def results():
+        named = frame.withColumn("name", F.col("key").cast("string"))
+        return sampling.with_group_layout(CodeLists.learn(named, ["name"]).encode(named, ["name"]), "key", "id")
+
+    broadcast = results().toArrow()
+    monkeypatch.setattr(Lookup, "of", partial(Lookup.of, limit=0))
+    assert_same_rows(results(), broadcast)
+
+
+def test_scoring_reads_only_the_logs_and_columns_it_needs_and_runs_once(spark, odd_book):
+    plan = predict_contributions(spark, odd_book)._jdf.queryExecution().executedPlan().toString()
+    assert "struct<user_id:bigint,due_date:date,repay_date:date>" in plan
+    assert "insertdate" not in plan and plan.count("FileScan") == 3 and plan.count("ArrowEvalPython") == 1
+
+
 def test_auc_counts_all_pairs(frame, facts):
     known = facts.dropna()
     rows = frame.dropna().withColumns({"y": (F.col("n") > 2).cast("int"), "hot": F.col("key") == HOT})
