@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from duecast.functions.aggregates import row_count
 from duecast.functions.arrays import interpolate, sorted_quantile
 from duecast.operators.joins import HOT_KEY_ROWS, Lookup, hottest_keys, large_groups
 from duecast.operators.running import running_totals, slice_by_range
@@ -27,25 +28,28 @@ def aggregate_with_quantiles(
     Keys below about ``hot_rows`` rows sort their values in an array within the same aggregation. Values of
     larger keys are never gathered: their quantiles are selected from ranges that are spread over all tasks.
     """
-    large = None
-    is_small = F.lit(True)
-    if hottest_keys(frame, [key], hot_rows):
-        large_keys = large_groups(frame, [key], hot_rows).select(key, F.lit(True).alias("_large"))
-        frame = Lookup.of(large_keys).attach_to(frame, [key])
-        is_small = F.col("_large").isNull()
-        large = _select_from_ranges(frame.where(~is_small), key, measures, fractions)
+    if not hottest_keys(frame, [key], hot_rows):
+        return _select_from_arrays(frame, key, measures, aggregates, fractions)
+    large_keys = Lookup.of(large_groups(frame, [key], hot_rows).select(key))
+    small, large = (large_keys.attach_to(frame, [key], how) for how in ("left_anti", "left_semi"))
+    quantiles = _select_from_ranges(large, key, measures, fractions)
+    of_large = large.groupBy(key).agg(row_count().alias("_rows"), *aggregates).join(quantiles, key, "left")
+    return _select_from_arrays(small, key, measures, aggregates, fractions).unionByName(of_large.drop("_rows"))
 
-    lists = [F.sort_array(F.collect_list(F.when(is_small, F.col(m)))).alias(f"_{m}") for m in measures]
-    grouped = frame.groupBy(key).agg(*aggregates, *lists)
+
+def _select_from_arrays(
+    frame: DataFrame, key: str, measures: Sequence[str], aggregates: Sequence[Column], fractions: Mapping[str, float]
+) -> DataFrame:
+    arrays = {f"_{measure}": F.sort_array(F.collect_list(measure)) for measure in measures}
     quantiles = {
         f"{measure}_{name}": sorted_quantile(f"_{measure}", fraction)
         for measure in measures
         for name, fraction in fractions.items()
     }
-    if large is not None:
-        grouped = grouped.join(large.select(key, F.struct(*quantiles).alias("_large")), key, "left")
-        quantiles = {name: F.coalesce(F.col("_large")[name], value) for name, value in quantiles.items()}
-    return grouped.withColumns(quantiles).drop("_large", *[f"_{measure}" for measure in measures])
+    # Rows are shuffled as they are, because partial arrays of a value or two would be far larger.
+    groups = frame.repartition(key).groupBy(key)
+    grouped = groups.agg(*aggregates, *[values.alias(name) for name, values in arrays.items()])
+    return grouped.withColumns(quantiles).drop(*arrays)
 
 
 def _select_from_ranges(

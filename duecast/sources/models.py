@@ -13,6 +13,7 @@ from duecast.trees.model import Model, Tree, nodes_from_json, nodes_to_json
 
 # A loaded model goes to every scoring task. This much stored JSON is about 300 MB there.
 MAX_MODEL_BYTES = 1 << 30
+TREES_PER_FILE = 5_000
 
 HISTORY = "model_name string, iteration int, dataset string, metric string, metric_value double"
 
@@ -67,7 +68,7 @@ class ModelStore:
             history = small_table(self.spark, history, HISTORY).coalesce(1)
         return self.write(
             small_table(self.spark, headers, TABLES["saved_models"]).coalesce(1),
-            small_table(self.spark, trees, TABLES["saved_trees"]).coalesce(1),
+            small_table(self.spark, trees, TABLES["saved_trees"]).coalesce(len(trees) // TREES_PER_FILE + 1),
             history,
         )
 

@@ -142,6 +142,25 @@ def test_recorded_losses_are_those_of_the_model_across_checkpoints(frame, rows,
     assert curve(result, metric="multi_error")[-1] == pytest.approx(wrong[rows.fold == 0].mean())
 
 
+def test_many_partitions_and_blocks_give_the_same_model(spark, frame, rows, monkeypatch, request):
+    settings = replace(SMALL, max_depth=1, row_share=0.8)
+    plain = fit(frame, "grade", objectives.Softmax(3), settings)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 20)
+    request.addfinalizer(lambda: spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch"))
+    limits = {
+        "batches.FAN_IN": 3,
+        "batches.BLOCK_ROWS": 30,
+        "dataset.BYTES_PER_PARTITION": 6_000,
+        "boosting.CHECKPOINT_TREES": 1,
+        "boosting.CHECKPOINT_ITERATIONS": 1,
+    }
+    for name, value in limits.items():
+        monkeypatch.setattr(f"duecast.trees.{name}", value)
+    spread = fit(frame, "grade", objectives.Softmax(3), settings)
+    np.testing.assert_allclose(spread.model.raw_scores(matrix(rows)), plain.model.raw_scores(matrix(rows)))
+    np.testing.assert_allclose(curve(spread, "training"), curve(plain, "training"))
+
+
 def test_training_stops_after_its_patience(frame):
     settings = replace(SMALL, iterations=50, learning_rate=1.5, patience=2)
     result = fit(frame, "y", objectives.SquaredError(), settings, part=hold_out(F.col("fold") == 0))
