@@ -30,7 +30,7 @@ from duecast.llm.tokenizer import Tokenizer
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 # From step to step, the pieces that open a sequence get at least this many times as numerous in it.
-STEP_RATIO = 1.25
+STEP_RATIO = 1.5
 RUN = ["slice", "size", "is_piece"]
 
 

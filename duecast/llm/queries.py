@@ -7,16 +7,26 @@ and compare between runs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duecast.llm.decontamination import find_contamination
 from duecast.llm.exact_dedup import find_exact_duplicates
+from duecast.llm.labelled import in_fold
 from duecast.llm.packing import pack_best_fit, token_pieces
+from duecast.llm.pii.candidates import KINDS as PERSONAL_KINDS
+from duecast.llm.pii.detection import find_personal_data
+from duecast.llm.quality import fit_quality_model, score_quality
+from duecast.llm.secret_scan import FORMATS as SECRET_FORMATS
+from duecast.llm.secret_scan import find_secrets
 from duecast.llm.simhash import find_near_duplicates
+from duecast.llm.spans import count_kind, spell
 from duecast.llm.substring_dedup import remove_repeated_passages
 from duecast.llm.token_counts import count_tokens
 from duecast.llm.tokenizer import Tokenizer
+from duecast.llm.toxicity import DEFAULT_THRESHOLD, find_toxic
 from duecast.sources.folders import new_folder
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -28,12 +38,20 @@ BENCHMARK_WINDOW = 13
 WORDS_PER_HIT = 20
 SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 2
+GOOD_QUALITY = 0.7
+# The fold, and of how many, whose labels a classifier never sees, so that it can be judged on them.
+QUALITY_HOLDOUT = (2, 4)
+TOXICITY_HOLDOUT = (0, 5)
 
 
 def read_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def labels_outside(spark: SparkSession, folder: str, holdout: tuple[int, int]) -> DataFrame:
+    return read_table(spark, folder, "labels").where(~in_fold(*holdout))
+
+
 def packing_plan(documents: DataFrame) -> DataFrame:
     """Where each piece of these documents lies in the training sequences, with a checksum of its ids."""
     pieces = token_pieces(documents, Tokenizer.named(VOCABULARY), SEQUENCE_TOKENS, END_OF_DOCUMENT)
@@ -81,3 +99,44 @@ def exact_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of copies that differ only in white space, and the one that stays."""
     found = find_exact_duplicates(read_table(spark, folder))
     return found.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The credentials in each document, and the guess cost in bits of its weakest."""
+    by_format = F.filter("spans", lambda span: span["kind"].isin(*SECRET_FORMATS))
+    report = _span_report(by_format, SECRET_FORMATS)
+    return find_secrets(read_table(spark, folder)).select(*report, F.array_min("spans.bits").alias("weakest_bits"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """The e-mail addresses, IP addresses, card numbers and phone numbers in each document."""
+    by_rule = F.filter("spans", lambda span: span["certain"])
+    return find_personal_data(read_table(spark, folder)).select(*_span_report(by_rule, PERSONAL_KINDS))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is of good quality."""
+    documents = read_table(spark, folder)
+    model = fit_quality_model(documents, labels_outside(spark, folder, QUALITY_HOLDOUT))
+    return score_quality(documents, model).select(*_score_report(QUALITY_HOLDOUT, GOOD_QUALITY))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, and whether its language's threshold rejects it."""
+    found = find_toxic(read_table(spark, folder), labels_outside(spark, folder, TOXICITY_HOLDOUT))
+    return found.select(*_score_report(TOXICITY_HOLDOUT, DEFAULT_THRESHOLD), "threshold", "rejected")
+
+
+def _span_report(base: Column, kinds: Iterable[str]) -> list[Column]:
+    """Counts and a digest of the spans that fixed rules find, and then all spans."""
+    return [
+        F.col("doc_id"),
+        *[count_kind(base, kind).alias(f"n_{kind}") for kind in kinds],
+        F.sha2(spell(base), 256).alias("base_sha256"),
+        spell(F.col("spans")).alias("spans"),
+    ]
+
+
+def _score_report(holdout: tuple[int, int], cut: float) -> list[Column]:
+    predicted = (F.col("score") >= cut).cast("int").alias("predicted")
+    return [F.col("doc_id"), in_fold(*holdout).alias("held_out"), F.col("score"), predicted]
