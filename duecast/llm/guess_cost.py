@@ -11,7 +11,7 @@ import re
 import string
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from itertools import chain, groupby
+from itertools import accumulate, chain, groupby
 from math import inf, log2
 from typing import NamedTuple
 
@@ -112,7 +112,9 @@ class GuessCost:
 
     def _repeats(self, value: str) -> Iterator[Segment]:
         for match in REPEAT.finditer(value):
-            yield Segment("repeat", *match.span(), self.bits(match[1]) + log2(len(match[0]) // len(match[1])))
+            unit, unit_bits = len(match[1]), self.bits(match[1])
+            for start, end in _heads_and_tails(*match.span(), 2 * unit):
+                yield Segment("repeat", start, end, unit_bits + log2(end - start))
 
 
 def brute_force_bits(value: str) -> float:
@@ -138,10 +140,17 @@ def _dates(value: str) -> Iterator[Segment]:
 def _walks(value: str, places: dict[str, complex]) -> Iterator[Segment]:
     """Runs of neighbouring keys: a first key, a length, and a place and direction for each turn."""
     moves = [places[b] - places[a] if a in places and b in places else None for a, b in zip(value, value[1:])]
-    start = 0
+    turns_before = [0, *accumulate(a != b for a, b in zip(moves, moves[1:]))]
+    first = 0
     for is_walk, run in groupby(moves, NEIGHBOURS.__contains__):
-        run = list(run)
-        if is_walk and (length := len(run) + 1) >= MIN_WALK:
-            turns = sum(a != b for a, b in zip(run, run[1:]))
-            yield Segment("walk", start, start + length, log2(len(places)) + (turns + 1) * log2(len(NEIGHBOURS) * length))
-        start += len(run)
+        steps = len(list(run))
+        for start, end in _heads_and_tails(first, first + steps + 1, MIN_WALK) if is_walk else ():
+            strokes = turns_before[end - 2] - turns_before[start] + 1
+            yield Segment("walk", start, end, log2(len(places)) + strokes * log2(len(NEIGHBOURS) * (end - start)))
+        first += steps
+
+
+def _heads_and_tails(start: int, end: int, least: int) -> Iterator[tuple[int, int]]:
+    """A run and its shortenings from either side, since its ends may belong to its neighbours by chance."""
+    yield from ((start, cut) for cut in range(start + least, end + 1))
+    yield from ((cut, end) for cut in range(start + 1, end - least + 1))

@@ -31,8 +31,8 @@ def find_personal_data(
 ) -> DataFrame:
     """(doc_id, spans, redacted) for every row, repeated or not. Null is the empty text, which has no spans.
 
-    A span is (kind, start, end, certain, score), in order of ``KINDS`` and then of start. Certain spans always
-    stay. Another is added if its score reaches its kind's threshold and no selected span contains it.
+    A span is (kind, start, end, certain, score), in order of ``KINDS`` and then of start. A rule's verdict is
+    final. A span without one is added if its score reaches its kind's threshold and no selected span contains it.
 
     The trees learn from ``annotated`` rows of (doc_id, text, spans), by default generated ones, and from the
     verdicts of the rules on the documents. Thresholds are set for ``precision`` on annotated rows kept from the fit.
@@ -47,7 +47,7 @@ def find_personal_data(
     thresholds = calibrate_thresholds(labelled.where(calibrates).withColumn("score", score), precision)
 
     threshold = F.coalesce(*[F.when(F.col("kind") == kind, thresholds.get(kind, float("inf"))) for kind in KINDS])
-    selected = candidates.withColumn("score", score).where(F.col("certain") | (F.col("score") >= threshold))
+    selected = candidates.withColumn("score", score).where(F.coalesce("certain", F.col("score") >= threshold))
     texts = Lookup.of(_spans_by_row(selected)).attach_to(texts_of(documents).select("*", row_key()), [ROW_KEY])
     spans = F.coalesce("spans", F.array())
     return texts.select("doc_id", spans.alias("spans"), redact(F.col("text"), spans).alias("redacted"))
