@@ -20,13 +20,13 @@ from pyspark.sql import functions as F
 from duecast.functions.aggregates import row_count
 from duecast.llm.cuckoo import CuckooFilter
 from duecast.llm.rows import ROW_KEY, keep_rows, row_key
-from duecast.llm.tasks import shuffle_partitions, stash, texts_of
+from duecast.llm.tasks import HOT_COPIES, shuffle_partitions, stash, texts_of
 from duecast.operators.joins import Lookup, salted_join
 
 DIGESTS_PER_SHARD = 250_000
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 CONTENTS = f"doc_id bigint, {ROW_KEY} string, n_chars int, digest bigint, text_sha256 string, content string"
-SHARDS = "shard bigint, filter binary, keys array<bigint>, hits array<bigint>"
+SHARDS = "shard int, filter binary, keys array<bigint>, hits array<bigint>"
 
 
 def find_exact_duplicates(documents: DataFrame) -> DataFrame:
@@ -112,8 +112,8 @@ class DigestIndex:
                 change(shard, int(digest))
             return shard.as_table(key[0].as_py())
 
-        routed = digests.withColumn("shard", F.pmod(F.xxhash64("digest"), self.shard_count))
-        both = [side.repartition(self.shard_count, "shard").groupBy("shard") for side in (self.shards, routed)]
+        routed = digests.withColumn("shard", F.pmod(F.xxhash64("digest"), self.shard_count).cast("int"))
+        both = [side.repartitionById(self.shard_count, "shard").groupBy("shard") for side in (self.shards, routed)]
         return stash(both[0].cogroup(both[1]).applyInArrow(update, SHARDS), "filters")
 
 
@@ -141,7 +141,7 @@ class _Shard:
 
     def as_table(self, shard: int) -> pa.Table:
         keys, hits = (pa.array([sorted(digests)], pa.list_(pa.int64())) for digests in (self.keys, self.hits))
-        return pa.table({"shard": [shard], "filter": [bytes(self.filter)], "keys": keys, "hits": hits})
+        return pa.table({"shard": np.int32([shard]), "filter": [bytes(self.filter)], "keys": keys, "hits": hits})
 
 
 def _at_most_twice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,6 +157,6 @@ def _verify(suspects: DataFrame) -> DataFrame:
     bucket = ["digest", "content"]
     groups = suspects.groupBy(*bucket).agg(F.min(merit).alias("best"), row_count().alias("group_size"))
     repeat = F.row_number().over(Window.partitionBy(ROW_KEY, "text_sha256").orderBy("n_chars"))
-    return salted_join(suspects, groups, bucket, "inner").withColumns(
+    return salted_join(suspects, groups, bucket, "inner", hot_rows=HOT_COPIES).withColumns(
         {"keep_id": F.col("best.doc_id"), "kept": merit.eqNullSafe(F.col("best")) & (repeat == 1)}
     )

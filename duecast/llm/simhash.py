@@ -21,7 +21,7 @@ from duecast.functions.aggregates import row_count
 from duecast.llm.arrays import owners, ranges
 from duecast.llm.components import LINKS, connected_components, stars
 from duecast.llm.rows import ROW_KEY, keep_rows, row_key
-from duecast.llm.tasks import stash, text_udf, texts_of
+from duecast.llm.tasks import HOT_COPIES, stash, text_udf, texts_of
 from duecast.llm.words import Words
 from duecast.operators.joins import Lookup, salted_join
 
@@ -72,7 +72,7 @@ def group_fingerprints(prints: DataFrame, max_distance: int, bucket_rows: int =
     components = nodes.join(connected_components(links), "node", "left").select(
         "fingerprint", F.coalesce("parent", "node").alias("component_id")
     )
-    return salted_join(prints, components, ["fingerprint"])
+    return salted_join(prints, components, ["fingerprint"], hot_rows=HOT_COPIES)
 
 
 def _fingerprints(words: Words, shingle: int) -> pa.Array:

@@ -16,6 +16,8 @@ from duecast.llm.arrays import offsets_of, run_starts
 from duecast.sources.folders import new_folder
 
 SLICE_BYTES = 2 << 20
+# Groups of this many copies are salted in joins. That is early, because their rows may carry whole texts.
+HOT_COPIES = 1_000
 
 
 def text_or_empty() -> Column:
