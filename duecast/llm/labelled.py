@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -10,7 +11,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duecast.functions.hashing import shuffled
-from duecast.llm.tasks import stash, texts_of
+from duecast.llm.arrays import GOLDEN, mix, owners
+from duecast.llm.tasks import slices, stash, texts_of
+from duecast.llm.words import Words
+
+BANDS, HASHES_PER_BAND = 4, 2
 
 
 class SampleBounds(NamedTuple):
@@ -24,6 +29,12 @@ class Sample(NamedTuple):
     texts: pa.Array
     labels: np.ndarray
 
+    def thinned(self) -> Sample:
+        """One text of each set of look-alikes with one label. Else a much-copied text's rare words would seem telling."""
+        signatures = np.hstack([_signatures(self.texts[rows]) for rows in slices(self.texts)]) + self.labels
+        kept = reduce(np.intersect1d, (np.unique(band, return_index=True)[1] for band in signatures))
+        return Sample(self.texts.take(kept), self.labels[kept])
+
 
 def in_fold(fold: int, folds: int) -> Column:
     """Whether the CRC-32 of ``doc_id`` as text leaves this remainder. A row without an id is in no fold."""
@@ -50,3 +61,15 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, bounds: SampleBound
     sample = rows.join(F.broadcast(totals.where(F.col("so_far") <= bounds.text_bytes)), "doc_id").toArrow()
     sample = sample.sort_by("doc_id")
     return Sample(sample["text"].combine_chunks(), sample["label"].to_numpy().astype(bool))
+
+
+def _signatures(texts: pa.Array) -> np.ndarray:
+    """Bands x texts: sums of the least hashes of word pairs, which texts with mostly the same pairs tend to share."""
+    words = Words.of(texts)
+    hashes, text = words.hashes(), owners(words.counts)
+    pairs, starts = hashes.copy(), words.window_starts(2)
+    pairs[starts] += hashes[starts + 1] * GOLDEN
+    least = np.full((BANDS * HASHES_PER_BAND, len(texts)), np.iinfo(np.uint64).max, np.uint64)
+    for seed, row in enumerate(least):
+        np.minimum.at(row, text, mix(pairs + np.uint64(seed)))
+    return least.reshape(BANDS, HASHES_PER_BAND, len(texts)).sum(axis=1)

@@ -31,7 +31,6 @@ class CnnSettings:
     batch_documents: int = 32
     learning_rate: float = 0.02
     embedding_rate: float = 0.1
-    word_dropout: float = 0.1
     seed: int = 0
 
 
@@ -50,7 +49,7 @@ class TextCnn:
 
     @classmethod
     def fit(cls, texts: pa.Array, positive: np.ndarray, settings: CnnSettings) -> TextCnn:
-        """Mini-batch gradient descent on the log loss, with both classes drawn equally often.
+        """Descend on the log loss in batches with as many of each class, then restore the classes' true odds.
 
         Gradients reach only the words that win a pooling, so from a random start they rarely find the few telling
         ones. The first dimension of each embedding therefore starts at its word's log odds.
@@ -62,6 +61,7 @@ class TextCnn:
         documents = [document for rows, offsets in encoded for document in np.split(rows, offsets[1:])[:-1]]
         if classes := [np.flatnonzero(positive == label) for label in np.unique(positive)]:
             network._descend(documents, positive, classes)
+        network.output_bias += np.log(_odds(positive))
         return network
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
@@ -100,8 +100,7 @@ class TextCnn:
         squares = [np.zeros_like(layer) for layer in layers]
         for update in range(settings.updates):
             batch = np.concatenate([random.choice(rows, settings.batch_documents // len(classes)) for rows in classes])
-            thinned = [documents[i] * (random.random(len(documents[i])) >= settings.word_dropout) for i in batch]
-            gradients, windows, to_inputs = self.gradients(thinned, positive[batch])
+            gradients, windows, to_inputs = self.gradients([documents[i] for i in batch], positive[batch])
             fading = 1 - update / settings.updates
             for layer, gradient, square in zip(layers, gradients, squares):
                 square += (gradient**2 - square) / min(update + 1, 100)
@@ -146,11 +145,14 @@ def _bucket_log_odds(texts: pa.Array, positive: np.ndarray, min_documents: int)
         in_positive.append(seen[-1][positive[rows][pairs >> 32]])
     buckets, total = np.unique(np.concatenate(seen), return_counts=True)
     hits = np.bincount(np.searchsorted(buckets, np.concatenate(in_positive)), minlength=len(buckets))
-    # Each count is smoothed with one positive text's worth of texts at the overall rate.
-    prior_odds = (positive.sum() + 1) / (len(positive) - positive.sum() + 1)
-    log_odds = np.log((hits + 1) / (total - hits + 1 / prior_odds) / prior_odds)
+    # Counts are smoothed towards the overall rate, and one standard error is taken off for the luck of rare words.
+    log_odds = np.log((hits + 1) / ((total - hits) * _odds(positive) + 1)) - (hits + 1) ** -0.5
     return buckets[total >= min_documents], np.maximum(log_odds[total >= min_documents], 0)
 
 
+def _odds(positive: np.ndarray) -> float:
+    return (positive.sum() + 1) / ((~positive).sum() + 1)
+
+
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -logits))

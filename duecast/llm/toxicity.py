@@ -64,7 +64,7 @@ def calibrate_thresholds(scores: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _fitted_score(documents: DataFrame, labels: DataFrame, bounds: SampleBounds, settings: CnnSettings) -> Column:
-    sample = labelled_sample(documents, known_labels(labels, "toxic"), bounds)
+    sample = labelled_sample(documents, known_labels(labels, "toxic"), bounds).thinned()
     if not len(sample.labels):
         return F.lit(0.0)
     network = ship(documents.sparkSession, TextCnn.fit(sample.texts, sample.labels, settings))
