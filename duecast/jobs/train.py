@@ -35,7 +35,6 @@ REPAY_DAY_SETTINGS = TreeSettings(
     l2=10.0,
     seed=SEED,
 )
-REPAY_DAY_BINS = 63
 
 ENSEMBLE = ("day_a", "day_b")
 CODED_COLUMNS = ("gender", "id_province", "id_city")
@@ -47,8 +46,8 @@ def fit_repay_day(
     """Fit and save 33-class models on the train subset, each stopped early by its loss on the validation subset."""
     learners = [Learner(name, Softmax(CLASS_COUNT), settings) for name, settings in members.items()]
     labelled, part = loans.where(F.col("subset") != TEST), hold_out(F.col("subset") == VALIDATION)
-    outputs = CLASS_COUNT * len(learners)
-    with TrainingSet(labelled, features, "label", part=part, max_bins=REPAY_DAY_BINS, outputs=outputs) as data:
+    binning, outputs = learners[0].settings.binning, CLASS_COUNT * len(learners)
+    with TrainingSet(labelled, features, "label", part=part, binning=binning, outputs=outputs) as data:
         fits = boost(data, learners)
     history = [measurement for fit in fits for measurement in fit.history]
     return ModelStore(loans.sparkSession, folder).save([fit.model for fit in fits], history)

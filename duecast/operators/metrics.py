@@ -8,11 +8,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duecast.functions import ColumnOrName, as_column
-from duecast.functions.arrays import array_total, position_of_max
+from duecast.functions.arrays import position_of_max
 from duecast.operators.running import running_totals, slice_by_range
 
 # Probabilities are raised to this before taking logarithms.
 LEAST_PROBABILITY = 1e-15
+# Scores are compared at this many decimals, so that the order of a sum cannot decide a tie.
+SCORE_DECIMALS = 9
 
 
 def multi_logloss(probabilities: ColumnOrName, label: ColumnOrName) -> Column:
@@ -72,42 +74,6 @@ def auc_with(scored: DataFrame, score: str, label: str, groups: Sequence[str], m
     return auc(scored, score, label, groups).join(scored.groupBy(*groups).agg(*metrics), list(groups))
 
 
-def ranking_quality(
-    scored: DataFrame, groups: Sequence[str], score: str, grade: str, key: str, cutoffs: Sequence[int]
-) -> DataFrame:
-    """Per group and cutoff ``k``: ``rows``, ``ndcg`` and ``average_precision``; both are 1 if nothing is relevant.
-
-    Only the best ``max(cutoffs)`` rows of each group leave a task. The ideal order comes from counts per grade.
-    """
-    depth, groups = max(cutoffs), list(groups)
-    by_score = Window.partitionBy(*groups).orderBy(F.desc(score), key)
-    ranked = scored.withColumn("position", F.row_number().over(by_score)).where(F.col("position") <= depth)
-    found = ranked.groupBy(*groups).agg(F.sort_array(F.collect_list(F.struct("position", grade)))[grade].alias("found"))
-
-    leading = F.array_repeat(grade, F.least(F.col("count"), F.lit(depth)).cast("int"))
-    sizes = scored.groupBy(*groups, grade).count()
-    possible = sizes.groupBy(*groups).agg(
-        F.sum("count").alias("rows"),
-        F.sum(F.when(F.col(grade) > 0, F.col("count")).otherwise(0)).alias("relevant"),
-        F.sort_array(F.flatten(F.collect_list(leading)), asc=False).alias("ideal"),
-    )
-
-    k = F.col("k")
-    ndcg = F.try_divide(_discounted_gain(F.slice("found", 1, k)), _discounted_gain(F.slice("ideal", 1, k)))
-    precision = F.try_divide(_summed_precision(F.slice("found", 1, k)), F.least(k, F.col("relevant")))
-    return (
-        found.join(possible, groups)
-        .withColumn("k", F.explode(F.lit(list(cutoffs))))
-        .select(
-            *groups,
-            "k",
-            "rows",
-            F.coalesce(ndcg, F.lit(1.0)).alias("ndcg"),
-            F.coalesce(precision, F.lit(1.0)).alias("average_precision"),
-        )
-    )
-
-
 def stopping_points(history: DataFrame, curve: str, loss: str, patience: int) -> DataFrame:
     """Per curve of (iteration, loss) rows: where ``patience`` iterations without a lower loss would end it."""
     iteration = F.col("iteration")
@@ -152,12 +118,3 @@ def summarise_folds(history: DataFrame, fold: str, loss: str) -> DataFrame:
 
 def _surprise(probability: Column) -> Column:
     return -F.log(F.greatest(probability, F.lit(LEAST_PROBABILITY)))
-
-
-def _discounted_gain(grades: Column) -> Column:
-    return array_total(F.transform(grades, lambda grade, index: (F.pow(2, grade) - 1) / F.log2(index + 2)))
-
-
-def _summed_precision(grades: Column) -> Column:
-    positions = F.array_compact(F.transform(grades, lambda grade, index: F.when(grade > 0, index + 1)))
-    return array_total(F.transform(positions, lambda position, earlier_hits: (earlier_hits + 1) / position))

@@ -12,8 +12,9 @@ from duecast.functions.arrays import elementwise_mean, named_rows
 from duecast.functions.repayment import OVERDUE_CLASS, deal_month, is_overdue, relevance
 from duecast.jobs.forecast import score_forecast, score_loans, with_probabilities
 from duecast.jobs.train import ENSEMBLE
-from duecast.operators import cash, metrics
-from duecast.plans.predictions import DAYS_EARLY, OVERDUE, SCORE_DECIMALS, ready_to_score, with_age_baseline
+from duecast.operators import cash, metrics, ranking
+from duecast.operators.metrics import SCORE_DECIMALS
+from duecast.plans.predictions import DAYS_EARLY, OVERDUE, ready_to_score, with_age_baseline
 from duecast.sources.book import LoanBook
 from duecast.sources.folders import new_folder, pin
 from duecast.trees import scoring
@@ -117,9 +118,9 @@ def overdue_auc_by_month(spark: SparkSession, folder: str, custom_metric: Column
 def ranking_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """How well the days-early model puts each deal day's early payers first, at 1, 5 and 10 loans."""
     loans, [model] = _labelled_loans(spark, folder, DAYS_EARLY)
-    score = F.round(scoring.prediction(loans, model), SCORE_DECIMALS)
+    score = scoring.prediction(loans, model)
     scored = pin(loans.select("auditing_date", "listing_id", relevance().alias("relevance"), score.alias("score")))
-    quality = metrics.ranking_quality(scored, ["auditing_date"], "score", "relevance", "listing_id", [1, 5, 10])
+    quality = ranking.ranking_quality(scored, ["auditing_date"], "score", "relevance", "listing_id", [1, 5, 10])
     return quality.withColumnRenamed("rows", "loans")
 
 

@@ -14,11 +14,12 @@ from duecast.functions import clamp
 from duecast.functions.arrays import array_total
 from duecast.functions.repayment import CLASS_COUNT, OVERDUE_CLASS, is_overdue, relevance
 from duecast.jobs.split import SEED
-from duecast.jobs.train import REPAY_DAY_BINS, REPAY_DAY_SETTINGS
-from duecast.operators.metrics import ranking_quality
+from duecast.jobs.train import REPAY_DAY_SETTINGS
+from duecast.operators.metrics import SCORE_DECIMALS
+from duecast.operators.ranking import ndcg_pulls, ranking_quality, with_positions
 from duecast.operators.sampling import with_class_weights, with_folds
 from duecast.plans.evaluation import is_later_deal
-from duecast.plans.predictions import DAYS_EARLY, OVERDUE, SCORE_DECIMALS, ready_to_score
+from duecast.plans.predictions import DAYS_EARLY, OVERDUE, ready_to_score
 from duecast.plans.training_data import FOLDS
 from duecast.sources.book import LoanBook
 from duecast.sources.folders import new_folder, pin
@@ -35,6 +36,7 @@ from duecast.trees.settings import Schedule, TreeSettings
 from duecast.trees.validation import cross_validate
 
 COMPACT = TreeSettings(iterations=20, learning_rate=0.2, max_depth=3, min_leaf_rows=20, l2=10.0, seed=SEED)
+FOLD_SETTINGS = replace(REPAY_DAY_SETTINGS, iterations=100)
 
 RISK_DIRECTIONS = {"user_repay_ratio": -1, "rate": 1}
 
@@ -136,20 +138,14 @@ def fit_custom_objective(
 
 def fit_loan_ranker(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """A score that puts each deal day's early payers first and its overdue loans last."""
-    loans = _loans(spark, folder).withColumn("relevance", relevance())
-    with TrainingSet(loans, MODEL_INPUTS, "relevance", part=hold_out("held_out"), group="auditing_date") as data:
-        model = boost(data, [Learner("ranker", objectives.PairwiseRanking(), COMPACT)])[0].model
+    return _ranked(_loans(spark, folder), objectives.PairwiseRanking(), [1], output)
 
-    # Nothing stops early here, so the whole curve is measured in one job afterwards.
-    stages = F.posexplode_outer(scoring.staged_scores(loans, model)).alias("stage", "score")
-    staged = loans.where("held_out").select("listing_id", "auditing_date", "relevance", stages)
-    quality = ranking_quality(staged, ["stage", "auditing_date"], "score", "relevance", "listing_id", [1])
-    curve = quality.groupBy((F.col("stage") + 1).alias("iteration")).agg(F.avg("ndcg").alias("metric_value"))
-    labels = {"model_name": F.lit(model.name), "dataset": F.lit(VALIDATION), "metric": F.lit("ndcg@1")}
-    ModelStore(spark, output or new_folder(spark, "model")).save([model], curve.withColumns(labels))
 
-    score = scoring.prediction(loans, model).alias("score")
-    return loans.select("listing_id", "auditing_date", "held_out", "relevance", score)
+def fit_top_weighted_ranker(spark: SparkSession, folder: str, output: str | None = None, k: int = 10) -> DataFrame:
+    """Each deal day's loans ranked so that the first ``k`` places matter most, with the pulls still acting on each."""
+    ranked = pin(_ranked(_loans(spark, folder), objectives.LambdaRank(k=k), sorted({1, k}), output))
+    pulls = ndcg_pulls(ranked, "auditing_date", "score", "relevance", "listing_id", k).drop("curvature")
+    return with_positions(ranked, "auditing_date", "score", "listing_id").join(pulls, "listing_id")
 
 
 def continue_training(
@@ -176,11 +172,12 @@ def continue_training(
     return scored.withColumn("probability", 1 / (1 + F.exp(-(F.col("base_score") + F.col("added_score")))))
 
 
-def cross_validate_repay_day(spark: SparkSession, folder: str) -> DataFrame:
+def cross_validate_repay_day(spark: SparkSession, folder: str, settings: TreeSettings = FOLD_SETTINGS) -> DataFrame:
     """The 33-class model's held-out loss in five stratified folds of all loans, up to the best iteration."""
     loans = pin(with_folds(_loans(spark, folder), "listing_id", FOLDS, SEED, strata=["label"]))
-    learner = Learner("fold", objectives.Softmax(CLASS_COUNT), replace(REPAY_DAY_SETTINGS, iterations=100))
-    return cross_validate(loans, MODEL_INPUTS, "label", FOLDS, learner, REPAY_DAY_BINS)
+    learner = Learner("fold", objectives.Softmax(CLASS_COUNT), settings, measure_training=False)
+    curves = cross_validate(loans, MODEL_INPUTS, "label", FOLDS, learner).drop("dataset", "metric")
+    return curves.toDF("iteration", "fold_losses", "loss_mean", "loss_std")
 
 
 def best_split_per_feature(spark: SparkSession, folder: str) -> DataFrame:
@@ -222,13 +219,32 @@ def _fit(
     loans: DataFrame, learner: Learner, output: str | None, inputs: Sequence[str] = MODEL_INPUTS, **columns
 ) -> Fit:
     """Fit to the column that the learner is named after, and save the model with its learning curves."""
-    spark = loans.sparkSession
-    with TrainingSet(loans, inputs, learner.name, part=hold_out("held_out"), **columns) as data:
+    spark, binning = loans.sparkSession, learner.settings.binning
+    with TrainingSet(loans, inputs, learner.name, part=hold_out("held_out"), binning=binning, **columns) as data:
         [fit] = boost(data, [learner])
     ModelStore(spark, output or new_folder(spark, "model")).save([fit.model], fit.history)
     return fit
 
 
+def _ranked(loans: DataFrame, objective: objectives.Objective, cutoffs: Sequence[int], output: str | None) -> DataFrame:
+    """Fit a ranker of each deal day's loans, save it with its held-out NDCG at ``cutoffs``, and score the loans."""
+    spark, loans = loans.sparkSession, loans.withColumn("relevance", relevance())
+    with TrainingSet(loans, MODEL_INPUTS, "relevance", part=hold_out("held_out"), group="auditing_date") as data:
+        model = boost(data, [Learner("ranker", objective, COMPACT)])[0].model
+
+    # Nothing stops early here, so the whole curve is measured in one job afterwards.
+    stages = F.posexplode_outer(scoring.staged_scores(loans, model)).alias("stage", "score")
+    staged = loans.where("held_out").select("listing_id", "auditing_date", "relevance", stages)
+    quality = ranking_quality(staged, ["stage", "auditing_date"], "score", "relevance", "listing_id", cutoffs)
+    point = [(F.col("stage") + 1).alias("iteration"), F.format_string("ndcg@%d", "k").alias("metric")]
+    curve = quality.groupBy(*point).agg(F.avg("ndcg").alias("metric_value"))
+    labels = {"model_name": F.lit(model.name), "dataset": F.lit(VALIDATION)}
+    ModelStore(spark, output or new_folder(spark, "model")).save([model], curve.withColumns(labels))
+
+    score = scoring.prediction(loans, model).alias("score")
+    return loans.select("listing_id", "auditing_date", "held_out", "relevance", score)
+
+
 def _fit_overdue(loans: DataFrame, settings: TreeSettings, output: str | None, **columns) -> Fit:
     return _fit(loans, Learner(OVERDUE, objectives.BinaryLogLoss(), settings), output, **columns)
 

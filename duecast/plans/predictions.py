@@ -21,9 +21,6 @@ from duecast.trees.model import Model
 
 OVERDUE, DAYS_EARLY = "overdue", "days_early"
 
-# Scores are compared at this many decimals, so that the order of a sum cannot decide a tie.
-SCORE_DECIMALS = 9
-
 
 def ready_to_score(book: LoanBook, loans: DataFrame, *names: str) -> tuple[DataFrame, list[Model]]:
     """Load models that are saved in the loan book, and give ``loans`` the inputs that they need."""

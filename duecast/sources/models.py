@@ -11,7 +11,7 @@ from duecast.session import concurrently
 from duecast.sources.schemas import TABLES, small_table
 from duecast.trees.model import Model, Tree, nodes_from_json, nodes_to_json
 
-# A loaded model goes to every scoring task. This much stored JSON is about 300 MB there.
+# A loaded model goes to every scoring task. This much stored JSON is about 500 MB there.
 MAX_MODEL_BYTES = 1 << 30
 TREES_PER_FILE = 5_000
 

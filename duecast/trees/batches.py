@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-import gc
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from functools import reduce
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql.types import BinaryType, StructType
 
 from duecast.sources.schemas import INT, TEXT, schema_of
 
-# No task, nor the application itself, adds up more partial sums than this per key.
+# No task adds up more partial sums than this per key.
 FAN_IN = 16
 
 # A block is one Spark row that holds many rows in Arrow form. Spark then caches it and hands it to a task
@@ -59,8 +60,8 @@ def unpack(column: pa.Array, dtype: type) -> np.ndarray:
 class Batch:
     """Some rows of an Arrow batch. Columns are decoded on first use; matrices come as width x rows."""
 
-    def __init__(self, arrow: pa.RecordBatch, rows: np.ndarray | None = None) -> None:
-        self._arrow, self._rows = arrow, rows
+    def __init__(self, arrow: pa.RecordBatch, rows: np.ndarray | None = None, team: int = 0) -> None:
+        self._arrow, self._rows, self.team = arrow, rows, team
         self._decoded: dict[str, np.ndarray] = {}
 
     def __len__(self) -> int:
@@ -86,7 +87,8 @@ class Batch:
         return pa.table(dict(zip(own.schema.names, own.columns)) | added)
 
     def joined_with(self, table: pa.Table, keys: Sequence[str]) -> Batch:
-        return Batch(self.to_table().join(table, list(keys), use_threads=False).combine_chunks().to_batches()[0])
+        [joined] = self.to_table().join(table, list(keys), use_threads=False).combine_chunks().to_batches()
+        return Batch(joined, team=self.team)
 
     def _decode(self, name: str, decode: Callable[[pa.Array], np.ndarray]) -> np.ndarray:
         if name not in self._decoded:
@@ -99,26 +101,37 @@ class Batch:
 Summands = Callable[[Batch], Iterable[tuple[str, np.ndarray]]]
 
 
-def sum_arrays(frame: DataFrame, partitions: int, summands: Summands) -> dict[str, np.ndarray]:
+def sum_arrays(
+    frame: DataFrame,
+    partitions: int,
+    summands: Summands,
+    finish: Callable[[str, np.ndarray], np.ndarray] = lambda key, total: total,
+    teams: int = 1,
+) -> dict[str, np.ndarray]:
     """Sum, per key, the arrays that ``summands`` yields for every batch of ``frame``. They come back flat.
 
-    Each task sums its own batches. Shuffles then merge ``FAN_IN`` partial sums at a time, spread by key,
-    until few enough are left to collect. Sums are taken in a fixed order, so reruns agree to the last bit.
+    Each task sums its own batches, and shuffles merge ``FAN_IN`` partial sums at a time, spread by key. The task
+    that completes a sum applies ``finish``, and only that result is collected. Sums are taken in a fixed order, so
+    reruns agree to the last bit. Each of ``teams`` reads all blocks, and should yield only its own keys.
     """
 
+    def as_table(sums: dict[str, np.ndarray], lane: int, lanes: int) -> pa.Table:
+        return _as_table(sums if lanes > 1 else {key: finish(key, total) for key, total in sums.items()}, lane)
+
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _settle_worker()
         sums = _add_up(pair for batch in _opened(batches) for pair in summands(batch))
-        yield from _as_table(sums, TaskContext.get().partitionId()).to_batches()
-
-    def merge(partials: pa.Table) -> pa.Table:
-        return _as_table(_add_up(_entries(partials)), partials["lane"][0].as_py() // FAN_IN)
-
-    partials = frame.mapInArrow(sum_partition, _PARTIAL_SUMS)
-    while partitions > FAN_IN:
-        neighbours = partials.withColumn("target", F.floor(F.col("lane") / FAN_IN)).groupBy("key", "target")
-        partials = neighbours.applyInArrow(merge, _PARTIAL_SUMS)
-        partitions = math.ceil(partitions / FAN_IN)
+        yield from as_table(sums, TaskContext.get().partitionId() % partitions, partitions).to_batches()
+
+    def merge_into(lanes: int) -> Callable[[pa.Table], pa.Table]:
+        return lambda partials: as_table(_add_up(_entries(partials)), partials["target"][0].as_py(), lanes)
+
+    if teams > 1:
+        frame = reduce(DataFrame.union, [frame.selectExpr("*", f"{team} AS team") for team in range(teams)])
+    partials, lanes = frame.mapInArrow(sum_partition, _PARTIAL_SUMS), partitions
+    while lanes > 1:
+        neighbours = partials.withColumn("target", F.floor(F.col("lane") / FAN_IN))
+        neighbours = neighbours.repartition(partitions * teams, "key", "target").groupBy("key", "target")
+        partials = neighbours.applyInArrow(merge_into(lanes := math.ceil(lanes / FAN_IN)), _PARTIAL_SUMS)
     return _add_up(_entries(partials.toArrow()))
 
 
@@ -174,18 +187,14 @@ def _block(tables: Sequence[pa.Table]) -> pa.RecordBatch:
 
 def _opened(batches: Iterable[pa.RecordBatch]) -> Iterator[Batch]:
     for arrow in batches:
-        if arrow.schema.names == BLOCKS.names:
-            yield from (Batch(rows) for block in arrow.column(0) for rows in pa.ipc.open_stream(block.as_buffer()))
+        if "block" in arrow.schema.names:
+            teams = arrow["team"].to_pylist() if "team" in arrow.schema.names else repeat(0)
+            for block, team in zip(arrow["block"], teams):
+                yield from (Batch(rows, team=team) for rows in pa.ipc.open_stream(block.as_buffer()))
         elif arrow.num_rows:
             yield Batch(arrow)
 
 
-def _settle_worker() -> None:
-    """Hide the loaded libraries from the garbage collection that follows each task and would outlast a short one."""
-    if not gc.get_freeze_count():
-        gc.freeze()
-
-
 def _add_up(pairs: Iterable[tuple[str, np.ndarray]]) -> dict[str, np.ndarray]:
     sums: dict[str, np.ndarray] = {}
     for key, values in pairs:

@@ -7,18 +7,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duecast.features.vectors import feature_vector
+from duecast.features.vectors import INDICATORS, feature_vector
 from duecast.functions import ColumnOrName
 from duecast.functions.aggregates import row_count
 from duecast.functions.hashing import uniform
+from duecast.operators.running import running_totals, slice_by_range
 from duecast.sources.schemas import small_table
 from duecast.trees.batches import to_lists, to_numpy
+from duecast.trees.settings import Binning
 
-MAX_BINS = 255
-EDGE_SAMPLE_ROWS = 200_000
 MISSING_BIN = 0
 
 _STORED = "position int, feature string, edges array<double>"
@@ -30,6 +30,7 @@ class Bins:
 
     names: tuple[str, ...]
     edges: tuple[np.ndarray, ...]
+    categorical: frozenset[str] = frozenset()
 
     @property
     def sizes(self) -> np.ndarray:
@@ -48,37 +49,20 @@ class Bins:
 
 
 def learn_bins(
-    frame: DataFrame,
-    names: Sequence[str],
-    key: ColumnOrName,
-    total_rows: int,
-    max_bins: int = MAX_BINS,
-    sample_rows: int = EDGE_SAMPLE_ROWS,
+    frame: DataFrame, names: Sequence[str], key: ColumnOrName, total_rows: int, binning: Binning = Binning()
 ) -> Bins:
-    """Learn equally filled bins from about ``sample_rows`` rows. A feature with few values gets a bin for each.
+    """Learn equally filled bins from all rows. A feature with few values gets a bin for each, however rare.
 
-    The sample bounds each feature's window. It is drawn by ``key``, so edges do not depend on the partitioning.
+    Edges are exact quantiles, so they do not depend on the partitioning. A sample, if asked for, is drawn by ``key``.
     """
-    if not 2 <= max_bins <= MAX_BINS:
-        raise ValueError(f"max_bins must be 2 to {MAX_BINS}")
-    columns = sorted(set(names) & set(frame.columns))
-    counts = (
-        frame.where(uniform(key, "bins") * total_rows < sample_rows)
-        .select(F.posexplode(feature_vector(frame, columns)).alias("position", "value"))
-        .dropna()
-        .groupBy("position", "value")
-        .count()
-    )
-    ascending = Window.partitionBy("position").orderBy("value")
-    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    so_far, total = F.sum("count").over(ascending), F.sum("count").over(whole)
-    fills_a_bin = F.floor(so_far * max_bins / total) > F.floor((so_far - F.col("count")) * max_bins / total)
-    is_edge = (so_far < total) & (fills_a_bin | (row_count().over(whole) <= max_bins))
-    edges = counts.withColumn("is_edge", is_edge).where("is_edge")
-    found = dict(edges.groupBy("position").agg(F.collect_list("value")).collect())
-    learned = {name: np.sort(found.get(position, [])) for position, name in enumerate(columns)}
-    # The other features are indicators, which are 0 or 1.
-    return Bins(tuple(names), tuple(learned.get(name, np.zeros(1)) for name in names))
+    columns = sorted(set(names) & set(frame.columns) - set(binning.categorical))
+    drawn = frame.where(uniform(key, "bins") * total_rows < binning.sample_rows) if binning.sample_rows else frame
+    learned = _quantile_edges(drawn, columns, binning.max_bins) | _code_edges(frame, binning)
+    if not learned.keys() >= set(names):
+        # The other features are indicators, which have one edge unless they are constant.
+        holders = frame.select(F.explode(F.array_distinct(INDICATORS)).alias("name")).groupBy("name").count()
+        learned |= {row.name: np.zeros(1) for row in holders.where(F.col("count") < total_rows).collect()}
+    return Bins(tuple(names), tuple(learned.get(name, np.zeros(0)) for name in names), frozenset(binning.categorical))
 
 
 def bin_numbers(frame: DataFrame, bins: Bins) -> Column:
@@ -126,3 +110,25 @@ def bin_counts(rows: DataFrame, bins: Bins, conditions: Mapping[str, Column]) ->
         F.get("edges", number).alias("upper_bound"),
         *[F.zeroifnull(name).alias(name) for name in conditions],
     )
+
+
+def _quantile_edges(frame: DataFrame, columns: Sequence[str], max_bins: int) -> dict[str, np.ndarray]:
+    """Values are counted before the shuffle and ranked in range slices, so no task holds a whole feature."""
+    values = frame.select(F.posexplode(feature_vector(frame, columns)).alias("position", "value")).dropna()
+    counts = values.groupBy("position", "value").agg(row_count().alias("rows")).withColumn("values", F.lit(1))
+    ranked = running_totals(slice_by_range(counts, ["position", "value"]), ["position"], ["value"], ["rows", "values"])
+    so_far, total = F.col("rows_running"), F.col("rows_total")
+    fills_a_bin = F.floor(so_far * max_bins / total) > F.floor((so_far - F.col("rows")) * max_bins / total)
+    edges = ranked.where((so_far < total) & (fills_a_bin | (F.col("values_total") <= max_bins)))
+    positions, values = (column.to_numpy() for column in edges.select("position", "value").toArrow().columns)
+    return {name: np.sort(values[positions == position]) for position, name in enumerate(columns)}
+
+
+def _code_edges(frame: DataFrame, binning: Binning) -> dict[str, np.ndarray]:
+    """Code n of a categorical feature gets bin n + 1."""
+    if not binning.categorical:
+        return {}
+    greatest = frame.agg(*[F.zeroifnull(F.max(name)) for name in binning.categorical]).first()
+    if max(greatest) >= binning.max_bins:
+        raise ValueError(f"category codes must be below {binning.max_bins}")
+    return {name: np.arange(float(code)) for name, code in zip(binning.categorical, greatest)}

@@ -6,16 +6,17 @@ import logging
 import zlib
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duecast.trees.dataset import HELD_OUT, Pass, TrainingSet
-from duecast.trees.growth import TreeGrower, grow, with_real_thresholds
+from duecast.trees.dataset import HELD_OUT, Rows, TrainingSet
+from duecast.trees.growth import TreeGrower, grow, grow_level, with_real_thresholds
 from duecast.trees.model import Model, Tree
-from duecast.trees.objectives import Objective, PairwiseRanking, RowMetric, TableMetric
+from duecast.trees.objectives import LambdaRank, Objective, PairwiseRanking, RowMetric, TableMetric
 from duecast.trees.settings import TreeSettings
 from duecast.trees.steps import Gauge, ModelSoFar, Step
 
@@ -33,7 +34,7 @@ class Learner:
 
     Attributes:
         validation: Names for the parts of the training set that are measured and never fitted on.
-        metrics: What to record per iteration, by default the objective's loss. The first decides when to stop.
+        metrics: What to record per iteration, by default the objective's loss.
         continues: The model whose used trees gave the training set its ``start`` scores; they are kept.
     """
 
@@ -59,11 +60,13 @@ class Fit:
     """A fitted model with its learning curves.
 
     ``last_weights()`` gives (row_id, sample_weight): how much each row counted in the last iteration.
+    ``stopped_by`` names the validation set and metric that chose the best iteration, if training could stop early.
     """
 
     model: Model
     history: list[Measurement]
     last_weights: Callable[[], DataFrame]
+    stopped_by: tuple[str, str] | None
 
 
 def boost(
@@ -86,12 +89,17 @@ def boost(
 
     active = boosters
     while active:
-        measured = _iterate(data, active)
+        steps = [booster.next_step() for booster in active if not booster.is_complete]
+        rows, inputs = _rows_for(data, steps), _chained([step.tree_inputs for step in steps])
+        gauges = {booster: booster.gauge() for booster in active if booster.grown}
+        sums = grow_level(rows, _growers(active), inputs, [gauge.sums for gauge in gauges.values() if gauge.metrics])
+        measured = [measurement for booster, gauge in gauges.items() for measurement in booster.record(gauge, sums)]
         if stop_together:
             _share_curves(active)
         if measured and on_iteration and on_iteration(measured):
             break
         active = [booster for booster in active if not booster.should_stop()]
+        grow(rows, _growers(active), inputs)
         for booster in active:
             booster.keep_step()
         if any(booster.needs_checkpoint for booster in active):
@@ -107,7 +115,7 @@ def _check(data: TrainingSet, learners: Sequence[Learner]) -> None:
     for learner in learners:
         settings, old = learner.settings, learner.continues
         can_rank = len(learners) == 1 and "group" in data.columns and not settings.top_gradient_share
-        if isinstance(learner.objective, PairwiseRanking) and not can_rank:
+        if isinstance(learner.objective, (PairwiseRanking, LambdaRank)) and not can_rank:
             raise ValueError("a ranking model is fitted alone, on rows with groups, and without gradient sampling")
         if unknown := {*settings.directions, *settings.gain_factors} - set(data.bins.names):
             raise ValueError(f"settings name features that the training set lacks: {sorted(unknown)}")
@@ -115,39 +123,39 @@ def _check(data: TrainingSet, learners: Sequence[Learner]) -> None:
             raise ValueError("to continue a model, the training set needs its features and its raw scores")
 
 
-def _iterate(data: TrainingSet, boosters: Sequence[_Booster]) -> list[Measurement]:
-    """Measure the trees kept so far and grow the next ones, which are not kept yet."""
-    steps = [booster.next_step() for booster in boosters if not booster.is_complete]
-    growers = {name: grower for booster in boosters for name, grower in booster.growers.items()}
-    gauges = {booster: booster.gauge() for booster in boosters if booster.grown}
-    metric_sums = [gauge.sums for gauge in gauges.values() if gauge.metrics]
-    inputs = _chained([step.tree_inputs for step in steps])
-    sums = grow(_passes(data, steps), growers, inputs, _chained(metric_sums) if metric_sums else None)
-    return [measurement for booster, gauge in gauges.items() for measurement in booster.record(gauge, sums)]
+def _growers(boosters: Sequence[_Booster]) -> dict[str, TreeGrower]:
+    return {name: grower for booster in boosters for name, grower in booster.growers.items()}
 
 
-def _passes(data: TrainingSet, steps: Sequence[Step]) -> Pass:
-    """How an iteration reads the rows. For ranking they come with the sums over their groups' other grades."""
-    if steps and isinstance(objective := steps[0].model.objective, PairwiseRanking):
+def _rows_for(data: TrainingSet, steps: Sequence[Step]) -> Rows:
+    """What an iteration reads. For ranking, rows come with what they need to know of the others in their group."""
+    objective = steps[0].model.objective if steps else None
+    if isinstance(objective, PairwiseRanking):
         grade = ["group", "label"]
         sums = data.partial_sums(grade, ["rising", "falling"], steps[0].model.ranking_terms)
         return data.joined_with(objective.rivals(sums), grade)
-    return data.sum
+    if isinstance(objective, LambdaRank):
+        scored = _scored(data, steps[0].model, {TRAINING: None})
+        return data.joined_with(objective.pulls(scored), ["row_id"])
+    return data.rows
 
 
 def _share_curves(boosters: Sequence[_Booster]) -> None:
-    if curves := [booster.curve for booster in boosters if booster.curve]:
-        for booster in boosters:
-            booster.deciding_curve = np.mean(curves, axis=0).tolist()
+    watched = dict.fromkeys(name for booster in boosters for name in booster.curves)
+    means = {name: np.mean([b.curves[name] for b in boosters if name in b.curves], axis=0) for name in watched}
+    for booster in boosters:
+        booster.deciding_curves = means
 
 
-def _scored(data: TrainingSet, model: ModelSoFar, part: int | None) -> DataFrame:
-    rows = data.with_value("score", model.first_score)()
-    return rows.where(~F.col("part").isin(list(model.held_out)) if part is None else F.col("part") == part)
+def _scored(data: TrainingSet, model: ModelSoFar, datasets: Mapping[str, int | None]) -> DataFrame:
+    """The rows of these datasets with their ``score`` and the name of their ``dataset``."""
+    part = F.col("part")
+    names = [F.when(~part.isin(list(model.held_out)) if at is None else part == at, name) for name, at in datasets.items()]
+    return data.with_value("score", model.first_score)().withColumn("dataset", F.coalesce(*names)).dropna(subset="dataset")
 
 
 def _chained(functions: Sequence[Callable]) -> Callable:
-    return lambda batch: (item for function in functions for item in function(batch))
+    return lambda *arguments: (item for function in functions for item in function(*arguments))
 
 
 class _Booster:
@@ -162,9 +170,9 @@ class _Booster:
         self.weights: list[float] = []
         self.stored_weights: list[float] = []
         self.history: list[Measurement] = []
-        # The first metric on the first validation set, signed so that lower is better.
-        self.curve: list[float] = []
-        self.deciding_curve = self.curve
+        # The watched curves by validation set and metric, signed so that lower is better.
+        self.curves: dict[tuple[str, str], list[float]] = {}
+        self.deciding_curves: Mapping[tuple[str, str], Sequence[float]] = self.curves
         # The iteration under way.
         self.step: Step | None = None
         self.growers: dict[str, TreeGrower] = {}
@@ -180,14 +188,17 @@ class _Booster:
         enough = max(CHECKPOINT_TREES, CHECKPOINT_ITERATIONS * self.learner.objective.outputs)
         return len(self.so_far().changes) >= enough and not self.is_complete
 
-    def best_iteration(self) -> int:
-        if not self.deciding_curve:
+    def deciding_best(self) -> tuple[tuple[str, str], int]:
+        """The first curve that has run out of patience, or else the very first, and its best iteration."""
+        if not self.deciding_curves:
             raise ValueError(f"{self.learner.name} cannot stop early without a metric and validation rows")
-        return int(np.argmin(self.deciding_curve)) + 1
+        bests = [(name, int(np.argmin(curve)) + 1) for name, curve in self.deciding_curves.items()]
+        stale = [best for best in bests if len(self.grown) - best[1] >= self.learner.settings.patience]
+        return stale[0] if stale and not self.is_complete else bests[0]
 
     def should_stop(self) -> bool:
         patience, done = self.learner.settings.patience, len(self.grown)
-        return self.is_complete or bool(patience and done and done - self.best_iteration() >= patience)
+        return self.is_complete or bool(patience and done and done - self.deciding_best()[1] >= patience)
 
     def start_from(self, label_sums: Mapping[str, np.ndarray]) -> None:
         objective = self.learner.objective
@@ -214,7 +225,7 @@ class _Booster:
         self.dropped = np.flatnonzero(self.random.random(done) < settings.dropout).tolist()
         self.step = Step(self.so_far(without=self.dropped), settings.row_share, stream)
         if settings.top_gradient_share:
-            self.step = self.step.keeping_top(settings.top_gradient_share, self.data.sum(self.step.level_counts))
+            self.step = self.step.keeping_top(settings.top_gradient_share, self.data.rows)
         self.growers = {name: TreeGrower(self.data.bins, settings, self.random) for name in self.step.tree_names}
         return self.step
 
@@ -224,7 +235,7 @@ class _Booster:
         for iteration in self.dropped:
             self.weights[iteration] *= (sharers - 1) / sharers
         self.weights.append(self.learner.settings.at(len(self.grown) + 1).learning_rate / sharers)
-        self.grown.append([grower.nodes() for grower in self.growers.values()])
+        self.grown.append([grower.nodes for grower in self.growers.values()])
         self.growers = {}
         self.last_weights = self.data.with_value("sample_weight", self.step.sample_weights)
 
@@ -233,18 +244,19 @@ class _Booster:
         return Gauge(self.so_far(), datasets, [metric for metric in self.metrics if isinstance(metric, RowMetric)])
 
     def record(self, gauge: Gauge, sums: Mapping[str, np.ndarray]) -> list[Measurement]:
-        measured = []
-        for dataset, part in gauge.datasets.items():
-            values = gauge.read(sums, dataset)
-            for metric in self.metrics:
-                if isinstance(metric, TableMetric):
-                    values[metric.name] = metric.measure(_scored(self.data, gauge.model, part))
-                if (value := values.get(metric.name)) is None:
-                    continue
-                measured.append(Measurement(self.learner.name, len(self.grown), dataset, metric.name, float(value)))
-                log.info("%s [%d] %s %s: %.6g", *measured[-1])
-                if metric is self.metrics[0] and dataset == next(iter(self.learner.validation), None):
-                    self.curve.append(-value if metric.higher_better else value)
+        values = {dataset: gauge.read(sums, dataset) for dataset in gauge.datasets}
+        for metric in self.metrics:
+            if isinstance(metric, TableMetric):
+                for row in metric.measure(_scored(self.data, gauge.model, gauge.datasets), ["dataset"]).collect():
+                    values[row.dataset][metric.name] = row.metric_value
+        measured, watched = [], self.metrics[:1] if self.learner.settings.first_metric_only else self.metrics
+        for dataset, metric in product(gauge.datasets, self.metrics):
+            if (value := values[dataset].get(metric.name)) is None:
+                continue
+            measured.append(Measurement(self.learner.name, len(self.grown), dataset, metric.name, float(value)))
+            log.info("%s [%d] %s %s: %.6g", *measured[-1])
+            if dataset in self.learner.validation and metric in watched:
+                self.curves.setdefault((dataset, metric.name), []).append(-value if metric.higher_better else value)
         self.history += measured
         return measured
 
@@ -258,7 +270,7 @@ class _Booster:
                 values = weight * nodes["value"] + (self.constant[output] if index == 0 else 0)
                 tree = Tree(earlier + index + 1, output, weight, with_real_thresholds(nodes, bins))
                 trees.append(tree.with_values(values))
-        best = earlier + self.best_iteration() if learner.settings.patience else None
-        model = Model(learner.name, objective.name, objective.outputs, bins.names, tuple(trees), best)
+        stopped_by, best = self.deciding_best() if learner.settings.patience else (None, None)
+        model = Model(learner.name, objective.name, objective.outputs, bins.names, tuple(trees), best and earlier + best)
         history = [seen._replace(iteration=earlier + seen.iteration) for seen in self.history]
-        return Fit(model, history, self.last_weights)
+        return Fit(model, history, self.last_weights, stopped_by)

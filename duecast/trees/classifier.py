@@ -61,14 +61,15 @@ def fit_classifier(
     weight: ColumnOrName | None = None,
     class_weights: Mapping[Hashable, float] | Literal["balanced"] | None = None,
     one_versus_all: bool = False,
+    max_classes: int = MAX_CLASSES,
 ) -> Classifier:
     """Fit to the binary log loss if there are two classes, else to a multiclass one.
 
     A row counts with its ``weight`` times the weight of its class.
     """
-    classes = [row[0] for row in frame.select(label).dropna().distinct().orderBy(label).take(MAX_CLASSES + 1)]
-    if not 2 <= len(classes) <= MAX_CLASSES:
-        raise ValueError(f"{label} must have 2 to {MAX_CLASSES} classes")
+    classes = [row[0] for row in frame.select(label).dropna().distinct().orderBy(label).take(max_classes + 1)]
+    if not 2 <= len(classes) <= max_classes:
+        raise ValueError(f"{label} must have 2 to {max_classes} classes")
     multiclass = objectives.OneVersusAll if one_versus_all else objectives.Softmax
     objective = objectives.BinaryLogLoss() if len(classes) == 2 else multiclass(len(classes))
 
@@ -79,6 +80,7 @@ def fit_classifier(
         frame, weight = with_class_weights(frame, label, given, frame.where(~held_out)), weight * F.col("class_weight")
 
     code = F.array_position(F.lit(classes), F.col(label)) - 1
-    with TrainingSet(frame, features, code, weight=weight, part=hold_out(held_out), outputs=objective.outputs) as data:
+    layout = {"part": hold_out(held_out), "binning": settings.binning, "outputs": objective.outputs}
+    with TrainingSet(frame, features, code, weight=weight, **layout) as data:
         [fit] = boost(data, [Learner(label, objective, settings)])
     return Classifier(fit.model, tuple(classes), fit.history)

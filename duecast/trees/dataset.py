@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,17 +20,29 @@ from duecast.operators.joins import salted_join
 from duecast.sources.folders import pin
 from duecast.sources.schemas import ID, NUMBER, schema_of
 from duecast.trees.batches import Batch, Summands, map_batches, pack, sum_arrays, sum_by, to_blocks
-from duecast.trees.binning import MAX_BINS, Bins, learn_bins
+from duecast.trees.binning import Bins, learn_bins
+from duecast.trees.settings import Binning
 
 # Rows of this part are always fitted on. Every other part can be some model's validation set.
 FITTED = -1
 HELD_OUT = 0
 
-CELLS_WORTH_A_TASK = 100_000
+# With fewer rows than this, a partition would spend more on sending its histograms than on making them.
+ROWS_WORTH_A_PARTITION = 50_000
 BYTES_PER_PARTITION = 256 << 20
 MAX_SHIPPED_ROWS = 50_000
 
-Pass = Callable[[Summands], dict[str, np.ndarray]]
+
+class Rows(NamedTuple):
+    """What a pass reads: rows or blocks, in a known number of partitions."""
+
+    frame: DataFrame
+    partitions: int
+    prepare: Callable[[Batch], Batch] = lambda batch: batch
+
+    def sum(self, summands: Summands, **options) -> dict[str, np.ndarray]:
+        prepare = self.prepare
+        return sum_arrays(self.frame, self.partitions, lambda batch: summands(prepare(batch)), **options)
 
 
 def hold_out(condition: ColumnOrName) -> Column:
@@ -67,7 +80,7 @@ class TrainingSet:
         part: ColumnOrName | None = None,
         group: ColumnOrName | None = None,
         start: ColumnOrName | None = None,
-        max_bins: int = MAX_BINS,
+        binning: Binning = Binning(),
         outputs: int = 1,
         keep_values: bool = False,
     ) -> None:
@@ -81,11 +94,11 @@ class TrainingSet:
         }
         known = [value.alias(name) for name, value in columns.items()]
         rows, fitted = _count_rows(frame.select(known))
+        vectors = frame.select(*known, feature_vector(frame, features).alias("features"))
         # When all rows are in folds, the folds share bins that are learned from all of them.
         learned_from = frame.where(columns["part"] == FITTED) if fitted else frame
-        bins = learn_bins(learned_from, features, columns["row_id"], fitted or rows, max_bins)
+        bins = learn_bins(learned_from, features, columns["row_id"], fitted or rows, binning)
 
-        vectors = frame.select(*known, feature_vector(frame, features).alias("features"))
         kept = [field for field in vectors.schema if keep_values or field.name != "features"]
         self.schema = StructType([*kept, *schema_of(bins=BinaryType())])
         binned = map_batches(vectors, partial(_with_bins, bins), self.schema)
@@ -99,20 +112,24 @@ class TrainingSet:
     def __exit__(self, *_) -> None:
         self.blocks.unpersist()
 
+    @property
+    def rows(self) -> Rows:
+        return Rows(self.blocks, self.partitions)
+
     def sum(self, summands: Summands) -> dict[str, np.ndarray]:
         """One pass over the rows."""
-        return sum_arrays(self.blocks, self.partitions, summands)
+        return self.rows.sum(summands)
 
-    def joined_with(self, lookup: DataFrame, keys: Sequence[str]) -> Pass:
-        """``sum`` for rows that have the columns of ``lookup`` too.
+    def joined_with(self, lookup: DataFrame, keys: Sequence[str]) -> Rows:
+        """The rows with the columns of ``lookup`` too.
 
         A short lookup travels with the tasks, which spares every pass a join stage. Spark joins a longer one.
         """
         table = lookup.limit(MAX_SHIPPED_ROWS + 1).toArrow()
         if table.num_rows > MAX_SHIPPED_ROWS:
             joined = salted_join(map_batches(self.blocks, Batch.to_table, self.schema), lookup, keys)
-            return partial(sum_arrays, pin(joined.coalesce(self.partitions)), self.partitions)
-        return lambda summands: self.sum(lambda batch: summands(batch.joined_with(table, keys)))
+            return Rows(pin(to_blocks(joined.coalesce(self.partitions))), self.partitions)
+        return Rows(self.blocks, self.partitions, lambda batch: batch.joined_with(table, keys))
 
     def with_value(self, name: str, compute: Callable[[Batch], np.ndarray]) -> Callable[[], DataFrame]:
         """Gives, when called, the ids, labels, parts and groups of the rows as they are now, with a computed double."""
@@ -141,8 +158,8 @@ def cached(blocks: DataFrame) -> DataFrame:
 
 def _partitions_for(spark: SparkSession, rows: int, features: int, outputs: int) -> int:
     """One per core that there is work for, since each sends its own histograms; more only to keep them cacheable."""
-    busy_cores = min(math.ceil(rows * features * outputs / CELLS_WORTH_A_TASK), spark.sparkContext.defaultParallelism)
-    return max(busy_cores, math.ceil(rows * (features + 8 * outputs + 32) / BYTES_PER_PARTITION), 2)
+    busy_cores = min(math.ceil(rows / ROWS_WORTH_A_PARTITION), spark.sparkContext.defaultParallelism)
+    return max(busy_cores, math.ceil(rows * (features + 8 * outputs + 32) / BYTES_PER_PARTITION), 1)
 
 
 def _with_bins(bins: Bins, batch: Batch) -> pa.Table:

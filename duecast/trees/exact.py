@@ -18,12 +18,15 @@ from duecast.functions.arrays import text_array
 from duecast.operators.running import SLICE, running_totals, slice_by_range
 from duecast.sources.schemas import ID, NUMBER, schema_of
 from duecast.trees.batches import Batch, map_batches, sum_by
-from duecast.trees.binning import MAX_BINS
 from duecast.trees.dataset import TrainingSet, bins_of
+from duecast.trees.settings import MAX_BINS
 
 # Gains within this relative distance count as equal.
 TIE = 1e-9
+# A bin with more rows than this is searched in range slices instead of in one window.
+WINDOW_ROWS = 100_000
 
+_BIN = ["position", "rows_before"]
 _VALUE_SUMS = schema_of(position=ID, rows_before=NUMBER, sum_before=NUMBER, value=NUMBER, rows=ID, sum=NUMBER)
 
 
@@ -128,7 +131,8 @@ class _StumpSearch:
         bounds = np.maximum(self.gain(fewest[is_open], farthest), self.gain(most[is_open], farthest))
         is_open[is_open] = bounds >= known * (1 - 2 * TIE)
 
-        leaders = self.leading_cuts(self.values_in(data, is_open, rows_before, sum_before)).collect()
+        values = self.values_in(data, is_open, rows_before, sum_before)
+        leaders = self.leading_cuts(_totals_within_bins(values, rows[is_open].max())).collect()
         greatest = max((cut.gain for cut in leaders), default=0)
         return min((cut for cut in leaders if cut.gain >= greatest * (1 - TIE)), default=None)
 
@@ -151,18 +155,18 @@ class _StumpSearch:
         return map_batches(data.blocks, sum_by_value, _VALUE_SUMS)
 
     def leading_cuts(self, values: DataFrame) -> DataFrame:
-        """The cuts of each bin that could win. A tied cut after an equal or better one cannot, so they are few."""
-        in_bin = ["position", "rows_before"]
-        up_to_value = Window.partitionBy(*in_bin).orderBy("value")
-        earlier_best = F.max("gain").over(up_to_value.rowsBetween(Window.unboundedPreceding, -1))
-        left_side = {name: F.col(f"{name}_before") + F.sum(name).over(up_to_value) for name in ("rows", "sum")}
+        """The cuts of each slice that could win. A tied cut after an equal or better one cannot, so they are few."""
+        in_slice = [*_BIN, SLICE]
+        earlier = Window.partitionBy(*in_slice).orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
+        earlier_best = F.max("gain").over(earlier)
+        left_side = {name: F.col(f"{name}_before") + F.col(f"{name}_running") for name in ("rows", "sum")}
         cuts = (
             values.withColumns(left_side)
             .where(F.col("rows").between(self.min_rows, self.total - self.min_rows))
             .withColumn("gain", self.gain(F.col("rows"), F.col("sum")))
             .withColumn("is_beaten", earlier_best >= F.col("gain"))
         )
-        leaders = _near_best(cuts, in_bin).where("is_beaten IS NOT TRUE")
+        leaders = _near_best(cuts, in_slice).where("is_beaten IS NOT TRUE")
         return leaders.select("position", "value", "gain", "rows", "sum")
 
     def gain(self, rows, residual_sum):
@@ -184,6 +188,16 @@ class _StumpSearch:
         yield "bins", sums
 
 
+def _totals_within_bins(values: DataFrame, largest_bin: float) -> DataFrame:
+    """Add ``SLICE`` and, from the start of each bin, ``rows_running`` and ``sum_running``."""
+    totals = ["rows", "sum"]
+    if largest_bin <= WINDOW_ROWS:
+        up_to_value = Window.partitionBy(*_BIN).orderBy("value")
+        return values.withColumns({SLICE: F.lit(0), **{f"{name}_running": F.sum(name).over(up_to_value) for name in totals}})
+    distinct = values.groupBy(*_BIN, "sum_before", "value").agg(*[F.sum(name).alias(name) for name in totals])
+    return running_totals(slice_by_range(distinct, ["position", "value"]), _BIN, ["value"], totals)
+
+
 def _near_best(cuts: DataFrame, keys: Sequence[str]) -> DataFrame:
     greatest = F.max("gain").over(Window.partitionBy(*keys))
     return cuts.withColumn("greatest", greatest).where(F.col("gain") >= F.col("greatest") * (1 - TIE))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Container, Iterator, Sequence
 
 import numpy as np
 
@@ -26,25 +26,29 @@ def fit_forests(data: TrainingSet, targets: Sequence[str], settings: TreeSetting
     sums = data.sum(_label_sums).get("labels", np.zeros(2 * len(targets))).reshape(2, -1)
     means = sums[0] / np.maximum(sums[1], 1)
 
-    def known_rows(batch: Batch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Each target's bins and labels, centred so that small differences survive long sums."""
-        for target, labels in enumerate(np.atleast_2d(batch["label"])):
-            known = np.flatnonzero(~np.isnan(labels))
-            yield target, bins_of(batch).take(known, axis=1), labels[known] - means[target]
+    def known_rows(batch: Batch, target: int) -> tuple[np.ndarray, np.ndarray]:
+        """A target's bins and labels, centred so that small differences survive long sums."""
+        labels = np.atleast_2d(batch["label"])[target]
+        known = np.flatnonzero(~np.isnan(labels))
+        return bins_of(batch).take(known, axis=1), labels[known] - means[target]
 
-    def inputs(batch: Batch):
+    def inputs(batch: Batch, wanted: Container[str]) -> Iterator[tuple]:
         for number, stream in enumerate(streams):
             sample = batch.where((batch["part"] == FITTED) & (row_draws(batch["row_id"], stream) < row_share))
-            for target, bins, labels in known_rows(sample):
-                yield _tree_name(target, number), bins, -labels, np.ones(len(labels))
+            for target in range(len(targets)):
+                if (name := _tree_name(target, number)) in wanted:
+                    bins, labels = known_rows(sample, target)
+                    yield name, bins, -labels, np.ones(len(labels))
 
-    names = [_tree_name(target, number) for target in range(len(targets)) for number in range(len(streams))]
+    names = [_tree_name(target, number) for number in range(len(streams)) for target in range(len(targets))]
     growers = {name: TreeGrower(data.bins, settings, random) for name in names}
-    grow(data.sum, growers, inputs)
-    grown = {name: grower.nodes() for name, grower in growers.items()}
+    grow(data.rows, growers, inputs)
+    grown = {name: grower.nodes for name, grower in growers.items()}
 
     def leaf_sums(batch: Batch):
-        for target, bins, labels in known_rows(batch.where(batch["part"] == FITTED)):
+        fitted = batch.where(batch["part"] == FITTED)
+        for target in range(len(targets)):
+            bins, labels = known_rows(fitted, target)
             for name in (_tree_name(target, number) for number in range(len(streams))):
                 leaves = reach_leaves(grown[name], bins)
                 yield name, [np.bincount(leaves, weights, len(grown[name])) for weights in (labels, None)]

@@ -1,231 +1,145 @@
-"""Growing many trees at once from histograms that Spark sums."""
+"""Growing many trees at once. Histograms stay on the executors; only each leaf's best split comes back."""
 
 from __future__ import annotations
 
 import heapq
 import math
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Container, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import count
-from typing import NamedTuple
 
 import numpy as np
 
 from duecast.trees.batches import Batch, Summands
 from duecast.trees.binning import Bins
-from duecast.trees.dataset import Pass
-from duecast.trees.model import NO_SPLIT, NODE, reach_leaves
+from duecast.trees.dataset import Rows
+from duecast.trees.model import NO_SPLIT, NODE
 from duecast.trees.settings import TreeSettings
+from duecast.trees.splits import FINDING, SplitSearch
 
-GRADIENT, HESSIAN, ROWS = range(3)
+# Trees are dealt to teams of tasks: to as many as there are idle cores and work for, and to enough that a task's
+# histograms, at 24 bytes a cell, stay within memory.
+CELLS_WORTH_A_TEAM = 40_000
+MAX_CELLS_PER_TEAM = 8_000_000
 
-# Gains below this share of a node's own score are rounding noise.
-NOISE = 1e-10
-# Gains this close to the best count as equal, so that the first of several equivalent splits always wins.
-TIE = 1e-6
-
-# For a batch, yields each tree's name with the bins, gradients and hessians of the rows it is fitted on.
-TreeInputs = Callable[[Batch], Iterable[tuple[str, np.ndarray, np.ndarray, np.ndarray]]]
-
-
-@dataclass(frozen=True, eq=False)
-class HistogramRequest:
-    """What tasks need to know about one tree: its splits so far, and the leaves to sum."""
-
-    nodes: np.ndarray
-    leaves: list[int]
-    features: np.ndarray
-    bounds: np.ndarray
-
-    def answer(self, bins: np.ndarray, gradients: np.ndarray, hessians: np.ndarray) -> np.ndarray:
-        """Gradient, hessian and row sums, each as leaves x cells; a cell is one bin of one feature."""
-        width, chosen = self.bounds[-1], bins[self.features]
-        if len(self.nodes) > 1:
-            slots = np.full(len(self.nodes), -1, np.int32)
-            slots[self.leaves] = np.arange(len(self.leaves)) * width
-            slot = slots.take(reach_leaves(self.nodes, bins))
-            rows = np.flatnonzero(slot >= 0)
-            gradients, hessians, chosen = gradients[rows], hessians[rows], chosen.take(rows, axis=1) + slot[rows]
-        # One scatter makes all three sums: gradients are the real part, and the imaginary part holds the
-        # hessian on top of a unit that is too large for hessians to add up to, so its multiples count rows.
-        unit = 2.0 ** math.frexp(4 * np.abs(hessians).sum())[1]
-        addends, sums = gradients + 1j * (hessians + unit), np.zeros(len(self.leaves) * width, complex)
-        for start, cells in zip(self.bounds.tolist(), chosen):
-            np.add.at(sums[start:], cells, addends)
-        counts = np.rint(sums.imag / unit)
-        return np.concatenate([sums.real, sums.imag - counts * unit, counts])
+# For a batch, yields each wanted tree's name with the bins, gradients and hessians of the rows it is fitted on.
+TreeInputs = Callable[[Batch, Container[str]], Iterable[tuple[str, np.ndarray, np.ndarray, np.ndarray]]]
 
 
 @dataclass(eq=False)
 class _Node:
-    """A node with its best split. It keeps its ``histogram`` only while its children wait to be examined."""
-
-    sums: np.ndarray
     value: float
+    rows: float
     limits: tuple[float, float]
     depth: int
-    histogram: np.ndarray | None = None
     split: tuple[int, int, bool] | None = None
+    members: bytes = b""
     gain: float = 0.0
     children: Sequence[_Node] = ()
-
-
-class _Cuts(NamedTuple):
-    """Candidate splits of several nodes. ``left`` holds the three sums as nodes x candidates."""
-
-    features: np.ndarray
-    bins: np.ndarray
-    takes_missing: np.ndarray
-    left: np.ndarray
+    is_open: bool = True
 
 
 class TreeGrower:
     """Grows one tree best first.
 
     Every leaf that may still make it into the tree is examined in the same pass, so a tree takes about as
-    many passes as it has levels. Of two siblings only the smaller is summed; the other is their parent less it.
+    many passes as it has levels. ``search`` is what the next pass should do, or None when the tree is complete.
     """
 
     def __init__(self, bins: Bins, settings: TreeSettings, random: np.random.Generator) -> None:
         sizes = bins.sizes
         usable = np.flatnonzero(sizes > 2)
         wanted = max(round(len(usable) * settings.feature_share), min(len(usable), 1))
-        self.settings = settings
-        self.features = np.sort(random.permutation(usable)[:wanted])
-        self.sizes = sizes[self.features]
-        self.bounds = np.concatenate([[0], np.cumsum(self.sizes)])
-        names = [bins.names[feature] for feature in self.features.tolist()]
-        self.directions = np.array([settings.directions.get(name, 0) for name in names])
-        self.gain_factors = np.array([settings.gain_factors.get(name, 1.0) for name in names])
-        self.root = _Node(np.zeros(3), 0.0, (-settings.max_step, settings.max_step), 0)
-        self.parents: list[_Node] = []
-        self.request = self._request([self.root]) if len(self.features) else None
-
-    def receive(self, sums: np.ndarray | None) -> None:
-        """Take the answer to ``request``, which is None without rows, and make the next request if any."""
-        if sums is None or not sums.any():
-            self.request = None
-            return
-        histograms = sums.reshape(3, -1, self.bounds[-1])
-        if self.parents:
-            pairs = [_smaller_first(parent) for parent in self.parents]
-            nodes = [pair[0] for pair in pairs] + [pair[1] for pair in pairs]
-            siblings = np.stack([parent.histogram for parent in self.parents], axis=1) - histograms
-            histograms = np.concatenate([histograms, siblings], axis=1)
-            for parent in self.parents:
-                parent.histogram = None
-        else:
-            nodes = [self.root]
-            self.root.sums = histograms[:, 0, : self.sizes[0]].sum(axis=1)
-            self.root.value = float(self._fit(self.root.sums, *self.root.limits)[0])
-        self._split(nodes, histograms)
-        # The split that uses up the last leaf leaves no room for its children to be split.
-        self.parents = [node for node in self._chosen()[: self.settings.max_leaves - 2] if node.histogram is not None]
-        self.request = self._request([_smaller_first(parent)[0] for parent in self.parents]) if self.parents else None
-
-    def nodes(self) -> np.ndarray:
-        """The tree so far, with bin numbers as thresholds."""
-        return self._lay_out()[0]
-
-    def _fit(self, sums: np.ndarray, lowest, highest) -> tuple[np.ndarray, np.ndarray]:
-        """The best leaf value within limits, and twice the loss that it saves."""
-        gradient, hessian = sums[GRADIENT], np.maximum(sums[HESSIAN] + self.settings.l2, 1e-15)
-        if self.settings.l1:
-            gradient = np.sign(gradient) * np.maximum(np.abs(gradient) - self.settings.l1, 0)
-        value = np.minimum(np.maximum(-gradient / hessian, lowest), highest)
-        return value, -value * (2 * gradient + hessian * value)
-
-    def _cuts(self, histograms: np.ndarray) -> _Cuts:
-        """Every bin with rows may end the left side; where values are missing, they may go either way."""
-        starts = self.bounds[:-1]
-        feature_of = np.repeat(np.arange(len(starts)), self.sizes)
-        running, missing = np.cumsum(histograms, axis=2), histograms[:, :, starts]
-        has_values = histograms[ROWS].any(axis=0)
-        has_values[starts] = False
-        missing_right = np.flatnonzero(has_values)
-        missing_left = missing_right[missing[ROWS].any(axis=0)[feature_of[missing_right]]]
-
-        cells = np.concatenate([missing_right, missing_left])
-        features, takes_missing = feature_of[cells], np.arange(len(cells)) >= len(missing_right)
-        left = running.take(cells, axis=2) - running.take(starts[features], axis=2)
-        left[:, :, len(missing_right) :] += missing.take(feature_of[missing_left], axis=2)
-        return _Cuts(features, cells - starts[features], takes_missing, left)
-
-    def _split(self, nodes: Sequence[_Node], histograms: np.ndarray) -> None:
-        """Give each node its best allowed split, if it has one."""
-        settings, cuts = self.settings, self._cuts(histograms)
-        if not len(cuts.features):
-            return
-        totals = np.array([node.sums for node in nodes]).T[:, :, None]
-        limits = np.array([node.limits for node in nodes]).T[:, :, None]
-        sides = np.stack([cuts.left, totals - cuts.left], axis=1)
-        (values, saved), (_, saved_unsplit) = self._fit(sides, *limits), self._fit(totals, *limits)
-        gains = saved.sum(axis=0) - saved_unsplit
-        allowed = (
-            (sides[ROWS].min(axis=0) >= settings.min_leaf_rows)
-            & (sides[HESSIAN].min(axis=0) >= settings.min_leaf_hessian)
-            & (gains > settings.min_gain + NOISE * np.abs(saved_unsplit))
-            & (self.directions[cuts.features] * (values[1] - values[0]) >= 0)
+        features = np.sort(random.permutation(usable)[:wanted])
+        names = [bins.names[feature] for feature in features.tolist()]
+        self._search_of = partial(
+            SplitSearch,
+            settings,
+            features,
+            np.concatenate([[0], np.cumsum(sizes[features])]),
+            np.array([settings.directions.get(name, 0) for name in names]),
+            np.array([settings.gain_factors.get(name, 1.0) for name in names]),
+            [position for position, name in enumerate(names) if name in bins.categorical],
         )
-        gains = np.where(allowed, gains * self.gain_factors[cuts.features], 0.0)
-        winners = (gains >= gains.max(axis=1, keepdims=True) * (1 - TIE)).argmax(axis=1)
-        for row, (node, best) in enumerate(zip(nodes, winners.tolist())):
-            if gains[row, best] > 0:
-                node.gain = gains[row, best]
-                sums = sides[:, :, row, best].T.copy()
-                self._branch(node, histograms[:, row], cuts, best, sums, values[:, row, best])
+        self._settings, self._names = settings, bins.names
+        self._root = _Node(0.0, 0, (-settings.max_step, settings.max_step), 0, is_open=bool(names))
+        self._plan()
+
+    def receive(self, findings: np.ndarray) -> None:
+        """Take the result of ``search``, which is empty without rows, and plan the next one."""
+        for node in self._examined:
+            node.is_open = False
+        for node, *finding in zip(self._examined, *[findings[name].tolist() for name in FINDING.names]):
+            self._branch(node, *finding)
+        self._plan()
 
     def _branch(
-        self, node: _Node, histogram: np.ndarray, cuts: _Cuts, best: int, sums: np.ndarray, values: np.ndarray
+        self, node: _Node, values: list, rows: list, gain: float, feature: int, cut: int, default_left: int, members: bytes
     ) -> None:
-        feature, rows = cuts.features[best], sums[:, ROWS]
-        # A node that saw no missing value will send them where most of its rows went.
-        default_left = cuts.takes_missing[best] if histogram[ROWS, self.bounds[feature]] else rows[0] >= rows[1]
-        node.split = self.features[feature], cuts.bins[best], default_left
-        limits = _child_limits(node.limits, values, self.directions[feature])
-        node.children = [_Node(*child, node.depth + 1) for child in zip(sums, values, limits)]
-        if node.depth + 1 < (self.settings.max_depth or math.inf) and max(rows) >= 2 * self.settings.min_leaf_rows:
-            node.histogram = histogram
+        settings, depth = self._settings, node.depth + 1
+        node.value, node.rows = values[0], rows[0]
+        if gain > 0:
+            node.gain, node.split, node.members = gain, (feature, cut, bool(default_left)), members
+            limits = _child_limits(node.limits, values[1:], settings.directions.get(self._names[feature], 0))
+            node.children = [_Node(*child, depth) for child in zip(values[1:], rows[1:], limits)]
+            for child in node.children:
+                child.is_open = depth < (settings.max_depth or math.inf) and child.rows >= 2 * settings.min_leaf_rows
+
+    def _plan(self) -> None:
+        """Lay out ``nodes``, the tree so far with bin numbers as thresholds, and choose the leaves to examine."""
+        split_index = {node: index for index, node in enumerate(self._chosen())}
+        tree = [self._root, *[child for node in split_index for child in node.children]]
+        leaf_indexes, records = count(), []
+        for node in tree:
+            if (index := split_index.get(node)) is None:
+                records.append((next(leaf_indexes), node.value, node.rows, *NO_SPLIT))
+            else:
+                records.append((index, node.value, node.rows, *node.split, node.gain, 2 * index + 1, node.members))
+        self.nodes = np.array(records, NODE)
+        # The split that uses up the last leaf leaves no room for its children to be split.
+        leaves = [position for position, node in enumerate(tree[: 2 * self._settings.max_leaves - 3]) if node.is_open]
+        self._examined = [tree[position] for position in leaves]
+        limits = np.array([node.limits for node in self._examined])
+        self.search = self._search_of(self.nodes, leaves, limits) if leaves else None
 
     def _chosen(self) -> list[_Node]:
         """The splits that best-first growth makes, in order, as far as gains are known."""
         order, chosen = count(), []
-        heap = [(-self.root.gain, next(order), self.root)]
-        while heap and heap[0][2].split and len(chosen) < self.settings.max_leaves - 1:
+        heap = [(-self._root.gain, next(order), self._root)]
+        while heap and heap[0][2].split and len(chosen) < self._settings.max_leaves - 1:
             chosen.append(heapq.heappop(heap)[2])
             for child in chosen[-1].children:
                 heapq.heappush(heap, (-child.gain, next(order), child))
         return chosen
 
-    def _lay_out(self) -> tuple[np.ndarray, dict[_Node, int]]:
-        chosen = self._chosen()
-        split_index = {node: index for index, node in enumerate(chosen)}
-        nodes = [self.root, *[child for node in chosen for child in node.children]]
-        leaf_indexes, records = count(), []
-        for node in nodes:
-            if node in split_index:
-                index = split_index[node]
-                records.append((index, node.value, node.sums[ROWS], *node.split, node.gain, 2 * index + 1))
-            else:
-                records.append((next(leaf_indexes), node.value, node.sums[ROWS], *NO_SPLIT))
-        return np.array(records, NODE), {node: position for position, node in enumerate(nodes)}
 
-    def _request(self, leaves: Sequence[_Node]) -> HistogramRequest:
-        nodes, positions = self._lay_out()
-        return HistogramRequest(nodes, [positions[leaf] for leaf in leaves], self.features, self.bounds)
+def grow(rows: Rows, growers: Mapping[str, TreeGrower], inputs: TreeInputs) -> None:
+    """Complete all trees, with one job per level."""
+    while any(grower.search for grower in growers.values()):
+        grow_level(rows, growers, inputs)
 
 
-def grow(
-    run_pass: Pass, growers: Mapping[str, TreeGrower], inputs: TreeInputs, also: Summands | None = None
+def grow_level(
+    rows: Rows, growers: Mapping[str, TreeGrower], inputs: TreeInputs, also: Sequence[Summands] = ()
 ) -> dict[str, np.ndarray]:
-    """Grow all trees with one job per level. ``also`` rides along with the first job; its sums are returned."""
-    extra: dict[str, np.ndarray] = {}
-    while (requests := {name: grower.request for name, grower in growers.items() if grower.request}) or also:
-        sums = run_pass(_histograms(requests, inputs, also))
-        for name in requests:
-            growers[name].receive(sums.pop(name, None))
-        extra, also = extra | sums, None
-    return extra
+    """Examine the open leaves of all trees in one job. ``also`` rides along, and its sums are returned."""
+    searches = {name: grower.search for name, grower in growers.items() if grower.search}
+    teams = _deal(searches, rows)
+
+    def summands(batch: Batch) -> Iterable[tuple[str, np.ndarray]]:
+        for name, *fitted in inputs(batch, teams[batch.team]):
+            yield name, searches[name].histograms(*fitted)
+        for more in also[batch.team :: len(teams)]:
+            yield from more(batch)
+
+    def finish(name: str, sums: np.ndarray) -> np.ndarray:
+        return searches[name].best_splits(sums) if name in searches else sums
+
+    results = rows.sum(summands, finish=finish, teams=len(teams)) if searches or also else {}
+    for name in searches:
+        growers[name].receive(np.frombuffer(results.pop(name, b""), FINDING))
+    return results
 
 
 def with_real_thresholds(nodes: np.ndarray, bins: Bins) -> np.ndarray:
@@ -236,19 +150,16 @@ def with_real_thresholds(nodes: np.ndarray, bins: Bins) -> np.ndarray:
     return nodes
 
 
-def _histograms(requests: Mapping[str, HistogramRequest], inputs: TreeInputs, also: Summands | None) -> Summands:
-    def summands(batch: Batch):
-        for name, *fitted in inputs(batch) if requests else ():
-            if name in requests:
-                yield name, requests[name].answer(*fitted)
-        if also:
-            yield from also(batch)
-
-    return summands
-
-
-def _smaller_first(parent: _Node) -> list[_Node]:
-    return sorted(parent.children, key=lambda child: child.sums[ROWS])
+def _deal(searches: Mapping[str, SplitSearch], rows: Rows) -> list[set[str]]:
+    """Each team's trees. Neighbours stay together, because the trees of one model share their gradients."""
+    cells = sum(search.cells for search in searches.values())
+    idle_cores = rows.frame.sparkSession.sparkContext.defaultParallelism // rows.partitions
+    wanted = max(min(idle_cores, cells // CELLS_WORTH_A_TEAM), math.ceil(cells / MAX_CELLS_PER_TEAM))
+    teams, dealt = {0: set()}, 0
+    for name, search in searches.items():
+        teams.setdefault(dealt * wanted // cells, set()).add(name)
+        dealt += search.cells
+    return list(teams.values())
 
 
 def _child_limits(limits: tuple[float, float], values: Sequence[float], direction: int) -> list[tuple[float, float]]:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from itertools import groupby
 
@@ -11,7 +11,8 @@ import numpy as np
 
 LEAF = -1
 
-# Parents come before their children, and a right child follows its ``left`` sibling directly.
+# Parents come before their children, and a right child follows its ``left`` sibling directly. A split on
+# categories has ``members`` in place of a threshold: one bit per category code, set if it goes left.
 NODE = np.dtype(
     [
         ("index", "i4"),
@@ -22,9 +23,13 @@ NODE = np.dtype(
         ("default_left", "?"),
         ("gain", "f8"),
         ("left", "i4"),
+        ("members", "S32"),
     ]
 )
-NO_SPLIT = (LEAF, 0.0, False, 0.0, 0)
+NO_SPLIT = (LEAF, 0.0, False, 0.0, 0, b"")
+CODES = 256
+# Up to this many nodes, testing every split on every row is faster than following each row down the tree.
+SMALL_TREE = 127
 
 # Keys of the stored JSON, in the order of the fields of NODE.
 _LEAF_KEYS = ("leaf_index", "leaf_value", "leaf_count")
@@ -43,9 +48,12 @@ def nodes_from_json(text: str) -> np.ndarray:
     queue, nodes = [json.loads(text)], []
     for node in queue:
         if "left_child" in node:
-            if node["decision_type"] != "<=":
+            members = b""
+            if node["decision_type"] == "==":
+                members, node["threshold"] = pack_codes([int(code) for code in node["threshold"].split("||")]), 0.0
+            elif node["decision_type"] != "<=":
                 raise ValueError(f"unsupported decision type {node['decision_type']!r}")
-            nodes.append((*[node[key] for key in _SPLIT_KEYS], len(queue)))
+            nodes.append((*[node[key] for key in _SPLIT_KEYS], len(queue), members))
             queue += [node["left_child"], node["right_child"]]
         else:
             nodes.append((*[node.get(key, 0) for key in _LEAF_KEYS], *NO_SPLIT))
@@ -54,17 +62,30 @@ def nodes_from_json(text: str) -> np.ndarray:
 
 def nodes_to_json(nodes: np.ndarray) -> str:
     built: dict[int, dict] = {}
-    for position, (*fields, left) in reversed(list(enumerate(nodes.tolist()))):
+    for position, (*fields, left, members) in reversed(list(enumerate(nodes.tolist()))):
         if left:
             children = {"decision_type": "<=", "left_child": built[left], "right_child": built[left + 1]}
             built[position] = dict(zip(_SPLIT_KEYS, fields)) | children
+            if members:
+                built[position] |= {"decision_type": "==", "threshold": "||".join(map(str, unpack_codes(members)))}
         else:
             built[position] = dict(zip(_LEAF_KEYS, fields))
     return json.dumps(built[0], separators=(",", ":"), allow_nan=False)
 
 
-def goes_right(values: np.ndarray, threshold: float, default_left: bool) -> np.ndarray:
+def pack_codes(codes: Sequence[int]) -> bytes:
+    return np.packbits(np.isin(np.arange(CODES), codes)).tobytes()
+
+
+def unpack_codes(members: bytes) -> list[int]:
+    return np.flatnonzero(np.unpackbits(np.frombuffer(members, np.uint8))).tolist()
+
+
+def goes_right(values: np.ndarray, threshold: float, default_left: bool, members: bytes) -> np.ndarray:
     """A split's decision for doubles, where NaN is missing, or for bin numbers, where 0 is."""
+    if members:
+        codes = values - 1 if values.dtype == np.uint8 else values
+        return np.where(_is_missing(values), not default_left, ~np.isin(codes, unpack_codes(members)))
     if values.dtype == np.uint8:
         # Subtracting 1 wraps the missing bin around to the top.
         return values > int(threshold) if default_left else values - 1 >= int(threshold)
@@ -75,14 +96,33 @@ def reach_leaves(nodes: np.ndarray, columns: np.ndarray) -> np.ndarray:
     """For a features x rows matrix: the position in ``nodes`` of the leaf that each row ends in."""
     if len(nodes) == 1:
         return np.zeros(columns.shape[1], np.uint8)
+    if len(nodes) > SMALL_TREE and (nodes["members"] == b"").all():
+        return _descend(nodes, columns)
     reached = dict(enumerate(np.arange(len(nodes), dtype=np.min_scalar_type(-len(nodes)))))
-    for position, (_, _, _, feature, threshold, default_left, _, left) in reversed(list(enumerate(nodes.tolist()))):
+    for position, (*_, feature, threshold, default_left, _, left, members) in reversed(list(enumerate(nodes.tolist()))):
         if left:
             low, high = reached.pop(left), reached.pop(left + 1)
-            reached[position] = low + goes_right(columns[feature], threshold, default_left).view(np.int8) * (high - low)
+            right = goes_right(columns[feature], threshold, default_left, members)
+            reached[position] = low + right.view(np.int8) * (high - low)
     return reached[0]
 
 
+def _descend(nodes: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """Move all rows down one level at a time, so that the cost follows the depth."""
+    lefts, features, thresholds, default_left = (nodes[name] for name in ("left", "feature", "threshold", "default_left"))
+    reached, moving = np.zeros(columns.shape[1], np.int32), np.arange(columns.shape[1])
+    while len(moving):
+        at = reached[moving]
+        values = columns[features[at], moving]
+        reached[moving] = at = lefts[at] + np.where(_is_missing(values), ~default_left[at], values > thresholds[at])
+        moving = moving[lefts[at] > 0]
+    return reached
+
+
+def _is_missing(values: np.ndarray) -> np.ndarray:
+    return values == 0 if values.dtype == np.uint8 else np.isnan(values)
+
+
 @dataclass(frozen=True, eq=False)
 class Tree:
     iteration: int

@@ -5,7 +5,7 @@ Scores, gradients and hessians are outputs x rows matrices; labels and losses ha
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from duecast.operators.metrics import LEAST_PROBABILITY
+from duecast.operators.ranking import ndcg_pulls
+from duecast.sources.folders import pin
 from duecast.trees.batches import Batch
 
 Derivatives = tuple[np.ndarray, np.ndarray]
@@ -29,10 +31,10 @@ class RowMetric:
 
 @dataclass(frozen=True)
 class TableMetric:
-    """A metric such as AUC, which ``measure`` takes from a DataFrame of (row_id, group, label, score)."""
+    """A metric such as AUC. ``measure(scored, keys)`` gives (keys, metric_value) from (row_id, group, label, score)."""
 
     name: str
-    measure: Callable[[DataFrame], float]
+    measure: Callable[[DataFrame, Sequence[str]], DataFrame]
     higher_better: bool = True
 
 
@@ -168,13 +170,29 @@ class PairwiseRanking(Objective):
         return outscoring - outscored, outscoring + outscored
 
 
+class LambdaRank(Objective):
+    """Pairs pull each other by what swapping them would do to their group's NDCG at ``k`` (Burges 2010)."""
+
+    name = "lambdarank"
+
+    def __init__(self, outputs: int = 1, k: int = 10) -> None:
+        super().__init__(outputs)
+        self.k = k
+
+    def pulls(self, scored: DataFrame) -> DataFrame:
+        return ndcg_pulls(pin(scored), "group", "score", "label", "row_id", self.k)
+
+    def derivatives(self, scores, rows):
+        return np.atleast_2d(rows["pull_down"] - rows["pull_up"], rows["curvature"])
+
+
 BINARY_ERROR = RowMetric("binary_error", lambda labels, chance: (chance > 0.5) != (labels == 1))
 MULTI_ERROR = RowMetric("multi_error", lambda labels, chances: chances.argmax(axis=0) != labels)
 
 
 def objective_named(name: str, num_class: int) -> Objective:
     """The objective of a saved model."""
-    for kind in (Objective, SquaredError, BinaryLogLoss, OneVersusAll, Softmax, PairwiseRanking):
+    for kind in (Objective, SquaredError, BinaryLogLoss, OneVersusAll, Softmax, PairwiseRanking, LambdaRank):
         if kind.name == name:
             return kind(num_class)
     raise ValueError(f"unknown objective {name!r}")

@@ -122,6 +122,16 @@ def staged_scores(frame: DataFrame, model: Model) -> Column:
     )
 
 
+def staged_predictions(frame: DataFrame, model: Model) -> Column:
+    """``staged_scores`` as probabilities or values."""
+    objective = objective_named(model.objective, model.num_class)
+
+    def stages(columns: np.ndarray) -> np.ndarray:
+        return np.array([objective.predictions(scores)[0].copy() for scores in model.staged_scores(columns)])
+
+    return _per_row(frame, model.feature_names, stages)
+
+
 def staged_losses(frame: DataFrame, model: Model, label: ColumnOrName) -> Column:
     """An array with the row's loss after each stored iteration: a whole learning curve from one scan."""
     objective = objective_named(model.objective, model.num_class)

@@ -8,6 +8,26 @@ from dataclasses import dataclass, field, replace
 
 Schedule = Sequence[float] | Callable[[int], float]
 
+MAX_BINS = 255
+
+
+@dataclass(frozen=True)
+class Binning:
+    """How features are cut into the bins between which trees can split.
+
+    Attributes:
+        sample_rows: If set, edges are learned from about this many rows, and values that they lack may be lost.
+        categorical: Features whose values are unordered codes from 0, below ``max_bins``. They are split into sets.
+    """
+
+    max_bins: int = MAX_BINS
+    sample_rows: int | None = None
+    categorical: Sequence[str] = ()
+
+    def __post_init__(self) -> None:
+        if not 2 <= self.max_bins <= MAX_BINS:
+            raise ValueError(f"max_bins must be 2 to {MAX_BINS}")
+
 
 @dataclass(frozen=True)
 class TreeSettings:
@@ -15,7 +35,8 @@ class TreeSettings:
 
     Attributes:
         iterations: Most trees per output.
-        patience: Stop after this many iterations without a better first metric on the first validation set.
+        patience: Stop once any metric on any validation set has not improved for this many iterations.
+        first_metric_only: Watch only the first metric for that.
         max_leaves: Leaves are split best first until there are this many.
         l1, l2: Penalties on leaf values.
         max_step: Largest leaf value before the learning rate is applied.
@@ -31,6 +52,8 @@ class TreeSettings:
 
     iterations: int = 100
     patience: int | None = None
+    first_metric_only: bool = False
+    binning: Binning = Binning()
     learning_rate: float = 0.1
     max_depth: int | None = None
     max_leaves: int = 31

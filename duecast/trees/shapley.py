@@ -18,9 +18,9 @@ def add_contributions(nodes: np.ndarray, columns: np.ndarray, shares: np.ndarray
     pending: list[tuple[int, dict]] = [(0, {})]
     while pending:
         position, path = pending.pop()
-        _, value, count, feature, threshold, default_left, _, left = nodes[position].item()
+        _, value, count, feature, threshold, default_left, _, left, members = nodes[position].item()
         if left:
-            right = goes_right(columns[feature], threshold, default_left)
+            right = goes_right(columns[feature], threshold, default_left, members)
             cover, passes = path.get(feature, (1.0, True))
             for child, taken in ((left, ~right), (left + 1, right)):
                 pending.append((child, {**path, feature: (cover * nodes["count"][child] / count, passes & taken)}))

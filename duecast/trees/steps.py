@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Container, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 
 from duecast.trees.batches import Batch, row_draws
-from duecast.trees.dataset import bins_of
+from duecast.trees.dataset import Rows, bins_of
 from duecast.trees.model import reach_leaves
 from duecast.trees.objectives import Objective, RowMetric, measure_rows
 
-# When rows are sampled by their gradients, those that differ by less than one part in this many may tie.
-LEVELS_PER_OCTAVE = 4096
+# Gradients are ranked by the bits of their size: first by all but the last 40, and then by 12 more at a time.
+UNREAD_BITS, DIGIT_BITS = 40, 12
+# Among this few rows, all remaining bits are read at once.
+FEW_ROWS = 64
 
 
 @dataclass(frozen=True, eq=False)
@@ -64,13 +67,14 @@ class ModelSoFar:
 class Step:
     """Chooses the rows of one iteration and derives their gradients.
 
-    Rows whose gradient level, plus a random fraction that breaks ties, reaches ``cutoff`` are always used.
+    Rows with a gradient above ``cutoff`` are always used, and so is ``tied_share`` of those exactly at it.
     """
 
     model: ModelSoFar
     row_share: float
     stream: int
-    cutoff: float | None = None
+    cutoff: int | None = None
+    tied_share: float = 0.0
 
     @property
     def tree_names(self) -> list[str]:
@@ -79,40 +83,50 @@ class Step:
     def sample_weights(self, batch: Batch) -> np.ndarray:
         weights = 1.0 if self.row_share == 1 else 1.0 * (row_draws(batch["row_id"], self.stream) < self.row_share)
         if self.cutoff is not None:
-            is_large = self._gradient_levels(batch) + row_draws(batch["row_id"], self.stream + 1) >= self.cutoff
+            wins_a_tie = row_draws(batch["row_id"], self.stream + 1) < self.tied_share
+            is_large = self._gradient_sizes(batch) + wins_a_tie > self.cutoff
             weights = np.where(is_large, 1.0, weights / self.row_share)
         return weights * self.model.is_fitted(batch)
 
-    def level_counts(self, batch: Batch) -> Iterator[tuple[str, np.ndarray]]:
-        """Fitted rows per gradient level, in one array for each power of two that occurs."""
-        octaves, levels = np.divmod(self._gradient_levels(batch)[self.model.is_fitted(batch)], LEVELS_PER_OCTAVE)
-        for octave in np.flatnonzero(np.bincount(octaves)):
-            yield str(octave), np.bincount(levels[octaves == octave], minlength=LEVELS_PER_OCTAVE)
-
-    def keeping_top(self, share: float, level_counts: Mapping[str, np.ndarray]) -> Step:
-        """This step with the cutoff that ``share`` of the fitted rows reach."""
-        if not level_counts:
-            return self
-        octaves = sorted(map(int, level_counts))
-        counts = np.concatenate([level_counts[str(octave)] for octave in octaves])
-        so_far, below = np.cumsum(counts), (1 - share) * counts.sum()
-        at = np.searchsorted(so_far, below, side="right")
-        level = octaves[at // LEVELS_PER_OCTAVE] * LEVELS_PER_OCTAVE + at % LEVELS_PER_OCTAVE
-        return replace(self, cutoff=level + 1 - (so_far[at] - below) / counts[at])
-
-    def _gradient_levels(self, batch: Batch) -> np.ndarray:
-        """Absolute gradients as whole numbers in the same order: the leading bits of a single-precision float."""
+    def keeping_top(self, share: float, rows: Rows) -> Step:
+        """This step with the cutoff that ``share`` of the fitted rows reach, found exactly by radix selection."""
+        prefix, prefix_shift, shift, wanted = 0, 63, UNREAD_BITS, None
+        while prefix_shift:
+            found = rows.sum(partial(self._level_counts, prefix, prefix_shift, shift))
+            if not found:
+                return self
+            pages = sorted(map(int, found), reverse=True)
+            counts = np.concatenate([found[str(page)][::-1] for page in pages])
+            wanted = share * counts.sum() if wanted is None else wanted
+            at = int(np.searchsorted(np.cumsum(counts), wanted))
+            page, from_top = divmod(at, 1 << DIGIT_BITS)
+            prefix, prefix_shift = (pages[page] + 1 << DIGIT_BITS) - 1 - from_top, shift
+            wanted -= counts[:at].sum()
+            shift = 0 if counts[at] <= FEW_ROWS else max(shift - DIGIT_BITS, 0)
+        return replace(self, cutoff=prefix, tied_share=wanted / counts[at])
+
+    def _level_counts(self, prefix: int, prefix_shift: int, shift: int, batch: Batch) -> Iterator[tuple[str, np.ndarray]]:
+        """The fitted rows whose sizes start with ``prefix``, counted by their next bits in pages that occur."""
+        sizes = self._gradient_sizes(batch)[self.model.is_fitted(batch)]
+        pages, digits = np.divmod(sizes[sizes >> prefix_shift == prefix] >> shift, 1 << DIGIT_BITS)
+        for page in np.unique(pages):
+            yield str(page), np.bincount(digits[pages == page], minlength=1 << DIGIT_BITS)
+
+    def _gradient_sizes(self, batch: Batch) -> np.ndarray:
+        """Absolute gradients as whole numbers in the same order: the bits of their doubles."""
         gradients, _ = self.model.objective.derivatives(self.model.scores(batch), batch)
-        sizes = np.abs(gradients * batch["weight"]).sum(axis=0).astype(np.float32)
-        return sizes.view(np.int32) // (2 ** np.finfo(np.float32).nmant // LEVELS_PER_OCTAVE)
+        return np.abs(gradients * batch["weight"]).sum(axis=0).view(np.int64)
 
-    def tree_inputs(self, batch: Batch) -> Iterator[tuple]:
+    def tree_inputs(self, batch: Batch, wanted: Container[str]) -> Iterator[tuple]:
+        if not any(name in wanted for name in self.tree_names):
+            return
         weights = self.sample_weights(batch)
         rows = batch.where(weights > 0)
         weights = weights[weights > 0] * rows["weight"]
         gradients, hessians = self.model.objective.derivatives(self.model.scores(rows), rows)
-        for name, gradient, hessian in zip(self.tree_names, gradients * weights, hessians * weights):
-            yield name, bins_of(rows), gradient, hessian
+        for name, gradient, hessian in zip(self.tree_names, gradients, hessians):
+            if name in wanted:
+                yield name, bins_of(rows), gradient * weights, hessian * weights
 
 
 @dataclass(frozen=True, eq=False)

@@ -151,6 +151,7 @@ def test_many_partitions_and_blocks_give_the_same_model(spark, frame, rows, monk
         "batches.FAN_IN": 3,
         "batches.BLOCK_ROWS": 30,
         "dataset.BYTES_PER_PARTITION": 6_000,
+        "growth.MAX_CELLS_PER_TEAM": 200,
         "boosting.CHECKPOINT_TREES": 1,
         "boosting.CHECKPOINT_ITERATIONS": 1,
     }
@@ -269,10 +270,13 @@ def test_a_classifier_of_two_named_classes_weights_and_decodes_them(frame, rows)
 
 
 def test_folds_fitted_together_equal_folds_fitted_alone(frame):
-    learner = Learner("model", objectives.SquaredError(), SMALL)
+    metrics = [objectives.SquaredError.metric, objectives.RowMetric("l1", lambda y, predicted: np.abs(y - predicted))]
+    learner = Learner("model", objectives.SquaredError(), SMALL, metrics=metrics)
     summary = cross_validate(frame, FEATURES, "y", 4, learner).toPandas().sort_values("iteration")
-    alone = fit(frame, "y", objectives.SquaredError(), SMALL, part=hold_out(F.col("fold") == 2))
-    np.testing.assert_allclose([losses[2] for losses in summary.fold_losses], curve(alone))
+    alone = fit(frame, "y", objectives.SquaredError(), SMALL, metrics, part=hold_out(F.col("fold") == 2))
+    assert len(summary) == 4 * SMALL.iterations
+    for (dataset, metric), points in summary.groupby(["dataset", "metric"]):
+        np.testing.assert_allclose([values[2] for values in points.fold_values], curve(alone, dataset, metric))
 
 
 def test_settled_forests_predict_leaf_means_of_the_known_rows(frame, rows):
