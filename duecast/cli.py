@@ -44,7 +44,7 @@ def _list(_: argparse.Namespace) -> None:
 
 
 def _ingest(arguments: argparse.Namespace) -> None:
-    census = load_source_files(build_session(arguments.master), arguments.files, arguments.book, arguments.multi_line)
+    census = load_source_files(build_session(arguments.master), arguments.files, arguments.book)
     census.show(SHOWN_ROWS, truncate=False)
 
 
@@ -78,7 +78,6 @@ def _parser() -> argparse.ArgumentParser:
     ingest = commands.add_parser("ingest", help="turn the source CSV files into a loan book")
     ingest.add_argument("files", help="folder of <table>.csv files")
     ingest.add_argument("book", help="folder for the typed tables")
-    ingest.add_argument("--multi-line", action="store_true", help="allow line breaks in quoted text")
     ingest.set_defaults(command=_ingest)
 
     forecast = commands.add_parser("forecast", help="fit all models and forecast daily cash")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from duecast.functions.aggregates import row_count, share, strict_mean
 from duecast.functions.arrays import day_steps
 from duecast.functions.repayment import days_early, days_strictly_early, is_repaid, per_day
-from duecast.operators.joins import HOT_KEY_ROWS
+from duecast.operators.joins import HotKeys
 from duecast.operators.quantiles import QUARTILES, aggregate_with_quantiles
 
 
@@ -28,7 +28,7 @@ def repay_pace(instalments: DataFrame) -> DataFrame:
     return _with_pace(instalments.groupBy("user_id").agg(*_record(), _due_dates()))
 
 
-def repay_history(instalments: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def repay_history(instalments: DataFrame, users: DataFrame | None = None, hot: HotKeys | None = None) -> DataFrame:
     """``repay_pace`` plus the spread of instalment numbers, amounts and days early, in one shuffle of the log."""
     blocks = {
         "user_repay_order": F.col("order_id"),
@@ -44,7 +44,7 @@ def repay_history(instalments: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataF
         *[F.min(block).alias(f"{block}_min") for block in blocks],
     ]
     rows = instalments.withColumns(blocks)
-    return _with_pace(aggregate_with_quantiles(rows, "user_id", list(blocks), aggregates, hot_rows=hot_rows)).select(
+    return _with_pace(aggregate_with_quantiles(rows, "user_id", list(blocks), aggregates, hot=hot, among=users)).select(
         "user_id",
         "user_repay_count",
         "user_repay_freq",

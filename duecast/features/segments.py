@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from duecast.functions.aggregates import commonest
 from duecast.functions.arrays import named_rows
 from duecast.functions.repayment import days_early, is_repaid
-from duecast.operators.joins import Lookup, salted_join
+from duecast.operators.joins import HotKeys, Lookup, salted_join
 from duecast.operators.quantiles import QUARTILES
 
 DIMENSIONS = ("gender", "age", "id_province", "cell_province")
@@ -25,14 +25,16 @@ def by_segment(frame: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -> Data
 
 
 def instalments_by_segment(
-    instalments: DataFrame, profiles: DataFrame, dimensions: Sequence[str] = DIMENSIONS
+    instalments: DataFrame, profiles: DataFrame, dimensions: Sequence[str] = DIMENSIONS, hot: HotKeys | None = None
 ) -> DataFrame:
     """``by_segment`` for log rows, through their users' newest ``profiles``."""
-    joined = salted_join(instalments, profiles.select("user_id", *dimensions), ["user_id"], "inner")
+    joined = salted_join(instalments, profiles.select("user_id", *dimensions), ["user_id"], "inner", sized_by=hot)
     return by_segment(joined, dimensions)
 
 
-def segment_stats(instalments: DataFrame, profiles: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -> DataFrame:
+def segment_stats(
+    instalments: DataFrame, profiles: DataFrame, dimensions: Sequence[str] = DIMENSIONS, hot: HotKeys | None = None
+) -> DataFrame:
     """Per segment: log rows, repaid share, and exact statistics of the days paid early.
 
     A segment may hold most of the log, but gaps are whole days. So rows are first counted per gap, and
@@ -42,7 +44,7 @@ def segment_stats(instalments: DataFrame, profiles: DataFrame, dimensions: Seque
     outcomes = instalments.select(
         "user_id", is_repaid().alias("repaid"), F.when(is_repaid(), days_early()).alias("gap")
     )
-    histogram = instalments_by_segment(outcomes, profiles, dimensions).groupBy(*SEGMENT, repaid, gap).count()
+    histogram = instalments_by_segment(outcomes, profiles, dimensions, hot).groupBy(*SEGMENT, repaid, gap).count()
     repaid_rows = F.sum(F.when(repaid, rows).otherwise(0))
     has_lost_day = F.bool_or(repaid & gap.isNull())
     quartiles = F.percentile(gap, list(QUARTILES.values()), rows)
@@ -66,7 +68,11 @@ def segment_feature_names(dimension: str) -> dict[str, str]:
 
 
 def segment_features(
-    borrowers: DataFrame, profiles: DataFrame, instalments: DataFrame, dimensions: Sequence[str] = DIMENSIONS
+    borrowers: DataFrame,
+    profiles: DataFrame,
+    instalments: DataFrame,
+    dimensions: Sequence[str] = DIMENSIONS,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Per borrower with a profile: the dimensions, and their segments' statistics and ranks.
 
@@ -81,7 +87,7 @@ def segment_features(
         "mean_gap_rank": F.row_number().over(rivals.orderBy(F.asc_nulls_last("gap_mean"), *ties)),
         "ratio_rank": F.row_number().over(rivals.orderBy(F.desc_nulls_first("repay_ratio"), *ties)),
     }
-    stats = present.join(segment_stats(instalments, profiles, dimensions), SEGMENT, "left")
+    stats = present.join(segment_stats(instalments, profiles, dimensions, hot), SEGMENT, "left")
     ranked = Lookup.of(stats.withColumns(ranks))
     for dimension in dimensions:
         members = attach_segment(members, ranked, dimension, ["cohort"], segment_feature_names(dimension))

@@ -6,28 +6,22 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from duecast.functions.parsing import strict_amount, strict_date
-from duecast.operators.joins import Lookup
 from duecast.operators.quality import column_census
 from duecast.session import concurrently
 from duecast.sources.book import LoanBook
 from duecast.sources.delimited import read_delimited, reporting_mismatches
-from duecast.sources.deliveries import LOG_SCHEMA, OK, parse_lines
-from duecast.sources.folders import glob, run_once, store
-from duecast.sources.schemas import ID, INT, SOURCES, TABLES, TEXT, schema_of
+from duecast.sources.deliveries import INSTALMENT, LOG_SCHEMA, OK, PROVENANCE, parse_lines, stored_log
+from duecast.sources.folders import glob, numbered_attempts, run_once, store
+from duecast.sources.schemas import SOURCES, TABLES
 from duecast.sources.versioned import VersionedTable
 
-INSTALMENT = ["listing_id", "order_id"]
-
 # An unreadable outcome means that the loan was not repaid; it is no reason to reject the file.
 _LENIENT = {"train_loans": {"repay_date": strict_date, "repay_amt": strict_amount}}
 
-_PROVENANCE = schema_of(delivery=INT, line_id=ID, outcome=TEXT)
-
 
-def load_source_files(spark: SparkSession, csv_folder: str, table_folder: str, multi_line: bool = False) -> DataFrame:
+def load_source_files(spark: SparkSession, csv_folder: str, table_folder: str) -> DataFrame:
     """Turn ``<table>.csv`` files into a loan book, and return a census of every column that was written.
 
     The requested forecast days are loaded too if they are there. Raises ``SchemaMismatch`` for a bad file.
@@ -36,57 +30,64 @@ def load_source_files(spark: SparkSession, csv_folder: str, table_folder: str, m
     optional = ["submission_sample"] if glob(spark, f"{csv_folder}/submission_sample.csv") else []
 
     def load(name: str) -> DataFrame:
-        path, schema = f"{csv_folder}/{name}.csv", TABLES[name]
-        # Only free text can hold a line break, so the large logs always stay splittable.
-        has_breaks = multi_line and (name in _LENIENT or any(field.dataType == TEXT for field in schema))
-        rows = read_delimited(spark, path, schema, multi_line=has_breaks, parsers=_LENIENT.get(name))
         with reporting_mismatches(name):
+            rows = read_delimited(spark, f"{csv_folder}/{name}.csv", TABLES[name], parsers=_LENIENT.get(name))
             written = store(rows, book.path(name))
         return column_census(written).select(F.lit(name).alias("table_name"), "*")
 
     return reduce(DataFrame.union, concurrently(spark, load, [*SOURCES, *optional]))
 
 
-def sort_delivery(lines: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Write good lines as typed rows and quarantine the others with their text and reason; return both tables.
+def sort_deliveries(lines: DataFrame, folder: str) -> dict[int, DataFrame]:
+    """Store the lines that ``folder`` has not seen as its next delivery, and return all its deliveries by number.
 
-    A folder that already holds a sorted delivery is left as it is.
+    A delivery has every line but headers, with its ``status``. Good lines are stored as typed rows; the others are
+    quarantined apart from them, with their text.
     """
     spark, is_ok = lines.sparkSession, F.col("status") == OK
     sorting = {"verdict": F.when(is_ok, "accepted").otherwise("quarantined"), "line": F.when(~is_ok, F.col("line"))}
-    parsed = parse_lines(lines).withColumns(sorting)
-    path = run_once(spark, folder, parsed.write.partitionBy("verdict").parquet)
-    written = spark.read.schema(parsed.schema).parquet(path)
-    accepted = written.where(F.col("verdict") == "accepted").select("line_id", "file_name", *LOG_SCHEMA.names)
-    return accepted, written.where(F.col("verdict") == "quarantined").select("line_id", "file_name", "status", "line")
+    new = parse_lines(lines).withColumns(sorting)
+    reader, paths = spark.read.schema(new.schema), numbered_attempts(spark, f"{folder}/delivery")
+    if paths:
+        seen = spark.read.schema("line_id bigint").parquet(*paths.values(), recursiveFileLookup=True)
+        new = new.join(seen, "line_id", "left_anti")
+    if not paths or not new.isEmpty():
+        number = len(paths) + 1
+        paths[number] = run_once(spark, f"{folder}/delivery-{number}", new.write.partitionBy("verdict").parquet)
+    return {number: reader.parquet(path).drop("verdict") for number, path in paths.items()}
 
 
 def open_log(instalments: DataFrame, folder: str) -> VersionedTable:
     """The stored repayment log, which starts as ``instalments`` if ``folder`` has none yet."""
-    log = VersionedTable(instalments.sparkSession, folder, StructType([*LOG_SCHEMA, *_PROVENANCE]), INSTALMENT)
-    log.commit(0, instalments.withColumns({field.name: F.lit(None).cast(field.dataType) for field in _PROVENANCE}))
+    log = stored_log(instalments.sparkSession, folder)
+    log.commit(0, instalments.withColumns(dict.fromkeys(PROVENANCE.names, F.lit(None))))
     return log
 
 
-def merge_delivery(log: VersionedTable, lines: DataFrame, delivery: int) -> DataFrame:
-    """Upsert delivery number 1, 2, ... into the log; return the log with what this delivery did to each row.
+def merge_deliveries(log: VersionedTable, lines: DataFrame) -> DataFrame:
+    """Upsert the lines that the log has not had yet; return the log with what this run did to each row.
 
-    An instalment's latest line replaces all its rows, unless an even later line was merged before. Running
-    a number again finishes what was left undone and changes nothing else.
+    An instalment's latest line replaces all its rows, unless an even later line was merged before. A run also
+    finishes whatever a stopped one left undone.
     """
-    if not log.has(delivery - 1):
-        raise ValueError(f"delivery {delivery} cannot be merged before delivery {delivery - 1}")
-    accepted, _ = sort_delivery(lines, f"{log.folder}/deliveries/{delivery}")
-    line = F.max_by(F.struct("line_id", *LOG_SCHEMA.names), "line_id").alias("line")
-    latest = accepted.groupBy(INSTALMENT).agg(line).select("line.*")
-    touched = Lookup.of(latest.select(INSTALMENT)).attach_to(log.read(delivery - 1), INSTALMENT, "left_semi")
-    logged = touched.groupBy(INSTALMENT).agg(F.struct(F.max("line_id").alias("line_id")).alias("logged"))
-    changes = (
-        latest.join(logged, INSTALMENT, "left")
-        .where(F.col("line_id") >= F.coalesce("logged.line_id", "line_id"))
-        .withColumn("outcome", F.when(F.col("logged").isNull(), "inserted").otherwise("updated"))
-        .withColumn("delivery", F.lit(delivery))
+    merged_before = log.latest()
+    for number, delivery in sort_deliveries(lines, f"{log.folder}/deliveries").items():
+        if number > merged_before:
+            log.commit(number, _changes(log, delivery.where(F.col("status") == OK), number))
+    outcome = F.when(F.col("delivery") > merged_before, F.col("outcome")).otherwise("kept")
+    return log.read().select(*LOG_SCHEMA.names, outcome.alias("outcome"))
+
+
+def _changes(log: VersionedTable, accepted: DataFrame, delivery: int) -> DataFrame:
+    """The lines that win their instalment, against each other and against the line that it was last merged from."""
+    offered = accepted.select(*INSTALMENT, F.struct("line_id", *LOG_SCHEMA.names).alias("line"))
+    logged = log.read(delivery - 1, near=accepted).select(*INSTALMENT, "line_id")
+    logged = logged.join(accepted.select(INSTALMENT), INSTALMENT, "left_semi")
+    rivals = offered.unionByName(logged, allowMissingColumns=True).groupBy(INSTALMENT).agg(
+        F.max("line").alias("line"), F.max("line_id").alias("merged"), F.bool_or(F.col("line").isNull()).alias("logged")
+    )
+    return rivals.where(F.col("merged").isNull() | (F.col("line.line_id") > F.col("merged"))).select(
+        "line.*",
+        F.lit(delivery).alias("delivery"),
+        F.when(F.col("logged"), "updated").otherwise("inserted").alias("outcome"),
     )
-    log.commit(delivery, changes)
-    outcome = F.when(F.col("delivery") == delivery, F.col("outcome")).otherwise("kept")
-    return log.read(delivery).select(*LOG_SCHEMA.names, outcome.alias("outcome"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Container, Mapping, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -41,16 +41,25 @@ CODED_COLUMNS = ("gender", "id_province", "id_city")
 
 
 def fit_repay_day(
-    loans: DataFrame, features: Sequence[str], members: Mapping[str, TreeSettings], folder: str
+    loans: DataFrame,
+    features: Sequence[str],
+    members: Mapping[str, TreeSettings],
+    folder: str,
+    unsplittable: Container[str] = (),
 ) -> ModelStore:
-    """Fit and save 33-class models on the train subset, each stopped early by its loss on the validation subset."""
+    """Fit and save 33-class models on the train subset, each stopped early by its loss on the validation subset.
+
+    The models share the bins of the first. They list the ``unsplittable`` features too, but those take no space
+    in the training set.
+    """
+    usable = [name for name in features if name not in unsplittable]
     learners = [Learner(name, Softmax(CLASS_COUNT), settings) for name, settings in members.items()]
     labelled, part = loans.where(F.col("subset") != TEST), hold_out(F.col("subset") == VALIDATION)
     binning, outputs = learners[0].settings.binning, CLASS_COUNT * len(learners)
-    with TrainingSet(labelled, features, "label", part=part, binning=binning, outputs=outputs) as data:
+    with TrainingSet(labelled, usable, "label", part=part, binning=binning, outputs=outputs) as data:
         fits = boost(data, learners)
     history = [measurement for fit in fits for measurement in fit.history]
-    return ModelStore(loans.sparkSession, folder).save([fit.model for fit in fits], history)
+    return ModelStore(loans.sparkSession, folder).save([fit.model.widened(features) for fit in fits], history)
 
 
 def train_ensemble(

@@ -37,10 +37,30 @@ def large_groups(frame: DataFrame, keys: Sequence[str], min_rows: int) -> DataFr
     return sizes.where(F.col("rows") >= min_rows)
 
 
-def hottest_keys(frame: DataFrame, keys: Sequence[str], min_rows: int) -> dict[int, int]:
-    """Sizes of the largest of ``large_groups``, by the ``xxhash64`` of their key."""
-    sizes = large_groups(frame, keys, min_rows).select(F.xxhash64(*keys), F.col("rows").cast("bigint"))
-    return dict(sizes.orderBy(F.desc("rows")).limit(MAX_HOT_KEYS).collect())
+@dataclass(frozen=True)
+class HotKeys:
+    """The outcome of one probe, which several steps on the same rows can share.
+
+    ``sizes`` has the largest of ``groups``, by the ``xxhash64`` of their key.
+    """
+
+    keys: Sequence[str]
+    groups: DataFrame
+    sizes: dict[int, int]
+
+    @classmethod
+    def probe(cls, frame: DataFrame, keys: Sequence[str], min_rows: int = HOT_KEY_ROWS) -> HotKeys:
+        groups = large_groups(frame, keys, min_rows)
+        sizes = groups.select(F.xxhash64(*keys), F.col("rows").cast("bigint"))
+        return cls(keys, groups, dict(sizes.orderBy(F.desc("rows")).limit(MAX_HOT_KEYS).collect()))
+
+    def split(self, frame: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of ordinary keys, and those of all large groups, however many."""
+        if len(self.sizes) < MAX_HOT_KEYS:
+            is_hot = F.xxhash64(*self.keys).isin(list(self.sizes))
+            return frame.where(~is_hot), frame.where(is_hot)
+        groups = Lookup.of(self.groups.select(*self.keys))
+        return groups.attach_to(frame, self.keys, "left_anti"), groups.attach_to(frame, self.keys, "left_semi")
 
 
 def salted_join(
@@ -50,19 +70,21 @@ def salted_join(
     how: str = "left",
     *,
     null_safe: bool = False,
-    sized_by: DataFrame | None = None,
+    sized_by: DataFrame | HotKeys | None = None,
     hot_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """Join tables with few rows per key to ``facts``, which may have any number and are shuffled at most once.
 
     Facts of a hot key are scattered over many salts, and its rows in the other tables are copied to each.
     Without hot keys these are plain joins. ``how`` is inner, left, left_semi or left_anti. ``sized_by`` may
-    name a frame with the same keys as ``facts`` that is cheaper to scan.
+    name a frame with the same keys as ``facts`` that is cheaper to scan, or a probe that was already made.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the salted copies")
     others = [others] if isinstance(others, DataFrame) else others
-    if hot := hottest_keys(facts if sized_by is None else sized_by, keys, hot_rows):
+    if not isinstance(sized_by, HotKeys):
+        sized_by = HotKeys.probe(facts if sized_by is None else sized_by, keys, hot_rows)
+    if hot := sized_by.sizes:
         most = SALTS_PER_PARTITION * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         wanted = max(max(hot.values()) // ROWS_PER_SALT, 2)
         # Both sides must hash a key in the same type to agree on whether it is hot.
@@ -72,7 +94,7 @@ def salted_join(
         facts = facts.withColumn("_salt", F.pmod(F.xxhash64(F.spark_partition_id(), "*"), salts).cast("int"))
         others = [other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))) for other in others]
         keys = [*keys, "_salt"]
-    return reduce(lambda joined, other: _join(joined, other, keys, how, null_safe), others, facts).drop("_salt")
+    return reduce(lambda joined, other: join_on(joined, other, keys, how, null_safe), others, facts).drop("_salt")
 
 
 @dataclass(frozen=True)
@@ -99,7 +121,8 @@ class Lookup:
         return salted_join(facts, self.rows, keys, how)
 
 
-def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, null_safe: bool) -> DataFrame:
+def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, null_safe: bool) -> DataFrame:
+    """A plain join on equally named keys, in which null matches null if ``null_safe``."""
     if not null_safe:
         return left.join(right, list(keys), how)
     renamed = {key: f"_right_{key}" for key in keys}

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from duecast.functions.aggregates import row_count
 from duecast.functions.arrays import interpolate, sorted_quantile
-from duecast.operators.joins import HOT_KEY_ROWS, Lookup, hottest_keys, large_groups
+from duecast.operators.joins import HotKeys
 from duecast.operators.running import running_totals, slice_by_range
+from duecast.sources.folders import pin
 
 QUARTILES = {"25": 0.25, "50": 0.5, "75": 0.75}
 
@@ -21,20 +22,29 @@ def aggregate_with_quantiles(
     measures: Sequence[str],
     aggregates: Sequence[Column] = (),
     fractions: Mapping[str, float] = QUARTILES,
-    hot_rows: int = HOT_KEY_ROWS,
+    hot: HotKeys | None = None,
+    among: DataFrame | None = None,
 ) -> DataFrame:
     """One row per key with ``aggregates`` and a linearly interpolated ``<measure>_<name>`` per fraction.
 
-    Keys below about ``hot_rows`` rows sort their values in an array within the same aggregation. Values of
-    larger keys are never gathered: their quantiles are selected from ranges that are spread over all tasks.
+    Ordinary keys sort their values in an array within the same aggregation. Values of ``hot`` keys, which are probed
+    for unless given, are never gathered: their quantiles are selected from ranges that are spread over all tasks.
+    ``among`` may list the only keys that are wanted.
     """
-    if not hottest_keys(frame, [key], hot_rows):
-        return _select_from_arrays(frame, key, measures, aggregates, fractions)
-    large_keys = Lookup.of(large_groups(frame, [key], hot_rows).select(key))
-    small, large = (large_keys.attach_to(frame, [key], how) for how in ("left_anti", "left_semi"))
+    hot = hot or HotKeys.probe(frame, [key])
+    small, large = hot.split(frame) if hot.sizes else (frame, None)
+
+    def wanted(rows: DataFrame) -> DataFrame:
+        return rows if among is None else rows.join(among.select(key), key, "left_semi")
+
+    # Rows are shuffled as they are, because partial arrays of a value or two would be far larger.
+    of_small = _select_from_arrays(wanted(small.repartition(key)), key, measures, aggregates, fractions)
+    if large is None:
+        return of_small
+    large = pin(large)
     quantiles = _select_from_ranges(large, key, measures, fractions)
     of_large = large.groupBy(key).agg(row_count().alias("_rows"), *aggregates).join(quantiles, key, "left")
-    return _select_from_arrays(small, key, measures, aggregates, fractions).unionByName(of_large.drop("_rows"))
+    return of_small.unionByName(wanted(of_large.drop("_rows")))
 
 
 def _select_from_arrays(
@@ -46,9 +56,7 @@ def _select_from_arrays(
         for measure in measures
         for name, fraction in fractions.items()
     }
-    # Rows are shuffled as they are, because partial arrays of a value or two would be far larger.
-    groups = frame.repartition(key).groupBy(key)
-    grouped = groups.agg(*aggregates, *[values.alias(name) for name, values in arrays.items()])
+    grouped = frame.groupBy(key).agg(*aggregates, *[values.alias(name) for name, values in arrays.items()])
     return grouped.withColumns(quantiles).drop(*arrays)
 
 

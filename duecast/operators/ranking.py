@@ -53,7 +53,10 @@ def ndcg_pulls(scored: DataFrame, group: str, score: str, grade: str, key: str,
     discounts = F.greatest(1 / F.log2(leader["place"] + 1) - F.zeroifnull(1 / F.log2(place + 1)), F.lit(0.0))
     swap = F.zeroifnull(F.try_divide(F.abs(F.pow(2, grade) - F.pow(2, leader["grade"])) * discounts, "best"))
     doubt = 1 / (1 + F.exp(better * (F.col(score) - leader["score"])))
-    ends = [F.struct(who.alias(key), up.alias("up")) for who, up in ((F.col(key), better > 0), (leader["key"], better < 0))]
+    ends = [
+        F.struct(F.col(key), (better > 0).alias("up")),
+        F.struct(leader["key"].alias(key), (better < 0).alias("up")),
+    ]
     pulls = pairs.select((swap * doubt).alias("pull"), doubt.alias("doubt"), F.inline(F.array(*ends)))
     return pulls.groupBy(key).agg(
         F.sum(F.col("pull") * F.col("up").cast("int")).alias("pull_up"),

@@ -12,7 +12,7 @@ from duecast.jobs.extract import OUTCOME, extract_features, publish_tag_rates, r
 from duecast.operators.joins import Lookup
 from duecast.operators.snapshots import newest, newest_profiles
 from duecast.sources.book import TEST, TRAIN, LoanBook
-from duecast.sources.folders import new_folder, pin
+from duecast.sources.folders import new_output, pin
 
 _NOT_IN_FEATURE_FILES = ("cohort", "auditing_date", "due_date", "repay_date", "repay_amt", "label")
 
@@ -55,7 +55,7 @@ def behavior_features(spark: SparkSession, folder: str) -> DataFrame:
 def repay_history_features(spark: SparkSession, folder: str) -> DataFrame:
     """Each training borrower's instalments: count, pace, repaid share and exact quartiles."""
     book = LoanBook(spark, folder)
-    return _of_training_borrowers(book, repayments.repay_history(book.instalments))
+    return repayments.repay_history(book.instalments, book.train_loans.select("user_id").distinct())
 
 
 def repay_extra_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,8 +87,8 @@ def tag_substring_hits(spark: SparkSession, folder: str) -> DataFrame:
 
 def tag_repay_rates(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Each tag's holders and their mean repaid share, published as a JSON lookup."""
-    book, output = LoanBook(spark, folder), output or new_folder(spark, "tag-rates")
-    rates = pin(tags.tag_rates(_held_tags(book, TRAIN), book.instalments))
+    book, output = LoanBook(spark, folder), output or new_output(spark, "tag-rates")
+    rates = pin(tags.tag_rates(_held_tags(book, TRAIN), repayments.repay_record(book.instalments)))
     publish_tag_rates(rates, output)
     return rates.select("tag", "holders").join(read_tag_rates(spark, output), "tag")
 
@@ -97,19 +97,20 @@ def tag_rate_features(spark: SparkSession, folder: str) -> DataFrame:
     """Mean, range and median of the repayment rates of each training borrower's tags."""
     book = LoanBook(spark, folder)
     held = _held_tags(book, TRAIN)
-    return tags.tag_rate_summary(held, Lookup.of(tags.tag_rates(held, book.instalments))).drop("cohort")
+    rates = tags.tag_rates(held, repayments.repay_record(book.instalments))
+    return tags.tag_rate_summary(held, Lookup.of(rates)).drop("cohort")
 
 
 def extract_train_features(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """One wide row per training loan: all feature families, its one-hot names and its outcome."""
-    wide = extract_features(LoanBook(spark, folder), output or new_folder(spark, "features"), with_test=False)
+    wide = extract_features(LoanBook(spark, folder), output or new_output(spark, "features"), [TRAIN])
     return wide.drop(*_NOT_IN_FEATURE_FILES)
 
 
 def extract_test_features(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """One wide row per test loan, with tag rates and one-hot names learned from training."""
-    wide = extract_features(LoanBook(spark, folder), output or new_folder(spark, "features"))
-    return wide.where(F.col("cohort") == TEST).drop(*_NOT_IN_FEATURE_FILES, *OUTCOME)
+    wide = extract_features(LoanBook(spark, folder), output or new_output(spark, "features"), [TEST])
+    return wide.drop(*_NOT_IN_FEATURE_FILES, *OUTCOME)
 
 
 def _segment_features(book: LoanBook, *dimensions: str) -> DataFrame:

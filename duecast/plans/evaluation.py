@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from duecast.functions.arrays import elementwise_mean, named_rows
 from duecast.functions.repayment import OVERDUE_CLASS, deal_month, is_overdue, relevance
-from duecast.jobs.forecast import score_forecast, score_loans, with_probabilities
+from duecast.jobs.forecast import score_loans, with_probabilities
 from duecast.jobs.train import ENSEMBLE
 from duecast.operators import cash, metrics, ranking
 from duecast.operators.metrics import SCORE_DECIMALS
 from duecast.plans.predictions import DAYS_EARLY, OVERDUE, ready_to_score, with_age_baseline
 from duecast.sources.book import LoanBook
-from duecast.sources.folders import new_folder, pin
+from duecast.sources.folders import new_output, pin
 from duecast.trees import scoring
 from duecast.trees.model import Model
 from duecast.trees.residuals import gradient_cells
@@ -39,25 +39,25 @@ def score_forecast_by_loan(
     """
     book = LoanBook(spark, folder)
     loans, models = ready_to_score(book, book.train_loans if loans is None else loans, *ENSEMBLE)
-    return score_loans(loans, models, output or new_folder(spark, "score"))
+    return score_loans(loans, models, output or new_output(spark, "score"))
 
 
 def score_forecast_overall(spark: SparkSession, folder: str) -> DataFrame:
     """Both models and their ensemble compared by per-loan score and by the RMSE of daily cash."""
     book = LoanBook(spark, folder)
-    loans, models = ready_to_score(book, book.train_loans, *ENSEMBLE)
-    scored = loans.withColumns({model.name: scoring.predictions(loans, model) for model in models})
-    forecasts = {**{name: F.col(name) for name in ENSEMBLE}, "ensemble": elementwise_mean(ENSEMBLE)}
-    loan_days = cash.replay(scored.select("*", named_rows(forecasts, "forecast", "probs")), ["forecast"])
-    return cash.overall_errors(loan_days, cash.count_scored_loans(book.train_loans), ["forecast"])
+    loans = book.train_loans
+    return cash.overall_errors(_replayed(book, loans), cash.count_scored_loans(loans), ["forecast"])
 
 
-def score_baseline_forecast(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """The errors to beat: those of the age baseline, learned from earlier deals, on the later ones."""
+def score_baseline_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """The age baseline, learned from earlier deals, beside the saved models: all scored on the same later deals."""
     book = LoanBook(spark, folder)
     earlier, later = (book.labelled_loans.where(condition) for condition in (~is_later_deal(), is_later_deal()))
     forecast = cash.daily_forecast(with_age_baseline(book, later, earlier), with_deal_day=False)
-    return score_forecast(forecast, later, output or new_folder(spark, "score"))
+    baseline = cash.reconcile(forecast, later).withColumn("forecast", F.lit("baseline"))
+    loans = cash.count_scored_loans(later)
+    errors = cash.overall_errors(_replayed(book, later).unionByName(baseline), loans, ["forecast"])
+    return errors.select("forecast", F.lit(loans).cast("bigint").alias("loans"), *errors.columns[1:])
 
 
 def portfolio_backtest(spark: SparkSession, folder: str) -> DataFrame:
@@ -159,6 +159,14 @@ def _labelled_loans(spark: SparkSession, folder: str, *names: str) -> tuple[Data
     return ready_to_score(book, book.labelled_loans, *names)
 
 
+def _replayed(book: LoanBook, loans: DataFrame) -> DataFrame:
+    """Loan-days of each saved day model and of their ensemble, named in ``forecast``."""
+    loans, models = ready_to_score(book, loans, *ENSEMBLE)
+    scored = loans.withColumns({model.name: scoring.predictions(loans, model) for model in models})
+    forecasts = {**{name: F.col(name) for name in ENSEMBLE}, "ensemble": elementwise_mean(ENSEMBLE)}
+    return cash.replay(scored.select("*", named_rows(forecasts, "forecast", "probs")), ["forecast"])
+
+
 def _target(model: Model) -> Column:
     """What a saved model predicts; null for loans that it does not apply to."""
     label = F.col("label")

@@ -1,6 +1,6 @@
 """What the plans in ``evaluation`` return, as SQL that walks the saved trees itself."""
 
-from duecast.plans.common_sql import LOANS, loan_days, scored
+from duecast.plans.common_sql import loan_days, scored
 from duecast.plans.predictions_sql import age_baseline
 
 _IS_LATER = "auditing_date >= DATE '2023-11-01'"
@@ -28,14 +28,15 @@ totals AS (
   USING (forecast))"""
 
 
-_COMPARED = f"""{scored("train", "day_a", "day_b")}, {loan_days("train", with_deal_day=False)},
+_BY_MODELS = f"""{scored("train", "day_a", "day_b")}, {loan_days("train", with_deal_day=False)},
 forecasts AS (
   SELECT model_name AS forecast, listing_id, class_id, p FROM chances UNION ALL SELECT 'ensemble', * FROM ensemble),
-expected AS (
+by_models AS (
   SELECT forecast, listing_id, day, due_amt * p AS amount
   FROM (SELECT *, unnest(['day_a', 'day_b', 'ensemble']) AS forecast FROM days)
-  LEFT JOIN forecasts USING (forecast, listing_id, class_id)),
-{_against_payments("'day_a', 'day_b', 'ensemble'")}"""
+  LEFT JOIN forecasts USING (forecast, listing_id, class_id))"""
+
+_COMPARED = f"""{_BY_MODELS}, expected AS (FROM by_models), {_against_payments("'day_a', 'day_b', 'ensemble'")}"""
 
 SCORE_FORECAST_BY_LOAN = f"""
 WITH RECURSIVE {_COMPARED} SELECT * EXCLUDE (forecast) FROM by_loan WHERE forecast = 'ensemble'"""
@@ -43,10 +44,10 @@ WITH RECURSIVE {_COMPARED} SELECT * EXCLUDE (forecast) FROM by_loan WHERE foreca
 SCORE_FORECAST_OVERALL = f"WITH RECURSIVE {_COMPARED} SELECT * EXCLUDE (loans) FROM totals"
 
 SCORE_BASELINE_FORECAST = f"""
-WITH {LOANS}, {loan_days("train", with_deal_day=False)}, {age_baseline(f"NOT {_IS_LATER}")},
-expected AS (SELECT 'baseline' AS forecast, listing_id, day, due_amt * p AS amount FROM baseline),
-{_against_payments("'baseline'", _IS_LATER)}
-SELECT * EXCLUDE (forecast) FROM totals"""
+WITH RECURSIVE {_BY_MODELS}, {age_baseline(f"NOT {_IS_LATER}")},
+expected AS (FROM by_models UNION ALL SELECT 'baseline', listing_id, day, due_amt * p FROM baseline),
+{_against_payments("'baseline', 'day_a', 'day_b', 'ensemble'", _IS_LATER)}
+FROM totals"""
 
 PORTFOLIO_BACKTEST = f"""
 WITH RECURSIVE {_COMPARED}

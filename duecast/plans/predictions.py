@@ -14,7 +14,7 @@ from duecast.operators import cash
 from duecast.operators.joins import salted_join
 from duecast.operators.snapshots import newest_ages
 from duecast.sources.book import LoanBook
-from duecast.sources.folders import new_folder
+from duecast.sources.folders import new_output
 from duecast.sources.models import ModelStore
 from duecast.trees import scoring
 from duecast.trees.model import Model
@@ -81,7 +81,7 @@ def predict_overdue_from_file(
     """Overdue chances for the loans in a delimited file, by the whole model and by its first ten iterations."""
     [model] = ModelStore(spark, folder).load(OVERDUE)
     models = {"p_overdue": model, "p_overdue_first_10": model.through(10)}
-    scored = score_file(spark, path, models, output or new_folder(spark, "overdue"), separator=separator, header=header)
+    scored = score_file(spark, path, models, output or new_output(spark, "overdue"), separator=separator, header=header)
     return scored.select("listing_id", (1 - F.col("p_overdue")).alias("p_repaid"), *models)
 
 
@@ -89,7 +89,7 @@ def forecast_submission(spark: SparkSession, folder: str, output: str | None = N
     """Expected cash for every requested loan-day, also written as the CSV that is handed in."""
     loans, models = _test_loans(spark, folder, *ENSEMBLE)
     requested = LoanBook(spark, folder).requested_days
-    return write_forecast(loans, requested, models, output or new_folder(spark, "forecast")).drop("days_early")
+    return write_forecast(loans, requested, models, output or new_output(spark, "forecast")).drop("days_early")
 
 
 def portfolio_daily_cash(spark: SparkSession, folder: str) -> DataFrame:

@@ -47,7 +47,7 @@ FROM {EXPECTED_TEST_CASH} GROUP BY repay_date"""
 
 def age_baseline(peers: str) -> str:
     """``baseline``: the rows of ``days`` with the share ``p`` of the labelled loans that meet ``peers``."""
-    return f"""{PROFILES},
+    return f"""
 peers AS (SELECT age, label FROM labelled LEFT JOIN profiles USING (user_id) WHERE {peers}),
 by_age AS (
   SELECT age, label AS class_id, count(*) / sum(count(*)) OVER (PARTITION BY age) AS age_share
@@ -60,5 +60,5 @@ baseline AS (
 
 
 BASELINE_DAILY_FORECAST = f"""
-WITH {LOANS}, {loan_days("test", with_deal_day=True)}, {age_baseline("true")}
+WITH {LOANS}, {PROFILES}, {loan_days("test", with_deal_day=True)}, {age_baseline("true")}
 SELECT listing_id, day AS repay_date, p AS probability, due_amt * p AS repay_amt FROM baseline"""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from duecast.jobs.select import top_features
 from duecast.session import concurrently
-from duecast.sources.folders import new_folder
+from duecast.sources.folders import new_output
 from duecast.sources.models import ModelStore
 from duecast.trees import inspection
 
@@ -40,7 +40,7 @@ def split_value_histogram(spark: SparkSession, folder: str) -> DataFrame:
 
 def trim_saved_models(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Copies of every model, whole, cut at its best iteration and rolled back by one, described as reloaded."""
-    output, saved = output or new_folder(spark, "trimmed"), ModelStore(spark, folder)
+    output, saved = output or new_output(spark, "trimmed"), ModelStore(spark, folder)
     last_iterations = saved.trees.groupBy("model_name").agg(F.max("iteration").alias("last"))
     last, best = F.col("last"), F.col("best_iteration")
     cuts = {"full": last, "best": F.coalesce(best, last), "rollback": last - 1}

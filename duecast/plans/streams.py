@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from duecast.features.inputs import user_inputs
 from duecast.jobs.train import ENSEMBLE
 from duecast.sources.book import LoanBook
-from duecast.sources.folders import new_folder
+from duecast.sources.folders import new_output
 from duecast.sources.models import ModelStore
 from duecast.streaming import cash, users
 
@@ -16,25 +16,25 @@ from duecast.streaming import cash, users
 def stream_behavior_counts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Each user's action counts and extreme types."""
     actions = LoanBook(spark, folder).stream("user_behavior_logs")
-    return users.live_action_features(actions, output or new_folder(spark, "stream")).catch_up()
+    return users.live_action_features(actions, output or new_output(spark, "stream")).catch_up()
 
 
 def stream_latest_profile(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Each user's newest profile and number of snapshots."""
     snapshots = LoanBook(spark, folder).stream("user_info")
-    return users.live_profiles(snapshots, output or new_folder(spark, "stream")).catch_up()
+    return users.live_profiles(snapshots, output or new_output(spark, "stream")).catch_up()
 
 
 def stream_tag_holders(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """How many users hold each tag in their current list."""
     lists = LoanBook(spark, folder).stream("user_taglist")
-    return users.live_tag_holders(lists, output or new_folder(spark, "stream")).catch_up().where(F.col("holders") > 0)
+    return users.live_tag_holders(lists, output or new_output(spark, "stream")).catch_up().where(F.col("holders") > 0)
 
 
 def stream_repay_features(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Each user's repayment record and pace."""
     instalments = LoanBook(spark, folder).stream("user_repay_logs")
-    features = users.live_repay_features(instalments, output or new_folder(spark, "stream")).catch_up()
+    features = users.live_repay_features(instalments, output or new_output(spark, "stream")).catch_up()
     statistics = ("count", "ratio", "freq", "interval_max", "gap_mean")
     return features.select("user_id", *[f"user_repay_{statistic}" for statistic in statistics])
 
@@ -42,11 +42,11 @@ def stream_repay_features(spark: SparkSession, folder: str, output: str | None =
 def stream_daily_cash_received(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The cash really received per day, with resent rows counted once."""
     instalments = LoanBook(spark, folder).stream("user_repay_logs")
-    return cash.live_cash_received(instalments, output or new_folder(spark, "stream")).catch_up()
+    return cash.live_cash_received(instalments, output or new_output(spark, "stream")).catch_up()
 
 
 def stream_loan_forecast(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The expected daily cash of every test loan that has arrived."""
     book, models = LoanBook(spark, folder), ModelStore(spark, folder).load(*ENSEMBLE)
-    output = output or new_folder(spark, "stream")
+    output = output or new_output(spark, "stream")
     return cash.live_forecast(book.stream("test_loans"), book.listings, user_inputs(book), models, output).catch_up()

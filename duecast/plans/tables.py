@@ -2,46 +2,51 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duecast.features.histories import pack_histories, read_histories
 from duecast.features.repayments import flag_instalments
 from duecast.functions.repayment import days_early, window_days
-from duecast.jobs.ingest import merge_delivery, open_log, sort_delivery
+from duecast.jobs.ingest import merge_deliveries, open_log, sort_deliveries
 from duecast.operators.quality import check_requested_days, source_coverage
 from duecast.operators.snapshots import PROFILE_COLUMNS, newest_profiles, newest_tag_lists
 from duecast.sources.book import TEST, TRAIN, LoanBook
-from duecast.sources.deliveries import LOG_SCHEMA, OK
-from duecast.sources.folders import new_folder, store
+from duecast.sources.deliveries import LOG_SCHEMA
+from duecast.sources.folders import new_output, store
 
 USER_TABLES = ("user_info", "user_taglist", "user_behavior_logs", "user_repay_logs")
 
 
 def ingest_repay_log_lines(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Every delivered log line with its status, typed if it is good and quarantined if not."""
-    accepted, quarantined = sort_delivery(LoanBook(spark, folder).delivered_lines, output or new_folder(spark, "lines"))
-    lines = accepted.withColumn("status", F.lit(OK)).unionByName(quarantined, allowMissingColumns=True)
-    return lines.select("line_id", "file_name", "status", *LOG_SCHEMA.names)
+    deliveries = sort_deliveries(LoanBook(spark, folder).delivered_lines, output or new_output(spark, "lines"))
+    return reduce(DataFrame.union, deliveries.values()).select("line_id", "file_name", "status", *LOG_SCHEMA.names)
 
 
 def merge_repay_log_deliveries(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """The stored repayment log after the delivered lines have added or corrected instalments."""
+    """The stored repayment log after the lines delivered since its last merge have added or corrected instalments.
+
+    With the book's ``repay_log`` folder as ``output``, all features and later merges use that log from then on.
+    """
     book = LoanBook(spark, folder)
-    return merge_delivery(open_log(book.instalments, output or new_folder(spark, "log")), book.delivered_lines, 1)
+    output = output or (book.log_folder if book.has_stored_log else new_output(spark, "log"))
+    return merge_deliveries(open_log(book.original_instalments, output), book.delivered_lines)
 
 
 def latest_user_profile(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Each user's newest profile, written as a table."""
     profiles = newest_profiles(LoanBook(spark, folder).profiles).select("user_id", *PROFILE_COLUMNS, "insertdate")
-    return store(profiles, output or new_folder(spark, "profiles"))
+    return store(profiles, output or new_output(spark, "profiles"))
 
 
 def latest_user_tags(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Each user's newest tag list, as text and in pieces, written as a table."""
     lists = newest_tag_lists(LoanBook(spark, folder).tag_lists)
     lists = lists.select("user_id", "insertdate", "taglist", "tags", F.size("tags").alias("user_tag_len"))
-    return store(lists, output or new_folder(spark, "tags"))
+    return store(lists, output or new_output(spark, "tags"))
 
 
 def clean_repay_logs(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,7 @@ from duecast.operators.joins import salted_join
 from duecast.operators.quality import null_profile
 from duecast.operators.snapshots import newest_profiles, newest_raw_profiles
 from duecast.sources.book import TEST, TRAIN, LoanBook
-from duecast.sources.folders import new_folder, pin
+from duecast.sources.folders import new_output, pin
 from duecast.trees import binning
 
 FOLDS = 5
@@ -37,7 +37,7 @@ def feature_null_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def feature_quantile_bins(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Quantile bins of each input, learned from training and saved, with both cohorts' loans per bin."""
-    output, loans = output or new_folder(spark, "bins"), pin(model_input_matrix(spark, folder))
+    output, loans = output or new_output(spark, "bins"), pin(model_input_matrix(spark, folder))
     training = loans.where(F.col("cohort") == TRAIN)
     binning.save_bins(spark, binning.learn_bins(training, MODEL_INPUTS, "listing_id", training.count()), output)
     counts = {f"{cohort}_count": F.col("cohort") == cohort for cohort in (TRAIN, TEST)}
@@ -47,7 +47,7 @@ def feature_quantile_bins(spark: SparkSession, folder: str, output: str | None =
 def encode_profile_labels(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Gender, province and city as alphabetical codes, and decoded again from the saved lists."""
     profiles = newest_raw_profiles(LoanBook(spark, folder).profiles).select("user_id", *CODED_COLUMNS)
-    lists = encoding.CodeLists.learn(profiles, CODED_COLUMNS, output or new_folder(spark, "codes"))
+    lists = encoding.CodeLists.learn(profiles, CODED_COLUMNS, output or new_output(spark, "codes"))
     decoded = lists.decode(lists.encode(profiles, CODED_COLUMNS).drop(*CODED_COLUMNS), CODED_COLUMNS)
     return decoded.select("user_id", *[f"{column}_code" for column in CODED_COLUMNS], *CODED_COLUMNS)
 
@@ -68,13 +68,13 @@ def one_hot_profiles(spark: SparkSession, folder: str, output: str | None = None
     members = book.borrowers(TRAIN, TEST).join(newest_profiles(book.profiles), "user_id", "left")
     members = members.withColumn("names", encoding.indicator_names(DIMENSIONS))
     training = members.where(F.col("cohort") == TRAIN)
-    vocabulary = encoding.learn_vocabulary(training, "names", output or new_folder(spark, "vocabulary"))
+    vocabulary = encoding.learn_vocabulary(training, "names", output or new_output(spark, "vocabulary"))
     return encoding.one_hot(members, ["cohort", "user_id"], "names", vocabulary)
 
 
 def split_train_validation(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The labelled loans with a random 1% held out, and the number of days to forecast for each."""
-    loans = split_loans(LoanBook(spark, folder).loans(TRAIN), output or new_folder(spark, "split"))
+    loans = split_loans(LoanBook(spark, folder).loans(TRAIN), output or new_output(spark, "split"))
     grid_days = F.size(cash_days(with_deal_day=False))
     return loans.select("listing_id", "user_id", "label", "subset", grid_days.alias("grid_days"))
 

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from duecast.functions.parsing import strict_amount, strict_date
 from duecast.functions.repayment import repay_class
 from duecast.session import concurrently
+from duecast.sources.deliveries import LOG_SCHEMA, stored_log
 from duecast.sources.schemas import RAW_TRAIN_LOANS, TABLES, TEXT, require_columns
 
 TRAIN, TEST = "train", "test"
@@ -100,7 +101,23 @@ class LoanBook:
         return self.table("user_behavior_logs")
 
     @property
+    def log_folder(self) -> str:
+        """Where the book keeps its repayment log once deliveries are merged into it."""
+        return f"{self.folder}/repay_log"
+
+    @property
+    def has_stored_log(self) -> bool:
+        return stored_log(self.spark, self.log_folder).has(0)
+
+    @cached_property
     def instalments(self) -> DataFrame:
+        """The repayment log that features are built from, with all deliveries that were merged into the book."""
+        if self.has_stored_log:
+            return stored_log(self.spark, self.log_folder).read().select(LOG_SCHEMA.names)
+        return self.original_instalments
+
+    @property
+    def original_instalments(self) -> DataFrame:
         return self.table("user_repay_logs")
 
     @property

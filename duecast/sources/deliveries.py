@@ -1,4 +1,4 @@
-"""Parsing delivered lines of the repayment log."""
+"""Delivered lines of the repayment log, and the stored log that they are merged into."""
 
 from __future__ import annotations
 
@@ -6,22 +6,32 @@ import operator
 import re
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from duecast.functions.parsing import AMOUNT_PATTERN, DATE_PATTERN, NULL_TOKEN, matches
-from duecast.sources.schemas import DATE, ID, INT, NUMBER, SOURCES
+from duecast.sources.schemas import DATE, ID, INT, NUMBER, SOURCES, TEXT, schema_of
+from duecast.sources.versioned import VersionedTable
 
 LOG_SCHEMA = SOURCES["user_repay_logs"]
 HEADER = ",".join(LOG_SCHEMA.names)
 REQUIRED = ("user_id", "listing_id", "order_id", "due_date")
 OK = "ok"
+INSTALMENT = ["listing_id", "order_id"]
+# Which delivery and line a row of the stored log came from, and what it did there; null for the original rows.
+PROVENANCE = schema_of(delivery=INT, line_id=ID, outcome=TEXT)
 
 # How a field of each type must be written. These many digits always fit a bigint and an int.
 _PATTERNS = {ID: "[0-9]{1,18}", INT: "[0-9]{1,9}", DATE: DATE_PATTERN, NUMBER: AMOUNT_PATTERN}
 _LINE_PATTERN = ",".join(f"(?:{_PATTERNS[field.dataType]}|{re.escape(NULL_TOKEN)}|)" for field in LOG_SCHEMA)
 
 
+def stored_log(spark: SparkSession, folder: str) -> VersionedTable:
+    """Version 0 is the original log, and version n the log after delivery n."""
+    return VersionedTable(spark, folder, StructType([*LOG_SCHEMA, *PROVENANCE]), INSTALMENT)
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Drop headers, and add to every other line its ``status`` and, if that is ok, the log's typed columns.
 

@@ -6,13 +6,18 @@ complete; readers see marked attempts only. That needs no atomic rename, so it a
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
+log = logging.getLogger(__name__)
+
 DONE_MARKER = "_DONE"
+RESULTS_SETTING = "spark.duecast.resultsDir"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -29,8 +34,16 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path on shared storage that nothing has used yet."""
-    return f"{shared_root(spark)}/duecast/{purpose}-{uuid.uuid4().hex}"
+    """An unused path on shared storage for something that is needed only while the application runs."""
+    return f"{shared_root(spark)}/duecast-scratch/{purpose}-{uuid.uuid4().hex}"
+
+
+def new_output(spark: SparkSession, purpose: str) -> str:
+    """An unused path for results that were given no folder. It is logged, and lies apart from all scratch."""
+    root = spark.conf.get(RESULTS_SETTING, None) or f"{shared_root(spark)}/duecast-results"
+    folder = f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    log.info("no output folder was named, so results go to %s", folder)
+    return folder
 
 
 def pin(frame: DataFrame) -> DataFrame:
@@ -60,6 +73,12 @@ def finished_attempts(spark: SparkSession, pattern: str) -> dict[str, str]:
     return attempts
 
 
+def numbered_attempts(spark: SparkSession, prefix: str) -> dict[int, str]:
+    """``finished_attempts`` of the steps ``<prefix>-<number>``, by ascending number."""
+    found = finished_attempts(spark, f"{prefix}-*")
+    return dict(sorted((int(name.rpartition("-")[2]), attempt) for name, attempt in found.items()))
+
+
 def run_once(spark: SparkSession, folder: str, step: Callable[[str], object]) -> str:
     """Let ``step`` write below ``folder`` unless an earlier run finished it; return where its output is."""
     finished = finished_attempts(spark, folder)
@@ -67,11 +86,23 @@ def run_once(spark: SparkSession, folder: str, step: Callable[[str], object]) ->
         return next(iter(finished.values()))
     attempt = f"{folder}/attempt-{uuid.uuid4().hex}"
     step(attempt)
-    file_system, marker = _resolve(spark, f"{attempt}/{DONE_MARKER}")
-    file_system.create(marker, False).close()
+    write_text(spark, f"{attempt}/{DONE_MARKER}", "")
     return attempt
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file."""
+    file_system, file = _resolve(spark, path)
+    with closing(file_system.create(file, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    file_system, file = _resolve(spark, path)
+    with closing(file_system.open(file)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 def _resolve(spark: SparkSession, path: str):
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path

@@ -2,72 +2,94 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from duecast.operators.joins import salted_join
-from duecast.sources.folders import finished_attempts, run_once
-from duecast.sources.schemas import small_table
-
-SNAPSHOT_EVERY = 16
+from duecast.operators.joins import join_on
+from duecast.sources import folders
 
 
 class VersionedTable:
     """A table that grows by numbered versions, each of which is written exactly once.
 
-    A version's rows replace all earlier rows with the same ``keys``; without keys they are appended. So an
-    upsert costs as much as its changes, not as much as the table. After the first, a version has one row
-    per key. Every ``snapshot_every`` versions are folded into a snapshot, which keeps reading cheap.
+    A version's rows replace all earlier rows with the same ``keys``; without keys they are appended. Keyed rows lie
+    in buckets by their first key, as many as the first commit had shuffle partitions. A commit rewrites just the
+    buckets that it touches and notes where each bucket now lies, so reading is a plain scan.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        schema: StructType,
-        keys: Sequence[str] = (),
-        snapshot_every: int = SNAPSHOT_EVERY,
-    ) -> None:
-        self.spark, self.folder, self.schema = spark, folder, schema
-        self.keys, self.snapshot_every = list(keys), snapshot_every
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType, keys: Sequence[str] = ()) -> None:
+        self.spark, self.folder, self.schema, self.keys = spark, folder, schema, list(keys)
 
     def has(self, version: int) -> bool:
-        return bool(finished_attempts(self.spark, f"{self.folder}/changes-{version}"))
+        return bool(folders.finished_attempts(self.spark, f"{self.folder}/version-{version}"))
+
+    def latest(self) -> int | None:
+        return max(self._attempts(), default=None)
 
     def commit(self, version: int, rows: DataFrame) -> DataFrame:
-        """Write a version unless it is there already, and return its rows as stored."""
-        path = run_once(self.spark, f"{self.folder}/changes-{version}", rows.select(self.schema.names).write.parquet)
-        if self.keys and version and version % self.snapshot_every == 0:
-            run_once(self.spark, f"{self.folder}/snapshot-{version}", lambda out: self.read(version).write.parquet(out))
-        return self._scan(path)
-
-    def read(self, through: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was after a version."""
-        layers = self._layers(through)
-        if len(layers) < 2 or not self.keys:
-            return self._scan(*layers)
-        base, *changes = map(self._scan, layers)
-        stacked = reduce(DataFrame.union, [rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(changes)])
-        newest = stacked.groupBy(*self.keys).agg(F.max_by(F.struct(*self.schema.names), "_age").alias("_row"))
-        unchanged = salted_join(base, newest.select(self.keys), self.keys, "left_anti", null_safe=True)
-        return unchanged.unionByName(newest.select("_row.*"))
-
-    def _layers(self, through: int | None) -> list[str]:
-        """The newest snapshot and the versions after it."""
-        found: dict[str, dict[int, str]] = {"snapshot": {}, "changes": {}}
-        for name, path in finished_attempts(self.spark, f"{self.folder}/{{snapshot,changes}}-*").items():
-            kind, _, version = name.partition("-")
-            if through is None or int(version) <= through:
-                found[kind][int(version)] = path
-        start = max(found["snapshot"], default=-1)
-        later = [path for version, path in sorted(found["changes"].items()) if version > start]
-        return [found["snapshot"][start], *later] if found["snapshot"] else later
-
-    def _scan(self, *paths: str) -> DataFrame:
-        if not paths:
-            return small_table(self.spark, [], self.schema)
+        """Write a version unless it is there already, and return its ``changes``."""
+        rows = rows.select([F.col(field.name).cast(field.dataType) for field in self.schema])
+        write = (lambda attempt: self._upsert(version, rows, attempt)) if self.keys else rows.write.parquet
+        folders.run_once(self.spark, f"{self.folder}/version-{version}", write)
+        return self.changes(version)
+
+    def changes(self, version: int) -> DataFrame:
+        """The rows that a version brought."""
+        attempt = self._attempt_at(version)
+        if not self.keys:
+            return self._scan([attempt])
+        return self._scan(folders.glob(self.spark, f"{attempt}/changes") or self._paths(self._layout(version)))
+
+    def read(self, through: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The table as it is now, or as it was after a version. With ``near``, only the buckets of those rows."""
+        if not self.keys:
+            return self._scan([path for at, path in self._attempts().items() if through is None or at <= through])
+        layout = self._layout(through)
+        if layout and near is not None:
+            layout = [layout[bucket] for bucket in self._buckets_of(near, len(layout))]
+        return self._scan(self._paths(layout))
+
+    def _upsert(self, version: int, rows: DataFrame, attempt: str) -> None:
+        layout = self._layout(version - 1) or [None] * int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        if any(layout):
+            rows = folders.store(rows, f"{attempt}/changes")
+            kept = join_on(self.read(version - 1, near=rows), rows.select(self.keys), self.keys, "left_anti", True)
+            rows = kept.unionByName(rows)
+        # Rebalancing also splits a bucket that a hot key makes large, but a stateful stream's session ignores it.
+        bucketed = rows.withColumn("bucket", self._bucket(len(layout)))
+        adapts = rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
+        bucketed = bucketed.hint("rebalance", "bucket") if adapts else bucketed.repartition("bucket")
+        bucketed.write.partitionBy("bucket").parquet(f"{attempt}/rows")
+        for path in folders.glob(self.spark, f"{attempt}/rows/bucket=*"):
+            layout[int(path.rpartition("=")[2])] = "/".join(path.split("/")[-4:])
+        folders.write_text(self.spark, f"{attempt}/layout.json", json.dumps(layout))
+
+    def _attempts(self) -> dict[int, str]:
+        return folders.numbered_attempts(self.spark, f"{self.folder}/version")
+
+    def _attempt_at(self, through: int | None) -> str | None:
+        """The newest version up to ``through``. If that very one exists, no other is listed."""
+        exact = list(folders.finished_attempts(self.spark, f"{self.folder}/version-{through}").values())
+        found = exact or [path for at, path in self._attempts().items() if through is None or at <= through]
+        return found[-1] if found else None
+
+    def _layout(self, through: int | None) -> list[str | None]:
+        """Per bucket, its folder within the table's, or None while it has no rows."""
+        attempt = self._attempt_at(through)
+        return json.loads(folders.read_text(self.spark, f"{attempt}/layout.json")) if attempt else []
+
+    def _paths(self, layout: Sequence[str | None]) -> list[str]:
+        return [f"{self.folder}/{place}" for place in layout if place]
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(F.col(self.keys[0]).cast(self.schema[self.keys[0]].dataType)), buckets)
+
+    def _buckets_of(self, rows: DataFrame, buckets: int) -> list[int]:
+        return rows.agg(F.collect_set(self._bucket(buckets))).first()[0]
+
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*paths)

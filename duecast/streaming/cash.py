@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -13,10 +14,10 @@ from duecast.functions.aggregates import row_count
 from duecast.functions.repayment import NEVER_PAID, days_early, payable
 from duecast.operators.cash import daily_forecast
 from duecast.session import concurrently
-from duecast.sources.folders import pin
+from duecast.sources.folders import new_folder
 from duecast.sources.schemas import DATE, ID, NUMBER, schema_of
 from duecast.sources.versioned import VersionedTable
-from duecast.streaming.live import LiveTable, upserted
+from duecast.streaming.live import LiveTable, table_for, upserted
 from duecast.trees.model import Model
 from duecast.trees.scoring import predictions
 
@@ -38,16 +39,21 @@ def live_cash_received(instalments: DataFrame, folder: str) -> LiveTable:
 def live_forecast(
     loans: DataFrame, listings: DataFrame, users: Sequence[DataFrame], models: Sequence[Model], folder: str
 ) -> LiveTable:
-    """Expected cash per arriving loan and day. ``users`` are the per-user inputs, computed once per start."""
+    """Expected cash per arriving loan and day.
+
+    ``users`` are the per-user inputs. They and the listings are stored in buckets once per start, and a batch reads
+    only the buckets of its own loans.
+    """
     spark = loans.sparkSession
-    users = concurrently(spark, pin, users)
     table = VersionedTable(spark, f"{folder}/table", schema_of(listing_id=ID, repay_date=DATE, repay_amt=NUMBER))
+    all_users = reduce(lambda left, right: left.join(right, "user_id", "full"), users)
+    at_rest = {"listing_id": listings, "user_id": all_users}
+    lookups = {key: table_for(rows, new_folder(spark, "lookup"), [key]) for key, rows in at_rest.items()}
+    concurrently(spark, lambda key: lookups[key].commit(0, at_rest[key]), lookups)
 
     def apply(batch: DataFrame, number: int) -> None:
-        # Narrowed first, the tables at rest are scanned for a small batch but not shuffled.
-        borrowers = batch.select("user_id").distinct()
-        their_users = [rows.join(borrowers, "user_id", "left_semi") for rows in users]
-        inputs = attach_inputs(batch, listings.join(batch, "listing_id", "left_semi"), their_users)
+        terms, borrowers = (rows.read(0, near=batch).join(batch, key, "left_semi") for key, rows in lookups.items())
+        inputs = attach_inputs(batch, terms, [borrowers])
         forecast = daily_forecast(inputs.withColumn("probs", predictions(inputs, *models)))
         table.commit(number, forecast.withColumn("repay_amt", payable(F.col("repay_amt"))))
 

@@ -17,6 +17,7 @@ from duecast.functions.hashing import uniform
 from duecast.operators.running import running_totals, slice_by_range
 from duecast.sources.schemas import small_table
 from duecast.trees.batches import to_lists, to_numpy
+from duecast.trees.model import ABOVE_ALL
 from duecast.trees.settings import Binning
 
 MISSING_BIN = 0
@@ -45,7 +46,7 @@ class Bins:
 
     def upper_bound(self, feature: int, bin_number: int) -> float:
         edges = self.edges[feature]
-        return edges[bin_number - 1] if bin_number <= len(edges) else np.finfo(float).max
+        return edges[bin_number - 1] if bin_number <= len(edges) else ABOVE_ALL
 
 
 def learn_bins(

@@ -150,8 +150,10 @@ def _share_curves(boosters: Sequence[_Booster]) -> None:
 def _scored(data: TrainingSet, model: ModelSoFar, datasets: Mapping[str, int | None]) -> DataFrame:
     """The rows of these datasets with their ``score`` and the name of their ``dataset``."""
     part = F.col("part")
-    names = [F.when(~part.isin(list(model.held_out)) if at is None else part == at, name) for name, at in datasets.items()]
-    return data.with_value("score", model.first_score)().withColumn("dataset", F.coalesce(*names)).dropna(subset="dataset")
+    is_fitted = ~part.isin(list(model.held_out))
+    names = [F.when(is_fitted if number is None else part == number, name) for name, number in datasets.items()]
+    rows = data.with_value("score", model.first_score)()
+    return rows.withColumn("dataset", F.coalesce(*names)).dropna(subset="dataset")
 
 
 def _chained(functions: Sequence[Callable]) -> Callable:
@@ -271,6 +273,7 @@ class _Booster:
                 tree = Tree(earlier + index + 1, output, weight, with_real_thresholds(nodes, bins))
                 trees.append(tree.with_values(values))
         stopped_by, best = self.deciding_best() if learner.settings.patience else (None, None)
-        model = Model(learner.name, objective.name, objective.outputs, bins.names, tuple(trees), best and earlier + best)
+        best = best and earlier + best
+        model = Model(learner.name, objective.name, objective.outputs, bins.names, tuple(trees), best)
         history = [seen._replace(iteration=earlier + seen.iteration) for seen in self.history]
         return Fit(model, history, self.last_weights, stopped_by)

@@ -1,0 +1,33 @@
+"""Text columns as unordered categories that trees split into sets."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from duecast.functions.aggregates import row_count
+from duecast.operators.encoding import CodeLists
+from duecast.operators.joins import Lookup
+from duecast.operators.running import running_totals, slice_if_large
+from duecast.sources.folders import store
+from duecast.trees.settings import MAX_BINS
+
+
+def learn_categories(
+    fitted: DataFrame, columns: Sequence[str], label: str, path: str, max_bins: int = MAX_BINS
+) -> CodeLists:
+    """Give every value of these columns a code below ``max_bins``, and save the codes at ``path``.
+
+    A column with few enough values has a code for each. Otherwise neighbours by mean label share one, so no value
+    is dropped, however rare. Nulls and values that ``fitted`` lacks have no code, and trees treat them as missing.
+    """
+    values = fitted.unpivot(label, list(columns), "field", "value").dropna()
+    values = Lookup.of(values.groupBy("field", "value").agg(row_count().alias("rows"), F.avg(label).alias("mean")))
+    order = ["mean", "value"]
+    sliced = slice_if_large(values, ["field", *order]).withColumn("values", F.lit(1))
+    ranked = running_totals(sliced, ["field"], order, ["rows", "values"])
+    pooled = F.floor((F.col("rows_running") - F.col("rows")) * max_bins / F.col("rows_total"))
+    code = F.when(F.col("values_total") <= max_bins, F.col("values_running") - 1).otherwise(pooled).cast("int")
+    return CodeLists(Lookup(store(ranked.select("field", "value", code.alias("code")), path), values.fits_broadcast))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -21,7 +21,7 @@ from duecast.sources.folders import pin
 from duecast.sources.schemas import ID, NUMBER, schema_of
 from duecast.trees.batches import Batch, Summands, map_batches, pack, sum_arrays, sum_by, to_blocks
 from duecast.trees.binning import Bins, learn_bins
-from duecast.trees.settings import Binning
+from duecast.trees.settings import MAX_BINS, Binning
 
 # Rows of this part are always fitted on. Every other part can be some model's validation set.
 FITTED = -1
@@ -120,6 +120,17 @@ class TrainingSet:
         """One pass over the rows."""
         return self.rows.sum(summands)
 
+    def bin_counts(self) -> list[list[int]]:
+        """Per feature, the fitted rows in each of its bins of values; nothing for a feature without values."""
+
+        def count(batch: Batch) -> Iterator[tuple[str, list]]:
+            fitted = bins_of(batch.where(batch["part"] == FITTED))
+            yield "counts", [np.bincount(bins, minlength=MAX_BINS + 1) for bins in fitted]
+
+        features = len(self.bins.names)
+        counts = self.sum(count).get("counts", np.zeros(features * (MAX_BINS + 1))).reshape(features, -1).astype(int)
+        return [own[1:size].tolist() if own[1:].any() else [] for own, size in zip(counts, self.bins.sizes)]
+
     def joined_with(self, lookup: DataFrame, keys: Sequence[str]) -> Rows:
         """The rows with the columns of ``lookup`` too.
 

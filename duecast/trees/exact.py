@@ -193,7 +193,8 @@ def _totals_within_bins(values: DataFrame, largest_bin: float) -> DataFrame:
     totals = ["rows", "sum"]
     if largest_bin <= WINDOW_ROWS:
         up_to_value = Window.partitionBy(*_BIN).orderBy("value")
-        return values.withColumns({SLICE: F.lit(0), **{f"{name}_running": F.sum(name).over(up_to_value) for name in totals}})
+        running = {f"{name}_running": F.sum(name).over(up_to_value) for name in totals}
+        return values.withColumns({SLICE: F.lit(0), **running})
     distinct = values.groupBy(*_BIN, "sum_before", "value").agg(*[F.sum(name).alias(name) for name in totals])
     return running_totals(slice_by_range(distinct, ["position", "value"]), _BIN, ["value"], totals)
 

@@ -75,12 +75,12 @@ class TreeGrower:
         self._plan()
 
     def _branch(
-        self, node: _Node, values: list, rows: list, gain: float, feature: int, cut: int, default_left: int, members: bytes
+        self, node: _Node, values: list, rows: list, gain: float, feature: int, cut: int, left: int, members: bytes
     ) -> None:
         settings, depth = self._settings, node.depth + 1
         node.value, node.rows = values[0], rows[0]
         if gain > 0:
-            node.gain, node.split, node.members = gain, (feature, cut, bool(default_left)), members
+            node.gain, node.split, node.members = gain, (feature, cut, bool(left)), members
             limits = _child_limits(node.limits, values[1:], settings.directions.get(self._names[feature], 0))
             node.children = [_Node(*child, depth) for child in zip(values[1:], rows[1:], limits)]
             for child in node.children:

@@ -10,6 +10,8 @@ from itertools import groupby
 import numpy as np
 
 LEAF = -1
+# The threshold of a split that only parts known values from missing ones.
+ABOVE_ALL = np.finfo(float).max
 
 # Parents come before their children, and a right child follows its ``left`` sibling directly. A split on
 # categories has ``members`` in place of a threshold: one bit per category code, set if it goes left.
@@ -109,7 +111,7 @@ def reach_leaves(nodes: np.ndarray, columns: np.ndarray) -> np.ndarray:
 
 def _descend(nodes: np.ndarray, columns: np.ndarray) -> np.ndarray:
     """Move all rows down one level at a time, so that the cost follows the depth."""
-    lefts, features, thresholds, default_left = (nodes[name] for name in ("left", "feature", "threshold", "default_left"))
+    lefts, features, thresholds, default_left = (nodes[key] for key in ("left", "feature", "threshold", "default_left"))
     reached, moving = np.zeros(columns.shape[1], np.int32), np.arange(columns.shape[1])
     while len(moving):
         at = reached[moving]
@@ -165,6 +167,21 @@ class Model:
         renumbered = tuple(replace(tree, iteration=tree.iteration - first + 1) for tree in kept)
         return replace(self, trees=renumbered, best_iteration=None)
 
+    def widened(self, feature_names: Sequence[str]) -> Model:
+        """The same model for a longer list of features, of which it ignores the new ones."""
+        place = {name: position for position, name in enumerate(feature_names)}
+        moved, trees = np.array([*[place[name] for name in self.feature_names], LEAF]), []
+        for tree in self.trees:
+            trees.append(replace(tree, nodes=tree.nodes.copy()))
+            trees[-1].nodes["feature"] = moved[tree.nodes["feature"]]
+        return replace(self, feature_names=tuple(feature_names), trees=tuple(trees))
+
+    def thresholds(self) -> list[list[float]]:
+        """Per feature, the distinct values at which used trees part its known values."""
+        nodes = np.concatenate([tree.nodes for tree in self.used_trees])
+        nodes = nodes[(nodes["threshold"] < ABOVE_ALL) & (nodes["members"] == b"")]
+        return [np.unique(nodes["threshold"][nodes["feature"] == at]).tolist() for at in range(len(self.feature_names))]
+
     def iterations(self) -> Iterator[list[Tree]]:
         """The trees of each stored iteration, used or not."""
         return (list(trees) for _, trees in groupby(self.trees, key=lambda tree: tree.iteration))

@@ -84,45 +84,55 @@ class SplitSearch:
 
     def best_splits(self, sums: np.ndarray) -> np.ndarray:
         """A ``FINDING`` per leaf, from the ``histograms`` of all rows."""
-        settings, found = self.settings, np.zeros(len(self.leaves), FINDING)
-        histograms, limits = sums.reshape(3, len(found), -1), self.limits.T[:, :, None]
+        found, histograms = np.zeros(len(self.leaves), FINDING), sums.reshape(3, len(self.leaves), -1)
         totals = histograms[:, :, : self.bounds[1]].sum(axis=2, keepdims=True)
-        own_values, saved_unsplit = self._fit(totals, *limits)
-        found["values"][:, :1], found["rows"][:, :1] = own_values, totals[ROWS]
+        found["values"][:, :1], found["rows"][:, :1] = self._value(totals), totals[ROWS]
         codes_in_order = {feature: self._order_categories(histograms, feature) for feature in self.categorical}
         cuts = self._cuts(histograms)
         if not len(cuts.features):
             return found
 
-        sides = np.stack([cuts.left, totals - cuts.left], axis=1)
-        values, saved = self._fit(sides, *limits)
-        gains = saved.sum(axis=0) - saved_unsplit
-        allowed = (
-            (sides[ROWS].min(axis=0) >= settings.min_leaf_rows)
-            & (sides[HESSIAN].min(axis=0) >= settings.min_leaf_hessian)
-            & (gains > settings.min_gain + NOISE * np.abs(saved_unsplit))
-            & (self.directions[cuts.features] * (values[1] - values[0]) >= 0)
-        )
-        gains = np.where(allowed, gains * self.gain_factors[cuts.features], 0.0)
+        gains = self._gains(cuts, totals)
         leaf, best = np.arange(len(found)), (gains >= gains.max(axis=1, keepdims=True) * (1 - TIE)).argmax(axis=1)
-
-        features, rows = cuts.features[best], sides[ROWS][:, leaf, best]
+        left = cuts.left[:, leaf, best, None]
+        children, features = np.concatenate([left, totals - left], axis=2), cuts.features[best]
         found["gain"], found["feature"], found["bin"] = gains[leaf, best], self.features[features], cuts.bins[best]
-        found["values"][:, 1:], found["rows"][:, 1:] = values[:, leaf, best].T, rows.T
+        found["values"][:, 1:], found["rows"][:, 1:] = self._value(children), children[ROWS]
         # A node that saw no missing value will send them where most of its rows went.
         saw_missing = histograms[ROWS, leaf, self.bounds[features]] > 0
-        found["default_left"] = np.where(saw_missing, cuts.takes_missing[best], rows[0] >= rows[1])
+        found["default_left"] = np.where(saw_missing, cuts.takes_missing[best], np.greater_equal(*children[ROWS].T))
         for at in np.flatnonzero(np.isin(features, self.categorical)) if self.categorical else ():
             found["members"][at] = pack_codes(codes_in_order[features[at]][at, : found["bin"][at]])
         return found
 
-    def _fit(self, sums: np.ndarray, lowest: np.ndarray, highest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The best leaf value within limits, and twice the loss that it saves."""
-        gradient, hessian = sums[GRADIENT], np.maximum(sums[HESSIAN] + self.settings.l2, 1e-15)
-        if self.settings.l1:
-            gradient = np.sign(gradient) * np.maximum(np.abs(gradient) - self.settings.l1, 0)
-        value = np.minimum(np.maximum(-gradient / hessian, lowest), highest)
-        return value, -value * (2 * gradient + hessian * value)
+    def _gains(self, cuts: _Cuts, totals: np.ndarray) -> np.ndarray:
+        """Leaves x candidates: what each split would gain, or 0 if it is not allowed."""
+        settings, left, right, unsplit = self.settings, cuts.left, totals - cuts.left, self._saved(totals)
+        gains = self._saved(left) + self._saved(right) - unsplit
+        allowed = gains > settings.min_gain + NOISE * np.abs(unsplit)
+        for side in (left, right):
+            allowed &= (side[ROWS] >= settings.min_leaf_rows) & (side[HESSIAN] >= settings.min_leaf_hessian)
+        if self.directions.any():
+            allowed &= self.directions[cuts.features] * (self._value(right) - self._value(left)) >= 0
+        return gains * allowed * self.gain_factors[cuts.features]
+
+    def _value(self, sums: np.ndarray) -> np.ndarray:
+        """The best leaf value within limits."""
+        gradient, hessian = self._penalised(sums)
+        return np.clip(-gradient / hessian, self.limits[:, :1], self.limits[:, 1:])
+
+    def _saved(self, sums: np.ndarray) -> np.ndarray:
+        """Twice the loss that the best leaf value saves."""
+        gradient, hessian = self._penalised(sums)
+        if np.isinf(self.limits).all():
+            return gradient * gradient / hessian
+        value = self._value(sums)
+        return -value * (2 * gradient + hessian * value)
+
+    def _penalised(self, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        gradient, l1 = sums[GRADIENT], self.settings.l1
+        shrunk = gradient - gradient.clip(-l1, l1) if l1 else gradient
+        return shrunk, np.maximum(sums[HESSIAN] + self.settings.l2, 1e-15)
 
     def _order_categories(self, histograms: np.ndarray, feature: int) -> np.ndarray:
         """Sort each leaf's cells by their Newton step, since the best set is a prefix of that order (Fisher 1958)."""

@@ -105,7 +105,7 @@ class Step:
             shift = 0 if counts[at] <= FEW_ROWS else max(shift - DIGIT_BITS, 0)
         return replace(self, cutoff=prefix, tied_share=wanted / counts[at])
 
-    def _level_counts(self, prefix: int, prefix_shift: int, shift: int, batch: Batch) -> Iterator[tuple[str, np.ndarray]]:
+    def _level_counts(self, prefix: int, prefix_shift: int, shift: int, batch: Batch) -> Iterator[tuple]:
         """The fitted rows whose sizes start with ``prefix``, counted by their next bits in pages that occur."""
         sizes = self._gradient_sizes(batch)[self.model.is_fitted(batch)]
         pages, digits = np.divmod(sizes[sizes >> prefix_shift == prefix] >> shift, 1 << DIGIT_BITS)

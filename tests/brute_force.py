@@ -99,3 +99,19 @@ def auc(scores, labels) -> float:
 
 def log_loss(chances, labels) -> float:
     return -np.log(np.where(labels, chances, 1 - chances)).mean()
+
+
+def ndcg_pulls(groups, scores, grades, keys, k: int) -> pd.DataFrame:
+    """Per row, in their order: position, the pulls and their curvature from all pairs, and the NDCG of its group."""
+    rows = pd.DataFrame(dict(group=groups, score=scores, grade=grades, key=keys, behind=-np.round(scores, 9)))
+    found = []
+    for _, group in rows.sort_values(["behind", "key"]).groupby("group"):
+        position, gains, score = np.arange(len(group)) + 1, 2.0**group.grade.values - 1, group.score.values
+        discounts = np.where(position <= k, 1 / np.log2(position + 1), 0)
+        best = np.sort(gains)[::-1] @ discounts
+        swaps = np.maximum(gains[:, None] - gains, 0) * np.abs(discounts[:, None] - discounts) / (best or 1)
+        doubts = 1 / (1 + np.exp(score[:, None] - score))
+        pulls, bends = swaps * doubts, swaps * doubts * (1 - doubts)
+        columns = dict(pull_up=pulls.sum(axis=1), pull_down=pulls.sum(axis=0), curvature=(bends + bends.T).sum(axis=0))
+        found.append(group.assign(position=position, ndcg=gains @ discounts / best if best else 1.0, **columns))
+    return pd.concat(found).sort_index()

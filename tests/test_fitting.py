@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -117,6 +119,18 @@ def test_ranker_orders_held_out_pairs(run, rows):
     assert last_validation_metric(run) == pytest.approx(ndcg)
 
 
+@pytest.mark.runs(plan=fitting.fit_top_weighted_ranker)
+def test_top_weighted_ranker_reports_its_pulls_and_lifts_the_top(run, rows):
+    def ranked_by(scores) -> pd.DataFrame:
+        return brute_force.ndcg_pulls(rows.auditing_date, scores, rows.relevance, rows.listing_id, 10)
+
+    columns = ["score", "position", "pull_up", "pull_down"]
+    np.testing.assert_allclose(rows[columns], ranked_by(rows.raw)[columns], atol=1e-9)
+    ours, by_id = (ranked_by(scores)[rows.held_out].groupby("group").ndcg.first().mean() for scores in (rows.raw, 0.0))
+    history = pd.read_parquet(run.output / "history.parquet").pivot(index="iteration", columns="metric").metric_value
+    assert ours >= by_id + 0.04 and history.shape == (20, 2) and history["ndcg@10"][20] == pytest.approx(ours)
+
+
 @pytest.mark.runs(plan=fitting.continue_training)
 def test_continued_model_keeps_its_old_trees_and_improves(run, rows, book):
     check_classifier(rows)
@@ -137,3 +151,11 @@ def test_cross_validation_ends_at_its_best_iteration(run, book):
     np.testing.assert_allclose(curve[["loss_mean", "loss_std"]].values.T, [losses.mean(axis=1), losses.std(axis=1)])
     shares = brute_force.model_inputs(book, "train").label.value_counts(normalize=True)
     assert curve.loss_mean.iloc[-1] == curve.loss_mean.min() < -(shares * np.log(shares)).sum()
+
+
+def test_with_many_loans_cross_validation_beats_the_label_shares_by_three_percent(spark, data_root):
+    book = str(data_root / "sf0.1")
+    # The full run's best loss can only be lower than that of its first iterations.
+    curve = fitting.cross_validate_repay_day(spark, book, replace(fitting.FOLD_SETTINGS, iterations=8))
+    shares = brute_force.model_inputs(book, "train").label.value_counts(normalize=True)
+    assert curve.toPandas().loss_mean.min() <= -0.97 * (shares * np.log(shares)).sum()

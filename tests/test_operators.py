@@ -14,7 +14,7 @@ from duecast.features.repayments import repay_history
 from duecast.operators import cash, metrics, sampling, sketches
 from duecast.operators.as_of import history_before
 from duecast.operators.encoding import CodeLists
-from duecast.operators.joins import Lookup, hottest_keys, salted_join
+from duecast.operators.joins import HotKeys, Lookup, salted_join
 from duecast.operators.quality import null_profile
 from duecast.operators.quantiles import aggregate_with_quantiles
 from duecast.operators.running import number_rows, running_totals, slice_by_range
@@ -42,7 +42,7 @@ def frame(at_scale, facts):
 
 
 def test_only_the_hot_key_is_found(frame):
-    [size] = hottest_keys(frame, ["key"], 300).values()
+    [size] = HotKeys.probe(frame, ["key"], 300).sizes.values()
     assert size == pytest.approx(ROWS / 3, rel=0.2)
 
 
@@ -85,8 +85,10 @@ def test_running_totals_carry_across_slices(frame, facts):
 
 
 @pytest.mark.parametrize("hot_rows", [10**6, 300, 1])
-def test_quantiles_are_exact_whichever_keys_count_as_large(frame, facts, hot_rows):
-    found = aggregate_with_quantiles(frame, "key", ["x", "n"], [F.count("x").alias("known")], hot_rows=hot_rows)
+def test_quantiles_are_exact_whichever_keys_count_as_large(frame, facts, monkeypatch, hot_rows):
+    monkeypatch.setattr("duecast.operators.joins.MAX_HOT_KEYS", 5)
+    hot = HotKeys.probe(frame, ["key"], hot_rows)
+    found = aggregate_with_quantiles(frame, "key", ["x", "n"], [F.count("x").alias("known")], hot=hot)
     found = found.toPandas().set_index("key").sort_index()
     assert found.known.tolist() == facts.groupby("key").x.count().tolist()
     for measure in ("x", "n"):
@@ -97,7 +99,8 @@ def test_quantiles_are_exact_whichever_keys_count_as_large(frame, facts, hot_row
 
 def test_repay_history_is_the_same_for_large_users(at_scale, odd_book):
     instalments = LoanBook(at_scale, odd_book).instalments
-    assert_same_rows(repay_history(instalments, hot_rows=2), repay_history(instalments))
+    hot = HotKeys.probe(instalments, ["user_id"], 2)
+    assert_same_rows(repay_history(instalments, hot=hot), repay_history(instalments))
 
 
 def test_history_excludes_the_day_itself(at_scale, facts):

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duecast.features.inputs import with_model_inputs
 from duecast.features.vectors import MissingFeatures
 from duecast.jobs import ingest
-from duecast.plans import predictions, tables
+from duecast.plans import borrowers, predictions, tables
 from duecast.sources import delimited, folders, lookups
 from duecast.sources.book import LoanBook
 from duecast.sources.models import ModelStore
@@ -21,6 +22,7 @@ from duecast.sources.schemas import ID, NUMBER, SOURCES, TABLES, TEXT, SchemaMis
 from duecast.sources.versioned import VersionedTable
 from duecast.trees import inspection, scoring
 from tests.comparing import assert_same_rows
+from tests.small_books import add_rows, mirror
 
 PAIR = schema_of(id=ID, note=TEXT)
 
@@ -30,7 +32,15 @@ def test_delimited_files_round_trip(spark, tmp_path):
     rows = [(n, note, 0.1 + n * 1e-17, datetime(2023, 3, 26, 2, 30, 0, n)) for n, note in enumerate(notes)]
     frame = small_table(spark, [*rows, (99, None, None, None)], "id bigint, note string, x double, at timestamp_ntz")
     delimited.write_delimited(frame, f"{tmp_path}/rows")
-    assert_same_rows(delimited.read_delimited(spark, f"{tmp_path}/rows", frame.schema, multi_line=True), frame, 0)
+    assert_same_rows(delimited.read_delimited(spark, f"{tmp_path}/rows", frame.schema), frame, 0)
+
+
+def test_a_file_without_line_breaks_in_its_text_is_split_between_tasks(spark, tmp_path, request):
+    (tmp_path / "rows.csv").write_text('"id","note"\n' + '1,"a ""quoted"" word"\n' * 1_000)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 4_000)
+    request.addfinalizer(lambda: spark.conf.unset("spark.sql.files.maxPartitionBytes"))
+    rows = delimited.read_delimited(spark, f"{tmp_path}/rows.csv", PAIR)
+    assert rows.rdd.getNumPartitions() > 4 and rows.collect() == [(1, 'a "quoted" word')] * 1_000
 
 
 def test_an_unquoted_empty_field_is_empty_text_but_a_missing_number(spark, tmp_path):
@@ -40,7 +50,11 @@ def test_an_unquoted_empty_field_is_empty_text_but_a_missing_number(spark, tmp_p
 
 
 @pytest.mark.parametrize(
-    "text", ["id,remark\n1,a\n", "note,id\na,1\n", "id\n1\n", "id,note\n1,a,b\n", "id,note\nx,a\n"]
+    "text",
+    [
+        *["id,remark\n1,a\n", "note,id\na,1\n", "id\n1\n", "ID,Note\n1,a\n", "id, note\n1,a\n", "1,a\nid,note\n"],
+        *["id,note\n1,a,b\n", "id,note\nx,a\n"],
+    ],
 )
 def test_one_bad_file_among_good_ones_is_rejected(spark, tmp_path, text):
     (tmp_path / "a.csv").write_text("id,note\n1,a\n")
@@ -54,7 +68,7 @@ def test_loaded_files_make_a_loan_book(spark, odd_book, tmp_path):
     names = [*SOURCES, "submission_sample"]
     for name in names:
         delimited.write_delimited(spark.read.parquet(given.path(name)), f"{tmp_path}/files/{name}.csv")
-    census = ingest.load_source_files(spark, f"{tmp_path}/files", f"{tmp_path}/book", multi_line=True)
+    census = ingest.load_source_files(spark, f"{tmp_path}/files", f"{tmp_path}/book")
     assert {row.table_name: row.row_count for row in census.collect()} == {n: given.table(n).count() for n in names}
     LoanBook(spark, f"{tmp_path}/book").check(names)
     assert_same_rows(tables.label_loans(spark, f"{tmp_path}/book"), tables.label_loans(spark, odd_book), 0)
@@ -105,8 +119,17 @@ def test_a_cluster_must_name_its_shared_folder():
         folders.shared_root(stub_session("yarn", {}))
 
 
-def test_versions_upsert_across_snapshots(spark, tmp_path):
-    table, expected, past = VersionedTable(spark, str(tmp_path), PAIR, ["id"], snapshot_every=3), {}, []
+def test_results_without_a_folder_are_logged_and_kept_apart_from_scratch(caplog):
+    session = stub_session("yarn", {"spark.checkpoint.dir": "hdfs:///shared"})
+    with caplog.at_level("INFO", "duecast"):
+        result = folders.new_output(session, "model")
+    assert result in caplog.text and not result.startswith(folders.new_folder(session, "model").rpartition("/")[0])
+    session = stub_session("yarn", {folders.RESULTS_SETTING: "hdfs:///kept/"})
+    assert folders.new_output(session, "model").startswith("hdfs:///kept/model-")
+
+
+def test_versions_are_upserted_once_and_stay_readable(spark, tmp_path):
+    table, expected, past = VersionedTable(spark, str(tmp_path), PAIR, ["id"]), {}, []
     assert table.read().isEmpty()
     for version, keys in enumerate([[1, 2, None], [2, 3], [], [None, 3], [1], [1, 4]]):
         table.commit(version, small_table(spark, [(key, f"v{version}") for key in keys], PAIR))
@@ -118,12 +141,41 @@ def test_versions_upsert_across_snapshots(spark, tmp_path):
         assert dict(rows) == past[version] and len(rows) == len(past[version])
 
 
-def test_deliveries_can_be_merged_again(spark, odd_book, tmp_path):
-    book = LoanBook(spark, odd_book)
-    first = tables.merge_repay_log_deliveries(spark, odd_book, str(tmp_path))
-    assert_same_rows(tables.merge_repay_log_deliveries(spark, odd_book, str(tmp_path)), first)
-    second = ingest.merge_delivery(ingest.open_log(book.instalments, str(tmp_path)), book.delivered_lines, 2)
-    assert_same_rows(second, first.replace("inserted", "updated"))
+def test_a_commit_rewrites_only_the_buckets_that_it_touches(spark, tmp_path):
+    table, change = VersionedTable(spark, str(tmp_path), PAIR, ["id"]), small_table(spark, [(7, "new")], PAIR)
+    table.commit(0, spark.range(100).withColumn("note", F.lit("old")))
+    table.commit(1, change)
+    before, after = (set(table.read(version).inputFiles()) for version in (0, 1))
+    assert len(before) == len(after) == 4 and list(after - before) == table.read(near=change).inputFiles()
+    assert "Exchange" not in table.read()._jdf.queryExecution().executedPlan().toString()
+
+
+def test_later_runs_take_up_new_lines_and_features_see_them(spark, odd_book, tmp_path):
+    def merge() -> DataFrame:
+        return tables.merge_repay_log_deliveries(spark, book)
+
+    def newcomer() -> list:
+        features = borrowers.repay_history_features(spark, book).where("user_id = 777000")
+        return features.select("user_repay_count", "user_repay_ratio", "user_repay_amt_max").collect()
+
+    book = mirror(odd_book, tmp_path / "book")
+    add_rows(book, "train_loans", [(777_000, 777_000, date(2023, 5, 1), date(2023, 6, 1), 1.0)])
+    first = tables.merge_repay_log_deliveries(spark, book, f"{book}/repay_log")
+    lines = tables.ingest_repay_log_lines(spark, book, f"{tmp_path}/lines").count()
+    assert newcomer() == []
+
+    may = [(10**13, "may", "777000,555000,1,2024-05-01,80,2200-01-01,"), (10**13 + 1, "may", "?")]
+    add_rows(book, "repay_log_lines", may)
+    second = merge()
+    assert second.count() == first.count() + 1 and newcomer() == [(1, 0.0, 80.0)]
+    assert second.where("outcome != 'kept'").select("listing_id", "outcome").collect() == [(555_000, "inserted")]
+    assert tables.ingest_repay_log_lines(spark, book, f"{tmp_path}/lines").count() == lines + 2
+
+    add_rows(book, "repay_log_lines", [(10**13 + 2, "june", "777000,555000,1,2024-05-01,85,2024-05-03,85")])
+    third = merge()
+    assert third.where("outcome != 'kept'").select("due_amt", "outcome").collect() == [(85.0, "updated")]
+    assert newcomer() == [(1, 1.0, 85.0)]
+    assert_same_rows(merge(), third.withColumn("outcome", F.lit("kept")))
 
 
 def test_a_late_line_does_not_undo_a_newer_correction(spark, tmp_path):
@@ -131,17 +183,18 @@ def test_a_late_line_does_not_undo_a_newer_correction(spark, tmp_path):
         return small_table(spark, [(line_id, "f", f"1,1,1,2024-04-01,{amount},,")], TABLES["repay_log_lines"])
 
     log = ingest.open_log(small_table(spark, [], SOURCES["user_repay_logs"]), str(tmp_path))
-    with pytest.raises(ValueError, match="before delivery 1"):
-        ingest.merge_delivery(log, lines(9, 90), 2)
-    ingest.merge_delivery(log, lines(9, 90), 1)
-    assert ingest.merge_delivery(log, lines(5, 50), 2).select("due_amt", "outcome").collect() == [(90.0, "kept")]
+    # A run that stopped after sorting leaves its delivery to the next.
+    ingest.sort_deliveries(lines(9, 90), f"{tmp_path}/deliveries")
+    assert ingest.merge_deliveries(log, lines(9, 90)).select("due_amt", "outcome").collect() == [(90.0, "inserted")]
+    assert ingest.merge_deliveries(log, lines(5, 50)).select("due_amt", "outcome").collect() == [(90.0, "kept")]
 
 
 def test_quarantined_lines_keep_their_text(spark, odd_book, tmp_path):
     lines = LoanBook(spark, odd_book).delivered_lines
-    _, quarantined = ingest.sort_delivery(lines, str(tmp_path))
+    ingest.sort_deliveries(lines, str(tmp_path))
+    quarantined = spark.read.parquet(f"{tmp_path}/delivery-1/*/verdict=quarantined")
     assert {row.status for row in quarantined.collect()} == {"bad_shape", "bad_value", "missing_key"}
-    assert_same_rows(quarantined.drop("status"), lines.join(quarantined, "line_id", "left_semi"))
+    assert_same_rows(quarantined.select(lines.columns), lines.join(quarantined, "line_id", "left_semi"))
 
 
 def test_models_survive_saving_and_loading(spark, odd_book, tmp_path):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+from datetime import date
 from pathlib import Path
 
 import numpy as np
@@ -14,6 +16,7 @@ from duecast.sources.book import LoanBook
 from duecast.sources.versioned import VersionedTable
 from duecast.streaming.users import live_profiles
 from tests.comparing import assert_same_rows, run_sql
+from tests.small_books import add_rows, mirror
 
 STREAMS = [
     ("stream_behavior_counts", "user_behavior_logs"),
@@ -40,9 +43,11 @@ def arriving(book: str, table: str, folder: Path):
 def test_a_crash_after_writing_neither_loses_nor_doubles_rows(spark, odd_book, tmp_path, monkeypatch, name, table):
     commit = VersionedTable.commit
 
-    def commit_then_crash(*arguments):
-        commit(*arguments)
-        raise InterruptedError("stopped before the batch was acknowledged")
+    def commit_then_crash(stored, version, rows):
+        written = commit(stored, version, rows)
+        if version:
+            raise InterruptedError("stopped before the batch was acknowledged")
+        return written
 
     def catch_up():
         next(deliveries)
@@ -62,3 +67,27 @@ def test_the_table_is_current_after_each_batch(spark, odd_book, tmp_path):
     seen = [live.table.read(version).groupBy().sum("user_basic_count").first()[0] for version in (0, 1)]
     files = [pq.read_metadata(path).num_rows for path in Path(odd_book, "user_info.parquet").iterdir()]
     assert seen[0] in files and seen[1] == sum(files)
+
+
+@pytest.mark.parametrize(
+    ("name", "table", "row"),
+    [
+        ("stream_behavior_counts", "user_behavior_logs", (1, None, 2)),
+        ("stream_tag_holders", "user_taglist", (1, "new", date(2030, 1, 1))),
+        ("stream_loan_forecast", "test_loans", (10**9, 1, date(2024, 3, 1), date(2024, 4, 1), 50.0)),
+    ],
+)
+def test_a_batch_of_one_user_reads_one_bucket_per_table(spark, odd_book, tmp_path, monkeypatch, name, table, row):
+    def recording(stored, *arguments, **options):
+        rows = read(stored, *arguments, **options)
+        if "user_id" in stored.keys and threading.current_thread() is not threading.main_thread():
+            files_read.append(len(rows.inputFiles()))
+        return rows
+
+    book, read, files_read = mirror(odd_book, tmp_path / "book"), VersionedTable.read, []
+    getattr(streams, name)(spark, book, f"{tmp_path}/out")
+    add_rows(book, table, [row])
+    monkeypatch.setattr(VersionedTable, "read", recording)
+    result = getattr(streams, name)(spark, book, f"{tmp_path}/out")
+    assert set(files_read) == {1}
+    assert_same_rows(result, run_sql(book, getattr(streams_sql, name.upper())))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import replace
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -13,12 +14,14 @@ from pyspark.sql import functions as F
 
 from duecast.sources.schemas import small_table
 from duecast.trees import batches, exact, objectives, residuals, scoring
+from duecast.trees.binning import learn_bins
 from duecast.trees.boosting import Learner, boost
+from duecast.trees.categories import learn_categories
 from duecast.trees.classifier import fit_classifier
 from duecast.trees.dataset import TrainingSet, hold_out
 from duecast.trees.forest import fit_forests
-from duecast.trees.model import reach_leaves
-from duecast.trees.settings import TreeSettings
+from duecast.trees.model import nodes_from_json, nodes_to_json, reach_leaves, unpack_codes
+from duecast.trees.settings import Binning, TreeSettings
 from duecast.trees.validation import AUC, cross_validate, ndcg_at
 from tests import brute_force
 from tests.comparing import assert_same_rows
@@ -340,3 +343,104 @@ def test_no_stump_is_fitted_when_no_split_is_allowed(frame):
 def test_tied_stumps_go_to_the_smaller_name_and_threshold(frame, rows):
     [stump] = exact.fit_stumps(frame, ["c", "a"], "constant", 1, 0.2)
     assert (stump.feature, stump.threshold) == ("a", np.sort(rows.a)[19])
+
+
+def test_large_bins_are_searched_in_slices_for_the_same_stumps(at_scale, frame, monkeypatch):
+    continuous = frame.withColumn("x", F.col("a") + F.col("weight"))
+    in_windows = exact.fit_stumps(continuous, ["x", "b"], "y", 2, 0.5)
+    monkeypatch.setattr(exact, "WINDOW_ROWS", 0)
+    for sliced, whole in zip(exact.fit_stumps(continuous, ["x", "b"], "y", 2, 0.5), in_windows, strict=True):
+        assert sliced == pytest.approx(whole)
+
+
+def test_flags_that_few_of_many_rows_have_are_split_on(spark):
+    flags = {f"flag_{n}": (F.col("id") % 200_000 == n).cast("int") for n in range(8)}
+    many = spark.range(600_000).withColumns({**flags, "y": sum(flags.values())})
+    with TrainingSet(many, list(flags), "y", key="id") as data:
+        [result] = boost(data, [Learner("model", objectives.SquaredError(), TreeSettings(1, min_leaf_rows=1))])
+    assert result.model.thresholds() == [[0.0]] * 8
+    assert learn_bins(many, list(flags), "id", 600_000, Binning(sample_rows=100)).sizes.max() == 2
+
+
+def test_bin_edges_are_exact_quantiles(at_scale):
+    values = at_scale.range(3_000, numPartitions=5).withColumn("x", F.greatest(F.col("id"), F.lit(999)))
+    [edges] = learn_bins(values, ["x"], "id", 3_000, Binning(max_bins=10)).edges
+    assert edges.tolist() == [999, 1199, 1499, 1799, 2099, 2399, 2699]
+
+
+def test_what_is_collected_grows_neither_with_partitions_nor_with_bins(frame, monkeypatch):
+    def collected(max_bins: int, rows_per_partition: int) -> list[int]:
+        monkeypatch.setattr("duecast.trees.dataset.BYTES_PER_PARTITION", rows_per_partition * 42)
+        sizes, to_arrow = [], type(frame).toArrow
+
+        def measured(result):
+            table = to_arrow(result)
+            sizes.append(sum(map(len, table["sums"].to_pylist())))
+            return table
+
+        data = TrainingSet(frame, ["a", "weight"], "y", binning=Binning(max_bins))
+        with data, monkeypatch.context() as patch:
+            assert data.partitions == ROWS // rows_per_partition and data.bins.sizes.max() == max_bins + 1
+            patch.setattr(type(frame), "toArrow", measured)
+            boost(data, [Learner("model", objectives.SquaredError(), replace(SMALL, iterations=1))])
+        return sizes
+
+    few = collected(max_bins=8, rows_per_partition=600)
+    assert collected(max_bins=255, rows_per_partition=30) == few and max(few) < 300
+
+
+def test_following_rows_down_a_tree_equals_testing_every_split(frame, rows, monkeypatch):
+    with TrainingSet(frame, FEATURES, "y") as data:
+        [forest] = fit_forests(data, ["y"], TreeSettings(1, max_leaves=100, min_leaf_rows=1))
+    nodes = forest.trees[0].nodes
+    followed = reach_leaves(nodes, matrix(rows))
+    monkeypatch.setattr("duecast.trees.model.SMALL_TREE", 1_000)
+    assert len(nodes) == 199 and (followed == reach_leaves(nodes, matrix(rows))).all()
+    assert (np.bincount(followed, minlength=199) == nodes["count"])[nodes["left"] == 0].all()
+
+
+def test_a_category_split_takes_the_best_of_all_sets(frame, rows):
+    kinds = rows.listing_id.values % 6
+    y = rows.y.values + np.array([0, 3, 0.5, 2.5, -1, 4])[kinds]
+    lift = F.lit([0.0, 3.0, 0.5, 2.5, -1.0, 4.0])[F.col("listing_id") % 6]
+    coded = frame.withColumns({"kind": F.col("listing_id") % 6, "y": F.col("y") + lift})
+    with TrainingSet(coded, ["kind"], "y", binning=Binning(categorical=["kind"])) as data:
+        stump = TreeSettings(iterations=1, learning_rate=1, max_depth=1)
+        [result] = boost(data, [Learner("model", objectives.SquaredError(), stump)])
+
+    def error(left: tuple) -> float:
+        return sum(y[side].var() * side.sum() for side in (np.isin(kinds, left), ~np.isin(kinds, left)))
+
+    nodes = nodes_from_json(nodes_to_json(result.model.trees[0].nodes))
+    least = min(error(left) for size in range(1, 6) for left in combinations(range(6), size))
+    assert error(unpack_codes(nodes["members"][0])) == pytest.approx(least) == curve(result, "training")[0] * ROWS
+    assert reach_leaves(nodes, np.array([[0, 1, 2, 3, np.nan]])).tolist() == [2, 1, 2, 1, 1]
+
+
+def test_more_categories_than_bins_share_codes_and_none_is_dropped(frame, tmp_path):
+    named = frame.withColumns({"town": F.col("a").cast("string"), "side": F.col("flag").cast("string")})
+    codes = learn_categories(named, ["town", "side"], "y", f"{tmp_path}/codes", max_bins=5).codes.rows
+    found = codes.groupBy("field").agg(F.count("value"), F.sort_array(F.collect_set("code"))).orderBy("field")
+    assert found.collect() == [("side", 2, [0, 1]), ("town", 40, [0, 1, 2, 3, 4])]
+
+
+def test_lambdarank_fits_the_pulls_of_all_pairs(frame, rows):
+    settings = replace(SMALL, iterations=2, min_leaf_rows=40)
+    model = fit(frame, "grade", objectives.LambdaRank(k=4), settings, group="day").model
+    scores = np.zeros(ROWS)
+    for _ in range(settings.iterations):
+        pulls = brute_force.ndcg_pulls(rows.day, scores, rows.grade, rows.listing_id, 4)
+        gradients = (pulls.pull_down - pulls.pull_up).values
+        scores += 0.5 * brute_force.best_first_tree(matrix(rows), gradients, pulls.curvature.values, 31, 2, 40)
+    np.testing.assert_allclose(model.raw_scores(matrix(rows))[0], scores, atol=1e-7)
+
+
+@pytest.mark.parametrize(("first_only", "stopped_by", "last"), [(False, ("b", "stuck"), 3), (True, ("b", "l2"), 4)])
+def test_any_watched_curve_can_stop_training(frame, first_only, stopped_by, last):
+    metrics = [objectives.SquaredError.metric, objectives.RowMetric("stuck", lambda labels, _: labels)]
+    settings = replace(SMALL, iterations=4, max_depth=1, patience=2, first_metric_only=first_only)
+    learner = Learner("model", objectives.SquaredError(), settings, {"empty": 9, "b": 1, "c": 2}, metrics)
+    with TrainingSet(frame, FEATURES, "y", part="fold") as data:
+        [result] = boost(data, [learner])
+    assert (result.stopped_by, result.model.last_iteration) == (stopped_by, last)
+    assert result.model.best_iteration == np.argmin(curve(result, *stopped_by)) + 1

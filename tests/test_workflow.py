@@ -3,18 +3,28 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import date
 
 import numpy as np
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from duecast.jobs import end_to_end
+from duecast.jobs.extract import extract_features
 from duecast.jobs.fill import ZERO_WHEN_MISSING, fill_features, fill_report
+from duecast.jobs.refresh import RECORD
+from duecast.jobs.select import rank_features
+from duecast.jobs.split import with_subsets
 from duecast.jobs.train import REPAY_DAY_SETTINGS
-from duecast.plans import borrowers_sql, saved_models_sql, workflow
+from duecast.plans import borrowers, borrowers_sql, saved_models_sql, streams_sql, tables_sql, workflow
+from duecast.sources.book import LoanBook
 from duecast.sources.models import ModelStore
 from duecast.sources.schemas import small_table
+from duecast.sources.versioned import VersionedTable
 from tests import brute_force
 from tests.comparing import assert_same_rows, run_sql
+from tests.small_books import add_rows, mirror, write_book
 
 
 @pytest.fixture(scope="module")
@@ -117,3 +127,115 @@ def test_a_stopped_run_resumes_and_forecasts_sensibly(spark, book, tmp_path, mon
     assert days.groupby("days_early").repay_amt.sum().idxmax() == 0
     repaid_share = train.due_amt[train.label < 32].sum() / train.due_amt.sum()
     assert totals.repay_amt.sum() / totals.due_amt.sum() == pytest.approx(repaid_share, abs=0.1)
+
+
+def test_extraction_reads_the_log_four_times_even_with_a_hot_user(spark, odd_book, tmp_path):
+    folder = mirror(odd_book, tmp_path / "book")
+    broker = run_sql(folder, "SELECT min(user_id) FROM train_loans")[0][0].as_py()
+    add_rows(folder, "user_repay_logs", [(broker, 10**9 + n, n % 9, date(2023, 1, 1), float(n)) for n in range(15_000)])
+    book, scanned = LoanBook(spark, folder), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    rows = book.instalments.count()
+    book.instalments = book.instalments.mapInArrow(counted, book.instalments.schema)
+    wide = extract_features(book, f"{tmp_path}/features", ["train"])
+    expected = run_sql(folder, borrowers_sql.EXTRACT_TRAIN_FEATURES)
+    assert_same_rows(wide.select(expected.column_names), expected)
+    assert scanned.value == 4 * rows
+
+
+@pytest.mark.runs(plan=borrowers.extract_test_features)
+def test_extracting_test_loans_writes_no_wide_training_rows(run):
+    assert set(pd.read_parquet(run.output / "loans").cohort) == {"test"}
+
+
+def test_over_ten_thousand_one_hot_names_are_extracted_filled_and_ranked(spark, tmp_path):
+    dealt, due, users = date(2023, 1, 1), date(2023, 2, 1), range(10_100)
+    folder = write_book(
+        tmp_path / "book",
+        train_loans=[(user, user, dealt, due, 9.0, "2023-02-01" if user % 2 else None) for user in users],
+        test_loans=[(20_000, 7, dealt, due, 9.0), (20_001, -1, dealt, due, 9.0)],
+        user_info=[(user, "男女"[user % 2], user % 3 or None, None, f"c{user}", None, dealt) for user in [-1, *users]],
+    )
+    wide = with_subsets(extract_features(LoanBook(spark, folder), f"{tmp_path}/features"))
+    names = dict(wide.where("cohort = 'test'").select("user_id", "indicators").collect())
+    assert names == {7: ["age_1", "cell_province_c7", "gender_female"], -1: ["age_2", "gender_female"]}
+    filled = fill_features(wide, ["age", "cell_province_c7", "gender_male"], f"{tmp_path}/filled")
+    assert filled.where(F.col("age").isNull()).isEmpty()
+    ranked = rank_features(wide, f"{tmp_path}/selector", replace(REPAY_DAY_SETTINGS, iterations=1, feature_share=1))
+    assert ranked.count() > len(users)
+    assert ranked.where("splits > 0").select("feature").collect() == [("gender_female",)]
+
+
+def test_the_forecast_follows_deliveries_across_runs_and_a_crash(spark, odd_book, tmp_path, monkeypatch):
+    def crash_at_the_forecast(table, version, rows):
+        if table.folder.endswith("forecast"):
+            raise InterruptedError
+        return commit(table, version, rows)
+
+    folder, output, commit = mirror(odd_book, tmp_path / "book"), f"{tmp_path}/out", VersionedTable.commit
+    workflow.refresh_forecast_after_deliveries(spark, folder, output)
+    # One borrower loses all instalments to another.
+    log = run_sql(folder, "FROM user_repay_logs SEMI JOIN test_loans USING (user_id)").to_pandas()
+    loser, heir = log.groupby("user_id").filter(lambda rows: rows.order_id.notna().all()).user_id.unique()[[-1, -2]]
+    moved = log[log.user_id == loser].itertuples()
+    lines = [f"{heir},{row.listing_id},{row.order_id:.0f},2024-01-09,5,2024-01-02,5" for row in moved]
+    add_rows(folder, "repay_log_lines", [(10**13 + number, "late", line) for number, line in enumerate(lines)])
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(VersionedTable, "commit", crash_at_the_forecast)
+        workflow.refresh_forecast_after_deliveries(spark, folder, output)
+    days = workflow.refresh_forecast_after_deliveries(spark, folder, output).toArrow()
+
+    merged = run_sql(folder, tables_sql.MERGE_REPAY_LOG_DELIVERIES).to_pandas()
+    after = tmp_path / "after"
+    after.mkdir()
+    for table in (tmp_path / "book").iterdir():
+        if table.stem != "user_repay_logs":
+            (after / table.name).symlink_to(table)
+    merged.to_parquet(after / "user_repay_logs.parquet")
+    for book, column in ((folder, "previous_amt"), (after, "repay_amt")):
+        amounts = days.select(["listing_id", "repay_date", column]).rename_columns({column: "repay_amt"})
+        assert_same_rows(amounts, run_sql(book, streams_sql.STREAM_LOAN_FORECAST))
+
+    winners = merged[merged.outcome != "kept"]
+    touched = {*winners.user_id, *log.merge(winners[["listing_id", "order_id"]]).user_id}
+    loans = brute_force.model_inputs(str(after), "test").set_index("listing_id").loc[days["listing_id"].to_numpy()]
+    np.testing.assert_allclose(days.select(RECORD).to_pandas(), loans[RECORD])
+    assert days["touched"].to_pylist() == loans.user_id.isin(touched).tolist() and {loser, heir} <= touched
+
+
+def test_the_backtest_scores_each_cutoff_on_the_deals_that_follow(spark, book, tmp_path):
+    cutoffs = [date(2000, 1, 1), date(2023, 6, 1), date(2023, 10, 1)]
+    settings = replace(REPAY_DAY_SETTINGS, iterations=4)
+    result = workflow.backtest_retrained_forecast(spark, book, str(tmp_path), cutoffs, settings)
+    loans = brute_force.model_inputs(book, "train")
+    scored = result.toArrow().to_pandas().merge(loans, "outer", ["listing_id", "label"], validate="1:1")
+    assert scored.cutoff.tolist() == [max(start for start in cutoffs if start <= day) for day in scored.auditing_date]
+
+    def errors(loan, chances) -> tuple[float, float]:
+        window = max((loan.due_date - loan.auditing_date).days, 1)
+        misses = {days: loan.due_amt * chances[days] for days in range(min(window, 32))}
+        total = sum(misses.values())
+        if loan.paid_on:
+            days = (loan.due_date - loan.paid_on).days
+            misses[days] = misses.get(days, 0) - np.nan_to_num(loan.paid_amt)
+        return total, sum(miss**2 for miss in misses.values())
+
+    for cutoff, period in scored.groupby("cutoff"):
+        known = loans.label[(loans.auditing_date < cutoff) & (loans.due_date < cutoff)]
+        figures = period[["forecast_amt", "squared_error", "baseline_error"]]
+        assert set(period.known_loans) == {len(known)}
+        if known.empty:
+            assert figures.isna().all(axis=None) and period.probs.isna().all()
+            continue
+        shares = np.bincount(known, minlength=33) / len(known)
+        expected = [(*errors(loan, loan.probs), errors(loan, shares)[1]) for loan in period.itertuples()]
+        np.testing.assert_allclose(figures, expected)
+        assert brute_force.auc(np.stack(period.probs)[:, 0], period.label == 0) >= 0.6
+        [model] = ModelStore(spark, f"{tmp_path}/models/{cutoff}").load("model")
+        assert len(model.feature_names) == 13 and not {"label", "repay_amt"} & set(model.feature_names)
+    assert pd.read_parquet(tmp_path / "score").columns.tolist() == ["cutoff", "model", "baseline"]
