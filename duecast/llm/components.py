@@ -33,7 +33,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         if _are_stars(links):
             return links
         above = links.groupBy(F.col("node").alias("parent")).agg(F.min("parent").alias("grandparent"))
-        links = salted_join(links, above, ["parent"]).select("node", F.coalesce("grandparent", "parent").alias("parent"))
+        links = salted_join(links, above, ["parent"]).select("node", F.coalesce("grandparent", "parent")).toDF(*ends)
 
 
 def stars(left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:

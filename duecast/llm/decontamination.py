@@ -45,7 +45,7 @@ def find_contamination(
     """
     texts = texts_of(documents)
     first, *others = [
-        texts.select("doc_id", row_key(), _overlap(part, window).alias("overlap")).select("doc_id", ROW_KEY, "overlap.*")
+        texts.select("doc_id", row_key(), _overlap(part, window).alias("found")).select("doc_id", ROW_KEY, "found.*")
         for part in _parts(benchmark, part_bytes)
     ]
     found = _add_overlaps(first, reduce(DataFrame.unionByName, others)) if others else first
@@ -117,7 +117,8 @@ class _Shard:
         starts = np.flatnonzero(self.search.lengths >= min_words)
         item, item_start = self.part.items.locate(starts)
         document, doc_start = self.documents.locate(self.search.suffixes[self.search.slots[starts]])
-        found = [self.part.item_ids.take(item), item_start, self.search.lengths[starts], doc_ids.take(document), doc_start]
+        lengths = self.search.lengths[starts]
+        found = [self.part.item_ids.take(item), item_start, lengths, doc_ids.take(document), doc_start]
         return pa.record_batch(found, ["item_id", "item_start", "length", "doc_id", "doc_start"])
 
     def overlap(self, window: int) -> pa.StructArray:
@@ -142,7 +143,8 @@ class _Shard:
         size = len(self.documents.numbers)
         hit = np.cumsum(np.bincount(starts, minlength=size) - np.bincount(ends, minlength=size)) > 0
         document, edges = self.documents.locate(np.flatnonzero(np.diff(hit, prepend=False)))
-        return self._per_document(document[::2], pa.StructArray.from_arrays([edges[::2], edges[1::2]], ["start", "end"]))
+        spans = pa.StructArray.from_arrays([edges[::2], edges[1::2]], ["start", "end"])
+        return self._per_document(document[::2], spans)
 
     def _per_document(self, document: np.ndarray, values: pa.Array) -> pa.ListArray:
         offsets = np.searchsorted(document, np.arange(len(self.documents.offsets)))

@@ -41,7 +41,9 @@ ALPHABET_PLACES = {letter: complex(2 * (index % 26)) for index, letter in enumer
 NEIGHBOURS = {2, -2, 1 + 1j, 1 - 1j, -1 + 1j, -1 - 1j}
 
 _DAY, _MONTH, _YEAR = r"(?:0[1-9]|[12][0-9]|3[01])", r"(?:0[1-9]|1[0-2])", r"(?:19|20)?[0-9]{2}"
-DATE = re.compile(rf"(?=({_YEAR}([-./]?){_MONTH}\2{_DAY}|{_DAY}([-./]?){_MONTH}\3{_YEAR}|{_MONTH}([-./]?){_DAY}\4{_YEAR}))")
+DATE = re.compile(
+    rf"(?=({_YEAR}([-./]?){_MONTH}\2{_DAY}|{_DAY}([-./]?){_MONTH}\3{_YEAR}|{_MONTH}([-./]?){_DAY}\4{_YEAR}))"
+)
 YEAR = re.compile(r"(?=((?:19|20)[0-9]{2}))")
 REPEAT = re.compile(r"(.{1,32}?)\1+", re.DOTALL)
 YEARS, DATE_FORMATS = 100, 12

@@ -30,7 +30,7 @@ class Sample(NamedTuple):
     labels: np.ndarray
 
     def thinned(self) -> Sample:
-        """One text of each set of look-alikes with one label. Else a much-copied text's rare words would seem telling."""
+        """One text per set of look-alikes with one label, or a much-copied text's rare words would seem telling."""
         signatures = np.hstack([_signatures(self.texts[rows]) for rows in slices(self.texts)]) + self.labels
         kept = reduce(np.intersect1d, (np.unique(band, return_index=True)[1] for band in signatures))
         return Sample(self.texts.take(kept), self.labels[kept])

@@ -112,7 +112,8 @@ def _range_sort(waiting: DataFrame, gaps: DataFrame) -> DataFrame:
     both = waiting.withColumn("is_piece", F.lit(True)).unionByName(gaps.withColumn("is_piece", F.lit(False)))
     order = [F.desc("size"), "is_piece", "tie", "id"]
     line = both.repartitionByRange(*order).sortWithinPartitions(*order)
-    return stash(line.withColumns({"slice": F.spark_partition_id(), "position": F.monotonically_increasing_id()}), "line")
+    places = {"slice": F.spark_partition_id(), "position": F.monotonically_increasing_id()}
+    return stash(line.withColumns(places), "line")
 
 
 def _runs(line: DataFrame) -> list[Row]:

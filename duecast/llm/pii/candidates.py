@@ -65,8 +65,8 @@ GENERATORS = [
     Generator("email", "has_spelled_at", rf"(?<!{_LOCAL}){_LOCAL}++{_AT}{_LABEL}(?:{_DOT}{_LABEL})++"),
     Generator("ip", "has_digit", r"[0-9](?<![0-9]{2})[0-9]{0,2}(?:(?:\.|\[\.\])[0-9]{1,3}){3}(?![0-9])"),
     Generator("ip", "has_digit", r"(?<![\w:])\p{XDigit}{1,4}+(?:::?\p{XDigit}{1,4}+){2,7}+(?![\w:])"),
-    Generator("card", "has_digit", r"[0-9](?<![0-9]{2})[0-9]{3}([ ._-]?)(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{5})\b"),
-    Generator("phone", "has_digit", r"(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\) ?|\b[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}\b"),
+    Generator("card", "has_digit", r"\d(?<!\d\d)\d{3}([ ._-]?)(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{5})\b"),
+    Generator("phone", "has_digit", r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\b\d{3}[ .-])\d{3}[ .-]\d{4}\b"),
     Generator("phone", "has_digit", r"[+(]?[0-9](?<![0-9]{2})(?:[ ()./-]{0,2}[0-9]){6,14}+(?![0-9])"),
 ]
 

@@ -92,7 +92,8 @@ def _spans_by_row(selected: DataFrame) -> DataFrame:
     selected = selected.fillna({"certain": False})
     in_text = Window.partitionBy(ROW_KEY).orderBy("start", F.desc("end"), F.desc("certain"), F.desc("score"), "kind")
     reach = F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
-    outermost = selected.withColumn("reach", F.zeroifnull(reach)).where(F.col("certain") | (F.col("end") > F.col("reach")))
+    stays = F.col("certain") | (F.col("end") > F.zeroifnull(reach))
+    outermost = selected.withColumn("stays", stays).where("stays")
     span = F.struct("kind", "start", "end", "certain", "score").alias("span")
     ordered = F.array_sort(F.collect_list(F.struct(F.array_position(F.lit(KINDS), F.col("kind")), span)))
     return outermost.groupBy(ROW_KEY).agg(ordered["span"].alias("spans"))

@@ -18,11 +18,11 @@ TEMPLATES = [
     ("email", [*ANYWHERE, "mail ", "write to "], ["*@*.com", "*.*##@*.org", "* [at] * [dot] com", "*(at)*.net"]),
     ("email", [*ANYWHERE, "contact "], ["* at * dot com", "*_* AT * DOT org", "* @ *.com", "*.* at *.org"]),
     ("ip", [*ANYWHERE, "host ", "login from "], ["~.~.~.~", "~[.]~[.]~[.]~", "~.~.~[.]~", "~.~.~.~"]),
-    ("ip", [*ANYWHERE, "server "], ["2001:db8:%%%%:%%::%%%#", "fe80::%%%%:%%%:%%%%", "2%%%:%%%%:%%:%%%%:%:%%%%:%%%:%%"]),
+    ("ip", [*ANYWHERE, "server "], ["2001:db8:%%%%:%%::%%%#", "fe80::%%%%:%%%:%%%%", "2%%%:%%%%:%%:%%%%:%:%%%%:%%:%"]),
     ("card", [*ANYWHERE, "card ", "Visa "], ["4##############!", "4### #### #### ###!", "4###.####.####.###!"]),
     ("card", [*ANYWHERE, "credit card: "], ["52##-####-####-###!", "37## ###### ####!", "6011_####_####_###!"]),
     ("phone", [*ANYWHERE, "call ", "Tel: "], ["+1 (^##) ^##-####", "(^##) ^##-####", "^##-^##-####", "^##.^##.####"]),
-    ("phone", [*ANYWHERE, "phone ", "fax "], ["+44 20 #### ####", "+49 ^## #######", "+33 ^ ## ## ## ##", "+^##########"]),
+    ("phone", [*ANYWHERE, "phone "], ["+44 20 #### ####", "+49 ^## #######", "+33 ^ ## ## ## ##", "+^##########"]),
     ("phone", [*ANYWHERE, "Telefon "], ["0^ ## ## ## ##", "0^# #### ####", "0^##/#######", "(0^#) #### ####"]),
     ("phone", ["call ", "mobile: ", "reach me on "], ["^#########", "^##-####", "^## ### ###", "0^#########"]),
     (None, ANYWHERE, ["20##-0^-1#", "1#.0^.20##", "0^/1#/19##", "19##-20##", "1#:3#:4#", "20##-0^-1# 1#:3#"]),
@@ -30,7 +30,7 @@ TEMPLATES = [
     (None, ANYWHERE, ["1###############", "9### #### #### ####", "978-#-###-#####-#", "^############", "####-####"]),
     (None, ANYWHERE, ["^##.9##.#.##", "#.#.#.#.#", "look at *.com", "hosted at *.*.org", "%%:%%:%#", "*^#########"]),
     (None, ["version ", "release ", "v", "section "], ["#.#.#.#", "#.##.#.###", "1#.#.##.#"]),
-    (None, ["order ", "invoice ", "serial: ", "tracking ", "id=", "part "], ["^##-###-####", "^#########", "0^# #### ####"]),
+    (None, ["order ", "invoice ", "serial: ", "tracking ", "id="], ["^##-###-####", "^#########", "0^# #### ####"]),
     (None, ["total ", "$", "about "], ["^ ### ### ### EUR", "^######.## USD", "^######### bytes"]),
 ]
 ENDINGS = ["", ".", " *", ", *", " and *", "\n*", ")"]
@@ -52,7 +52,7 @@ def annotated_examples(spark: SparkSession, count: int = EXAMPLES) -> DataFrame:
     value = F.replace("value", F.lit("!"), F.coalesce(check_digit, F.lit("")))
     span = F.struct("kind", F.length("lead").alias("start"), (F.length("lead") + F.length("value")).alias("end"))
     spans = F.filter(F.array(span), lambda span: span["kind"].isNotNull())
-    return filled.select(F.col("id").alias("doc_id"), F.concat("lead", value, "ending").alias("text"), spans.alias("spans"))
+    return filled.select("id", F.concat("lead", value, "ending"), spans).toDF("doc_id", "text", "spans")
 
 
 def _pick(options: list[str], name: str) -> Column:

@@ -32,7 +32,9 @@ class Format(NamedTuple):
 # An assignment to a credential's name, a cloud access key, and a long hexadecimal number.
 FORMATS = {
     "assign": Format(
-        re.compile(r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A), 2, 8
+        re.compile(r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A),
+        secret_group=2,
+        min_length=8,
     ),
     "access": Format(re.compile("AKIA[A-Z0-9]+"), 0, 16),
     "hex": Format(re.compile("[0-9a-f]{32,}"), 0, 32),

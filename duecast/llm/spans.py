@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 def spell(spans: Column) -> Column:
     """``kind:start:end`` of each span, joined by commas."""
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    spelled = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(spelled, ",")
 
 
 def count_kind(spans: Column, kind: str) -> Column:
@@ -31,7 +32,7 @@ def redact(text: Column, spans: Column) -> Column:
             return F.struct(so_far.alias("text"), F.greatest(done["end"], span["end"]).alias("end"))
 
         nothing = F.struct(F.lit("").alias("text"), F.lit(0).alias("end"))
-        return F.aggregate(by_start, nothing, step, lambda done: F.concat(done["text"], F.substr(text, done["end"] + 1)))
+        return F.aggregate(by_start, nothing, step, lambda done: F.concat(done.text, F.substr(text, done.end + 1)))
 
     # Slicing an array of characters does not rescan the text from its start, as slicing UTF-8 would.
     return F.when(F.size(spans) > 0, _let(F.split(text, ""), rewrite)).otherwise(text)

@@ -65,7 +65,8 @@ class SubwordModel:
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """One row per text. The output layer is linear, so it is applied to the embeddings before they are averaged."""
         features = _Features(texts, self.settings)
-        return _softmax(np.column_stack([features.means(logits) for logits in self.output.T @ self.embeddings.T]) + self.bias)
+        logits = [features.means(per_bucket) for per_bucket in self.output.T @ self.embeddings.T]
+        return _softmax(np.column_stack(logits) + self.bias)
 
 
 class _Features:
@@ -101,7 +102,8 @@ class _Features:
         for start, end in zip(self.words.offsets, self.words.offsets[1:]):
             places = self.places[start:end]
             subwords = by_word[ranges(firsts[places], self.subword_counts[places])]
-            buckets, counts = np.unique(np.concatenate([subwords, self.pairs[start:end], [END_OF_TEXT]]), return_counts=True)
+            features = np.concatenate([subwords, self.pairs[start:end], [END_OF_TEXT]])
+            buckets, counts = np.unique(features, return_counts=True)
             yield buckets.astype(np.int32), (counts / counts.sum()).astype(np.float32)
 
 

@@ -113,7 +113,8 @@ class WordMemo:
     def _ask_library(self, words: pa.LargeBinaryArray) -> pa.ListArray:
         texts = words.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
         calls = ([texts[start : start + WORDS_PER_CALL]] for start in range(0, len(texts), WORDS_PER_CALL))
-        encoded = (self._model.encode_batch_fast(call, is_pretokenized=True, add_special_tokens=False) for call in calls)
+        options = {"is_pretokenized": True, "add_special_tokens": False}
+        encoded = (self._model.encode_batch_fast(call, **options) for call in calls)
         ids = np.fromiter(chain.from_iterable(encoding.ids for [encoding] in encoded), np.uint32)
         # Tokens spell out their words byte for byte, which shows where each word's ids end.
         offsets = np.searchsorted(offsets_of(self._token_bytes[ids]), from_binary(words, np.uint8)[1])

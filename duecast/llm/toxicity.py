@@ -57,7 +57,7 @@ def calibrate_thresholds(scores: DataFrame, labels: DataFrame) -> DataFrame:
     histogram = judged.groupBy("lang", level, "label").agg(row_count().alias("documents"))
     tried = histogram.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(THRESHOLD_STEPS - 1))))
     wrong = (F.col("level") >= F.col("step")) != F.col("label")
-    mistakes = tried.groupBy("lang", "step").agg(F.sum(F.when(wrong, F.col("documents")).otherwise(0)).alias("mistakes"))
+    mistakes = tried.groupBy("lang", "step").agg(F.sum(F.col("documents") * wrong.cast("int")).alias("mistakes"))
     threshold = F.col("step") / THRESHOLD_STEPS
     cost = F.col("mistakes") + MISTAKES_PER_MOVE * F.abs(threshold - DEFAULT_THRESHOLD)
     return mistakes.groupBy("lang").agg(F.min_by(threshold, F.struct(cost, "step")).alias("threshold"))

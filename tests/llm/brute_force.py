@@ -73,7 +73,7 @@ def components(prints: Sequence[tuple[int | None, int]], max_distance: int) -> d
     for doc_id, first in named:
         frontier = [] if first in smallest else [first]
         for current in frontier:
-            near = {other for _, other in named if other not in smallest and (current ^ other).bit_count() <= max_distance}
+            near = {other for _, other in named if (current ^ other).bit_count() <= max_distance} - set(smallest)
             smallest.update(dict.fromkeys(near, doc_id))
             frontier.extend(near)
     return smallest

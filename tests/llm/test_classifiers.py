@@ -52,7 +52,9 @@ def test_held_out_labels_are_predicted_and_never_read(spark, tmp_path, query, ho
     assert sum(scores[doc_id].predicted == marked for doc_id, _ in baits) < 0.1 * len(baits)
 
 
-@pytest.mark.parametrize("query, label, least", [(queries.quality_scores, "quality", 0.97), (queries.toxicity_scores, "toxic", 0.85)])
+@pytest.mark.parametrize(
+    "query, label, least", [(queries.quality_scores, "quality", 0.97), (queries.toxicity_scores, "toxic", 0.85)]
+)
 def test_both_classes_are_found_in_a_corpus_of_four_languages(spark, data_root, query, label, least):
     folder = str(data_root / "sf0.1")
     judged = query(spark, folder).where("held_out").join(queries.read_table(spark, folder, "labels"), "doc_id")
@@ -68,8 +70,10 @@ def test_the_sample_keeps_its_bounds(spark):
 
 
 def test_each_language_gets_its_own_threshold(spark):
-    cases = [("shy", 0.305, 1), ("shy", 0.1, 0), ("eager", 0.9, 1), ("eager", 0.705, 0), ("clear", 0.99, 1), ("clear", 0.0, 0)]
-    rows = spark.createDataFrame([(i, *case) for i, case in enumerate(cases * 5)], "doc_id int, lang string, score double, toxic int")
+    scores = {"shy": (0.1, 0.305), "eager": (0.705, 0.9), "clear": (0.0, 0.99)}
+    cases = [(lang, score, toxic) for lang in scores for toxic, score in enumerate(scores[lang])]
+    layout = "doc_id int, lang string, score double, toxic int"
+    rows = spark.createDataFrame([(doc_id, *case) for doc_id, case in enumerate(cases * 5)], layout)
     assert_rows(calibrate_thresholds(rows.drop("toxic"), rows), [("shy", 0.3), ("eager", 0.71), ("clear", 0.5)])
 
 
@@ -85,7 +89,8 @@ def test_wide_filters_learn_a_phrase_wherever_it_stands(monkeypatch):
 
 def test_gradients_match_finite_differences():
     draw, network = np.random.default_rng(0), TextCnn(np.arange(20, dtype=np.uint32), CnnSettings())
-    network.embeddings, network.output = draw.normal(size=network.embeddings.shape), draw.normal(size=network.output.shape)
+    network.embeddings = draw.normal(size=network.embeddings.shape)
+    network.output = draw.normal(size=network.output.shape)
     network.filters = network.filters.astype(float)
     document = np.array([0, 0, 0, *draw.integers(1, 21, 15), 0, 0, 0])
 
@@ -97,7 +102,8 @@ def test_gradients_match_finite_differences():
     (to_filters, _, to_output, _), windows, to_inputs = network.gradients([document], np.array([True]))
     to_embeddings = np.zeros_like(network.embeddings)
     np.add.at(to_embeddings, windows, to_inputs)
-    for layer, gradient in [(network.filters, to_filters), (network.output, to_output), (network.embeddings, to_embeddings)]:
+    layers = [network.filters, network.output, network.embeddings]
+    for layer, gradient in zip(layers, [to_filters, to_output, to_embeddings]):
         before, step = loss(), 1e-6 * gradient / np.linalg.norm(gradient)
         layer += step
         assert loss() - before == pytest.approx((gradient * step).sum(), rel=1e-3)

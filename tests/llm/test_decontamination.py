@@ -51,7 +51,8 @@ def test_a_benchmark_of_any_size_is_searched_whole(small_batches, items):
 
 
 def test_matches_are_located(spark):
-    documents, benchmark = frame(spark, DOCUMENTS[1:]), frame(spark, BENCHMARK[:1]).withColumnRenamed("doc_id", "item_id")
+    documents = frame(spark, DOCUMENTS[1:])
+    benchmark = frame(spark, BENCHMARK[:1]).withColumnRenamed("doc_id", "item_id")
     [found] = find_contamination(documents, benchmark, 13, 20).where("doc_id = 7").collect()
     assert found.spans == [(0, 15), (16, 36)]
     expected = [("2", 0, 15, 7, 0), *[("2", start, 40 - start, 7, start - 4) for start in range(20, 26)]]
@@ -69,4 +70,5 @@ def test_suffix_search_matches_a_scan():
             assert search.lengths[start] == max(lengths) == lengths[search.suffixes[search.slots[start]]]
             if width := min(max(lengths), 2):
                 [first], [count] = search.occurrences(np.array([start]), np.array([width]))
-                assert sorted(search.suffixes[first : first + count]) == [i for i, n in enumerate(lengths) if n >= width]
+                places = [place for place, length in enumerate(lengths) if length >= width]
+                assert sorted(search.suffixes[first : first + count]) == places

@@ -43,7 +43,7 @@ def test_neither_small_blocks_nor_a_full_sketch_change_the_result(at_scale, tmp_
     result = remove_repeated_passages(documents, window, block_bytes=1_000, counters_per_key=counters_per_key)
     assert_rows(result, brute_force.substring_dedup(COPIES, window))
     final_plan = result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
-    assert final_plan.count("FileScan") == 1
+    assert final_plan.count("FileScan") == 1 and "ENSURE_REQUIREMENTS" not in final_plan
 
 
 def test_merged_sketches_never_underestimate():
@@ -69,7 +69,8 @@ def test_fingerprints_and_components_match_brute_force(spark, tmp_path):
 def test_crowded_buckets_lose_no_link(spark, max_distance, bucket_rows):
     draw = random.Random(1)
     centres = [draw.getrandbits(64) for _ in range(2)]
-    values = [draw.choice(centres) ^ sum(1 << bit for bit in draw.sample(range(64), draw.randrange(7))) for _ in range(500)]
+    flips = [sum(1 << bit for bit in draw.sample(range(64), draw.randrange(7))) for _ in range(500)]
+    values = [draw.choice(centres) ^ flipped for flipped in flips]
     signed = np.array(values, np.uint64).view(np.int64)
     prints = spark.createDataFrame(pa.table({"doc_id": range(len(values)), "fingerprint": signed}))
     smallest = brute_force.components(list(enumerate(values)), max_distance)
@@ -82,7 +83,8 @@ def test_components_of_paths_and_hubs_across_partitions(small_batches):
     links = [*zip(path, path[1:]), *[(199, leaf) for leaf in range(100, 199)], (300, 300), (301, None)]
     expected = [*[(node, 0) for node in range(1, 60)], *[(node, 100) for node in range(101, 200)]]
     nodes, parents = zip(*links)
-    assert_rows(connected_components(small_batches.createDataFrame(pa.table({"node": nodes, "parent": parents}))), expected)
+    graph = small_batches.createDataFrame(pa.table({"node": nodes, "parent": parents}))
+    assert_rows(connected_components(graph), expected)
 
 
 def test_exact_dedup_matches_brute_force(spark, tmp_path):

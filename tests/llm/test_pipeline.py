@@ -43,7 +43,8 @@ def test_empty_tables_give_empty_results_with_the_usual_columns(spark, tmp_path,
 def test_each_stage_removes_its_own_documents_and_no_others(spark, tmp_path):
     marked, labels = marked_corpus()
     long_text, benchmark = prose(700, 3_000), [(1, prose(800, 30))]
-    planted = [(700, long_text), (701, f"{long_text} ka"), (702, f" {marked[1][1]}"), (703, f"{prose(703, 50)} {prose(800, 30)}")]
+    texts = [long_text, f"{long_text} ka", f" {marked[1][1]}", f"{prose(703, 50)} {prose(800, 30)}"]
+    planted = list(enumerate(texts, start=700))
     documents = [*marked, *planted, *odd_documents()]
     folder = write_corpus(tmp_path, documents, benchmark, labels)
 

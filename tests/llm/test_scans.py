@@ -21,7 +21,8 @@ SECRET_PARTS = [
     *["0123456789abcdef", "0123456789abcde", "=", "=", ":", " ", " ", '"', "'", "\n", "é", "🙂", ".", "_"],
 ]
 PERSONAL_PARTS = [
-    *["a", "b.c", "_", "@", "@x.y", "@x-1", ".", ".", "1.2", "255.", "256.", "0007.", "+", "+1 ", "(555)", "010", "-", " "],
+    *["a", "b.c", "_", "@", "@x.y", "@x-1", ".", ".", "1.2", "255.", "256.", "0007."],
+    *["+", "+1 ", "(555)", "010", "-", " "],
     *["4111 1111 1111 1111", "4111111111111112", "0000000000000", "12345", "é", "🙂", "\n", "٣"],
 ]
 
@@ -48,7 +49,8 @@ def test_values_that_are_hard_to_guess_are_redacted(spark):
         'secret = "q8Zr4kWp9mXv&7hT" end': '[assign]" end',
     }
     harmless = [
-        *["the password is required", "pwd: xxxxxxxxxxxx", "pwd=qwertyuiop", "pwd: $DB_PASSWORD", "pwd: <your password>"],
+        *["the password is required", "pwd: xxxxxxxxxxxx", "pwd=qwertyuiop"],
+        *["pwd: $DB_PASSWORD", "pwd: <your password>"],
         *["pwd = os.getenv(name)", "pwd: your_password_here", "das Passwort ist abgelaufen, abgelaufen"],
     ]
     expected = {**redactions, **dict(zip(harmless, harmless))}
@@ -101,7 +103,8 @@ def test_the_trees_add_other_formats_and_leave_look_alikes(spark):
         "blocked 203[.]0[.]113[.]9 and 2001:db8:85a3::7334": "blocked [ip] and [ip]",
         "kim@example.org": "[email]",
     }
-    harmless = ["due 2031-05-17 at 10:45:30", "pi is 3.14159265", "order 482-113-9920", "look at example.com", "1914-1918"]
+    harmless = ["due 2031-05-17 at 10:45:30", "pi is 3.14159265", "1914-1918"]
+    harmless += ["order 482-113-9920", "look at example.com"]
     expected = {**redactions, **dict(zip(harmless, harmless))}
     unseen = annotated_examples(spark, EXAMPLES + 1_000).where(F.col("doc_id") >= EXAMPLES)
     documents = frame(spark, list(enumerate(expected))).select("doc_id", "text").union(unseen.drop("spans"))
@@ -115,6 +118,7 @@ def test_the_trees_add_other_formats_and_leave_look_alikes(spark):
 
 
 def test_thresholds_reach_the_wanted_precision(spark):
-    rows = [*[("ip", 0.955, True)] * 9, ("ip", 0.905, False), ("ip", 0.705, False), ("card", 0.9, False), ("email", 0.6, True)]
+    rows = [("ip", 0.955, True)] * 9 + [("ip", 0.905, False), ("ip", 0.705, False)]
+    rows += [("card", 0.9, False), ("email", 0.6, True)]
     scored = spark.createDataFrame(rows, "kind string, score double, label boolean")
     assert calibrate_thresholds(scored, precision=0.9) == {"ip": 0.71, "email": 0.5}

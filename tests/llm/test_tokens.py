@@ -94,7 +94,8 @@ def test_packing_covers_every_token_once(spark, tmp_path, library_ids):
         ids = [*library_ids(text), 0]
         cuts = [0, *reversed(range(len(ids), 0, -2048))]
         for piece, (start, end) in enumerate(zip(cuts, cuts[1:])):
-            expected.append((doc_id, piece, start, end - start, zlib.crc32(struct.pack(f"<{end - start}I", *ids[start:end]))))
+            checksum = zlib.crc32(struct.pack(f"<{end - start}I", *ids[start:end]))
+            expected.append((doc_id, piece, start, end - start, checksum))
     packed = queries.best_fit_packing(spark, write_corpus(tmp_path, documents))
     assert_rows(packed.drop("sequence_id", "offset"), expected)
     assert assert_packed(packed.collect(), 2048) == best_fit_decreasing([row[3] for row in expected], 2048)
