@@ -1,5 +1,6 @@
 """Batch jobs, in the order of a forecast: ingest, extract, split, select, fill, train, forecast.
 
 Each writes into a folder that the caller names and refuses to replace what is already there.
-``end_to_end`` chains them and can resume.
+``end_to_end`` chains them and can resume, ``refresh`` carries deliveries into a stored forecast, and
+``backtest`` retrains through time.
 """

@@ -1,6 +1,6 @@
 """Ready-made queries. Each takes a session and the folder of a loan book, and returns a DataFrame.
 
-Those that write take an optional ``output`` folder, and otherwise use a new one below
-``spark.checkpoint.dir``. Where SQL can state a query's result, a ``*_sql`` module beside it does so in
-DuckDB's dialect, as plainly as possible; the tests compare the two.
+Those that write take an optional ``output`` folder, and otherwise use a new one, which they log. Where SQL
+can state a query's result, a ``*_sql`` module beside it does so in DuckDB's dialect, as plainly as possible;
+the tests compare the two.
 """
