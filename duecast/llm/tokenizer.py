@@ -19,7 +19,7 @@ import tokenizers
 from duecast.llm.arrays import from_binary, offsets_of, to_binary
 
 TOKEN_LISTS = pa.list_(pa.uint32())
-REMEMBERED_WORDS = 800_000
+MEMO_BYTES = 36 << 20
 WORDS_PER_CALL = 2_048
 
 
@@ -74,8 +74,8 @@ class WordMemo:
     places, and the ids of the parts are exactly the ids of the whole.
     """
 
-    def __init__(self, model: tokenizers.Tokenizer, capacity: int = REMEMBERED_WORDS):
-        self._model, self._capacity = model, capacity
+    def __init__(self, model: tokenizers.Tokenizer, max_bytes: int = MEMO_BYTES):
+        self._model, self._max_bytes = model, max_bytes
         vocabulary = model.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
@@ -95,8 +95,8 @@ class WordMemo:
 
     def _remember(self, words: pa.LargeBinaryArray) -> np.ndarray:
         """Where each of these distinct words lies in the memo, after adding those that it lacks."""
-        if len(self._words) > self._capacity:
-            kept = np.argsort(-self._uses, kind="stable")[: self._capacity * 3 // 4]
+        while self._words.nbytes + self._ids.nbytes > self._max_bytes:
+            kept = np.argsort(-self._uses, kind="stable")[: len(self._words) * 3 // 4]
             self._words, self._ids, self._uses = self._words.take(kept), self._ids.take(kept), self._uses[kept]
         found = pc.fill_null(pc.index_in(self._words, value_set=words), -1).to_numpy()
         known = np.flatnonzero(found >= 0)

@@ -31,13 +31,14 @@ def find_toxic(
 ) -> DataFrame:
     """(doc_id, score, threshold, rejected, row_key) for every row, learned from ``labels.toxic`` (1 is toxic).
 
-    ``documents`` also needs ``lang``. Null is scored as the empty text, and repeated rows score alike. A null
+    Languages come from ``lang``. Null is scored as the empty text, and repeated rows score alike. A missing
     language, or one without labels, gets the default threshold. With no labelled text to learn from, every score
     is 0 and nothing is rejected.
     """
     calibrates = uniform("doc_id", "calibration") < CALIBRATION_SHARE
     score = _fitted_score(documents, labels.where(~calibrates), bounds, settings)
-    scores = stash(documents.select("doc_id", row_key(), "lang", score.alias("score")), "toxicity")
+    lang = F.col("lang") if "lang" in documents.columns else F.lit(None).cast("string")
+    scores = stash(documents.select("doc_id", row_key(), lang.alias("lang"), score.alias("score")), "toxicity")
     thresholds = Lookup.of(calibrate_thresholds(scores, labels.where(calibrates)))
     threshold = F.coalesce("threshold", F.lit(DEFAULT_THRESHOLD))
     return thresholds.attach_to(scores, ["lang"]).select(

@@ -36,7 +36,7 @@ def assert_packed(rows, capacity):
 
 
 def test_remembered_words_give_the_ids_of_whole_texts(vocabularies, library_ids):
-    memo = WordMemo(tokenizers.Tokenizer.from_file(str(vocabularies / queries.VOCABULARY)), capacity=50)
+    memo = WordMemo(tokenizers.Tokenizer.from_file(str(vocabularies / queries.VOCABULARY)), max_bytes=2_000)
     draw = random.Random(0)
     for _ in range(60):
         texts = ["".join(draw.choices(AWKWARD, k=draw.randrange(25))) for _ in range(draw.randrange(200))]
