@@ -46,8 +46,9 @@ def find_near_duplicates(
     """(doc_id, fingerprint, component_id, row_key) for every row.
 
     ``component_id`` is the smallest doc_id reachable by steps of at most ``max_distance`` differing bits. Null,
-    empty and blank texts have fingerprint zero and are linked like any other. A row without an id links
-    nothing: it has the component of the documents with its very fingerprint, or null if there are none.
+    empty and blank texts have fingerprint zero and are linked like any other. Rows that share an id share a
+    component. A row without an id links nothing: it has the component of the documents with its very fingerprint,
+    or null if there are none.
     """
     prints = texts_of(documents).select("doc_id", simhash("text", shingle).alias("fingerprint"), row_key())
     grouped = group_fingerprints(stash(prints, "fingerprints"), max_distance, bucket_rows)
@@ -55,9 +56,12 @@ def find_near_duplicates(
 
 
 def drop_near_duplicates(documents: DataFrame, shingle: int, max_distance: int) -> DataFrame:
-    """One row of each component, with all its columns: that with the smallest id. Rows in no component stay."""
+    """Of each component, the row with the smallest id, with all its columns.
+
+    If several rows share that id, one stays per fingerprint. Rows in no component stay too.
+    """
     found = find_near_duplicates(documents, shingle, max_distance).where(F.col("component_id").isNotNull())
-    first = F.row_number().over(Window.partitionBy("doc_id", "component_id").orderBy(ROW_KEY)) == 1
+    first = F.row_number().over(Window.partitionBy("doc_id", "fingerprint").orderBy(ROW_KEY)) == 1
     return keep_rows(documents, found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")) & first))
 
 
