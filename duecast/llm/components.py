@@ -29,7 +29,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = links.where(F.col("node") != F.col("parent")).select(F.greatest(*ends), F.least(*ends)).toDF(*ends)
     while True:
         gathered = links.distinct().repartition("node").sortWithinPartitions("node")
-        links = stash(gathered.mapInArrow(_contract, LINKS), "links")
+        links = stash(gathered.mapInArrow(_shrink, LINKS), "links")
         if _are_stars(links):
             return links
         above = links.groupBy(F.col("node").alias("parent")).agg(F.min("parent").alias("grandparent"))
@@ -51,14 +51,14 @@ def stars(left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"node": nodes[children], "parent": nodes[parent[children]]})
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A batch's last node may have more links in the next batch, so its link is carried over to that."""
     carried: list[pa.RecordBatch] = []
     for batch in batches:
         ends = (np.concatenate([part[end].to_numpy() for part in [*carried, batch]]) for end in ("node", "parent"))
-        contracted = stars(*ends)
-        yield contracted[:-1]
-        carried = [contracted[-1:]]
+        shrunk = stars(*ends)
+        yield shrunk[:-1]
+        carried = [shrunk[-1:]]
     yield from carried
 
 

@@ -54,7 +54,7 @@ CONTEXTS = [
     re.compile(r"://[^\s:/@]*:([^\s/@]+)@"),
 ]
 # Variables, templates, calls and tags say where a credential is kept; they are not one.
-REFERENCE = re.compile(r"\$[A-Z_]+|\$?\{.*|%\(?\w+[%)].*|<.*>|[\w.]+[(\[](?:.*[)\]])?")
+STAND_IN = re.compile(r"\$[A-Z_]+|\$?\{.*|%\(?\w+[%)].*|<.*>|[\w.]+[(\[](?:.*[)\]])?")
 # Whatever holds a format or a context matches this too, and it runs as an automaton, without backtracking.
 WORTH_SCANNING = rf"(?i:{_NAME}|bearer |basic )|://|AKIA|[0-9a-f]{{32}}"
 
@@ -107,6 +107,6 @@ def _spans(text: str, cost: GuessCost) -> list[tuple[str, int, int, float]]:
     }
     for match in (match for context in CONTEXTS for match in context.finditer(text)):
         value = match[match.lastindex]
-        if len(value) >= MIN_VALUE and not REFERENCE.fullmatch(value) and (bits := cost.bits(value)) >= GUESSABLE_BITS:
+        if len(value) >= MIN_VALUE and not STAND_IN.fullmatch(value) and (bits := cost.bits(value)) >= GUESSABLE_BITS:
             spans.add(("strong" if bits >= STRONG_BITS else "guessable", *match.span(match.lastindex), bits))
     return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0]), span[2]))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import reprlib
 from collections import Counter
 from collections.abc import Iterable, Sequence
 from pathlib import Path
@@ -77,7 +78,7 @@ def write_corpus(
 def assert_rows(actual: DataFrame, expected: Iterable[tuple]) -> None:
     """Compare as multisets, and show only what differs."""
     ours, theirs = Counter(map(tuple, actual.collect())), Counter(expected)
-    assert (ours - theirs, theirs - ours) == (Counter(), Counter())
+    assert ours == theirs, f"unexpected: {reprlib.repr([*ours - theirs])}; missing: {reprlib.repr([*theirs - ours])}"
 
 
 def sha256(text: str) -> str:
