@@ -46,7 +46,7 @@ EARLY_COST = 3.0
 
 def fit_overdue_classifier(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Each loan's chance of being overdue, by a model that weights both outcomes equally."""
-    loans = loans_to_fit(spark, folder)
+    loans = _loans(spark, folder)
     loans = with_class_weights(loans, "overdue", learned_from=loans.where(~F.col("held_out")))
     model = _fit_overdue(loans, COMPACT, output, weight="class_weight").model
     return _overdue_chances(loans, model, F.when(~F.col("held_out"), F.col("class_weight")).alias("weight"))
@@ -55,7 +55,7 @@ def fit_overdue_classifier(spark: SparkSession, folder: str, output: str | None
 def fit_timing_classifier(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Whether each loan will be early, on time or overdue, by one model per class against the rest."""
     names = F.when(F.col("label") == OVERDUE_CLASS, "overdue").when(F.col("label") == 0, "on_time").otherwise("early")
-    loans = loans_to_fit(spark, folder).withColumn("timing", names)
+    loans = _loans(spark, folder).withColumn("timing", names)
     classifier = fit_classifier(loans, MODEL_INPUTS, "timing", COMPACT, held_out="held_out", one_versus_all=True)
     classifier.save(spark, output or new_output(spark, "model"))
     return classifier.predict(loans).select("listing_id", "held_out", "timing", "predicted_timing", "probabilities")
@@ -63,14 +63,14 @@ def fit_timing_classifier(spark: SparkSession, folder: str, output: str | None =
 
 def fit_days_early_regressor(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """How many days early each repaid loan is predicted to be paid."""
-    loans = only_repaid(loans_to_fit(spark, folder))
+    loans = only_repaid(_loans(spark, folder))
     model = _fit(loans, Learner(DAYS_EARLY, objectives.SquaredError(), COMPACT), output).model
     return _days_early(loans, model)
 
 
 def fit_gradient_sampled_classifier(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The overdue chance from trees that each see the worst-fitted fifth of loans and an eighth of the rest."""
-    loans, settings = loans_to_fit(spark, folder), replace(COMPACT, top_gradient_share=0.2, row_share=1 / 8)
+    loans, settings = _loans(spark, folder), replace(COMPACT, top_gradient_share=0.2, row_share=1 / 8)
     fit = _fit_overdue(loans, settings, output)
     weights = fit.last_weights().select("row_id", "sample_weight").toDF("listing_id", "last_weight")
     return _overdue_chances(loans.join(weights, "listing_id"), fit.model, F.col("last_weight"))
@@ -79,14 +79,14 @@ def fit_gradient_sampled_classifier(spark: SparkSession, folder: str, output: st
 def fit_dropout_classifier(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The overdue chance from boosting with tree dropout, and the weights that the trees end up with."""
     # Dropout shrinks the trees already, so they need less of a penalty.
-    loans, settings = loans_to_fit(spark, folder), replace(COMPACT, dropout=0.1, l2=1.0)
+    loans, settings = _loans(spark, folder), replace(COMPACT, dropout=0.1, l2=1.0)
     model = _fit_overdue(loans, settings, output).model
     return _overdue_chances(loans, model, F.lit([tree.shrinkage for tree in model.trees]).alias("tree_weights"))
 
 
 def fit_forest_classifier(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The overdue chance by each tree of a random forest, and their mean."""
-    loans, settings = loans_to_fit(spark, folder), replace(COMPACT, row_share=0.4, feature_share=0.4, l2=0.0)
+    loans, settings = _loans(spark, folder), replace(COMPACT, row_share=0.4, feature_share=0.4, l2=0.0)
     with TrainingSet(loans, MODEL_INPUTS, "overdue", part=hold_out("held_out")) as data:
         [forest] = fit_forests(data, [OVERDUE], settings)
     ModelStore(spark, output or new_output(spark, "model")).save([forest])
@@ -104,7 +104,7 @@ def fit_monotone_classifier(
     gain_factors: Mapping[str, float] | None = None,
 ) -> DataFrame:
     """An overdue chance that never rises with a better record or falls with a higher rate, with both what-ifs."""
-    loans, directions = loans_to_fit(spark, folder), RISK_DIRECTIONS if directions is None else directions
+    loans, directions = _loans(spark, folder), RISK_DIRECTIONS if directions is None else directions
     settings = replace(COMPACT, directions=directions, gain_factors=gain_factors or {})
     model = _fit_overdue(loans, settings, output).model
     shifts = {"probability": {}, "p_better_record": {"user_repay_ratio": 0.2}, "p_higher_rate": {"rate": 1.0}}
@@ -130,7 +130,7 @@ def fit_custom_objective(
     loss: Callable[[np.ndarray, np.ndarray], np.ndarray] = cautious_loss,
 ) -> DataFrame:
     """Days early under the caller's own loss; by default one that punishes expecting cash too early."""
-    loans, metric = only_repaid(loans_to_fit(spark, folder)), objectives.RowMetric("custom_loss", loss)
+    loans, metric = only_repaid(_loans(spark, folder)), objectives.RowMetric("custom_loss", loss)
     learner = Learner(DAYS_EARLY, objectives.CustomLoss(derivatives), COMPACT, metrics=[metric])
     scored = _days_early(loans, _fit(loans, learner, output).model)
     return scored.withColumn("loss", scoring.row_metric(metric, "days_early", "prediction"))
@@ -138,12 +138,12 @@ def fit_custom_objective(
 
 def fit_loan_ranker(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """A score that puts each deal day's early payers first and its overdue loans last."""
-    return _ranked(loans_to_fit(spark, folder), objectives.PairwiseRanking(), [1], output)
+    return _ranked(_loans(spark, folder), objectives.PairwiseRanking(), [1], output)
 
 
 def fit_top_weighted_ranker(spark: SparkSession, folder: str, output: str | None = None, k: int = 10) -> DataFrame:
     """Each deal day's loans ranked so that the first ``k`` places matter most, with the pulls still acting on each."""
-    ranked = pin(_ranked(loans_to_fit(spark, folder), objectives.LambdaRank(k=k), sorted({1, k}), output))
+    ranked = pin(_ranked(_loans(spark, folder), objectives.LambdaRank(k=k), sorted({1, k}), output))
     pulls = ndcg_pulls(ranked, "auditing_date", "score", "relevance", "listing_id", k).drop("curvature")
     return with_positions(ranked, "auditing_date", "score", "listing_id").join(pulls, "listing_id")
 
@@ -157,7 +157,7 @@ def continue_training(
 ) -> DataFrame:
     """The saved overdue model's score, and what further trees with falling learning rates add to it."""
     [old] = ModelStore(spark, folder).load(OVERDUE)
-    loans = loans_to_fit(spark, folder, old.feature_names)
+    loans = _loans(spark, folder, old.feature_names)
     settings = replace(COMPACT, iterations=iterations, schedules={"learning_rate": learning_rates})
     learner = Learner(OVERDUE, objectives.BinaryLogLoss(), settings, continues=old)
     model = _fit(loans, learner, output, old.feature_names, start=scoring.raw_scores(loans, old)).model
@@ -174,7 +174,7 @@ def continue_training(
 
 def cross_validate_repay_day(spark: SparkSession, folder: str, settings: TreeSettings = FOLD_SETTINGS) -> DataFrame:
     """The 33-class model's held-out loss in five stratified folds of all loans, up to the best iteration."""
-    loans = pin(with_folds(loans_to_fit(spark, folder), "listing_id", FOLDS, SEED, strata=["label"]))
+    loans = pin(with_folds(_loans(spark, folder), "listing_id", FOLDS, SEED, strata=["label"]))
     learner = Learner("fold", objectives.Softmax(CLASS_COUNT), settings, measure_training=False)
     curves = cross_validate(loans, MODEL_INPUTS, "label", FOLDS, learner).drop("dataset", "metric")
     return curves.toDF("iteration", "fold_losses", "loss_mean", "loss_std")
@@ -189,7 +189,7 @@ def best_split_per_feature(spark: SparkSession, folder: str) -> DataFrame:
 
 def boost_stumps(spark: SparkSession, folder: str) -> DataFrame:
     """Twenty exact one-split trees of days early, over all repaid loans: a model that can be read line by line."""
-    loans = only_repaid(loans_to_fit(spark, folder))
+    loans = only_repaid(_loans(spark, folder))
     stumps = exact.fit_stumps(loans, MODEL_INPUTS, "days_early", COMPACT.iterations, COMPACT.learning_rate)
     layout = "iteration int, feature string, threshold double, left_value double, right_value double, mse double"
     return small_table(spark, stumps, layout)
@@ -204,7 +204,7 @@ def refit_leaves(spark: SparkSession, folder: str, output: str | None = None) ->
     return leaves.drop("class_id").withColumnRenamed("rows", "loans")
 
 
-def loans_to_fit(spark: SparkSession, folder: str, inputs: Sequence[str] = MODEL_INPUTS) -> DataFrame:
+def _loans(spark: SparkSession, folder: str, inputs: Sequence[str] = MODEL_INPUTS) -> DataFrame:
     """Labelled loans with their inputs, computed once for both fitting and scoring."""
     book = LoanBook(spark, folder)
     loans = with_model_inputs(book, book.labelled_loans, inputs).select("listing_id", "auditing_date", "label", *inputs)
