@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -31,13 +32,15 @@ from duecast.llm.words import Words
 
 BLOCK_BYTES = 2 << 20
 BLOCKS_PER_SHARD = 6
+# Beyond this many shards, a task works through several, one after the other.
+MAX_TASKS = 100_000
 # What a row weighs beside its text, so that blocks of empty texts are bounded too.
 ROW_BYTES = 32
 
-SKETCHES = "shard bigint, block bigint, keys binary, repeats binary"
-ESTIMATES = "block bigint, shard bigint, repeats binary"
-OCCURRENCES = "shard bigint, block bigint, digests binary, doc_ids binary, starts binary, settled binary"
-REMOVALS = "block bigint, starts binary"
+SKETCHES = "shard int, block int, keys binary, repeats binary"
+ESTIMATES = "block int, shard int, repeats binary"
+OCCURRENCES = "shard int, block int, digests binary, doc_ids binary, starts binary, settled binary"
+REMOVALS = "block int, starts binary"
 RESULT = "doc_id bigint, n_words bigint, n_removed bigint, text string"
 DIGEST = np.dtype([("high", "<u8"), ("low", "<u8")])
 
@@ -60,10 +63,11 @@ def remove_repeated_passages(
     shards = max(partitions, math.ceil(blocks / BLOCKS_PER_SHARD))
 
     def by(key: str, frame: DataFrame) -> GroupedData:
-        return frame.repartition(shards, key).groupBy(key)
+        return frame.repartitionById(min(shards, max(partitions, MAX_TASKS)), key).groupBy(key)
 
     # All three visits read the files of one shuffle.
-    dealt = texts.withColumn("block", F.pmod(F.xxhash64(F.coalesce(F.col("doc_id").cast("string"), "text")), blocks))
+    name = F.coalesce(F.col("doc_id").cast("string"), "text")
+    dealt = texts.withColumn("block", F.pmod(F.xxhash64(name), blocks).cast("int"))
     sketches = by("block", dealt).applyInArrow(lambda rows: _Block(rows, window, shards).sketch(), SKETCHES)
     estimates = by("shard", sketches).applyInArrow(lambda parts: _estimate(parts, counters_per_key), ESTIMATES)
     occurrences = (
@@ -112,13 +116,12 @@ class _Block:
         doc_ids = self.rows["doc_id"].take(np.searchsorted(self.words.offsets, starts, "right") - 1).to_numpy()
         starts = starts.astype(np.uint32)
         later = _are_later(digests, doc_ids, starts)
-        return self._messages(
-            shards,
-            digests=_select(digests, offsets, ~later),
-            doc_ids=_select(doc_ids, offsets, ~later),
-            starts=_select(starts, offsets, ~later),
-            settled=_select(starts, offsets, later),
-        )
+        columns = {"digests": digests, "doc_ids": doc_ids, "starts": starts}
+        firsts = {name: _select(values, offsets, ~later) for name, values in columns.items()}
+        # Settled windows only pass through a shard. Any will do, and a common passage's own would be crowded.
+        settled = pa.array([starts[later].tobytes()])
+        messages = [self._messages(shards, **firsts), self._messages([self.number % self.shards], settled=settled)]
+        return pa.concat_tables(messages, promote_options="default")
 
     def without(self, removals: pa.Table) -> pa.Table:
         starts = from_binary(removals["starts"], np.uint32)[0].astype(np.int64)
@@ -142,9 +145,9 @@ class _Block:
         mixed = mix(rolled[starts])
         return starts, ((mixed >> 32) % np.uint64(self.shards) << 32) | mixed.astype(np.uint32)
 
-    def _messages(self, shards: np.ndarray, **contents: pa.Array) -> pa.Table:
+    def _messages(self, shards: Sequence[int], **contents: pa.Array) -> pa.Table:
         contents = {name: column.cast(pa.binary()) for name, column in contents.items()}
-        return pa.table({"shard": shards, "block": np.full(len(shards), self.number), **contents})
+        return pa.table({"shard": np.int32(shards), "block": np.full(len(shards), self.number, np.int32), **contents})
 
 
 def _estimate(sketches: pa.Table, counters_per_key: float) -> pa.Table:
