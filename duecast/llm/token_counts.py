@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duecast.llm.tasks import ship, stash, text_udf, texts_of
+from duecast.llm.tasks import HOT_COPIES, ship, stash, text_udf, texts_of
 from duecast.llm.tokenizer import Tokenizer
 from duecast.operators.joins import Lookup, salted_join
 from duecast.sources.folders import finished_attempts, run_once
@@ -44,7 +44,8 @@ def count_tokens(
     if not misses.rows.isEmpty():
         counted = _encode(_one_text_each(contents, misses), tokenizer)
         run_once(spark, f"{cache}/counts-{uuid.uuid4().hex}", counted.write.parquet)
-    return salted_join(rows, cached_counts(spark, cache, tokenizer), ["digest"]).select("doc_id", "n_bytes", "n_tokens")
+    counts = salted_join(rows, cached_counts(spark, cache, tokenizer), ["digest"], hot_rows=HOT_COPIES)
+    return counts.select("doc_id", "n_bytes", "n_tokens")
 
 
 def cached_counts(spark: SparkSession, cache: str, tokenizer: Tokenizer) -> DataFrame:
