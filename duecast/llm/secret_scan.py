@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from duecast.llm.guess_cost import MIN_WORD, GuessCost
 from duecast.llm.spans import redact
-from duecast.llm.tasks import SLICE_BYTES, ship, slices, text_udf, texts_of
+from duecast.llm.tasks import SLICE_BYTES, ship, slices, stash, text_udf, texts_of
 from duecast.llm.words import NOT_PUNCTUATION, Words
 
 
@@ -84,7 +85,10 @@ def find_secrets(documents: DataFrame, dictionary: Sequence[str] | None = None)
 
 
 def frequent_words(documents: DataFrame, count: int = DICTIONARY_WORDS) -> list[str]:
-    """The commonest words of all documents, in that order. A word has no digits and occurs more than once."""
+    """At most ``count`` of the commonest words of all documents, in that order.
+
+    A word has no digits and occurs more than once. Equally common words are taken or left together.
+    """
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -94,8 +98,13 @@ def frequent_words(documents: DataFrame, count: int = DICTIONARY_WORDS) -> list[
 
     tallies = texts_of(documents).select("text").mapInArrow(tally, "word string, uses bigint")
     words = tallies.where(F.octet_length("word").between(MIN_WORD, MAX_WORD_BYTES) & ~F.col("word").rlike("[0-9]"))
-    totals = words.groupBy("word").agg(F.sum("uses").alias("uses")).where(F.col("uses") > 1)
-    return [row.word for row in totals.orderBy(F.desc("uses"), "word").limit(count).collect()]
+    totals = stash(words.groupBy("word").agg(F.sum("uses").alias("uses")).where(F.col("uses") > 1), "words")
+    # The cutoff comes from a histogram, because a plain top-k would collect that many words per partition.
+    levels = totals.groupBy("uses").count().orderBy(F.desc("uses")).limit(count + 1).collect()
+    taken = accumulate(words_at_level for _, words_at_level in levels)
+    too_rare = next((level.uses for level, so_far in zip(levels, taken) if so_far > count), 0)
+    chosen = totals.where(F.col("uses") > too_rare).toArrow()
+    return chosen.sort_by([("uses", "descending"), ("word", "ascending")])["word"].to_pylist()
 
 
 def _spans(text: str, cost: GuessCost) -> list[tuple[str, int, int, float]]:

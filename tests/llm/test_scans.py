@@ -12,7 +12,7 @@ from duecast.llm import queries
 from duecast.llm.guess_cost import SEGMENT_BITS, GuessCost, brute_force_bits
 from duecast.llm.pii.detection import calibrate_thresholds, find_personal_data
 from duecast.llm.pii.examples import EXAMPLES, annotated_examples
-from duecast.llm.secret_scan import find_secrets
+from duecast.llm.secret_scan import find_secrets, frequent_words
 from tests.llm import brute_force
 from tests.llm.corpora import assert_rows, frame, odd_documents, write_corpus
 
@@ -58,6 +58,11 @@ def test_values_that_are_hard_to_guess_are_redacted(spark):
     assert_rows(found.select("doc_id", "redacted"), enumerate(expected.values()))
 
 
+def test_the_dictionary_takes_equally_common_words_together(spark):
+    documents = frame(spark, [(1, "The the THE, of of; in in x x x r2 r2 r2 once"), (2, None)])
+    assert [frequent_words(documents, count) for count in (2, 3)] == [["the"], ["the", "in", "of"]]
+
+
 @pytest.mark.parametrize(
     "value, patterns",
     [
