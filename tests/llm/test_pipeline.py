@@ -34,10 +34,17 @@ COLUMNS = {
 }
 
 
-@pytest.mark.parametrize("query", COLUMNS, ids=lambda query: query.__name__)
-def test_empty_tables_give_empty_results_with_the_usual_columns(spark, tmp_path, query):
-    result = query(spark, write_corpus(tmp_path, []))
-    assert result.schema.simpleString() == f"struct<{COLUMNS[query]}>" and result.collect() == []
+@pytest.fixture(scope="module")
+def book(tmp_path_factory):
+    return write_corpus(tmp_path_factory.mktemp("empty_corpus"), [])
+
+
+@pytest.mark.parametrize(
+    "columns",
+    [pytest.param(types, id=plan.__name__, marks=pytest.mark.runs(plan=plan)) for plan, types in COLUMNS.items()],
+)
+def test_empty_tables_give_empty_results_with_the_usual_columns(run, columns):
+    assert run.frame.schema.simpleString() == f"struct<{columns}>" and not run.rows
 
 
 def test_each_stage_removes_its_own_documents_and_no_others(spark, tmp_path):
