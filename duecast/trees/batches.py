@@ -22,7 +22,7 @@ FAN_IN = 16
 # A block is one Spark row that holds many rows in Arrow form. Spark then caches it and hands it to a task
 # as a single value, which makes a pass over narrow rows several times cheaper.
 BLOCKS = schema_of(block=BinaryType())
-BLOCK_ROWS = 30_000
+BLOCK_ROWS = 50_000
 
 _PARTIAL_SUMS = schema_of(key=TEXT, lane=INT, sums=BinaryType())
 

@@ -20,7 +20,7 @@ from duecast.trees.splits import FINDING, SplitSearch
 
 # Trees are dealt to teams of tasks: to as many as there are idle cores and work for, and to enough that a task's
 # histograms, at 24 bytes a cell, stay within memory.
-CELLS_WORTH_A_TEAM = 40_000
+CELLS_WORTH_A_TEAM = 15_000
 MAX_CELLS_PER_TEAM = 8_000_000
 
 # For a batch, yields each wanted tree's name with the bins, gradients and hessians of the rows it is fitted on.

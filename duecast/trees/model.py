@@ -31,7 +31,7 @@ NODE = np.dtype(
 NO_SPLIT = (LEAF, 0.0, False, 0.0, 0, b"")
 CODES = 256
 # Up to this many nodes, testing every split on every row is faster than following each row down the tree.
-SMALL_TREE = 127
+SMALL_TREE = 511
 
 # Keys of the stored JSON, in the order of the fields of NODE.
 _LEAF_KEYS = ("leaf_index", "leaf_value", "leaf_count")
@@ -100,12 +100,13 @@ def reach_leaves(nodes: np.ndarray, columns: np.ndarray) -> np.ndarray:
         return np.zeros(columns.shape[1], np.uint8)
     if len(nodes) > SMALL_TREE and (nodes["members"] == b"").all():
         return _descend(nodes, columns)
-    reached = dict(enumerate(np.arange(len(nodes), dtype=np.min_scalar_type(-len(nodes)))))
+    # Differences of these unsigned positions may wrap around; adding them back undoes that.
+    reached = dict(enumerate(np.arange(len(nodes), dtype=np.min_scalar_type(len(nodes)))))
     for position, (*_, feature, threshold, default_left, _, left, members) in reversed(list(enumerate(nodes.tolist()))):
         if left:
             low, high = reached.pop(left), reached.pop(left + 1)
             right = goes_right(columns[feature], threshold, default_left, members)
-            reached[position] = low + right.view(np.int8) * (high - low)
+            reached[position] = low + right.view(np.uint8) * (high - low)
     return reached[0]
 
 

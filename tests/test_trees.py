@@ -393,9 +393,10 @@ def test_following_rows_down_a_tree_equals_testing_every_split(frame, rows, monk
     with TrainingSet(frame, FEATURES, "y") as data:
         [forest] = fit_forests(data, ["y"], TreeSettings(1, max_leaves=100, min_leaf_rows=1))
     nodes = forest.trees[0].nodes
+    tested = reach_leaves(nodes, matrix(rows))
+    monkeypatch.setattr("duecast.trees.model.SMALL_TREE", 1)
     followed = reach_leaves(nodes, matrix(rows))
-    monkeypatch.setattr("duecast.trees.model.SMALL_TREE", 1_000)
-    assert len(nodes) == 199 and (followed == reach_leaves(nodes, matrix(rows))).all()
+    assert len(nodes) == 199 and (followed == tested).all()
     assert (np.bincount(followed, minlength=199) == nodes["count"])[nodes["left"] == 0].all()
 
 
