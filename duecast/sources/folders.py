@@ -23,8 +23,9 @@ RESULTS_SETTING = "spark.duecast.resultsDir"
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
     context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root is None:
+    # Spark checkpoints into a subfolder of the one it was given, and may remove that when the session ends.
+    root = spark.conf.get("spark.checkpoint.dir", None) or (context.getCheckpointDir() or "").rpartition("/")[0]
+    if not root:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="duecast-")
@@ -35,7 +36,8 @@ def shared_root(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path on shared storage for something that is needed only while the application runs."""
-    return f"{shared_root(spark)}/duecast-scratch/{purpose}-{uuid.uuid4().hex}"
+    root = shared_root(spark)
+    return f"{spark.sparkContext.getCheckpointDir() or root}/duecast-scratch/{purpose}-{uuid.uuid4().hex}"
 
 
 def new_output(spark: SparkSession, purpose: str) -> str:
