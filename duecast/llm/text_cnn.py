@@ -38,7 +38,8 @@ class TextCnn:
     def __init__(self, buckets: np.ndarray, settings: CnnSettings):
         random = np.random.default_rng(settings.seed)
         self.settings, self.buckets, self.reach = settings, buckets, max(settings.widths)
-        self.embeddings = np.zeros((len(buckets) + 1, settings.dimensions), np.float32)
+        self.embeddings = 0.01 * random.standard_normal((len(buckets) + 1, settings.dimensions), np.float32)
+        self.embeddings[BLANK] = 0
         # All filters lie in one matrix, in which a narrower one has zeros for the words beyond its width.
         widths = np.repeat(settings.widths, settings.filters_per_width)
         self.within_width = np.arange(self.reach * settings.dimensions) < widths[:, None] * settings.dimensions
