@@ -26,14 +26,15 @@ class SampleBounds(NamedTuple):
 
 
 class Sample(NamedTuple):
-    texts: pa.Array
+    texts: pa.ChunkedArray
     labels: np.ndarray
 
     def thinned(self) -> Sample:
         """One text per set of look-alikes with one label, or a much-copied text's rare words would seem telling."""
         signatures = np.hstack([_signatures(self.texts[rows]) for rows in slices(self.texts)]) + self.labels
-        kept = reduce(np.intersect1d, (np.unique(band, return_index=True)[1] for band in signatures))
-        return Sample(self.texts.take(kept), self.labels[kept])
+        firsts = (np.unique(band, return_index=True)[1] for band in signatures)
+        kept = np.isin(np.arange(len(self.labels)), reduce(np.intersect1d, firsts))
+        return Sample(self.texts.filter(kept), self.labels[kept])
 
 
 def in_fold(fold: int, folds: int) -> Column:
@@ -58,9 +59,9 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, bounds: SampleBound
     rows = stash(texts.groupBy("doc_id", "label").agg(F.min("text").alias("text")), "sample")
 
     totals = rows.select("doc_id", F.sum(F.octet_length("text")).over(Window.orderBy(*order)).alias("so_far"))
-    sample = rows.join(F.broadcast(totals.where(F.col("so_far") <= bounds.text_bytes)), "doc_id").toArrow()
-    sample = sample.sort_by("doc_id")
-    return Sample(sample["text"].combine_chunks(), sample["label"].to_numpy().astype(bool))
+    fitting = totals.where(F.col("so_far") <= bounds.text_bytes)
+    sample = rows.join(F.broadcast(fitting), "doc_id").orderBy("doc_id").toArrow()
+    return Sample(sample["text"], sample["label"].to_numpy().astype(bool))
 
 
 def _signatures(texts: pa.Array) -> np.ndarray:

@@ -64,9 +64,15 @@ def calibrate_thresholds(scores: DataFrame, labels: DataFrame) -> DataFrame:
     return mistakes.groupBy("lang").agg(F.min_by(threshold, F.struct(cost, "step")).alias("threshold"))
 
 
-def _fitted_score(documents: DataFrame, labels: DataFrame, bounds: SampleBounds, settings: CnnSettings) -> Column:
+def _fit(documents: DataFrame, labels: DataFrame, bounds: SampleBounds, settings: CnnSettings) -> TextCnn | None:
     sample = labelled_sample(documents, known_labels(labels, "toxic"), bounds).thinned()
-    if not len(sample.labels):
+    return TextCnn.fit(sample.texts, sample.labels, settings) if len(sample.labels) else None
+
+
+def _fitted_score(documents: DataFrame, labels: DataFrame, bounds: SampleBounds, settings: CnnSettings) -> Column:
+    if (fitted := _fit(documents, labels, bounds, settings)) is None:
         return F.lit(0.0)
-    network = ship(documents.sparkSession, TextCnn.fit(sample.texts, sample.labels, settings))
+    # Arrow would hold on to the sample's memory for the rest of the application.
+    pa.default_memory_pool().release_unused()
+    network = ship(documents.sparkSession, fitted)
     return text_udf(lambda texts: pa.array(network.value.probabilities(texts)), "double")(text_or_empty())
