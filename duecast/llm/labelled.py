@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from duecast.functions.hashing import shuffled
+from duecast.functions.hashing import uniform
 from duecast.llm.arrays import GOLDEN, mix, owners
 from duecast.llm.tasks import slices, stash, texts_of
 from duecast.llm.words import Words
@@ -52,9 +52,11 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, bounds: SampleBound
 
     An id with several texts gives the least. A text that alone would take a tenth of the bytes is passed over.
     """
-    order = [shuffled("doc_id", "sample"), "doc_id"]
-    texts = texts_of(documents)
-    drawn = texts.select("doc_id").distinct().join(labels, "doc_id").orderBy(*order).limit(bounds.documents)
+    texts, draw = texts_of(documents), uniform("doc_id", "sample")
+    labelled, order = stash(labels.join(texts.select("doc_id"), "doc_id", "left_semi"), "labels"), [draw, "doc_id"]
+    # Without this generous first cut, every partition would send in a full sample of its own.
+    likely = labelled.where(draw * labelled.count() < 2 * bounds.documents + 100)
+    drawn = likely.orderBy(*order).limit(bounds.documents)
     texts = texts.where(F.octet_length("text") <= bounds.text_bytes // 10).join(F.broadcast(drawn), "doc_id")
     rows = stash(texts.groupBy("doc_id", "label").agg(F.min("text").alias("text")), "sample")
 
