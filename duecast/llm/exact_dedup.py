@@ -14,7 +14,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duecast.functions.aggregates import row_count
@@ -94,14 +94,15 @@ class DigestIndex:
 
         Texts are equal if they are identical without ASCII white space, so null, empty and blank texts form
         one group. The row with the most characters stays, then the smallest doc_id; a missing id comes last.
-        Repeated rows all count, and just one row of a group is ``kept``.
+        Rows that tie in both are ordered by a hash of their text. Repeated rows all count, and just one row of a
+        group is ``kept``.
         """
         hits = Lookup.of(self.shards.select(F.explode("hits").alias("digest")))
         names = ["doc_id", ROW_KEY, "text_sha256"]
         alone = hits.attach_to(self.contents.select(*names, "digest"), ["digest"], "left_anti").withColumns(
             {"keep_id": F.col("doc_id"), "group_size": F.lit(1).cast("bigint"), "kept": F.lit(True)}
         )
-        verified = _verify(stash(hits.attach_to(self.contents, ["digest"], "left_semi"), "hits"))
+        verified = _verify(hits.attach_to(self.contents, ["digest"], "left_semi"))
         columns = ["doc_id", "keep_id", "group_size", "kept", "text_sha256", ROW_KEY]
         return alone.select(*columns).unionByName(verified.select(*columns))
 
@@ -153,10 +154,11 @@ def _at_most_twice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def _verify(suspects: DataFrame) -> DataFrame:
     """Group the rows behind the hits by their whole content, and choose the row that stays."""
-    merit = F.struct((-F.col("n_chars")).alias("shortness"), F.col("doc_id").isNull().alias("unnamed"), "doc_id")
-    bucket = ["digest", "content"]
+    # A stored serial number tells repeated rows apart, so that they need not meet in one task.
+    suspects = stash(suspects.withColumn("serial", F.monotonically_increasing_id()), "hits")
+    shortness, unnamed = (-F.col("n_chars")).alias("shortness"), F.col("doc_id").isNull().alias("unnamed")
+    merit, bucket = F.struct(shortness, unnamed, "doc_id", ROW_KEY, "serial"), ["digest", "content"]
     groups = suspects.groupBy(*bucket).agg(F.min(merit).alias("best"), row_count().alias("group_size"))
-    repeat = F.row_number().over(Window.partitionBy(ROW_KEY, "text_sha256").orderBy("n_chars"))
     return salted_join(suspects, groups, bucket, "inner", hot_rows=HOT_COPIES).withColumns(
-        {"keep_id": F.col("best.doc_id"), "kept": merit.eqNullSafe(F.col("best")) & (repeat == 1)}
+        {"keep_id": F.col("best.doc_id"), "kept": F.col("serial") == F.col("best.serial")}
     )
