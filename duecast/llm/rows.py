@@ -28,7 +28,7 @@ def drop_rows(documents: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def keep_rows(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The rows of ``documents`` that are ``kept``. If repeats of one row have both verdicts, one of them stays."""
+    """The rows that are ``kept`` or have no verdict. If repeats of one row have both verdicts, one of them stays."""
     tallies = verdicts.groupBy(ROW_KEY).agg(F.bool_and("kept").alias("all"), F.bool_or("kept").alias("one"))
     contested, rows = Lookup.of(tallies.where(~F.col("all")).drop("all")), _keyed(documents)
     kept = contested.attach_to(rows, [ROW_KEY], "left_anti")

@@ -14,7 +14,7 @@ from itertools import combinations, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duecast.functions.aggregates import row_count
@@ -61,8 +61,7 @@ def drop_near_duplicates(documents: DataFrame, shingle: int, max_distance: int)
     If several rows share that id, one stays per fingerprint. Rows in no component stay too.
     """
     found = find_near_duplicates(documents, shingle, max_distance).where(F.col("component_id").isNotNull())
-    first = F.row_number().over(Window.partitionBy("doc_id", "fingerprint").orderBy(ROW_KEY)) == 1
-    return keep_rows(documents, found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")) & first))
+    return keep_rows(documents, _verdicts(stash(found, "components")))
 
 
 def group_fingerprints(prints: DataFrame, max_distance: int, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
@@ -79,6 +78,15 @@ def group_fingerprints(prints: DataFrame, max_distance: int, bucket_rows: int =
     return salted_join(prints, components, ["fingerprint"], hot_rows=HOT_COPIES)
 
 
+def _verdicts(found: DataFrame) -> DataFrame:
+    """(row_key, kept) of the rows that have a rival. Ties are settled by an aggregate, so a hot id fills no task."""
+    leads, tied = F.col("doc_id").eqNullSafe(F.col("component_id")), ["doc_id", "fingerprint"]
+    firsts = found.where(leads).groupBy(*tied).agg(F.min(ROW_KEY).alias(ROW_KEY), row_count().alias("rows"))
+    winners = Lookup.of(firsts.where(F.col("rows") > 1))
+    rivals = found.where(~leads).unionByName(winners.attach_to(found, tied, "left_semi"))
+    return rivals.select(ROW_KEY, F.lit(False).alias("kept")).union(winners.rows.select(ROW_KEY, F.lit(True)))
+
+
 def _fingerprints(words: Words, shingle: int) -> pa.Array:
     widths = np.minimum(words.counts, shingle)
     counts = np.where(widths > 0, words.counts - widths + 1, 0)
