@@ -1,6 +1,7 @@
 """Preparing text corpora for language-model training: filtering, deduplication, redaction and packing.
 
-Every operator reads a DataFrame with an integer ``doc_id`` and a string ``text``. Unless it says otherwise:
+Every operator on documents reads a DataFrame with an integer ``doc_id`` and a string ``text``.
+Unless it says otherwise:
 
 - a null text is an empty text, and a text of any length is processed whole;
 - every input row gets its result, also a repeated row or one without an id;

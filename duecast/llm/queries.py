@@ -1,12 +1,13 @@
 """Ready-made reports on a corpus folder, each one operator with its production settings.
 
-The folder holds ``documents`` (doc_id, text, lang), ``benchmark`` (item_id, text) and ``labels`` (doc_id,
-quality, toxic) as ``<table>.parquet``. Reports carry digests in place of texts, so they are small enough to keep
-and compare between runs.
+The folder holds ``documents`` (doc_id, text, lang), ``benchmark`` (item_id, text), ``labels`` (doc_id, quality,
+toxic), ``conversations`` (conv_id, turn, role, text) and ``embeddings`` (vec_id, embedding, label) as
+``<table>.parquet``. Reports carry digests in place of texts, so they are small enough to keep and compare between runs.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,9 +16,12 @@ from pyspark.sql import functions as F
 from duecast.llm.decontamination import find_contamination
 from duecast.llm.exact_dedup import find_exact_duplicates
 from duecast.llm.labelled import in_fold
+from duecast.llm.line_dedup import remove_common_lines
+from duecast.llm.list_digests import EMPTY_LIST, id_list_digests
 from duecast.llm.packing import pack_best_fit, token_pieces
 from duecast.llm.pii.candidates import KINDS as PERSONAL_KINDS
 from duecast.llm.pii.detection import find_personal_data
+from duecast.llm.prefix_trie import build_prefix_trie
 from duecast.llm.quality import fit_quality_model, score_quality
 from duecast.llm.secret_scan import FORMATS as SECRET_FORMATS
 from duecast.llm.secret_scan import find_secrets
@@ -27,6 +31,8 @@ from duecast.llm.substring_dedup import remove_repeated_passages
 from duecast.llm.token_counts import count_tokens
 from duecast.llm.tokenizer import Tokenizer
 from duecast.llm.toxicity import DEFAULT_THRESHOLD, find_toxic
+from duecast.llm.vector_codes import CodeSettings, compress_vectors
+from duecast.operators.joins import Lookup
 from duecast.sources.folders import new_folder
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -39,6 +45,8 @@ WORDS_PER_HIT = 20
 SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 2
 GOOD_QUALITY = 0.7
+COMMON_LINE_DOCUMENTS = 10
+VECTOR_CODES = CodeSettings(parts=4, entries=256, rounds=4, scale=1024)
 # The fold, and of how many, whose labels a classifier never sees, so that it can be judged on them.
 QUALITY_HOLDOUT = (2, 4)
 TOXICITY_HOLDOUT = (0, 5)
@@ -127,6 +135,38 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(*_score_report(TOXICITY_HOLDOUT, DEFAULT_THRESHOLD), "threshold", "rejected")
 
 
+def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the lines that ten documents or more have."""
+    kept = remove_common_lines(read_table(spark, folder), COMMON_LINE_DOCUMENTS)
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def conversation_prefixes(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``prefix_report`` of the folder's conversations."""
+    return prefix_report(read_table(spark, folder, "conversations"))
+
+
+def prefix_report(conversations: DataFrame, members: DataFrame | None = None) -> DataFrame:
+    """Each node of the conversations' trie: who shares it, what its subtree saves, and a digest of who ends there."""
+    trie = build_prefix_trie(conversations, members)
+    nodes = trie.nodes.join(id_list_digests(trie.endings, "node", "conv_id"), "node", "left")
+    counts = ["n_convs", "n_children", "n_leaves", "saved_tokens"]
+    ends = F.coalesce("sha256", F.lit(EMPTY_LIST)).alias("ends_sha256")
+    return nodes.select("conv_id", "depth", "parent_conv_id", *counts, ends)
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding in four bytes, with what that loses for it and for its label, and a digest of the codebooks."""
+    codes, codebooks, _ = compress_vectors(read_table(spark, folder, "embeddings"), VECTOR_CODES, keep=["label"])
+    # Within a struct, null labels match each other.
+    codes = codes.withColumn("label", F.struct("label"))
+    label_errors = Lookup.of(codes.groupBy("label").agg(F.sum("error").alias("label_error")))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return label_errors.attach_to(codes, ["label"]).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
 def _span_report(base: Column, kinds: Iterable[str]) -> list[Column]:
     """Counts and a digest of the spans that fixed rules find, and then all spans."""
     return [

@@ -1,4 +1,4 @@
-"""What three of the reports in ``queries`` return, stated plainly in DuckDB's SQL."""
+"""What some of the reports in ``queries`` return, stated plainly in DuckDB's SQL."""
 
 EXACT_DEDUP = r"""
 WITH normalised AS (
@@ -46,3 +46,15 @@ SELECT doc_id, len(words) AS n_words, coalesce(hits.n_hit, 0) AS n_hit, coalesce
        sha256(coalesce(array_to_string(found, ','), '')) AS items_sha256,
        coalesce(20 * hits.n_hit >= len(words), false) AS contaminated
 FROM texts LEFT JOIN hits USING (doc_id)"""
+
+LINE_DEDUP = r"""
+WITH texts AS (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS lines FROM documents),
+placed AS (
+  SELECT doc_id, place, line,
+         translate(regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g'),
+                   'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS key
+  FROM (SELECT doc_id, generate_subscripts(lines, 1) AS place, unnest(lines) AS line FROM texts)),
+judged AS (SELECT *, key <> '' AND count(DISTINCT doc_id) OVER (PARTITION BY key) >= 10 AS dropped FROM placed)
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
+       sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT dropped), '')) AS kept_sha256
+FROM judged GROUP BY doc_id"""

@@ -9,7 +9,7 @@ from duecast.llm import queries, queries_sql
 from tests.llm.corpora import assert_rows
 
 
-@pytest.mark.parametrize("name", ["exact_dedup", "substring_dedup", "benchmark_decontamination"])
+@pytest.mark.parametrize("name", ["exact_dedup", "substring_dedup", "benchmark_decontamination", "line_dedup"])
 def test_report_matches_its_sql(spark, data_root, name):
     folder = str(data_root / "sf0.01")
     with duckdb.connect() as database:
