@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
 from duecast.functions import ColumnOrName
 
@@ -16,3 +17,21 @@ def shuffled(key: ColumnOrName, seed: int | str) -> Column:
 def uniform(key: ColumnOrName, seed: int | str) -> Column:
     """A number in [0, 1) per key."""
     return F.shiftrightunsigned(shuffled(key, seed), 11) / float(1 << 53)
+
+
+def hashable_columns(frame: DataFrame) -> list[Column]:
+    """All columns but those with a map or a variant in them."""
+    return [F.col(f"`{field.name.replace('`', '``')}`") for field in frame.schema if _can_be_hashed(field.dataType)]
+
+
+def scatter(frame: DataFrame) -> Column:
+    """A number that spreads the rows of one key: a hash of their contents, and for exact copies of their partition."""
+    return F.xxhash64(F.spark_partition_id(), *hashable_columns(frame))
+
+
+def _can_be_hashed(kind: DataType) -> bool:
+    if isinstance(kind, StructType):
+        return all(_can_be_hashed(field.dataType) for field in kind)
+    if isinstance(kind, ArrayType):
+        return _can_be_hashed(kind.elementType)
+    return not isinstance(kind, (MapType, VariantType))

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duecast.functions.aggregates import row_count
+from duecast.functions.hashing import scatter
 from duecast.sources.folders import pin
 
 HOT_KEY_ROWS = 10_000
@@ -87,11 +88,12 @@ def salted_join(
     if hot := sized_by.sizes:
         most = SALTS_PER_PARTITION * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         wanted = max(max(hot.values()) // ROWS_PER_SALT, 2)
+        types = dict(facts.dtypes)
         # Both sides must hash a key in the same type to agree on whether it is hot.
-        key_hash = F.xxhash64(*[F.col(key).try_cast(facts.schema[key].dataType) for key in keys])
+        key_hash = F.xxhash64(*[F.col(key).try_cast(types[key]) for key in keys])
         salts = F.when(key_hash.isin(list(hot)), min(wanted, most)).otherwise(1)
-        # The partition id spreads exact copies of a row. Any salt finds its match, so retries are safe.
-        facts = facts.withColumn("_salt", F.pmod(F.xxhash64(F.spark_partition_id(), "*"), salts).cast("int"))
+        # Any salt finds its match, so retries are safe.
+        facts = facts.withColumn("_salt", F.pmod(scatter(facts), salts).cast("int"))
         others = [other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))) for other in others]
         keys = [*keys, "_salt"]
     return reduce(lambda joined, other: join_on(joined, other, keys, how, null_safe), others, facts).drop("_salt")
