@@ -11,6 +11,8 @@ from duecast.functions.repayment import days_early, days_strictly_early, is_repa
 from duecast.operators.joins import HotKeys
 from duecast.operators.quantiles import QUARTILES, aggregate_with_quantiles
 
+TALLIES = ("instalments", "repaid", "paid_early", "days_early")
+
 
 def flag_instalments(instalments: DataFrame) -> DataFrame:
     """Replace the payment by ``is_repay`` and ``repay_gap``, the days it was early."""
@@ -68,6 +70,22 @@ def repay_extras(instalments: DataFrame) -> DataFrame:
     )
 
 
+def record_tallies() -> dict[str, Column]:
+    """What one instalment adds to its user's record. Being whole numbers, these can be taken back exactly."""
+    gap = days_strictly_early()
+    terms = [F.lit(1), is_repaid(), gap.isNotNull(), F.zeroifnull(gap)]
+    return {name: term.cast("bigint") for name, term in zip(TALLIES, terms)}
+
+
+def record_from_tallies() -> dict[str, Column]:
+    """The columns of ``repay_record`` from a user's sums of ``record_tallies``; null once no instalment is left."""
+    return {
+        "user_repay_count": F.nullifzero("instalments").cast("double"),
+        "user_repay_ratio": F.try_divide("repaid", "instalments"),
+        "user_repay_gap_mean": F.try_divide("days_early", "paid_early"),
+    }
+
+
 def _record() -> list[Column]:
     return [
         row_count().alias("user_repay_count"),

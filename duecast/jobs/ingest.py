@@ -64,7 +64,7 @@ def open_log(instalments: DataFrame, folder: str) -> VersionedTable:
     return log
 
 
-def merge_deliveries(log: VersionedTable, lines: DataFrame) -> DataFrame:
+def merge_deliveries(log: VersionedTable, lines: DataFrame, compact: bool = False) -> DataFrame:
     """Upsert the lines that the log has not had yet; return the log with what this run did to each row.
 
     An instalment's latest line replaces all its rows, unless an even later line was merged before. A run also
@@ -74,6 +74,8 @@ def merge_deliveries(log: VersionedTable, lines: DataFrame) -> DataFrame:
     for number, delivery in sort_deliveries(lines, f"{log.folder}/deliveries").items():
         if number > merged_before:
             log.commit(number, _changes(log, delivery.where(F.col("status") == OK), number))
+    if compact:
+        log.compact()
     outcome = F.when(F.col("delivery") > merged_before, F.col("outcome")).otherwise("kept")
     return log.read().select(*LOG_SCHEMA.names, outcome.alias("outcome"))
 

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duecast.features.inputs import attach_inputs, user_inputs
-from duecast.features.repayments import repay_record
+from duecast.features.repayments import TALLIES, record_from_tallies, record_tallies
 from duecast.functions.repayment import payable
 from duecast.jobs.forecast import with_probabilities
 from duecast.jobs.ingest import merge_deliveries, open_log
@@ -22,15 +22,18 @@ from duecast.sources.versioned import VersionedTable
 from duecast.trees.model import Model
 
 RECORD = ["user_repay_count", "user_repay_ratio", "user_repay_gap_mean"]
-_INPUTS = schema_of(user_id=ID, **dict.fromkeys([*RECORD, "age", "user_beha_count"], NUMBER))
+# ``marks`` counts a borrower's delivered rows and their original rows that were replaced.
+_SUMS = [*TALLIES, "marks"]
+_INPUTS = schema_of(user_id=ID, age=NUMBER, user_beha_count=NUMBER, **dict.fromkeys(_SUMS, ID))
 _FORECAST = schema_of(listing_id=ID, repay_date=DATE, repay_amt=NUMBER)
 
 
 class StoredForecast:
     """The log, the test borrowers' inputs and their loans' forecast. Version n of each follows delivery n.
 
-    Versions are written once, in that order, so a stopped run is finished by the next. The test loans and the other
-    tables are taken to stay as they were at the first run.
+    A borrower's record is stored as sums. A delivery adds its rows to them and takes back the rows that it replaces,
+    so only the first run aggregates the log. Versions are written once, in that order, so a stopped run is finished
+    by the next. The test loans and the other tables are taken to stay as they were at the first run.
     """
 
     def __init__(self, book: LoanBook, models: Sequence[Model], folder: str) -> None:
@@ -46,16 +49,14 @@ class StoredForecast:
         for version in range(0 if done is None else done + 1, self.log.latest() + 1):
             borrowers = self.inputs.commit(version, self._updated_inputs(version) if version else self._first_inputs())
             loans = self.book.test_loans.join(borrowers, "user_id", "left_semi")
-            loans = attach_inputs(loans, self.book.listings, [borrowers])
+            loans = attach_inputs(loans, self.book.listings, [_with_record(borrowers)])
             days = daily_forecast(with_probabilities(loans, self.models))
             self.forecast.commit(version, days.withColumn("repay_amt", payable(F.col("repay_amt"))))
 
     def report(self) -> DataFrame:
         """Per loan and day: whether deliveries ``touched`` the borrower, their record now, and both amounts."""
-        winners = self.log.read().where(F.col("line_id").isNotNull())
-        touched = _owners(winners, self.log.read(0)).withColumn("touched", F.lit(True))
-        loans = self.book.test_loans.select("listing_id", "user_id")
-        loans = salted_join(loans, [self.inputs.read(), touched], ["user_id"]).fillna({"touched": False})
+        borrowers = _with_record(self.inputs.read().withColumn("touched", F.col("marks") > 0))
+        loans = salted_join(self.book.test_loans.select("listing_id", "user_id"), borrowers, ["user_id"])
         first = self.forecast.read(0).withColumnRenamed("repay_amt", "previous_amt")
         days = first.join(self.forecast.read(), ["listing_id", "repay_date"]).join(loans, "listing_id")
         return days.select("listing_id", "repay_date", "touched", *RECORD, "previous_amt", "repay_amt")
@@ -63,19 +64,28 @@ class StoredForecast:
     def _first_inputs(self) -> DataFrame:
         _, *profile_inputs = user_inputs(self.book)
         borrowers = self.book.test_loans.select("user_id").distinct()
-        for table in (repay_record(self.log.read(0)), *profile_inputs):
+        for table in (_summed(_terms(self.log.read(0), 1, marks=F.lit(0))), *profile_inputs):
             borrowers = borrowers.join(table, "user_id", "left")
-        return borrowers
+        return borrowers.fillna(0, _SUMS)
 
     def _updated_inputs(self, delivery: int) -> DataFrame:
-        """The touched borrowers' inputs with their records counted anew; one who lost all rows gets nulls."""
+        """The new sums of the borrowers who gain or lose a row, who differ if an instalment moves."""
         changes = self.log.changes(delivery)
-        touched = pin(_owners(changes, self.log.read(delivery - 1, near=changes)))
-        borrowers = self.inputs.read(delivery - 1, near=touched).join(touched, "user_id", "left_semi")
-        return borrowers.drop(*RECORD).join(repay_record(self.log.read(delivery)), "user_id", "left")
+        replaced = self.log.read(delivery - 1, near=changes).join(changes.select(INSTALMENT), INSTALMENT, "left_semi")
+        taken_back = _terms(replaced, -1, marks=F.when(F.col("line_id").isNull(), 1).otherwise(-1))
+        moves = pin(_summed(_terms(changes, 1, marks=F.lit(1)).union(taken_back), "{}_move"))
+        borrowers = self.inputs.read(delivery - 1, near=moves).join(moves, "user_id")
+        return borrowers.withColumns({name: F.col(name) + F.col(f"{name}_move") for name in _SUMS})
 
 
-def _owners(updates: DataFrame, before: DataFrame) -> DataFrame:
-    """The users of these updates and of the rows they replace, who differ if an instalment moves."""
-    replaced = before.join(updates.select(INSTALMENT), INSTALMENT, "left_semi")
-    return updates.select("user_id").union(replaced.select("user_id")).distinct()
+def _terms(instalments: DataFrame, sign: int, marks: Column) -> DataFrame:
+    terms = [(sign * term).alias(name) for name, term in record_tallies().items()]
+    return instalments.select("user_id", *terms, marks.alias("marks"))
+
+
+def _summed(terms: DataFrame, alias: str = "{}") -> DataFrame:
+    return terms.groupBy("user_id").agg(*[F.sum(name).alias(alias.format(name)) for name in _SUMS])
+
+
+def _with_record(borrowers: DataFrame) -> DataFrame:
+    return borrowers.withColumns(record_from_tallies()).drop(*_SUMS)

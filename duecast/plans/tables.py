@@ -26,14 +26,17 @@ def ingest_repay_log_lines(spark: SparkSession, folder: str, output: str | None
     return reduce(DataFrame.union, deliveries.values()).select("line_id", "file_name", "status", *LOG_SCHEMA.names)
 
 
-def merge_repay_log_deliveries(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def merge_repay_log_deliveries(
+    spark: SparkSession, folder: str, output: str | None = None, compact: bool = False
+) -> DataFrame:
     """The stored repayment log after the lines delivered since its last merge have added or corrected instalments.
 
-    With the book's ``repay_log`` folder as ``output``, all features and later merges use that log from then on.
+    With the book's ``repay_log`` folder as ``output``, all features and later merges use that log from then on. A merge
+    writes only what it changes. ``compact`` rewrites the log in one piece, which pays before jobs that read all of it.
     """
     book = LoanBook(spark, folder)
     output = output or (book.log_folder if book.has_stored_log else new_output(spark, "log"))
-    return merge_deliveries(open_log(book.original_instalments, output), book.delivered_lines)
+    return merge_deliveries(open_log(book.original_instalments, output), book.delivered_lines, compact)
 
 
 def latest_user_profile(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -92,6 +92,13 @@ def run_once(spark: SparkSession, folder: str, step: Callable[[str], object]) ->
     return attempt
 
 
+def claim(spark: SparkSession, folder: str, description: str) -> None:
+    """Note what a resumable job is made from, so that it is never resumed with other inputs or settings."""
+    note = run_once(spark, f"{folder}/made_from", lambda attempt: write_text(spark, f"{attempt}/note.txt", description))
+    if (earlier := read_text(spark, f"{note}/note.txt")) != description:
+        raise ValueError(f"{folder} holds another run, of {earlier}")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small new file."""
     file_system, file = _resolve(spark, path)

@@ -1,24 +1,39 @@
-"""Upserts into plain Parquet that can be repeated safely."""
+"""Upserts into plain Parquet that can be repeated safely, and that cost what they change."""
 
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+import math
+from collections.abc import Collection, Sequence
+from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from duecast.operators.joins import join_on
 from duecast.sources import folders
+from duecast.sources.key_ranges import files_holding, write_in_ranges
+
+ROWS_PER_RANGE = 2_000_000
+# A layer is rewritten only once it is at most this many times as large as the changes on top of it.
+LAYER_RATIO = 8
+
+
+class _Layer(NamedTuple):
+    place: str
+    rows: int
+    is_in_ranges: bool = False
 
 
 class VersionedTable:
     """A table that grows by numbered versions, each of which is written exactly once.
 
-    A version's rows replace all earlier rows with the same ``keys``; without keys they are appended. Keyed rows lie
-    in buckets by their first key, as many as the first commit had shuffle partitions. A commit rewrites just the
-    buckets that it touches and notes where each bucket now lies, so reading is a plain scan.
+    A version's rows replace all earlier rows with the same ``keys``; without keys they are appended. A commit writes
+    its rows as a layer on top of the earlier ones, and reading drops what later layers replace. Layers of similar
+    size are merged, so there are few of them, and over time a commit writes a small multiple of its own rows however
+    large the table is. A large layer lies in ranges of keys, whose number grows with it.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType, keys: Sequence[str] = ()) -> None:
@@ -32,41 +47,85 @@ class VersionedTable:
 
     def commit(self, version: int, rows: DataFrame) -> DataFrame:
         """Write a version unless it is there already, and return its ``changes``."""
-        rows = rows.select([F.col(field.name).cast(field.dataType) for field in self.schema])
-        write = (lambda attempt: self._upsert(version, rows, attempt)) if self.keys else rows.write.parquet
+
+        def write(attempt: str) -> None:
+            typed = rows.select([F.col(field.name).cast(field.dataType) for field in self.schema])
+            changes = folders.store(typed, f"{attempt}/changes")
+            if self.keys:
+                self._stack(self._layers(version - 1), _Layer(_place(attempt, "changes"), changes.count()), attempt)
+
         folders.run_once(self.spark, f"{self.folder}/version-{version}", write)
         return self.changes(version)
 
     def changes(self, version: int) -> DataFrame:
         """The rows that a version brought."""
-        attempt = self._attempt_at(version)
-        if not self.keys:
-            return self._scan([attempt])
-        return self._scan(folders.glob(self.spark, f"{attempt}/changes") or self._paths(self._layout(version)))
+        return self._scan([f"{self._attempt_at(version)}/changes"])
 
     def read(self, through: int | None = None, near: DataFrame | None = None) -> DataFrame:
-        """The table as it is now, or as it was after a version. With ``near``, only the buckets of those rows."""
-        if not self.keys:
-            return self._scan([path for at, path in self._attempts().items() if through is None or at <= through])
-        layout = self._layout(through)
-        if layout and near is not None:
-            layout = [layout[bucket] for bucket in self._buckets_of(near, len(layout))]
-        return self._scan(self._paths(layout))
-
-    def _upsert(self, version: int, rows: DataFrame, attempt: str) -> None:
-        layout = self._layout(version - 1) or [None] * int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        if any(layout):
-            rows = folders.store(rows, f"{attempt}/changes")
-            kept = join_on(self.read(version - 1, near=rows), rows.select(self.keys), self.keys, "left_anti", True)
-            rows = kept.unionByName(rows)
-        # Rebalancing also splits a bucket that a hot key makes large, but a stateful stream's session ignores it.
-        bucketed = rows.withColumn("bucket", self._bucket(len(layout)))
-        adapts = rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
-        bucketed = bucketed.hint("rebalance", "bucket") if adapts else bucketed.repartition("bucket")
-        bucketed.write.partitionBy("bucket").parquet(f"{attempt}/rows")
-        for path in folders.glob(self.spark, f"{attempt}/rows/bucket=*"):
-            layout[int(path.rpartition("=")[2])] = "/".join(path.split("/")[-4:])
-        folders.write_text(self.spark, f"{attempt}/layout.json", json.dumps(layout))
+        """The table as it is now, or as it was after a version.
+
+        With ``near``, only the rows whose first key occurs there; no other range of a large layer is opened.
+        """
+        if self.keys:
+            return self._combined(self._layers(through), near)
+        versions = self._attempts().items()
+        return self._scan([f"{attempt}/changes" for at, attempt in versions if through is None or at <= through])
+
+    def compact(self) -> None:
+        """Merge the latest version's layers, so that jobs which read all of it have a plain scan and no join."""
+        if len(layers := self._layers(None)) > 1:
+            step = f"{self._attempt_at(None)}/compacted"
+            folders.run_once(self.spark, step, lambda attempt: self._note([self._merged(layers, attempt)], attempt))
+
+    def retirable(self, kept: Collection[int] = ()) -> list[str]:
+        """The folders of rows that neither the latest version nor the ``kept`` ones need. Nothing is deleted here."""
+        versions = {*kept, self.latest()} - {None}
+        needed = {layer.place for version in versions for layer in self._layers(version)}
+        needed |= {_place(self._attempt_at(version), "changes") for version in versions}
+        attempts = self._attempts().values() if self.keys else ()
+        patterns = [f"{attempt}/{{changes,rows,compacted/*/rows}}" for attempt in attempts]
+        return [path for each in patterns for path in folders.glob(self.spark, each) if _place(path) not in needed]
+
+    def _stack(self, layers: list[_Layer], changes: _Layer, attempt: str) -> None:
+        top = [changes] if changes.rows else []
+        while layers and layers[-1].rows <= LAYER_RATIO * sum(layer.rows for layer in top):
+            top.insert(0, layers.pop())
+        if len(top) > 1 or changes.rows > ROWS_PER_RANGE:
+            top = [self._merged(top, attempt)]
+        self._note(layers + top, attempt)
+
+    def _merged(self, layers: Sequence[_Layer], attempt: str) -> _Layer:
+        rows, path = self._combined(layers), f"{attempt}/rows"
+        ranges = math.ceil(sum(layer.rows for layer in layers) / ROWS_PER_RANGE)
+        if ranges == 1:
+            return _Layer(_place(path), folders.store(rows.coalesce(1), path).count())
+        return _Layer(_place(path), write_in_ranges(rows, self.keys, ranges, path).count(), is_in_ranges=True)
+
+    def _combined(self, layers: Sequence[_Layer], near: DataFrame | None = None) -> DataFrame:
+        first = self.schema[self.keys[0]]
+        wanted = None if near is None else near.select(F.col(first.name).cast(first.dataType))
+
+        def scan(layer: _Layer) -> DataFrame:
+            path = f"{self.folder}/{layer.place}"
+            return self._scan(files_holding(path, wanted) if layer.is_in_ranges and near is not None else [path])
+
+        def not_replaced(rows: DataFrame, *later: DataFrame) -> DataFrame:
+            replacing = later and reduce(DataFrame.union, later).select(self.keys)
+            return join_on(rows, replacing, self.keys, "left_anti", null_safe=True) if later else rows
+
+        scans = list(map(scan, layers)) or [self._scan([])]
+        rows = reduce(DataFrame.union, [not_replaced(*scans[at:]) for at in range(len(scans))])
+        return rows if near is None else join_on(rows, wanted, [first.name], "left_semi", null_safe=True)
+
+    def _note(self, layers: Sequence[_Layer], attempt: str) -> None:
+        folders.write_text(self.spark, f"{attempt}/layers.json", json.dumps(layers))
+
+    def _layers(self, through: int | None) -> list[_Layer]:
+        """Oldest first."""
+        if not (attempt := self._attempt_at(through)):
+            return []
+        attempt = folders.finished_attempts(self.spark, f"{attempt}/compacted").get("compacted", attempt)
+        return [_Layer(*layer) for layer in json.loads(folders.read_text(self.spark, f"{attempt}/layers.json"))]
 
     def _attempts(self) -> dict[int, str]:
         return folders.numbered_attempts(self.spark, f"{self.folder}/version")
@@ -77,19 +136,10 @@ class VersionedTable:
         found = exact or [path for at, path in self._attempts().items() if through is None or at <= through]
         return found[-1] if found else None
 
-    def _layout(self, through: int | None) -> list[str | None]:
-        """Per bucket, its folder within the table's, or None while it has no rows."""
-        attempt = self._attempt_at(through)
-        return json.loads(folders.read_text(self.spark, f"{attempt}/layout.json")) if attempt else []
-
-    def _paths(self, layout: Sequence[str | None]) -> list[str]:
-        return [f"{self.folder}/{place}" for place in layout if place]
-
-    def _bucket(self, buckets: int) -> Column:
-        return F.pmod(F.xxhash64(F.col(self.keys[0]).cast(self.schema[self.keys[0]].dataType)), buckets)
-
-    def _buckets_of(self, rows: DataFrame, buckets: int) -> list[int]:
-        return rows.agg(F.collect_set(self._bucket(buckets))).first()[0]
-
     def _scan(self, paths: Sequence[str]) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*paths)
+
+
+def _place(*path: str) -> str:
+    """A path from its version's folder on, so that a table can be moved."""
+    return "version-" + "/".join(path).rpartition("/version-")[2]

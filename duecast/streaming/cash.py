@@ -41,8 +41,8 @@ def live_forecast(
 ) -> LiveTable:
     """Expected cash per arriving loan and day.
 
-    ``users`` are the per-user inputs. They and the listings are stored in buckets once per start, and a batch reads
-    only the buckets of its own loans.
+    ``users`` are the per-user inputs. They and the listings are stored in key ranges once per start, and a batch
+    reads only the ranges of its own loans.
     """
     spark = loans.sparkSession
     table = VersionedTable(spark, f"{folder}/table", schema_of(listing_id=ID, repay_date=DATE, repay_amt=NUMBER))
@@ -52,7 +52,7 @@ def live_forecast(
     concurrently(spark, lambda key: lookups[key].commit(0, at_rest[key]), lookups)
 
     def apply(batch: DataFrame, number: int) -> None:
-        terms, borrowers = (rows.read(0, near=batch).join(batch, key, "left_semi") for key, rows in lookups.items())
+        terms, borrowers = (rows.read(0, near=batch) for rows in lookups.values())
         inputs = attach_inputs(batch, terms, [borrowers])
         forecast = daily_forecast(inputs.withColumn("probs", predictions(inputs, *models)))
         table.commit(number, forecast.withColumn("repay_amt", payable(F.col("repay_amt"))))

@@ -9,6 +9,7 @@ from duecast.features.activity import TYPE_COUNTS, action_counts, action_feature
 from duecast.features.repayments import repay_pace
 from duecast.functions.packed import held_tags
 from duecast.operators.snapshots import PROFILE_COLUMNS, newest, newest_profiles
+from duecast.sources.folders import pin
 from duecast.sources.schemas import ID, TEXT, schema_of, small_table
 from duecast.sources.versioned import VersionedTable
 from duecast.streaming.live import LiveTable, commit_batch, table_for, upserted
@@ -39,7 +40,7 @@ def live_action_features(actions: DataFrame, folder: str) -> LiveTable:
 
     def apply(batch: DataFrame, number: int) -> None:
         touched = commit_batch(counts, batch, number).select("user_id")
-        features.commit(number, summarise(counts.read(number, near=touched).join(touched, "user_id", "left_semi")))
+        features.commit(number, summarise(counts.read(number, near=touched)))
 
     return LiveTable(features, changes, apply, f"{folder}/checkpoint")
 
@@ -55,9 +56,10 @@ def live_tag_holders(tag_lists: DataFrame, folder: str) -> LiveTable:
 
     def apply(batch: DataFrame, number: int) -> None:
         new = commit_batch(lists, batch, number)
-        old = lists.read(number - 1, near=new).join(new, "user_id", "left_semi")
+        old = lists.read(number - 1, near=new)
         moves = votes(new, 1).union(votes(old, -1)).groupBy("tag").agg(F.sum("vote").alias("move"))
-        moved = moves.where(F.col("move") != 0).join(holders.read(number - 1), "tag", "left")
+        moves = pin(moves.where(F.col("move") != 0))
+        moved = moves.join(holders.read(number - 1, near=moves), "tag", "left")
         holders.commit(number, moved.withColumn("holders", F.zeroifnull("holders") + F.col("move")))
 
     return LiveTable(holders, changes, apply, f"{folder}/checkpoint")

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import csv
+import random
+import shutil
 from datetime import date, datetime
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -15,7 +20,7 @@ from duecast.features.inputs import with_model_inputs
 from duecast.features.vectors import MissingFeatures
 from duecast.jobs import ingest
 from duecast.plans import borrowers, predictions, tables
-from duecast.sources import delimited, folders, lookups
+from duecast.sources import delimited, folders, lookups, versioned
 from duecast.sources.book import LoanBook
 from duecast.sources.models import ModelStore
 from duecast.sources.schemas import ID, NUMBER, SOURCES, TABLES, TEXT, SchemaMismatch, schema_of, small_table
@@ -43,6 +48,29 @@ def test_a_file_without_line_breaks_in_its_text_is_split_between_tasks(spark, tm
     assert rows.rdd.getNumPartitions() > 4 and rows.collect() == [(1, 'a "quoted" word')] * 1_000
 
 
+@pytest.mark.parametrize(("line_end", "header"), [("\n", True), ("\r\n", True), ("\n", False)])
+def test_a_file_with_quoted_line_breaks_is_split_between_tasks(spark, tmp_path, request, line_end, header):
+    draw = random.Random(7)
+    notes = ["".join(draw.choices(['"', ",", "\n", "\r\n", "\r", "1", "男"], k=draw.randrange(9))) for _ in range(900)]
+    notes[0], notes[400] = "first\n" * 500, "no quote in sight\n" * 400
+    for name, ids in (("a", range(800)), ("b", range(800, 900))):
+        with open(tmp_path / f"{name}.csv", "w", newline="", encoding="utf-8") as file:
+            rows = [[], *[PAIR.names] * header, *[(id_, notes[id_]) for id_ in ids]]
+            csv.writer(file, lineterminator=line_end, quoting=csv.QUOTE_NONNUMERIC).writerows(rows)
+    for setting, value in (("files.maxPartitionBytes", 1_500), ("execution.arrow.maxRecordsPerBatch", 50)):
+        spark.conf.set(f"spark.sql.{setting}", value)
+        request.addfinalizer(partial(spark.conf.unset, f"spark.sql.{setting}"))
+    read = delimited.read_delimited(spark, str(tmp_path), PAIR, header=header)
+    *columns, tasks = zip(*sorted(read.select("*", F.spark_partition_id()).collect()))
+    assert list(zip(*columns)) == list(enumerate(notes)) and len(set(tasks)) > 8
+
+
+def test_quotes_within_unquoted_fields_do_not_swallow_rows(spark, tmp_path):
+    (tmp_path / "rows.csv").write_text('id,note\n1,5" disk\n2,plain\n3,3" disk\n4,"a\nb"\n')
+    rows = delimited.read_delimited(spark, f"{tmp_path}/rows.csv", PAIR).collect()
+    assert rows == [(1, '5" disk'), (2, "plain"), (3, '3" disk'), (4, "a\nb")]
+
+
 def test_an_unquoted_empty_field_is_empty_text_but_a_missing_number(spark, tmp_path):
     (tmp_path / "rows.csv").write_text("id,note,x\n1,,\n2,\\N,\\N\n")
     rows = delimited.read_delimited(spark, f"{tmp_path}/rows.csv", schema_of(id=ID, note=TEXT, x=NUMBER))
@@ -53,7 +81,7 @@ def test_an_unquoted_empty_field_is_empty_text_but_a_missing_number(spark, tmp_p
     "text",
     [
         *["id,remark\n1,a\n", "note,id\na,1\n", "id\n1\n", "ID,Note\n1,a\n", "id, note\n1,a\n", "1,a\nid,note\n"],
-        *["id,note\n1,a,b\n", "id,note\nx,a\n"],
+        *["id,note\n1,a,b\n", "id,note\nx,a\n", 'id,note\n1,"a\nb",c\n', 'id,note\n1,"a\nb"\n2\n'],
     ],
 )
 def test_one_bad_file_among_good_ones_is_rejected(spark, tmp_path, text):
@@ -141,13 +169,56 @@ def test_versions_are_upserted_once_and_stay_readable(spark, tmp_path):
         assert dict(rows) == past[version] and len(rows) == len(past[version])
 
 
-def test_a_commit_rewrites_only_the_buckets_that_it_touches(spark, tmp_path):
-    table, change = VersionedTable(spark, str(tmp_path), PAIR, ["id"]), small_table(spark, [(7, "new")], PAIR)
-    table.commit(0, spark.range(100).withColumn("note", F.lit("old")))
-    table.commit(1, change)
-    before, after = (set(table.read(version).inputFiles()) for version in (0, 1))
-    assert len(before) == len(after) == 4 and list(after - before) == table.read(near=change).inputFiles()
-    assert "Exchange" not in table.read()._jdf.queryExecution().executedPlan().toString()
+def numbered(spark, ids: range, note: str) -> DataFrame:
+    return spark.range(ids.start, ids.stop, ids.step, 4).withColumn("note", F.sha1(F.concat(F.lit(note), "id")))
+
+
+def test_the_bytes_that_a_commit_writes_follow_its_rows_and_not_the_table(spark, tmp_path, monkeypatch):
+    def written(size: int) -> tuple[int, int]:
+        table = VersionedTable(spark, f"{tmp_path}/{size}", PAIR, ["id"])
+        table.commit(0, numbered(spark, range(size), "old"))
+        changes = table.commit(1, numbered(spark, range(0, size, size // 1_000), "new"))
+        assert table.read().count() == size
+        assert_same_rows(table.read(near=changes), changes)
+        files = tmp_path.glob(f"{size}/version-1/**/*")
+        return sum(file.stat().st_size for file in files if file.is_file()), len(table.read(0).inputFiles())
+
+    monkeypatch.setattr(versioned, "ROWS_PER_RANGE", 10_000)
+    (small_bytes, few_ranges), (large_bytes, many_ranges) = written(20_000), written(200_000)
+    assert large_bytes == pytest.approx(small_bytes, rel=0.1) and (few_ranges, many_ranges) == (2, 20)
+
+
+@pytest.mark.parametrize("kind", ["bigint", "string", "date"])
+def test_a_reader_of_some_keys_opens_only_their_ranges(spark, tmp_path, monkeypatch, kind):
+    monkeypatch.setattr(versioned, "ROWS_PER_RANGE", 1_000)
+    number = F.when(F.col("id") % 3 == 0, 5_000).when(F.col("id") > 2, F.col("id")).cast("int")
+    key = F.date_from_unix_date(number) if kind == "date" else number.cast(kind)
+    rows = numbered(spark, range(12_000), "").withColumn("key", key)
+    table = VersionedTable(spark, str(tmp_path), rows.schema, ["key"])
+    table.commit(0, rows)
+    # The null key, an ordinary one, and one with a third of the rows.
+    for row, found, files in ((1, 2, [1]), (100, 1, [1]), (3, 4_001, [4, 5, 6])):
+        near = table.read(near=rows.where(F.col("id") == row))
+        assert near.count() == found and len(near.inputFiles()) in files
+
+
+def test_layers_stay_few_and_retired_ones_are_not_missed(spark, tmp_path):
+    table, expected = VersionedTable(spark, f"{tmp_path}/table", PAIR, ["id"]), {}
+    for version in range(10):
+        changes = numbered(spark, range(400) if version == 0 else range(version, 500, 40), f"v{version}")
+        expected |= dict(table.commit(version, changes).collect())
+        assert len({Path(file).parent for file in table.read().inputFiles()}) <= 3
+    third = table.read(3).toArrow()
+    table.compact()
+    retired = {Path(urlparse(folder).path) for folder in table.retirable(kept=[3])}
+
+    def not_kept(folder: str, names: list[str]) -> list[str]:
+        return [name for name in names if Path(folder, name) in retired]
+
+    copy = VersionedTable(spark, str(shutil.copytree(table.folder, tmp_path / "copy", ignore=not_kept)), PAIR, ["id"])
+    assert len(retired) > 10 and sorted(copy.read().collect()) == sorted(expected.items())
+    assert_same_rows(copy.read(3), third)
+    assert "Join" not in copy.read()._jdf.queryExecution().executedPlan().toString()
 
 
 def test_later_runs_take_up_new_lines_and_features_see_them(spark, odd_book, tmp_path):

@@ -77,17 +77,20 @@ def test_the_table_is_current_after_each_batch(spark, odd_book, tmp_path):
         ("stream_loan_forecast", "test_loans", (10**9, 1, date(2024, 3, 1), date(2024, 4, 1), 50.0)),
     ],
 )
-def test_a_batch_of_one_user_reads_one_bucket_per_table(spark, odd_book, tmp_path, monkeypatch, name, table, row):
+def test_a_batch_of_one_user_reads_and_writes_little_else(spark, odd_book, tmp_path, monkeypatch, name, table, row):
     def recording(stored, *arguments, **options):
         rows = read(stored, *arguments, **options)
         if "user_id" in stored.keys and threading.current_thread() is not threading.main_thread():
-            files_read.append(len(rows.inputFiles()))
+            ranges_read.append(sum("/version-0/" in file for file in rows.inputFiles()))
         return rows
 
-    book, read, files_read = mirror(odd_book, tmp_path / "book"), VersionedTable.read, []
+    monkeypatch.setattr("duecast.sources.versioned.ROWS_PER_RANGE", 20)
+    book, read, ranges_read = mirror(odd_book, tmp_path / "book"), VersionedTable.read, []
     getattr(streams, name)(spark, book, f"{tmp_path}/out")
     add_rows(book, table, [row])
     monkeypatch.setattr(VersionedTable, "read", recording)
     result = getattr(streams, name)(spark, book, f"{tmp_path}/out")
-    assert set(files_read) == {1}
+    written = [pq.read_table(path) for path in tmp_path.glob("out/*/version-1/**/*.parquet")]
+    assert max(ranges_read) == 1 and written
+    assert all(set(rows["user_id"].to_pylist()) <= {1} for rows in written if "user_id" in rows.column_names)
     assert_same_rows(result, run_sql(book, getattr(streams_sql, name.upper())))
