@@ -98,6 +98,12 @@ def portfolio_daily_cash(spark: SparkSession, folder: str) -> DataFrame:
     return cash.portfolio_cash(cash.daily_forecast(with_probabilities(*_test_loans(spark, folder, *ENSEMBLE))))
 
 
+def roll_forecast_forward(spark: SparkSession, folder: str) -> DataFrame:
+    """Each morning's forecast of the cash still to come from the open training loans, beside what came."""
+    book = LoanBook(spark, folder)
+    return cash.rolling_cash(with_probabilities(*ready_to_score(book, book.train_loans, *ENSEMBLE)))
+
+
 def baseline_daily_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Daily cash per test loan without any model, from how training loans of the same borrower age were repaid."""
     book = LoanBook(spark, folder)

@@ -44,6 +44,22 @@ SELECT repay_date, count(*) AS open_loans, sum(amount) AS expected_amt,
        sum(sum(amount)) OVER (ORDER BY repay_date) AS running_amt
 FROM {EXPECTED_TEST_CASH} GROUP BY repay_date"""
 
+ROLL_FORECAST_FORWARD = f"""
+WITH RECURSIVE {scored("train", "day_a", "day_b")},
+mornings AS (
+  SELECT *, due_date - days_left AS as_of
+  FROM (SELECT *, CAST(unnest(range(due_date - auditing_date)) AS INT) AS days_left FROM labelled)
+  WHERE paid_on IS NULL OR paid_on >= due_date - days_left),
+remaining AS (
+  SELECT listing_id, as_of, sum(p) AS total
+  FROM mornings JOIN ensemble USING (listing_id) WHERE class_id = 32 OR class_id <= days_left GROUP BY ALL),
+days AS (
+  SELECT *, due_date - days_early AS cash_date, CASE WHEN days_early <= 31 THEN days_early END AS class_id
+  FROM (SELECT *, CAST(unnest(range(days_left + 1)) AS INT) AS days_early FROM mornings))
+SELECT as_of, cash_date, count(*) AS open_loans, coalesce(sum(due_amt * p / nullif(total, 0)), 0) AS expected_amt,
+       coalesce(sum(paid_amt) FILTER (paid_on = cash_date), 0) AS actual_amt
+FROM days JOIN remaining USING (listing_id, as_of) LEFT JOIN ensemble USING (listing_id, class_id) GROUP BY ALL"""
+
 
 def age_baseline(peers: str) -> str:
     """``baseline``: the rows of ``days`` with the share ``p`` of the labelled loans that meet ``peers``."""
