@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Container, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -19,8 +19,10 @@ from duecast.sources.folders import store
 from duecast.sources.models import ModelStore
 from duecast.trees.boosting import Learner, boost
 from duecast.trees.dataset import TrainingSet, hold_out
+from duecast.trees.model import Model
 from duecast.trees.objectives import Softmax
 from duecast.trees.settings import TreeSettings
+from duecast.trees.sparse import SparseFeatures
 
 # Most days are rare, so their leaves have tiny hessians. Without the L2 penalty they would overfit at once.
 REPAY_DAY_SETTINGS = TreeSettings(
@@ -45,25 +47,31 @@ def fit_repay_day(
     features: Sequence[str],
     members: Mapping[str, TreeSettings],
     folder: str,
-    unsplittable: Container[str] = (),
+    sparse: SparseFeatures | None = None,
+    journal: str | None = None,
+    finish: Callable[[Model], Model] = lambda model: model,
 ) -> ModelStore:
-    """Fit and save 33-class models on the train subset, each stopped early by its loss on the validation subset.
+    """Fit 33-class models on the train subset, each stopped early by its loss on the validation subset.
 
-    The models share the bins of the first. They list the ``unsplittable`` features too, but those take no space
-    in the training set.
+    The models share the bins of the first, and are saved as ``finish`` returns them. A stopped fit resumes from its
+    ``journal``, if it has one.
     """
-    usable = [name for name in features if name not in unsplittable]
     learners = [Learner(name, Softmax(CLASS_COUNT), settings) for name, settings in members.items()]
     labelled, part = loans.where(F.col("subset") != TEST), hold_out(F.col("subset") == VALIDATION)
     binning, outputs = learners[0].settings.binning, CLASS_COUNT * len(learners)
-    with TrainingSet(labelled, usable, "label", part=part, binning=binning, outputs=outputs) as data:
-        fits = boost(data, learners)
+    with TrainingSet(labelled, features, "label", sparse=sparse, part=part, binning=binning, outputs=outputs) as data:
+        fits = boost(data, learners, journal=journal)
     history = [measurement for fit in fits for measurement in fit.history]
-    return ModelStore(loans.sparkSession, folder).save([fit.model.widened(features) for fit in fits], history)
+    return ModelStore(loans.sparkSession, folder).save([finish(fit.model) for fit in fits], history)
 
 
 def train_ensemble(
-    book: LoanBook, loans: DataFrame, features: Sequence[str], folder: str, settings: TreeSettings = REPAY_DAY_SETTINGS
+    book: LoanBook,
+    loans: DataFrame,
+    features: Sequence[str],
+    folder: str,
+    settings: TreeSettings = REPAY_DAY_SETTINGS,
+    journal: str | None = None,
 ) -> DataFrame:
     """Add repayment totals and profile codes to ``features``, then fit and save the two models of ``ENSEMBLE``.
 
@@ -76,5 +84,5 @@ def train_ensemble(
     added = [column for table in extras for column in table.columns if column != "user_id"]
     loans = store(salted_join(loans, extras, ["user_id"]), f"{folder}/loans")
     members = dict(zip(ENSEMBLE, [settings, replace(settings, min_leaf_hessian=1.0, l1=1.0)]))
-    fit_repay_day(loans, [*features, *added], members, folder)
+    fit_repay_day(loans, [*features, *added], members, folder, journal=journal)
     return loans

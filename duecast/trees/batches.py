@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import math
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import reduce
-from itertools import repeat
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -14,17 +15,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructType
 
-from duecast.sources.schemas import INT, TEXT, schema_of
+from duecast.sources.folders import pin
+from duecast.sources.schemas import ID, INT, TEXT, schema_of
 
 # No task adds up more partial sums than this per key.
 FAN_IN = 16
 
 # A block is one Spark row that holds many rows in Arrow form. Spark then caches it and hands it to a task
-# as a single value, which makes a pass over narrow rows several times cheaper.
-BLOCKS = schema_of(block=BinaryType())
+# as a single value, which makes a pass over narrow rows several times cheaper. Its first ``row_id`` names it.
+BLOCKS = schema_of(block=BinaryType(), first_row=ID)
 BLOCK_ROWS = 50_000
 
 _PARTIAL_SUMS = schema_of(key=TEXT, lane=INT, sums=BinaryType())
+# The lane of the arrays that one job leaves for the next.
+_KEPT = -1
 
 
 def to_numpy(column: pa.Array) -> np.ndarray:
@@ -58,11 +62,16 @@ def unpack(column: pa.Array, dtype: type) -> np.ndarray:
 
 
 class Batch:
-    """Some rows of an Arrow batch. Columns are decoded on first use; matrices come as width x rows."""
+    """Some rows of an Arrow batch. Columns are decoded on first use; matrices come as width x rows.
 
-    def __init__(self, arrow: pa.RecordBatch, rows: np.ndarray | None = None, team: int = 0) -> None:
-        self._arrow, self._rows, self.team = arrow, rows, team
-        self._decoded: dict[str, np.ndarray] = {}
+    ``notes`` is a small table that came with the rows' block.
+    """
+
+    def __init__(
+        self, arrow: pa.RecordBatch, rows: np.ndarray | None = None, team: int = 0, notes: pa.Table | None = None
+    ) -> None:
+        self._arrow, self._rows, self.team, self.notes = arrow, rows, team, notes
+        self._decoded: dict[str, Any] = {}
 
     def __len__(self) -> int:
         return self._arrow.num_rows if self._rows is None else len(self._rows)
@@ -76,10 +85,21 @@ class Batch:
     def unpacked(self, name: str, dtype: type) -> np.ndarray:
         return self._decode(name, lambda column: unpack(column, dtype))
 
+    def column(self, name: str) -> pa.Array:
+        return self._arrow[name] if self._rows is None else self._arrow[name].take(self._rows)
+
+    def cached(self, name: str, make: Callable[[], Any]) -> Any:
+        if name not in self._decoded:
+            self._decoded[name] = make()
+        return self._decoded[name]
+
     def where(self, mask: np.ndarray) -> Batch:
         if mask.all():
             return self
-        return Batch(self._arrow, np.flatnonzero(mask) if self._rows is None else self._rows[mask])
+        return Batch(self._arrow, np.flatnonzero(mask) if self._rows is None else self._rows[mask], notes=self.notes)
+
+    def with_notes(self, notes: pa.Table) -> Batch:
+        return Batch(self._arrow, self._rows, self.team, notes)
 
     def to_table(self, **added: pa.Array | np.ndarray) -> pa.Table:
         """The rows, with columns added or replaced."""
@@ -91,48 +111,81 @@ class Batch:
         return Batch(joined, team=self.team)
 
     def _decode(self, name: str, decode: Callable[[pa.Array], np.ndarray]) -> np.ndarray:
-        if name not in self._decoded:
+        def make() -> np.ndarray:
             values = decode(self._arrow.column(name))
-            values = values if self._rows is None else values.take(self._rows, axis=0)
-            self._decoded[name] = np.ascontiguousarray(values.T)
-        return self._decoded[name]
+            return np.ascontiguousarray((values if self._rows is None else values.take(self._rows, axis=0)).T)
+
+        return self.cached(name, make)
 
 
 Summands = Callable[[Batch], Iterable[tuple[str, np.ndarray]]]
+# From a key, its sum and what the job before kept for it: the result to collect, and an array to keep.
+Finish = Callable[[str, np.ndarray, np.ndarray | None], tuple[Any, np.ndarray | None]]
 
 
-def sum_arrays(
+def sum_arrays(frame: DataFrame, partitions: int, summands: Summands) -> dict[str, np.ndarray]:
+    """Sum, per key, the arrays that ``summands`` yields for every batch of ``frame``. They come back flat."""
+    return sum_and_finish(frame, partitions, summands, lambda key, total, earlier: (total, None))[0]
+
+
+def sum_and_finish(
     frame: DataFrame,
     partitions: int,
     summands: Summands,
-    finish: Callable[[str, np.ndarray], np.ndarray] = lambda key, total: total,
+    finish: Finish,
     teams: int = 1,
-) -> dict[str, np.ndarray]:
-    """Sum, per key, the arrays that ``summands`` yields for every batch of ``frame``. They come back flat.
+    earlier: DataFrame | None = None,
+    keep: bool = False,
+) -> tuple[dict[str, Any], DataFrame | None]:
+    """What ``finish`` makes of each of the ``sum_arrays``, and with ``keep`` the next job's ``earlier``.
 
     Each task sums its own batches, and shuffles merge ``FAN_IN`` partial sums at a time, spread by key. The task
-    that completes a sum applies ``finish``, and only that result is collected. Sums are taken in a fixed order, so
-    reruns agree to the last bit. Each of ``teams`` reads all blocks, and should yield only its own keys.
+    that completes a sum finishes it, and only that result is collected; kept arrays go to a checkpoint. Sums are
+    taken in a fixed order, so reruns agree to the last bit. Each of ``teams`` reads all blocks, and should yield only
+    its own keys.
     """
 
-    def as_table(sums: dict[str, np.ndarray], lane: int, lanes: int) -> pa.Table:
-        return _as_table(sums if lanes > 1 else {key: finish(key, total) for key, total in sums.items()}, lane)
+    def as_table(sums: dict[str, np.ndarray], lane: int, is_total: bool, kept: Mapping[str, np.ndarray]) -> pa.Table:
+        if not is_total:
+            return _as_table([(key, lane, total.tobytes()) for key, total in sums.items()])
+        finished = {key: finish(key, total, kept.get(key)) for key, total in sums.items()}
+        arrays = [(key, _KEPT, array.tobytes()) for key, (_, array) in finished.items() if keep and array is not None]
+        return _as_table([(key, lane, pickle.dumps(result)) for key, (result, _) in finished.items()] + arrays)
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = _add_up(pair for batch in _opened(batches) for pair in summands(batch))
-        yield from as_table(sums, TaskContext.get().partitionId() % partitions, partitions).to_batches()
+        sums = add_up(pair for batch in _opened(batches) for pair in summands(batch))
+        yield from as_table(sums, TaskContext.get().partitionId() % partitions, not merges, {}).to_batches()
+
+    def merge(is_total: bool) -> Callable[[pa.Table], pa.Table]:
+        def apply(partials: pa.Table) -> pa.Table:
+            is_kept = partials["lane"].to_numpy() == _KEPT
+            sums, kept = (_entries(partials.filter(rows)) for rows in (~is_kept, is_kept))
+            return as_table(add_up(sums), partials["target"][0].as_py(), is_total, dict(kept))
 
-    def merge_into(lanes: int) -> Callable[[pa.Table], pa.Table]:
-        return lambda partials: as_table(_add_up(_entries(partials)), partials["target"][0].as_py(), lanes)
+        return apply
 
-    if teams > 1:
-        frame = reduce(DataFrame.union, [frame.selectExpr("*", f"{team} AS team") for team in range(teams)])
-    partials, lanes = frame.mapInArrow(sum_partition, _PARTIAL_SUMS), partitions
-    while lanes > 1:
+    merges = max(math.ceil(math.log(partitions - 0.5, FAN_IN)) if partitions > 1 else 0, int(earlier is not None))
+    partials = _in_teams(frame, teams).mapInArrow(sum_partition, _PARTIAL_SUMS)
+    for left in reversed(range(merges)):
         neighbours = partials.withColumn("target", F.floor(F.col("lane") / FAN_IN))
+        if earlier is not None and not left:
+            neighbours = neighbours.union(earlier.withColumn("target", F.lit(0)))
         neighbours = neighbours.repartition(partitions * teams, "key", "target").groupBy("key", "target")
-        partials = neighbours.applyInArrow(merge_into(lanes := math.ceil(lanes / FAN_IN)), _PARTIAL_SUMS)
-    return _add_up(_entries(partials.toArrow()))
+        partials = neighbours.applyInArrow(merge(not left), _PARTIAL_SUMS)
+    if not keep:
+        return _results(partials), None
+    partials, is_kept = pin(partials), F.col("lane") == _KEPT
+    return _results(partials.where(~is_kept)), partials.where(is_kept)
+
+
+def in_one_task(frame: DataFrame, compute: Callable[[list[Batch]], dict[str, Any]], teams: int) -> dict[str, Any]:
+    """What each of ``teams`` makes of all batches of a frame with one partition; nothing if it has no rows."""
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if opened := list(_opened(batches)):
+            yield from _as_table([(key, 0, pickle.dumps(made)) for key, made in compute(opened).items()]).to_batches()
+
+    return _results(_in_teams(frame, teams).mapInArrow(apply, _PARTIAL_SUMS))
 
 
 def map_batches(frame: DataFrame, function: Callable[[Batch], pa.Table], schema: StructType) -> DataFrame:
@@ -169,6 +222,16 @@ def sum_by(table: pa.Table, keys: Sequence[str]) -> pa.Table:
     return table.group_by(list(keys), use_threads=False).aggregate(aggregates).rename_columns([*keys, "rows", *values])
 
 
+def add_up(pairs: Iterable[tuple[str, np.ndarray]]) -> dict[str, np.ndarray]:
+    sums: dict[str, np.ndarray] = {}
+    for key, values in pairs:
+        if key in sums:
+            sums[key] += np.ravel(values)
+        else:
+            sums[key] = np.array(values, np.float64).ravel()
+    return sums
+
+
 def row_draws(row_ids: np.ndarray, stream: int) -> np.ndarray:
     """A number in [0, 1) per row that depends only on its id and the stream, so a retried task repeats it."""
     # The output function of SplitMix64 (Steele, Lea and Flood 2014).
@@ -182,39 +245,39 @@ def _block(tables: Sequence[pa.Table]) -> pa.RecordBatch:
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, tables[0].schema) as writer:
         writer.write_table(pa.concat_tables(tables).combine_chunks())
-    return pa.record_batch({"block": [sink.getvalue().to_pybytes()]})
+    first_row = tables[0]["row_id"][0].as_py() if "row_id" in tables[0].column_names else None
+    return pa.record_batch({"block": [sink.getvalue().to_pybytes()], "first_row": pa.array([first_row], pa.int64())})
+
+
+def _in_teams(frame: DataFrame, teams: int) -> DataFrame:
+    if teams == 1:
+        return frame
+    return reduce(DataFrame.union, [frame.selectExpr("*", f"{team} AS team") for team in range(teams)])
 
 
 def _opened(batches: Iterable[pa.RecordBatch]) -> Iterator[Batch]:
     for arrow in batches:
-        if "block" in arrow.schema.names:
-            teams = arrow["team"].to_pylist() if "team" in arrow.schema.names else repeat(0)
-            for block, team in zip(arrow["block"], teams):
-                yield from (Batch(rows, team=team) for rows in pa.ipc.open_stream(block.as_buffer()))
+        names = arrow.schema.names
+        if "block" in names:
+            for at, block in enumerate(arrow["block"]):
+                team = arrow["team"][at].as_py() if "team" in names else 0
+                notes = pa.Table.from_struct_array(arrow["notes"][at].values) if "notes" in names else None
+                yield from (Batch(rows, None, team, notes) for rows in pa.ipc.open_stream(block.as_buffer()))
         elif arrow.num_rows:
             yield Batch(arrow)
 
 
-def _add_up(pairs: Iterable[tuple[str, np.ndarray]]) -> dict[str, np.ndarray]:
-    sums: dict[str, np.ndarray] = {}
-    for key, values in pairs:
-        if key in sums:
-            sums[key] += np.ravel(values)
-        else:
-            sums[key] = np.array(values, np.float64).ravel()
-    return sums
-
-
-def _as_table(sums: Mapping[str, np.ndarray], lane: int) -> pa.Table:
-    columns = {
-        "key": pa.array(list(sums), pa.string()),
-        "lane": pa.array([lane] * len(sums), pa.int32()),
-        "sums": pa.array([values.tobytes() for values in sums.values()], pa.binary()),
-    }
-    return pa.table(columns)
+def _as_table(rows: Sequence[tuple[str, int, bytes]]) -> pa.Table:
+    types = {"key": pa.string(), "lane": pa.int32(), "sums": pa.binary()}
+    return pa.table({name: pa.array([row[at] for row in rows], types[name]) for at, name in enumerate(types)})
 
 
 def _entries(partials: pa.Table) -> Iterator[tuple[str, np.ndarray]]:
     keys, sums = partials["key"].to_pylist(), list(partials["sums"])
     for row in np.argsort(partials["lane"].to_numpy(), kind="stable"):
         yield keys[row], np.frombuffer(sums[row].as_buffer(), np.float64)
+
+
+def _results(finished: DataFrame) -> dict[str, Any]:
+    table = finished.toArrow()
+    return dict(zip(table["key"].to_pylist(), map(pickle.loads, table["sums"].to_pylist())))

@@ -1,4 +1,4 @@
-"""Quantile bins, which turn every feature into one byte."""
+"""Quantile bins, which turn every number into one byte."""
 
 from __future__ import annotations
 
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from duecast.features.vectors import INDICATORS, feature_vector
 from duecast.functions import ColumnOrName
 from duecast.functions.aggregates import row_count
+from duecast.functions.arrays import text_array
 from duecast.functions.hashing import uniform
 from duecast.operators.running import running_totals, slice_by_range
 from duecast.sources.schemas import small_table
@@ -27,11 +28,20 @@ _STORED = "position int, feature string, edges array<double>"
 
 @dataclass(frozen=True, eq=False)
 class Bins:
-    """Per feature, the rising upper bounds of its bins. Bin 0 holds missing values; the last has no bound."""
+    """Per feature, the rising upper bounds of its bins. Bin 0 holds missing values; the last has no bound.
+
+    These features are followed by as many sparse ones as ``indicators`` says, which have neither names nor edges here.
+    """
 
     names: tuple[str, ...]
     edges: tuple[np.ndarray, ...]
     categorical: frozenset[str] = frozenset()
+    indicators: int = 0
+
+    @property
+    def dtype(self) -> np.dtype:
+        """One byte, unless a categorical feature has more codes than that holds."""
+        return np.min_scalar_type(self.sizes.max(initial=1) - 1)
 
     @property
     def sizes(self) -> np.ndarray:
@@ -39,13 +49,13 @@ class Bins:
 
     def assign(self, columns: np.ndarray) -> np.ndarray:
         """Bin numbers for a features x rows matrix."""
-        bins = np.empty(columns.shape, np.uint8)
+        bins = np.empty(columns.shape, self.dtype)
         for feature, (edges, values) in enumerate(zip(self.edges, columns)):
             bins[feature] = np.where(np.isnan(values), MISSING_BIN, np.searchsorted(edges, values) + 1)
         return bins
 
     def upper_bound(self, feature: int, bin_number: int) -> float:
-        edges = self.edges[feature]
+        edges = self.edges[feature] if feature < len(self.edges) else np.zeros(1)
         return edges[bin_number - 1] if bin_number <= len(edges) else ABOVE_ALL
 
 
@@ -61,7 +71,8 @@ def learn_bins(
     learned = _quantile_edges(drawn, columns, binning.max_bins) | _code_edges(frame, binning)
     if not learned.keys() >= set(names):
         # The other features are indicators, which have one edge unless they are constant.
-        holders = frame.select(F.explode(F.array_distinct(INDICATORS)).alias("name")).groupBy("name").count()
+        held = F.array_intersect(INDICATORS, text_array([name for name in names if name not in learned]))
+        holders = frame.select(F.explode(held).alias("name")).groupBy("name").count()
         learned |= {row.name: np.zeros(1) for row in holders.where(F.col("count") < total_rows).collect()}
     return Bins(tuple(names), tuple(learned.get(name, np.zeros(0)) for name in names), frozenset(binning.categorical))
 
@@ -130,6 +141,4 @@ def _code_edges(frame: DataFrame, binning: Binning) -> dict[str, np.ndarray]:
     if not binning.categorical:
         return {}
     greatest = frame.agg(*[F.zeroifnull(F.max(name)) for name in binning.categorical]).first()
-    if max(greatest) >= binning.max_bins:
-        raise ValueError(f"category codes must be below {binning.max_bins}")
     return {name: np.arange(float(code)) for name, code in zip(binning.categorical, greatest)}

@@ -5,25 +5,28 @@ from __future__ import annotations
 import logging
 import zlib
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from itertools import product
-from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-from duecast.trees.dataset import HELD_OUT, Rows, TrainingSet
-from duecast.trees.growth import TreeGrower, grow, grow_level, with_real_thresholds
-from duecast.trees.model import Model, Tree
+from pyspark.sql.types import StructType
+
+from duecast.trees.batches import Batch
+from duecast.trees.dataset import HELD_OUT, Rows, TrainingSet, outer_groups
+from duecast.trees.growth import Growth, TreeGrower, with_real_thresholds
+from duecast.trees.hooks import TRAINING, VALIDATION, Hook, Measurement, Progress, run_hooks
+from duecast.trees.journal import Journal
+from duecast.trees.model import Model, Tree, nodes_from_json, nodes_to_json
 from duecast.trees.objectives import LambdaRank, Objective, PairwiseRanking, RowMetric, TableMetric
 from duecast.trees.settings import TreeSettings
+from duecast.trees.standings import CANDIDATES, LEADERS, PULLS, Standings, total_pulls, true_leaders
 from duecast.trees.steps import Gauge, ModelSoFar, Step
 
 log = logging.getLogger(__name__)
 
-TRAINING, VALIDATION = "training", "validation"
-
 # Every pass replays the trees since the last checkpoint. Once they are this many, a new one is cheaper.
 CHECKPOINT_ITERATIONS, CHECKPOINT_TREES = 8, 32
 
@@ -36,6 +39,7 @@ class Learner:
         validation: Names for the parts of the training set that are measured and never fitted on.
         metrics: What to record per iteration, by default the objective's loss.
         continues: The model whose used trees gave the training set its ``start`` scores; they are kept.
+        measure_start: Whether the metrics are also recorded before the first iteration.
     """
 
     name: str
@@ -45,27 +49,21 @@ class Learner:
     metrics: Sequence[RowMetric | TableMetric] | None = None
     measure_training: bool = True
     continues: Model | None = None
-
-
-class Measurement(NamedTuple):
-    model_name: str
-    iteration: int
-    dataset: str
-    metric: str
-    metric_value: float
+    measure_start: bool = False
 
 
 @dataclass(frozen=True)
 class Fit:
     """A fitted model with its learning curves.
 
-    ``last_weights()`` gives (row_id, sample_weight): how much each row counted in the last iteration.
-    ``stopped_by`` names the validation set and metric that chose the best iteration, if training could stop early.
+    ``last_weights()`` gives (row_id, sample_weight): how much each row counted in the last iteration, unless an
+    earlier run grew that. ``stopped_by`` names the validation set and metric that chose the best iteration, if
+    training could stop early.
     """
 
     model: Model
     history: list[Measurement]
-    last_weights: Callable[[], DataFrame]
+    last_weights: Callable[[], DataFrame] | None
     stopped_by: tuple[str, str] | None
 
 
@@ -73,60 +71,112 @@ def boost(
     data: TrainingSet,
     learners: Sequence[Learner],
     stop_together: bool = False,
-    on_iteration: Callable[[list[Measurement]], bool | None] | None = None,
+    hooks: Sequence[Hook] = (),
+    journal: str | None = None,
 ) -> list[Fit]:
-    """Fit the learners side by side.
+    """Fit the learners side by side. With ``stop_together`` all stop by the mean of their curves, as folds do.
 
-    An iteration's metrics are summed in the first pass of the next, so measuring costs no job of its own.
-    With ``stop_together`` all stop by the mean of their curves, as folds do. ``on_iteration`` sees each
-    iteration's measurements and ends training by returning True.
+    ``journal`` names a folder for each iteration's trees, measurements and random state. A fit of the same rows and
+    learners resumes from it and gives the same models as one that was never stopped; only ``iterations`` may rise.
     """
     _check(data, learners)
-    boosters = [_Booster(data, learner, f"model_{number}") for number, learner in enumerate(learners)]
-    label_sums = data.sum(_chained([booster.so_far().label_sums for booster in boosters]))
-    for booster in boosters:
-        booster.start_from(label_sums)
-
-    active = boosters
-    while active:
-        steps = [booster.next_step() for booster in active if not booster.is_complete]
-        rows, inputs = _rows_for(data, steps), _chained([step.tree_inputs for step in steps])
-        gauges = {booster: booster.gauge() for booster in active if booster.grown}
-        sums = grow_level(rows, _growers(active), inputs, [gauge.sums for gauge in gauges.values() if gauge.metrics])
-        measured = [measurement for booster, gauge in gauges.items() for measurement in booster.record(gauge, sums)]
-        if stop_together:
-            _share_curves(active)
-        if measured and on_iteration and on_iteration(measured):
-            break
-        active = [booster for booster in active if not booster.should_stop()]
-        grow(rows, _growers(active), inputs)
-        for booster in active:
+    run = _Run(data, learners, stop_together, hooks)
+    if journal:
+        settings = [replace(learner.settings, iterations=1, schedules={}) for learner in learners]
+        roles = [(learner.name, learner.objective.name, dict(learner.validation)) for learner in learners]
+        run.resume(Journal(data.blocks.sparkSession, journal, f"{roles} with {settings} on {data.fingerprint()}"))
+    while run.active:
+        run.iterate()
+    return [booster.fit(run.progress.best_iteration) for booster in run.boosters]
+
+
+class _Run:
+    """The learners of one fit, of which the ``active`` ones all have the same number of iterations."""
+
+    def __init__(self, data: TrainingSet, learners: Sequence[Learner], together: bool, hooks: Sequence[Hook]) -> None:
+        self.data, self.together, self.hooks = data, together, hooks
+        self.boosters = [_Booster(data, learner, f"model_{number}") for number, learner in enumerate(learners)]
+        self.active, self.progress = self.boosters, Progress()
+        self.journal: Journal | None = None
+        label_sums = data.sum(_chained([booster.so_far().label_sums for booster in self.boosters]))
+        for booster in self.boosters:
+            booster.start_from(label_sums)
+
+    def resume(self, journal: Journal) -> None:
+        self.journal, named = journal, {booster.learner.name: booster for booster in self.boosters}
+        for entry in journal.entries():
+            measured = list(map(Measurement._make, entry["measured"]))
+            for seen in measured:
+                named[seen.model_name].note(seen)
+            for name, step in entry["steps"].items():
+                named[name].restore_step(step)
+            self.active = [named[name] for name in entry["steps"]]
+            self.progress = Progress(self.progress.iteration + 1, self.progress.history + measured, entry["changes"])
+
+    def iterate(self) -> None:
+        """Measure the last iteration, and grow the next for the learners that go on.
+
+        Metrics are summed in the first job of the next iteration, unless they may decide that it is not to start.
+        """
+        self._checkpoint()
+        gauges = {booster: booster.gauge() for booster in self.active if booster.grown or booster.learner.measure_start}
+        metrics, known = [gauge.sums for gauge in gauges.values() if gauge.metrics], len(self.progress.history)
+        if self.hooks or any(booster.is_stale for booster in self.active):
+            self._judge(gauges, self.data.sum(_chained(metrics)) if metrics else {})
+            growth = self._start()
+        else:
+            growth = self._start()
+            self._judge(gauges, growth.advance(self._growers(), metrics))
+        growth.complete(self._growers())
+        for booster in self.active:
             booster.keep_step()
-        if any(booster.needs_checkpoint for booster in active):
-            data.store({booster.key: booster.so_far().scores for booster in active})
-            for booster in active:
+        if self.journal and self.active:
+            steps = {booster.learner.name: booster.last_step() for booster in self.active}
+            entry = {"measured": self.progress.history[known:], "steps": steps, "changes": self.progress.changes}
+            self.journal.add(self.progress.iteration, entry)
+
+    def _judge(self, gauges: Mapping[_Booster, Gauge], sums: Mapping[str, np.ndarray]) -> None:
+        self.progress.history += [seen for booster, gauge in gauges.items() for seen in booster.record(gauge, sums)]
+        if self.together:
+            _share_curves(self.active)
+        if self.active[0].grown:
+            run_hooks(self.hooks, self.progress, before=False)
+        self.active = [booster for booster in self.active if not (self.progress.is_stopped or booster.should_stop())]
+
+    def _start(self) -> Growth:
+        if self.active:
+            self.progress.iteration += 1
+            run_hooks(self.hooks, self.progress, before=True)
+        self.active = [] if self.progress.is_stopped else self.active
+        steps = [booster.next_step(self.progress.changes) for booster in self.active if not booster.is_complete]
+        return Growth(_rows_for(self.data, steps), _chained([step.tree_inputs for step in steps]))
+
+    def _growers(self) -> dict[str, TreeGrower]:
+        return {name: grower for booster in self.active for name, grower in booster.growers.items()}
+
+    def _checkpoint(self) -> None:
+        if any(booster.needs_checkpoint for booster in self.active):
+            self.data.store({booster.key: booster.so_far().scores for booster in self.active})
+            for booster in self.active:
                 booster.stored_weights = list(booster.weights)
-    return [booster.fit() for booster in boosters]
 
 
 def _check(data: TrainingSet, learners: Sequence[Learner]) -> None:
     if len({learner.name for learner in learners}) < len(learners):
         raise ValueError("learners need different names")
     for learner in learners:
-        settings, old = learner.settings, learner.continues
-        can_rank = len(learners) == 1 and "group" in data.columns and not settings.top_gradient_share
-        if isinstance(learner.objective, (PairwiseRanking, LambdaRank)) and not can_rank:
-            raise ValueError("a ranking model is fitted alone, on rows with groups, and without gradient sampling")
-        if unknown := {*settings.directions, *settings.gain_factors} - set(data.bins.names):
+        settings, old, dense = learner.settings, learner.continues, data.bins.names
+        if isinstance(learner.objective, (PairwiseRanking, LambdaRank)):
+            if "group" not in data.columns or settings.top_gradient_share:
+                raise ValueError("a ranking model is fitted on rows with groups, and without gradient sampling")
+            if isinstance(learner.objective, PairwiseRanking) and len(learners) > 1:
+                raise ValueError("a model with the pairwise loss is fitted alone")
+        if unknown := {*settings.directions, *settings.gain_factors} - set(dense):
             raise ValueError(f"settings name features that the training set lacks: {sorted(unknown)}")
-        if old and (old.feature_names != data.bins.names or "start" not in data.columns):
+        if old and ("start" not in data.columns or not (data.sparse or old.feature_names == dense)):
             raise ValueError("to continue a model, the training set needs its features and its raw scores")
 
 
-def _growers(boosters: Sequence[_Booster]) -> dict[str, TreeGrower]:
-    return {name: grower for booster in boosters for name, grower in booster.growers.items()}
-
-
 def _rows_for(data: TrainingSet, steps: Sequence[Step]) -> Rows:
     """What an iteration reads. For ranking, rows come with what they need to know of the others in their group."""
     objective = steps[0].model.objective if steps else None
@@ -134,10 +184,18 @@ def _rows_for(data: TrainingSet, steps: Sequence[Step]) -> Rows:
         grade = ["group", "label"]
         sums = data.partial_sums(grade, ["rising", "falling"], steps[0].model.ranking_terms)
         return data.joined_with(objective.rivals(sums), grade)
-    if isinstance(objective, LambdaRank):
-        scored = _scored(data, steps[0].model, {TRAINING: None})
-        return data.joined_with(objective.pulls(scored), ["row_id"])
-    return data.rows
+    rankers = [step.model for step in steps if isinstance(step.model.objective, LambdaRank)]
+    if not rankers or data.is_one_block:
+        return data.rows
+
+    def reported(rows: Rows, report: Callable[[Standings, pa.Array], pa.Table], columns: StructType) -> DataFrame:
+        def of_block(batch: Batch) -> pa.Table:
+            return pa.concat_tables([report(model.standings(batch), outer_groups(batch)) for model in rankers])
+
+        return rows.map(of_block, StructType([data.schema["group"], *LEADERS, *columns]))
+
+    with_leaders = data.with_notes(true_leaders(reported(data.rows, Standings.candidates, CANDIDATES)))
+    return data.with_notes(total_pulls(reported(with_leaders, Standings.pulls_on_leaders, PULLS)))
 
 
 def _share_curves(boosters: Sequence[_Booster]) -> None:
@@ -176,6 +234,7 @@ class _Booster:
         self.curves: dict[tuple[str, str], list[float]] = {}
         self.deciding_curves: Mapping[tuple[str, str], Sequence[float]] = self.curves
         # The iteration under way.
+        self.settings, self.stream = learner.settings, 0
         self.step: Step | None = None
         self.growers: dict[str, TreeGrower] = {}
         self.dropped: list[int] = []
@@ -183,7 +242,7 @@ class _Booster:
 
     @property
     def is_complete(self) -> bool:
-        return len(self.grown) == self.learner.settings.iterations
+        return len(self.grown) >= self.learner.settings.iterations
 
     @property
     def needs_checkpoint(self) -> bool:
@@ -198,6 +257,12 @@ class _Booster:
         stale = [best for best in bests if len(self.grown) - best[1] >= self.learner.settings.patience]
         return stale[0] if stale and not self.is_complete else bests[0]
 
+    @property
+    def is_stale(self) -> bool:
+        """Whether patience has run out, as far as the iterations are measured."""
+        patience, curves = self.learner.settings.patience, self.deciding_curves.values()
+        return bool(patience) and any(len(self.grown) - np.argmin(curve) > patience for curve in curves)
+
     def should_stop(self) -> bool:
         patience, done = self.learner.settings.patience, len(self.grown)
         return self.is_complete or bool(patience and done and done - self.deciding_best()[1] >= patience)
@@ -219,28 +284,40 @@ class _Booster:
         held_out = list(self.learner.validation.values())
         return ModelSoFar(self.key, self.learner.objective, held_out, self.constant, changes)
 
-    def next_step(self) -> Step:
+    def next_step(self, changes: Mapping[str, object]) -> Step:
         """Draw the next iteration's rows, features and dropped trees."""
         done = len(self.grown)
-        settings = self.learner.settings.at(done + 1)
-        stream = self.step.stream if done % settings.resample_every else int(self.random.integers(1 << 62))
+        self.settings = settings = replace(self.learner.settings.at(done + 1), **changes)
+        self.stream = self.stream if done % settings.resample_every else int(self.random.integers(1 << 62))
         self.dropped = np.flatnonzero(self.random.random(done) < settings.dropout).tolist()
-        self.step = Step(self.so_far(without=self.dropped), settings.row_share, stream)
+        self.step = Step(self.so_far(without=self.dropped), settings.row_share, self.stream)
         if settings.top_gradient_share:
             self.step = self.step.keeping_top(settings.top_gradient_share, self.data.rows)
         self.growers = {name: TreeGrower(self.data.bins, settings, self.random) for name in self.step.tree_names}
         return self.step
 
     def keep_step(self) -> None:
-        """Add the new trees. They share the weight of any dropped ones (Rashmi and Gilad-Bachrach 2015)."""
-        sharers = len(self.dropped) + 1
-        for iteration in self.dropped:
-            self.weights[iteration] *= (sharers - 1) / sharers
-        self.weights.append(self.learner.settings.at(len(self.grown) + 1).learning_rate / sharers)
-        self.grown.append([grower.nodes for grower in self.growers.values()])
+        self._add([grower.nodes for grower in self.growers.values()], self.settings.learning_rate, self.dropped)
         self.growers = {}
         self.last_weights = self.data.with_value("sample_weight", self.step.sample_weights)
 
+    def last_step(self) -> dict:
+        """All that ``restore_step`` needs, in the types of JSON."""
+        draws = {"dropped": self.dropped, "stream": self.stream, "random": self.random.bit_generator.state}
+        return {"trees": list(map(nodes_to_json, self.grown[-1])), "rate": self.settings.learning_rate, **draws}
+
+    def restore_step(self, step: Mapping) -> None:
+        self._add(list(map(nodes_from_json, step["trees"])), step["rate"], step["dropped"])
+        self.stream, self.random.bit_generator.state = step["stream"], step["random"]
+
+    def _add(self, trees: list[np.ndarray], rate: float, dropped: Sequence[int]) -> None:
+        """New trees share the weight of any dropped ones (Rashmi and Gilad-Bachrach 2015)."""
+        sharers = len(dropped) + 1
+        for iteration in dropped:
+            self.weights[iteration] *= (sharers - 1) / sharers
+        self.weights.append(rate / sharers)
+        self.grown.append(trees)
+
     def gauge(self) -> Gauge:
         datasets = ({TRAINING: None} if self.learner.measure_training else {}) | dict(self.learner.validation)
         return Gauge(self.so_far(), datasets, [metric for metric in self.metrics if isinstance(metric, RowMetric)])
@@ -251,29 +328,47 @@ class _Booster:
             if isinstance(metric, TableMetric):
                 for row in metric.measure(_scored(self.data, gauge.model, gauge.datasets), ["dataset"]).collect():
                     values[row.dataset][metric.name] = row.metric_value
-        measured, watched = [], self.metrics[:1] if self.learner.settings.first_metric_only else self.metrics
-        for dataset, metric in product(gauge.datasets, self.metrics):
-            if (value := values[dataset].get(metric.name)) is None:
-                continue
-            measured.append(Measurement(self.learner.name, len(self.grown), dataset, metric.name, float(value)))
-            log.info("%s [%d] %s %s: %.6g", *measured[-1])
-            if dataset in self.learner.validation and metric in watched:
-                self.curves.setdefault((dataset, metric.name), []).append(-value if metric.higher_better else value)
-        self.history += measured
+        measured = [
+            Measurement(self.learner.name, len(self.grown), dataset, metric.name, float(value))
+            for dataset, metric in product(gauge.datasets, self.metrics)
+            if (value := values[dataset].get(metric.name)) is not None
+        ]
+        for seen in measured:
+            log.info("%s [%d] %s %s: %.6g", *seen)
+            self.note(seen)
         return measured
 
-    def fit(self) -> Fit:
-        learner, objective, bins = self.learner, self.learner.objective, self.data.bins
-        trees = list(learner.continues.used_trees) if learner.continues else []
-        earlier = trees[-1].iteration if trees else 0
+    def note(self, seen: Measurement) -> None:
+        self.history.append(seen)
+        watched = self.metrics[:1] if self.learner.settings.first_metric_only else self.metrics
+        signs = {metric.name: -1 if metric.higher_better else 1 for metric in watched}
+        if seen.iteration and seen.dataset in self.learner.validation and seen.metric in signs:
+            self.curves.setdefault((seen.dataset, seen.metric), []).append(signs[seen.metric] * seen.metric_value)
+
+    def fit(self, best_by_hooks: int | None) -> Fit:
+        learner, model, earlier = self.learner, self._new_model(), 0
+        if old := learner.continues:
+            names = list(dict.fromkeys([*old.feature_names, *model.feature_names]))
+            kept, model = old.widened(names).used_trees, model.widened(names)
+            earlier = kept[-1].iteration if kept else 0
+            added = [replace(tree, iteration=earlier + tree.iteration) for tree in model.trees]
+            model = replace(model, trees=(*kept, *added))
+        stopped_by, best = self.deciding_best() if learner.settings.patience and self.grown else (None, None)
+        best = best_by_hooks or best
+        history = [seen._replace(iteration=earlier + seen.iteration) for seen in self.history]
+        return Fit(replace(model, best_iteration=best and earlier + best), history, self.last_weights, stopped_by)
+
+    def _new_model(self) -> Model:
+        """The grown trees. Of the sparse features, the model lists just those that it splits on."""
+        objective, bins, trees = self.learner.objective, self.data.bins, []
         for index, (weight, outputs) in enumerate(zip(self.weights, self.grown)):
             for output, nodes in enumerate(outputs):
                 # Saved models have no separate offset, so the first trees carry the starting scores.
                 values = weight * nodes["value"] + (self.constant[output] if index == 0 else 0)
-                tree = Tree(earlier + index + 1, output, weight, with_real_thresholds(nodes, bins))
-                trees.append(tree.with_values(values))
-        stopped_by, best = self.deciding_best() if learner.settings.patience else (None, None)
-        best = best and earlier + best
-        model = Model(learner.name, objective.name, objective.outputs, bins.names, tuple(trees), best)
-        history = [seen._replace(iteration=earlier + seen.iteration) for seen in self.history]
-        return Fit(model, history, self.last_weights, stopped_by)
+                trees.append(Tree(index + 1, output, weight, with_real_thresholds(nodes, bins)).with_values(values))
+        dense, columns = len(bins.names), [tree.nodes["feature"] for tree in trees]
+        used = sorted({feature - dense for features in columns for feature in features[features >= dense].tolist()})
+        for features in columns if used else ():
+            features[:] = np.where(features < dense, features, dense + np.searchsorted(used, features - dense))
+        names = (*bins.names, *(self.data.sparse.names_at(used) if used else ()))
+        return Model(self.learner.name, objective.name, objective.outputs, names, tuple(trees))

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from functools import partial
-from typing import NamedTuple
+from dataclasses import replace
+from functools import cached_property, partial
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,9 +21,11 @@ from duecast.functions.aggregates import row_count
 from duecast.operators.joins import salted_join
 from duecast.sources.folders import pin
 from duecast.sources.schemas import ID, NUMBER, schema_of
-from duecast.trees.batches import Batch, Summands, map_batches, pack, sum_arrays, sum_by, to_blocks
+from duecast.trees import batches
+from duecast.trees.batches import Batch, Summands, map_batches, pack, sum_by, to_blocks
 from duecast.trees.binning import Bins, learn_bins
-from duecast.trees.settings import MAX_BINS, Binning
+from duecast.trees.settings import Binning
+from duecast.trees.sparse import SparseFeatures, SparseRows
 
 # Rows of this part are always fitted on. Every other part can be some model's validation set.
 FITTED = -1
@@ -32,6 +36,8 @@ ROWS_WORTH_A_PARTITION = 50_000
 BYTES_PER_PARTITION = 256 << 20
 MAX_SHIPPED_ROWS = 50_000
 
+_BIN_COLUMNS = {np.dtype(kind): f"{kind}_bins" for kind in ("uint8", "uint16", "uint32")}
+
 
 class Rows(NamedTuple):
     """What a pass reads: rows or blocks, in a known number of partitions."""
@@ -40,9 +46,22 @@ class Rows(NamedTuple):
     partitions: int
     prepare: Callable[[Batch], Batch] = lambda batch: batch
 
-    def sum(self, summands: Summands, **options) -> dict[str, np.ndarray]:
+    def sum(self, summands: Summands) -> dict[str, np.ndarray]:
+        return batches.sum_arrays(self.frame, self.partitions, self._prepared(summands))
+
+    def sum_and_finish(self, summands: Summands, *options) -> tuple[dict[str, Any], DataFrame | None]:
+        return batches.sum_and_finish(self.frame, self.partitions, self._prepared(summands), *options)
+
+    def in_one_task(self, compute: Callable[[list[Batch]], dict[str, Any]], teams: int) -> dict[str, Any]:
         prepare = self.prepare
-        return sum_arrays(self.frame, self.partitions, lambda batch: summands(prepare(batch)), **options)
+        return batches.in_one_task(self.frame, lambda all_rows: compute(list(map(prepare, all_rows))), teams)
+
+    def map(self, function: Callable[[Batch], pa.Table], schema: StructType) -> DataFrame:
+        return map_batches(self.frame, self._prepared(function), schema)
+
+    def _prepared(self, function: Callable[[Batch], Any]) -> Callable[[Batch], Any]:
+        prepare = self.prepare
+        return lambda batch: function(prepare(batch))
 
 
 def hold_out(condition: ColumnOrName) -> Column:
@@ -50,8 +69,15 @@ def hold_out(condition: ColumnOrName) -> Column:
     return F.when(as_column(condition), HELD_OUT).otherwise(FITTED)
 
 
-def bins_of(batch: Batch) -> np.ndarray:
-    return batch.unpacked("bins", np.uint8)
+def bins_of(batch: Batch) -> np.ndarray | SparseRows:
+    if "ones" not in batch:
+        return _dense_bins(batch)
+    return batch.cached("ones", lambda: SparseRows(_dense_bins(batch), batch.column("ones")))
+
+
+def outer_groups(batch: Batch) -> pa.Array:
+    """The groups of a block that other blocks may hold rows of too."""
+    return batch.column("group").take([0, len(batch) - 1]).unique()
 
 
 class TrainingSet:
@@ -60,10 +86,11 @@ class TrainingSet:
     Args:
         frame: Is scanned three times, so it should be stored or pinned if it is costly.
         features: Names of numeric columns or indicators; nulls stay missing.
+        sparse: Any number of further 0/1 features, which take space only where a row holds them.
         label: A number, or for ``fit_forests`` an array with one entry per target.
         key: A unique whole number per row. Rows are spread and sampled by it, so no group can skew a task.
         part: ``FITTED``, or the number of the row's validation set or fold.
-        group: What rows are ranked within.
+        group: What rows are ranked within. They are then stored in its order, in evenly filled partitions.
         start: An array of raw scores that boosting continues from.
         outputs: How many scores or labels a row will have, which helps to choose the number of partitions.
         keep_values: Whether rows keep their exact ``features`` beside the bins.
@@ -75,6 +102,7 @@ class TrainingSet:
         features: Sequence[str],
         label: ColumnOrName,
         *,
+        sparse: SparseFeatures | None = None,
         key: ColumnOrName = "listing_id",
         weight: ColumnOrName | None = None,
         part: ColumnOrName | None = None,
@@ -94,17 +122,23 @@ class TrainingSet:
         }
         known = [value.alias(name) for name, value in columns.items()]
         rows, fitted = _count_rows(frame.select(known))
-        vectors = frame.select(*known, feature_vector(frame, features).alias("features"))
+        ones = [F.col(sparse.column).alias("ones")] if sparse else []
+        vectors = frame.select(*known, *ones, feature_vector(frame, features).alias("features"))
         # When all rows are in folds, the folds share bins that are learned from all of them.
         learned_from = frame.where(columns["part"] == FITTED) if fitted else frame
         bins = learn_bins(learned_from, features, columns["row_id"], fitted or rows, binning)
+        bins = replace(bins, indicators=sparse.vocabulary.rows.count()) if sparse else bins
 
         kept = [field for field in vectors.schema if keep_values or field.name != "features"]
-        self.schema = StructType([*kept, *schema_of(bins=BinaryType())])
+        self.schema = StructType([*kept, *schema_of(**{_BIN_COLUMNS[bins.dtype]: BinaryType()})])
         binned = map_batches(vectors, partial(_with_bins, bins), self.schema)
-        self.bins, self.columns = bins, list(columns)
-        self.partitions = _partitions_for(frame.sparkSession, rows, len(features), outputs)
-        self.blocks = cached(to_blocks(binned.repartition(self.partitions, "row_id").sortWithinPartitions("row_id")))
+        self.bins, self.sparse, self.columns = bins, sparse, list(columns)
+        held = frame.agg(F.zeroifnull(F.sum(F.array_size(sparse.column)))).first()[0] if sparse else 0
+        size = rows * (len(features) * bins.dtype.itemsize + 8 * outputs + 32) + 4 * held
+        self.partitions = _partitions_for(frame.sparkSession, rows, size)
+        order = ["row_id"] if group is None else ["group", "row_id"]
+        spread = binned.repartition if group is None else binned.repartitionByRange
+        self.blocks = cached(to_blocks(spread(self.partitions, *order).sortWithinPartitions(*order)))
 
     def __enter__(self) -> TrainingSet:
         return self
@@ -120,15 +154,22 @@ class TrainingSet:
         """One pass over the rows."""
         return self.rows.sum(summands)
 
+    def fingerprint(self) -> str:
+        """Tells training sets apart by their features and the contents of their rows, in whatever layout."""
+        rows = self.rows.map(Batch.to_table, self.schema)
+        count, checksum = rows.agg(row_count(), F.bit_xor(F.xxhash64("*"))).first()
+        edges = zlib.crc32(b"".join(own.tobytes() for own in self.bins.edges))
+        return repr([count, checksum, self.bins.names, edges, self.bins.indicators])
+
     def bin_counts(self) -> list[list[int]]:
         """Per feature, the fitted rows in each of its bins of values; nothing for a feature without values."""
 
         def count(batch: Batch) -> Iterator[tuple[str, list]]:
-            fitted = bins_of(batch.where(batch["part"] == FITTED))
-            yield "counts", [np.bincount(bins, minlength=MAX_BINS + 1) for bins in fitted]
+            fitted = _dense_bins(batch.where(batch["part"] == FITTED))
+            yield "counts", [np.bincount(bins, minlength=most) for bins in fitted]
 
-        features = len(self.bins.names)
-        counts = self.sum(count).get("counts", np.zeros(features * (MAX_BINS + 1))).reshape(features, -1).astype(int)
+        features, most = len(self.bins.names), self.bins.sizes.max()
+        counts = self.sum(count).get("counts", np.zeros(features * most)).reshape(features, -1).astype(int)
         return [own[1:size].tolist() if own[1:].any() else [] for own, size in zip(counts, self.bins.sizes)]
 
     def joined_with(self, lookup: DataFrame, keys: Sequence[str]) -> Rows:
@@ -142,6 +183,24 @@ class TrainingSet:
             return Rows(pin(to_blocks(joined.coalesce(self.partitions))), self.partitions)
         return Rows(self.blocks, self.partitions, lambda batch: batch.joined_with(table, keys))
 
+    @cached_property
+    def is_one_block(self) -> bool:
+        return self.blocks.count() <= 1
+
+    def with_notes(self, notes: DataFrame) -> Rows:
+        """The blocks, each with at least those rows of ``notes`` that are about its ``outer_groups``.
+
+        Short notes travel with the tasks. Longer ones are joined to whole blocks, never to rows.
+        """
+        table = notes.limit(MAX_SHIPPED_ROWS + 1).toArrow()
+        if table.num_rows <= MAX_SHIPPED_ROWS:
+            return Rows(self.blocks, self.partitions, lambda batch: batch.with_notes(table))
+        readers = self.rows.map(_readers, StructType([self.schema["group"], *schema_of(first_row=ID)]))
+        note = F.when(F.col("noted"), F.struct(notes.columns))
+        addressed = readers.join(notes.withColumn("noted", F.lit(True)), "group", "left")
+        addressed = addressed.groupBy("first_row").agg(F.collect_list(note).alias("notes"))
+        return Rows(pin(self.blocks.join(addressed, "first_row").coalesce(self.partitions)), self.partitions)
+
     def with_value(self, name: str, compute: Callable[[Batch], np.ndarray]) -> Callable[[], DataFrame]:
         """Gives, when called, the ids, labels, parts and groups of the rows as they are now, with a computed double."""
         kept = [field for field in self.schema if field.name in ("row_id", "label", "part", "group")]
@@ -167,14 +226,23 @@ def cached(blocks: DataFrame) -> DataFrame:
     return pin(blocks).persist()
 
 
-def _partitions_for(spark: SparkSession, rows: int, features: int, outputs: int) -> int:
+def _partitions_for(spark: SparkSession, rows: int, size: int) -> int:
     """One per core that there is work for, since each sends its own histograms; more only to keep them cacheable."""
     busy_cores = min(math.ceil(rows / ROWS_WORTH_A_PARTITION), spark.sparkContext.defaultParallelism)
-    return max(busy_cores, math.ceil(rows * (features + 8 * outputs + 32) / BYTES_PER_PARTITION), 1)
+    return max(busy_cores, math.ceil(size / BYTES_PER_PARTITION), 1)
 
 
 def _with_bins(bins: Bins, batch: Batch) -> pa.Table:
-    return batch.to_table(bins=pack(bins.assign(batch["features"])))
+    return batch.to_table(**{_BIN_COLUMNS[bins.dtype]: pack(bins.assign(batch["features"]))})
+
+
+def _dense_bins(batch: Batch) -> np.ndarray:
+    return next(batch.unpacked(name, kind) for kind, name in _BIN_COLUMNS.items() if name in batch)
+
+
+def _readers(block: Batch) -> pa.Table:
+    groups = outer_groups(block)
+    return pa.table({"group": groups, "first_row": np.full(len(groups), block["row_id"][0])})
 
 
 def _count_rows(rows: DataFrame) -> tuple[int, int]:

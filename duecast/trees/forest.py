@@ -8,7 +8,7 @@ import numpy as np
 
 from duecast.trees.batches import Batch, row_draws
 from duecast.trees.dataset import FITTED, TrainingSet, bins_of
-from duecast.trees.growth import TreeGrower, grow, with_real_thresholds
+from duecast.trees.growth import Growth, TreeGrower, with_real_thresholds
 from duecast.trees.model import Model, Tree, reach_leaves
 from duecast.trees.objectives import SquaredError
 from duecast.trees.settings import TreeSettings
@@ -42,7 +42,7 @@ def fit_forests(data: TrainingSet, targets: Sequence[str], settings: TreeSetting
 
     names = [_tree_name(target, number) for number in range(len(streams)) for target in range(len(targets))]
     growers = {name: TreeGrower(data.bins, settings, random) for name in names}
-    grow(data.rows, growers, inputs)
+    Growth(data.rows, inputs).complete(growers)
     grown = {name: grower.nodes for name, grower in growers.items()}
 
     def leaf_sums(batch: Batch):

@@ -4,24 +4,28 @@ from __future__ import annotations
 
 import heapq
 import math
+from collections import defaultdict
 from collections.abc import Callable, Container, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import count
 
 import numpy as np
+from pyspark.sql import DataFrame
 
-from duecast.trees.batches import Batch, Summands
+from duecast.trees.batches import Batch, Summands, add_up
 from duecast.trees.binning import Bins
 from duecast.trees.dataset import Rows
-from duecast.trees.model import NO_SPLIT, NODE
+from duecast.trees.model import NO_SPLIT, as_nodes
 from duecast.trees.settings import TreeSettings
-from duecast.trees.splits import FINDING, SplitSearch
+from duecast.trees.splits import NO_PARENT, TIE, BinSearch, Finding, IndicatorSearch, Level, Search
 
-# Trees are dealt to teams of tasks: to as many as there are idle cores and work for, and to enough that a task's
+# Searches are dealt to teams of tasks: to as many as there are idle cores and work for, and to enough that a task's
 # histograms, at 24 bytes a cell, stay within memory.
-CELLS_WORTH_A_TEAM = 40_000
+CELLS_WORTH_A_TEAM = 20_000
 MAX_CELLS_PER_TEAM = 8_000_000
+# Sparse indicators are searched in pages, so that no task needs a cell for each of them.
+PAGE_INDICATORS = 1 << 16
 
 # For a batch, yields each wanted tree's name with the bins, gradients and hessians of the rows it is fitted on.
 TreeInputs = Callable[[Batch, Container[str]], Iterable[tuple[str, np.ndarray, np.ndarray, np.ndarray]]]
@@ -44,45 +48,43 @@ class TreeGrower:
     """Grows one tree best first.
 
     Every leaf that may still make it into the tree is examined in the same pass, so a tree takes about as
-    many passes as it has levels. ``search`` is what the next pass should do, or None when the tree is complete.
+    many passes as it has levels. ``searches`` are what the next pass should do; a complete tree has none.
     """
 
     def __init__(self, bins: Bins, settings: TreeSettings, random: np.random.Generator) -> None:
-        sizes = bins.sizes
-        usable = np.flatnonzero(sizes > 2)
-        wanted = max(round(len(usable) * settings.feature_share), min(len(usable), 1))
-        features = np.sort(random.permutation(usable)[:wanted])
-        names = [bins.names[feature] for feature in features.tolist()]
-        self._search_of = partial(
-            SplitSearch,
-            settings,
-            features,
-            np.concatenate([[0], np.cumsum(sizes[features])]),
-            np.array([settings.directions.get(name, 0) for name in names]),
-            np.array([settings.gain_factors.get(name, 1.0) for name in names]),
-            [position for position, name in enumerate(names) if name in bins.categorical],
-        )
-        self._settings, self._names = settings, bins.names
-        self._root = _Node(0.0, 0, (-settings.max_step, settings.max_step), 0, is_open=bool(names))
+        self._searchers = [*_bin_searchers(bins, settings, random), *_indicator_searchers(bins, settings, random)]
+        self._settings, self._examined = settings, []
+        self._directions = {bins.names.index(name): sign for name, sign in settings.directions.items()}
+        self._root = _Node(0.0, 0, (-settings.max_step, settings.max_step), 0, is_open=bool(self._searchers))
         self._plan()
 
-    def receive(self, findings: np.ndarray) -> None:
-        """Take the result of ``search``, which is empty without rows, and plan the next one."""
+    def receive(self, results: Sequence[Sequence[tuple]]) -> None:
+        """Take the findings of each of ``searches``, which has none without rows, and plan the next ones."""
         for node in self._examined:
             node.is_open = False
-        for node, *finding in zip(self._examined, *[findings[name].tolist() for name in FINDING.names]):
-            self._branch(node, *finding)
+        for node, *rivals in zip(self._examined, *results):
+            findings = list(map(Finding._make, rivals))
+            enough = max(found.gain for found in findings) * (1 - TIE)
+            self._branch(node, next((found for found in findings if found.gain >= enough), findings[0]))
         self._plan()
 
-    def _branch(
-        self, node: _Node, values: list, rows: list, gain: float, feature: int, cut: int, left: int, members: bytes
-    ) -> None:
+    def complete(self, batches: Sequence[tuple]) -> np.ndarray:
+        """Make all passes here and now, over the bins, gradients and hessians of all rows. Returns ``nodes``."""
+        histograms = [None] * len(self.searches)
+        while self.searches:
+            sums = [sum(search.histograms(*batch) for batch in batches) for search in self.searches]
+            results, histograms = zip(*[search.finish(*own) for search, *own in zip(self.searches, sums, histograms)])
+            self.receive(results)
+        return self.nodes
+
+    def _branch(self, node: _Node, found: Finding) -> None:
         settings, depth = self._settings, node.depth + 1
-        node.value, node.rows = values[0], rows[0]
-        if gain > 0:
-            node.gain, node.split, node.members = gain, (feature, cut, bool(left)), members
-            limits = _child_limits(node.limits, values[1:], settings.directions.get(self._names[feature], 0))
-            node.children = [_Node(*child, depth) for child in zip(values[1:], rows[1:], limits)]
+        node.value, node.rows = found.values[0], found.rows[0]
+        if found.gain > 0:
+            node.gain, node.members = found.gain, found.members
+            node.split = found.feature, found.bin, found.default_left
+            limits = _child_limits(node.limits, found.values[1:], self._directions.get(found.feature, 0))
+            node.children = [_Node(*child, depth) for child in zip(found.values[1:], found.rows[1:], limits)]
             for child in node.children:
                 child.is_open = depth < (settings.max_depth or math.inf) and child.rows >= 2 * settings.min_leaf_rows
 
@@ -96,12 +98,29 @@ class TreeGrower:
                 records.append((next(leaf_indexes), node.value, node.rows, *NO_SPLIT))
             else:
                 records.append((index, node.value, node.rows, *node.split, node.gain, 2 * index + 1, node.members))
-        self.nodes = np.array(records, NODE)
+        self.nodes = as_nodes(records)
         # The split that uses up the last leaf leaves no room for its children to be split.
-        leaves = [position for position, node in enumerate(tree[: 2 * self._settings.max_leaves - 3]) if node.is_open]
-        self._examined = [tree[position] for position in leaves]
-        limits = np.array([node.limits for node in self._examined])
-        self.search = self._search_of(self.nodes, leaves, limits) if leaves else None
+        leaves = [node for node in tree[: 2 * self._settings.max_leaves - 3] if node.is_open]
+        level = self._level(tree, leaves)
+        self.searches: list[Search] = [searcher(level) for searcher in self._searchers if leaves]
+        self._examined = leaves
+
+    def _level(self, tree: Sequence[_Node], leaves: Sequence[_Node]) -> Level:
+        ways = {leaf: (leaf, NO_PARENT) for leaf in leaves}
+        for number, parent in enumerate(self._examined):
+            by_size = sorted(parent.children, key=lambda child: child.rows)
+            if by_size and by_size[1] in ways:
+                ways[by_size[1]] = by_size[0], number
+        summed = {node: number for number, node in enumerate(dict.fromkeys(node for node, _ in ways.values()))}
+        positions = {node: position for position, node in enumerate(tree)}
+        return Level(
+            self.nodes,
+            summed=[positions[node] for node in summed],
+            sources=np.array([summed[node] for node, _ in ways.values()]),
+            parents=np.array([parent for _, parent in ways.values()]),
+            limits=np.array([leaf.limits for leaf in leaves]),
+            is_last=all(leaf.depth + 1 == self._settings.max_depth for leaf in leaves),
+        )
 
     def _chosen(self) -> list[_Node]:
         """The splits that best-first growth makes, in order, as far as gains are known."""
@@ -114,32 +133,63 @@ class TreeGrower:
         return chosen
 
 
-def grow(rows: Rows, growers: Mapping[str, TreeGrower], inputs: TreeInputs) -> None:
-    """Complete all trees, with one job per level."""
-    while any(grower.search for grower in growers.values()):
-        grow_level(rows, growers, inputs)
-
+class Growth:
+    """The jobs that grow some trees from the same rows: one per level, whose histograms are kept for the next.
 
-def grow_level(
-    rows: Rows, growers: Mapping[str, TreeGrower], inputs: TreeInputs, also: Sequence[Summands] = ()
-) -> dict[str, np.ndarray]:
-    """Examine the open leaves of all trees in one job. ``also`` rides along, and its sums are returned."""
-    searches = {name: grower.search for name, grower in growers.items() if grower.search}
-    teams = _deal(searches, rows)
-
-    def summands(batch: Batch) -> Iterable[tuple[str, np.ndarray]]:
-        for name, *fitted in inputs(batch, teams[batch.team]):
-            yield name, searches[name].histograms(*fitted)
-        for more in also[batch.team :: len(teams)]:
-            yield from more(batch)
-
-    def finish(name: str, sums: np.ndarray) -> np.ndarray:
-        return searches[name].best_splits(sums) if name in searches else sums
+    Rows that fit one partition need no merging, so there the tasks share out the trees and each finishes its own.
+    """
 
-    results = rows.sum(summands, finish=finish, teams=len(teams)) if searches or also else {}
-    for name in searches:
-        growers[name].receive(np.frombuffer(results.pop(name, b""), FINDING))
-    return results
+    def __init__(self, rows: Rows, inputs: TreeInputs) -> None:
+        self._rows, self._inputs = rows, inputs
+        self._histograms: DataFrame | None = None
+
+    def complete(self, growers: Mapping[str, TreeGrower]) -> None:
+        while any(grower.searches for grower in growers.values()):
+            self.advance(growers)
+
+    def advance(self, growers: Mapping[str, TreeGrower], also: Sequence[Summands] = ()) -> dict[str, np.ndarray]:
+        """Run one job for all trees. ``also`` rides along, and its sums are returned."""
+        growing = {name: grower for name, grower in growers.items() if grower.searches}
+        if not (growing or also):
+            return {}
+        return (self._grow_level if self._rows.partitions > 1 else self._grow_whole)(growing, also)
+
+    def _grow_level(self, growers: Mapping[str, TreeGrower], also: Sequence[Summands]) -> dict[str, np.ndarray]:
+        keys = {name: [f"{name}/{at}" for at in range(len(grower.searches))] for name, grower in growers.items()}
+        searches = {key: search for name in keys for key, search in zip(keys[name], growers[name].searches)}
+        teams, inputs = _deal({key: search.cells for key, search in searches.items()}, self._rows), self._inputs
+
+        def summands(batch: Batch) -> Iterable[tuple[str, np.ndarray]]:
+            own = teams[batch.team]
+            for name, *fitted in inputs(batch, {name for name in keys if own.intersection(keys[name])}):
+                yield from ((key, searches[key].histograms(*fitted)) for key in keys[name] if key in own)
+            for more in also[batch.team :: len(teams)]:
+                yield from more(batch)
+
+        def finish(key: str, sums: np.ndarray, earlier: np.ndarray | None) -> tuple[object, np.ndarray | None]:
+            return searches[key].finish(sums, earlier) if key in searches else (sums, None)
+
+        keep = not all(search.level.is_last for search in searches.values())
+        results, self._histograms = self._rows.sum_and_finish(summands, finish, len(teams), self._histograms, keep)
+        for name, grower in growers.items():
+            grower.receive([results.pop(key, []) for key in keys[name]])
+        return results
+
+    def _grow_whole(self, growers: Mapping[str, TreeGrower], also: Sequence[Summands]) -> dict[str, np.ndarray]:
+        cells = {name: sum(search.cells for search in grower.searches) for name, grower in growers.items()}
+        teams, inputs = _deal(cells, self._rows), self._inputs
+
+        def grow(batches: Sequence[Batch]) -> dict[str, np.ndarray]:
+            team, fitted = batches[0].team, defaultdict(list)
+            for name, *own in (each for batch in batches for each in inputs(batch, teams[team])):
+                fitted[name].append(own)
+            sums = add_up(pair for batch in batches for more in also[team :: len(teams)] for pair in more(batch))
+            return sums | {name: growers[name].complete(own) for name, own in fitted.items()}
+
+        results = self._rows.in_one_task(grow, len(teams))
+        for name, grower in growers.items():
+            grower.nodes, grower.searches = results.pop(name, grower.nodes), []
+        return results
 
 
 def with_real_thresholds(nodes: np.ndarray, bins: Bins) -> np.ndarray:
@@ -150,15 +200,41 @@ def with_real_thresholds(nodes: np.ndarray, bins: Bins) -> np.ndarray:
     return nodes
 
 
-def _deal(searches: Mapping[str, SplitSearch], rows: Rows) -> list[set[str]]:
-    """Each team's trees. Neighbours stay together, because the trees of one model share their gradients."""
-    cells = sum(search.cells for search in searches.values())
+def _bin_searchers(bins: Bins, settings: TreeSettings, random: np.random.Generator) -> list[Callable[[Level], Search]]:
+    sizes = bins.sizes
+    usable = np.flatnonzero(sizes > 2)
+    wanted = max(round(len(usable) * settings.feature_share), min(len(usable), 1))
+    features = np.sort(random.permutation(usable)[:wanted])
+    names = [bins.names[feature] for feature in features.tolist()]
+    layout = {
+        "width": int(sizes[features].sum()),
+        "features": features,
+        "bounds": np.concatenate([[0], np.cumsum(sizes[features])]),
+        "directions": np.array([settings.directions.get(name, 0) for name in names]),
+        "gain_factors": np.array([settings.gain_factors.get(name, 1.0) for name in names]),
+        "categorical": [position for position, name in enumerate(names) if name in bins.categorical],
+    }
+    return [partial(BinSearch, settings, **layout)] if names else []
+
+
+def _indicator_searchers(
+    bins: Bins, settings: TreeSettings, random: np.random.Generator
+) -> Iterable[Callable[[Level], Search]]:
+    stream = int(random.integers(1 << 62)) if bins.indicators else None
+    for first in range(0, bins.indicators, PAGE_INDICATORS):
+        width, feature = min(PAGE_INDICATORS, bins.indicators - first) + 1, len(bins.names) + first
+        yield partial(IndicatorSearch, settings, width=width, first=first, first_feature=feature, stream=stream)
+
+
+def _deal(cells: Mapping[str, int], rows: Rows) -> list[set[str]]:
+    """Each team's keys. Neighbours stay together, because the trees of one model share their gradients."""
+    total = sum(cells.values())
     idle_cores = rows.frame.sparkSession.sparkContext.defaultParallelism // rows.partitions
-    wanted = max(min(idle_cores, cells // CELLS_WORTH_A_TEAM), math.ceil(cells / MAX_CELLS_PER_TEAM))
+    wanted = max(min(idle_cores, total // CELLS_WORTH_A_TEAM), math.ceil(total / MAX_CELLS_PER_TEAM))
     teams, dealt = {0: set()}, 0
-    for name, search in searches.items():
-        teams.setdefault(dealt * wanted // cells, set()).add(name)
-        dealt += search.cells
+    for key, own in cells.items():
+        teams.setdefault(dealt * wanted // total, set()).add(key)
+        dealt += own
     return list(teams.values())
 
 

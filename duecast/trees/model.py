@@ -14,26 +14,22 @@ LEAF = -1
 ABOVE_ALL = np.finfo(float).max
 
 # Parents come before their children, and a right child follows its ``left`` sibling directly. A split on
-# categories has ``members`` in place of a threshold: one bit per category code, set if it goes left.
-NODE = np.dtype(
-    [
-        ("index", "i4"),
-        ("value", "f8"),
-        ("count", "i8"),
-        ("feature", "i4"),
-        ("threshold", "f8"),
-        ("default_left", "?"),
-        ("gain", "f8"),
-        ("left", "i4"),
-        ("members", "S32"),
-    ]
-)
+# categories has a last field, ``members``, in place of a threshold: one bit per category code, set if it goes left.
+_FIELDS = [
+    ("index", "i4"),
+    ("value", "f8"),
+    ("count", "i8"),
+    ("feature", "i4"),
+    ("threshold", "f8"),
+    ("default_left", "?"),
+    ("gain", "f8"),
+    ("left", "i4"),
+]
 NO_SPLIT = (LEAF, 0.0, False, 0.0, 0, b"")
-CODES = 256
 # Up to this many nodes, testing every split on every row is faster than following each row down the tree.
 SMALL_TREE = 511
 
-# Keys of the stored JSON, in the order of the fields of NODE.
+# Keys of the stored JSON, in the order of a node's fields.
 _LEAF_KEYS = ("leaf_index", "leaf_value", "leaf_count")
 _SPLIT_KEYS = (
     "split_index",
@@ -46,6 +42,11 @@ _SPLIT_KEYS = (
 )
 
 
+def as_nodes(records: Sequence[tuple]) -> np.ndarray:
+    """A tree's nodes, with room for its longest set of ``members``."""
+    return np.array(records, [*_FIELDS, ("members", f"S{max(len(record[-1]) for record in records) or 1}")])
+
+
 def nodes_from_json(text: str) -> np.ndarray:
     queue, nodes = [json.loads(text)], []
     for node in queue:
@@ -59,7 +60,7 @@ def nodes_from_json(text: str) -> np.ndarray:
             queue += [node["left_child"], node["right_child"]]
         else:
             nodes.append((*[node.get(key, 0) for key in _LEAF_KEYS], *NO_SPLIT))
-    return np.array(nodes, NODE)
+    return as_nodes(nodes)
 
 
 def nodes_to_json(nodes: np.ndarray) -> str:
@@ -76,7 +77,7 @@ def nodes_to_json(nodes: np.ndarray) -> str:
 
 
 def pack_codes(codes: Sequence[int]) -> bytes:
-    return np.packbits(np.isin(np.arange(CODES), codes)).tobytes()
+    return np.packbits(np.bincount(codes)).tobytes()
 
 
 def unpack_codes(members: bytes) -> list[int]:
@@ -86,9 +87,9 @@ def unpack_codes(members: bytes) -> list[int]:
 def goes_right(values: np.ndarray, threshold: float, default_left: bool, members: bytes) -> np.ndarray:
     """A split's decision for doubles, where NaN is missing, or for bin numbers, where 0 is."""
     if members:
-        codes = values - 1 if values.dtype == np.uint8 else values
+        codes = values - 1 if values.dtype.kind == "u" else values
         return np.where(_is_missing(values), not default_left, ~np.isin(codes, unpack_codes(members)))
-    if values.dtype == np.uint8:
+    if values.dtype.kind == "u":
         # Subtracting 1 wraps the missing bin around to the top.
         return values > int(threshold) if default_left else values - 1 >= int(threshold)
     return values > threshold if default_left else ~(values <= threshold)
@@ -98,7 +99,7 @@ def reach_leaves(nodes: np.ndarray, columns: np.ndarray) -> np.ndarray:
     """For a features x rows matrix: the position in ``nodes`` of the leaf that each row ends in."""
     if len(nodes) == 1:
         return np.zeros(columns.shape[1], np.uint8)
-    if len(nodes) > SMALL_TREE and (nodes["members"] == b"").all():
+    if len(nodes) > SMALL_TREE and isinstance(columns, np.ndarray) and (nodes["members"] == b"").all():
         return _descend(nodes, columns)
     # Differences of these unsigned positions may wrap around; adding them back undoes that.
     reached = dict(enumerate(np.arange(len(nodes), dtype=np.min_scalar_type(len(nodes)))))
@@ -123,7 +124,7 @@ def _descend(nodes: np.ndarray, columns: np.ndarray) -> np.ndarray:
 
 
 def _is_missing(values: np.ndarray) -> np.ndarray:
-    return values == 0 if values.dtype == np.uint8 else np.isnan(values)
+    return values == 0 if values.dtype.kind == "u" else np.isnan(values)
 
 
 @dataclass(frozen=True, eq=False)

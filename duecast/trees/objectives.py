@@ -13,8 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from duecast.operators.metrics import LEAST_PROBABILITY
-from duecast.operators.ranking import ndcg_pulls
-from duecast.sources.folders import pin
 from duecast.trees.batches import Batch
 
 Derivatives = tuple[np.ndarray, np.ndarray]
@@ -171,7 +169,10 @@ class PairwiseRanking(Objective):
 
 
 class LambdaRank(Objective):
-    """Pairs pull each other by what swapping them would do to their group's NDCG at ``k`` (Burges 2010)."""
+    """Pairs pull each other by what swapping them would do to their group's NDCG at ``k`` (Burges 2010).
+
+    A row's derivatives depend on its whole group, so they come from ``Standings``.
+    """
 
     name = "lambdarank"
 
@@ -179,12 +180,6 @@ class LambdaRank(Objective):
         super().__init__(outputs)
         self.k = k
 
-    def pulls(self, scored: DataFrame) -> DataFrame:
-        return ndcg_pulls(pin(scored), "group", "score", "label", "row_id", self.k)
-
-    def derivatives(self, scores, rows):
-        return np.atleast_2d(rows["pull_down"] - rows["pull_up"], rows["curvature"])
-
 
 BINARY_ERROR = RowMetric("binary_error", lambda labels, chance: (chance > 0.5) != (labels == 1))
 MULTI_ERROR = RowMetric("multi_error", lambda labels, chances: chances.argmax(axis=0) != labels)

@@ -9,6 +9,7 @@ from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +19,7 @@ from duecast.trees.batches import to_lists, to_numpy
 from duecast.trees.model import Model, reach_leaves
 from duecast.trees.objectives import RowMetric, measure_rows, objective_named
 from duecast.trees.shapley import add_contributions
+from duecast.trees.sparse import SparseRows
 
 
 def needed_features(models: Sequence[Model]) -> list[str]:
@@ -29,6 +31,20 @@ def raw_scores(frame: DataFrame, model: Model) -> Column:
     return _per_row(frame, model.feature_names, model.raw_scores)
 
 
+def sparse_raw_scores(frame: DataFrame, model: Model, names: str, dense: Sequence[str] = ()) -> Column:
+    """``raw_scores`` of rows that list their 0/1 features in the array ``names``; the ``dense`` ones are columns."""
+    indicators = sorted(set(model.feature_names) - set(dense))
+    model, known = model.widened([*dense, *indicators]), pa.array(indicators, pa.string())
+
+    @F.arrow_udf("array<double>")
+    def apply_model(vectors: pa.Array, held: pa.Array) -> pa.Array:
+        positions = pc.index_in(held.flatten(), known).fill_null(-1)
+        ones = pa.ListArray.from_arrays(pc.subtract(held.offsets, held.offsets[0]), positions)
+        return to_lists(model.raw_scores(SparseRows(np.ascontiguousarray(to_numpy(vectors).T), ones)))
+
+    return apply_model(feature_vector(frame, dense), F.coalesce(names, F.array()))
+
+
 def predictions(frame: DataFrame, *models: Model) -> Column:
     """An array with each class's probability, or a regression's one prediction; several models are averaged."""
     if len({model.num_class for model in models}) != 1:

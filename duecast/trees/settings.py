@@ -17,7 +17,8 @@ class Binning:
 
     Attributes:
         sample_rows: If set, edges are learned from about this many rows, and values that they lack may be lost.
-        categorical: Features whose values are unordered codes from 0, below ``max_bins``. They are split into sets.
+        categorical: Features whose values are unordered codes from 0. Each code has a bin, however many there are,
+            and they are split into sets.
     """
 
     max_bins: int = MAX_BINS
@@ -39,6 +40,8 @@ class TreeSettings:
         first_metric_only: Watch only the first metric for that.
         max_leaves: Leaves are split best first until there are this many.
         l1, l2: Penalties on leaf values.
+        category_smoothing: Categories are ordered by gradient over hessian plus this, which keeps rare ones away
+            from the extremes. With 0, the best of all sets is among those that are tried.
         max_step: Largest leaf value before the learning rate is applied.
         row_share: Share of rows that an iteration sees, drawn anew every ``resample_every`` iterations.
         feature_share: Share of features that a tree chooses from.
@@ -62,6 +65,7 @@ class TreeSettings:
     min_gain: float = 0.0
     l1: float = 0.0
     l2: float = 0.0
+    category_smoothing: float = 10.0
     max_step: float = math.inf
     row_share: float = 1.0
     resample_every: int = 1
@@ -88,8 +92,8 @@ class TreeSettings:
 
     def at(self, iteration: int) -> TreeSettings:
         """The settings in force at an iteration."""
-        current = {
-            name: schedule(iteration) if callable(schedule) else schedule[iteration - 1]
-            for name, schedule in self.schedules.items()
-        }
-        return replace(self, **current)
+        return replace(self, **{name: value_at(schedule, iteration) for name, schedule in self.schedules.items()})
+
+
+def value_at(schedule: Schedule, iteration: int) -> float:
+    return schedule(iteration) if callable(schedule) else schedule[iteration - 1]

@@ -8,30 +8,120 @@ from typing import NamedTuple
 
 import numpy as np
 
+from duecast.trees.batches import row_draws
 from duecast.trees.model import pack_codes, reach_leaves
 from duecast.trees.settings import TreeSettings
+from duecast.trees.sparse import SparseRows
 
 GRADIENT, HESSIAN, ROWS = range(3)
 
 # Gains below this share of a node's own score are rounding noise.
 NOISE = 1e-10
 # Gains this close to the best count as equal, so that the first of several equivalent splits always wins.
-TIE = 1e-6
-# Categories are ordered by gradient over hessian plus this, which keeps rare ones away from the extremes.
-CATEGORY_SMOOTHING = 10.0
-
-# All that comes back about a leaf. ``values`` and ``rows`` are its own and its two children's; no gain, no split.
-FINDING = np.dtype(
-    [
-        ("values", "f8", 3),
-        ("rows", "f8", 3),
-        ("gain", "f8"),
-        ("feature", "i8"),
-        ("bin", "i8"),
-        ("default_left", "i8"),
-        ("members", "S32"),
-    ]
-)
+TIE = 1e-9
+# Bins are summed in a faster way that loses a few digits.
+BIN_TIE = 1e-6
+NO_PARENT = -1
+
+
+class Finding(NamedTuple):
+    """All that comes back about a leaf. ``values`` and ``rows`` are its own and its children's; no gain, no split."""
+
+    values: list[float]
+    rows: list[float]
+    gain: float = 0.0
+    feature: int = 0
+    bin: int = 0
+    default_left: bool = False
+    members: bytes = b""
+
+
+class Level(NamedTuple):
+    """One tree's splits so far, and the leaves to examine.
+
+    Of two siblings only the smaller is ``summed``; the other is their parent less that one. Each examined leaf has
+    the number of a summed leaf in ``sources``, and in ``parents`` either ``NO_PARENT``, if it is that leaf, or its
+    parent's number among the leaves that the pass before examined. ``limits`` bound its value.
+    """
+
+    nodes: np.ndarray
+    summed: list[int]
+    sources: np.ndarray
+    parents: np.ndarray
+    limits: np.ndarray
+    is_last: bool
+
+
+@dataclass(frozen=True, eq=False)
+class Search:
+    """The search of a level among some of its tree's features. A leaf's histogram has ``width`` cells."""
+
+    settings: TreeSettings
+    level: Level
+    width: int
+
+    @property
+    def cells(self) -> int:
+        return len(self.level.summed) * self.width
+
+    def histograms(self, bins: np.ndarray | SparseRows, gradients: np.ndarray, hessians: np.ndarray) -> np.ndarray:
+        """Gradient, hessian and row sums of some rows, each as summed leaves x cells."""
+        raise NotImplementedError
+
+    def finish(self, sums: np.ndarray, earlier: np.ndarray | None) -> tuple[list[tuple], np.ndarray]:
+        """A ``Finding`` per examined leaf and their histograms, from all rows' ``sums`` and the pass before."""
+        histograms, parents = sums.reshape(3, -1, self.width)[:, self.level.sources], self.level.parents
+        if (derived := parents != NO_PARENT).any():
+            rest = earlier.reshape(3, -1, self.width)[:, parents[derived]] - histograms[:, derived]
+            histograms[:, derived] = rest * (rest[ROWS] > 0)
+        return list(map(tuple, self._best_splits(histograms))), histograms
+
+    def _best_splits(self, histograms: np.ndarray) -> list[Finding]:
+        raise NotImplementedError
+
+    def _slots(self, bins: np.ndarray | SparseRows) -> np.ndarray:
+        """Per row, the first cell of its leaf, or -1 if that is not summed."""
+        slots = np.full(len(self.level.nodes), -1)
+        slots[self.level.summed] = np.arange(len(self.level.summed)) * self.width
+        return slots.take(reach_leaves(self.level.nodes, bins))
+
+    def _gains(self, left: np.ndarray, totals: np.ndarray) -> np.ndarray:
+        """Leaves x candidates: what each split would gain, or 0 if it is not allowed."""
+        settings, right, unsplit = self.settings, totals - left, self._saved(totals)
+        gains = self._saved(left) + self._saved(right) - unsplit
+        allowed = gains > settings.min_gain + NOISE * np.abs(unsplit)
+        for side in (left, right):
+            allowed &= (side[ROWS] >= settings.min_leaf_rows) & (side[HESSIAN] >= settings.min_leaf_hessian)
+        return gains * allowed
+
+    def _choose(self, gains: np.ndarray, left: np.ndarray, totals: np.ndarray, tie: float) -> list[tuple[int, Finding]]:
+        """Per leaf, the first of its best candidates, with a finding that does not yet say how it splits."""
+        if not gains.size:
+            return [(0, Finding(*own)) for own in zip(self._value(totals).tolist(), totals[ROWS].tolist())]
+        leaf, best = np.arange(len(gains)), (gains >= gains.max(axis=1, keepdims=True) * (1 - tie)).argmax(axis=1)
+        chosen = left[:, leaf, best, None]
+        family = np.concatenate([totals, chosen, totals - chosen], axis=2)
+        found = zip(best.tolist(), self._value(family).tolist(), family[ROWS].tolist(), gains[leaf, best].tolist())
+        # Unless a node saw missing values, it will send them where most of its rows went.
+        return [(at, Finding(values, rows, gain, default_left=rows[1] >= rows[2])) for at, values, rows, gain in found]
+
+    def _value(self, sums: np.ndarray) -> np.ndarray:
+        """The best leaf value within limits."""
+        gradient, hessian = self._penalised(sums)
+        return np.clip(-gradient / hessian, self.level.limits[:, :1], self.level.limits[:, 1:])
+
+    def _saved(self, sums: np.ndarray) -> np.ndarray:
+        """Twice the loss that the best leaf value saves."""
+        gradient, hessian = self._penalised(sums)
+        if np.isinf(self.level.limits).all():
+            return gradient * gradient / hessian
+        value = self._value(sums)
+        return -value * (2 * gradient + hessian * value)
+
+    def _penalised(self, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        gradient, l1 = sums[GRADIENT], self.settings.l1
+        shrunk = gradient - gradient.clip(-l1, l1) if l1 else gradient
+        return shrunk, np.maximum(sums[HESSIAN] + self.settings.l2, 1e-15)
 
 
 class _Cuts(NamedTuple):
@@ -44,35 +134,21 @@ class _Cuts(NamedTuple):
 
 
 @dataclass(frozen=True, eq=False)
-class SplitSearch:
-    """One tree's splits so far, the leaves to examine with the limits on their values, and its features.
-
-    A histogram's cell is one bin of one feature; ``bounds`` says where each feature's cells start.
-    """
+class BinSearch(Search):
+    """Among dense features. A cell is one bin or category of a feature; ``bounds`` says where each one's start."""
 
-    settings: TreeSettings
     features: np.ndarray
     bounds: np.ndarray
     directions: np.ndarray
     gain_factors: np.ndarray
     categorical: list[int]
-    nodes: np.ndarray
-    leaves: list[int]
-    limits: np.ndarray
-
-    @property
-    def cells(self) -> int:
-        return len(self.leaves) * int(self.bounds[-1])
 
-    def histograms(self, bins: np.ndarray, gradients: np.ndarray, hessians: np.ndarray) -> np.ndarray:
-        """Gradient, hessian and row sums of some rows, each as leaves x cells."""
+    def histograms(self, bins, gradients, hessians):
         chosen = bins[self.features]
-        if len(self.nodes) > 1:
-            slots = np.full(len(self.nodes), -1, np.int32)
-            slots[self.leaves] = np.arange(len(self.leaves)) * self.bounds[-1]
-            slot = slots.take(reach_leaves(self.nodes, bins))
-            rows = np.flatnonzero(slot >= 0)
-            gradients, hessians, chosen = gradients[rows], hessians[rows], chosen.take(rows, axis=1) + slot[rows]
+        if len(self.level.nodes) > 1:
+            slots = self._slots(bins)
+            rows = np.flatnonzero(slots >= 0)
+            gradients, hessians, chosen = gradients[rows], hessians[rows], chosen.take(rows, axis=1) + slots[rows]
         # One scatter makes all three sums: gradients are the real part, and the imaginary part holds the
         # hessian on top of a unit that is too large for hessians to add up to, so its multiples count rows.
         unit = 2.0 ** math.frexp(4 * np.abs(hessians).sum())[1]
@@ -82,63 +158,30 @@ class SplitSearch:
         counts = np.rint(sums.imag / unit)
         return np.concatenate([sums.real, sums.imag - counts * unit, counts])
 
-    def best_splits(self, sums: np.ndarray) -> np.ndarray:
-        """A ``FINDING`` per leaf, from the ``histograms`` of all rows."""
-        found, histograms = np.zeros(len(self.leaves), FINDING), sums.reshape(3, len(self.leaves), -1)
+    def _best_splits(self, histograms):
         totals = histograms[:, :, : self.bounds[1]].sum(axis=2, keepdims=True)
-        found["values"][:, :1], found["rows"][:, :1] = self._value(totals), totals[ROWS]
+        histograms = histograms.copy() if self.categorical else histograms
         codes_in_order = {feature: self._order_categories(histograms, feature) for feature in self.categorical}
         cuts = self._cuts(histograms)
-        if not len(cuts.features):
-            return found
-
-        gains = self._gains(cuts, totals)
-        leaf, best = np.arange(len(found)), (gains >= gains.max(axis=1, keepdims=True) * (1 - TIE)).argmax(axis=1)
-        left = cuts.left[:, leaf, best, None]
-        children, features = np.concatenate([left, totals - left], axis=2), cuts.features[best]
-        found["gain"], found["feature"], found["bin"] = gains[leaf, best], self.features[features], cuts.bins[best]
-        found["values"][:, 1:], found["rows"][:, 1:] = self._value(children), children[ROWS]
-        # A node that saw no missing value will send them where most of its rows went.
-        saw_missing = histograms[ROWS, leaf, self.bounds[features]] > 0
-        found["default_left"] = np.where(saw_missing, cuts.takes_missing[best], np.greater_equal(*children[ROWS].T))
-        for at in np.flatnonzero(np.isin(features, self.categorical)) if self.categorical else ():
-            found["members"][at] = pack_codes(codes_in_order[features[at]][at, : found["bin"][at]])
-        return found
-
-    def _gains(self, cuts: _Cuts, totals: np.ndarray) -> np.ndarray:
-        """Leaves x candidates: what each split would gain, or 0 if it is not allowed."""
-        settings, left, right, unsplit = self.settings, cuts.left, totals - cuts.left, self._saved(totals)
-        gains = self._saved(left) + self._saved(right) - unsplit
-        allowed = gains > settings.min_gain + NOISE * np.abs(unsplit)
-        for side in (left, right):
-            allowed &= (side[ROWS] >= settings.min_leaf_rows) & (side[HESSIAN] >= settings.min_leaf_hessian)
+        gains = self._gains(cuts.left, totals) * self.gain_factors[cuts.features]
         if self.directions.any():
-            allowed &= self.directions[cuts.features] * (self._value(right) - self._value(left)) >= 0
-        return gains * allowed * self.gain_factors[cuts.features]
-
-    def _value(self, sums: np.ndarray) -> np.ndarray:
-        """The best leaf value within limits."""
-        gradient, hessian = self._penalised(sums)
-        return np.clip(-gradient / hessian, self.limits[:, :1], self.limits[:, 1:])
+            gains *= self.directions[cuts.features] * (self._value(totals - cuts.left) - self._value(cuts.left)) >= 0
 
-    def _saved(self, sums: np.ndarray) -> np.ndarray:
-        """Twice the loss that the best leaf value saves."""
-        gradient, hessian = self._penalised(sums)
-        if np.isinf(self.limits).all():
-            return gradient * gradient / hessian
-        value = self._value(sums)
-        return -value * (2 * gradient + hessian * value)
+        def described(leaf: int, cut: int, found: Finding) -> Finding:
+            feature, number = int(cuts.features[cut]), int(cuts.bins[cut])
+            if histograms[ROWS, leaf, self.bounds[feature]]:
+                found = found._replace(default_left=bool(cuts.takes_missing[cut]))
+            members = pack_codes(codes_in_order[feature][leaf, :number]) if feature in codes_in_order else b""
+            return found._replace(feature=int(self.features[feature]), bin=number, members=members)
 
-    def _penalised(self, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        gradient, l1 = sums[GRADIENT], self.settings.l1
-        shrunk = gradient - gradient.clip(-l1, l1) if l1 else gradient
-        return shrunk, np.maximum(sums[HESSIAN] + self.settings.l2, 1e-15)
+        chosen = enumerate(self._choose(gains, cuts.left, totals, BIN_TIE))
+        return [described(leaf, cut, found) if found.gain > 0 else found for leaf, (cut, found) in chosen]
 
     def _order_categories(self, histograms: np.ndarray, feature: int) -> np.ndarray:
         """Sort each leaf's cells by their Newton step, since the best set is a prefix of that order (Fisher 1958)."""
         cells = histograms[:, :, self.bounds[feature] + 1 : self.bounds[feature + 1]]
-        steps = np.where(cells[ROWS] > 0, cells[GRADIENT] / (cells[HESSIAN] + CATEGORY_SMOOTHING), np.inf)
-        codes = np.argsort(steps, axis=1, kind="stable")
+        hessians = np.maximum(cells[HESSIAN] + self.settings.category_smoothing, 1e-15)
+        codes = np.argsort(np.where(cells[ROWS] > 0, cells[GRADIENT] / hessians, np.inf), axis=1, kind="stable")
         cells[:] = np.take_along_axis(cells, codes[None], axis=2)
         return codes
 
@@ -157,3 +200,35 @@ class SplitSearch:
         left = running.take(cells, axis=2) - running.take(starts[features], axis=2)
         left[:, :, len(missing_right) :] += missing.take(feature_of[missing_left], axis=2)
         return _Cuts(features, cells - starts[features], takes_missing, left)
+
+
+@dataclass(frozen=True, eq=False)
+class IndicatorSearch(Search):
+    """Among one page of sparse indicators, from position ``first``, which is feature ``first_feature``.
+
+    A leaf's first cell has all its rows and each other cell the holders of one indicator. Only the ones are read:
+    the rows without an indicator are the difference. ``stream`` draws the tree's share of the indicators.
+    """
+
+    first: int
+    first_feature: int
+    stream: int
+
+    def histograms(self, bins, gradients, hessians):
+        slots, (holders, indicators) = self._slots(bins), bins.ones(self.first, self.width - 1)
+        rows, counted = np.flatnonzero(slots >= 0), slots[holders] >= 0
+        holders = holders[counted]
+        cells = np.concatenate([slots[rows], slots[holders] + indicators[counted] + 1])
+        rows = np.concatenate([rows, holders])
+        addends = gradients[rows], hessians[rows], np.ones(len(rows))
+        return np.concatenate([np.bincount(cells, each, self.cells) for each in addends], dtype=np.float64)
+
+    def _best_splits(self, histograms):
+        totals, held = histograms[:, :, :1], histograms[:, :, 1:]
+        usable = np.flatnonzero((held[ROWS] >= self.settings.min_leaf_rows).any(axis=0))
+        usable = usable[row_draws(usable + self.first, self.stream) < self.settings.feature_share]
+        without = totals - held.take(usable, axis=2)
+        return [
+            found._replace(feature=self.first_feature + int(usable[at]), bin=1) if found.gain > 0 else found
+            for at, found in self._choose(self._gains(without, totals), without, totals, TIE)
+        ]

@@ -12,7 +12,8 @@ import pyarrow as pa
 from duecast.trees.batches import Batch, row_draws
 from duecast.trees.dataset import Rows, bins_of
 from duecast.trees.model import reach_leaves
-from duecast.trees.objectives import Objective, RowMetric, measure_rows
+from duecast.trees.objectives import LambdaRank, Objective, RowMetric, measure_rows
+from duecast.trees.standings import Standings
 
 # Gradients are ranked by the bits of their size: first by all but the last 40, and then by 12 more at a time.
 UNREAD_BITS, DIGIT_BITS = 40, 12
@@ -52,6 +53,10 @@ class ModelSoFar:
     def first_score(self, batch: Batch) -> np.ndarray:
         return self.scores(batch)[0]
 
+    def standings(self, batch: Batch) -> Standings:
+        rows = batch.where(self.is_fitted(batch))
+        return Standings(self.name, rows, self.first_score(rows), self.objective.k)
+
     def ranking_terms(self, batch: Batch) -> pa.Table:
         scores = self.first_score(batch)
         return batch.to_table(rising=np.exp(scores), falling=np.exp(-scores)).filter(self.is_fitted(batch))
@@ -121,9 +126,13 @@ class Step:
         if not any(name in wanted for name in self.tree_names):
             return
         weights = self.sample_weights(batch)
-        rows = batch.where(weights > 0)
-        weights = weights[weights > 0] * rows["weight"]
-        gradients, hessians = self.model.objective.derivatives(self.model.scores(rows), rows)
+        is_drawn, model = weights > 0, self.model
+        rows = batch.where(is_drawn)
+        weights = weights[is_drawn] * rows["weight"]
+        if isinstance(model.objective, LambdaRank):
+            gradients, hessians = model.standings(batch).derivatives()[:, None, is_drawn[model.is_fitted(batch)]]
+        else:
+            gradients, hessians = model.objective.derivatives(model.scores(rows), rows)
         for name, gradient, hessian in zip(self.tree_names, gradients, hessians):
             if name in wanted:
                 yield name, bins_of(rows), gradient * weights, hessian * weights

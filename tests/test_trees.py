@@ -8,21 +8,23 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from duecast.sources.schemas import small_table
-from duecast.trees import batches, exact, objectives, residuals, scoring
+from duecast.trees import batches, exact, objectives, residuals, scoring, splits
 from duecast.trees.binning import learn_bins
 from duecast.trees.boosting import Learner, boost
-from duecast.trees.categories import learn_categories
 from duecast.trees.classifier import fit_classifier
 from duecast.trees.dataset import TrainingSet, hold_out
 from duecast.trees.forest import fit_forests
+from duecast.trees.hooks import Hook, scheduled
+from duecast.trees.journal import Journal
 from duecast.trees.model import nodes_from_json, nodes_to_json, reach_leaves, unpack_codes
 from duecast.trees.settings import Binning, TreeSettings
-from duecast.trees.validation import AUC, cross_validate, ndcg_at
+from duecast.trees.validation import AUC, cross_validate, fit_folds, ndcg_at
 from tests import brute_force
 from tests.comparing import assert_same_rows
 
@@ -177,11 +179,11 @@ def test_early_stopping_needs_validation_rows(frame):
         fit(frame, "y", objectives.SquaredError(), replace(SMALL, patience=2))
 
 
-def test_a_callback_can_stop_training_and_auc_is_recorded(frame, rows):
+def test_a_hook_can_stop_training_and_auc_is_recorded(frame, rows):
     settings, metrics = replace(SMALL, iterations=9, patience=5), [AUC, objectives.BINARY_ERROR]
     learner = Learner("model", objectives.BinaryLogLoss(), settings, metrics=metrics, measure_training=False)
     with TrainingSet(frame, FEATURES, "flag", part=hold_out(F.col("fold") == 0)) as data:
-        [result] = boost(data, [learner], on_iteration=lambda seen: seen[0].iteration == 2)
+        [result] = boost(data, [learner], hooks=[Hook(lambda so_far: so_far.iteration == 2 and so_far.stop())])
     held_out = rows[rows.fold == 0]
     stages = [scores[0].copy() for scores in result.model.staged_scores(matrix(held_out))]
     assert curve(result, metric="auc") == pytest.approx([brute_force.auc(scores, held_out.flag) for scores in stages])
@@ -385,7 +387,7 @@ def test_what_is_collected_grows_neither_with_partitions_nor_with_bins(frame, mo
             boost(data, [Learner("model", objectives.SquaredError(), replace(SMALL, iterations=1))])
         return sizes
 
-    few = collected(max_bins=8, rows_per_partition=600)
+    few = collected(max_bins=8, rows_per_partition=300)
     assert collected(max_bins=255, rows_per_partition=30) == few and max(few) < 300
 
 
@@ -418,22 +420,115 @@ def test_a_category_split_takes_the_best_of_all_sets(frame, rows):
     assert reach_leaves(nodes, np.array([[0, 1, 2, 3, np.nan]])).tolist() == [2, 1, 2, 1, 1]
 
 
-def test_more_categories_than_bins_share_codes_and_none_is_dropped(frame, tmp_path):
-    named = frame.withColumns({"town": F.col("a").cast("string"), "side": F.col("flag").cast("string")})
-    codes = learn_categories(named, ["town", "side"], "y", f"{tmp_path}/codes", max_bins=5).codes.rows
-    found = codes.groupBy("field").agg(F.count("value"), F.sort_array(F.collect_set("code"))).orderBy("field")
-    assert found.collect() == [("side", 2, [0, 1]), ("town", 40, [0, 1, 2, 3, 4])]
+@pytest.mark.parametrize("cities", [1_000, 70_000])
+def test_a_split_on_very_many_categories_equals_a_search_over_unmerged_values(spark, cities):
+    random = np.random.default_rng(cities)
+    city = np.r_[np.arange(cities), random.integers(0, cities, cities)]
+    y = random.normal(size=cities)[city] + random.normal(0, 0.5, len(city))
+    loans = spark.createDataFrame(pa.table({"listing_id": np.arange(len(city)), "city": city, "y": y}))
+    with TrainingSet(loans, ["city"], "y", binning=Binning(categorical=["city"])) as data:
+        stump = TreeSettings(iterations=1, learning_rate=1, max_depth=1, category_smoothing=0)
+        [result] = boost(data, [Learner("model", objectives.SquaredError(), stump)])
 
+    by_mean = pd.Series(y).groupby(city).agg(["mean", "sum", "size"]).sort_values("mean", ascending=False)
+    total, size = by_mean["sum"].cumsum()[:-1], by_mean["size"].cumsum()[:-1]
+    least = (y**2).sum() - (total**2 / size + (y.sum() - total) ** 2 / (len(y) - size)).max()
+    nodes = nodes_from_json(nodes_to_json(result.model.trees[0].nodes))
+    members = unpack_codes(nodes["members"][0])
+    assert set(members) == set(by_mean.index[: len(members)])
+    predicted = nodes["value"][reach_leaves(nodes, city[None].astype(float))]
+    assert ((predicted - y) ** 2).sum() == pytest.approx(least, rel=2e-6) == curve(result, "training")[0] * len(y)
+
+
+def test_only_the_smaller_sibling_is_summed_and_the_trees_stay_the_same(spark, frame, rows, monkeypatch):
+    summed, histograms = spark.sparkContext.accumulator(0), splits.BinSearch.histograms
+
+    def counted(search, *inputs):
+        sums = histograms(search, *inputs)
+        summed.add(int(sums[2 * search.cells :].sum()) // len(search.features))
+        return sums
+
+    monkeypatch.setattr("duecast.trees.growth.BinSearch", type("Counted", (splits.BinSearch,), {"histograms": counted}))
+    monkeypatch.setattr("duecast.trees.dataset.ROWS_WORTH_A_PARTITION", ROWS // 2)
+    settings = replace(SMALL, iterations=1, learning_rate=1.0, max_depth=4)
+    model = fit(frame, "y", objectives.SquaredError(), settings).model
+    steps = brute_force.best_first_tree(matrix(rows), rows.y.mean() - rows.y.values, np.ones(ROWS), 31, 4, 10)
+    np.testing.assert_allclose(model.raw_scores(matrix(rows))[0], rows.y.mean() + steps, atol=1e-7)
+    assert ROWS < summed.value <= ROWS + 3 * ROWS // 2
+
+
+@pytest.mark.parametrize("changes", [{"dropout": 0.3}, {"patience": 2, "learning_rate": 1.5}], ids=["dropout", "stop"])
+def test_a_stopped_fit_resumes_from_its_journal_and_gives_the_same_model(frame, tmp_path, monkeypatch, changes):
+    def described(result) -> tuple:
+        trees = [(tree.shrinkage, nodes_to_json(tree.nodes)) for tree in result.model.trees]
+        return trees, result.history, result.model.best_iteration
+
+    def add_and_count(journal, iteration, entry):
+        if iteration == 4 and len(added) == 3:
+            added.append("stop")
+            raise InterruptedError
+        added.append(iteration)
+        add(journal, iteration, entry)
+
+    settings = replace(SMALL, iterations=8, row_share=0.6, resample_every=2, feature_share=0.7, **changes)
+    learners, add, added = [Learner("model", objectives.Softmax(3), settings)], Journal.add, []
+    monkeypatch.setattr(Journal, "add", add_and_count)
+
+    def fitted(rows, journal):
+        with TrainingSet(rows, FEATURES, "grade", part=hold_out(F.col("fold") == 0)) as data:
+            return boost(data, learners, journal=journal)[0]
+
+    whole = fitted(frame, None)
+    with pytest.raises(InterruptedError):
+        fitted(frame, str(tmp_path))
+    assert described(fitted(frame.repartition(3), str(tmp_path))) == described(whole)
+    assert described(fitted(frame, str(tmp_path))) == described(whole)
+    assert added == [1, 2, 3, "stop", *range(4, whole.model.last_iteration + 1)]
+    fitted(frame.withColumn("grade", 2 - F.col("grade")), str(tmp_path))
+    assert added.count(1) == 2
+
+
+def test_hooks_run_in_their_order_and_steer_all_folds_of_a_continued_model(frame, rows):
+    def noting(name: str, **when) -> Hook:
+        return Hook(lambda so_far: calls.append((so_far.iteration, name, len(so_far.mean_curve("l2")))), **when)
+
+    old, calls = fit(frame, "y", objectives.SquaredError(), SMALL).model, []
+    hooks = [
+        noting("late", order=2),
+        Hook(lambda so_far: so_far.iteration == 2 and so_far.stop()),
+        noting("early", order=1),
+        noting("before", before=True, order=9),
+        scheduled(learning_rate=[0.3, 0.1], max_depth=lambda iteration: iteration),
+    ]
+    learner = Learner("model", objectives.SquaredError(), SMALL, continues=old, measure_start=True)
+    fits = fit_folds(frame, FEATURES, "y", 4, learner, hooks)
+    assert calls == [(at, name, at + (name != "before")) for at in (1, 2) for name in ("before", "early", "late")]
+    for fold, result in enumerate(fits):
+        assert [(tree.shrinkage, len(tree.nodes) > 3) for tree in result.model.trees[3:]] == [(0.3, False), (0.1, True)]
+        held_out = rows[rows.fold == fold]
+        errors = [((scores[0] - held_out.y) ** 2).mean() for scores in result.model.staged_scores(matrix(held_out))]
+        np.testing.assert_allclose(curve(result), errors[2:])
 
-def test_lambdarank_fits_the_pulls_of_all_pairs(frame, rows):
-    settings = replace(SMALL, iterations=2, min_leaf_rows=40)
-    model = fit(frame, "grade", objectives.LambdaRank(k=4), settings, group="day").model
-    scores = np.zeros(ROWS)
-    for _ in range(settings.iterations):
-        pulls = brute_force.ndcg_pulls(rows.day, scores, rows.grade, rows.listing_id, 4)
-        gradients = (pulls.pull_down - pulls.pull_up).values
-        scores += 0.5 * brute_force.best_first_tree(matrix(rows), gradients, pulls.curvature.values, 31, 2, 40)
-    np.testing.assert_allclose(model.raw_scores(matrix(rows))[0], scores, atol=1e-7)
+
+@pytest.mark.parametrize(
+    ("partition_rows", "shipped_rows"), [(ROWS, ROWS), (75, ROWS), (200, 5)], ids=["one block", "blocks", "many groups"]
+)
+def test_lambdarank_fits_the_pulls_of_all_pairs(frame, rows, monkeypatch, partition_rows, shipped_rows):
+    monkeypatch.setattr("duecast.trees.dataset.BYTES_PER_PARTITION", partition_rows * 45)
+    monkeypatch.setattr("duecast.trees.dataset.MAX_SHIPPED_ROWS", shipped_rows)
+    settings, cutoffs = replace(SMALL, iterations=2, min_leaf_rows=40), {9: 4, 1: 2}
+    learners = [Learner(f"@{k}", objectives.LambdaRank(k=k), settings, {"out": part}) for part, k in cutoffs.items()]
+    with TrainingSet(frame, FEATURES, "grade", group="day", part="fold") as data:
+        fits = boost(data, learners)
+        assert data.blocks.count() == ROWS // partition_rows
+    for (part, k), result in zip(cutoffs.items(), fits):
+        own = rows[rows.fold != part].reset_index()
+        scores = np.zeros(len(own))
+        for _ in range(settings.iterations):
+            pulls = brute_force.ndcg_pulls(own.day, scores, own.grade, own.listing_id, k)
+            gradients = (pulls.pull_down - pulls.pull_up).values
+            scores += 0.5 * brute_force.best_first_tree(matrix(own), gradients, pulls.curvature.values, 31, 2, 40)
+        np.testing.assert_allclose(result.model.raw_scores(matrix(own))[0], scores, atol=1e-7)
 
 
 @pytest.mark.parametrize(("first_only", "stopped_by", "last"), [(False, ("b", "stuck"), 3), (True, ("b", "l2"), 4)])
