@@ -25,7 +25,9 @@ class SubwordSettings:
     buckets: int = 1 << 18
     dimensions: int = 8
     character_grams: tuple[int, ...] = (3, 4)
-    updates: int = 16_000
+    # Every text is visited once per epoch at least, and more often if there are too few for that many updates.
+    epochs: int = 2
+    min_updates: int = 16_000
     learning_rate: float = 0.2
     # One feature is a tiny share of a text's mean, so embeddings need far larger steps than the softmax layer.
     embedding_rate: float = 200.0
@@ -47,14 +49,14 @@ class SubwordModel:
         output = random.normal(0, settings.dimensions**-0.5, (settings.dimensions, classes)).astype(np.float32)
         bias = np.zeros(classes, np.float32)
         bags = [bag for rows in slices(texts) for bag in _Features(texts[rows], settings).bags()]
-        order = random.permutation(settings.updates) % len(bags) if bags else []
+        order = random.permutation(max(settings.epochs * len(bags), settings.min_updates)) % len(bags) if bags else []
         for update, text in enumerate(order):
             buckets, shares = bags[text]
             vectors = embeddings.take(buckets, axis=0)
             mean = shares @ vectors
             error = _softmax(mean @ output + bias)
             error[labels[text]] -= 1
-            error *= 1 - update / settings.updates
+            error *= 1 - update / len(order)
             # A text with few distinct features would otherwise throw them far.
             rate = settings.embedding_rate / (1 + settings.embedding_rate * (shares @ shares))
             embeddings[buckets] = vectors - np.outer(rate * shares, output @ error)
