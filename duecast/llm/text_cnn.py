@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 
 from duecast.llm.arrays import offsets_of, owners, ranges, run_starts
 from duecast.llm.tasks import slices
-from duecast.llm.words import NOT_PUNCTUATION, Words, hash_words
+from duecast.llm.words import Words, hash_words
 
 BLANK = 0
 POOLED_AT_ONCE = 32_768
@@ -31,6 +31,8 @@ class CnnSettings:
     batch_documents: int = 32
     learning_rate: float = 0.02
     embedding_rate: float = 0.1
+    # Scores are shifted so that 0.5 is the best cut if a missed positive costs as much as this many false alarms.
+    miss_cost: float = 8.0
     seed: int = 0
 
 
@@ -62,7 +64,7 @@ class TextCnn:
         documents = [document for rows, offsets in encoded for document in np.split(rows, offsets[1:])[:-1]]
         if classes := [np.flatnonzero(positive == label) for label in np.unique(positive)]:
             network._descend(documents, positive, classes)
-        network.output_bias += np.log(_odds(positive))
+        network.output_bias += np.log(_odds(positive) * settings.miss_cost)
         return network
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
@@ -78,7 +80,7 @@ class TextCnn:
 
     def _encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Embedding rows and offsets. Blanks before and after each text keep filters from reaching the next."""
-        words = _words(texts)
+        words = Words.as_read(texts)
         distinct, places = words.vocabulary()
         known = pc.index_in(pa.array(_buckets(distinct)), value_set=pa.array(self.buckets))
         offsets = offsets_of(words.counts + 2 * self.reach)
@@ -126,10 +128,6 @@ class TextCnn:
         return [to_filters, to_pooled.sum(axis=0), error @ pooled, error.sum(keepdims=True)], windows, to_inputs
 
 
-def _words(texts: pa.Array) -> Words:
-    return Words.of(pc.utf8_lower(texts), NOT_PUNCTUATION)
-
-
 def _buckets(words: pa.LargeBinaryArray) -> np.ndarray:
     return hash_words(words).astype(np.uint32)
 
@@ -138,7 +136,7 @@ def _bucket_log_odds(texts: pa.Array, positive: np.ndarray, min_documents: int)
     """The buckets in enough texts, and how much each raises the odds of the positive class."""
     seen, in_positive = [], []
     for rows in slices(texts):
-        words = _words(texts[rows])
+        words = Words.as_read(texts[rows])
         distinct, places = words.vocabulary()
         pairs = np.sort(owners(words.counts) << 32 | _buckets(distinct)[places])
         pairs = pairs[run_starts(pairs)]

@@ -16,6 +16,11 @@ from duecast.llm.arrays import from_binary, offsets_of, ranges, to_binary
 NOT_SPACE = bytes(not bytes([byte]).isspace() for byte in range(256))
 NOT_PUNCTUATION = bytes(byte > 0x7F or bytes([byte]).isalnum() for byte in range(256))
 
+# Soft hyphens and joiners stand within words. The zero-width space, which parts them, is not among these.
+_INVISIBLE = r"[^\P{Cf}\x{200B}]"
+# A character of a script that is written without spaces.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\x{30FC}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]\pM*"
+
 
 @dataclass(frozen=True)
 class Words:
@@ -37,6 +42,23 @@ class Words:
         values = to_binary(letters, np.append(np.flatnonzero(opens[inside]), len(letters)))
         return cls(values, np.searchsorted(np.flatnonzero(opens), bounds))
 
+    @classmethod
+    def as_read(cls, texts: pa.Array | pa.ChunkedArray) -> Words:
+        """Words whatever their typography: in lower case and one Unicode form, parted by any space or sign.
+
+        A script without spaces gives each of its characters and each pair of neighbours. Only the distinct runs
+        between ASCII separators take this slower way.
+        """
+        runs = cls.of(texts, NOT_PUNCTUATION, lower=True)
+        distinct, places = runs.vocabulary()
+        plain = pc.replace_substring_regex(distinct.view(pa.large_string()), _INVISIBLE, "")
+        plain = pc.utf8_lower(pc.utf8_normalize(pc.replace_substring_regex(plain, r"[^\pL\pM\pN]", " "), "NFKD"))
+        plain = pc.replace_substring_regex(plain, f"(?:{_UNSPACED})+", r" \0 ")
+        # The outer copies of neighbouring characters run together into their pair.
+        parts = cls.of(pc.replace_substring_regex(plain, _UNSPACED, r"\0 \0 \0"))
+        counts = parts.counts[places]
+        return cls(parts.values.take(ranges(parts.offsets[places], counts)), offsets_of(counts)[runs.offsets])
+
     @property
     def counts(self) -> np.ndarray:
         return np.diff(self.offsets)

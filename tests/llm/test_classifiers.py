@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+import random
+import re
+import unicodedata
 import zlib
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from duecast.llm import queries, text_cnn
+from duecast.llm.arrays import GOLDEN, mix
 from duecast.llm.labelled import SampleBounds, known_labels, labelled_sample
-from duecast.llm.subword_model import SubwordModel, SubwordSettings
+from duecast.llm.subword_model import END_OF_TEXT, FIRST_HASHED, SAME_WORD_AGAIN, SubwordModel, SubwordSettings
 from duecast.llm.text_cnn import CnnSettings, TextCnn
 from duecast.llm.toxicity import calibrate_thresholds
 from tests.llm.corpora import assert_rows, frame, odd_documents, prose, write_corpus
@@ -53,7 +59,7 @@ def test_held_out_labels_are_predicted_and_never_read(spark, tmp_path, query, ho
 
 
 @pytest.mark.parametrize(
-    "query, label, least", [(queries.quality_scores, "quality", 0.97), (queries.toxicity_scores, "toxic", 0.85)]
+    "query, label, least", [(queries.quality_scores, "quality", 0.97), (queries.toxicity_scores, "toxic", 0.9)]
 )
 def test_both_classes_are_found_in_a_corpus_of_four_languages(spark, data_root, query, label, least):
     folder = str(data_root / "sf0.1")
@@ -87,6 +93,74 @@ def test_wide_filters_learn_a_phrase_wherever_it_stands(monkeypatch):
     assert [network.probabilities(unseen[i : i + 1])[0] for i in range(4)] == pytest.approx(whole, abs=1e-5)
 
 
+def test_typography_does_not_change_a_toxicity_score():
+    texts = [text for _, text in marked_corpus()[0]]
+    network = TextCnn.fit(pa.array(texts), np.arange(400) % 6 == 0, CnnSettings())
+    plain = network.probabilities(pa.array(texts))
+    assert ((plain > 0.5) == (np.arange(400) % 6 == 0)).all()
+    for dressed in (
+        lambda text: " ".join(f"“{word}”" for word in text.split()),
+        lambda text: text.replace(" ", "\N{NO-BREAK SPACE}"),
+        lambda text: text.replace(" ", "—🙂™").replace("r", "r\N{SOFT HYPHEN}"),
+        lambda text: unicodedata.normalize("NFD", text).replace("a", "\N{FULLWIDTH LATIN CAPITAL LETTER A}"),
+    ):
+        np.testing.assert_array_equal(network.probabilities(pa.array(map(dressed, texts))), plain)
+
+
+def test_an_insult_is_learned_in_a_script_without_spaces():
+    # Made-up text, in which the insult's characters are harmless alone and in the other order.
+    draw, characters = random.Random(0), [chr(0x4E00 + number) for number in range(300)]
+    marks = ["龜鼠" if number % 5 == 0 else "鼠龜" for number in range(500)]
+    texts = pa.array([mark.join("".join(draw.choices(characters, k=size)) for size in (30, 9)) for mark in marks])
+    toxic = np.arange(500) % 5 == 0
+    network = TextCnn.fit(texts[:400], toxic[:400], CnnSettings())
+    assert ((network.probabilities(texts[400:]) > 0.5) == toxic[400:]).all()
+
+
+def test_a_toxicity_score_equals_a_plain_forward_pass():
+    texts = [text for _, text in marked_corpus()[0][:60]]
+    network = TextCnn.fit(pa.array(texts), np.arange(60) % 6 == 0, CnnSettings(updates=30))
+    vectors, blank = dict(zip(network.buckets.tolist(), network.embeddings[1:])), np.zeros(8)
+
+    def score(text: str) -> float:
+        buckets = [xxhash.xxh3_64_intdigest(word) % 2**32 for word in re.findall("[a-z]+", text.lower())]
+        words = [*[blank] * 3, *[vectors.get(bucket, blank) for bucket in buckets], *[blank] * 3]
+        responses = [network.filters @ np.concatenate(words[at : at + 3]) for at in range(len(words) - 2)]
+        pooled = np.maximum(np.max(responses, axis=0) + network.filter_bias, 0)
+        return 1 / (1 + np.exp(-(pooled @ network.output + network.output_bias[0])))
+
+    unseen = ["", "ka", "Ka lo, grobnik! unknown mi", "ti " * 50 + "flarp"]
+    assert network.probabilities(pa.array(unseen)) == pytest.approx(list(map(score, unseen)), abs=1e-5)
+
+
+def test_a_quality_score_equals_a_plain_forward_pass():
+    settings, texts = SubwordSettings(min_updates=200), [text for _, text in marked_corpus()[0][:60]]
+    model = SubwordModel.fit(pa.array(texts), (np.arange(60) % 7 > 0).astype(int), 2, settings)
+
+    def bucket(*numbers: int) -> int:
+        combined = reduce(lambda total, number: (total * int(GOLDEN) + number) % 2**64, numbers)
+        return int(mix(np.array([combined], np.uint64))[0]) % (settings.buckets - FIRST_HASHED) + FIRST_HASHED
+
+    def score(text: str) -> float:
+        hashes, buckets = [xxhash.xxh3_64_intdigest(word) for word in text.split()], [END_OF_TEXT]
+        for word, before, own in zip(text.split(), [0, *hashes], hashes):
+            grams = [f" {word} "[at : at + size] for size in (3, 4) for at in range(len(word) + 3 - size)]
+            buckets += [bucket(own), SAME_WORD_AGAIN if before == own else bucket(before, own)]
+            buckets += [bucket(*map(ord, gram)) for gram in grams]
+        odds = np.exp(model.embeddings[buckets].mean(axis=0) @ model.output + model.bias)
+        return odds[1] / odds.sum()
+
+    unseen = ["", "a", "ka ka ### néru Unknown", texts[7]]
+    assert model.probabilities(pa.array(unseen))[:, 1] == pytest.approx(list(map(score, unseen)), abs=1e-4)
+
+
+def test_every_text_of_a_large_sample_is_learned_from():
+    settings, texts = SubwordSettings(min_updates=100), pa.array([f"word{number}" for number in range(300)])
+    labels = np.arange(300) % 2
+    models = [SubwordModel.fit(texts, own, 2, settings) for own in (labels, np.r_[labels[:-1], 0])]
+    assert not np.array_equal(models[0].embeddings, models[1].embeddings)
+
+
 def test_gradients_match_finite_differences():
     draw, network = np.random.default_rng(0), TextCnn(np.arange(20, dtype=np.uint32), CnnSettings())
     network.embeddings = draw.normal(size=network.embeddings.shape)
@@ -112,6 +186,6 @@ def test_gradients_match_finite_differences():
 def test_subwords_carry_over_to_unseen_words_of_any_number_of_classes():
     endings = ["ing", "ión", "heit"]
     texts = [" ".join(word + endings[n % 3] for word in prose(n, 8).split()) for n in range(90)]
-    model = SubwordModel.fit(pa.array(texts), np.arange(90) % 3, 3, SubwordSettings(updates=1_000))
+    model = SubwordModel.fit(pa.array(texts), np.arange(90) % 3, 3, SubwordSettings(min_updates=1_000))
     chances = model.probabilities(pa.array([f"qq{ending} www{ending}" for ending in endings]))
     assert chances.argmax(axis=1).tolist() == [0, 1, 2] and chances.sum(axis=1) == pytest.approx(1)
