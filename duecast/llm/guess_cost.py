@@ -50,6 +50,8 @@ YEARS, DATE_FORMATS = 100, 12
 MIN_WORD, MIN_WALK = 2, 3
 # Each segment also costs the choice of its pattern.
 SEGMENT_BITS = 1.0
+# Segmenting takes a few hundred bytes a character, so longer values are priced a stretch at a time.
+STRETCH = 1 << 16
 
 
 class Segment(NamedTuple):
@@ -68,8 +70,9 @@ class GuessCost:
         self._prefixes = {word[:end] for word in self._ranks for end in range(MIN_WORD, len(word) + 1)}
 
     def bits(self, value: str) -> float:
-        """The base-2 logarithm of the guesses that ``value`` takes; 0 for the empty string."""
-        return sum(segment.bits + SEGMENT_BITS for segment in self.cheapest(value))
+        """The base-2 logarithm of the guesses that ``value`` takes, whatever its length; 0 if it is empty."""
+        stretches = (value[start : start + STRETCH] for start in range(0, len(value), STRETCH))
+        return sum(segment.bits + SEGMENT_BITS for stretch in stretches for segment in self.cheapest(stretch))
 
     def cheapest(self, value: str) -> list[Segment]:
         ending_at = defaultdict(list)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Sequence
+from functools import cache
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -70,8 +71,9 @@ SPAN_LISTS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end"
 def find_secrets(documents: DataFrame, dictionary: Sequence[str] | None = None) -> DataFrame:
     """(doc_id, spans, redacted) for every row, repeated or not. Null is the empty text, which has no spans.
 
-    A span is (kind, start, end, bits), in order of start and then of ``KINDS``; ``bits`` is the guess cost of its
-    secret. A format's span is its whole match; ``guessable`` and ``strong`` spans are just the value.
+    A span is (kind, start, end, bits), in order of start and then of ``KINDS``; ``bits`` is the guess cost of a value
+    in a credential's place, and null for a bare key or number.
+    A format's span is its whole match; ``guessable`` and ``strong`` spans are just the value.
     ``dictionary`` lists ordinary words, commonest first, and defaults to ``frequent_words`` of the documents.
     """
     cost = ship(documents.sparkSession, GuessCost(frequent_words(documents) if dictionary is None else dictionary))
@@ -107,15 +109,16 @@ def frequent_words(documents: DataFrame, count: int = DICTIONARY_WORDS) -> list[
     return chosen.sort_by([("uses", "descending"), ("word", "ascending")])["word"].to_pylist()
 
 
-def _spans(text: str, cost: GuessCost) -> list[tuple[str, int, int, float]]:
+def _spans(text: str, cost: GuessCost) -> list[tuple[str, int, int, float | None]]:
+    price = cache(cost.bits)
     spans = {
-        (kind, *match.span(), cost.bits(match[group]))
+        (kind, *match.span(), price(match[group]) if group else None)
         for kind, (pattern, group, min_length) in FORMATS.items()
         for match in pattern.finditer(text)
         if len(match[group]) >= min_length
     }
     for match in (match for context in CONTEXTS for match in context.finditer(text)):
         value = match[match.lastindex]
-        if len(value) >= MIN_VALUE and not STAND_IN.fullmatch(value) and (bits := cost.bits(value)) >= GUESSABLE_BITS:
+        if len(value) >= MIN_VALUE and not STAND_IN.fullmatch(value) and (bits := price(value)) >= GUESSABLE_BITS:
             spans.add(("strong" if bits >= STRONG_BITS else "guessable", *match.span(match.lastindex), bits))
     return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0]), span[2]))

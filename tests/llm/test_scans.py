@@ -32,12 +32,33 @@ def jumbles(parts: list[str]) -> list[tuple[int, str]]:
     return [(doc_id, "".join(draw.choices(parts, k=draw.randrange(40)))) for doc_id in range(1_500)]
 
 
+def assert_lists_base_spans(report, documents, base_spans, added_kinds: set[str]) -> None:
+    listed = dict(report.select("doc_id", "spans").collect())
+    for doc_id, text in documents:
+        base = [":".join(map(str, span)) for span in base_spans(text)]
+        spans = list(filter(None, listed[doc_id].split(",")))
+        assert [span for span in spans if span in base] == base
+        for kind, start, end in (span.split(":") for span in spans if span not in base):
+            assert kind in added_kinds and 0 <= int(start) < int(end) <= len(text)
+
+
 def test_secret_formats_match_brute_force(spark, tmp_path):
     documents = [*jumbles(SECRET_PARTS), *odd_documents(), (8000, "token=" + "ab12" * 20_000)]
     kinds = ["assign", "access", "hex"]
     expected = [brute_force.span_report(doc_id, brute_force.secret_spans(text), kinds) for doc_id, text in documents]
     assert all(any(row[column] for row in expected) for column in (1, 2, 3))
-    assert_rows(queries.secret_scan(spark, write_corpus(tmp_path, documents)).drop("spans", "weakest_bits"), expected)
+    report = queries.secret_scan(spark, write_corpus(tmp_path, documents))
+    assert_rows(report.drop("spans", "weakest_bits"), expected)
+    assert_lists_base_spans(report, documents[:1_500], brute_force.secret_spans, {"guessable", "strong"})
+
+
+def test_only_values_in_a_credentials_place_are_priced_and_those_whole(spark, monkeypatch):
+    monkeypatch.setattr("duecast.llm.guess_cost.STRETCH", 100)
+    noise = random.Random(2).randbytes(500).hex()
+    texts = [noise, f"token={'0' * 1_000}", f"token={'0' * 1_000}{noise}"]
+    found = find_secrets(frame(spark, list(enumerate(texts))), dictionary=[]).orderBy("doc_id").collect()
+    bare, dull, noisy = (row.spans[0] for row in found)
+    assert bare == ("hex", 0, 1_000, None) and dull.bits < 200 and noisy.bits > 4_000
 
 
 def test_values_that_are_hard_to_guess_are_redacted(spark):
@@ -97,7 +118,9 @@ def test_personal_data_rules_match_brute_force(spark, tmp_path):
     kinds = ["email", "ip", "card", "phone"]
     expected = [brute_force.span_report(doc_id, brute_force.personal_spans(text), kinds) for doc_id, text in documents]
     assert all(any(row[column] for row in expected) for column in (1, 2, 3, 4))
-    assert_rows(queries.personal_data(spark, write_corpus(tmp_path, documents)).drop("spans"), expected)
+    report = queries.personal_data(spark, write_corpus(tmp_path, documents))
+    assert_rows(report.drop("spans"), expected)
+    assert_lists_base_spans(report, documents[:1_500], brute_force.personal_spans, set(kinds))
 
 
 def test_the_trees_add_other_formats_and_leave_look_alikes(spark):
