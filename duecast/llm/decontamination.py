@@ -2,8 +2,11 @@
 
 Each shard of a few megabytes of documents gets a suffix array over its words, in the task that reads it. Every
 suffix of every benchmark item is searched in every shard, which gives its longest verbatim match and all places
-where its first words occur. Documents are never shuffled. The benchmark is measured and sent to the executors
-in parts of bounded size, and the corpus is read once per part.
+where its first words occur. The corpus is read once, whatever the size of the benchmark.
+
+A benchmark that is measured to be small goes to every task, and no document is shuffled. Of a larger one only a Bloom
+filter of its windows does. The documents that pass it are dealt into shards, and a join on the windows' hashes brings
+each shard just the items whose suffixes can match in it.
 
 Words are runs of digits, letters and any characters beyond ASCII, with A-Z in lower case.
 """
@@ -11,26 +14,27 @@ Words are runs of digits, letters and any characters beyond ASCII, with A-Z in l
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from functools import reduce
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duecast.llm.arrays import offsets_of, owners, ranges
+from duecast.llm.arrays import GOLDEN, mix, offsets_of, owners, ranges
+from duecast.llm.key_filter import KeyFilter
 from duecast.llm.rows import ROW_KEY, drop_rows, row_key
 from duecast.llm.suffix_array import BREAK, SuffixSearch
-from duecast.llm.tasks import ship, slices, text_or_empty, text_udf, texts_of
+from duecast.llm.tasks import ship, slices, stash, text_or_empty, text_udf, texts_of
 from duecast.llm.words import NOT_PUNCTUATION, Words
+from duecast.operators.joins import Lookup
 
 SHARD_BYTES = 3 << 20
 PART_BYTES = 4 << 20
 OVERLAP = "n_words bigint, spans array<struct<start: bigint, end: bigint>>, items array<string>"
 MATCHES = "item_id string, item_start bigint, length bigint, doc_id bigint, doc_start bigint"
+WINDOWS = "n_words bigint, keys array<bigint>"
 
 
 def find_contamination(
@@ -43,12 +47,13 @@ def find_contamination(
     ids of those items as strings; an item without an id is called "". A document is contaminated if at least one
     word in ``words_per_hit`` is hit. Null and empty texts, on either side, have no words and match nothing.
     """
-    texts = texts_of(documents)
-    first, *others = [
-        texts.select("doc_id", row_key(), _overlap(part, window).alias("found")).select("doc_id", ROW_KEY, "found.*")
-        for part in _parts(benchmark, part_bytes)
-    ]
-    found = _add_overlaps(first, reduce(DataFrame.unionByName, others)) if others else first
+    texts, (items, is_small) = texts_of(documents), _items(benchmark, part_bytes)
+    if is_small:
+        part = ship(documents.sparkSession, _BenchmarkPart(items.toArrow()))
+        overlap = text_udf(lambda some: _Shard(some, part.value).overlap(window), OVERLAP, SHARD_BYTES)
+        found = texts.select("doc_id", row_key(), overlap("text").alias("found")).select("doc_id", ROW_KEY, "found.*")
+    else:
+        found = _routed_overlaps(texts, items, window, part_bytes)
     found = found.withColumns({"spans": F.array_sort("spans"), "items": F.array_sort(F.array_distinct("items"))})
     counted = found.withColumn("n_hit", _covered(F.col("spans")))
     contaminated = (F.col("n_hit") > 0) & (F.col("n_hit") * words_per_hit >= F.col("n_words"))
@@ -67,16 +72,20 @@ def longest_matches(
 
     Suffixes that match fewer than ``min_words`` words have no row. Of equally long matches, any one is named.
     """
+    texts, (items, is_small), min_words = texts_of(documents), _items(benchmark, part_bytes), max(min_words, 1)
 
-    def search(part: Broadcast) -> DataFrame:
-        def in_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for rows in slices(batch["text"], SHARD_BYTES):
-                    yield _Shard(batch["text"][rows], part.value).longest(batch["doc_id"][rows], max(min_words, 1))
+    def longest(shard: _Shard, rows: pa.RecordBatch) -> pa.RecordBatch:
+        return shard.longest(rows["doc_id"], min_words)
 
-        return texts_of(documents).mapInArrow(in_shards, MATCHES)
+    def where_read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shards = (batch[rows] for batch in batches for rows in slices(batch["text"], SHARD_BYTES))
+        return (longest(_Shard(rows["text"], part.value), rows) for rows in shards)
 
-    matches = reduce(DataFrame.unionByName, map(search, _parts(benchmark, part_bytes)))
+    if is_small:
+        part = ship(documents.sparkSession, _BenchmarkPart(items.toArrow()))
+        matches = texts.mapInArrow(where_read, MATCHES)
+    else:
+        matches = _Routing(texts, items, min_words).search(longest, MATCHES, part_bytes)
     best = F.max(F.struct("length", "doc_id", "doc_start")).alias("best")
     return matches.groupBy("item_id", "item_start").agg(best).select("item_id", "item_start", "best.*")
 
@@ -151,27 +160,94 @@ class _Shard:
         return pa.ListArray.from_arrays(offsets.astype(np.int32), values)
 
 
-def _parts(benchmark: DataFrame, part_bytes: int) -> list[Broadcast]:
-    """The benchmark's distinct items, dealt into broadcasts of about ``part_bytes``."""
+class _Routing:
+    """Brings documents and the items of a large benchmark together where they may share a window.
+
+    ``screened`` has every document's ``n_words``. Only those with ``keys`` that pass the filter keep their text.
+    """
+
+    def __init__(self, texts: DataFrame, items: DataFrame, window: int):
+        keys = text_udf(lambda some: _item_windows(some, window), WINDOWS)("text")
+        self.items = stash(items.withColumns({"item": F.monotonically_increasing_id(), "own": keys}), "items")
+        self.windows = self.items.select("item", F.explode(F.array_distinct("own.keys")).alias("key"))
+        widths = self.items.agg(F.collect_set(F.nullifzero(F.least("own.n_words", F.lit(window))))).first()[0]
+        known = ship(texts.sparkSession, KeyFilter(self.windows.select("key")))
+
+        screen = text_udf(lambda some: _passing_windows(some, widths, known.value), WINDOWS)
+        screened = texts.select("*", row_key(), screen("text").alias("found")).select("*", "found.*").drop("found")
+        self.screened = stash(screened.withColumn("text", F.when(F.size("keys") > 0, F.col("text"))), "screened")
+
+    def search(self, report: Callable[[_Shard, pa.RecordBatch], pa.RecordBatch], schema: str, limit: int) -> DataFrame:
+        """The ``report`` of each shard. One that needs over ``limit`` bytes of items is copied to several tasks."""
+        suspects = self.screened.dropna(subset="text")
+        [[size]] = suspects.agg(F.zeroifnull(F.sum(F.octet_length("text")))).collect()
+        suspects = suspects.withColumn("shard", F.pmod(F.xxhash64(ROW_KEY), math.ceil(size / SHARD_BYTES) or 1))
+        asked = suspects.select("shard", F.explode("keys").alias("key")).distinct().join(self.windows, "key")
+        sent = stash(asked.select("shard", "item").distinct(), "routes").join(self.items.drop("own"), "item")
+        parts = stash(sent.groupBy("shard").agg(F.ceil(F.sum(F.octet_length("text")) / limit).alias("parts")), "parts")
+
+        def in_shard(documents: pa.Table, items: pa.Table) -> pa.Table:
+            [rows] = documents.combine_chunks().to_batches()
+            return pa.table(report(_Shard(rows["text"], _BenchmarkPart(items)), rows))
+
+        sent = sent.join(parts, "shard").select("shard", F.pmod(F.xxhash64("item"), "parts"), "item_id", "text")
+        sent = sent.toDF("shard", "part", "item_id", "text")
+        suspects = suspects.select("shard", ROW_KEY, "doc_id", "text").distinct().join(parts, "shard")
+        suspects = suspects.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        return suspects.groupBy("shard", "part").cogroup(sent.groupBy("shard", "part")).applyInArrow(in_shard, schema)
+
+
+def _items(benchmark: DataFrame, part_bytes: int) -> tuple[DataFrame, bool]:
+    """The benchmark's distinct items, and whether they are few enough to be sent to every task."""
     item_id = F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id")
     items = benchmark.select(item_id, text_or_empty().alias("text"))
     [[size]] = items.agg(F.zeroifnull(F.sum(F.octet_length("item_id") + F.octet_length("text")))).collect()
-    count = max(1, math.ceil(size / part_bytes))
-    parts = (items.where(F.pmod(F.xxhash64("item_id", "text"), count) == part).distinct() for part in range(count))
-    return [ship(benchmark.sparkSession, _BenchmarkPart(part.toArrow())) for part in parts]
+    return items.distinct(), size <= part_bytes
+
+
+def _window_keys(words: Words, widths: Sequence[int]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each width: where its windows start, and their hashes."""
+    hashes = words.hashes()
+    rolled = np.zeros(len(hashes) + 1, np.uint64)
+    for width in range(1, max(widths, default=0) + 1):
+        rolled = rolled[:-1] * GOLDEN + hashes[width - 1 :]
+        if width in widths:
+            starts = words.window_starts(width)
+            yield width, starts, mix(rolled[starts]).view(np.int64)
+
+
+def _item_windows(texts: pa.Array, window: int) -> pa.StructArray:
+    words = Words.of(texts, NOT_PUNCTUATION, lower=True)
+    widths = np.minimum(words.counts, window)
+    own = widths.repeat(words.counts)
+    return _by_text(words, widths.tolist(), lambda width, starts, _: own[starts] == width)
+
+
+def _passing_windows(texts: pa.Array, widths: Sequence[int], known: KeyFilter) -> pa.StructArray:
+    return _by_text(Words.of(texts, NOT_PUNCTUATION, lower=True), widths, lambda _, __, keys: known.passing(keys))
+
 
+def _by_text(words: Words, widths: Sequence[int], choose: Callable[..., np.ndarray]) -> pa.StructArray:
+    """Per text, its number of words and the keys of its chosen windows."""
+    chosen = [np.zeros((2, 0), np.int64)]
+    for width, starts, keys in _window_keys(words, widths):
+        wanted = choose(width, starts, keys)
+        chosen.append(np.array([starts[wanted], keys[wanted]]))
+    starts, keys = np.hstack(chosen)
+    offsets = np.searchsorted(np.sort(starts), words.offsets).astype(np.int32)
+    lists = pa.ListArray.from_arrays(offsets, keys[starts.argsort()])
+    return pa.StructArray.from_arrays([words.counts, lists], ["n_words", "keys"])
 
-def _overlap(part: Broadcast, window: int) -> Column:
-    return text_udf(lambda texts: _Shard(texts, part.value).overlap(window), OVERLAP, SHARD_BYTES)("text")
 
+def _routed_overlaps(texts: DataFrame, items: DataFrame, window: int, part_bytes: int) -> DataFrame:
+    def overlap(shard: _Shard, rows: pa.RecordBatch) -> pa.RecordBatch:
+        return pa.RecordBatch.from_struct_array(shard.overlap(window)).append_column(ROW_KEY, rows[ROW_KEY])
 
-def _add_overlaps(found: DataFrame, more: DataFrame) -> DataFrame:
-    lists = ["spans", "items"]
-    hits = more.where(F.size("spans") > 0).groupBy(ROW_KEY)
-    extra = hits.agg(*[F.flatten(F.collect_set(name)).alias(f"more_{name}") for name in lists])
-    return found.join(extra, ROW_KEY, "left").withColumns(
-        {name: F.coalesce(F.concat(name, f"more_{name}"), name) for name in lists}
-    )
+    routing, lists = _Routing(texts, items, window), ["spans", "items"]
+    hits = routing.search(overlap, f"{OVERLAP}, {ROW_KEY} string", part_bytes).where(F.size("spans") > 0)
+    merged = hits.groupBy(ROW_KEY).agg(*[F.flatten(F.collect_set(name)).alias(name) for name in lists])
+    found = Lookup.of(merged).attach_to(routing.screened.select("doc_id", ROW_KEY, "n_words"), [ROW_KEY])
+    return found.withColumns({name: F.coalesce(name, F.array()) for name in lists})
 
 
 def _covered(spans: Column) -> Column:

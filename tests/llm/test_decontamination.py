@@ -41,13 +41,21 @@ def test_contamination_matches_brute_force(spark, tmp_path):
     assert_rows(queries.benchmark_decontamination(spark, write_corpus(tmp_path, documents, BENCHMARK)), expected)
 
 
-@pytest.mark.parametrize("items", [BENCHMARK[:3], []], ids=["in parts", "empty"])
-def test_a_benchmark_of_any_size_is_searched_whole(small_batches, items):
-    documents = [*DOCUMENTS, DOCUMENTS[0], (None, DOCUMENTS[3][1])]
+@pytest.mark.parametrize("items", [BENCHMARK, []], ids=["too large to send", "empty"])
+def test_a_benchmark_of_any_size_is_searched_whole_in_one_scan(small_batches, monkeypatch, items):
+    def counted(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr("duecast.llm.decontamination.SHARD_BYTES", 60_000)
+    documents = [*DOCUMENTS, DOCUMENTS[0], (None, DOCUMENTS[3][1]), *odd_documents()]
+    corpus, scanned = frame(small_batches, documents), small_batches.sparkContext.accumulator(0)
     benchmark = frame(small_batches, items).withColumnRenamed("doc_id", "item_id")
-    found = find_contamination(frame(small_batches, documents), benchmark, 13, 20, part_bytes=100)
+    found = find_contamination(corpus.mapInArrow(counted, corpus.schema), benchmark, 13, 20, part_bytes=8_000)
     expected = [row[:4] for row in brute_force.contamination(documents, items, 13)]
     assert_rows(found.select("doc_id", "n_words", "n_hit", F.size("items")), expected)
+    assert scanned.value == len(documents)
 
 
 def test_matches_are_located(spark):
@@ -57,6 +65,7 @@ def test_matches_are_located(spark):
     assert found.spans == [(0, 15), (16, 36)]
     expected = [("2", 0, 15, 7, 0), *[("2", start, 40 - start, 7, start - 4) for start in range(20, 26)]]
     assert_rows(longest_matches(documents, benchmark, min_words=15), expected)
+    assert_rows(longest_matches(documents, benchmark, min_words=15, part_bytes=100), expected)
 
 
 def test_suffix_search_matches_a_scan():
