@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from duecast.functions.aggregates import row_count
+from duecast.functions.hashing import hashable_columns
 from duecast.llm.arrays import offsets_of, owners, ranges, to_binary
 from duecast.llm.tasks import ship, slices, stash, texts_of
 from duecast.llm.tokenizer import Tokenizer
@@ -62,7 +63,7 @@ def pack_best_fit(pieces: DataFrame, capacity: int) -> DataFrame:
     numbered = pieces.select(
         F.monotonically_increasing_id().alias("id"),
         F.col("length").cast("bigint").alias("size"),
-        F.xxhash64("*").alias("tie"),
+        F.xxhash64(*hashable_columns(pieces)).alias("tie"),
         F.struct("*").alias("piece"),
     )
     stored = stash(numbered, "pieces")

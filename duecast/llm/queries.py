@@ -60,10 +60,14 @@ def labels_outside(spark: SparkSession, folder: str, holdout: tuple[int, int]) -
     return read_table(spark, folder, "labels").where(~in_fold(*holdout))
 
 
-def packing_plan(documents: DataFrame) -> DataFrame:
-    """Where each piece of these documents lies in the training sequences, with a checksum of its ids."""
+def packing_plan(documents: DataFrame, with_ids: bool = False) -> DataFrame:
+    """Where each piece of these documents lies in the training sequences, with a checksum of its ``ids``."""
     pieces = token_pieces(documents, Tokenizer.named(VOCABULARY), SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    return pack_best_fit(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    pieces = pieces.withColumn("ids_crc32", F.crc32("ids"))
+    if not with_ids:
+        return pack_best_fit(pieces.drop("ids"), SEQUENCE_TOKENS)
+    packed = pack_best_fit(pieces, SEQUENCE_TOKENS)
+    return packed.select(*packed.drop("ids").columns, "ids")
 
 
 def best_fit_packing(spark: SparkSession, folder: str) -> DataFrame:

@@ -46,9 +46,9 @@ def find_near_duplicates(
     """(doc_id, fingerprint, component_id, row_key) for every row.
 
     ``component_id`` is the smallest doc_id reachable by steps of at most ``max_distance`` differing bits. Null,
-    empty and blank texts have fingerprint zero and are linked like any other. Rows that share an id share a
-    component. A row without an id links nothing: it has the component of the documents with its very fingerprint,
-    or null if there are none.
+    empty and blank texts have fingerprint zero and are linked like any other. A row's component is that of its
+    fingerprint, so rows that share only their id may be in different ones. A row without an id links nothing: it has
+    the component of the documents with its very fingerprint, or null if there are none.
     """
     prints = texts_of(documents).select("doc_id", simhash("text", shingle).alias("fingerprint"), row_key())
     grouped = group_fingerprints(stash(prints, "fingerprints"), max_distance, bucket_rows)

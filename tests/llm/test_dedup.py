@@ -15,7 +15,7 @@ from duecast.llm.count_min import CountMin
 from duecast.llm.cuckoo import CuckooFilter
 from duecast.llm.exact_dedup import DigestIndex, find_exact_duplicates
 from duecast.llm.rows import ROW_KEY
-from duecast.llm.simhash import group_fingerprints
+from duecast.llm.simhash import find_near_duplicates, group_fingerprints
 from duecast.llm.substring_dedup import remove_repeated_passages
 from tests.llm import brute_force
 from tests.llm.corpora import assert_rows, frame, odd_documents, prose, sha256, write_corpus
@@ -56,6 +56,11 @@ def test_merged_sketches_never_underestimate():
     assert (estimates[:10_000] == 2).mean() < 0.03
 
 
+def test_a_shared_id_does_not_link_unlike_texts(spark):
+    documents = frame(spark, [(1, prose(1, 50)), (5, prose(1, 50)), (5, prose(2, 50))])
+    assert_rows(find_near_duplicates(documents, 3, 2).select("doc_id", "component_id"), [(1, 1), (5, 1), (5, 5)])
+
+
 def test_fingerprints_and_components_match_brute_force(spark, tmp_path):
     documents = [*COPIES, *odd_documents()]
     prints = [(doc_id, brute_force.fingerprint(text)) for doc_id, text in documents]

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from duecast.llm import queries
-from duecast.llm.tasks import stash
+from duecast.llm.packing import pack_best_fit
+from duecast.llm.rows import drop_rows, row_key
+from duecast.operators.joins import Lookup
 from tests.llm import brute_force
 from tests.llm.corpora import CLASHING, assert_rows, odd_documents, prose, write_corpus
 from tests.llm.test_classifiers import marked_corpus
@@ -30,7 +36,8 @@ COLUMNS = {
     queries.personal_data: (
         "doc_id:bigint,n_email:bigint,n_ip:bigint,n_card:bigint,n_phone:bigint,base_sha256:string,spans:string"
     ),
-    corpus_pipeline.run: PACKED,
+    queries.line_dedup: "doc_id:bigint,n_lines:bigint,n_dropped:bigint,kept_sha256:string",
+    corpus_pipeline.run: f"{PACKED},ids:binary",
 }
 
 
@@ -47,7 +54,7 @@ def test_empty_tables_give_empty_results_with_the_usual_columns(run, columns):
     assert run.frame.schema.simpleString() == f"struct<{columns}>" and not run.rows
 
 
-def test_each_stage_removes_its_own_documents_and_no_others(spark, tmp_path):
+def test_each_stage_removes_its_own_documents_and_a_stopped_run_resumes(spark, tmp_path, monkeypatch, library_ids):
     marked, labels = marked_corpus()
     long_text, benchmark = prose(700, 3_000), [(1, prose(800, 30))]
     texts = [long_text, f"{long_text} ka", f" {marked[1][1]}", f"{prose(703, 50)} {prose(800, 30)}"]
@@ -61,9 +68,33 @@ def test_each_stage_removes_its_own_documents_and_no_others(spark, tmp_path):
     clean = [row for row in unlike if row[0] != 703]
     assert len(polite) - len(distinct) == 5
 
-    docs = queries.read_table(spark, folder)
-    for (name, stage), expected in zip(corpus_pipeline.STAGES, [polite, distinct, unlike, clean]):
-        docs = stash(stage(spark, docs, folder), name)
-        assert_rows(docs.drop("lang"), [(*row, *CLASHING) for row in expected])
-    packed = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
+    def stop(*_):
+        raise InterruptedError
+
+    stages, output = corpus_pipeline.STAGES, f"{tmp_path}/out"
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*stages[:2], (stages[2][0], stop)])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run(spark, folder, output)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*[(name, stop) for name, _ in stages[:2]], *stages[2:]])
+    packed = corpus_pipeline.run(spark, folder, output)
+    for (name, _), expected in zip(stages, [polite, distinct, unlike, clean]):
+        assert_rows(spark.read.parquet(f"{output}/{name}/*").drop("lang"), [(*row, *CLASHING) for row in expected])
     assert_rows(packed.where("piece = 0").select("doc_id"), [row[:1] for row in clean])
+
+    sequences = {row.sequence_id: row for row in corpus_pipeline.read_sequences(spark, output).collect()}
+    read_back = defaultdict(list)
+    for piece in packed.drop("ids").orderBy("piece").collect():
+        _, ids, offsets = sequences[piece.sequence_id]
+        assert piece.offset in offsets and len(ids) <= 4 * queries.SEQUENCE_TOKENS
+        read_back[piece.doc_id] += np.frombuffer(ids, "<u4", piece.length, 4 * piece.offset).tolist()
+    assert all(read_back[doc_id] == [*library_ids(text), 0] for doc_id, text in clean if doc_id not in (None, 9009))
+
+
+def test_a_map_column_passes_through_salted_filters_and_packing(spark, monkeypatch):
+    measure = Lookup.of
+    monkeypatch.setattr(Lookup, "of", lambda rows: measure(rows, limit=0))
+    columns = {"doc_id": F.least("id", F.lit(9)), "text": F.lit("ka"), "notes": F.create_map(F.lit("from"), "id")}
+    documents = spark.range(30_000).withColumns(columns)
+    kept = drop_rows(documents, documents.where("doc_id > 1").select(row_key()))
+    packed = pack_best_fit(kept.withColumn("length", F.lit(1)), capacity=2)
+    assert sorted((row.notes["from"], row.sequence_id) for row in packed.collect()) == [(0, 0), (1, 0)]
