@@ -7,14 +7,20 @@ return their rows unchanged, with any extra columns, and an empty table passes t
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from duecast.llm import queries
 from duecast.llm.decontamination import drop_contaminated
 from duecast.llm.exact_dedup import drop_exact_duplicates
+from duecast.llm.packing import assemble_sequences
 from duecast.llm.simhash import drop_near_duplicates
-from duecast.llm.tasks import stash
 from duecast.llm.toxicity import drop_toxic
+from duecast.sources.folders import claim, finished_attempts, new_output, run_once
+
+SEQUENCES = "sequences"
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,8 +45,8 @@ def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def best_fit_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its place in the training sequences."""
-    return queries.packing_plan(docs)
+    """One row per piece of a document, with its token ids and their place in the training sequences."""
+    return queries.packing_plan(docs, with_ids=True)
 
 
 STAGES = [
@@ -52,9 +58,24 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is written to shared storage and read back."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's documents, write the training sequences, and return the packed pieces.
+
+    Each result is written below ``output`` and read back. The same ``output`` resumes after the last finished stage.
+    """
+    output = output or new_output(spark, "corpus")
+    claim(spark, output, str(sf_dir))
+
+    def written(name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+        return spark.read.parquet(run_once(spark, f"{output}/{name}", lambda folder: compute().write.parquet(folder)))
+
     docs = queries.read_table(spark, sf_dir)
     for name, stage in STAGES:
-        docs = stash(stage(spark, docs, sf_dir), name)
+        docs = written(name, partial(stage, spark, docs, sf_dir))
+    written(SEQUENCES, partial(assemble_sequences, docs))
     return docs
+
+
+def read_sequences(spark: SparkSession, output: str) -> DataFrame:
+    """(sequence_id, ids, offsets) of a finished ``run``: what a trainer reads."""
+    return spark.read.parquet(finished_attempts(spark, f"{output}/{SEQUENCES}")[SEQUENCES])
