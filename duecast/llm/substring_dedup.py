@@ -10,15 +10,18 @@ Documents are dealt once into blocks of a few megabytes, and each block is visit
    All but the first occurrence in a group are reported back.
 3. It cuts out the words that those occurrences cover.
 
-A block settles its own repeats before it sends anything, so a passage in a third of all documents reaches its
-shard once per block.
+A block sends one message per shard while shards are few. Beyond ``FAN_OUT`` of them, its messages would shrink to
+single windows, so it addresses lanes of shards instead. A hub merges what some of the blocks send to one lane, talks
+to that lane's shards for all of them, and hands the answers back. Blocks and hubs settle their own repeats before
+they send anything, so a passage in a third of all documents fills no task.
 """
 
 from __future__ import annotations
 
 import hashlib
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +35,8 @@ from duecast.llm.words import Words
 
 BLOCK_BYTES = 2 << 20
 BLOCKS_PER_SHARD = 6
+# Blocks reach the shards of 37 GB of text directly, and through hubs with the same fan-out those of 110 TB.
+FAN_OUT = 3_000
 # Beyond this many shards, a task works through several, one after the other.
 MAX_TASKS = 100_000
 # What a row weighs beside its text, so that blocks of empty texts are bounded too.
@@ -59,69 +64,83 @@ def remove_repeated_passages(
     texts = texts_of(documents)
     [[size]] = texts.agg(F.zeroifnull(F.sum(F.octet_length("text") + ROW_BYTES))).collect()
     partitions = shuffle_partitions(documents.sparkSession)
-    blocks = max(partitions, math.ceil(size / block_bytes))
-    shards = max(partitions, math.ceil(blocks / BLOCKS_PER_SHARD))
+    layout = _Layout.of(size, block_bytes, partitions)
 
     def by(key: str, frame: DataFrame) -> GroupedData:
-        return frame.repartitionById(min(shards, max(partitions, MAX_TASKS)), key).groupBy(key)
+        return frame.repartitionById(min(layout.shards, max(partitions, MAX_TASKS)), key).groupBy(key)
+
+    def answered(messages: DataFrame, answer: Callable, answers: str, hub: type[_SketchHub | _DigestHub]) -> DataFrame:
+        if layout.per_lane == 1:
+            return by("shard", messages).applyInArrow(answer, answers)
+        at_hubs = messages.withColumn("hub", F.col("shard") * layout.per_lane + F.col("block") % layout.per_lane)
+        merged = by("hub", at_hubs).applyInArrow(lambda own: hub(own, layout).forward(), messages.schema)
+        replies = by("block", by("shard", merged).applyInArrow(answer, answers))
+        return by("hub", at_hubs).cogroup(replies).applyInArrow(lambda own, back: hub(own, layout).reply(back), answers)
 
     # All three visits read the files of one shuffle.
     name = F.coalesce(F.col("doc_id").cast("string"), "text")
-    dealt = texts.withColumn("block", F.pmod(F.xxhash64(name), blocks).cast("int"))
-    sketches = by("block", dealt).applyInArrow(lambda rows: _Block(rows, window, shards).sketch(), SKETCHES)
-    estimates = by("shard", sketches).applyInArrow(lambda parts: _estimate(parts, counters_per_key), ESTIMATES)
+    dealt = texts.withColumn("block", F.pmod(F.xxhash64(name), layout.blocks).cast("int"))
+    sketches = by("block", dealt).applyInArrow(lambda rows: _Block(rows, window, layout).sketch(), SKETCHES)
+    estimates = answered(sketches, lambda parts: _estimate(parts, counters_per_key), ESTIMATES, _SketchHub)
     occurrences = (
         by("block", dealt)
         .cogroup(by("block", estimates))
-        .applyInArrow(lambda rows, answers: _Block(rows, window, shards).suspects(answers), OCCURRENCES)
+        .applyInArrow(lambda rows, answers: _Block(rows, window, layout).suspects(answers), OCCURRENCES)
     )
-    removals = by("shard", occurrences).applyInArrow(_group_exactly, REMOVALS)
+    removals = answered(occurrences, _group_exactly, REMOVALS, _DigestHub)
     return (
         by("block", dealt)
         .cogroup(by("block", removals))
-        .applyInArrow(lambda rows, answers: _Block(rows, window, shards).without(answers), RESULT)
+        .applyInArrow(lambda rows, answers: _Block(rows, window, layout).without(answers), RESULT)
     )
 
 
+class _Layout(NamedTuple):
+    """Shard s is in lane s // ``per_lane``. A lane of several shards has as many hubs, which share out the blocks."""
+
+    blocks: int
+    lanes: int
+    per_lane: int
+
+    @classmethod
+    def of(cls, size: int, block_bytes: int, partitions: int) -> _Layout:
+        blocks = max(partitions, math.ceil(size / block_bytes))
+        shards = max(partitions, math.ceil(blocks / BLOCKS_PER_SHARD))
+        per_lane = math.ceil(shards / FAN_OUT)
+        return cls(blocks, math.ceil(shards / per_lane), per_lane)
+
+    @property
+    def shards(self) -> int:
+        return self.lanes * self.per_lane
+
+
 class _Block:
     """A block's documents in a fixed order, so that each visit numbers their words alike."""
 
-    def __init__(self, rows: pa.Table, window: int, shards: int):
+    def __init__(self, rows: pa.Table, window: int, layout: _Layout):
         self.rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         self.number = rows["block"][0].as_py()
         self.words = Words.of(self.rows["text"])
-        self.window, self.shards = window, shards
+        self.window, self.layout = window, layout
 
     def sketch(self) -> pa.Table:
-        """This block's sketch in sparse form, one row per shard: the keys, and which were counted twice."""
-        keys, counts = np.unique(self._keys()[1], return_counts=True)
-        shards, offsets = _stretches(keys >> 32)
-        return self._messages(
-            shards, keys=to_binary(keys.astype(np.uint32), offsets), repeats=_pack_flags(counts >= REPEATED, offsets)
-        )
+        return _sketches(self.number, *np.unique(self._keys()[1], return_counts=True), self.layout.per_lane)
 
     def suspects(self, estimates: pa.Table) -> pa.Table:
         """The first occurrence here of each window that is estimated repeated; the others are ``settled``."""
-        starts, keys = self._keys()
+        (starts, keys), layout = self._keys(), self.layout
         keys, places = np.unique(keys, return_inverse=True)
-        repeated = _unpack_flags(estimates.sort_by("shard")["repeats"], _stretches(keys >> 32)[1])
-        starts = starts[repeated[places]]
+        starts = starts[_are_repeated(keys, estimates, layout.per_lane)[places]]
         phrases = self.words.phrases(starts, self.window)
         digests = np.frombuffer(b"".join(hashlib.blake2b(words, digest_size=16).digest() for words in phrases), DIGEST)
-
-        shard_of = digests["high"] % np.uint64(self.shards)
-        order = np.argsort(shard_of, kind="stable")
-        starts, digests = starts[order], digests[order]
-        shards, offsets = _stretches(shard_of[order])
         doc_ids = self.rows["doc_id"].take(np.searchsorted(self.words.offsets, starts, "right") - 1).to_numpy()
-        starts = starts.astype(np.uint32)
-        later = _are_later(digests, doc_ids, starts)
-        columns = {"digests": digests, "doc_ids": doc_ids, "starts": starts}
-        firsts = {name: _select(values, offsets, ~later) for name, values in columns.items()}
-        # Settled windows only pass through a shard. Any will do, and a common passage's own would be crowded.
-        settled = pa.array([starts[later].tobytes()])
-        messages = [self._messages(shards, **firsts), self._messages([self.number % self.shards], settled=settled)]
-        return pa.concat_tables(messages, promote_options="default")
+
+        own = _Occurrences(digests, doc_ids, starts.astype(np.uint32))
+        later = own.are_later()
+        firsts = own.messages(self.number, ~later, layout.shards, layout.per_lane)
+        # Settled windows only pass through a lane. Any will do, and a common passage's own would be crowded.
+        settled = _messages(self.number, [self.number % layout.lanes], settled=pa.array([own.starts[later].tobytes()]))
+        return pa.concat_tables([firsts, settled], promote_options="default")
 
     def without(self, removals: pa.Table) -> pa.Table:
         starts = from_binary(removals["starts"], np.uint32)[0].astype(np.int64)
@@ -143,11 +162,82 @@ class _Block:
             rolled *= GOLDEN
             rolled += hashes[shift : shift + len(rolled)]
         mixed = mix(rolled[starts])
-        return starts, ((mixed >> 32) % np.uint64(self.shards) << 32) | mixed.astype(np.uint32)
+        return starts, ((mixed >> 32) % np.uint64(self.layout.shards) << 32) | mixed.astype(np.uint32)
+
+
+class _Occurrences(NamedTuple):
+    digests: np.ndarray
+    doc_ids: np.ndarray
+    starts: np.ndarray
+
+    @classmethod
+    def of(cls, messages: pa.Table) -> _Occurrences:
+        kinds = DIGEST, np.int64, np.uint32
+        return cls(*[from_binary(messages[name], kind)[0] for name, kind in zip(cls._fields, kinds)])
+
+    def are_later(self) -> np.ndarray:
+        """True for each occurrence but the first of its window."""
+        order = np.lexsort((self.starts, self.doc_ids, self.digests["low"], self.digests["high"]))
+        later = np.empty(len(order), bool)
+        later[order] = ~run_starts(self.digests["high"][order], self.digests["low"][order])
+        return later
+
+    def messages(self, sender: int, wanted: np.ndarray, shards: int, per_message: int) -> pa.Table:
+        addresses = self.digests["high"][wanted] % np.uint64(shards) // np.uint64(per_message)
+        rows, (addresses, offsets) = np.flatnonzero(wanted)[addresses.argsort()], _stretches(np.sort(addresses))
+        contents = {name: to_binary(values[rows], offsets) for name, values in self._asdict().items()}
+        return _messages(sender, addresses, **contents)
+
+
+class _SketchHub:
+    """To its blocks a hub is one large shard, and to its lane's shards one large block."""
+
+    def __init__(self, sketches: pa.Table, _: _Layout):
+        keys, self.offsets = from_binary(sketches["keys"], np.uint64)
+        self.sketches, (self.keys, self.places) = sketches, np.unique(keys, return_inverse=True)
 
-    def _messages(self, shards: Sequence[int], **contents: pa.Array) -> pa.Table:
-        contents = {name: column.cast(pa.binary()) for name, column in contents.items()}
-        return pa.table({"shard": np.int32(shards), "block": np.full(len(shards), self.number, np.int32), **contents})
+    def forward(self) -> pa.Table:
+        counts = np.bincount(self.places, _unpack_flags(self.sketches["repeats"], self.offsets) + 1)
+        return _sketches(self.sketches["hub"][0].as_py(), self.keys, counts, per_message=1)
+
+    def reply(self, estimates: pa.Table) -> pa.Table:
+        repeats = _pack_flags(_are_repeated(self.keys, estimates, per_message=1)[self.places], self.offsets)
+        return self.sketches.select(["block", "shard"]).append_column("repeats", repeats)
+
+
+class _DigestHub:
+    """Sends on only the first of its own occurrences of a window, named by its place among them."""
+
+    def __init__(self, occurrences: pa.Table, layout: _Layout):
+        self.messages, self.layout = occurrences.sort_by("block"), layout
+        self.own = _Occurrences.of(self.messages)
+        self.later = self.own.are_later()
+
+    def forward(self) -> pa.Table:
+        named = self.own._replace(starts=np.arange(len(self.later), dtype=np.uint32))
+        firsts = named.messages(self.messages["hub"][0].as_py(), ~self.later, self.layout.shards, per_message=1)
+        return firsts.append_column("settled", pa.nulls(len(firsts), pa.binary()))
+
+    def reply(self, removals: pa.Table) -> pa.Table:
+        self.later[from_binary(removals["starts"], np.uint32)[0]] = True
+        return _removals(self.messages, self.later)
+
+
+def _messages(sender: int, addresses: Sequence[int], **contents: pa.Array) -> pa.Table:
+    contents = {name: column.cast(pa.binary()) for name, column in contents.items()}
+    return pa.table({"shard": np.int32(addresses), "block": np.full(len(addresses), sender, np.int32), **contents})
+
+
+def _sketches(sender: int, keys: np.ndarray, counts: np.ndarray, per_message: int) -> pa.Table:
+    """A sketch in sparse form, ``per_message`` shards to a row: its sorted keys, and which were counted twice."""
+    addresses, offsets = _stretches((keys >> 32) // np.uint64(per_message))
+    keys = to_binary(keys if per_message > 1 else keys.astype(np.uint32), offsets)
+    return _messages(sender, addresses, keys=keys, repeats=_pack_flags(counts >= REPEATED, offsets))
+
+
+def _are_repeated(keys: np.ndarray, estimates: pa.Table, per_message: int) -> np.ndarray:
+    """Per key, the answer to its ``_sketches``."""
+    return _unpack_flags(estimates.sort_by("shard")["repeats"], _stretches((keys >> 32) // np.uint64(per_message))[1])
 
 
 def _estimate(sketches: pa.Table, counters_per_key: float) -> pa.Table:
@@ -164,19 +254,13 @@ def _estimate(sketches: pa.Table, counters_per_key: float) -> pa.Table:
 
 def _group_exactly(occurrences: pa.Table) -> pa.Table:
     """Tell each block which of its windows in this shard also start earlier."""
-    digests, offsets = from_binary(occurrences["digests"], DIGEST)
-    starts = from_binary(occurrences["starts"], np.uint32)[0]
-    later = _are_later(digests, from_binary(occurrences["doc_ids"], np.int64)[0], starts)
-    answers = [_select(starts, offsets, later), occurrences["settled"]]
-    return pa.concat_tables(pa.table({"block": occurrences["block"], "starts": a.cast(pa.binary())}) for a in answers)
+    return _removals(occurrences, _Occurrences.of(occurrences).are_later())
 
 
-def _are_later(digests: np.ndarray, doc_ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """True for each occurrence but the first of its window."""
-    order = np.lexsort((starts, doc_ids, digests["low"], digests["high"]))
-    later = np.empty(len(order), bool)
-    later[order] = ~run_starts(digests["high"][order], digests["low"][order])
-    return later
+def _removals(occurrences: pa.Table, later: np.ndarray) -> pa.Table:
+    starts, offsets = from_binary(occurrences["starts"], np.uint32)
+    answers = [to_binary(starts[later], offsets_of(later)[offsets]), occurrences["settled"]]
+    return pa.concat_tables(pa.table({"block": occurrences["block"], "starts": a.cast(pa.binary())}) for a in answers)
 
 
 def _stretches(shards: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -185,12 +269,11 @@ def _stretches(shards: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return shards[firsts].astype(np.int64), np.append(firsts, len(shards))
 
 
-def _select(values: np.ndarray, offsets: np.ndarray, wanted: np.ndarray) -> pa.Array:
-    return to_binary(values[wanted], offsets_of(wanted)[offsets])
-
-
 def _pack_flags(flags: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    return pa.array([np.packbits(flags[a:b]).tobytes() for a, b in zip(offsets, offsets[1:])], pa.binary())
+    byte_offsets = offsets_of((np.diff(offsets) + 7) // 8)
+    padded = np.zeros(byte_offsets[-1] * 8, bool)
+    padded[ranges(byte_offsets[:-1] * 8, np.diff(offsets))] = flags
+    return to_binary(np.packbits(padded), byte_offsets).cast(pa.binary())
 
 
 def _unpack_flags(rows: pa.ChunkedArray, offsets: np.ndarray) -> np.ndarray:

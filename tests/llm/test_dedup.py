@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from duecast.llm import queries
+from duecast.llm import queries, substring_dedup
 from duecast.llm.components import connected_components
 from duecast.llm.count_min import CountMin
 from duecast.llm.cuckoo import CuckooFilter
@@ -46,6 +46,22 @@ def test_neither_small_blocks_nor_a_full_sketch_change_the_result(at_scale, tmp_
     assert final_plan.count("FileScan") == 1 and "ENSURE_REQUIREMENTS" not in final_plan
 
 
+def test_hubs_change_nothing(at_scale, tmp_path, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "FAN_OUT", 3)
+    documents = queries.read_table(at_scale, write_corpus(tmp_path, COPIES))
+    result = remove_repeated_passages(documents, 3, block_bytes=1_000)
+    assert_rows(result, brute_force.substring_dedup(COPIES, 3))
+    final_plan = result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    assert final_plan.count("FileScan") == 1 and "hub" in final_plan
+
+
+def test_a_block_sends_no_more_messages_however_large_the_corpus():
+    rows = pa.table({"block": [0] * 50, "doc_id": range(50), "text": [prose(seed, 2_000) for seed in range(50)]})
+    layouts = [substring_dedup._Layout.of(size, substring_dedup.BLOCK_BYTES, 200) for size in (3e10, 1e12, 1e14)]
+    sent = [len(substring_dedup._Block(rows, 20, layout).sketch()) for layout in layouts]
+    assert 2_000 < min(sent) and max(*sent, layouts[-1].per_lane) <= substring_dedup.FAN_OUT
+
+
 def test_merged_sketches_never_underestimate():
     keys = np.random.default_rng(0).choice(2**32, 30_000, replace=False).astype(np.uint32)
     sketch, once = CountMin(4 * len(keys)), np.ones(20_000, np.uint8)
