@@ -55,6 +55,7 @@ class Generator(NamedTuple):
 
 _LOCAL, _LABEL = "[A-Za-z0-9._%+-]", "[A-Za-z0-9-]++"
 _AT, _DOT = r"(?: ?[\[(](?:at|AT)[\])] ?| (?:at|AT|@) )", r"(?: ?[\[(](?:dot|DOT|\.)[\])] ?| (?:dot|DOT) |\.)"
+_SPELLED_LOCAL = rf"{_LOCAL}++(?:{_DOT}{_LOCAL}++){{0,3}}+"
 # Cheap tests that spare most texts most patterns.
 SIGNS = {"has_at": "@", "has_digit": "[0-9]", "has_spelled_at": rf"[ \[(](?:at|AT|@)[ \])] ?{_LABEL}{_DOT}[A-Za-z0-9]"}
 GENERATORS = [
@@ -62,7 +63,7 @@ GENERATORS = [
     Generator("ip", "has_digit", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", is_address),
     Generator("card", "has_digit", r"[0-9](?:[ -]?[0-9])++", is_card),
     Generator("phone", "has_digit", r"\+[0-9][ ().0-9-]+[0-9]", is_phone),
-    Generator("email", "has_spelled_at", rf"(?<!{_LOCAL}){_LOCAL}++{_AT}{_LABEL}(?:{_DOT}{_LABEL})++"),
+    Generator("email", "has_spelled_at", rf"(?<!{_LOCAL}){_SPELLED_LOCAL}{_AT}{_LABEL}(?:{_DOT}{_LABEL})++"),
     Generator("ip", "has_digit", r"[0-9](?<![0-9]{2})[0-9]{0,2}(?:(?:\.|\[\.\])[0-9]{1,3}){3}(?![0-9])"),
     Generator("ip", "has_digit", r"(?<![\w:])\p{XDigit}{1,4}+(?:::?\p{XDigit}{1,4}+){2,7}+(?![\w:])"),
     Generator("card", "has_digit", r"\d(?<!\d\d)\d{3}([ ._-]?)(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{5})\b"),

@@ -6,6 +6,8 @@ formats, and from look-alikes that must be left alone.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ ANYWHERE = ["", "", "* ", "and * ", "it is ", "see ", "*: ", "*, "]
 TEMPLATES = [
     ("email", [*ANYWHERE, "mail ", "write to "], ["*@*.com", "*.*##@*.org", "* [at] * [dot] com", "*(at)*.net"]),
     ("email", [*ANYWHERE, "contact "], ["* at * dot com", "*_* AT * DOT org", "* @ *.com", "*.* at *.org"]),
+    ("email", [*ANYWHERE, "mail "], ["* dot * at * dot com", "* [dot] * [at] * [dot] org", "*(dot)*(at)*(dot)net"]),
     ("ip", [*ANYWHERE, "host ", "login from "], ["~.~.~.~", "~[.]~[.]~[.]~", "~.~.~[.]~", "~.~.~.~"]),
     ("ip", [*ANYWHERE, "server "], ["2001:db8:%%%%:%%::%%%#", "fe80::%%%%:%%%:%%%%", "2%%%:%%%%:%%:%%%%:%:%%%%:%%:%"]),
     ("card", [*ANYWHERE, "card ", "Visa "], ["4##############!", "4### #### #### ###!", "4###.####.####.###!"]),
@@ -29,6 +32,7 @@ TEMPLATES = [
     (None, ANYWHERE, ["^.#########", "^ ### ###", "^#.###.###", "^######", "1#########", "^## ## # ## ###"]),
     (None, ANYWHERE, ["1###############", "9### #### #### ####", "978-#-###-#####-#", "^############", "####-####"]),
     (None, ANYWHERE, ["^##.9##.#.##", "#.#.#.#.#", "look at *.com", "hosted at *.*.org", "%%:%%:%#", "*^#########"]),
+    (None, ANYWHERE, ["0.#########", "0.0## 0.### 1.###", "^#.## ^#.## ^#.##", "^#.#### -^#.####", "0.###/0.####"]),
     (None, ["version ", "release ", "v", "section "], ["#.#.#.#", "#.##.#.###", "1#.#.##.#"]),
     (None, ["order ", "invoice ", "serial: ", "tracking ", "id="], ["^##-###-####", "^#########", "0^# #### ####"]),
     (None, ["total ", "$", "about "], ["^ ### ### ### EUR", "^######.## USD", "^######### bytes"]),
@@ -38,11 +42,11 @@ NAMES = ["alder", "birch", "cedar", "hazel", "larch", "maple", "rowan", "willow"
 EXAMPLES = 4_000
 
 
-def annotated_examples(spark: SparkSession, count: int = EXAMPLES) -> DataFrame:
+def annotated_examples(spark: SparkSession, count: int = EXAMPLES, templates: Sequence = TEMPLATES) -> DataFrame:
     """(doc_id, text, spans): sentences with one value each, and its span if it is personal data."""
     sentences = [
         F.struct(F.lit(kind).cast("string").alias("kind"), _pick(leads, "lead"), _pick(formats, "value"))
-        for kind, leads, formats in TEMPLATES
+        for kind, leads, formats in templates
     ]
     chosen = spark.range(count).select("id", F.inline(F.array(F.array(*sentences)[F.col("id") % len(sentences)])))
     filled = chosen.withColumn("ending", _pick(ENDINGS, "ending")).withColumns(

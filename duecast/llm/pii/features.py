@@ -23,6 +23,7 @@ FORMAT_PATTERNS = {
     "hyphen": "-",
     "point": r"\.",
     "one point": r"^[0-9]++\.[0-9]++$",
+    "decimals": r"^\(?[0-9]++\.[0-9]++(?:[ /-]++[0-9]++(?:\.[0-9]++)?+)*+$",
     "thousands": r"^[0-9]{1,3}(?:[ .][0-9]{3})++$",
     "date": r"^(?:(?:19|20)[0-9]{2}[-./]|[0-9]{2}[-./][0-9]{2}[-./](?:19|20)[0-9]{2})",
     "colon": ":",

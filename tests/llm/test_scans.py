@@ -25,6 +25,15 @@ PERSONAL_PARTS = [
     *["+", "+1 ", "(555)", "010", "-", " "],
     *["4111 1111 1111 1111", "4111111111111112", "0000000000000", "12345", "é", "🙂", "\n", "٣"],
 ]
+OTHER_LEADS = ["", "* said ", "my new one is ", "notes: ", "then * wrote "]
+UNSEEN_TEMPLATES = [
+    ("email", OTHER_LEADS, ["* (at) * (dot) de", "*-*[at]*[.]io", "* AT *.co.uk", "* DOT * AT * DOT edu"]),
+    ("ip", OTHER_LEADS, ["~[.]~.~.~", "~.~[.]~[.]~", "2a0#:%%%%:%%%::%%", "fd00:%%%%:%:%%::#"]),
+    ("card", OTHER_LEADS, ["51##.####.####.###!", "4###_####_####_###!", "34##.######.####!"]),
+    ("phone", OTHER_LEADS, ["(^##)^##-####", "^## ^## ####", "0^.##.##.##.##", "0^## ^#####", "0049 ^# #######"]),
+    (None, OTHER_LEADS, ["1#/0^/20##", "^#,## ^#,## ^#,##", "^.### ^.### ^.###", "19## 19## 20##", "^####-####"]),
+    (None, OTHER_LEADS, ["1 2 3 4 5 6 7 8", "^##-^## (20##)", "meet at *.Then", "^#.######", "0:1#:3#", "^########"]),
+]
 
 
 def jumbles(parts: list[str]) -> list[tuple[int, str]]:
@@ -130,9 +139,11 @@ def test_the_trees_add_other_formats_and_leave_look_alikes(spark):
         "+1 (269) 555-0196 4111111111111111 paid": "[phone] [card] paid",
         "blocked 203[.]0[.]113[.]9 and 2001:db8:85a3::7334": "blocked [ip] and [ip]",
         "kim@example.org": "[email]",
+        "ask jane dot doe at example dot com": "ask [email]",
     }
     harmless = ["due 2031-05-17 at 10:45:30", "pi is 3.14159265", "1914-1918"]
     harmless += ["order 482-113-9920", "look at example.com"]
+    harmless += ["values 0.125 0.250 0.500", "a price of 0.0012345678 each"]
     expected = {**redactions, **dict(zip(harmless, harmless))}
     unseen = annotated_examples(spark, EXAMPLES + 1_000).where(F.col("doc_id") >= EXAMPLES)
     documents = frame(spark, list(enumerate(expected))).select("doc_id", "text").union(unseen.drop("spans"))
@@ -145,6 +156,17 @@ def test_the_trees_add_other_formats_and_leave_look_alikes(spark):
     assert len(truth & set(spans)) >= 0.95 * len(truth) and len(added & truth) >= 0.95 * len(added) > 200
 
 
+def test_formats_and_lead_words_that_the_trees_never_saw(spark, record_property):
+    examples = annotated_examples(spark, 1_200, UNSEEN_TEMPLATES).collect()
+    truth = {(row.doc_id, *span) for row in examples for span in row.spans}
+    found = find_personal_data(frame(spark, [row[:2] for row in examples])).collect()
+    spans = {(row.doc_id, *span[:3]) for row in found for span in row.spans}
+    for kind in ("email", "ip", "card", "phone"):
+        ours, theirs = ({span for span in each if span[1] == kind} for each in (spans, truth))
+        record_property(kind, f"{len(ours & theirs)} right of {len(ours)} found and {len(theirs)} planted")
+    assert len(spans & truth) >= 0.8 * max(len(spans), len(truth))
+
+
 def test_thresholds_reach_the_wanted_precision(spark):
     rows = [("ip", 0.955, True)] * 9 + [("ip", 0.905, False), ("ip", 0.705, False)]
     rows += [("card", 0.9, False), ("email", 0.6, True)]
