@@ -1,4 +1,4 @@
-"""Parquet files that each hold one range of keys, so that a reader of a few keys opens a few files."""
+"""Parquet files that each hold one range of keys, so that a reader of a few keys opens few files and pages."""
 
 from __future__ import annotations
 
@@ -6,12 +6,15 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duecast.functions.hashing import scatter
 from duecast.sources.folders import store
 
+# Up to this many keys are named in a scan's filter, where Parquet compares them with the bounds of each page.
+MAX_PUSHED_KEYS = 2_000
+
 
 def write_in_ranges(rows: DataFrame, keys: Sequence[str], ranges: int, folder: str) -> DataFrame:
     """Write equally large sorted files, with a table of the first key's bounds in each. A hot key fills several."""
@@ -36,3 +39,12 @@ def files_holding(folder: str, wanted: DataFrame) -> list[str]:
             yield from with_null.to_batches() if batch.column(0).null_count else ()
 
     return [f"{folder}/{name}" for [name] in wanted.mapInArrow(find, "file_name string").distinct().collect()]
+
+
+def page_filter(wanted: DataFrame) -> Column:
+    """A condition that rows with a ``wanted`` key meet. If keys are few, it lets a scan skip the pages without any."""
+    [name] = wanted.columns
+    keys = [key for [key] in wanted.distinct().limit(MAX_PUSHED_KEYS + 1).collect()]
+    if len(keys) > MAX_PUSHED_KEYS:
+        return F.lit(True)
+    return F.col(name).isin([key for key in keys if key is not None]) | (F.col(name).isNull() & F.lit(None in keys))

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from duecast.operators.joins import join_on
 from duecast.sources import folders
-from duecast.sources.key_ranges import files_holding, write_in_ranges
+from duecast.sources.key_ranges import files_holding, page_filter, write_in_ranges
 
 ROWS_PER_RANGE = 2_000_000
 # A layer is rewritten only once it is at most this many times as large as the changes on top of it.
@@ -107,7 +107,9 @@ class VersionedTable:
 
         def scan(layer: _Layer) -> DataFrame:
             path = f"{self.folder}/{layer.place}"
-            return self._scan(files_holding(path, wanted) if layer.is_in_ranges and near is not None else [path])
+            if near is None or not layer.is_in_ranges:
+                return self._scan([path])
+            return self._scan(files_holding(path, wanted)).where(page_filter(wanted))
 
         def not_replaced(rows: DataFrame, *later: DataFrame) -> DataFrame:
             replacing = later and reduce(DataFrame.union, later).select(self.keys)

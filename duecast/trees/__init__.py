@@ -1,6 +1,6 @@
 """Boosted trees and forests, trained and applied as Spark jobs.
 
 Training rows stay in their partitions. One job per tree level sums gradient histograms for all trees that
-are growing, whatever class, fold or model they belong to. The executors also search those histograms,
-so all that is collected is one best split per leaf.
+are growing, whatever class, fold or model they belong to. Of two siblings only the smaller is summed, and of sparse
+features only the ones. The executors also search those histograms, so only best splits are collected.
 """

@@ -164,7 +164,7 @@ def sum_and_finish(
 
         return apply
 
-    merges = max(math.ceil(math.log(partitions - 0.5, FAN_IN)) if partitions > 1 else 0, int(earlier is not None))
+    merges = max(_merges_of(partitions), int(earlier is not None))
     partials = _in_teams(frame, teams).mapInArrow(sum_partition, _PARTIAL_SUMS)
     for left in reversed(range(merges)):
         neighbours = partials.withColumn("target", F.floor(F.col("lane") / FAN_IN))
@@ -249,6 +249,10 @@ def _block(tables: Sequence[pa.Table]) -> pa.RecordBatch:
     return pa.record_batch({"block": [sink.getvalue().to_pybytes()], "first_row": pa.array([first_row], pa.int64())})
 
 
+def _merges_of(lanes: int) -> int:
+    return 1 + _merges_of(math.ceil(lanes / FAN_IN)) if lanes > 1 else 0
+
+
 def _in_teams(frame: DataFrame, teams: int) -> DataFrame:
     if teams == 1:
         return frame

@@ -198,3 +198,26 @@ def test_a_payment_without_a_forecast_is_all_error(spark):
     loans = small_table(spark, [(1, deal, due, due, 20.0), (2, deal, due, None, None)], layout)
     errors = cash.errors_by_loan(cash.reconcile(loans.limit(0), loans))
     assert sorted(errors.collect()) == [(1, 10, 0.0, 400.0, 40.0), (2, 10, 0.0, 0.0, 0.0)]
+
+
+def test_groups_follow_from_their_sizes_and_fill_folds_evenly(frame, monkeypatch):
+    monkeypatch.setattr(sampling, "STRETCH_ROWS", 64)
+    sizes = [0, 1, 63, 1_000, 0, 0, 64, *[48] * 39, 0]
+    grouped = sampling.with_groups_from_sizes(frame.withColumnRenamed("id", "row_index").repartition(3), sizes)
+    rows = sampling.with_balanced_group_folds(grouped, "group_id", 5).toPandas().sort_values("row_index")
+    assert rows.group_id.tolist() == np.repeat(np.arange(len(sizes)), sizes).tolist()
+    assert rows.groupby("group_id").fold.nunique().max() == 1 and np.ptp(np.bincount(rows.fold)) <= max(sizes)
+
+
+@pytest.mark.parametrize(
+    ("sizes", "index"), [([ROWS - 1], "id"), ([ROWS + 1, -1], "id"), ([ROWS, None], "id"), ([ROWS], "key")]
+)
+def test_sizes_that_do_not_describe_the_rows_are_refused(frame, sizes, index):
+    with pytest.raises(ValueError, match="must"):
+        sampling.with_groups_from_sizes(frame.withColumnRenamed(index, "row_index"), sizes)
+
+
+def test_rows_with_a_map_are_salted_on_a_struct_key(frame):
+    facts = frame.select("id", F.struct("key", F.lit(0).alias("zero")).alias("pair"), F.create_map("n", "x").alias("m"))
+    joined = salted_join(facts, facts.select("pair").distinct(), ["pair"], "inner", hot_rows=300)
+    assert sorted(row.id for row in joined.collect()) == list(range(ROWS))

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from duecast.functions.repayment import NEVER_PAID
-from duecast.plans import borrowers, evaluation, point_in_time, tables
+from duecast.plans import borrowers, evaluation, point_in_time, predictions, tables
 from duecast.sources.deliveries import HEADER
 from tests.comparing import assert_same_rows
 from tests.small_books import write_book
@@ -121,6 +121,20 @@ EXPECTED = {
             (4, 0, 5, 5**2, None),
         ],
     ),
+    # Together the models give one half to the due date, and a quarter each to the day before and to never.
+    predictions.roll_forecast_forward: (
+        "as_of cash_date open_loans expected_amt actual_amt",
+        [
+            (day(3, 11), day(3, 11), 1, 25.0, 100.0),
+            (day(3, 11), day(3, 12), 1, 50.0, 0.0),
+            (day(4, 11), day(4, 11), 1, 25.0, 0.0),
+            (day(4, 11), day(4, 12), 1, 50.0, 0.0),
+            (day(4, 12), day(4, 12), 1, 100 * 2 / 3, 0.0),
+            (day(11, 2), day(11, 2), 1, 10.0, 0.0),
+            (day(11, 2), day(11, 3), 1, 20.0, 40.0),
+            (day(11, 3), day(11, 3), 1, 40 * 2 / 3, 40.0),
+        ],
+    ),
     # Only the third loan is a later deal with a window. Half of the earlier loans were paid one day early.
     evaluation.score_baseline_forecast: (
         "forecast loans listing_mse",

@@ -200,6 +200,8 @@ def test_a_reader_of_some_keys_opens_only_their_ranges(spark, tmp_path, monkeypa
     for row, found, files in ((1, 2, [1]), (100, 1, [1]), (3, 4_001, [4, 5, 6])):
         near = table.read(near=rows.where(F.col("id") == row))
         assert near.count() == found and len(near.inputFiles()) in files
+    assert "EqualTo(key," in near._jdf.queryExecution().executedPlan().toString().partition("PushedFilters")[2]
+    assert table.read(near=rows.where("id > 100")).count() == 12_000 - 67
 
 
 def test_layers_stay_few_and_retired_ones_are_not_missed(spark, tmp_path):

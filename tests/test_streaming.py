@@ -16,7 +16,7 @@ from duecast.sources.book import LoanBook
 from duecast.sources.versioned import VersionedTable
 from duecast.streaming.users import live_profiles
 from tests.comparing import assert_same_rows, run_sql
-from tests.small_books import add_rows, mirror
+from tests.small_books import add_rows, mirror, write_book
 
 STREAMS = [
     ("stream_behavior_counts", "user_behavior_logs"),
@@ -72,7 +72,7 @@ def test_the_table_is_current_after_each_batch(spark, odd_book, tmp_path):
 @pytest.mark.parametrize(
     ("name", "table", "row"),
     [
-        ("stream_behavior_counts", "user_behavior_logs", (1, None, 2)),
+        ("stream_behavior_counts", "user_behavior_logs", (2, None, 2)),
         ("stream_tag_holders", "user_taglist", (1, "new", date(2030, 1, 1))),
         ("stream_loan_forecast", "test_loans", (10**9, 1, date(2024, 3, 1), date(2024, 4, 1), 50.0)),
     ],
@@ -92,5 +92,16 @@ def test_a_batch_of_one_user_reads_and_writes_little_else(spark, odd_book, tmp_p
     result = getattr(streams, name)(spark, book, f"{tmp_path}/out")
     written = [pq.read_table(path) for path in tmp_path.glob("out/*/version-1/**/*.parquet")]
     assert max(ranges_read) == 1 and written
-    assert all(set(rows["user_id"].to_pylist()) <= {1} for rows in written if "user_id" in rows.column_names)
+    assert all(set(rows["user_id"].to_pylist()) <= {row[0]} for rows in written if "user_id" in rows.column_names)
     assert_same_rows(result, run_sql(book, getattr(streams_sql, name.upper())))
+
+
+def test_a_batch_of_a_thousand_users_writes_only_their_rows(spark, tmp_path):
+    book = write_book(tmp_path / "book", user_behavior_logs=[(user, None, user % 3) for user in range(30_000)])
+    streams.stream_behavior_counts(spark, book, f"{tmp_path}/out")
+    add_rows(book, "user_behavior_logs", [(user, None, 2) for user in range(0, 30_000, 30)])
+    result = streams.stream_behavior_counts(spark, book, f"{tmp_path}/out")
+    for table in ("counts", "table"):
+        files = tmp_path.glob(f"out/{table}/version-1/**/*.parquet")
+        assert sum(pq.read_metadata(file).num_rows for file in files) == 1_000
+    assert_same_rows(result, run_sql(book, streams_sql.STREAM_BEHAVIOR_COUNTS))

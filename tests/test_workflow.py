@@ -177,8 +177,15 @@ def test_the_forecast_follows_deliveries_across_runs_and_a_crash(spark, odd_book
             raise InterruptedError
         return commit(table, version, rows)
 
-    folder, output, commit = mirror(odd_book, tmp_path / "book"), f"{tmp_path}/out", VersionedTable.commit
+    def never_the_whole_log(table, through=None, near=None):
+        rows = read(table, through, near)
+        is_whole_log = table.folder.endswith("repay_log") and near is None
+        return rows.where(F.raise_error(F.col("user_id").cast("string")).isNull()) if is_whole_log else rows
+
+    folder, output = mirror(odd_book, tmp_path / "book"), f"{tmp_path}/out"
+    commit, read = VersionedTable.commit, VersionedTable.read
     workflow.refresh_forecast_after_deliveries(spark, folder, output)
+    monkeypatch.setattr(VersionedTable, "read", never_the_whole_log)
     # One borrower loses all instalments to another.
     log = run_sql(folder, "FROM user_repay_logs SEMI JOIN test_loans USING (user_id)").to_pandas()
     loser, heir = log.groupby("user_id").filter(lambda rows: rows.order_id.notna().all()).user_id.unique()[[-1, -2]]
