@@ -109,6 +109,12 @@ def test_the_report_equals_plain_k_means(spark, data_root, tmp_path):
     assert_rows(queries.vector_codes(spark, str(tmp_path)), expected)
 
 
+def test_an_empty_table_gives_an_empty_report(spark, tmp_path):
+    small_table(spark, [], LAYOUT).write.parquet(f"{tmp_path}/embeddings.parquet")
+    report = queries.vector_codes(spark, str(tmp_path))
+    assert report.columns == ["vec_id", "code", "error", "label_error", "codebooks_sha256"] and report.isEmpty()
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, 0)], [(1, [0.5, 1.0], 0)]], ids=["empty", "all dropped", "one row"])
 def test_codebooks_have_no_more_entries_than_there_are_vectors(spark, rows):
     result, usable = compress_vectors(small_table(spark, rows, LAYOUT), SMALL), [row for row in rows if row[1]]
