@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep features and forecasts current between batch runs.
 
-They use the same operators as the batch jobs and give the same results. None has a watermark, because a
-row counts however late it comes; run them with the RocksDB state store, as ``build_session`` does.
+They give the same results as the batch jobs. None has a watermark, because a row counts however late it
+comes; run them with the RocksDB state store, as ``build_session`` does.
 """

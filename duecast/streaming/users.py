@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duecast.features.activity import TYPE_COUNTS, action_counts, action_features
+from duecast.features.activity import TYPE_COUNTS, action_features
 from duecast.features.repayments import repay_pace
 from duecast.functions.packed import held_tags
-from duecast.operators.snapshots import PROFILE_COLUMNS, newest, newest_profiles
+from duecast.operators.snapshots import PROFILE_COLUMNS, newest_profiles
 from duecast.sources.folders import pin
 from duecast.sources.schemas import ID, TEXT, schema_of, small_table
 from duecast.sources.versioned import VersionedTable
+from duecast.streaming.keyed import SIGN, greatest, state_changes, summing
 from duecast.streaming.live import LiveTable, commit_batch, table_for, upserted
 
 
@@ -28,37 +29,31 @@ def live_repay_features(instalments: DataFrame, folder: str) -> LiveTable:
 
 
 def live_action_features(actions: DataFrame, folder: str) -> LiveTable:
-    """Each user's action counts and extreme types, recomputed from counts by type for the users of a batch."""
-    changes = action_counts(actions)
-    counts = table_for(changes, f"{folder}/counts", ["user_id", "behavior_type"])
+    """Each user's action counts and extreme types. A user's state is their count of each type."""
+    ones = actions.select("user_id", "behavior_type", F.lit(1).cast(ID).alias("count"))
+    changes = state_changes(ones, "user_id", summing("count"))
 
     def summarise(rows: DataFrame) -> DataFrame:
-        return action_features(rows).fillna(0, list(TYPE_COUNTS.values()))
+        return action_features(rows.where(F.col(SIGN) > 0)).fillna(0, list(TYPE_COUNTS.values()))
 
-    no_counts = small_table(actions.sparkSession, [], changes.schema)
-    features = table_for(summarise(no_counts), f"{folder}/table", ["user_id"])
+    no_changes = small_table(actions.sparkSession, [], changes.schema)
+    features = table_for(summarise(no_changes), f"{folder}/table", ["user_id"])
 
     def apply(batch: DataFrame, number: int) -> None:
-        touched = commit_batch(counts, batch, number).select("user_id")
-        features.commit(number, summarise(counts.read(number, near=touched)))
+        commit_batch(features, summarise(batch), number)
 
     return LiveTable(features, changes, apply, f"{folder}/checkpoint")
 
 
 def live_tag_holders(tag_lists: DataFrame, folder: str) -> LiveTable:
     """Holders per tag, 0 once it has lost them all. A new list adds its tags and withdraws those of the old one."""
-    changes = newest(tag_lists, ["taglist"]).select("user_id", "taglist")
-    lists = table_for(changes, f"{folder}/lists", ["user_id"])
+    order = ["insertdate", "taglist"]
+    changes = state_changes(tag_lists.select("user_id", *order), "user_id", greatest("user_id", order))
     holders = VersionedTable(tag_lists.sparkSession, f"{folder}/table", schema_of(tag=TEXT, holders=ID), ["tag"])
 
-    def votes(rows: DataFrame, vote: int) -> DataFrame:
-        return rows.select(F.explode(held_tags()).alias("tag"), F.lit(vote).alias("vote"))
-
     def apply(batch: DataFrame, number: int) -> None:
-        new = commit_batch(lists, batch, number)
-        old = lists.read(number - 1, near=new)
-        moves = votes(new, 1).union(votes(old, -1)).groupBy("tag").agg(F.sum("vote").alias("move"))
-        moves = pin(moves.where(F.col("move") != 0))
+        votes = batch.select(F.explode(held_tags()).alias("tag"), SIGN)
+        moves = pin(votes.groupBy("tag").agg(F.sum(SIGN).alias("move")).where(F.col("move") != 0))
         moved = moves.join(holders.read(number - 1, near=moves), "tag", "left")
         holders.commit(number, moved.withColumn("holders", F.zeroifnull("holders") + F.col("move")))
 

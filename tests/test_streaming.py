@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import threading
+from collections import Counter
 from datetime import date
 from pathlib import Path
 
@@ -14,6 +15,7 @@ from pyspark.errors import StreamingQueryException
 from duecast.plans import streams, streams_sql
 from duecast.sources.book import LoanBook
 from duecast.sources.versioned import VersionedTable
+from duecast.streaming.keyed import greatest, state_changes, summing
 from duecast.streaming.users import live_profiles
 from tests.comparing import assert_same_rows, run_sql
 from tests.small_books import add_rows, mirror, write_book
@@ -91,7 +93,8 @@ def test_a_batch_of_one_user_reads_and_writes_little_else(spark, odd_book, tmp_p
     monkeypatch.setattr(VersionedTable, "read", recording)
     result = getattr(streams, name)(spark, book, f"{tmp_path}/out")
     written = [pq.read_table(path) for path in tmp_path.glob("out/*/version-1/**/*.parquet")]
-    assert max(ranges_read) == 1 and written
+    # Only the forecast looks users up; the other streams have all they need in their state.
+    assert max(ranges_read, default=0) == (name == "stream_loan_forecast") and written
     assert all(set(rows["user_id"].to_pylist()) <= {row[0]} for rows in written if "user_id" in rows.column_names)
     assert_same_rows(result, run_sql(book, getattr(streams_sql, name.upper())))
 
@@ -101,7 +104,34 @@ def test_a_batch_of_a_thousand_users_writes_only_their_rows(spark, tmp_path):
     streams.stream_behavior_counts(spark, book, f"{tmp_path}/out")
     add_rows(book, "user_behavior_logs", [(user, None, 2) for user in range(0, 30_000, 30)])
     result = streams.stream_behavior_counts(spark, book, f"{tmp_path}/out")
-    for table in ("counts", "table"):
-        files = tmp_path.glob(f"out/{table}/version-1/**/*.parquet")
-        assert sum(pq.read_metadata(file).num_rows for file in files) == 1_000
+    assert sum(pq.read_metadata(file).num_rows for file in tmp_path.glob("out/*/version-1/**/*.parquet")) == 1_000
     assert_same_rows(result, run_sql(book, streams_sql.STREAM_BEHAVIOR_COUNTS))
+
+
+def emitted_by(spark, folder: Path, schema: str, fold, deliveries: list[list[tuple]]) -> list[Counter]:
+    """What keyed state emits for each delivery, with a restart between them."""
+    emitted = []
+    for rows in deliveries:
+        spark.createDataFrame(rows, schema).coalesce(2).write.mode("append").parquet(f"{folder}/events")
+        changes = state_changes(spark.readStream.schema(schema).parquet(f"{folder}/events"), "id", fold)
+        writer = changes.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/checkpoint")
+        writer = writer.foreachBatch(lambda batch, _: emitted.append(Counter(map(tuple, batch.collect()))))
+        writer.trigger(availableNow=True).start().awaitTermination()
+    return emitted
+
+
+def test_keyed_state_withdraws_a_replaced_row_and_ignores_late_and_repeated_ones(spark, tmp_path):
+    large = 2**62 + 1
+    first = [(1, 5, "a"), (2, 5, "b"), (3, 5, None), (4, 5, "d"), (large, None, "z"), (None, 1, "n")]
+    second = [(1, 6, None), (2, 4, "late"), (3, 5, ""), (4, 5, "d"), (large, None, "é"), (None, 2, "m"), (-1, 0, "c")]
+    fold = greatest("id", ["day", "text"])
+    emitted = emitted_by(spark, tmp_path, "id bigint, day int, text string", fold, [first, second])
+    withdrawn = [(*row, -1) for row in first if row[0] not in (2, 4)]
+    added = [(*row, 1) for row in second if row[0] not in (2, 4)]
+    assert emitted == [Counter((*row, 1) for row in first), Counter(withdrawn + added)]
+
+
+def test_keyed_state_emits_all_rows_of_a_changed_id_and_none_of_its_neighbours(spark, tmp_path):
+    deliveries = [[(1, 7, 1)] * 25_000 + [(1, None, 2), (2, 7, 1)], [(1, 7, 5)]]
+    _, second = emitted_by(spark, tmp_path, "id bigint, kind int, count bigint", summing("count"), deliveries)
+    assert second == Counter([(1, 7, 25_000, -1), (1, None, 2, -1), (1, 7, 25_005, 1), (1, None, 2, 1)])
