@@ -33,7 +33,8 @@ def state_changes(events: DataFrame, key: str, fold: Fold) -> DataFrame:
     """Keep the ``fold`` of all events per whole-number ``key``, and emit the ids whose rows a batch changes.
 
     Such an id comes with all its rows from before the batch, whose ``SIGN`` is -1, and all from after it, with 1.
-    Null is an id like any other. Events are also folded where they are read, so a hot id fills no task.
+    Null is an id like any other. Events are also folded where they are read, so a hot id fills no task. They reach
+    the state through pandas, so other whole-number columns must be free of nulls or stay below 2 ** 53.
     """
     columns = events.schema.toNullable()
     layout = to_arrow_schema(columns)
@@ -49,7 +50,8 @@ def state_changes(events: DataFrame, key: str, fold: Fold) -> DataFrame:
             after = fold(pa.concat_tables([after, rows]))
         if len(changes := _changes(before, after, key)):
             state.update((_as_bytes(after),))
-            yield changes.to_pandas(use_threads=False)
+            # Spark concatenates many pages. As objects, their ids stay exact however pandas types all-null columns.
+            yield pd.DataFrame(changes.to_pydict(), dtype=object)
 
     pages = events.mapInArrow(shrink, columns).withColumn("_page", F.shiftright(key, PAGE_BITS)).groupBy("_page")
     signed = StructType(list(columns)).add(SIGN, ID)

@@ -135,3 +135,10 @@ def test_keyed_state_emits_all_rows_of_a_changed_id_and_none_of_its_neighbours(s
     deliveries = [[(1, 7, 1)] * 25_000 + [(1, None, 2), (2, 7, 1)], [(1, 7, 5)]]
     _, second = emitted_by(spark, tmp_path, "id bigint, kind int, count bigint", summing("count"), deliveries)
     assert second == Counter([(1, 7, 25_000, -1), (1, None, 2, -1), (1, 7, 25_005, 1), (1, None, 2, 1)])
+
+
+def test_large_ids_stay_exact_beside_null_ids_and_among_unchanged_ones(spark, tmp_path):
+    quiet = [(number << 20, 1) for number in range(100)]
+    large = [(2**62 + (number << 20) + 1, 1) for number in range(20)] + [(None, 1)]
+    _, second = emitted_by(spark, tmp_path, "id bigint, day int", greatest("id", ["day"]), [quiet, quiet + large])
+    assert second == Counter((*row, 1) for row in large)
