@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
 from dataclasses import replace
 from itertools import combinations
 
@@ -24,6 +25,7 @@ from duecast.trees.hooks import Hook, scheduled
 from duecast.trees.journal import Journal
 from duecast.trees.model import nodes_from_json, nodes_to_json, reach_leaves, unpack_codes
 from duecast.trees.settings import Binning, TreeSettings
+from duecast.trees.steps import ModelSoFar, Step
 from duecast.trees.validation import AUC, cross_validate, fit_folds, ndcg_at
 from tests import brute_force
 from tests.comparing import assert_same_rows
@@ -540,3 +542,20 @@ def test_any_watched_curve_can_stop_training(frame, first_only, stopped_by, last
         [result] = boost(data, [learner])
     assert (result.stopped_by, result.model.last_iteration) == (stopped_by, last)
     assert result.model.best_iteration == np.argmin(curve(result, *stopped_by)) + 1
+
+
+def test_a_pass_derives_the_gradients_of_many_classes_within_one_copy_of_their_scores():
+    random, objective, count = np.random.default_rng(1), objectives.Softmax(33), 20_000
+    scores = random.normal(size=(33, count))
+    columns = {"row_id": np.arange(count), "label": random.integers(0, 33, count) * 1.0, "weight": np.ones(count)}
+    packed = {"uint8_bins": batches.pack(np.ones((1, count), np.uint8)), "model": batches.pack(scores)}
+    batch = batches.Batch(pa.record_batch({**columns, "part": np.full(count, -1), **packed}))
+    step = Step(ModelSoFar("model", objective, [0], np.zeros(33), []), 1.0, 0)
+    expected = zip(*objective.derivatives(scores, batch))
+    tracemalloc.start()
+    try:
+        for (_, _, *found), plain in zip(step.tree_inputs(batch, step.tree_names), expected, strict=True):
+            assert all(map(np.array_equal, found, plain))
+        assert tracemalloc.get_traced_memory()[1] < 1.5 * scores.nbytes
+    finally:
+        tracemalloc.stop()
