@@ -26,7 +26,7 @@ from duecast.trees.journal import Journal
 from duecast.trees.model import nodes_from_json, nodes_to_json, reach_leaves, unpack_codes
 from duecast.trees.settings import Binning, TreeSettings
 from duecast.trees.steps import ModelSoFar, Step
-from duecast.trees.validation import AUC, cross_validate, fit_folds, ndcg_at
+from duecast.trees.validation import AUC, cross_validate, cross_validate_prepared, fit_folds, ndcg_at
 from tests import brute_force
 from tests.comparing import assert_same_rows
 
@@ -559,3 +559,15 @@ def test_a_pass_derives_the_gradients_of_many_classes_within_one_copy_of_their_s
         assert tracemalloc.get_traced_memory()[1] < 1.5 * scores.nbytes
     finally:
         tracemalloc.stop()
+
+
+def test_prepared_folds_store_no_scores_and_measure_the_auc_of_the_plain_operator(frame, monkeypatch):
+    stored, checkpoint = [], type(frame).checkpoint
+    monkeypatch.setattr(type(frame), "checkpoint", lambda rows: stored.extend(rows.dtypes) or checkpoint(rows))
+    monkeypatch.setattr("duecast.trees.dataset.ROWS_WORTH_A_PARTITION", 100)
+    halves, metrics = frame.withColumn("fold", F.col("fold") % 2), [AUC, objectives.TableMetric("plain", AUC.measure)]
+    objective, settings = objectives.BinaryLogLoss(), replace(SMALL, iterations=2)
+    curves = cross_validate_prepared(halves, FEATURES, "flag", 2, objective, settings, lambda fold: fold, metrics, "b")
+    values = curves.toPandas().pivot(index=["iteration", "dataset"], columns="metric", values="fold_values")
+    assert len(values) == 6 and np.array_equal(np.stack(values.auc), np.stack(values.plain))
+    assert "array<double>" not in {kind for _, kind in stored}
