@@ -11,7 +11,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
-from pyspark import TaskContext
+from pyspark import RDD, TaskContext
 from pyspark.sql import functions as F
 
 from duecast.sources.schemas import small_table
@@ -571,3 +571,24 @@ def test_prepared_folds_store_no_scores_and_measure_the_auc_of_the_plain_operato
     values = curves.toPandas().pivot(index=["iteration", "dataset"], columns="metric", values="fold_values")
     assert len(values) == 6 and np.array_equal(np.stack(values.auc), np.stack(values.plain))
     assert "array<double>" not in {kind for _, kind in stored}
+
+
+def test_scores_are_seldom_written_to_disk_and_outlast_the_loss_of_their_cache(frame, monkeypatch):
+    def raised(batch):
+        return 1 + (batch.unpacked("scores", np.float64) if "scores" in batch else np.zeros((2, len(batch))))
+
+    def total(data: TrainingSet) -> float:
+        return data.sum(lambda batch: [("scores", batch.unpacked("scores", np.float64).sum())])["scores"][0]
+
+    def noted(checkpoint):
+        return lambda blocks: written.append(version) or checkpoint(blocks)
+
+    written = []
+    monkeypatch.setattr("duecast.trees.dataset.MAX_CACHED_VERSIONS", 3)
+    with TrainingSet(frame, FEATURES, "y") as data:
+        for kind in (type(frame), RDD):
+            monkeypatch.setattr(kind, "checkpoint", noted(kind.checkpoint))
+        for version in range(1, 7):
+            data.store({"scores": raised})
+        assert written == [4] and total(data) == 6 * 2 * ROWS
+    assert total(data) == 6 * 2 * ROWS and data.blocks.count() == 1
