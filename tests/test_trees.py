@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import pickle
 import tracemalloc
 from dataclasses import replace
 from itertools import combinations
@@ -592,3 +593,17 @@ def test_scores_are_seldom_written_to_disk_and_outlast_the_loss_of_their_cache(f
             data.store({"scores": raised})
         assert written == [4] and total(data) == 6 * 2 * ROWS
     assert total(data) == 6 * 2 * ROWS and data.blocks.count() == 1
+
+
+def test_the_trees_of_a_job_are_sent_with_little_beside_their_nodes():
+    trees = [nodes_from_json(f'{{"leaf_value": {value}}}') for value in range(1_000)]
+    assert len(pickle.dumps(trees)) < 2.5 * sum(nodes.nbytes for nodes in trees)
+
+
+def test_one_sum_is_merged_by_one_task(spark):
+    def finish(key, total, earlier):
+        return total.tolist(), total
+
+    ids = spark.range(0, 100, numPartitions=4)
+    found, kept = batches.sum_and_finish(ids, 4, lambda batch: [("rows", len(batch))], finish, keep=True, keys=1)
+    assert found == {"rows": [100]} and kept.rdd.getNumPartitions() == 1
