@@ -607,3 +607,13 @@ def test_one_sum_is_merged_by_one_task(spark):
     ids = spark.range(0, 100, numPartitions=4)
     found, kept = batches.sum_and_finish(ids, 4, lambda batch: [("rows", len(batch))], finish, keep=True, keys=1)
     assert found == {"rows": [100]} and kept.rdd.getNumPartitions() == 1
+
+
+def test_a_watched_auc_is_exact_across_partitions_without_a_table_of_scores(frame, rows, monkeypatch):
+    monkeypatch.setattr("duecast.trees.dataset.ROWS_WORTH_A_PARTITION", ROWS // 3)
+    monkeypatch.setattr("duecast.trees.boosting._scored", lambda *_: pytest.fail("scores were laid out as rows"))
+    settings = replace(SMALL, learning_rate=0.05)
+    result = fit(frame, "flag", objectives.BinaryLogLoss(), settings, [AUC], part=hold_out(F.col("fold") == 0))
+    for dataset, own in (("validation", rows[rows.fold == 0]), ("training", rows[rows.fold > 0])):
+        stages = [scores[0].round(9) for scores in result.model.staged_scores(matrix(own))]
+        assert curve(result, dataset) == pytest.approx([brute_force.auc(scores, own.flag) for scores in stages], 1e-12)
