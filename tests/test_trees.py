@@ -617,3 +617,15 @@ def test_a_watched_auc_is_exact_across_partitions_without_a_table_of_scores(fram
     for dataset, own in (("validation", rows[rows.fold == 0]), ("training", rows[rows.fold > 0])):
         stages = [scores[0].round(9) for scores in result.model.staged_scores(matrix(own))]
         assert curve(result, dataset) == pytest.approx([brute_force.auc(scores, own.flag) for scores in stages], 1e-12)
+
+
+def test_a_pass_replays_at_most_three_iterations_of_a_model_with_many_classes(frame, monkeypatch):
+    replayed, settings = [], replace(SMALL, iterations=6, max_depth=1)
+
+    def noted(model, *draws):
+        replayed.append(len(model.changes))
+        return Step(model, *draws)
+
+    monkeypatch.setattr("duecast.trees.boosting.Step", noted)
+    fit(frame, F.col("a") % 10, objectives.Softmax(10), settings)
+    assert replayed == [0, 10, 20, 30, 0, 10]
