@@ -7,6 +7,7 @@ import pickle
 import tracemalloc
 from dataclasses import replace
 from itertools import combinations
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
@@ -20,7 +21,7 @@ from duecast.trees import batches, exact, objectives, residuals, scoring, splits
 from duecast.trees.binning import learn_bins
 from duecast.trees.boosting import Learner, boost
 from duecast.trees.classifier import fit_classifier
-from duecast.trees.dataset import TrainingSet, hold_out
+from duecast.trees.dataset import TrainingSet, _partitions_for, hold_out
 from duecast.trees.forest import fit_forests
 from duecast.trees.hooks import Hook, scheduled
 from duecast.trees.journal import Journal
@@ -629,3 +630,8 @@ def test_a_pass_replays_at_most_three_iterations_of_a_model_with_many_classes(fr
     monkeypatch.setattr("duecast.trees.boosting.Step", noted)
     fit(frame, F.col("a") % 10, objectives.Softmax(10), settings)
     assert replayed == [0, 10, 20, 30, 0, 10]
+
+
+def test_a_large_training_set_is_read_in_full_waves_of_tasks():
+    cluster = SimpleNamespace(sparkContext=SimpleNamespace(defaultParallelism=8))
+    assert [_partitions_for(cluster, 4_000_000, gigabytes << 30) for gigabytes in (1, 3, 5)] == [8, 16, 24]
