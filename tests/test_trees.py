@@ -635,3 +635,8 @@ def test_a_pass_replays_at_most_three_iterations_of_a_model_with_many_classes(fr
 def test_a_large_training_set_is_read_in_full_waves_of_tasks():
     cluster = SimpleNamespace(sparkContext=SimpleNamespace(defaultParallelism=8))
     assert [_partitions_for(cluster, 4_000_000, gigabytes << 30) for gigabytes in (1, 3, 5)] == [8, 16, 24]
+
+
+def test_cores_that_no_second_team_could_use_get_rows_too():
+    cluster = SimpleNamespace(sparkContext=SimpleNamespace(defaultParallelism=12))
+    assert [_partitions_for(cluster, count, 0) for count in (0, 40_000, 300_000, 400_000, 10**7)] == [1, 1, 6, 12, 12]
