@@ -10,6 +10,7 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -190,7 +191,9 @@ def _rows_for(data: TrainingSet, steps: Sequence[Step]) -> Rows:
 
     def reported(rows: Rows, report: Callable[[Standings, pa.Array], pa.Table], columns: StructType) -> DataFrame:
         def of_block(batch: Batch) -> pa.Table:
-            return pa.concat_tables([report(model.standings(batch), outer_groups(batch)) for model in rankers])
+            groups = outer_groups(batch)
+            shared = batch.where(pc.is_in(batch.column("group"), groups).to_numpy(zero_copy_only=False))
+            return pa.concat_tables([report(model.standings(shared), groups) for model in rankers])
 
         return rows.map(of_block, StructType([data.schema["group"], *LEADERS, *columns]))
 

@@ -1,7 +1,7 @@
 """LambdaRank's pulls, worked out where the rows lie.
 
 A swap changes NDCG at k only if one of the two rows is among the first k, so a row needs to meet just its group's
-leaders. Rows are stored in the order of their groups, and only a block's first and last group can reach into other
+leaders. Rows are stored by group and then by id, and only a block's first and last group can reach into other
 blocks. For these, blocks exchange their leaders and then the pulls on them; no row ever moves.
 """
 
@@ -35,12 +35,11 @@ class Standings:
         self._own = dict(key=rows["row_id"], score=scores, behind=-scores.round(SCORE_DECIMALS), grade=rows["label"])
         self._discounts = 1 / np.log2(np.arange(k) + 2)
 
-        by_score = np.lexsort((self._own["key"], self._own["behind"], self._group))
-        sizes = np.bincount(self._group, minlength=len(self._names))
-        exists = np.arange(k) < sizes[:, None]
-        firsts = np.where(exists, (np.cumsum(sizes) - sizes)[:, None] + np.arange(k), 0)
-        leaders = {name: values[by_score][firsts] for name, values in self._own.items()}
-        top_grades = rows["label"][np.lexsort((-rows["label"], self._group))][firsts] * exists
+        self._sizes = np.bincount(self._group, minlength=len(self._names))
+        self._starts = np.cumsum(self._sizes) - self._sizes
+        exists, firsts = np.arange(k) < self._sizes[:, None], self._lowest(self._own["behind"])
+        leaders = {name: values[firsts] for name, values in self._own.items()}
+        top_grades = rows["label"][self._lowest(-rows["label"])] * exists
         ideal = np.repeat(((2**top_grades - 1) @ self._discounts)[:, None], k, axis=1)
         self._leaders = leaders | dict(grade=np.where(exists, leaders["grade"], np.nan), ideal=ideal)
         self._top_grades = top_grades
@@ -57,24 +56,51 @@ class Standings:
 
     def derivatives(self) -> np.ndarray:
         """Each row's gradient and hessian, from all pairs that it is in."""
-        is_leader, own, on_leaders = self._pulls()
+        holders, own, on_leaders = self._pulls()
         self._correct(on_leaders)
-        return np.array([own[name] + (on_leaders[name][self._group] * is_leader).sum(axis=1) for name in PULLS.names])
-
-    def _pulls(self) -> tuple[np.ndarray, dict[str, np.ndarray], dict[str, np.ndarray]]:
-        """Which place each row holds; what the leaders ahead of it do to it; and what the rows behind do to them."""
-        key, score, grade, ideal = (self._leaders[name][self._group] for name in ("key", "score", "grade", "ideal"))
-        own_key, own_score, own_grade = (self._own[name][:, None] for name in ("key", "score", "grade"))
-        is_leader, grade = (key == own_key) & ~np.isnan(grade), np.where(np.isnan(grade), own_grade, grade)
-        discounts = np.maximum(self._discounts - (is_leader @ self._discounts)[:, None], 0)
-        swap = np.abs(2**own_grade - 2**grade) * discounts / np.where(ideal == 0, np.inf, ideal)
-        better = np.sign(own_grade - grade)
-        doubt = np.exp(-np.logaddexp(0, better * (own_score - score)))
-        lift, curvature = better * swap * doubt, swap * doubt * (1 - doubt)
-        on_leaders = {name: np.zeros(self._top_grades.shape) for name in PULLS.names}
-        for sums, terms in zip(on_leaders.values(), (lift, curvature)):
-            np.add.at(sums, self._group, terms)
-        return is_leader, dict(gradient=-lift.sum(axis=1), hessian=curvature.sum(axis=1)), on_leaders
+        for sums, name in zip(own, PULLS.names):
+            for place, rows in enumerate(holders):
+                sums[rows] += on_leaders[name][self._group[rows], place]
+        return own
+
+    def _lowest(self, values: np.ndarray) -> np.ndarray:
+        """Groups x k: the rows with the lowest values, of equal ones the earlier first. No group is sorted for it."""
+        left, found = values.copy(), np.empty((len(self._sizes), len(self._discounts)), np.int64)
+        for rows in found.T:
+            least = np.flatnonzero(~(left > np.minimum.reduceat(left, self._starts).repeat(self._sizes)))
+            rows[:] = least[np.searchsorted(least, self._starts)]
+            left[rows] = np.inf
+        return found
+
+    def _pulls(self) -> tuple[list[np.ndarray], np.ndarray, dict[str, np.ndarray]]:
+        """The rows that hold each place; what the leaders ahead do to a row; and what the rows behind do to them."""
+        keys, scores, grades, ideals = (self._leaders[name].T for name in ("key", "score", "grade", "ideal"))
+        sizes, exists, own_gain = self._sizes, ~np.isnan(grades), np.exp2(self._own["grade"])
+        named = [np.flatnonzero(key.repeat(sizes) == self._own["key"]) for key in keys]
+        holders = [rows[is_held[self._group[rows]]] for rows, is_held in zip(named, exists)]
+        own_discount = np.zeros(len(own_gain))
+        for rows, discount in zip(holders, self._discounts):
+            own_discount[rows] += discount
+        leading, gains = np.flatnonzero(own_discount > 0), np.exp2(np.where(exists, grades, 0))
+        worth = self._discounts[:, None] / np.where(exists & (ideals != 0), ideals, np.inf)
+
+        own, on_leaders = np.zeros((2, len(own_gain))), np.zeros((2, *self._top_grades.shape))
+        for place, discount in enumerate(self._discounts):
+            lift, doubt = own_gain - gains[place].repeat(sizes), self._own["score"] - scores[place].repeat(sizes)
+            doubt *= np.copysign(1, lift)
+            with np.errstate(over="ignore"):
+                np.exp(doubt, out=doubt)
+            doubt += 1
+            np.divide(1, doubt, out=doubt)
+            lift *= worth[place].repeat(sizes)
+            lift *= doubt
+            lift[leading] *= np.maximum(1 - own_discount[leading] / discount, 0)
+            curvature = np.subtract(1, doubt, out=doubt)
+            curvature *= np.abs(lift)
+            own[0] -= lift
+            own[1] += curvature
+            on_leaders[:, :, place] = [np.add.reduceat(terms, self._starts) for terms in (lift, curvature)]
+        return holders, own, dict(zip(PULLS.names, on_leaders))
 
     def _correct(self, matrices: dict[str, np.ndarray]) -> None:
         if self._notes:

@@ -27,6 +27,7 @@ from duecast.trees.hooks import Hook, scheduled
 from duecast.trees.journal import Journal
 from duecast.trees.model import nodes_from_json, nodes_to_json, reach_leaves, unpack_codes
 from duecast.trees.settings import Binning, TreeSettings
+from duecast.trees.standings import Standings
 from duecast.trees.steps import ModelSoFar, Step
 from duecast.trees.validation import AUC, cross_validate, cross_validate_prepared, fit_folds, ndcg_at
 from tests import brute_force
@@ -640,3 +641,16 @@ def test_a_large_training_set_is_read_in_full_waves_of_tasks():
 def test_cores_that_no_second_team_could_use_get_rows_too():
     cluster = SimpleNamespace(sparkContext=SimpleNamespace(defaultParallelism=12))
     assert [_partitions_for(cluster, count, 0) for count in (0, 40_000, 300_000, 400_000, 10**7)] == [1, 1, 6, 12, 12]
+
+
+def test_the_pulls_of_large_groups_need_no_matrix_of_rows_and_leaders():
+    random, count, k = np.random.default_rng(2), 20_000, 30
+    columns = {"row_id": np.arange(count), "group": np.arange(count) // 7_000, "label": random.integers(0, 3, count)}
+    batch = batches.Batch(pa.record_batch(columns | {"label": columns["label"] * 1.0}))
+    tracemalloc.start()
+    try:
+        gradients, hessians = Standings("model", batch, random.normal(size=count).round(1), k).derivatives()
+        assert tracemalloc.get_traced_memory()[1] < 8 * count * k
+    finally:
+        tracemalloc.stop()
+    assert gradients.sum() == pytest.approx(0, abs=1e-8) and (hessians > 0).all()
